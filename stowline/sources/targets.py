@@ -1,0 +1,122 @@
+"""The settings of the store instances that a job talks to."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType, StructType
+
+from stowline.errors import SettingsError
+from stowline.functions import jsontext
+from stowline.functions.outcomes import all_that_apply
+from stowline.functions.paths import without_trailing_slash
+from stowline.functions.sizes import size_bytes
+
+# The settings table is written by hand, one row per instance. More rows mean a wrong table.
+MAX_TARGETS = 1000
+
+SIZE_SETTINGS = ("piece_size", "max_size")
+
+
+def _set_but_not_json(text: Column) -> Column:
+    return (text != "") & ~jsontext.is_json(text)
+
+
+def _set_but_no_banner(text: Column) -> Column:
+    return (text != "") & jsontext.banner(jsontext.parse(text)).isNull()
+
+
+def _broken_override(override: Column) -> Column:
+    return _set_but_not_json(override.objectpolicy) | _set_but_no_banner(override.security)
+
+
+def check_settings(table: DataFrame) -> DataFrame:
+    """Add to each settings row its ``problems``, whether it is ``usable``, and ``write_url``."""
+    root_url = F.col("root_url")
+    problems = all_that_apply(
+        {
+            "root_url": (root_url == "") | root_url.contains(" "),
+            "objectpolicy": ~jsontext.is_json("objectpolicy"),
+            "security": _set_but_no_banner(F.col("security")),
+            "custom": _set_but_not_json(F.col("custom")),
+            "user_override": _broken_override(F.col("user_override")),
+            "prefix_override": _broken_override(F.col("prefix_override")),
+        }
+    )
+    usable = F.col("problems") == ""
+    write_url = F.concat(without_trailing_slash(root_url), F.lit("/write"))
+    return table.withColumn("problems", problems).withColumns(
+        {"usable": usable, "write_url": F.when(usable, write_url)}
+    )
+
+
+def read_sizes(table: DataFrame) -> DataFrame:
+    """Each size setting as the splitting and the joining side read it, and if they ``agree``."""
+    text = F.col("size_text")
+    return (
+        table.unpivot("target", list(SIZE_SETTINGS), "setting", "size_text")
+        .withColumns({"split_bytes": size_bytes(text), "join_bytes": size_bytes(text, as_joiner=True)})
+        .withColumn("agree", F.coalesce(F.col("split_bytes") == F.col("join_bytes"), F.lit(False)))
+    )
+
+
+class Targets:
+    """The settings of a few instances, folded into plans as constants.
+
+    Rows carry only the name of their instance in a ``target`` column. Settings are looked up
+    where they are needed, so they never travel through a shuffle.
+    """
+
+    def __init__(self, rows: Sequence[Row], schema: StructType) -> None:
+        self.rows = sorted(rows, key=lambda row: row.target)
+        self._schema = schema
+
+    @classmethod
+    def load(cls, table: DataFrame, names: Sequence[str] | None = None) -> Targets:
+        """The named instances, or all. A name without a settings row gives no instance."""
+        chosen = table if names is None else table.where(F.col("target").isin(list(names)))
+        rows = chosen.limit(MAX_TARGETS + 1).collect()
+        if len(rows) > MAX_TARGETS:
+            raise SettingsError(f"more than {MAX_TARGETS} targets; name those that the job needs")
+        return cls(rows, table.schema)
+
+    @classmethod
+    def load_usable(cls, table: DataFrame, names: Sequence[str]) -> Targets:
+        """The named instances, for a job that writes. Stops the job if one is set up wrongly."""
+        targets = cls.load(check_settings(table), names)
+        broken = [f"{row.target} ({row.problems})" for row in targets.rows if not row.usable]
+        if broken:
+            raise SettingsError(f"invalid target settings: {'; '.join(broken)}")
+        return targets
+
+    @property
+    def names(self) -> list[str]:
+        """The names of the instances, sorted."""
+        return [row.target for row in self.rows]
+
+    @property
+    def namespaces(self) -> list[str]:
+        """The distinct folders that hold the instances' user folders."""
+        return sorted({row.namespace_oid for row in self.rows})
+
+    def value_of(self, target: str, setting: str) -> str | None:
+        """One setting of one instance; None if there is no such instance."""
+        return next((row[setting] for row in self.rows if row.target == target), None)
+
+    def fan_out(self, rows: DataFrame) -> DataFrame:
+        """Each row once per instance, with the instance's name in ``target``."""
+        return rows.withColumn("target", F.explode(F.lit(self.names).cast("array<string>")))
+
+    def setting(self, name: str) -> Column:
+        """A column of the settings table, for the instance in the row's ``target``."""
+        return self._settings[name]
+
+    @cached_property
+    def _settings(self) -> Column:
+        by_name = json.dumps({row.target: row.asDict(recursive=True) for row in self.rows})
+        constant = F.from_json(F.lit(by_name), MapType(StringType(), self._schema))
+        return F.try_element_at(constant, F.col("target"))
