@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 PAIRS = "array<struct<key: string, value: string>>"
 
 
-def attribute(key: str, entries: Column | str = "attributes") -> Column:
+def attribute(key: str, entries: str = "attributes") -> Column:
     """The value of the last entry with this key; null if there is none."""
-    matching = F.filter(entries, lambda entry: entry["key"] == key)
-    return F.try_element_at(matching, F.lit(-1))["value"]
+    listed = F.col(entries)
+    from_end = F.array_position(F.reverse(listed["key"]), key).cast("int")
+    return F.get(listed, F.array_size(listed) - from_end)["value"]
 
 
 def effective(entries: Column) -> Column:

@@ -88,21 +88,32 @@ def canonical_object(text: Column | str) -> Column:
 
 def compact(json_text: Column | str) -> Column:
     """Valid JSON text without white space between tokens. Numbers keep every digit."""
-    return F.regexp_replace(json_text, rf"({_STRING_TOKEN})|\s+", "$1")
+    return F.regexp_replace(json_text, rf'\G((?:[^"\s]++|{_STRING_TOKEN})*+)\s+', "$1")
 
 
 def without_null_members(compact_text: Column) -> Column:
     """Compact JSON text without null members at any depth. Nulls in lists stay."""
-    thinned = F.regexp_replace(compact_text, rf"{_STRING_TOKEN}:null,?|({_STRING_TOKEN})", "$1")
-    return F.regexp_replace(thinned, rf"({_STRING_TOKEN})|,(?=\}})", "$1")
+
+    def thin(text: Column) -> Column:
+        thinned = F.regexp_replace(text, rf"{_STRING_TOKEN}:null,?|({_STRING_TOKEN})", "$1")
+        tidied = F.regexp_replace(thinned, rf"({_STRING_TOKEN})|,(?=\}})", "$1")
+        return F.when(text.contains(":null"), tidied).otherwise(text)
+
+    return with_value(compact_text, thin)
 
 
 def quoted(text: Column | str) -> Column:
     """A text as a JSON string; ``null`` for null."""
-    return F.regexp_replace(F.to_json(F.array(text)), r"\A\[|\]\z", "")
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
 def object_of(members: Mapping[str, Column]) -> Column:
     """The JSON object of members that are JSON texts already. SQL nulls are left out."""
     pairs = (F.concat(F.lit(f"{json.dumps(name)}:"), text) for name, text in members.items())
     return F.concat(F.lit("{"), F.concat_ws(",", *pairs), F.lit("}"))
+
+
+def extended(base: Column, more: Column) -> Column:
+    """A compact JSON object that is not empty, with the members of another one added."""
+    addition = F.regexp_replace(F.regexp_replace(more, r'\A\{"', ',"'), r"\A\{", "")
+    return F.concat(F.regexp_replace(base, r"\}\z", ""), addition)

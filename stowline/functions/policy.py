@@ -8,159 +8,133 @@ value ``v`` and an optional list of argument nodes ``a``::
         {"f": "contains", "a": [{"v": "email"}, {"v": "ann@example.org"}]},
         {"f": "yield-all"}]}}
 
-Spark has no recursive types, so a tree is walked level by level inside one expression.
+Spark has neither recursive types nor recursive expressions, so trees are walked by Arrow UDFs.
+Apply them to distinct policy texts, not to every object.
 """
 
 from __future__ import annotations
 
+import json
+from typing import NamedTuple
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-
-from stowline.functions import jsontext
+from pyspark.sql.pandas.types import from_arrow_type
 
 # Create, read, update, delete, execute and purge.
 ALL_RIGHTS = ("C", "R", "U", "D", "X", "P")
 
-
-def _absent_or(value: Column, fits: Column) -> Column:
-    return value.isNull() | F.is_variant_null(value) | fits
-
-
-def _read_node(value: Column) -> Column:
-    """One node of a variant, and whether its own members have the right types."""
-
-    def typed(members: Column) -> Column:
-        f, v, a = members["f"], members["v"], members["a"]
-        arguments = a.try_cast("array<variant>")
-        sound = (
-            members.isNotNull()
-            & _absent_or(f, F.schema_of_variant(f) == "STRING")
-            & _absent_or(v, F.schema_of_variant(v) == "STRING")
-            & _absent_or(a, arguments.isNotNull())
-        )
-        return F.struct(
-            f.cast("string").alias("f"),
-            v.cast("string").alias("v"),
-            arguments.alias("a"),
-            sound.alias("sound"),
-        )
-
-    return jsontext.with_value(value.try_cast("struct<f: variant, v: variant, a: variant>"), typed)
-
-
-def _visit(node: Column, place: Column, previous: Column, speaks_from: Column) -> Column:
-    return F.struct(
-        place.alias("place"),
-        node["f"].alias("f"),
-        node["v"].alias("v"),
-        F.transform(node["a"], _read_node).alias("arguments"),
-        previous["f"].alias("previous_f"),
-        previous["v"].alias("previous_v"),
-        speaks_from.alias("speaks_from"),
-        node["sound"].alias("sound"),
-    )
-
-
-def _visit_arguments(parent: Column) -> Column:
-    arguments, place = parent["arguments"], parent["place"]
-    passes_identity_up = parent["f"] != "contains"
-    speaks_from = F.when(passes_identity_up, parent["speaks_from"]).otherwise(F.array_size(place))
-    return F.transform(
-        arguments,
-        lambda node, index: _visit(
-            node, F.array_append(place, index), F.get(arguments, index - 1), speaks_from
-        ),
+_NODES = pa.list_(
+    pa.struct(
+        {
+            "node_path": pa.string(),
+            "f": pa.string(),
+            "v": pa.string(),
+            "values": pa.list_(pa.string()),
+            "previous_f": pa.string(),
+            "previous_v": pa.string(),
+        }
     )
-
-
-def _without_subtrees(visited: Column) -> Column:
-    arguments = visited["arguments"]
-    only_values = F.forall(arguments, lambda node: node["f"].isNull() & node["a"].isNull())
-    kept = ("place", "f", "v", "previous_f", "previous_v", "speaks_from", "sound")
-    return F.struct(
-        *(visited[name].alias(name) for name in kept),
-        arguments["v"].alias("values"),
-        only_values.alias("only_values"),
-    )
-
-
-def nodes_of(policy_text: Column) -> Column:
-    """All nodes of a policy in breadth-first order; null unless it is well-formed.
-
-    Besides ``f`` and ``v`` a node has:
-
-    * ``place``: its position at each level from the top, counted from 0;
-    * ``values``: the ``v`` of each argument, null if the node has no argument list;
-    * ``only_values``: whether the arguments hold nothing else;
-    * ``previous_f`` and ``previous_v``: those of the argument before it in the same list;
-    * ``speaks_from``: the least depth of an ancestor whose identity this node can supply. Nodes
-      without a function, and ``contains`` tests, pass on nothing from their arguments.
+)
+_OWNERSHIP = pa.struct({"well_formed": pa.bool_(), "owner": pa.string()})
+
+
+class _Node(NamedTuple):
+    path: str = ""
+    f: str | None = None
+    v: str | None = None
+    arguments: list[_Node] | None = None
+    previous: _Node | None = None
+
+
+def _refuse(found: object) -> None:
+    raise ValueError(f"a policy cannot hold a {type(found).__name__} here")
+
+
+def _text(value: object) -> str | None:
+    if isinstance(value, str):
+        # JSON can escape half a surrogate pair, which UTF-8 cannot carry.
+        return value if value.isascii() else value.encode(errors="replace").decode()
+    return None if value is None else _refuse(value)
+
+
+def _read(policy_text: str | None) -> list[_Node]:
+    """The nodes in depth-first order; none unless the policy is well-formed."""
+    nodes: list[_Node] = []
+    try:
+        policy = json.loads(policy_text or "", parse_constant=_refuse, parse_int=float)
+        if not isinstance(policy, dict) or _text(policy.get("label")) is None:
+            return []
+        pending = [("0", policy.get("requirements"), [])]
+        while pending:
+            path, members, siblings = pending.pop()
+            if not isinstance(members, dict) or not isinstance(members.get("a"), list | None):
+                return []
+            listed = members.get("a")
+            node = _Node(
+                path,
+                _text(members.get("f")),
+                _text(members.get("v")),
+                None if listed is None else [],
+                siblings[-1] if siblings else None,
+            )
+            siblings.append(node)
+            nodes.append(node)
+            for place in reversed(range(len(listed or ()))):
+                pending.append((f"{path}.{place}", listed[place], node.arguments))
+    except (ValueError, RecursionError):
+        return []
+    return nodes
+
+
+def _grants_everything(node: _Node) -> bool:
+    if node.v is not None:
+        return False
+    if node.arguments is None:
+        return node.f == "yield-all"
+    rights = {one.v for one in node.arguments if one.f is None and one.arguments is None}
+    return node.f == "yield" and len(node.arguments) == len(rights) and rights == set(ALL_RIGHTS)
+
+
+def _owner(nodes: list[_Node]) -> str | None:
+    pending = [node.previous for node in reversed(nodes) if node.previous and _grants_everything(node)]
+    while pending:
+        node = pending.pop()
+        arguments = node.arguments or []
+        if node.f not in (None, "contains"):
+            pending.extend(reversed(arguments))
+        elif node.f and len(arguments) > 1 and arguments[1].v is not None:
+            return arguments[1].v
+    return None
+
+
+def _as_row(node: _Node) -> tuple:
+    previous = node.previous or _Node()
+    values = node.arguments and [argument.v for argument in node.arguments]
+    return node.path, node.f, node.v, values, previous.f, previous.v
+
+
+@F.arrow_udf(from_arrow_type(_NODES))
+def nodes_of(policy_texts: pa.Array) -> pa.Array:
+    """All nodes of a policy in depth-first order; null unless it is well-formed.
+
+    A node has its ``node_path`` (``0.2.1``), ``f`` and ``v``, the ``v`` of each argument as
+    ``values`` (null without an argument list), and ``f`` and ``v`` of the argument before it.
     """
-    top_node = jsontext.with_value(
-        jsontext.parse(policy_text),
-        lambda policy: F.when(
-            jsontext.member_type(policy, "label") == "STRING",
-            jsontext.member(policy, "requirements"),
-        ),
-    )
-    above_top = F.struct(
-        F.array().cast("array<int>").alias("place"),
-        F.lit("").alias("f"),
-        F.array(_read_node(top_node)).alias("arguments"),
-        F.lit(0).alias("speaks_from"),
-    )
-
-    def add_level(levels: Column, _: Column) -> Column:
-        deepest = F.element_at(levels, -1)
-        deeper = F.flatten(F.array_compact(F.transform(deepest, _visit_arguments)))
-        return F.when(F.array_size(deepest) > 0, F.concat(levels, F.array(deeper))).otherwise(levels)
-
-    # No tree has more levels below its top than its text has opening brackets.
-    enough_steps = F.array_repeat(F.lit(0), F.regexp_count(policy_text, F.lit(r"\[")))
-    levels = F.aggregate(enough_steps, F.transform(F.array(above_top), _visit_arguments), add_level)
-    return jsontext.with_value(
-        F.transform(F.flatten(levels), _without_subtrees),
-        lambda nodes: F.when(F.array_min(nodes["sound"]), nodes),
-    )
-
-
-def _grants_everything(node: Column) -> Column:
-    values = node["values"]
-    by_name = (node["f"] == "yield-all") & values.isNull()
-    lists_all = node["only_values"] & (F.sort_array(values) == F.lit(sorted(ALL_RIGHTS)))
-    return node["v"].isNull() & (by_name | ((node["f"] == "yield") & lists_all))
+    trees = map(_read, policy_texts.to_pylist())
+    return pa.array([list(map(_as_row, nodes)) or None for nodes in trees], _NODES)
 
 
-def owner(nodes: Column) -> Column:
-    """The identity that a policy tests just before it grants all rights; null if there is none.
+@F.arrow_udf(from_arrow_type(_OWNERSHIP))
+def ownership(policy_texts: pa.Array) -> pa.Array:
+    """Whether a policy is ``well_formed``, and the ``owner`` it tests for before granting all.
 
-    Grants are tried depth-first. The argument before a grant supplies the value of the first
-    ``contains`` test inside it.
+    Grants of all rights are tried depth-first. The argument just before one supplies the value of
+    the first ``contains`` test in it. The search enters neither tests nor nodes without a function.
     """
-    tests = F.filter(
-        nodes, lambda node: (node["f"] == "contains") & F.get(node["values"], 1).isNotNull()
-    )
-
-    def claims_of(grant: Column) -> Column:
-        place = grant["place"]
-        depth = F.array_size(place) - 1
-        condition = F.array_append(F.slice(place, 1, depth), F.element_at(place, -1) - 1)
-        inside = F.filter(
-            tests,
-            lambda test: (test["speaks_from"] <= depth)
-            & (F.slice(test["place"], 1, depth + 1) == condition),
-        )
-        return F.transform(
-            inside,
-            lambda test: F.struct(
-                place.alias("grant"),
-                test["place"].alias("test"),
-                test["values"][1].alias("identity"),
-            ),
-        )
-
-    claims = F.flatten(F.transform(F.filter(nodes, _grants_everything), claims_of))
-    return F.array_min(claims)["identity"]
+    trees = map(_read, policy_texts.to_pylist())
+    return pa.array([(bool(nodes), _owner(nodes)) for nodes in trees], _OWNERSHIP)
 
 
 def named_identities(nodes: Column) -> Column:

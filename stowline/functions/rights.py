@@ -109,12 +109,12 @@ def _verdict(rule: Column, arguments: Column, traits: Column) -> Column:
 def granted(rules: Column, traits: Column) -> Column:
     """The letters of the rights that a policy's rules grant to someone with these traits."""
 
-    # The rules are in reverse breadth-first order, so the verdicts of a node's arguments are
-    # always the oldest ones that have not been used yet.
+    # The rules are in reverse depth-first order, so the verdicts of a node's arguments are always
+    # the latest ones that have not been used yet.
     def decide(waiting: Column, rule: Column) -> Column:
         count = F.array_size(rule["values"])
-        arguments = F.reverse(F.slice(waiting, 1, count))
-        return F.array_append(after_first(waiting, count), _verdict(rule, arguments, traits))
+        verdict = _verdict(rule, F.slice(waiting, 1, count), traits)
+        return F.concat(F.array(verdict), after_first(waiting, count))
 
     top = F.get(F.aggregate(rules, F.array().cast("array<array<string>>"), decide), 0)
     return F.concat_ws("", F.array_intersect(F.lit(list(ALL_RIGHTS)), top))

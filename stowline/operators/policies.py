@@ -26,9 +26,7 @@ def policy_hash() -> Column:
 
 def distinct_policies(objects: DataFrame) -> DataFrame:
     """Each ``objectpolicy`` once, with ``policy_hash`` and its ``nodes``, null if ill-formed."""
-    # Reading a tree costs far more than its bytes suggest, so every core gets a share.
-    cores = objects.sparkSession.sparkContext.defaultParallelism
-    texts = objects.select("objectpolicy").distinct().repartition(cores, "objectpolicy")
+    texts = objects.select("objectpolicy").distinct()
     return texts.select("*", policy_hash(), policy.nodes_of(F.col("objectpolicy")).alias("nodes"))
 
 
@@ -36,8 +34,8 @@ def node_rows(policies: DataFrame) -> DataFrame:
     """One row per node of the well-formed ``distinct_policies``."""
     return policies.select("policy_hash", F.inline("nodes")).select(
         "policy_hash",
-        F.concat_ws(".", F.col("place").cast("array<string>")).alias("node_path"),
-        (F.array_size("place") - 1).cast("bigint").alias("depth"),
+        "node_path",
+        F.regexp_count("node_path", F.lit(r"\.")).cast("bigint").alias("depth"),
         "f",
         "v",
         F.array_size("values").cast("bigint").alias("arguments"),
@@ -52,10 +50,11 @@ def with_owners(objects: DataFrame, events: DataFrame) -> DataFrame:
     The policies are taken from the events, a scan of one column, so that ``objects`` is computed
     only once.
     """
-    owners = distinct_policies(events).select(
-        "policy_hash",
-        F.col("nodes").isNotNull().alias("well_formed"),
-        policy.owner(F.col("nodes")).alias("owner"),
+    owners = (
+        events.select("objectpolicy")
+        .distinct()
+        .select(policy_hash(), policy.ownership("objectpolicy").alias("found"))
+        .select("policy_hash", "found.*")
     )
     keyed = objects.select("*", policy_hash())
     return keyed.join(materialize(owners, "owners"), "policy_hash", "left")

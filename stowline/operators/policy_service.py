@@ -16,14 +16,8 @@ from stowline.operators.skew import first_per_key, lookup
 CONVERSION_ENDPOINT = "convert/addpermissions"
 STORED_BODY_LENGTH = 256
 
-REPLY_PARTS = (
-    "lisp",
-    "policy_label",
-    "security_label",
-    "objectpolicy",
-    "security",
-    "originalobjectpolicy",
-)
+_JSON_PARTS = ("objectpolicy", "security", "originalobjectpolicy")
+REPLY_PARTS = ("lisp", "policy_label", "security_label", *_JSON_PARTS)
 
 
 def conversion_requests(records: DataFrame, service_url: str) -> DataFrame:
@@ -75,13 +69,25 @@ def read_replies(replies: DataFrame, stored_length: int = STORED_BODY_LENGTH) ->
     The whole body is parsed. Its start is also kept, as ``stored_body``, to diagnose failures.
     """
     body = F.col("body")
+
+    def as_json(name: str) -> Column:
+        # Spark's text reader returns a nested member as it was written, but unquotes a string.
+        text = F.col("texts")[name]
+        is_string = ~jsontext.is_object(jsontext.member(body, name)) & (
+            jsontext.member_type(body, name) == "STRING"
+        )
+        return F.when(is_string, jsontext.quoted(text)).otherwise(text)
+
     parts = {
         "lisp": jsontext.typed_member(body, "lisp"),
         "policy_label": jsontext.typed_member(body, "objectpolicy.label"),
         "security_label": jsontext.typed_member(body, "security.label"),
-        "objectpolicy": F.to_json(jsontext.member(body, "objectpolicy")),
-        "security": F.to_json(jsontext.member(body, "security")),
-        "originalobjectpolicy": F.to_json(jsontext.member(body, "originalobjectpolicy")),
+        **{name: as_json(name) for name in _JSON_PARTS},
+    }
+    parsed = {
+        "stored_body": body.substr(1, stored_length),
+        "texts": F.from_json(body, ", ".join(f"{name} string" for name in _JSON_PARTS)),
+        "body": jsontext.parse(body),
     }
     outcome = first_that_applies(
         {
@@ -93,10 +99,10 @@ def read_replies(replies: DataFrame, stored_length: int = STORED_BODY_LENGTH) ->
     )
     usable = F.col("outcome") == "ok"
     return (
-        replies.withColumns({"stored_body": body.substr(1, stored_length), "body": jsontext.parse(body)})
+        replies.withColumns(parsed)
         .withColumn("outcome", outcome)
         .withColumns({name: F.when(usable, parts[name]) for name in REPLY_PARTS})
-        .drop("body")
+        .drop("body", "texts")
     )
 
 

@@ -70,23 +70,31 @@ def with_verdicts(requests: DataFrame) -> DataFrame:
     return with_banner(requests).withColumn("errors", errors).withColumn("verdict", verdict)
 
 
-def metadata_document() -> Column:
+def nested_members() -> Column:
+    """The members of a metadata document that hold JSON: policy, ``banner`` and custom data.
+
+    They are the costly part, and often the same for all files of a target.
+    """
+    nested = {
+        "objectpolicy": jsontext.compact("objectpolicy"),
+        "security": F.to_json("banner"),
+        "custom": jsontext.compact("custom"),
+    }
+    return jsontext.without_null_members(jsontext.object_of(nested))
+
+
+def metadata_document(nested: Column) -> Column:
     """The compact JSON that describes a valid request's file, without unset and null members."""
-    document = jsontext.object_of(
-        {
-            "parentoid": jsontext.quoted("parentoid"),
-            "name": jsontext.quoted("name"),
-            "mimetype": jsontext.quoted("mimetype"),
-            "size": F.col("size").cast("string"),
-            "action": jsontext.quoted("action"),
-            "isfile": F.lit("true"),
-            "originalObjectPolicy": jsontext.quoted("originalobjectpolicy"),
-            "objectpolicy": jsontext.compact("objectpolicy"),
-            "security": F.to_json("banner"),
-            "custom": jsontext.compact("custom"),
-        }
+    plain = F.struct(
+        "parentoid",
+        "name",
+        "mimetype",
+        "size",
+        "action",
+        F.lit(True).alias("isfile"),
+        F.col("originalobjectpolicy").alias("originalObjectPolicy"),
     )
-    return jsontext.without_null_members(document)
+    return jsontext.extended(F.to_json(plain, {"ignoreNullFields": "true"}), nested)
 
 
 def with_bodies(requests: DataFrame) -> DataFrame:

@@ -77,9 +77,8 @@ def write_manifest(records: DataFrame, output: str) -> DataFrame:
     The other columns of ``records`` are kept, and invalid work units are quarantined.
     """
     valid = F.col("verdict") == "ok"
-    documented = _judged_requests(records).withColumn(
-        "metadata", F.when(valid, write_requests.metadata_document())
-    )
+    metadata = write_requests.metadata_document(write_requests.nested_members())
+    documented = _judged_requests(records).withColumn("metadata", F.when(valid, metadata))
     return route(documented, output, MANIFEST, valid).where(valid)
 
 

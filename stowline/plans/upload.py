@@ -31,7 +31,7 @@ from stowline.functions.text import non_empty
 from stowline.operators.deliveries import RETRY_LIMIT, retry_results
 from stowline.operators.folders import FOLDER_SETTINGS, new_folder_oid, with_destinations
 from stowline.operators.ranges import NO_SPLITTING, Splitting, plan_ranges
-from stowline.operators.write_requests import metadata_document, with_banner
+from stowline.operators.write_requests import metadata_document, nested_members, with_banner
 from stowline.sinks.outputs import Batch, JobOutput, Table
 from stowline.sinks.reports import REPORTS, report_lines, reported_file
 from stowline.sinks.routing import AUDIT
@@ -72,12 +72,18 @@ def lacking(*parts: str) -> Column:
     return first_that_applies(checks, None)
 
 
+def _with_json_parts(rows: DataFrame) -> DataFrame:
+    """Add what a request needs of the policy, banner and custom data of a target or a file."""
+    settled = rows.withColumn("custom", non_empty("custom"))
+    return with_banner(settled).withColumn("nested", nested_members())
+
+
 class Uploader:
     """The shared steps of all uploads, against the store as it was when the job began."""
 
     def __init__(self, store: Tables, settings: UploadSettings) -> None:
         self.settings = settings
-        self.targets = Targets.load_usable(store.store_targets, settings.targets)
+        self.targets = Targets.load_usable(_with_json_parts(store.store_targets), settings.targets)
         self.output = JobOutput(store.spark, settings.output)
         self.snapshot = StoreSnapshot(store.store_events, self.targets, self.output)
         self._users = store.store_users
@@ -139,7 +145,6 @@ class Uploader:
 
     def _requests(self, objects: DataFrame, content: DataFrame) -> DataFrame:
         names = F.col("folder_names")
-        from_target = ["custom"] if "objectpolicy" in objects.columns else ["custom", *FOLDER_SETTINGS]
         # A file that is sent as listed declares its listed size. Cutting measures the bytes.
         as_listed = self.settings.splitting == NO_SPLITTING
         size = F.coalesce("listed_size", F.lit(0)) if as_listed else F.col("bytes")
@@ -151,10 +156,17 @@ class Uploader:
                 ),
                 "store_path": slashed(names, "name"),
                 "size": size,
-                **{name: non_empty(self.targets.setting(name)) for name in from_target},
             }
         )
-        return with_banner(placed).withColumn("metadata", metadata_document())
+        if "objectpolicy" in objects.columns:
+            settled = _with_json_parts(placed.withColumn("custom", self.targets.setting("custom")))
+        else:
+            settled = placed.withColumns(self._target_defaults())
+        return settled.withColumn("metadata", metadata_document(F.col("nested"))).drop("nested")
+
+    def _target_defaults(self) -> dict[str, Column]:
+        defaults = {name: self.targets.setting(name) for name in ("custom", "banner", "nested")}
+        return defaults | {name: non_empty(self.targets.setting(name)) for name in FOLDER_SETTINGS}
 
     def _report(self, requests: DataFrame, refused: DataFrame) -> DataFrame:
         piece = F.when(F.col("piece") > 0, F.col("piece").cast("string"))

@@ -2,4 +2,4 @@ SELECT reply_id, outcome, body[:256] AS stored_body, lisp, policy_label, securit
     nullif((usable -> '$.objectpolicy')::VARCHAR, 'null') AS objectpolicy,
     nullif((usable -> '$.security')::VARCHAR, 'null') AS security,
     nullif((usable -> '$.originalobjectpolicy')::VARCHAR, 'null') AS originalobjectpolicy
-FROM (SELECT *, json_normalize(if(outcome = 'ok', document, NULL)) AS usable FROM replies)
+FROM (SELECT *, if(outcome = 'ok', document, NULL) AS usable FROM replies)

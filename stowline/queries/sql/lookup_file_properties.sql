@@ -27,5 +27,5 @@ SELECT id AS file_id,
     if(c.names IS NULL, NULL, array_to_string([''] || c.names, '/')) AS lookup_path,
     CASE WHEN m.oid IS NOT NULL THEN 200 WHEN a.names_left IS NOT NULL THEN 404 END AS status_code,
     m.oid, m.is_folder, m.size, m.mimetype, m.time_ns
-FROM (SELECT file_id AS id FROM files)
+FROM (SELECT id FROM destinations WHERE is_file AND target = 'local')
 LEFT JOIN asked a USING (id) LEFT JOIN cleaned c USING (id) LEFT JOIN matches m USING (id)

@@ -11,18 +11,24 @@ REQUIRED_SQL_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON allows a key to be repeated; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # No streaming job has anything to write when only the watermark has moved.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Recording a Python call site for every expression triples the time to build a plan.
+    # Content is written to a folder per target; a few open files spare sorting it by target.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # One flow generates more classes than Spark's default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the two SQL settings that the library relies on to an existing session."""
+    """Apply the SQL settings that the library relies on to an existing session."""
     for name, value in REQUIRED_SQL_SETTINGS.items():
         spark.conf.set(name, value)
     return spark

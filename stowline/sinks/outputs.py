@@ -15,18 +15,18 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, wait
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
-from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stowline.hadoop import Folder
+from stowline.workspace import in_background
 
 _log = logging.getLogger(__name__)
 
@@ -59,17 +59,15 @@ def _load(
 class Batch:
     """A batch that is being written. Its tables are written side by side."""
 
-    def __init__(self, spark: SparkSession, number: int, path: str, pool: ThreadPoolExecutor):
+    def __init__(self, spark: SparkSession, number: int, path: str) -> None:
         self.number = number
         self.path = path
         self._spark = spark
-        self._pool = pool
         self._writes: list[Future] = []
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Start writing the batch's rows of a table."""
-        with_job_group = inheritable_thread_target(self._spark)
-        self._writes.append(self._pool.submit(with_job_group(self._save), table, rows))
+        self._writes.append(in_background(self._spark, lambda: self._save(table, rows)))
 
     def stage(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write rows now and read them back, for use until the batch is published."""
@@ -88,10 +86,14 @@ class Batch:
                 self.write(table, rows.limit(0))
         Folder(self._spark, folder).remove()
 
-    def wait(self) -> None:
-        """Block until all writes have ended, and raise the first failure."""
-        for write in self._writes:
-            write.result()
+    def __enter__(self) -> Batch:
+        return self
+
+    def __exit__(self, failure: type | None, *_: object) -> None:
+        wait(self._writes)
+        if failure is None:
+            for write in self._writes:
+                write.result()
 
     def _save(self, table: Table, rows: DataFrame) -> str:
         path = f"{self.path}/{table.folder}"
@@ -126,10 +128,8 @@ class JobOutput:
         draft = Folder(self.spark, f"{self.path}/_drafts/{uuid.uuid4().hex}")
         draft.create()
         try:
-            with ThreadPoolExecutor() as pool:
-                batch = Batch(self.spark, number, draft.url, pool)
+            with Batch(self.spark, number, draft.url) as batch:
                 yield batch
-                batch.wait()
             draft.rename(self.batch_path(number))
         except BaseException:
             draft.remove()
@@ -169,11 +169,12 @@ class JobOutput:
     def read(self, table: Table, batches: Sequence[int] | None = None) -> DataFrame:
         """A table's rows in the given batches, or in all, with the batch number in ``batch``."""
         numbers = self.batches() if batches is None else batches
+        schema = table.schema and f"{table.schema}, batch int"
         if numbers:
-            return self._read(table, table.schema, numbers)
-        if table.schema is None:
+            return self._read(table, schema, numbers)
+        if schema is None:
             raise FileNotFoundError(f"no batch has been published in {self.path}")
-        no_rows = F.lit(None).cast(f"array<struct<{table.schema}, batch int>>")
+        no_rows = F.lit(None).cast(f"array<struct<{schema}>>")
         return self.spark.range(1).select(F.inline(no_rows)).limit(0)
 
     def read_last(self, table: Table) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowline.functions import jsontext
 from stowline.functions.policy import ALL_RIGHTS
 from stowline.operators.events import live_folders
 from stowline.operators.folders import (
@@ -14,9 +13,11 @@ from stowline.operators.folders import (
     with_folder_ids,
     with_folder_settings,
 )
+from stowline.operators.write_requests import with_banner
 from stowline.sinks.outputs import JobOutput, Table
 from stowline.sources.tables import STORE_EVENTS
 from stowline.sources.targets import Targets
+from stowline.workspace import in_background
 
 CATALOG = Table("catalog", f"{STORE_EVENTS}, target string", partition_by=("target",))
 CONTENT = Table(
@@ -29,8 +30,8 @@ CONTENT = Table(
 def as_events(objects: DataFrame, *, is_file: bool, after_ns: Column | None = None) -> DataFrame:
     """Catalog rows for objects that are written now, and later than ``after_ns`` in any case.
 
-    Objects need ``target``, ``oid``, ``parentoid``, ``name`` and the three policy settings as
-    text. Files also need ``action``, ``size``, ``mimetype``, ``custom`` and ``sha256``.
+    Objects need ``target``, ``oid``, ``parentoid``, ``name``, both policies and a ``banner``.
+    Files also need ``action``, ``size``, ``mimetype``, ``custom`` and ``sha256``.
     """
 
     def of_files(column: str, sql_type: str = "string") -> Column:
@@ -49,7 +50,7 @@ def as_events(objects: DataFrame, *, is_file: bool, after_ns: Column | None = No
         of_files("mimetype").alias("mimetype"),
         "objectpolicy",
         "originalobjectpolicy",
-        jsontext.banner(jsontext.parse("security")).alias("security"),
+        F.col("banner").alias("security"),
         of_files("custom").alias("custom"),
         F.lit(list(ALL_RIGHTS)).alias("policy"),
         F.lit(is_file).alias("isfile"),
@@ -68,10 +69,17 @@ class StoreSnapshot:
         self.targets = targets
         self.output = output
         self.events = events.unionByName(output.read(CATALOG).select(*events.columns))
-        self.index = FolderIndex(live_folders(self.events), targets.namespaces)
+        self._index = in_background(
+            output.spark, lambda: FolderIndex(live_folders(self.events), targets.namespaces)
+        )
         # Grows with every write, which keeps new ids apart from all ids given out before.
         self.generation = self.events.count()
 
+    @property
+    def index(self) -> FolderIndex:
+        """The folders that exist. They are indexed while the job reads its source."""
+        return self._index.result()
+
     def plan_folders(self, destinations: DataFrame) -> DataFrame:
         """Every folder that the destinations need, with the settings it would be created with."""
         needed = needed_folders(destinations, self.index)
@@ -82,4 +90,4 @@ class StoreSnapshot:
         """One create event for each planned folder that is missing even now."""
         written = self.output.read(CATALOG).where("isdir").select("target", "oid")
         missing = planned.where("created").join(written, ["target", "oid"], "left_anti")
-        return as_events(missing, is_file=False)
+        return as_events(with_banner(missing), is_file=False)

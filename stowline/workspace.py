@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
-from typing import Any
+from contextvars import ContextVar, copy_context
+from typing import Any, TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from stowline.errors import SettingsError
@@ -20,6 +22,8 @@ from stowline.hadoop import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+T = TypeVar("T")
+
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -59,6 +63,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             Folder(spark, path).remove()
 
 
+def in_background(spark: SparkSession, work: Callable[[], T]) -> Future[T]:
+    """Start Spark work that the next steps do not wait for, in the caller's job group and scope."""
+    task = inheritable_thread_target(spark)(work)
+    pool = ThreadPoolExecutor(max_workers=1)
+    started = pool.submit(copy_context().run, task)
+    pool.shutdown(wait=False)
+    return started
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table."""
     spark = rows.sparkSession
