@@ -90,6 +90,7 @@ def with_rights(questions: DataFrame, users: DataFrame) -> DataFrame:
 
     A user who is not in the directory is judged as having an empty profile.
     """
+    questions = materialize(questions, "questions")
     held = F.coalesce("held", rights.no_traits())
     return (
         questions.select("*", policy_hash())

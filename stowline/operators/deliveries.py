@@ -1,13 +1,18 @@
-"""What the log of send attempts says about each file. An attempt succeeds with a 2xx status."""
+"""Sending with retries, and what a log of attempts says. An attempt succeeds with status 2xx."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.errors import SettingsError
 from stowline.functions.outcomes import first_that_applies, succeeded
 from stowline.operators.skew import top_per_key
+from stowline.workspace import materialize_measured
 
 RETRY_LIMIT = 2
 DELIVERY_KEY = ["file_id", "target"]
@@ -88,3 +93,25 @@ def reconcile(files: DataFrame, attempts: DataFrame, left: str, right: str) -> D
             lag.alias(f"{right}_lag_us"),
         )
     )
+
+
+def with_retries(
+    rows: DataFrame, send: Callable[[DataFrame], DataFrame], retry_limit: int = RETRY_LIMIT
+) -> DataFrame:
+    """Pass rows through a sending step, and the failed ones again, up to the retry limit.
+
+    ``send`` gets the rows with the number of their ``retry``, 0 at first, and returns them with a
+    ``status_code``. Each pass is written out before the next, so that using the result does not
+    send again. Returns every row with its last answer and its ``route``.
+    """
+    good = succeeded(F.col("status_code"))
+    finished, waiting = [], rows
+    for retry in count():
+        attempt = send(waiting.withColumn("retry", F.lit(retry)))
+        answers, counts = materialize_measured(attempt, "answers", failed=F.count_if(~good))
+        if retry >= retry_limit or not counts["failed"]:
+            break
+        finished.append(answers.where(good))
+        waiting = answers.where(~good).select(*rows.columns)
+    route = F.when(good, "success").otherwise("failure")
+    return reduce(DataFrame.union, finished, answers).withColumn("route", route)

@@ -63,6 +63,11 @@ def valid_events(events: DataFrame) -> DataFrame:
     return events.where(is_valid()).withColumn("time_ns", tstamp_nanos(F.col("tstamp")))
 
 
+def written_until(events: DataFrame, time_ns: int) -> DataFrame:
+    """The log up to and including a time of writing, from which the store of then follows."""
+    return events.where(tstamp_nanos(F.col("tstamp")) <= time_ns)
+
+
 def newest_per_object(timed_events: DataFrame) -> DataFrame:
     """Of events that have ``time_ns``, the one of each object that outranks the others."""
     return first_per_key(timed_events, ["oid"], [F.desc("time_ns"), F.desc("event_id")])

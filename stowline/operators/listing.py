@@ -54,15 +54,31 @@ class FileFilter:
 EVERY_FILE = FileFilter(name_pattern="", min_size=-(2**63))
 
 
-def matching_files(events: DataFrame, file_filter: FileFilter) -> DataFrame:
-    """The live files, in any folder, whose current event passes the filter."""
-    files = live_files(events, file_filter.since_ns)
+@dataclass(frozen=True)
+class Directory:
+    """Where a listing looks: at a ``path`` below the folder ``start``, with or without slashes.
+
+    A directory that does not exist is empty. A recursive listing enters a folder only if
+    ``path_pattern`` is found in its relative path (``/a/b/``), so a refused folder hides
+    everything below it.
+    """
+
+    start: str | None
+    path: str = "/"
+    recursive: bool = True
+    path_pattern: str | None = None
+
+
+def matching_files(events: DataFrame, file_filter: FileFilter, since_ns: int = 0) -> DataFrame:
+    """The live files, in any folder, that pass the filter and were last written since a time."""
+    files = live_files(events, max(since_ns, file_filter.since_ns))
     return files if file_filter == EVERY_FILE else files.where(file_filter.passes())
 
 
-def find_directory(events: DataFrame, start: str | None, directory: str) -> str | None:
-    """The id of the folder at a path below ``start``; None if there is none."""
-    names = [name for name in directory.split("/") if name not in ("", ".")]
+def find_directory(events: DataFrame, directory: Directory) -> str | None:
+    """The id of a directory's folder; None if there is none."""
+    start = directory.start
+    names = [name for name in directory.path.split("/") if name not in ("", ".")]
     if not names:
         return start
     # Only objects that ever had one of the names can be on the way.
@@ -85,29 +101,18 @@ def _passes_all_the_way(path_pattern: str) -> Column:
 
 
 def list_directory(
-    events: DataFrame,
-    start: str | None,
-    directory: str = "",
-    *,
-    recursive: bool = True,
-    path_pattern: str | None = None,
-    file_filter: FileFilter = EVERY_FILE,
+    events: DataFrame, directory: Directory, file_filter: FileFilter = EVERY_FILE, since_ns: int = 0
 ) -> DataFrame:
-    """The current events of the live files in a directory, with ``relative_path`` and ``depth``.
-
-    ``directory`` is a path below the folder ``start``, with or without outer slashes; one that
-    does not exist is empty. A recursive listing enters a folder only if ``path_pattern`` is found
-    in its relative path (``/a/b/``), so a refused folder hides everything below it.
-    """
-    folder = find_directory(events, start, directory)
-    files = matching_files(events, file_filter)
-    if folder is None or not recursive:
+    """The ``matching_files`` in a directory, with their ``relative_path`` and ``depth``."""
+    folder = find_directory(events, directory)
+    files = matching_files(events, file_filter, since_ns)
+    if folder is None or not directory.recursive:
         place = {"relative_path": F.lit("/"), "depth": F.lit(0).cast("bigint")}
         return files.where(F.col("parentoid") == folder).withColumns(place)
     traced = ancestry(live_folders(events).select("oid", "parentoid", "name"))
     entered = folders_below(traced, [folder])
-    if path_pattern is not None:
-        entered = entered.where(_passes_all_the_way(path_pattern))
+    if directory.path_pattern is not None:
+        entered = entered.where(_passes_all_the_way(directory.path_pattern))
     return files_in(entered, files).drop("start")
 
 
@@ -123,14 +128,14 @@ def page_after(events: DataFrame, cursor: str, page_size: int) -> DataFrame:
     return top_per_key(later, ["parentoid"], ["time_ns", "oid"], page_size).join(totals, "parentoid")
 
 
-def _compact_or_null(column: str) -> Column:
-    return F.when(jsontext.is_json(column), jsontext.compact(column)).alias(column)
-
-
-def listing_attributes(listed: DataFrame, events: DataFrame, root_url: str) -> DataFrame:
-    """The fifteen text attributes with which listed files go on to later steps."""
+def listing_attributes(
+    listed: DataFrame, events: DataFrame, root_url: str | None, *kept: str
+) -> DataFrame:
+    """The fifteen text attributes with which listed files go on, after any ``kept`` columns."""
     root = without_trailing_slash(F.lit(root_url))
+    policy_is_json = F.col("well_formed") | jsontext.is_json("objectpolicy")
     return with_owners(listed, events).select(
+        *kept,
         "oid",
         F.col("name").alias("filename"),
         F.col("relative_path").alias("path"),
@@ -141,9 +146,9 @@ def listing_attributes(listed: DataFrame, events: DataFrame, root_url: str) -> D
         F.col("mimetype").alias("mime_type"),
         F.concat(root, F.lit("/stream/"), "oid").alias("file_url"),
         "parentoid",
-        _compact_or_null("objectpolicy"),
+        F.when(policy_is_json, jsontext.compact("objectpolicy")).alias("objectpolicy"),
         "originalobjectpolicy",
         F.to_json(jsontext.complete_banner(F.col("security"))).alias("security"),
-        _compact_or_null("custom"),
+        F.when(jsontext.is_json("custom"), jsontext.compact("custom")).alias("custom"),
         F.col("sha256plain").alias("sha256"),
     )

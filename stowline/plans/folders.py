@@ -14,7 +14,7 @@ from stowline.plans.upload import lacking
 from stowline.sinks.outputs import JobOutput, Table
 from stowline.sinks.routing import QUARANTINE, route
 from stowline.sinks.store import CATALOG, StoreSnapshot
-from stowline.sources.tables import Tables
+from stowline.sources.tables import Store
 from stowline.sources.targets import Targets
 from stowline.workspace import materialize
 
@@ -23,7 +23,7 @@ PROPERTIES = Table("properties")
 
 
 def create_folders(
-    store: Tables,
+    store: Store,
     files: DataFrame,
     target_names: Sequence[str],
     output: str,
@@ -36,10 +36,10 @@ def create_folders(
     or a user folder are quarantined, and with ``strict_access`` so are those whose way leads
     through a folder in which the flow may not create and read.
     """
-    targets = Targets.load_usable(store.store_targets, target_names)
-    snapshot = StoreSnapshot(store.store_events, targets, JobOutput(store.spark, output))
+    targets = Targets.load_usable(store.targets, target_names)
+    snapshot = StoreSnapshot(store, targets, JobOutput(store.spark, output))
     listed = files.select("file_id", "user_dn", "path").distinct()
-    addressed = with_destinations(listed, store.store_users, targets)
+    addressed = with_destinations(listed, store.users, targets)
     reason = lacking("path", "user")
     if strict_access:
         addressed = with_access(addressed, snapshot.index)
@@ -59,15 +59,15 @@ def create_folders(
 
 
 def look_up_files(
-    store: Tables, files: DataFrame, target_names: Sequence[str], output: str
+    store: Store, files: DataFrame, target_names: Sequence[str], output: str
 ) -> DataFrame:
     """Write and return what each target holds at each file's path, even if that is nothing.
 
     Only files whose path cannot be formed are quarantined.
     """
-    targets = Targets.load(store.store_targets, target_names)
-    index = FolderIndex(live_folders(store.store_events), targets.namespaces)
+    targets = Targets.load(store.targets, target_names)
+    index = FolderIndex(live_folders(store.events), targets.namespaces)
     listed = files.select("file_id", "user_dn", "path", "filename").distinct()
-    addressed = with_destinations(listed, store.store_users, targets)
-    answers = with_properties(addressed, index, live_objects(store.store_events))
+    addressed = with_destinations(listed, store.users, targets)
+    answers = with_properties(addressed, index, live_objects(store.events))
     return route(answers, output, PROPERTIES, F.isnotnull("status_code"))

@@ -22,12 +22,12 @@ class Mirror:
     """Fetches what an incremental listing finds. Nothing is ever removed from the mirror."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self._listing = IncrementalListing(spark, output)
-        self._files = KeyedTable(self._listing.output, MIRRORED, ["oid"])
+        self.listing = IncrementalListing(spark, output)
+        self._files = KeyedTable(self.listing.output, MIRRORED, ["oid"])
 
     def update(self, events: DataFrame, blobs: DataFrame, run: Run) -> None:
         """Perform one run. Its files, its reports and the listing's state are stored together."""
-        self._listing.perform(events, run, lambda batch, listed: self._fetch(batch, listed, blobs))
+        self.listing.perform(events, run, lambda batch, listed: self._fetch(batch, listed, blobs))
 
     def files(self) -> DataFrame:
         """One row per file that any run listed, as the last of those runs saw it."""
@@ -36,7 +36,7 @@ class Mirror:
     def contents(self) -> DataFrame:
         """The ``content`` of each saved ``oid``."""
         last_fetches = self.files().select("oid", F.col("last_run").alias("run"))
-        fetched = self._listing.by_run(FETCHED)
+        fetched = self.listing.by_run(FETCHED)
         return fetched.join(last_fetches, ["oid", "run"], "left_semi").select("oid", "content")
 
     def _fetch(self, batch: Batch, listed: DataFrame, blobs: DataFrame) -> None:

@@ -14,7 +14,7 @@ from stowline.operators.ranges import NO_SPLITTING
 from stowline.operators.skew import first_per_key, lookup
 from stowline.plans.upload import Uploader, UploadSettings, lacking
 from stowline.sinks.store import CATALOG, StoreSnapshot
-from stowline.sources.tables import Tables
+from stowline.sources.tables import Store
 from stowline.sources.uploads import from_fetched_files
 from stowline.workspace import materialize
 
@@ -49,7 +49,7 @@ def _stored_files(snapshot: StoreSnapshot) -> DataFrame:
     )
 
 
-def sync_files(store: Tables, source_files: DataFrame, settings: UploadSettings) -> DataFrame:
+def sync_files(store: Store, source_files: DataFrame, settings: UploadSettings) -> DataFrame:
     """Create new files, update changed ones under their existing id, and skip the rest.
 
     Of several sightings of one path the latest counts. Returns each path's ``decision``.

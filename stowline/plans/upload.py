@@ -36,10 +36,10 @@ from stowline.sinks.outputs import Batch, JobOutput, Table
 from stowline.sinks.reports import REPORTS, report_lines, reported_file
 from stowline.sinks.routing import AUDIT
 from stowline.sinks.store import CATALOG, CONTENT, StoreSnapshot, as_events
-from stowline.sources.tables import Tables
+from stowline.sources.tables import Store
 from stowline.sources.targets import Targets
 from stowline.sources.uploads import Fetch, UploadSource
-from stowline.workspace import materialize
+from stowline.workspace import in_background, materialize
 
 REQUESTS = Table("requests")
 
@@ -81,12 +81,12 @@ def _with_json_parts(rows: DataFrame) -> DataFrame:
 class Uploader:
     """The shared steps of all uploads, against the store as it was when the job began."""
 
-    def __init__(self, store: Tables, settings: UploadSettings) -> None:
+    def __init__(self, store: Store, settings: UploadSettings) -> None:
         self.settings = settings
-        self.targets = Targets.load_usable(_with_json_parts(store.store_targets), settings.targets)
+        self.targets = Targets.load_usable(_with_json_parts(store.targets), settings.targets)
         self.output = JobOutput(store.spark, settings.output)
-        self.snapshot = StoreSnapshot(store.store_events, self.targets, self.output)
-        self._users = store.store_users
+        self.snapshot = StoreSnapshot(store, self.targets, self.output)
+        self._users = store.users
 
     def address(self, files: DataFrame) -> DataFrame:
         """Each listed file once per target, with the folder it belongs in."""
@@ -112,12 +112,12 @@ class Uploader:
         batch.write(AUDIT, refused)
 
         objects = self._objects(judged.where(F.col("outcome") == UPLOADED))
+        folder_events = in_background(self.output.spark, lambda: self._folder_events(objects))
         content = batch.stage(CONTENT, _described_content(objects, fetch))
         requests = batch.stage(REQUESTS, self._requests(objects, content))
 
-        folder_events = self.snapshot.folder_events(self.snapshot.plan_folders(requests))
         file_events = as_events(requests, is_file=True, after_ns=F.col("existing_time_ns"))
-        batch.write(CATALOG, folder_events.union(file_events))
+        batch.write(CATALOG, folder_events.result().union(file_events))
         batch.write(REPORTS, self._report(requests, refused))
         return requests
 
@@ -143,6 +143,10 @@ class Uploader:
             }
         )
 
+    def _folder_events(self, objects: DataFrame) -> DataFrame:
+        planned = self.snapshot.plan_folders(objects)
+        return materialize(self.snapshot.folder_events(planned), "new-folders")
+
     def _requests(self, objects: DataFrame, content: DataFrame) -> DataFrame:
         names = F.col("folder_names")
         # A file that is sent as listed declares its listed size. Cutting measures the bytes.
@@ -198,7 +202,7 @@ def _described_content(objects: DataFrame, fetch: Fetch) -> DataFrame:
 
 
 def upload_files(
-    store: Tables, source: UploadSource, settings: UploadSettings, answers: DataFrame | None = None
+    store: Store, source: UploadSource, settings: UploadSettings, answers: DataFrame | None = None
 ) -> DataFrame:
     """Upload under each target's own policy.
 
@@ -222,7 +226,7 @@ def upload_files(
 
 
 def upload_with_own_policies(
-    store: Tables,
+    store: Store,
     source: UploadSource,
     settings: UploadSettings,
     with_policies: Callable[[DataFrame], DataFrame],
@@ -239,7 +243,7 @@ def upload_with_own_policies(
     return uploader.run(uploader.address(with_policies(source.files)), refusal, source.fetch)
 
 
-def upload_listed_ranges(store: Tables, source: UploadSource, settings: UploadSettings) -> DataFrame:
+def upload_listed_ranges(store: Store, source: UploadSource, settings: UploadSettings) -> DataFrame:
     """Upload along ranges that follow from the listed size.
 
     An object whose content no longer has that size is refused as ``changed``.

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowline.operators.conversion import with_converted_policies
+from stowline.operators.listing import Directory
 from stowline.operators.permissions import with_permissions
 from stowline.operators.policy_service import with_logged_policies
 from stowline.plans import download, upload
@@ -20,6 +22,7 @@ from stowline.queries.deployment import (
     SMALL_PIECES,
     WEEKLY_RUNS,
     files_from,
+    local_namespace,
     new_output,
 )
 from stowline.sources.tables import Tables
@@ -30,7 +33,7 @@ from stowline.sources.uploads import from_buckets, from_fetched_files
 def _upload_origin(tables: Tables, origin: str, targets: Sequence[str]) -> DataFrame:
     source = from_fetched_files(files_from(tables, origin))
     settings = UploadSettings(targets, new_output(tables.spark))
-    return upload.upload_files(tables, source, settings).withColumnRenamed("source_id", "file_id")
+    return upload.upload_files(tables.store, source, settings).withColumnRenamed("source_id", "file_id")
 
 
 def check_target_settings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +88,7 @@ def upload_dynamic_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
     source = from_fetched_files(files_from(tables, "disk"))
     settings = UploadSettings([LOCAL], new_output(spark))
     uploaded = F.col("outcome") == UPLOADED
-    return upload.upload_with_own_policies(tables, source, settings, with_policies).select(
+    return upload.upload_with_own_policies(tables.store, source, settings, with_policies).select(
         F.col("source_id").alias("file_id"),
         "outcome",
         "store_path",
@@ -98,12 +101,31 @@ def upload_dynamic_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def upload_converted_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload the files from disks under their own policies, converted without the service."""
+    tables = Tables(spark, data_dir)
+
+    def with_policies(files: DataFrame) -> DataFrame:
+        return with_converted_policies(with_permissions(files, tables.principal_map))
+
+    source = from_fetched_files(files_from(tables, "disk"))
+    settings = UploadSettings([LOCAL], new_output(spark))
+    return upload.upload_with_own_policies(tables.store, source, settings, with_policies).select(
+        F.col("source_id").alias("file_id"),
+        "outcome",
+        "store_path",
+        "sha256",
+        F.when(F.col("outcome") == UPLOADED, F.col("lisp")).alias("lisp"),
+        F.col("banner.label").alias("security_label"),
+    )
+
+
 def upload_with_splitting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload the files from disks to both instances in pieces, giving up after two retries."""
     tables = Tables(spark, data_dir)
     source = from_fetched_files(files_from(tables, "disk"))
     settings = UploadSettings(BOTH, new_output(spark), SMALL_PIECES)
-    return upload.upload_files(tables, source, settings, tables.send_attempts).selectExpr(
+    return upload.upload_files(tables.store, source, settings, tables.send_attempts).selectExpr(
         "source_id as file_id", "target", "piece", "outcome", "store_path", "size", "sha256"
     )
 
@@ -112,7 +134,7 @@ def upload_bucket_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the latest version of every bucket object to both instances."""
     tables = Tables(spark, data_dir)
     settings = UploadSettings(BOTH, new_output(spark))
-    return upload.upload_files(tables, from_buckets(tables.bucket_objects), settings).select(
+    return upload.upload_files(tables.store, from_buckets(tables.bucket_objects), settings).select(
         F.col("source_id").alias("object_id"),
         "target",
         "outcome",
@@ -129,7 +151,7 @@ def upload_bucket_by_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     source = from_buckets(tables.bucket_objects)
     settings = UploadSettings([REMOTE], new_output(spark), SMALL_PIECES)
-    return upload.upload_listed_ranges(tables, source, settings).selectExpr(
+    return upload.upload_listed_ranges(tables.store, source, settings).selectExpr(
         "source_id as object_id", "outcome", "piece", "range_start", "store_path", "size", "sha256"
     )
 
@@ -138,7 +160,7 @@ def sync_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload again, but write only the files that are new or whose content has changed."""
     tables = Tables(spark, data_dir)
     settings = UploadSettings([LOCAL], new_output(spark))
-    return sync_files(tables, tables.source_files, settings).selectExpr(
+    return sync_files(tables.store, tables.source_files, settings).selectExpr(
         "source_id as file_id",
         "store_path",
         "sightings",
@@ -150,7 +172,9 @@ def sync_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def download_store_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recreate the local instance's files as a real directory tree, split files rejoined."""
-    outputs = download.download_tree(Tables(spark, data_dir), LOCAL, "/", new_output(spark))
+    tables = Tables(spark, data_dir)
+    tree = Directory(local_namespace(tables))
+    outputs = download.download_tree(tables.store, tree, new_output(spark))
     return outputs.select("path", "joined", "sources", "outcome", "size", "sha256")
 
 

@@ -59,7 +59,7 @@ def resolve_existing_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 def ensure_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Get or create, once each, the local folders that the source files need."""
     tables = Tables(spark, data_dir)
-    needed = create_folders(tables, tables.source_files, [LOCAL], new_output(spark))
+    needed = create_folders(tables.store, tables.source_files, [LOCAL], new_output(spark))
     return _with_user_paths(needed).select(
         "user_folder", "sub_path", "depth", "existing_oid", "created", "oid", "parentoid"
     )
@@ -87,7 +87,7 @@ def folder_access_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_file_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the local instance holds at each source file's path. Not found is a normal answer."""
     tables = Tables(spark, data_dir)
-    return look_up_files(tables, tables.source_files, [LOCAL], new_output(spark)).select(
+    return look_up_files(tables.store, tables.source_files, [LOCAL], new_output(spark)).select(
         "file_id", "lookup_path", "status_code", "oid", "is_folder", "size", "mimetype", "time_ns"
     )
 

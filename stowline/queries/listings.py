@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stowline.operators import listing
-from stowline.operators.listing import EVERY_FILE, FileFilter
+from stowline.operators.events import written_until
+from stowline.operators.listing import EVERY_FILE, Directory, FileFilter
 from stowline.plans.incremental import IncrementalListing, Run, count_candidates
 from stowline.queries.deployment import LOCAL, WEEKLY_RUNS, local_namespace, new_output
 from stowline.sources.tables import Tables
@@ -35,29 +36,42 @@ def _perform(events: DataFrame, runs: Sequence[Run]) -> IncrementalListing:
     return incremental
 
 
+def _local_tree(tables: Tables) -> tuple[Directory, str | None]:
+    targets = Targets.load(tables.store_targets, [LOCAL])
+    return Directory(targets.value_of(LOCAL, "namespace_oid")), targets.value_of(LOCAL, "root_url")
+
+
 def list_folder_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files directly in the intake inbox."""
     tables = Tables(spark, data_dir)
-    start = local_namespace(tables)
-    files = listing.list_directory(tables.store_events, start, INBOX, recursive=False)
+    inbox = Directory(local_namespace(tables), INBOX, recursive=False)
+    files = listing.list_directory(tables.store_events, inbox)
     return files.select("oid", "name", "relative_path", "size", "mimetype", "time_ns")
 
 
 def list_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file of the local instance, at any depth, with the path of its folder."""
     tables = Tables(spark, data_dir)
-    files = listing.list_directory(tables.store_events, local_namespace(tables))
+    files = listing.list_directory(tables.store_events, Directory(local_namespace(tables)))
     return files.select("oid", "parentoid", "name", "relative_path", "depth", "size", "time_ns")
 
 
 def list_recursive_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The local files that are reached through folders whose names end in a small letter."""
     tables = Tables(spark, data_dir)
-    start = local_namespace(tables)
-    files = listing.list_directory(tables.store_events, start, path_pattern=ENDS_IN_A_LETTER)
+    pruned = Directory(local_namespace(tables), path_pattern=ENDS_IN_A_LETTER)
+    files = listing.list_directory(tables.store_events, pruned)
     return files.select("oid", "name", "relative_path", "depth", "size")
 
 
+def list_tree_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The local files as they were at a past time, under the names and folders they had then."""
+    tables = Tables(spark, data_dir)
+    past = written_until(tables.store_events, int(PAGE_CURSOR, 16))
+    files = listing.list_directory(past, Directory(local_namespace(tables)))
+    return files.select("oid", "name", "relative_path", "size", "time_ns")
+
+
 def list_filtered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The small CSV and JSON files, anywhere, that were last written within two given weeks."""
     files = listing.matching_files(Tables(spark, data_dir).store_events, SMALL_DATA_FILES)
@@ -74,9 +88,8 @@ def list_page_after_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The local files under the default filters, as the text attributes that flows pass on."""
     tables = Tables(spark, data_dir)
-    targets = Targets.load(tables.store_targets, [LOCAL])
-    start, root_url = (targets.value_of(LOCAL, name) for name in ("namespace_oid", "root_url"))
-    files = listing.list_directory(tables.store_events, start, file_filter=FileFilter())
+    tree, root_url = _local_tree(tables)
+    files = listing.list_directory(tables.store_events, tree, FileFilter())
     return listing.listing_attributes(files, tables.store_events, root_url)
 
 
@@ -86,6 +99,15 @@ def list_incremental_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.select("run", "oid", "event_id", "name", "time_ns")
 
 
+def list_tree_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole scheduled listing: weekly runs over the local tree, with each file's attributes."""
+    tables = Tables(spark, data_dir)
+    tree, root_url = _local_tree(tables)
+    runs = [replace(run, directory=tree, file_filter=FileFilter()) for run in WEEKLY_RUNS]
+    listed = _perform(tables.store_events, runs).listed_events(tables.store_events)
+    return listing.listing_attributes(listed, tables.store_events, root_url, "run")
+
+
 def listing_run_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each weekly run lists, and the mark and remembered ids that it leaves."""
     events = Tables(spark, data_dir).store_events

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowline.operators import access, permissions, policies
+from stowline.operators import access, folders, permissions, policies
 from stowline.operators.conversion import with_converted_policies
-from stowline.operators.events import live_objects
+from stowline.operators.events import live_folders, live_objects
 from stowline.operators.policy_service import REPLY_PARTS, merged_headers
 from stowline.plans import requests
 from stowline.plans.catalog import flatten_policies
-from stowline.queries.deployment import distinct_files, new_output
+from stowline.queries.deployment import LOCAL, distinct_files, new_output
 from stowline.sources.tables import Tables
+from stowline.sources.targets import Targets
 
 POLICY_SERVICE_URL = " https://policy.example/v1 "
 
@@ -118,3 +119,21 @@ def evaluate_effective_access(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     rights = access.effective_access(live_objects(tables.store_events), tables.store_users)
     return rights.select("oid", F.to_json("traits").alias("audience"), "user_dn", "users", "rights")
+
+
+def check_uploader_rights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each source file's uploader may create in the last local folder on the file's way."""
+    tables = Tables(spark, data_dir)
+    targets = Targets.load(tables.store_targets, [LOCAL])
+    stored = live_folders(tables.store_events)
+    files = distinct_files(tables, "user_dn", "path")
+    addressed = folders.with_destinations(files, tables.store_users, targets)
+    walked = folders.with_progress(
+        addressed.dropna(subset=["user_folder", "path"]),
+        folders.FolderIndex(stored, targets.namespaces),
+    )
+    questions = walked.selectExpr("file_id", "user_dn", "deepest_oid as folder_oid").join(
+        stored.selectExpr("oid as folder_oid", "objectpolicy"), "folder_oid", "left"
+    )
+    answers = access.with_rights(questions, tables.store_users).drop("objectpolicy")
+    return answers.withColumn("may_create", F.col("rights").contains("C"))

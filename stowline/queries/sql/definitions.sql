@@ -36,26 +36,35 @@ local_files AS (
     SELECT f.*, t.folder_path, t.depth FROM live_files f JOIN local_tree t ON f.parentoid = t.oid
 ),
 
--- Incremental listing: one schedule keeps its settings, the other lowers the minimum size ---------
+-- Incremental listing: of all files, with a minimum size that changes, and of the local tree ------
 
-runs(schedule, run, cutoff, min_size) AS (
-    VALUES
-        ('steady', 1::BIGINT, TIMESTAMPTZ '2024-03-08 00:00:00+00', NULL),
-        ('steady', 2, TIMESTAMPTZ '2024-03-15 00:00:00+00', NULL),
-        ('steady', 3, TIMESTAMPTZ '2024-03-22 00:00:00+00', NULL),
-        ('steady', 4, TIMESTAMPTZ 'infinity', NULL),
-        ('changed', 1, TIMESTAMPTZ '2024-03-08 00:00:00+00', 2000),
-        ('changed', 2, TIMESTAMPTZ '2024-03-15 00:00:00+00', 2000),
-        ('changed', 3, TIMESTAMPTZ '2024-03-22 00:00:00+00', 100),
-        ('changed', 4, TIMESTAMPTZ 'infinity', 100)
+runs AS (
+    SELECT schedule, run, cutoff,
+        CASE schedule WHEN 'changed' THEN if(run <= 2, 2000, 100) WHEN 'tree' THEN 0 END AS min_size
+    FROM unnest(['steady', 'changed', 'tree']) schedules(schedule), (
+        VALUES (1::BIGINT, TIMESTAMPTZ '2024-03-08 00:00:00+00'),
+            (2, TIMESTAMPTZ '2024-03-15 00:00:00+00'),
+            (3, TIMESTAMPTZ '2024-03-22 00:00:00+00'),
+            (4, TIMESTAMPTZ 'infinity')
+    ) weeks(run, cutoff)
+),
+seen_objects AS MATERIALIZED (
+    SELECT * FROM runs r JOIN valid_events e ON e.arrived_at < r.cutoff
+    QUALIFY live AND row_number() OVER (
+        PARTITION BY schedule, run, oid ORDER BY time_ns DESC, event_id DESC) = 1
+),
+seen_trees AS (
+    SELECT schedule, run, namespace_oid AS start, namespace_oid AS parentoid, '/' AS folder_path
+    FROM runs, store_targets WHERE schedule = 'tree' AND target = 'local'
+    UNION ALL
+    SELECT schedule, run, t.start, f.oid, t.folder_path || f.name || '/'
+    FROM seen_trees t JOIN seen_objects f USING (schedule, run, parentoid)
+    WHERE f.is_folder AND f.oid <> t.start
 ),
 candidates AS MATERIALIZED (
-    SELECT * FROM (
-        SELECT * FROM runs r JOIN valid_events e ON e.arrived_at < r.cutoff
-        QUALIFY row_number() OVER (
-            PARTITION BY schedule, run, oid ORDER BY time_ns DESC, event_id DESC) = 1
-    )
-    WHERE live AND NOT is_folder AND (min_size IS NULL OR coalesce(size, 0) >= min_size)
+    SELECT * FROM seen_objects LEFT JOIN seen_trees USING (schedule, run, parentoid)
+    WHERE NOT is_folder AND (min_size IS NULL OR coalesce(size, 0) >= min_size)
+        AND (schedule <> 'tree' OR (folder_path IS NOT NULL AND replace(name, '.', '') <> ''))
 ),
 states_before AS (
     SELECT schedule, run, 0::BIGINT AS mark_ns, []::VARCHAR[] AS remembered FROM runs WHERE run = 1
@@ -288,16 +297,26 @@ full_grants AS (
     HAVING (n.f = 'yield-all' AND n.arguments IS NULL)
         OR (n.f = 'yield' AND n.arguments = 6 AND count(DISTINCT a.v) = 6)
 ),
-owned_objects AS (
-    SELECT o.*, w.owner, sha256(o.objectpolicy) IN (SELECT policy_hash FROM nodes) AS well_formed,
-        if(o.security.foreground IS NULL OR o.security.background IS NULL, NULL, o.security.label)
+owned_events AS (
+    SELECT e.*, w.owner, sha256(e.objectpolicy) IN (SELECT policy_hash FROM nodes) AS well_formed,
+        if(e.security.foreground IS NULL OR e.security.background IS NULL, NULL, e.security.label)
             AS label
-    FROM live_objects o LEFT JOIN (
+    FROM valid_events e LEFT JOIN (
         SELECT g.policy_hash, first(i.identity ORDER BY g.place, i.found_at) AS owner
         FROM full_grants g JOIN identities i
             ON i.policy_hash = g.policy_hash AND i.place = g.place[:-2] || [g.place[-1] - 1]
         GROUP BY g.policy_hash
-    ) w ON w.policy_hash = sha256(o.objectpolicy)
+    ) w ON w.policy_hash = sha256(e.objectpolicy)
+),
+owned_objects AS (SELECT * FROM owned_events SEMI JOIN live_objects USING (event_id)),
+event_attributes AS (
+    SELECT event_id, owner AS file_owner, size::VARCHAR AS file_size, tstamp AS creation_time,
+        tstamp AS last_modified_time, mimetype AS mime_type,
+        t.root || '/stream/' || oid AS file_url, parentoid,
+        json(TRY_CAST(e.objectpolicy AS JSON))::VARCHAR AS objectpolicy, e.originalobjectpolicy,
+        if(label IS NULL, NULL, to_json(e.security))::VARCHAR AS security,
+        json(TRY_CAST(e.custom AS JSON))::VARCHAR AS custom, sha256plain AS sha256
+    FROM owned_events e JOIN targets t ON t.target = 'local'
 ),
 
 -- Work units and send attempts --------------------------------------------------------------------

@@ -1,8 +1,3 @@
-SELECT oid, o.name AS filename, f.folder_path AS path, o.owner AS file_owner,
-    o.size::VARCHAR AS file_size, o.tstamp AS creation_time, o.tstamp AS last_modified_time,
-    o.mimetype AS mime_type, t.root || '/stream/' || oid AS file_url, o.parentoid,
-    json(TRY_CAST(o.objectpolicy AS JSON))::VARCHAR AS objectpolicy, o.originalobjectpolicy,
-    if(o.label IS NULL, NULL, to_json(o.security))::VARCHAR AS security,
-    json(TRY_CAST(o.custom AS JSON))::VARCHAR AS custom, o.sha256plain AS sha256
-FROM local_files f JOIN owned_objects o USING (oid) JOIN targets t ON t.target = 'local'
-WHERE replace(o.name, '.', '') <> '' AND coalesce(o.size, 0) >= 0
+SELECT f.oid, f.name AS filename, f.folder_path AS path, a.* EXCLUDE (event_id)
+FROM local_files f JOIN event_attributes a USING (event_id)
+WHERE replace(f.name, '.', '') <> '' AND coalesce(f.size, 0) >= 0

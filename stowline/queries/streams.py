@@ -23,7 +23,7 @@ def _change_feed(tables: Tables) -> Feed:
 def stream_upload_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload files as they are listed, and count the writes to each path in the catalog."""
     tables = Tables(spark, data_dir)
-    job = ContinuousUpload(tables, UploadSettings([LOCAL], new_output(spark)))
+    job = ContinuousUpload(tables.store, UploadSettings([LOCAL], new_output(spark)))
     replay(job, [Feed(tables.source_files, "listed_at")])
     return job.result().drop("target")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,10 @@ from stowline.operators.folders import (
     with_folder_ids,
     with_folder_settings,
 )
+from stowline.operators.skew import first_per_key
 from stowline.operators.write_requests import with_banner
 from stowline.sinks.outputs import JobOutput, Table
-from stowline.sources.tables import STORE_EVENTS
+from stowline.sources.tables import STORE_EVENTS, Store
 from stowline.sources.targets import Targets
 from stowline.workspace import in_background
 
@@ -62,13 +65,22 @@ def as_events(objects: DataFrame, *, is_file: bool, after_ns: Column | None = No
     )
 
 
+def with_writes(store: Store, output: JobOutput) -> Store:
+    """The store together with the events and the content that jobs have written to an output."""
+    events = store.events.unionByName(output.read(CATALOG).select(*store.events.columns))
+    content = output.read(CONTENT)
+    newest = first_per_key(content, ["oid"], [F.desc("batch")]).select("oid", "content")
+    blobs = store.blobs.join(content, "oid", "left_anti").unionByName(newest)
+    return replace(store, events=events, blobs=blobs)
+
+
 class StoreSnapshot:
     """The store as a writing job finds it: its log and what the job's earlier runs have added."""
 
-    def __init__(self, events: DataFrame, targets: Targets, output: JobOutput) -> None:
+    def __init__(self, store: Store, targets: Targets, output: JobOutput) -> None:
         self.targets = targets
         self.output = output
-        self.events = events.unionByName(output.read(CATALOG).select(*events.columns))
+        self.events = with_writes(store, output).events
         self._index = in_background(
             output.spark, lambda: FolderIndex(live_folders(self.events), targets.namespaces)
         )

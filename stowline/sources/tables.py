@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stowline.functions.attributes import PAIRS
@@ -47,6 +49,21 @@ FLOW_RECORDS = f"""
     attributes {PAIRS}, content binary"""
 
 
+@dataclass(frozen=True)
+class Store:
+    """The store as jobs see it: its log, its content, its users and its instances' settings."""
+
+    events: DataFrame
+    blobs: DataFrame
+    users: DataFrame
+    targets: DataFrame
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session of these tables."""
+        return self.events.sparkSession
+
+
 class _Table:
     """Reads the Parquet table that is named like the attribute it is assigned to."""
 
@@ -85,3 +102,8 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = configure(spark)
         self.folder = str(folder).rstrip("/")
+
+    @property
+    def store(self) -> Store:
+        """The four tables that make up the store."""
+        return Store(self.store_events, self.store_blobs, self.store_users, self.store_targets)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -113,10 +112,7 @@ class Targets:
 
     def setting(self, name: str) -> Column:
         """A column of the settings table, for the instance in the row's ``target``."""
-        return self._settings[name]
-
-    @cached_property
-    def _settings(self) -> Column:
-        by_name = json.dumps({row.target: row.asDict(recursive=True) for row in self.rows})
-        constant = F.from_json(F.lit(by_name), MapType(StringType(), self._schema))
+        by_target = {row.target: row.asDict(recursive=True)[name] for row in self.rows}
+        map_type = MapType(StringType(), self._schema[name].dataType)
+        constant = F.from_json(F.lit(json.dumps(by_target)), map_type)
         return F.try_element_at(constant, F.col("target"))

@@ -9,7 +9,7 @@ from stowline.plans.upload import REQUESTS, Uploader, UploadSettings, lacking
 from stowline.sinks.outputs import Batch, Table
 from stowline.sinks.routing import AUDIT
 from stowline.sinks.store import CATALOG
-from stowline.sources.tables import Tables
+from stowline.sources.tables import Store
 from stowline.sources.uploads import from_fetched_files
 from stowline.streaming.job import StreamJob
 
@@ -27,7 +27,7 @@ class ContinuousUpload(StreamJob):
     ids from their paths, so all micro-batches agree on them and each is created only once.
     """
 
-    def __init__(self, store: Tables, settings: UploadSettings) -> None:
+    def __init__(self, store: Store, settings: UploadSettings) -> None:
         super().__init__(store.spark, settings.output)
         self._uploader = Uploader(store, settings)
 
