@@ -98,7 +98,8 @@ def _grants_everything(node: _Node) -> bool:
 
 
 def _owner(nodes: list[_Node]) -> str | None:
-    pending = [node.previous for node in reversed(nodes) if node.previous and _grants_everything(node)]
+    grants = filter(_grants_everything, reversed(nodes))
+    pending = [grant.previous for grant in grants if grant.previous]
     while pending:
         node = pending.pop()
         arguments = node.arguments or []

@@ -28,7 +28,8 @@ from stowline.functions.policy import ALL_RIGHTS
 TRAITS = "array<struct<field: string, value: string>>"
 
 _VALUE_TESTS = ("contains", "owner-full-ro-all")
-_FUNCTIONS = (*_VALUE_TESTS, "tells", "yield", "yield-all", "if", "and", "or", "not", "true", "false")
+_LOGIC = ("if", "and", "or", "not", "true", "false")
+_FUNCTIONS = (*_VALUE_TESTS, "tells", "yield", "yield-all", *_LOGIC)
 _READ_ONLY = ["R", "X"]
 
 

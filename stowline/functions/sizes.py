@@ -59,6 +59,11 @@ def size_bytes(text: Column, *, as_joiner: bool = False) -> Column:
     )
 
 
+def byte_count(content: Column | str) -> Column:
+    """The length of content, of the same type as all other sizes."""
+    return F.octet_length(content).cast("bigint")
+
+
 def counted_bytes(size: Column | str) -> Column:
     """A declared size as it counts in totals: unknown and negative sizes are 0."""
     return F.greatest(size, F.lit(0))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -18,11 +20,12 @@ class Folder:
         """The absolute form with its scheme, which means the same place on every machine."""
         return self._files.makeQualified(self._path).toString()
 
-    def children(self) -> list[str]:
-        """The names directly inside; none if the folder does not exist."""
-        if not self._files.exists(self._path):
-            return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+    def find(self, pattern: str) -> list[str]:
+        """The relative paths inside that match a glob; none if the folder does not exist."""
+        url = self.url
+        literal_url = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", url)
+        matches = self._files.globStatus(self._as_path(f"{literal_url}/{pattern}")) or ()
+        return [match.getPath().toString().removeprefix(f"{url}/") for match in matches]
 
     def create(self) -> None:
         """Make the folder and its missing parents."""

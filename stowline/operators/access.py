@@ -7,7 +7,7 @@ the audiences state the whole access matrix in a size that grows with the object
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions import rights
@@ -26,43 +26,50 @@ def _user_traits(users: DataFrame) -> DataFrame:
     return users.select("user_dn", rights.traits_of(F.col("profile")).alias("held"))
 
 
-def _audiences(policies: DataFrame, users: DataFrame) -> DataFrame:
-    """Each policy's audiences: their ``traits``, how many ``users``, and a lone ``user_dn``.
-
-    Everyone starts in the audience without traits. A policy's tests are then applied from the
-    most common to the rarest, and each moves its holders on to the audience that has one trait
-    more. Such a step depends only on the tests so far, so all policies that begin alike share it:
-    a trait that half of all users hold is visited once, not once per policy that tests it.
-    """
-    holders = _user_traits(users).withColumn("trait", F.explode("held"))
-    tests = policies.select("policy_hash", F.explode(rights.tested_traits(F.col("rules"))).alias("trait"))
+def _steps(policies: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each policy's tests from the most common ``trait`` to the rarest, with those ``so_far``."""
+    tested = F.explode(rights.tested_traits(F.col("rules"))).alias("trait")
     popularity = holders.groupBy("trait").agg(F.count("*").alias("holders"))
     common_first = F.sort_array(F.collect_list(F.struct("holders", "trait")), asc=False)["trait"]
-    steps = materialize(
-        lookup(tests, popularity, "trait", "inner")
+    return (
+        lookup(policies.select("policy_hash", tested), popularity, "trait", "inner")
         .groupBy("policy_hash")
         .agg(common_first.alias("tests"))
         .select("*", F.posexplode("tests").alias("index", "trait"))
-        .select("policy_hash", "trait", F.slice("tests", 1, F.col("index") + 1).alias("so_far")),
-        "tests",
+        .select("policy_hash", "trait", F.slice("tests", 1, F.col("index") + 1).alias("so_far"))
     )
 
+
+def _members(traits: Column, users: Column, user_dn: Column | None = None) -> Column:
+    lone_user = F.lit(user_dn).cast("string")
+    return F.struct(traits.alias("traits"), users.alias("users"), lone_user.alias("user_dn"))
+
+
+def _audiences(policies: DataFrame, users: DataFrame) -> DataFrame:
+    """Each policy's audiences: their ``traits``, how many ``users``, and a lone ``user_dn``.
+
+    Everyone starts in the audience without traits. Each step of a policy then moves the holders of
+    its trait on to the audience that has one trait more. A step depends only on the tests so far,
+    so all policies that begin alike share it: a trait that half of all users hold is visited once,
+    not once per policy that tests it.
+    """
+    holders = _user_traits(users).withColumn("trait", F.explode("held"))
+    steps = materialize(_steps(policies, holders), "steps")
     moves = (
         lookup(holders, steps.select("trait", "so_far").distinct(), "trait", "inner")
         .groupBy("so_far", F.array_intersect("so_far", "held").alias("traits"))
-        .agg(F.count("*").alias("users"), F.min("user_dn").alias("user_dn"))
-    )
-    nobody = F.lit(None).cast("string").alias("user_dn")
-    arrival = F.struct("traits", "users", F.when(F.col("users") == 1, F.col("user_dn")).alias("user_dn"))
-    departure = F.struct(all_but_last("traits").alias("traits"), F.negate("users").alias("users"), nobody)
-    moved = lookup(steps, moves, "so_far", "inner").select(
-        "policy_hash", F.inline(F.array(arrival, departure))
+        .agg(F.count("*").alias("movers"), F.min("user_dn").alias("user_dn"))
     )
-    everyone = users.select(F.count("*")).scalar()
+    traits, movers = F.col("traits"), F.col("movers")
+    arrival = _members(traits, movers, F.when(movers == 1, F.col("user_dn")))
+    departure = _members(all_but_last(traits), -movers)
+    everyone = _members(rights.no_traits(), users.select(F.count("*")).scalar())
     return (
-        moved.union(policies.select("policy_hash", rights.no_traits(), everyone, nobody))
-        .groupBy("policy_hash", "traits")
-        .agg(F.sum("users").alias("users"), F.max("user_dn").alias("user_dn"))
+        lookup(steps, moves, "so_far", "inner")
+        .select("policy_hash", F.explode(F.array(arrival, departure)).alias("change"))
+        .union(policies.select("policy_hash", everyone))
+        .groupBy("policy_hash", "change.traits")
+        .agg(F.sum("change.users").alias("users"), F.max("change.user_dn").alias("user_dn"))
         .where(F.col("users") > 0)
     )
 
@@ -88,13 +95,29 @@ def effective_access(objects: DataFrame, users: DataFrame) -> DataFrame:
 def with_rights(questions: DataFrame, users: DataFrame) -> DataFrame:
     """Add the ``rights`` that each row's ``objectpolicy`` grants to its ``user_dn``.
 
-    A user who is not in the directory is judged as having an empty profile.
+    A user who is not in the directory is judged as having an empty profile. Without a user or
+    a policy there are no rights.
     """
-    questions = materialize(questions, "questions")
+    asked = materialize(questions.select("*", policy_hash()), "questions")
+    pair = ["policy_hash", "user_dn"]
     held = F.coalesce("held", rights.no_traits())
-    return (
-        questions.select("*", policy_hash())
-        .join(_policy_rules(questions), "policy_hash", "left")
+    answers = (
+        asked.select(*pair)
+        .distinct()
+        .join(_policy_rules(asked), "policy_hash")
         .join(_user_traits(users), "user_dn", "left")
-        .select(*questions.columns, rights.granted(F.col("rules"), held).alias("rights"))
+        .select(*pair, rights.granted(F.col("rules"), held).alias("rights"))
     )
+    return lookup(asked, answers, pair).select(*questions.columns, "rights").fillna("", ["rights"])
+
+
+def uploader_rights(walked: DataFrame, folders: DataFrame, users: DataFrame) -> DataFrame:
+    """Each file's uploader's ``rights`` in the last existing folder on the file's way.
+
+    ``walked`` comes from ``with_progress``. An upload needs ``may_create`` there.
+    """
+    last_folders = walked.selectExpr("file_id", "user_dn", "deepest_oid as folder_oid")
+    policies = folders.selectExpr("oid as folder_oid", "objectpolicy")
+    answers = with_rights(lookup(last_folders, policies, "folder_oid"), users)
+    may_create = F.col("rights").contains("C").alias("may_create")
+    return answers.select(*last_folders.columns, "rights", may_create)

@@ -51,8 +51,8 @@ def _lisp_call(function: str, *arguments: Column) -> Column:
 
 
 def _lisp_grant(principals: str, rights: str, *otherwise: Column) -> Column:
-    field = F.lit(PRINCIPAL_FIELD)
-    tests = F.transform(principals, lambda name: _lisp_call("contains", field, jsontext.quoted(name)))
+    names = F.transform(principals, jsontext.quoted)
+    tests = F.transform(names, lambda name: _lisp_call("contains", F.lit(PRINCIPAL_FIELD), name))
     granted = _lisp_call("yield", F.lit(list(rights)))
     return _lisp_call("if", _lisp_call("or", tests), granted, *otherwise)
 

@@ -87,7 +87,7 @@ def busiest_folders(events: DataFrame, min_share: float) -> DataFrame:
 
 
 def transfer_time_fit(attempts: DataFrame, limit_ms: int = TRANSFER_LIMIT_MS) -> DataFrame:
-    """Per target, the least-squares line of send time on bytes, and the bytes that fit the limit."""
+    """Per target, the least-squares line of send time on bytes, and what fits the limit."""
     samples = (
         attempts.where(succeeded(F.col("status_code")))
         .select("attempt_id", "target", "bytes_sent", "duration_ms")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions.outcomes import first_that_applies
+from stowline.functions.sizes import byte_count
 from stowline.functions.text import same_digest
 from stowline.functions.times import nanos_timestamp, tstamp_nanos, utc_day
 from stowline.operators.skew import first_per_key, with_neighbours
@@ -143,7 +144,7 @@ def verify_content(files: DataFrame, blobs: DataFrame) -> DataFrame:
     declared = files.select("oid", "size", "sha256plain", F.lit(True).alias("live"))
     actual = blobs.select(
         "oid",
-        F.octet_length("content").cast("bigint").alias("actual_size"),
+        byte_count("content").alias("actual_size"),
         F.sha2("content", 256).alias("actual_sha256"),
     )
     status = first_that_applies(

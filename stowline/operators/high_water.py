@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 from stowline.operators.skew import CUT_POINTS, draw_cuts, lookup, slice_at
 from stowline.workspace import materialize, materialize_measured
 
+EMITTED_EVENT = "event_id bigint, parentoid string, oid string, time_ns bigint, position bigint"
+
 # Fewer events than this are judged faster than they could be sliced.
 EVENTS_PER_SLICE = 250_000
 
 _FOLDER = "parentoid"
+_SLICE = [_FOLDER, "slice"]
 _ARRIVAL = ["arrived_at", "event_id"]
-_EMITTED = "event_id bigint, parentoid string, oid string, time_ns bigint, slice int, position bigint"
+_BEFORE = (Window.unboundedPreceding, -1)
 
 
 def frontier(emitted: DataFrame) -> DataFrame:
@@ -36,97 +39,96 @@ def frontier(emitted: DataFrame) -> DataFrame:
 
 def _with_state(events: DataFrame, emitted: DataFrame) -> DataFrame:
     """The events not below their folder's mark, with that folder's state."""
-    touched = emitted.join(events.select(_FOLDER).distinct(), _FOLDER, "left_semi")
-    folders = touched.groupBy(_FOLDER).agg(
+    folders = emitted.groupBy(_FOLDER).agg(
         F.max("time_ns").alias("mark_ns"), F.max("position").alias("emitted")
     )
-    at_marks = touched.select(_FOLDER, "oid", F.col("time_ns").alias("mark_ns"), F.lit(True).alias("remembered"))
+    remembered = emitted.selectExpr(_FOLDER, "oid", "time_ns as mark_ns", "true as remembered")
     return (
         lookup(events, folders, _FOLDER)
         .fillna(0, ["mark_ns", "emitted"])
         .where(F.col("time_ns") >= F.col("mark_ns"))
-        .join(at_marks, [_FOLDER, "oid", "mark_ns"], "left")
+        .join(remembered, [_FOLDER, "oid", "mark_ns"], "left")
     )
 
 
 def _anchors(events: DataFrame, count: int) -> DataFrame:
-    """At most ``count`` anchors, as cuts for ``slice_at``."""
+    """The first anchor after each of ``count`` drawn places, as cuts for ``slice_at``."""
     place = F.struct(*_ARRIVAL)
     sliced = slice_at(events, draw_cuts(events, _FOLDER, _ARRIVAL, count), _FOLDER, _ARRIVAL)
     sliced = materialize(sliced.where(F.isnotnull("slice")), "sliced")
-    earlier_slices = Window.partitionBy(_FOLDER).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+
+    earlier_slices = Window.partitionBy(_FOLDER).orderBy("slice").rowsBetween(*_BEFORE)
     ceilings = (
-        sliced.groupBy(_FOLDER, "slice")
+        sliced.groupBy(*_SLICE)
         .agg(F.max("time_ns").alias("newest"))
-        .select(_FOLDER, "slice", F.max("newest").over(earlier_slices).alias("ceiling"))
+        .select(*_SLICE, F.max("newest").over(earlier_slices).alias("ceiling"))
     )
-    first_above_ceiling = (
-        sliced.join(F.broadcast(ceilings), [_FOLDER, "slice"])
-        .where(F.col("time_ns") > F.col("ceiling"))
-        .groupBy(_FOLDER, "slice")
-        .agg(F.min(place).alias("cut"), F.min_by("oid", place).alias("oid"))
-        .drop("slice")
-    )
-    occurred_before = (place < F.col("cut")) | F.isnotnull("remembered")
+    earlier_rows = Window.partitionBy(*_SLICE).orderBy(*_ARRIVAL).rowsBetween(*_BEFORE)
+    newest_before = F.greatest("ceiling", F.max("time_ns").over(earlier_rows))
+    debuts = sliced.groupBy(_FOLDER, "oid").agg(F.min(place).alias("cut"))
     return (
-        sliced.join(F.broadcast(first_above_ceiling), [_FOLDER, "oid"])
-        .groupBy(_FOLDER, "cut")
-        .agg(F.bool_or(occurred_before).alias("occurred_before"))
-        .where(~F.col("occurred_before"))
+        sliced.join(F.broadcast(ceilings), _SLICE)
+        .withColumns({"cut": place, "newest_before": newest_before})
+        .where((F.col("time_ns") > F.col("newest_before")) & F.isnull("remembered"))
+        .join(debuts, [_FOLDER, "oid", "cut"], "left_semi")
+        .groupBy(*_SLICE)
+        .agg(F.min("cut").alias("cut"))
     )
 
 
-def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the emitted ones of events that are sorted by folder, slice and arrival."""
-    columns = (_FOLDER, "slice", "oid", "time_ns", "mark_ns", "emitted", "remembered")
+def _keep_emitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Apply the rule to events that are sorted by folder, slice and arrival."""
+    columns = (*_SLICE, "oid", "time_ns", "mark_ns", "emitted", "remembered")
     current, mark, position, remembered = None, 0, 0, set()
     for batch in batches:
-        kept, positions = [], []
+        positions = []
         rows = zip(*(batch[name].to_pylist() for name in columns), strict=True)
-        for index, (folder, part, oid, time_ns, first_mark, emitted, stored) in enumerate(rows):
+        for folder, part, oid, time_ns, stored_mark, emitted, in_stored_state in rows:
             if (folder, part) != current:
-                current, mark, position, remembered = (folder, part), first_mark, emitted, set()
-            if time_ns < mark or oid in remembered or (stored and mark == first_mark):
+                current, mark, position, remembered = (folder, part), stored_mark, emitted, set()
+            if time_ns < mark or oid in remembered or (in_stored_state and mark == stored_mark):
+                positions.append(None)
                 continue
             if time_ns > mark:
                 mark, remembered = time_ns, set()
             remembered.add(oid)
             position += 1
-            kept.append(index)
             positions.append(position)
-        events = batch.select(["event_id", _FOLDER, "oid", "time_ns", "slice"])
-        emitted_events = events.take(pa.array(kept, pa.int64()))
-        yield emitted_events.append_column("position", pa.array(positions, pa.int64()))
+        numbers = pa.array(positions, pa.int64())
+        events = batch.select(["slice", "event_id", _FOLDER, "oid", "time_ns"])
+        yield events.append_column("position", numbers).filter(numbers.is_valid())
 
 
-def emit(changes: DataFrame, emitted: DataFrame, events_per_slice: int = EVENTS_PER_SLICE) -> DataFrame:
-    """The changes that are emitted next, numbered on within their folder in ``position``.
-
-    ``emitted`` holds the events emitted so far, or at least their ``frontier``.
-    """
-    events = changes.select(_FOLDER, "oid", "time_ns", *_ARRIVAL)
-    events, size = materialize_measured(_with_state(events, emitted), "events", count=F.count("*"))
-    cuts = min(size["count"] // events_per_slice, CUT_POINTS)
-    if cuts:
-        sliced = slice_at(events, _anchors(events, cuts), _FOLDER, _ARRIVAL)
-    else:
-        sliced = events.withColumn("slice", F.lit(None).cast("int"))
-    judged = (
-        sliced.repartition(_FOLDER, "slice")
-        .sortWithinPartitions(_FOLDER, "slice", *_ARRIVAL)
-        .mapInArrow(_judge, _EMITTED)
-    )
-    return (_numbered_across_slices(materialize(judged, "emitted")) if cuts else judged).drop("slice")
+def _judge_slices(sliced: DataFrame) -> DataFrame:
+    in_order = sliced.repartition(*_SLICE).sortWithinPartitions(*_SLICE, *_ARRIVAL)
+    return in_order.mapInArrow(_keep_emitted, f"slice int, {EMITTED_EVENT}")
 
 
 def _numbered_across_slices(judged: DataFrame) -> DataFrame:
     so_far = F.sum("rows").over(Window.partitionBy(_FOLDER).orderBy("slice"))
     offsets = (
         judged.where(F.isnotnull("slice"))
-        .groupBy(_FOLDER, "slice")
+        .groupBy(*_SLICE)
         .agg(F.count("*").alias("rows"))
-        .select(_FOLDER, "slice", (so_far - F.col("rows")).alias("offset"))
+        .select(*_SLICE, (so_far - F.col("rows")).alias("offset"))
     )
     position = F.col("position") + F.coalesce("offset", F.lit(0))
-    numbered = judged.join(F.broadcast(offsets), [_FOLDER, "slice"], "left")
+    numbered = judged.join(F.broadcast(offsets), _SLICE, "left")
     return numbered.withColumn("position", position).select(*judged.columns)
+
+
+def emit(
+    changes: DataFrame, emitted: DataFrame, events_per_slice: int = EVENTS_PER_SLICE
+) -> DataFrame:
+    """The changes that are emitted next, numbered on within their folder in ``position``.
+
+    ``emitted`` holds the events emitted so far, or at least their ``frontier``. The tables that
+    are broadcast have a row per slice of a cut folder, so at most twice ``CUT_POINTS``.
+    """
+    events = _with_state(changes.select(_FOLDER, "oid", "time_ns", *_ARRIVAL), emitted)
+    events, size = materialize_measured(events, "events", count=F.count("*"))
+    cuts = min(size["count"] // events_per_slice, CUT_POINTS)
+    if not cuts:
+        return _judge_slices(events.withColumn("slice", F.lit(0))).drop("slice")
+    judged = _judge_slices(slice_at(events, _anchors(events, cuts), _FOLDER, _ARRIVAL))
+    return _numbered_across_slices(materialize(judged, "emitted")).drop("slice")

@@ -125,7 +125,8 @@ def page_after(events: DataFrame, cursor: str, page_size: int) -> DataFrame:
     totals = later.groupBy("parentoid").agg(
         F.greatest(F.count("*") - page_size, F.lit(0)).alias("remaining")
     )
-    return top_per_key(later, ["parentoid"], ["time_ns", "oid"], page_size).join(totals, "parentoid")
+    pages = top_per_key(later, ["parentoid"], ["time_ns", "oid"], page_size)
+    return pages.join(totals, "parentoid")
 
 
 def listing_attributes(

@@ -50,10 +50,11 @@ def with_property_urls(destinations: DataFrame, targets: Targets) -> DataFrame:
         "filename",
     )
     root = paths.without_trailing_slash(targets.setting("root_url"))
+    url = F.concat(root, F.lit("/props"), paths.percent_encode("clean_path"))
     return (
         destinations.dropna(subset=["folder_names", "filename"])
         .withColumn("clean_path", paths.remove_dot_segments(raw_path))
-        .withColumn("props_url", F.concat(root, F.lit("/props"), paths.percent_encode("clean_path")))
+        .withColumn("props_url", url)
     )
 
 

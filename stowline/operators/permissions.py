@@ -45,7 +45,11 @@ def with_permissions(
 
     mode = F.col("file_permissions")
     valid = F.coalesce(mode.rlike(_MODE), F.lit(False))
-    triples = {"_owner": mode.substr(-9, 3), "_group": mode.substr(-6, 3), "_other": mode.substr(-3, 3)}
+    triples = {
+        "_owner": mode.substr(-9, 3),
+        "_group": mode.substr(-6, 3),
+        "_other": mode.substr(-3, 3),
+    }
 
     def holders(granting: tuple[str, ...]) -> Column:
         granted = (F.when(triple.isin(*granting), F.col(who)) for who, triple in triples.items())
@@ -64,7 +68,9 @@ def permission_document() -> Column:
 
 def principal_usage(files: DataFrame, principal_map: DataFrame) -> DataFrame:
     """What each owner and group in use maps to, and how many files and bytes depend on it."""
-    roles = F.create_map(F.lit("owner"), trimmed("file_owner"), F.lit("group"), trimmed("file_group"))
+    roles = F.create_map(
+        F.lit("owner"), trimmed("file_owner"), F.lit("group"), trimmed("file_group")
+    )
     size = F.coalesce(readable_number(F.col("file_size")), F.lit(0))
     return (
         files.select(F.explode(roles).alias("role", "name"), size.alias("size"))

@@ -13,7 +13,6 @@ from stowline.functions import attributes, policy
 from stowline.functions.jsontext import complete_banner
 from stowline.functions.sizes import counted_bytes
 from stowline.operators.events import is_folder, live_files, live_objects
-from stowline.operators.skew import lookup
 from stowline.workspace import materialize
 
 NO_OWNER = "(none)"

@@ -111,11 +111,11 @@ def merged_headers(replies: DataFrame) -> DataFrame:
     complete = F.filter("headers", lambda entry: entry.key.isNotNull() & entry.value.isNotNull())
     named = replies.select("reply_id", complete.alias("headers")).select(
         "reply_id",
-        F.transform("headers.key", lambda key: ascii_lower(key)).alias("names"),
+        F.transform("headers.key", ascii_lower).alias("names"),
         F.col("headers.value").alias("values"),
     )
     own = F.filter("values", lambda _, index: F.get("names", index) == F.col("header"))
-    folded = F.concat_ws(", ", F.array_remove(F.transform("values", lambda text: trimmed(text)), ""))
+    folded = F.concat_ws(", ", F.array_remove(F.transform("values", trimmed), ""))
     entries = F.array_size("values").cast("bigint")
     return (
         named.withColumn("header", F.explode(F.array_distinct("names")))
@@ -135,7 +135,7 @@ def _request_key(allow_lists: Column) -> Column:
     return F.coalesce(F.sha2(F.to_json(request), 256), F.lit(""))
 
 
-def _logged_allow_lists(document: Column) -> Column:
+def _allow_lists(document: Column) -> Column:
     def as_set(action: str) -> Column:
         path = f"{action}.allow"
         only_text = jsontext.member_type(document, path).isin("ARRAY<STRING>", "ARRAY<VOID>")
@@ -153,8 +153,8 @@ def with_logged_policies(permitted: DataFrame, replies: DataFrame) -> DataFrame:
     falling back to an older one could grant what has since been withdrawn.
     """
     acm_value = jsontext.canonical_object("acm")
-    logged_lists = jsontext.with_value(jsontext.parse("permission"), _logged_allow_lists)
-    logged = replies.withColumn("acm_value", acm_value).withColumn("key", _request_key(logged_lists))
+    logged_key = _request_key(jsontext.with_value(jsontext.parse("permission"), _allow_lists))
+    logged = replies.withColumn("acm_value", acm_value).withColumn("key", logged_key)
     latest = first_per_key(logged, ["key"], [F.desc("replied_at"), F.desc("reply_id")])
     answers = read_replies(latest).select("key", "reply_id", *REPLY_PARTS)
 
@@ -171,4 +171,5 @@ def with_logged_policies(permitted: DataFrame, replies: DataFrame) -> DataFrame:
         },
         "ok",
     )
-    return lookup(asked, answers, "key").withColumn("policy_outcome", outcome).drop("key", "acm_value")
+    answered = lookup(asked, answers, "key").withColumn("policy_outcome", outcome)
+    return answered.drop("key", "acm_value")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stowline.errors import SettingsError
 from stowline.functions.identifiers import MAX_PIECES, TERMINATOR, piece_name
 from stowline.functions.outcomes import first_that_applies
-from stowline.functions.sizes import parse_size
+from stowline.functions.sizes import byte_count, parse_size
 
 # The start and the length of a terminator, which stands for no bytes.
 NO_RANGE = -1
@@ -72,8 +72,9 @@ def plan_ranges(files: DataFrame, length: Column, piece_bytes: int) -> DataFrame
     start = F.greatest(piece - 1, F.lit(0)) * piece_bytes
     numbers = F.when(total.isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(1), total))
     rest_or_piece = F.least(length - start, F.lit(piece_bytes))
+    with_terminator = F.when(length > piece_bytes, piece_count(length, piece_bytes) + 1)
     return (
-        files.withColumn("total_pieces", F.when(length > piece_bytes, piece_count(length, piece_bytes) + 1))
+        files.withColumn("total_pieces", with_terminator)
         .withColumn("piece", F.explode(numbers))
         .withColumns(
             {
@@ -92,7 +93,7 @@ def _bytes_of_range() -> Column:
 
 def split_content(files: DataFrame, piece_bytes: int) -> DataFrame:
     """``plan_ranges`` for files that hold their ``content``, which becomes that of the piece."""
-    planned = plan_ranges(files, F.octet_length("content").cast("bigint"), piece_bytes)
+    planned = plan_ranges(files, byte_count("content"), piece_bytes)
     return planned.withColumn("content", _bytes_of_range())
 
 
@@ -101,9 +102,10 @@ def cut_ranges(plan: DataFrame, contents: DataFrame, key: str) -> DataFrame:
 
     The plan is folded into one row per file first, at most ``MAX_PIECES`` ranges for each copy
     that is wanted. A file's bytes thus cross one shuffle, which also drops its repeated rows.
+    If the plan is small, Spark moves the semi join before it and unwanted files stay put.
     """
     fields = [name for name in plan.columns if name != key]
     wanted = plan.groupBy(key).agg(F.collect_list(F.struct(*fields)).alias("ranges"))
-    files = contents.select(key, "content").repartition(key).dropDuplicates([key])
+    files = contents.select(key, "content").dropDuplicates([key]).join(wanted, key, "left_semi")
     pieces = files.join(wanted, key).select(key, F.inline("ranges"), "content")
     return pieces.withColumn("content", _bytes_of_range())

@@ -46,6 +46,7 @@ def request_headers(
 
 def audit_entries(records: DataFrame) -> DataFrame:
     """Each failed work unit with its error, split into class and message, and all attributes."""
+    count = F.coalesce(F.array_size("attributes"), F.lit(0)).cast("bigint")
     return (
         records.where(F.col("route") == "failure")
         .withColumn("attributes", attributes.effective(F.col("attributes")))
@@ -54,7 +55,7 @@ def audit_entries(records: DataFrame) -> DataFrame:
             "target",
             error_class(F.col("error")).alias("error_class"),
             error_message(F.col("error")).alias("error_message"),
-            F.coalesce(F.array_size("attributes"), F.lit(0)).cast("bigint").alias("attribute_count"),
+            count.alias("attribute_count"),
             attributes.dump("attributes").alias("attribute_dump"),
         )
         .distinct()

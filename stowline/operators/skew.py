@@ -78,7 +78,11 @@ def with_neighbours(
     edges = (
         sliced.where(F.col("slice").isNotNull())
         .groupBy(key, "slice")
-        .agg(F.count("*").alias("rows"), F.min(whole_row).alias("head"), F.max(whole_row).alias("tail"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.min(whole_row).alias("head"),
+            F.max(whole_row).alias("tail"),
+        )
         .select(
             key,
             "slice",

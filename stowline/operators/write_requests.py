@@ -10,6 +10,7 @@ from stowline.functions.attributes import attribute
 from stowline.functions.identifiers import is_oid
 from stowline.functions.outcomes import all_that_apply, first_that_applies
 from stowline.functions.policy import ALL_RIGHTS
+from stowline.functions.sizes import byte_count
 from stowline.functions.text import non_empty, readable_number
 
 # The multipart frame that the store accepts. The placeholders are the boundary, the metadata
@@ -115,7 +116,7 @@ def with_bodies(requests: DataFrame) -> DataFrame:
             {
                 "mime_type": F.format_string(MULTIPART_TYPE, "boundary"),
                 "body": F.concat(head, "content", tail),
-                "content_bytes": F.octet_length("content").cast("bigint"),
+                "content_bytes": byte_count("content"),
                 "frame_bytes": frame_bytes.cast("bigint"),
             }
         )

@@ -26,7 +26,7 @@ OBJECTS = Table(
     time_ns bigint, live boolean, is_folder boolean, change string, changed_in int""",
 )
 
-_OBJECT_COLUMNS = ("event_id", "action", "parentoid", "name", "size", "time_ns", "live", "is_folder")
+_VERSION = ("event_id", "action", "parentoid", "name", "size", "time_ns", "live", "is_folder")
 
 
 def load_events(events: DataFrame, output: str) -> DataFrame:
@@ -61,22 +61,20 @@ class Catalog:
         offered = (
             newest_per_object(valid_events(events))
             .withColumns({"live": is_live(), "is_folder": is_folder()})
-            .select("oid", *_OBJECT_COLUMNS)
+            .select("oid", *_VERSION)
         )
         stored = self._objects.current(events).select(
-            "oid", F.struct(*_OBJECT_COLUMNS).alias("previous")
+            "oid", F.struct(*_VERSION).alias("previous")
         )
-        is_new = F.col("previous").isNull()
-        outranks = F.struct("time_ns", "event_id") > F.struct("previous.time_ns", "previous.event_id")
+        is_new = F.isnull("previous")
+        stored_rank = F.struct("previous.time_ns", "previous.event_id")
         change = F.when(is_new, "inserted").otherwise("updated")
-        changed = materialize(
+        changed = (
             offered.join(stored, "oid", "left")
-            .where(is_new | outranks)
-            .withColumns({"change": change, "changed_in": F.lit(batch.number)}),
-            "changes",
+            .where(is_new | (F.struct("time_ns", "event_id") > stored_rank))
+            .withColumns({"change": change, "changed_in": F.lit(batch.number)})
         )
-        self._objects.write(batch, changed.drop("previous"))
-        return changed
+        return self._objects.write(batch, changed)
 
     def objects(self) -> DataFrame:
         """One row per object, with its last ``change`` and the batch it was ``changed_in``."""

@@ -37,7 +37,7 @@ def create_folders(
     through a folder in which the flow may not create and read.
     """
     targets = Targets.load_usable(store.targets, target_names)
-    snapshot = StoreSnapshot(store, targets, JobOutput(store.spark, output))
+    snapshot = StoreSnapshot(store.events, targets, JobOutput(store.spark, output))
     listed = files.select("file_id", "user_dn", "path").distinct()
     addressed = with_destinations(listed, store.users, targets)
     reason = lacking("path", "user")

@@ -57,7 +57,8 @@ def _content_clues(blobs: DataFrame) -> DataFrame:
 
 def describe_files(files: DataFrame, blobs: DataFrame) -> DataFrame:
     """Each file that has content, with its ``declared`` type and its ``clues``."""
-    clues = F.concat(F.array(F.lit(_BASELINE), _clue("extension", extension(F.col("name")))), "clues")
+    by_name = _clue("extension", extension(F.col("name")))
+    clues = F.concat(F.array(F.lit(_BASELINE), by_name), "clues")
     return files.join(_content_clues(blobs), "oid").select(
         "oid", F.col("mimetype").alias("declared"), clues.alias("clues")
     )
@@ -73,8 +74,8 @@ def train(examples: DataFrame) -> DataFrame:
     seen = F.log(files / SMOOTHING + 1)
     baseline = F.log(files) - evidence * seen
     return (
-        examples.select("declared", F.array_size("clues").alias("clues_per_file"), F.explode("clues").alias("clue"))
-        .groupBy("clue", "declared", "clues_per_file")
+        examples.withColumn("clue", F.explode("clues"))
+        .groupBy("clue", "declared", F.array_size("clues").alias("clues_per_file"))
         .agg(F.count("*").alias("files"))
         .select(
             "clue",
@@ -89,14 +90,14 @@ def predict(described: DataFrame, model: DataFrame) -> DataFrame:
     best = (
         described.select("clues")
         .distinct()
-        .select(F.xxhash64("clues").alias("kind"), F.explode("clues").alias("clue"))
+        .withColumn("clue", F.explode("clues"))
         .join(model, "clue")
-        .groupBy("kind", "label")
+        .groupBy("clues", "label")
         .agg(F.round(F.sum("weight"), 6).alias("score"))
-        .groupBy("kind")
+        .groupBy("clues")
         .agg(F.max(F.struct("score", "label"))["label"].alias("predicted"))
     )
-    return lookup(described.withColumn("kind", F.xxhash64("clues")), best, "kind", "inner").drop("kind")
+    return lookup(described, best, "clues", "inner")
 
 
 def propose_types(files: DataFrame, blobs: DataFrame, held_out: Column, output: str) -> DataFrame:

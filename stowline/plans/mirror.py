@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowline.functions.sizes import byte_count
 from stowline.plans.incremental import IncrementalListing, Run
 from stowline.sinks.outputs import Batch, Table
 from stowline.sinks.reports import REPORTS, report_lines
@@ -41,7 +42,7 @@ class Mirror:
 
     def _fetch(self, batch: Batch, listed: DataFrame, blobs: DataFrame) -> None:
         wanted = blobs.where(F.isnotnull("content")).join(listed, "oid", "left_semi")
-        measures = {"size": F.octet_length("content").cast("bigint"), "sha256": F.sha2("content", 256)}
+        measures = {"size": byte_count("content"), "sha256": F.sha2("content", 256)}
         fetched = batch.stage(FETCHED, wanted.withColumns(measures))
 
         run = F.lit(batch.number).cast("bigint")
@@ -60,7 +61,6 @@ class Mirror:
             "size",
             "sha256",
         )
-        self._files.write(batch, rows)
         units = files.withColumns(
             {
                 "uuid": F.col("oid"),
@@ -68,4 +68,6 @@ class Mirror:
                 "route": F.when(saved, "success").otherwise("failure"),
             }
         )
-        batch.write(REPORTS, report_lines(units, F.concat_ws("/", "parentoid", "name"), F.col("size")))
+        reported_as = F.concat_ws("/", "parentoid", "name")
+        batch.write(REPORTS, report_lines(units, reported_as, F.col("size")))
+        self._files.write(batch, rows)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stowline.functions.identifiers import piece_number
 from stowline.functions.paths import all_but_last, folder_path, last_name, segments, slashed
+from stowline.functions.sizes import byte_count
 from stowline.operators.buckets import listed_versions
 from stowline.operators.ranges import Splitting, plan_ranges, split_content
 from stowline.operators.staging import (
@@ -16,7 +17,7 @@ from stowline.operators.staging import (
     piece_deliveries,
     with_cleanup_decisions,
 )
-from stowline.sinks.files import digest_files, with_locations, write_files
+from stowline.sinks.files import digest_joined, with_locations, write_joined
 from stowline.sinks.outputs import JobOutput, Table
 from stowline.sinks.routing import QUARANTINE
 from stowline.workspace import materialize
@@ -45,26 +46,30 @@ def plan_fetches(
     accepted = F.isnull("reason")
     planned = plan_ranges(versions, F.when(accepted, length), splitting.piece_bytes)
     table = F.when(accepted, RANGES.name).otherwise(QUARANTINE.name)
-    written = JobOutput(planned.sparkSession, output).distribute(planned, table, [RANGES, QUARANTINE])
-    return written.where(accepted).drop("reason")
+    results = JobOutput(planned.sparkSession, output)
+    return results.distribute(planned, table, [RANGES, QUARANTINE]).where(accepted).drop("reason")
 
 
-def split_files(files: DataFrame, output: str, splitting: Splitting = _DEFAULT_SPLITTING) -> DataFrame:
+def split_files(
+    files: DataFrame, output: str, splitting: Splitting = _DEFAULT_SPLITTING
+) -> DataFrame:
     """Cut large files into pieces that keep all of the file's columns, and return the pieces.
 
     Small files are passed on in a table of their own. Files that cannot be split are quarantined,
     without their content.
     """
-    length = F.octet_length("content").cast("bigint")
+    length = byte_count("content")
+    piece_path = F.concat("path", "filename")
     reason = F.coalesce(
         F.when(length.isNull(), "no_content"),
         splitting.refusal(length),
-        F.when((length > splitting.piece_bytes) & F.isnull(F.concat("path", "filename")), "no_place"),
+        F.when((length > splitting.piece_bytes) & piece_path.isNull(), "no_place"),
     )
-    judged = files.withColumns({"reason": reason, "content": F.when(reason.isNull(), F.col("content"))})
+    content = F.when(reason.isNull(), F.col("content"))
+    judged = files.withColumns({"reason": reason, "content": content})
     pieces = split_content(judged.dropDuplicates(["file_id"]), splitting.piece_bytes).withColumns(
         {
-            "piece_path": F.concat("path", "filename"),
+            "piece_path": piece_path,
             "original_filename": F.concat_ws("", "absolute_path", "filename"),
             "size": length,
             "sha256": F.sha2("content", 256),
@@ -75,8 +80,8 @@ def split_files(files: DataFrame, output: str, splitting: Splitting = _DEFAULT_S
         .when(F.col("piece") > 0, PIECES.name)
         .otherwise(UNSPLIT.name)
     )
-    tables = [PIECES, UNSPLIT, QUARANTINE]
-    return JobOutput(files.sparkSession, output).distribute(pieces, table, tables).where("piece > 0")
+    results = JobOutput(files.sparkSession, output)
+    return results.distribute(pieces, table, [PIECES, UNSPLIT, QUARANTINE]).where("piece > 0")
 
 
 def join_sets(sets: DataFrame, pieces: DataFrame, root: str) -> DataFrame:
@@ -92,7 +97,7 @@ def join_sets(sets: DataFrame, pieces: DataFrame, root: str) -> DataFrame:
         .join(located, SET_KEY)
         .where(F.col("position") <= F.col("expected"))
     )
-    return located.join(write_files(chunks, root), "location").select(
+    return located.join(write_joined(chunks, root, SET_KEY), "location").select(
         *SET_KEY,
         last_name(names).alias("filename"),
         folder_path(all_but_last(names)).alias("joined_path"),
@@ -134,14 +139,14 @@ def prove_lossless(files: DataFrame, output: str, splitting: Splitting) -> DataF
 
     Restoring sees only the stored objects and their names.
     """
-    length = F.octet_length("content").cast("bigint")
+    length = byte_count("content")
     storable = files.select("file_id", "content").where(splitting.refusal(length).isNull())
     pieces = split_content(storable.dropDuplicates(["file_id"]), splitting.piece_bytes)
     objects = pieces.select("file_id", F.col("piece_name").alias("name"), "content")
     (stored,) = JobOutput(files.sparkSession, output).append((STORED, objects))
 
     chunks = stored.selectExpr("string(file_id) as location", "name as position", "content")
-    restored = digest_files(chunks).selectExpr("bigint(location) as file_id", "size", "sha256")
+    restored = digest_joined(chunks).selectExpr("bigint(location) as file_id", "size", "sha256")
     counts = stored.groupBy("file_id").agg(F.count("*").alias("objects"))
     originals = storable.select("file_id", F.sha2("content", 256).alias("original")).distinct()
     return originals.join(counts.join(restored, "file_id"), "file_id", "left").select(

@@ -56,5 +56,5 @@ def audit_failures(records: DataFrame, output: str) -> DataFrame:
 
 def settle_retries(attempts: DataFrame, output: str, retry_limit: int = RETRY_LIMIT) -> DataFrame:
     """Write the files that succeeded, failed for good and are pending to one table each."""
-    results = retry_results(attempts, retry_limit)
-    return JobOutput(attempts.sparkSession, output).distribute(results, F.col("outcome"), RETRY_TABLES)
+    results = JobOutput(attempts.sparkSession, output)
+    return results.distribute(retry_results(attempts, retry_limit), F.col("outcome"), RETRY_TABLES)

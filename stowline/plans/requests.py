@@ -42,7 +42,7 @@ def prepare_conversions(records: DataFrame, service_url: str, output: str) -> Da
         (CONVERSION_REQUESTS, policy_service.distinct_requests(requests)),
         (QUARANTINE, requests.where(F.col("outcome") != "ok")),
     )
-    return requests.join(distinct.select("request_key", "first_uuid", "sharing"), "request_key", "left")
+    return requests.join(distinct.drop("request", "request_url"), "request_key", "left")
 
 
 def take_in_replies(replies: DataFrame, output: str) -> DataFrame:

@@ -62,17 +62,13 @@ def sync_files(store: Store, source_files: DataFrame, settings: UploadSettings)
 
     latest = _latest_sightings(addressed.where(lacking().isNull()))
     placed = uploader.snapshot.index.resolve(latest, F.col("folder_names"), "folder_oid")
-    decision = first_that_applies(
-        {"create": F.isnull("existing_oid"), "skip": same_digest("existing_sha256", "source_sha256")},
-        "update",
-    )
+    unchanged = same_digest("existing_sha256", "source_sha256")
+    decision = first_that_applies({"create": F.isnull("existing_oid"), "skip": unchanged}, "update")
     compared = lookup(placed, _stored_files(uploader.snapshot), ["folder_oid", "filename"])
     decided = materialize(compared.withColumn("decision", decision), "decided")
 
     to_handle = decided.where(F.col("decision") != "skip").unionByName(
         addressed.where(lacking().isNotNull()), allowMissingColumns=True
     )
-    uploader.output.publish(
-        lambda batch: uploader.write(batch, to_handle, lacking(), source.fetch), settings.retry_limit
-    )
+    uploader.publish(to_handle, lacking(), source.fetch)
     return decided.withColumn("store_path", slashed("folder_names", "filename"))

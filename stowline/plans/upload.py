@@ -20,13 +20,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stowline.functions.identifiers import derived_oid
 from stowline.functions.mime import mime_type
 from stowline.functions.outcomes import first_that_applies
 from stowline.functions.paths import slashed
+from stowline.functions.sizes import byte_count
 from stowline.functions.text import non_empty
 from stowline.operators.deliveries import RETRY_LIMIT, retry_results
 from stowline.operators.folders import FOLDER_SETTINGS, new_folder_oid, with_destinations
@@ -85,41 +86,51 @@ class Uploader:
         self.settings = settings
         self.targets = Targets.load_usable(_with_json_parts(store.targets), settings.targets)
         self.output = JobOutput(store.spark, settings.output)
-        self.snapshot = StoreSnapshot(store, self.targets, self.output)
+        self.snapshot = StoreSnapshot(store.events, self.targets, self.output)
         self._users = store.users
 
     def address(self, files: DataFrame) -> DataFrame:
         """Each listed file once per target, with the folder it belongs in."""
         return with_destinations(files, self._users, self.targets)
 
-    def run(self, addressed: DataFrame, refusal: Column, fetch: Fetch) -> DataFrame:
-        """Upload as one batch. Returns a row per stored object and per refused file."""
-        number = self.output.publish(
+    def publish(self, addressed: DataFrame, refusal: Column, fetch: Fetch) -> int:
+        """``write`` as the output's next batch, trying again on failure. Returns its number."""
+        return self.output.publish(
             lambda batch: self.write(batch, addressed, refusal, fetch), self.settings.retry_limit
         )
+
+    def run(self, addressed: DataFrame, refusal: Column, fetch: Fetch) -> DataFrame:
+        """``publish``, and return a row per stored object and per refused file."""
+        number = self.publish(addressed, refusal, fetch)
         stored, refused = (self.output.read(table, [number]) for table in (REQUESTS, AUDIT))
         return stored.unionByName(refused, allowMissingColumns=True)
 
-    def write(self, batch: Batch, addressed: DataFrame, refusal: Column, fetch: Fetch) -> DataFrame:
-        """Write the addressed files whose ``refusal`` is null, and return their requests.
+    def write(self, batch: Batch, addressed: DataFrame, refusal: Column, fetch: Fetch) -> None:
+        """Store the addressed files whose ``refusal`` is null, and record the others.
 
         A file takes its target's policy unless it has an ``objectpolicy`` column, and is created
         anew unless it has an ``existing_oid`` and ``existing_time_ns`` to update.
         """
         outcome = F.coalesce(refusal, F.lit(UPLOADED))
         judged = materialize(addressed.withColumn("outcome", outcome), "judged")
-        refused = judged.where(F.col("outcome") != UPLOADED).withColumn("piece", F.lit(0).cast("bigint"))
+        accepted = judged.where(F.col("outcome") == UPLOADED)
+        refused = judged.where(F.col("outcome") != UPLOADED)
+
+        content, changed = _store_content(batch, self._objects(accepted), fetch)
+        if changed is not None:
+            withdrawn = accepted.join(changed, "source_id", "left_semi")
+            refused = refused.unionByName(withdrawn.withColumn("outcome", F.lit("changed")))
+            accepted = accepted.join(changed, "source_id", "left_anti")
+        refused = refused.withColumn("piece", F.lit(0).cast("bigint"))
         batch.write(AUDIT, refused)
 
-        objects = self._objects(judged.where(F.col("outcome") == UPLOADED))
+        objects = self._objects(accepted)
         folder_events = in_background(self.output.spark, lambda: self._folder_events(objects))
-        content = batch.stage(CONTENT, _described_content(objects, fetch))
         requests = batch.stage(REQUESTS, self._requests(objects, content))
 
         file_events = as_events(requests, is_file=True, after_ns=F.col("existing_time_ns"))
         batch.write(CATALOG, folder_events.result().union(file_events))
         batch.write(REPORTS, self._report(requests, refused))
-        return requests
 
     def _objects(self, accepted: DataFrame) -> DataFrame:
         """One row per object to store. A split file becomes a folder that holds its pieces."""
@@ -152,7 +163,7 @@ class Uploader:
         # A file that is sent as listed declares its listed size. Cutting measures the bytes.
         as_listed = self.settings.splitting == NO_SPLITTING
         size = F.coalesce("listed_size", F.lit(0)) if as_listed else F.col("bytes")
-        described = objects.join(content.drop("content"), ["target", "oid"])
+        described = objects.join(content, ["target", "oid"])
         placed = self.snapshot.index.resolve(described, names, "existing_parentoid").withColumns(
             {
                 "parentoid": F.coalesce(
@@ -186,19 +197,30 @@ class Uploader:
         return report_lines(units, F.concat_ws("/", file, "piece_name"), size, part, file)
 
 
-def _described_content(objects: DataFrame, fetch: Fetch) -> DataFrame:
+def _store_content(
+    batch: Batch, objects: DataFrame, fetch: Fetch
+) -> tuple[DataFrame, DataFrame | None]:
+    """Fetch and write the objects' bytes.
+
+    Returns what was measured of each object and, if there are any, the ``source_id`` of files that
+    have shrunk or vanished since they were listed. No event will refer to what was read of those.
+    """
     ranges = objects.select("source_id", "target", "oid", "name", "range_start", "range_length")
-    length = F.octet_length("content").cast("bigint")
-    # Storing a file with a hole in it would be worse than stopping the run.
-    changed = F.raise_error(F.format_string("%s changed after it was listed", "source_id"))
-    return fetch(ranges).select(
+    length = byte_count("content")
+    fetched = fetch(ranges).select(
         "oid",
         "content",
-        F.when(length >= F.col("range_length"), length).otherwise(changed).alias("bytes"),
+        length.alias("bytes"),
         F.sha2("content", 256).alias("sha256"),
         mime_type(F.col("content"), F.col("name")).alias("mimetype"),
+        "source_id",
+        F.coalesce(length < F.col("range_length"), F.lit(True)).alias("short"),
         "target",
     )
+    shortfalls = Observation()
+    stored = batch.stage(CONTENT, fetched.observe(shortfalls, F.count_if("short").alias("ranges")))
+    changed = stored.where("short").select("source_id") if shortfalls.get["ranges"] else None
+    return stored.select("target", "oid", "bytes", "sha256", "mimetype"), changed
 
 
 def upload_files(

@@ -13,6 +13,7 @@ from stowline.operators.permissions import with_permissions
 from stowline.operators.policy_service import with_logged_policies
 from stowline.plans import download, upload
 from stowline.plans.mirror import Mirror
+from stowline.plans.save import save_work_units
 from stowline.plans.sync import sync_files
 from stowline.plans.upload import UPLOADED, UploadSettings
 from stowline.queries.deployment import (
@@ -33,7 +34,8 @@ from stowline.sources.uploads import from_buckets, from_fetched_files
 def _upload_origin(tables: Tables, origin: str, targets: Sequence[str]) -> DataFrame:
     source = from_fetched_files(files_from(tables, origin))
     settings = UploadSettings(targets, new_output(tables.spark))
-    return upload.upload_files(tables.store, source, settings).withColumnRenamed("source_id", "file_id")
+    uploaded = upload.upload_files(tables.store, source, settings)
+    return uploaded.withColumnRenamed("source_id", "file_id")
 
 
 def check_target_settings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,5 +191,5 @@ def download_incremental_mirror(spark: SparkSession, data_dir: str) -> DataFrame
 
 def save_content_to_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each work unit's content as a real file, refusing conflicts and escaping paths."""
-    saved = download.save_work_units(Tables(spark, data_dir).flow_records, new_output(spark))
+    saved = save_work_units(Tables(spark, data_dir).flow_records, new_output(spark))
     return saved.select("uuid", "outcome", "saved_path", "size", "sha256")

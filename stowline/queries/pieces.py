@@ -28,7 +28,8 @@ def route_objects_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_object_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The byte ranges and piece names with which each bucket object is fetched, 4G at a time."""
-    return pieces.plan_fetches(Tables(spark, data_dir).bucket_objects, new_output(spark)).selectExpr(
+    plan = pieces.plan_fetches(Tables(spark, data_dir).bucket_objects, new_output(spark))
+    return plan.selectExpr(
         "object_id", "piece", "piece_name as suffix", "range_start", "range_length", "total_pieces"
     )
 

@@ -27,7 +27,9 @@ def _listed(principals: str) -> Column:
 def build_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source file's allow lists, derived from its Unix owner, group and mode."""
     tables = Tables(spark, data_dir)
-    derived = requests.derive_permissions(tables.source_files, tables.principal_map, new_output(spark))
+    derived = requests.derive_permissions(
+        tables.source_files, tables.principal_map, new_output(spark)
+    )
     return derived.select("file_id", "valid", _listed("readers"), _listed("writers"), "permission")
 
 
@@ -132,8 +134,4 @@ def check_uploader_rights(spark: SparkSession, data_dir: str) -> DataFrame:
         addressed.dropna(subset=["user_folder", "path"]),
         folders.FolderIndex(stored, targets.namespaces),
     )
-    questions = walked.selectExpr("file_id", "user_dn", "deepest_oid as folder_oid").join(
-        stored.selectExpr("oid as folder_oid", "objectpolicy"), "folder_oid", "left"
-    )
-    answers = access.with_rights(questions, tables.store_users).drop("objectpolicy")
-    return answers.withColumn("may_create", F.col("rights").contains("C"))
+    return access.uploader_rights(walked, stored, tables.store_users)

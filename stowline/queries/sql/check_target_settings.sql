@@ -1,7 +1,8 @@
 WITH checks AS (
     SELECT target, root,
         [coalesce(t <> '' AND NOT json_valid(t), false)
-            FOR t IN [custom, user_override.objectpolicy, prefix_override.objectpolicy]] AS not_json,
+            FOR t IN [custom, user_override.objectpolicy, prefix_override.objectpolicy]]
+                AS not_json,
         [coalesce(t <> ''
             AND json_type(TRY_CAST(t AS JSON), ['$.label', '$.foreground', '$.background'])
                 IS DISTINCT FROM ['VARCHAR', 'VARCHAR', 'VARCHAR'], false)

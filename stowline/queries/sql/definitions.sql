@@ -196,7 +196,8 @@ uploads AS (
 
 modes AS (
     SELECT *, coalesce(length(file_permissions) = 9
-        OR (length(file_permissions) = 10 AND file_permissions[1] IN ('-', 'd', 's')), false) AS valid
+        OR (length(file_permissions) = 10 AND file_permissions[1] IN ('-', 'd', 's')), false)
+            AS valid
     FROM files
 ),
 grants AS (
@@ -261,7 +262,8 @@ file_policies AS (
 
 raw_nodes AS (
     SELECT objectpolicy, [0::BIGINT] AS place, document -> '$.requirements' AS node
-    FROM (SELECT DISTINCT objectpolicy, TRY_CAST(objectpolicy AS JSON) AS document FROM store_events)
+    FROM (SELECT DISTINCT objectpolicy, TRY_CAST(objectpolicy AS JSON) AS document
+        FROM store_events)
     WHERE json_type(document, '$.label') = 'VARCHAR'
     UNION ALL
     SELECT objectpolicy, place || [unnest(range(len(arguments)))], unnest(arguments)

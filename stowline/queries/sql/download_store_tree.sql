@@ -10,7 +10,8 @@ parts AS (
 outputs AS (
     SELECT path, joined, count(*) AS sources,
         CASE WHEN count(content) < sources THEN 'no_content'
-            WHEN joined AND (sources = 1 OR list(piece ORDER BY piece) <> range(1, sources) || [17576])
+            WHEN joined AND (sources = 1
+                OR list(piece ORDER BY piece) <> range(1, sources) || [17576])
                 THEN 'incomplete'
             ELSE 'saved' END AS outcome,
         if(outcome = 'saved', unhex(string_agg(hex(content), '' ORDER BY piece)), NULL) AS saved

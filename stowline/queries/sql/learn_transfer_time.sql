@@ -1,5 +1,6 @@
 SELECT target, samples, if(sizes > 1, intercept, NULL) AS base_ms,
-    if(sizes > 1, slope, NULL) AS ms_per_byte, if(sizes > 1 AND times > 1, r * r, NULL) AS r_squared,
+    if(sizes > 1, slope, NULL) AS ms_per_byte,
+    if(sizes > 1 AND times > 1, r * r, NULL) AS r_squared,
     if(ms_per_byte > 0, (3600000 - base_ms) / ms_per_byte, NULL) AS bytes_per_hour
 FROM (
     SELECT target, count(*) AS samples, count(DISTINCT bytes_sent) AS sizes,

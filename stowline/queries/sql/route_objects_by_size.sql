@@ -6,7 +6,8 @@ WITH limits AS (
 routed AS (
     SELECT target, listed_size,
         (listed_size::HUGEINT + piece_bytes - 1) // greatest(piece_bytes, 1) AS parts,
-        CASE WHEN listed_size IS NULL THEN 'bad_length' WHEN listed_size >= max_bytes THEN 'too_large'
+        CASE WHEN listed_size IS NULL THEN 'bad_length'
+            WHEN listed_size >= max_bytes THEN 'too_large'
             WHEN piece_bytes <= 0 THEN 'bad_piece_size' WHEN listed_size <= piece_bytes THEN 'whole'
             WHEN parts >= 17575 THEN 'too_many_pieces' ELSE 'split' END AS route
     FROM versions, limits

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,8 +12,6 @@ REQUIRED_SQL_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON allows a key to be repeated; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # No streaming job has anything to write when only the watermark has moved.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 SESSION_DEFAULTS = {
@@ -34,6 +33,19 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings that have a value, at least by default, for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Cluster and sizing are left to the launcher."""
     options = {**SESSION_DEFAULTS, **(settings or {})}

@@ -78,11 +78,12 @@ class Batch:
         """Write each row to the one of several plain tables that it names, all in one pass."""
         folder = f"{self.path}/_{uuid.uuid4().hex}"
         rows.withColumn("table", name).write.parquet(folder, partitionBy="table")
-        written = Folder(self._spark, folder).children()
+        written = Folder(self._spark, folder).find("*")
         for table in tables:
             if table.folder in written:
-                Folder(self._spark, f"{folder}/{table.folder}").rename(f"{self.path}/{table.folder}")
-            else:
+                own_rows = Folder(self._spark, f"{folder}/{table.folder}")
+                own_rows.rename(f"{self.path}/{table.folder}")
+            elif table.schema is None:
                 self.write(table, rows.limit(0))
         Folder(self._spark, folder).remove()
 
@@ -114,11 +115,11 @@ class JobOutput:
         """The folder for real files, which all runs share."""
         return f"{self.path}/files"
 
-    def batches(self) -> list[int]:
-        """The numbers of the published batches, in order."""
-        names = Folder(self.spark, self.path).children()
-        numbers = (name[len(_BATCH_PREFIX) :] for name in names if name.startswith(_BATCH_PREFIX))
-        return sorted(map(int, numbers))
+    def batches(self, table: Table | None = None) -> list[int]:
+        """The numbers of the published batches, or of those that hold a table, in order."""
+        suffix = "" if table is None else f"/{table.folder}"
+        found = Folder(self.spark, self.path).find(f"{_BATCH_PREFIX}*{suffix}")
+        return sorted(int(path.removeprefix(_BATCH_PREFIX).removesuffix(suffix)) for path in found)
 
     @contextmanager
     def batch(self, number: int | None = None) -> Iterator[Batch]:
@@ -168,7 +169,7 @@ class JobOutput:
 
     def read(self, table: Table, batches: Sequence[int] | None = None) -> DataFrame:
         """A table's rows in the given batches, or in all, with the batch number in ``batch``."""
-        numbers = self.batches() if batches is None else batches
+        numbers = self.batches(table) if batches is None else batches
         schema = table.schema and f"{table.schema}, batch int"
         if numbers:
             return self._read(table, schema, numbers)
@@ -178,8 +179,8 @@ class JobOutput:
         return self.spark.range(1).select(F.inline(no_rows)).limit(0)
 
     def read_last(self, table: Table) -> DataFrame:
-        """A table's rows in the newest batch."""
-        return self.read(table, self.batches()[-1:]).drop("batch")
+        """A table's rows in the newest batch that holds it."""
+        return self.read(table, self.batches(table)[-1:]).drop("batch")
 
     def batch_path(self, number: int) -> str:
         """The folder of a published batch."""

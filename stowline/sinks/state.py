@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ SNAPSHOT_EVERY = 50
 class StateTable:
     """A table to which each batch adds only its changes.
 
-    Writing a batch then costs as much as the batch, not as much as the table. Every
-    ``snapshot_every`` batches the rows that still matter, as ``compact`` picks them, are written
-    in full, and readers start from there.
+    Writing a batch then costs as much as the batch, not as much as the table. Once
+    ``snapshot_every`` batches have piled up, the rows that still matter, as ``compact`` picks
+    them, are written as a snapshot, and readers start from there.
     """
 
     def __init__(
@@ -30,24 +31,27 @@ class StateTable:
     ) -> None:
         self._output = output
         self._table = table
+        # A snapshot holds the state from before the batch that it is written in.
+        self._snapshot = replace(table, name=f"{table.name}_snapshot")
         self._compact = compact
         self._snapshot_every = snapshot_every
 
     def rows(self) -> DataFrame:
         """The last snapshot and all changes since, outdated rows included."""
-        published = self._output.batches()
-        snapshot = max(filter(self._is_snapshot, published), default=0)
-        return self._output.read(self._table, [n for n in published if n >= snapshot])
+        snapshots, changes = self._batches()
+        older = self._output.read(self._snapshot, snapshots).withColumn("batch", F.col("batch") - 1)
+        return self._output.read(self._table, changes).union(older)
 
-    def write(self, batch: Batch, changes: DataFrame) -> None:
-        """Store a batch's changes."""
-        if batch.number > 0 and self._is_snapshot(batch.number):
-            everything = self.rows().unionByName(changes.withColumn("batch", F.lit(batch.number)))
-            changes = self._compact(everything).drop("batch")
-        batch.write(self._table, changes)
+    def write(self, batch: Batch, changes: DataFrame) -> DataFrame:
+        """Store a batch's changes, and return them for use until the batch is published."""
+        if len(self._batches()[1]) >= self._snapshot_every:
+            batch.write(self._snapshot, self._compact(self.rows()).drop("batch"))
+        return batch.stage(self._table, changes)
 
-    def _is_snapshot(self, number: int) -> bool:
-        return number % self._snapshot_every == 0
+    def _batches(self) -> tuple[list[int], list[int]]:
+        snapshots = self._output.batches(self._snapshot)[-1:]
+        since = max(snapshots, default=0)
+        return snapshots, [n for n in self._output.batches(self._table) if n >= since]
 
 
 class KeyedTable(StateTable):
@@ -67,7 +71,7 @@ class KeyedTable(StateTable):
         """The newest row of every key, or only of the keys that occur in ``wanted``."""
         rows = self.rows()
         if wanted is not None:
-            rows = rows.join(wanted.select(*self._key), self._key, "left_semi")
+            rows = rows.join(wanted.select(*self._key).distinct(), self._key, "left_semi")
         return self._newest(rows)
 
     def _newest(self, rows: DataFrame) -> DataFrame:

@@ -65,22 +65,25 @@ def as_events(objects: DataFrame, *, is_file: bool, after_ns: Column | None = No
     )
 
 
+def _with_written_events(events: DataFrame, output: JobOutput) -> DataFrame:
+    return events.unionByName(output.read(CATALOG).select(*events.columns))
+
+
 def with_writes(store: Store, output: JobOutput) -> Store:
     """The store together with the events and the content that jobs have written to an output."""
-    events = store.events.unionByName(output.read(CATALOG).select(*store.events.columns))
     content = output.read(CONTENT)
     newest = first_per_key(content, ["oid"], [F.desc("batch")]).select("oid", "content")
     blobs = store.blobs.join(content, "oid", "left_anti").unionByName(newest)
-    return replace(store, events=events, blobs=blobs)
+    return replace(store, events=_with_written_events(store.events, output), blobs=blobs)
 
 
 class StoreSnapshot:
     """The store as a writing job finds it: its log and what the job's earlier runs have added."""
 
-    def __init__(self, store: Store, targets: Targets, output: JobOutput) -> None:
+    def __init__(self, events: DataFrame, targets: Targets, output: JobOutput) -> None:
         self.targets = targets
         self.output = output
-        self.events = with_writes(store, output).events
+        self.events = _with_written_events(events, output)
         self._index = in_background(
             output.spark, lambda: FolderIndex(live_folders(self.events), targets.namespaces)
         )

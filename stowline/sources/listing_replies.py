@@ -30,6 +30,10 @@ def _fits_schema(record: Column) -> Column:
     return fits
 
 
+def _at_position(position: Column, record: Column) -> Column:
+    return F.struct(position.alias("position"), record.alias("record"))
+
+
 def decode_listings(replies: DataFrame) -> DataFrame:
     """One row per listed record, and one at ``position`` 0 for a call that listed nothing usable.
 
@@ -39,10 +43,8 @@ def decode_listings(replies: DataFrame) -> DataFrame:
     answered = succeeded(F.col("status_code"))
     record, position = F.col("record"), F.col("position")
     elements = F.when(answered, jsontext.parse("body").try_cast("array<variant>"))
-    numbered = F.transform(
-        elements, lambda element, index: F.struct((index + 1).alias("position"), element.alias("record"))
-    )
-    whole_call = F.struct(F.lit(0).alias("position"), F.lit(None).cast("variant").alias("record"))
+    numbered = F.transform(elements, lambda element, index: _at_position(index + 1, element))
+    whole_call = F.array(_at_position(F.lit(0), F.lit(None).cast("variant")))
     fields = {
         name: jsontext.typed_member(record, name, sql_type)
         for name, sql_type in {**REQUIRED_FIELDS, **OPTIONAL_FIELDS}.items()
@@ -60,7 +62,7 @@ def decode_listings(replies: DataFrame) -> DataFrame:
     return (
         replies.withColumn("elements", numbered)
         .withColumn("body", F.when(F.isnull("elements"), F.col("body")))
-        .select("call_id", "status_code", "body", F.inline(F.coalesce("elements", F.array(whole_call))))
+        .select("call_id", "status_code", "body", F.inline(F.coalesce("elements", whole_call)))
         .withColumns(fields)
         .withColumn("time_ns", tstamp_nanos(F.col("tstamp")))
         .withColumn("status", status)

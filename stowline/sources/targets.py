@@ -58,7 +58,8 @@ def read_sizes(table: DataFrame) -> DataFrame:
     text = F.col("size_text")
     return (
         table.unpivot("target", list(SIZE_SETTINGS), "setting", "size_text")
-        .withColumns({"split_bytes": size_bytes(text), "join_bytes": size_bytes(text, as_joiner=True)})
+        .withColumn("split_bytes", size_bytes(text))
+        .withColumn("join_bytes", size_bytes(text, as_joiner=True))
         .withColumn("agree", F.coalesce(F.col("split_bytes") == F.col("join_bytes"), F.lit(False)))
     )
 

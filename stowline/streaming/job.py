@@ -8,11 +8,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stowline.session import sql_settings
 from stowline.sinks.outputs import Batch, JobOutput
 from stowline.workspace import scratch_scope
 
 ALLOWED_LATENESS = timedelta(hours=1)
 
+_ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 def watermark_delay(lateness: timedelta) -> str:
     """A delay that keeps rows which are exactly that late; Spark drops those on the watermark."""
@@ -48,7 +51,9 @@ class StreamJob(ABC):
         """Start or resume. Without an interval, the job stops once it has caught up."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         writer = self.prepare(*streams).writeStream.foreachBatch(self.apply).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.output.path}/_checkpoint").start()
+        # No job has anything to write when only the watermark has moved.
+        with sql_settings(self.output.spark, _ONLY_BATCHES_WITH_DATA):
+            return writer.option("checkpointLocation", f"{self.output.path}/_checkpoint").start()
 
     def apply(self, rows: DataFrame, number: int) -> None:
         """Process a micro-batch unless it has been published."""

@@ -10,9 +10,7 @@ from stowline.sinks.outputs import Batch, Table
 from stowline.sinks.state import StateTable
 from stowline.streaming.job import StreamJob
 
-_EVENT = "event_id bigint, parentoid string, oid string, time_ns bigint, position bigint"
-EMITTED = Table("emitted", _EVENT)
-FRONTIER = Table("frontier", _EVENT)
+EMITTED = Table("emitted", high_water.EMITTED_EVENT)
 
 
 class FolderWatch(StreamJob):
@@ -23,11 +21,10 @@ class FolderWatch(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self._frontier = StateTable(self.output, FRONTIER, high_water.frontier)
+        self._emitted = StateTable(self.output, EMITTED, high_water.frontier)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        emitted = batch.stage(EMITTED, high_water.emit(file_changes(rows), self._frontier.rows()))
-        self._frontier.write(batch, emitted)
+        self._emitted.write(batch, high_water.emit(file_changes(rows), self._emitted.rows()))
 
     def result(self) -> DataFrame:
         """Every emitted event."""

@@ -52,15 +52,13 @@ class PieceJoiner(StreamJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         waiting = self._waiting.rows().drop("batch")
         arrived = first_deliveries(piece_deliveries(rows)).select(*_PIECE_COLUMNS, "content")
-        new = self._of_unjoined_sets(arrived.join(waiting, FILE_KEY, "left_anti"))
-        new = materialize(new, "pieces")
-        self._waiting.write(batch, new)
-
-        touched = new.select(*SET_KEY).distinct()
-        pieces = new.unionByName(waiting.join(touched, SET_KEY, "left_semi"))
-        complete = with_join_status(judge_sets(pieces)).where(F.col("status") == "complete")
-        everything = new.unionByName(waiting)
-        batch.write(JOINED, join_sets(materialize(complete, "sets"), everything, f"{batch.path}/files"))
+        unseen = self._of_unjoined_sets(arrived.join(waiting, FILE_KEY, "left_anti"))
+        new = self._waiting.write(batch, unseen)
+
+        touched = waiting.join(new.select(*SET_KEY).distinct(), SET_KEY, "left_semi")
+        sets = with_join_status(judge_sets(new.unionByName(touched)))
+        complete = materialize(sets.where(F.col("status") == "complete"), "sets")
+        batch.write(JOINED, join_sets(complete, new.unionByName(waiting), f"{batch.path}/files"))
 
     def result(self) -> DataFrame:
         """One row per joined file, with the ``batch`` that holds it."""

@@ -33,7 +33,7 @@ class Feed:
         number = sum(((micros > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
         rows.withColumn("slice", number).write.parquet(self._waiting, partitionBy="slice")
 
-        written = set(Folder(self._spark, self._waiting).children())
+        written = set(Folder(self._spark, self._waiting).find("slice=*"))
         self._slices = [name for n in range(slices) if (name := f"slice={n}") in written]
         Folder(self._spark, self._released).create()
 

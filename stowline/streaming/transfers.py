@@ -76,8 +76,9 @@ class Throughput(StreamJob):
             .union(added)
             .groupBy(*_HOUR_KEY)
             .agg(*sums, F.max("slowest_ms").alias("slowest_ms"))
+            .withColumn("failure_rate", F.col("failures") / F.col("attempts"))
         )
-        self._hours.write(batch, hours.withColumn("failure_rate", F.col("failures") / F.col("attempts")))
+        self._hours.write(batch, hours)
 
     def result(self) -> DataFrame:
         """The figures of every hour with attempts, the running one included."""
@@ -134,8 +135,8 @@ class DeliveryDeadline(StreamJob):
         )
         settled = F.lit(False)
         if None not in clocks.values():
-            files_clock, attempts_clock = (F.timestamp_micros(F.lit(clocks[name])) for name in ("files", "attempts"))
-            horizon = F.least(files_clock, attempts_clock - (self._limit + self._lateness))
+            now = {stream: F.timestamp_micros(F.lit(micros)) for stream, micros in clocks.items()}
+            horizon = F.least(now["files"], now["attempts"] - (self._limit + self._lateness))
             settled = F.col("happened_at") < horizon
         # The newest row of each stream is never settled, so the kept rows also keep both clocks.
         batch.write(UNDECIDED, known.where(~settled))
@@ -158,9 +159,10 @@ class DeliveryDeadline(StreamJob):
             F.explode(F.lit(self._targets)).alias("target"),
         )
         tries = known.where(F.isnotnull("attempt_id"))
+        in_time = F.col("happened_at").between(F.col("listed_at"), F.col("listed_at") + self._limit)
         counted = (
             tries.join(listings, ["file_id", "target"])
-            .where(F.col("happened_at").between(F.col("listed_at"), F.col("listed_at") + self._limit))
+            .where(in_time)
             .unionByName(listings, allowMissingColumns=True)
         )
         delivered_at = F.min(F.when(F.col("delivered"), F.col("happened_at")))

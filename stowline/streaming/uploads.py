@@ -33,8 +33,9 @@ class ContinuousUpload(StreamJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         source = from_fetched_files(rows)
-        stored, refused = (self.output.read(table).select("source_id") for table in (_WRITES, _REFUSALS))
-        new_files = source.files.join(stored.union(refused), "source_id", "left_anti")
+        stored = self.output.read(_WRITES).select("source_id")
+        handled = stored.union(self.output.read(_REFUSALS).select("source_id"))
+        new_files = source.files.join(handled, "source_id", "left_anti")
         too_large = self._uploader.settings.splitting.refusal(F.col("content_length"))
         refusal = F.coalesce(lacking(), too_large)
         self._uploader.write(batch, self._uploader.address(new_files), refusal, source.fetch)

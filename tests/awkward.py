@@ -21,26 +21,44 @@ TICK = timedelta(microseconds=1)
 LOCAL_ROOT, REMOTE_ROOT = "L" * 16, "R" * 16
 BANNER = '{"label": "OPEN", "foreground": "#fff", "background": "#000"}'
 HOMES = ["intake@ops.example", "ann", "a/b", "up", ""]
-FOLDER_NAMES = ["a", "a", "b", "A", "2024", "a/b", "..", "", " ", "é%", "f.csv", "imports", "mirror"]
-FILE_NAMES = ["f.csv", "f.csv", ".json", "x.json.gz", "a", "...", "a/f.csv", "q\"\n.PDF", "..", "é" * 130]
+ODD_NAMES = ["a/b", "..", "", " ", "é%"]
+FOLDER_NAMES = ["a", "a", "b", "A", "2024", *ODD_NAMES, "f.csv", "imports", "mirror"]
+PLAIN_FILE_NAMES = ["f.csv", "f.csv", ".json", "x.json.gz", "a", "..."]
+FILE_NAMES = [*PLAIN_FILE_NAMES, "a/f.csv", 'q"\n.PDF', "..", "é" * 130]
 PIECE_NAMES = ["filepart_aaa", "filepart_aab", "filepart_aac", "filepart_zzz"]
-PATHS = ["", "a/", "a/", "./a//b", "/a/b/", "a/../b", "../../../../..", " /é%", "inbox/", "inbox/up/ann", None]
-CONTENTS = [b"", b"x,y\n", b"%PDF-1", b"\x1f\x8b\x08", b"\xff\xd8", b"k" * 1024, bytes(range(256)) * 8, b"m" * 2049]
+MESSY_PATHS = ["./a//b", "/a/b/", "a/../b", "../../../../..", " /é%"]
+PATHS = ["", "a/", "a/", *MESSY_PATHS, "inbox/", "inbox/up/ann", None]
+SHORT_CONTENTS = [b"", b"x,y\n", b"%PDF-1", b"\x1f\x8b\x08", b"\xff\xd8"]
+CONTENTS = [*SHORT_CONTENTS, b"k" * 1024, bytes(range(256)) * 8, b"m" * 2049]
 NUMBERS = ["0", "4", "1024", "2048", "2049", "007", "-4", "4\n", " 4", "٤", "", "9" * 19, None]
-MODES = ["rw-r-----", "-rwxrw-r--", "drws-w--wx", "lrwxrwxrwx", "rw-r--r--\n", "---------", "rw-", None]
+USUAL_MODES = ["rw-r-----", "-rwxrw-r--"]
+MODES = [*USUAL_MODES, "drws-w--wx", "lrwxrwxrwx", "rw-r--r--\n", "---------", "rw-", None]
 OWNERS = ["ann", " ann\t", "bob", "staff", "ghost", "", " ", None]
-MARKINGS = ['{"classif":"OPEN","v":[1,2]}', '{ "v": [1, 2], "classif": "OP\\u0045N" }', '{"classif":"OPEN","v":[2,1]}']
+PRINCIPALS = {
+    "ann": "user/ann",
+    "user/ann": "twice",
+    "bob": "",
+    "ghost": None,
+    "group/_everyone": "group/all",
+}
+MARKINGS = [
+    '{"classif":"OPEN","v":[1,2]}',
+    '{ "v": [1, 2], "classif": "OP\\u0045N" }',
+    '{"classif":"OPEN","v":[2,1]}',
+]
 NOT_OBJECTS = ['{"a":1} x', "{'a':1}", '{"a":', "[]", '"text"', "null", "", None]
 STATUS_CODES = [200, 200, 201, 299, 300, 199, 503, None]
 
 
 def _near(pick: random.Random) -> timedelta:
     """A delay that is often right at the one-hour limits."""
-    return pick.choice([timedelta(0), TICK, HOUR / 2, HOUR, HOUR + TICK, -TICK, 200 * HOUR, -90 * HOUR])
+    close = [timedelta(0), TICK, HOUR / 2, HOUR, HOUR + TICK, -TICK]
+    return pick.choice([*close, 200 * HOUR, -90 * HOUR])
 
 
 def _moment(pick: random.Random) -> datetime:
-    return START + timedelta(days=pick.choice([0, 3, 7, 10, 14, 17, 21, 25]), hours=pick.randrange(3))
+    day = pick.choice([0, 3, 7, 10, 14, 17, 21, 25])
+    return START + timedelta(days=day, hours=pick.randrange(3))
 
 
 def _content(pick: random.Random) -> bytes | None:
@@ -74,7 +92,8 @@ def _node(pick: random.Random, depth: int) -> object:
     if depth == 0 or pick.random() < 0.3:
         return pick.choice(leaves)
     function = pick.choice(["if", "if", "if", "or", "or", "and", "not", "contains", None])
-    return {"f": function, "a": [_node(pick, depth - 1) for _ in range(pick.choice([0, 2, 2, 3, 3]))]}
+    count = pick.choice([0, 2, 2, 3, 3])
+    return {"f": function, "a": [_node(pick, depth - 1) for _ in range(count)]}
 
 
 def _policy(pick: random.Random) -> str:
@@ -98,16 +117,16 @@ def _events(pick: random.Random) -> list[dict]:
         ("mirror", "far-home", "mirror"),
         ("split", "current", "big.bin"),
     ]
-    folders = [oid for oid, _, _ in spine] + ["current", "mirror"] * 6 + [f"d{n}" for n in range(40)]
+    folders = [oid for oid, _, _ in spine] + ["current", "mirror"] * 6
+    folders += [f"d{n}" for n in range(40)]
 
     def event(oid: str | None, parent: str, name: str, is_file: bool) -> dict:
         written = _moment(pick)
         nanos = int(written.timestamp()) * 10**9 + pick.choice([0, 0, 1, 999])
         content = pick.choice(CONTENTS[:3])
         digest = hashlib.sha256(content).hexdigest()
-        isfile, isdir = pick.choice(
-            [(True, None), (True, False)] if is_file else [(None, None), (False, False), (True, True)]
-        )
+        folder_flags = [(None, None), (False, False), (True, True)]
+        isfile, isdir = pick.choice([(True, None), (True, False)] if is_file else folder_flags)
         return {
             "oid": oid,
             "parentoid": parent,
@@ -139,7 +158,7 @@ def _events(pick: random.Random) -> list[dict]:
     rows += [event(f"p{n}", "split", name, is_file=True) for n, name in enumerate(PIECE_NAMES)]
     for _ in range(70):
         place = pick.choice([*folders, "lost"]), pick.choice(FOLDER_NAMES)
-        rows.append(unreliable(event(f"d{pick.randrange(40)}", *place, is_file=pick.random() < 0.05)))
+        rows.append(unreliable(event(f"d{pick.randrange(40)}", *place, pick.random() < 0.05)))
     for _ in range(600):
         place = pick.choice(folders), pick.choice(FILE_NAMES + PIECE_NAMES)
         rows.append(unreliable(event(f"f{pick.randrange(300)}", *place, is_file=True)))
@@ -164,7 +183,8 @@ def _users(pick: random.Random) -> list[dict]:
 
 
 def _user(pick: random.Random) -> str | None:
-    return pick.choice(["u0", "u0", "u0", "u1", f"u{pick.randrange(26)}", f"u{pick.randrange(26)}", None])
+    others = [f"u{pick.randrange(26)}" for _ in range(2)]
+    return pick.choice(["u0", "u0", "u0", "u1", *others, None])
 
 
 def _targets(pick: random.Random) -> list[dict]:
@@ -225,7 +245,7 @@ def _source_files(pick: random.Random) -> list[dict]:
             "filename": pick.choice([*FILE_NAMES, ".", "", None]),
             "file_owner": pick.choice(OWNERS),
             "file_group": pick.choice(OWNERS),
-            "file_permissions": pick.choice(MODES + MODES[:2] * 3),
+            "file_permissions": pick.choice(MODES + USUAL_MODES * 3),
             "file_size": pick.choice(NUMBERS),
             "modified_at": pick.choice([START, None]),
             "listed_at": _moment(pick),
@@ -244,7 +264,7 @@ def _bucket_objects(pick: random.Random) -> list[dict]:
         return {
             "object_id": number,
             "bucket": pick.choice("xyz"),
-            "object_key": (pick.choice(PATHS) or "") + pick.choice([*FILE_NAMES[:6], ""]),
+            "object_key": (pick.choice(PATHS) or "") + pick.choice([*PLAIN_FILE_NAMES, ""]),
             "etag": pick.choice([str(number), None]),
             "is_latest": pick.choice(["true", "false", "FaLsE", "no", None]),
             "last_modified": pick.choice(NUMBERS),
@@ -258,13 +278,15 @@ def _bucket_objects(pick: random.Random) -> list[dict]:
 
 def _staged_files(pick: random.Random) -> list[dict]:
     rows = []
-    bases = ["/srv/flow/temp", "srv//flow/./temp/", "/srv/flow", "/srv/flow/temp2", "/x/srv/flow/temp"]
+    lookalikes = ["/srv/flow", "/srv/flow/temp2", "/x/srv/flow/temp"]
+    bases = ["/srv/flow/temp", "srv//flow/./temp/", *lookalikes]
     for _ in range(70):
         began = _moment(pick)
         path = pick.choice([*PATHS[:-1], "temp/j", "/", *(f"/j{n // 2}/f{n}/" for n in range(12))])
         place = {"base_dir": pick.choice(bases), "path": path}
         count = pick.randint(1, 3)
-        names = [*PIECE_NAMES[:count], PIECE_NAMES[-1], pick.choice([*PIECE_NAMES, "filepart_aaa\n", "x"])]
+        extra = pick.choice([*PIECE_NAMES, "filepart_aaa\n", "x"])
+        names = [*PIECE_NAMES[:count], PIECE_NAMES[-1], extra]
         for name in (name for name in names if pick.random() < 0.93):
             content = pick.choice(CONTENTS[:6] * 5 + [None])
             rows.append(
@@ -340,14 +362,13 @@ def _policy_replies(pick: random.Random) -> list[dict]:
 
 
 def _listing_replies(pick: random.Random) -> list[dict]:
+    texts = {"oid": "o", "parentoid": "p", "name": "n", "action": "C", "tstamp": "17Ab"}
+    good = texts | {"objectpolicy": {}}
+    keys = [*good, "size", "size", "isfile", "isfile", "isdir", "security", "other"]
+    values = [None, 4, -4, 1.5, "4", True, False, json.loads(BANNER), {"label": "x"}, "f" * 16]
+
     def record() -> object:
-        good = {"oid": "o", "parentoid": "p", "name": "n", "action": "C", "tstamp": "17Ab", "objectpolicy": {}}
-        extra = {
-            pick.choice([*good, "size", "size", "isfile", "isfile", "isdir", "security", "other"]): pick.choice(
-                [None, 4, -4, 1.5, "4", True, False, json.loads(BANNER), {"label": "x"}, "f" * 16]
-            )
-            for _ in range(pick.randrange(3))
-        }
+        extra = {pick.choice(keys): pick.choice(values) for _ in range(pick.randrange(3))}
         return pick.choice([good | extra] * 9 + [None, [], "text"])
 
     def body() -> str | None:
@@ -419,14 +440,13 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
     """Write all input tables and return their folder. A seed always gives the same rows."""
     pick = random.Random(seed)
     files = _source_files(pick)
-    principals = {"ann": "user/ann", "user/ann": "twice", "bob": "", "ghost": None, "group/_everyone": "group/all"}
     return write_tables(
         folder,
         store_events=_events(pick),
         store_blobs=_blobs(pick),
         store_users=_users(pick),
         store_targets=_targets(pick),
-        principal_map=principals.items(),
+        principal_map=PRINCIPALS.items(),
         source_files=files,
         bucket_objects=_bucket_objects(pick),
         staged_files=_staged_files(pick),

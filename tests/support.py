@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -55,7 +54,9 @@ def write_tables(folder: Path, **rows: Iterable[Mapping]) -> str:
     return str(folder)
 
 
-def evaluate(spark: SparkSession, expression: Column, values: Sequence, kind: str = "string") -> list:
+def evaluate(
+    spark: SparkSession, expression: Column, values: Sequence, kind: str = "string"
+) -> list:
     """An expression of the column ``x`` for each of the values."""
     rows = frame(spark, f"x {kind}", [(value,) for value in values])
     return rows.select(expression.alias("y")).toArrow()["y"].to_pylist()
@@ -66,22 +67,6 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows.select(*columns or rows.columns).collect()), key=repr)
 
 
-@contextmanager
-def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def run_sql(statement: str, folder: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
