@@ -10,6 +10,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stowline.functions.evaluation import with_value
+
 PAIRS = "array<struct<key: string, value: string>>"
 
 
@@ -22,13 +24,15 @@ def attribute(key: str, entries: str = "attributes") -> Column:
 
 def effective(entries: Column) -> Column:
     """Only the entries that count, one per key."""
-    keys_from_end = F.reverse(entries["key"])
-    count = F.array_size(entries)
-    return F.filter(
-        entries,
-        lambda entry, index: entry["value"].isNotNull()
-        & (F.array_position(keys_from_end, entry["key"]) == count - index),
-    )
+
+    def last_with_a_value(keys_from_end: Column) -> Column:
+        def counts(entry: Column, index: Column) -> Column:
+            last_index = F.array_size(keys_from_end) - F.array_position(keys_from_end, entry["key"])
+            return (index == last_index) & entry["value"].isNotNull()
+
+        return F.filter(entries, counts)
+
+    return with_value(F.reverse(entries["key"]), last_with_a_value)
 
 
 def entries_of(values: Mapping[str, Column | str | None]) -> Column:

@@ -7,21 +7,18 @@ Policies and markings decide who may read a file, so here such input is not acce
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stowline.functions.evaluation import with_value
+
 BANNER_FIELDS = ("label", "foreground", "background")
 
 _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate a costly expression once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def parse(text: Column | str) -> Column:
     """The variant of a text that is exactly one JSON value, else null."""
     # The text is parsed as the first element of a list that ends with the text's own hash.

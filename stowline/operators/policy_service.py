@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stowline.functions import jsontext
 from stowline.functions.attributes import attribute
+from stowline.functions.evaluation import with_value
 from stowline.functions.outcomes import first_that_applies, succeeded
 from stowline.functions.paths import with_trailing_slash
 from stowline.functions.text import ascii_lower, trimmed
@@ -153,7 +154,7 @@ def with_logged_policies(permitted: DataFrame, replies: DataFrame) -> DataFrame:
     falling back to an older one could grant what has since been withdrawn.
     """
     acm_value = jsontext.canonical_object("acm")
-    logged_key = _request_key(jsontext.with_value(jsontext.parse("permission"), _allow_lists))
+    logged_key = _request_key(with_value(jsontext.parse("permission"), _allow_lists))
     logged = replies.withColumn("acm_value", acm_value).withColumn("key", logged_key)
     latest = first_per_key(logged, ["key"], [F.desc("replied_at"), F.desc("reply_id")])
     answers = read_replies(latest).select("key", "reply_id", *REPLY_PARTS)

@@ -17,6 +17,8 @@ REQUIRED_SQL_SETTINGS = {
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Spark describes the plan anew after every adaptive stage, with or without a web page.
+    "spark.sql.ui.explainMode": "simple",
     # Content is written to a folder per target; a few open files spare sorting it by target.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # One flow generates more classes than Spark's default cache of 100 holds.

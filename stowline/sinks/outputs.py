@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stowline.hadoop import Folder
-from stowline.workspace import in_background
+from stowline.workspace import in_background, scratch_scope
 
 _log = logging.getLogger(__name__)
 
@@ -123,13 +123,16 @@ class JobOutput:
 
     @contextmanager
     def batch(self, number: int | None = None) -> Iterator[Batch]:
-        """Write a batch, by default the next one. It is published if the block ends well."""
+        """Write a batch, by default the next one. It is published if the block ends well.
+
+        Scratch tables that are made inside the block are removed at its end.
+        """
         if number is None:
             number = max(self.batches(), default=-1) + 1
         draft = Folder(self.spark, f"{self.path}/_drafts/{uuid.uuid4().hex}")
         draft.create()
         try:
-            with Batch(self.spark, number, draft.url) as batch:
+            with scratch_scope(self.spark), Batch(self.spark, number, draft.url) as batch:
                 yield batch
             draft.rename(self.batch_path(number))
         except BaseException:

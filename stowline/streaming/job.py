@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stowline.session import sql_settings
 from stowline.sinks.outputs import Batch, JobOutput
-from stowline.workspace import scratch_scope
 
 ALLOWED_LATENESS = timedelta(hours=1)
 
@@ -61,5 +60,5 @@ class StreamJob(ABC):
             # Spark commits the state of its own operators only when their rows are consumed.
             rows.write.format("noop").mode("append").save()
             return
-        with scratch_scope(self.output.spark), self.output.batch(number) as batch:
+        with self.output.batch(number) as batch:
             self.process(rows, batch)

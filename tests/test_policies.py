@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter, defaultdict
+from functools import cache
 
 import pytest
 
@@ -129,7 +130,7 @@ def test_conversion_escapes_principals_and_refuses_unknown_markings(spark):
 def traits_of(profile):
     fields = {entry.key: entry.value or [] for entry in profile or [] if entry and entry.key}
     held = {(key, value) for key, values in fields.items() for value in values if value is not None}
-    return held | {(key, None) for key, _ in held}
+    return frozenset(held | {(key, None) for key, _ in held})
 
 
 def decide(node, traits):
@@ -153,6 +154,15 @@ def decide(node, traits):
     }[node.get("f")]
 
 
+@cache
+def rights_under(policy_text, traits):
+    try:
+        granted = policy_text and decide(json.loads(policy_text)["requirements"], traits)
+    except KeyError:
+        return ""
+    return "".join(right for right in "CRUDXP" if right in (granted or ()))
+
+
 class BruteForce:
     """Every user against every object, one pair at a time."""
 
@@ -160,17 +170,13 @@ class BruteForce:
         self.users = {row.user_dn: traits_of(row.profile) for row in tables.store_users.collect()}
         judged = run_sql(expected_sql("policy_owner"), tables.folder).to_pylist()
         well_formed = {row["oid"] for row in judged if row["well_formed"]}
-        self.rules = {
-            row.oid: json.loads(row.objectpolicy)["requirements"] if row.oid in well_formed else {}
+        self.policies = {
+            row.oid: row.objectpolicy if row.oid in well_formed else None
             for row in live_objects(tables.store_events).collect()
         }
 
     def rights(self, user, oid):
-        try:
-            granted = decide(self.rules.get(oid, {}), self.users[user]) or ()
-        except KeyError:
-            return ""
-        return "".join(right for right in "CRUDXP" if right in granted)
+        return rights_under(self.policies.get(oid), self.users[user])
 
 
 @pytest.mark.parametrize("source", ["sample", "awkward"])
@@ -181,7 +187,7 @@ def test_audiences_state_the_whole_access_matrix(request, spark, source):
     for row in evaluate_effective_access(spark, tables.folder).collect():
         traits = frozenset((one["field"], one.get("value")) for one in json.loads(row.audience))
         assert audiences[row.oid].setdefault(traits, row) is row
-    assert audiences.keys() == truth.rules.keys()
+    assert audiences.keys() == truth.policies.keys()
 
     for oid, rows in audiences.items():
         tested = frozenset().union(*rows)
