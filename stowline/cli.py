@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stowline.errors import SettingsError
 from stowline.operators.conversion import with_converted_policies
 from stowline.operators.deliveries import RETRY_LIMIT
-from stowline.operators.listing import Directory, FileFilter
+from stowline.operators.listing import Directory, FileFilter, find_directory
 from stowline.operators.permissions import with_permissions
 from stowline.operators.policy_service import with_logged_policies
 from stowline.operators.ranges import NO_SPLITTING, Splitting
@@ -26,7 +26,7 @@ from stowline.queries.registry import all_queries
 from stowline.session import build_session
 from stowline.sinks.outputs import JobOutput
 from stowline.sinks.reports import REPORTS
-from stowline.sinks.store import with_writes
+from stowline.sinks.store import CATALOG, with_writes
 from stowline.sources import uploads
 from stowline.sources.tables import Store, Tables
 from stowline.sources.targets import Targets
@@ -35,13 +35,16 @@ from stowline.workspace import scratch_scope
 
 def _store(tables: Tables, options: Namespace) -> Store:
     store = tables.store
-    for output in options.include:
-        store = with_writes(store, JobOutput(tables.spark, output))
+    for path in options.include:
+        output = JobOutput(tables.spark, path)
+        if not output.batches(CATALOG):
+            raise SettingsError(f"{path} holds no upload")
+        store = with_writes(store, output)
     return store
 
 
-def _known_targets(tables: Tables, names: Sequence[str]) -> Targets:
-    targets = Targets.load(tables.store_targets, names)
+def _known_targets(store: Store, names: Sequence[str]) -> Targets:
+    targets = Targets.load(store.targets, names)
     if unknown := sorted(set(names) - set(targets.names)):
         raise SettingsError(f"no settings for target {', '.join(unknown)}")
     return targets
@@ -64,8 +67,9 @@ def _upload(tables: Tables, options: Namespace) -> DataFrame:
         raise SettingsError("policies per file need --origin, or --directory with --marking")
     split = options.split or options.piece_size or options.max_size
     sizes = options.piece_size or Splitting.piece_size, options.max_size or Splitting.max_size
+    store = _store(tables, options)
     settings = upload.UploadSettings(
-        _known_targets(tables, options.target).names,
+        _known_targets(store, options.target).names,
         options.output,
         Splitting(*sizes) if split else NO_SPLITTING,
         options.retries,
@@ -78,7 +82,7 @@ def _upload(tables: Tables, options: Namespace) -> DataFrame:
             return with_logged_policies(permitted, tables.policy_replies)
         return with_converted_policies(permitted)
 
-    store, source = _store(tables, options), _upload_source(tables, options)
+    source = _upload_source(tables, options)
     if own_policies:
         result = upload.upload_with_own_policies(store, source, settings, with_policies)
     elif options.buckets and split:
@@ -89,34 +93,36 @@ def _upload(tables: Tables, options: Namespace) -> DataFrame:
 
 
 def _sync(tables: Tables, options: Namespace) -> DataFrame:
-    settings = upload.UploadSettings(_known_targets(tables, options.target).names, options.output)
-    decided = sync_files(_store(tables, options), tables.source_files, settings)
-    return decided.groupBy("target", "decision").count()
+    store = _store(tables, options)
+    settings = upload.UploadSettings(_known_targets(store, options.target).names, options.output)
+    return sync_files(store, tables.source_files, settings).groupBy("target", "decision").count()
 
 
-def _selection(tables: Tables, options: Namespace) -> tuple[FileFilter, Directory]:
-    (start,) = _known_targets(tables, [options.target]).namespaces
-    bounds = options.since, options.before, options.min_size, options.max_size
+def _selection(store: Store, options: Namespace) -> tuple[FileFilter, Directory]:
+    (start,) = _known_targets(store, [options.target]).namespaces
     directory = Directory(start, options.path, not options.flat, options.path_pattern)
+    if find_directory(store.events, directory) is None:
+        raise SettingsError(f"target {options.target} has no directory {options.path}")
+    bounds = options.since, options.before, options.min_size, options.max_size
     return FileFilter(options.name_pattern, *bounds), directory
 
 
 def _download(tables: Tables, options: Namespace) -> DataFrame:
-    file_filter, directory = _selection(tables, options)
-    outputs = download_tree(_store(tables, options), directory, options.output, file_filter)
-    return outputs.groupBy("outcome").count()
+    store = _store(tables, options)
+    file_filter, directory = _selection(store, options)
+    return download_tree(store, directory, options.output, file_filter).groupBy("outcome").count()
 
 
 def _list(tables: Tables, options: Namespace) -> DataFrame:
-    listing = IncrementalListing(tables.spark, options.output)
-    run = Run(listing.last_run + 1, None, *_selection(tables, options))
-    listing.perform(_store(tables, options).events, run)
+    listing, store = IncrementalListing(tables.spark, options.output), _store(tables, options)
+    run = Run(listing.last_run + 1, None, *_selection(store, options))
+    listing.perform(store.events, run)
     return listing.summary().where(F.col("run") == run.number).select("run", "listed", "mark_ns")
 
 
 def _mirror(tables: Tables, options: Namespace) -> DataFrame:
     mirror, store = Mirror(tables.spark, options.output), _store(tables, options)
-    run = Run(mirror.listing.last_run + 1, None, *_selection(tables, options))
+    run = Run(mirror.listing.last_run + 1, None, *_selection(store, options))
     mirror.update(store.events, store.blobs, run)
     return mirror.files().groupBy("last_run", "outcome").count()
 

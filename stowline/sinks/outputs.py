@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stowline.hadoop import Folder
-from stowline.workspace import in_background, scratch_scope
+from stowline.workspace import in_background, scratch_scope, writer_of
 
 _log = logging.getLogger(__name__)
 
@@ -77,7 +77,7 @@ class Batch:
     def distribute(self, rows: DataFrame, name: Column, tables: Sequence[Table]) -> None:
         """Write each row to the one of several plain tables that it names, all in one pass."""
         folder = f"{self.path}/_{uuid.uuid4().hex}"
-        rows.withColumn("table", name).write.parquet(folder, partitionBy="table")
+        writer_of(rows.withColumn("table", name)).parquet(folder, partitionBy="table")
         written = Folder(self._spark, folder).find("*")
         for table in tables:
             if table.folder in written:
@@ -98,7 +98,7 @@ class Batch:
 
     def _save(self, table: Table, rows: DataFrame) -> str:
         path = f"{self.path}/{table.folder}"
-        writer = rows.write.format(table.format).options(**table.options)
+        writer = writer_of(rows).format(table.format).options(**table.options)
         writer.partitionBy(*table.partition_by).save(path)
         return path
 

@@ -15,12 +15,11 @@ from stowline.operators.folders import (
     with_folder_ids,
     with_folder_settings,
 )
-from stowline.operators.skew import first_per_key
 from stowline.operators.write_requests import with_banner
 from stowline.sinks.outputs import JobOutput, Table
 from stowline.sources.tables import STORE_EVENTS, Store
 from stowline.sources.targets import Targets
-from stowline.workspace import in_background
+from stowline.workspace import in_background, materialize
 
 CATALOG = Table("catalog", f"{STORE_EVENTS}, target string", partition_by=("target",))
 CONTENT = Table(
@@ -71,9 +70,16 @@ def _with_written_events(events: DataFrame, output: JobOutput) -> DataFrame:
 
 def with_writes(store: Store, output: JobOutput) -> Store:
     """The store together with the events and the content that jobs have written to an output."""
-    content = output.read(CONTENT)
-    newest = first_per_key(content, ["oid"], [F.desc("batch")]).select("oid", "content")
-    blobs = store.blobs.join(content, "oid", "left_anti").unionByName(newest)
+    updates = output.read(CATALOG).where(F.col("action") == "U")
+    last = updates.groupBy(F.col("oid").alias("updated")).agg(F.max("batch").alias("last_batch"))
+    outdated = (F.col("oid") == F.col("updated")) & (F.col("batch") < F.col("last_batch"))
+    blobs = (
+        output.read(CONTENT)
+        .select("oid", "content", "batch")
+        .union(store.blobs.select("oid", "content", F.lit(-1)))
+        .join(materialize(last, "updates"), outdated, "left_anti")
+        .drop("batch")
+    )
     return replace(store, events=_with_written_events(store.events, output), blobs=blobs)
 
 

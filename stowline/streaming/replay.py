@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stowline.hadoop import Folder
 from stowline.streaming.job import StreamJob
-from stowline.workspace import scratch_folder
+from stowline.workspace import scratch_folder, writer_of
 
 DEFAULT_SLICES = 3
 
@@ -31,7 +31,7 @@ class Feed:
         shares = [place / slices for place in range(1, slices + 1)]
         (ends,) = rows.select(F.percentile_approx(micros, shares, 1000)).first()
         number = sum(((micros > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
-        rows.withColumn("slice", number).write.parquet(self._waiting, partitionBy="slice")
+        writer_of(rows.withColumn("slice", number)).parquet(self._waiting, partitionBy="slice")
 
         written = set(Folder(self._spark, self._waiting).find("slice=*"))
         self._slices = [name for n in range(slices) if (name := f"slice={n}") in written]

@@ -15,13 +15,25 @@ from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 
 from stowline.errors import SettingsError
 from stowline.hadoop import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# By default Parquet looks at the size of a page only every 100 rows or more, and keeps copies of
+# values for dictionaries and statistics. With pieces of many megabytes that exhausts any heap.
+_CONTENT_OPTIONS = {
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.enable.dictionary#content": "false",
+    "parquet.column.statistics.enabled#content": "false",
+    # A reader may unpack a row group at once. Snappy cannot shrink more than about twentyfold.
+    "parquet.block.size": str(16 * 1024**2),
+    "compression": "snappy",
+}
+
 T = TypeVar("T")
 
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
@@ -72,11 +84,16 @@ def in_background(spark: SparkSession, work: Callable[[], T]) -> Future[T]:
     return started
 
 
+def writer_of(rows: DataFrame) -> DataFrameWriter:
+    """A writer that keeps pages and row groups small even if rows hold large ``content``."""
+    return rows.write.options(**_CONTENT_OPTIONS) if "content" in rows.columns else rows.write
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table."""
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
-    rows.write.parquet(path)
+    writer_of(rows).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

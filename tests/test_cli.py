@@ -58,8 +58,9 @@ def test_a_query_is_saved(run, spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "query")).count() == 2
 
 
-def test_wrong_settings_end_with_a_message_and_no_output(run, tmp_path):
-    status, printed = run("sync --target typo")
+@pytest.mark.parametrize("options", ["typo", "local --path typo", "local --include typo"])
+def test_wrong_settings_end_with_a_message_and_no_output(run, tmp_path, options):
+    status, printed = run(f"download --target {options}")
     assert status == 2
     assert "typo" in printed
-    assert not Path(tmp_path, "sync").exists()
+    assert not Path(tmp_path, "download").exists()

@@ -116,7 +116,7 @@ def test_complete_sets_are_joined_and_the_pieces_of_others_are_held(spark, outpu
 
 
 def test_a_file_may_be_larger_than_any_row(spark):
-    count, repeats = 2100, 2**18
+    count, repeats = 800, 700_000
     content = F.repeat(F.format_string("%04d", "id"), repeats).cast("binary")
     chunks = spark.range(count).select(
         F.lit("huge").alias("location"), F.col("id").alias("position"), content.alias("content")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +51,16 @@ def test_publishing_gives_up_at_the_retry_limit(spark, output):
     assert attempts == [0, 0, 0]
 
 
+def test_large_content_is_written_in_row_groups_that_a_reader_can_hold(spark, output):
+    piece = F.repeat(F.format_string("%02d", "id"), 16 * 1024**2).cast("binary")
+    pieces = spark.range(24, numPartitions=1).withColumn("content", piece)
+    JobOutput(spark, output).append((Table("pieces"), pieces))
+
+    (footer,) = map(pq.read_metadata, Path(output).rglob("*.parquet"))
+    unpacked = [footer.row_group(n).total_byte_size for n in range(footer.num_row_groups)]
+    assert max(unpacked) < 400 * 1024**2 < sum(unpacked)
+
+
 def test_upserts_write_only_changes_and_readers_start_at_the_last_snapshot(spark, output):
     written = JobOutput(spark, output)
     table = KeyedTable(written, PAIRS, ["key"], snapshot_every=3)

@@ -166,7 +166,7 @@ def test_a_second_sync_skips_every_file(spark, output):
         file_event("older", "in", "twins", 1, sha256plain="0"),
         file_event("newer", "in", "twins", 2, sha256plain="0"),
     ]
-    store = store_of(spark, HOME + stored)
+    store = store_of(spark, HOME + stored, {"changed": b"old", "newer": b"twin"})
     names = [{"filename": name} for name in ("same", "changed", "twins")]
     files = source_files(spark, *names, {"path": "a", "filename": "new"})
     settings = UploadSettings(["local"], output)
@@ -182,6 +182,7 @@ def test_a_second_sync_skips_every_file(spark, output):
     actions = [("a", "C"), ("changed", "U"), ("new", "C"), ("twins", "U")]
     assert tuples(written.read(CATALOG), "name", "action") == actions
     assert written.read(CONTENT).count() == 3
+    assert tuples(with_writes(store, written).blobs, "content") == [(b"twin",), *[(b"x",)] * 3]
 
 
 def test_folders_are_created_once_with_ids_of_their_own(spark, awkward, output):
