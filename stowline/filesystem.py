@@ -26,10 +26,14 @@ class FileTree:
         """The file system's own path of a location."""
         return f"{self.base}/{location}"
 
-    def read_range(self, location: str, start: int, length: int) -> bytes | None:
-        """What a file holds of a byte range; None if the file is gone or may not be read."""
+    def read_range(
+        self, location: str, start: int, length: int, expected_size: int | None = None
+    ) -> bytes | None:
+        """What a file holds of a byte range; None if it is gone, closed or not of that size."""
         try:
             with self.files.open_input_file(self.path(location)) as file:
+                if expected_size not in (None, file.size()):
+                    return None
                 available = min(length, file.size() - start)
                 return file.read_at(available, start) if available > 0 else b""
         except (FileNotFoundError, PermissionError):

@@ -76,7 +76,7 @@ def principal_usage(files: DataFrame, principal_map: DataFrame) -> DataFrame:
         files.select(F.explode(roles).alias("role", "name"), size.alias("size"))
         .where(F.col("name") != "")
         .groupBy("role", "name")
-        .agg(F.count("*").alias("files"), F.sum("size").alias("total_bytes"))
+        .agg(F.count("*").alias("files"), F.try_sum("size").alias("total_bytes"))
         .join(_replacements(principal_map), "name", "left")
         .select(
             "role",

@@ -78,6 +78,6 @@ def daily_totals(records: DataFrame) -> DataFrame:
         F.count("*").alias("records"),
         F.count_if("is_piece").alias("pieces"),
         F.count_distinct("split_file").alias("split_files"),
-        F.sum(F.coalesce("size", F.lit(0))).alias("total_bytes"),
+        F.try_sum(F.coalesce("size", F.lit(0))).alias("total_bytes"),
         F.count_if(F.isnull("size")).alias("unknown_sizes"),
     )

@@ -13,7 +13,7 @@ from stowline.operators.lookups import with_properties
 from stowline.plans.upload import lacking
 from stowline.sinks.outputs import JobOutput, Table
 from stowline.sinks.routing import QUARANTINE, route
-from stowline.sinks.store import CATALOG, StoreSnapshot
+from stowline.sinks.store import CATALOG, StoreView
 from stowline.sources.tables import Store
 from stowline.sources.targets import Targets
 from stowline.workspace import materialize
@@ -37,21 +37,21 @@ def create_folders(
     through a folder in which the flow may not create and read.
     """
     targets = Targets.load_usable(store.targets, target_names)
-    snapshot = StoreSnapshot(store.events, targets, JobOutput(store.spark, output))
+    view = StoreView(store.events, targets, JobOutput(store.spark, output))
     listed = files.select("file_id", "user_dn", "path").distinct()
     addressed = with_destinations(listed, store.users, targets)
     reason = lacking("path", "user")
     if strict_access:
-        addressed = with_access(addressed, snapshot.index)
+        addressed = with_access(addressed, view.index)
         reason = F.coalesce(reason, F.when(~F.col("allowed"), "no_access"))
     judged = materialize(addressed.withColumn("reason", reason), "addressed")
     accepted = judged.where(F.isnull("reason"))
 
-    folders = materialize(snapshot.plan_folders(accepted), "folders")
+    folders = materialize(view.plan_folders(accepted), "folders")
     by_names = folders.selectExpr("target", "prefix as folder_names", "oid as folder_oid")
     placed = accepted.join(by_names, ["target", "folder_names"])
-    snapshot.output.append(
-        (CATALOG, snapshot.folder_events(folders)),
+    view.output.append(
+        (CATALOG, view.folder_events(folders)),
         (FILE_FOLDERS, placed.select("file_id", "target", "folder_oid")),
         (QUARANTINE, judged.where(F.isnotnull("reason"))),
     )

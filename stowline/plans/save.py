@@ -72,4 +72,4 @@ def save_work_units(records: DataFrame, output: str) -> DataFrame:
         (SAVED, _write_and_read_back(winners, records, results.files_path)), (QUARANTINE, refused)
     )
     saved_before = earlier.join(units, "uuid", "left_semi")
-    return saved.union(saved_before).unionByName(refused, allowMissingColumns=True)
+    return saved.unionByName(saved_before).unionByName(refused, allowMissingColumns=True)

@@ -13,7 +13,7 @@ from stowline.operators.events import live_files
 from stowline.operators.ranges import NO_SPLITTING
 from stowline.operators.skew import first_per_key, lookup
 from stowline.plans.upload import Uploader, UploadSettings, lacking
-from stowline.sinks.store import CATALOG, StoreSnapshot
+from stowline.sinks.store import CATALOG, StoreView
 from stowline.sources.tables import Store
 from stowline.sources.uploads import from_fetched_files
 from stowline.workspace import materialize
@@ -31,14 +31,14 @@ def _latest_sightings(files: DataFrame) -> DataFrame:
     )
 
 
-def _stored_files(snapshot: StoreSnapshot) -> DataFrame:
+def _stored_files(view: StoreView) -> DataFrame:
     """The file that each name in each folder stands for.
 
     That is the oldest of the name, unless this job has written one of them: an update makes a
     file the newest, and the next run must not go on to overwrite its twin.
     """
-    own = snapshot.output.read(CATALOG).select("oid", F.lit(True).alias("own")).distinct()
-    files = live_files(snapshot.events).join(own, "oid", "left")
+    own = view.output.read(CATALOG).select("oid", F.lit(True).alias("own")).distinct()
+    files = live_files(view.events).join(own, "oid", "left")
     order = [F.desc_nulls_last("own"), "time_ns", "oid"]
     return first_per_key(files, ["parentoid", "name"], order).select(
         F.col("parentoid").alias("folder_oid"),
@@ -61,10 +61,10 @@ def sync_files(store: Store, source_files: DataFrame, settings: UploadSettings)
     addressed = materialize(uploader.address(source.files), "addressed")
 
     latest = _latest_sightings(addressed.where(lacking().isNull()))
-    placed = uploader.snapshot.index.resolve(latest, F.col("folder_names"), "folder_oid")
+    placed = uploader.view.index.resolve(latest, F.col("folder_names"), "folder_oid")
     unchanged = same_digest("existing_sha256", "source_sha256")
     decision = first_that_applies({"create": F.isnull("existing_oid"), "skip": unchanged}, "update")
-    compared = lookup(placed, _stored_files(uploader.snapshot), ["folder_oid", "filename"])
+    compared = lookup(placed, _stored_files(uploader.view), ["folder_oid", "filename"])
     decided = materialize(compared.withColumn("decision", decision), "decided")
 
     to_handle = decided.where(F.col("decision") != "skip").unionByName(

@@ -36,7 +36,7 @@ from stowline.operators.write_requests import metadata_document, nested_members,
 from stowline.sinks.outputs import Batch, JobOutput, Table
 from stowline.sinks.reports import REPORTS, report_lines, reported_file
 from stowline.sinks.routing import AUDIT
-from stowline.sinks.store import CATALOG, CONTENT, StoreSnapshot, as_events
+from stowline.sinks.store import CATALOG, CONTENT, StoreView, as_events
 from stowline.sources.tables import Store
 from stowline.sources.targets import Targets
 from stowline.sources.uploads import Fetch, UploadSource
@@ -86,7 +86,7 @@ class Uploader:
         self.settings = settings
         self.targets = Targets.load_usable(_with_json_parts(store.targets), settings.targets)
         self.output = JobOutput(store.spark, settings.output)
-        self.snapshot = StoreSnapshot(store.events, self.targets, self.output)
+        self.view = StoreView(store.events, self.targets, self.output)
         self._users = store.users
 
     def address(self, files: DataFrame) -> DataFrame:
@@ -129,7 +129,7 @@ class Uploader:
         requests = batch.stage(REQUESTS, self._requests(objects, content))
 
         file_events = as_events(requests, is_file=True, after_ns=F.col("existing_time_ns"))
-        batch.write(CATALOG, folder_events.result().union(file_events))
+        batch.write(CATALOG, folder_events.result().unionByName(file_events))
         batch.write(REPORTS, self._report(requests, refused))
 
     def _objects(self, accepted: DataFrame) -> DataFrame:
@@ -141,7 +141,7 @@ class Uploader:
                     "existing_time_ns": F.lit(None).cast("bigint"),
                 }
             )
-        generation = F.lit(self.snapshot.generation).alias("generation")
+        generation = F.lit(self.view.generation).alias("generation")
         new_oid = derived_oid("target", "source_id", "folder_names", "piece", generation)
         own_folder = F.when(F.col("piece") > 0, F.array_append("folder_names", F.col("filename")))
         pieces = plan_ranges(accepted, F.col("content_length"), self.settings.splitting.piece_bytes)
@@ -155,8 +155,8 @@ class Uploader:
         )
 
     def _folder_events(self, objects: DataFrame) -> DataFrame:
-        planned = self.snapshot.plan_folders(objects)
-        return materialize(self.snapshot.folder_events(planned), "new-folders")
+        planned = self.view.plan_folders(objects)
+        return materialize(self.view.folder_events(planned), "new-folders")
 
     def _requests(self, objects: DataFrame, content: DataFrame) -> DataFrame:
         names = F.col("folder_names")
@@ -164,10 +164,10 @@ class Uploader:
         as_listed = self.settings.splitting == NO_SPLITTING
         size = F.coalesce("listed_size", F.lit(0)) if as_listed else F.col("bytes")
         described = objects.join(content, ["target", "oid"])
-        placed = self.snapshot.index.resolve(described, names, "existing_parentoid").withColumns(
+        placed = self.view.index.resolve(described, names, "existing_parentoid").withColumns(
             {
                 "parentoid": F.coalesce(
-                    "existing_parentoid", new_folder_oid(names, self.snapshot.generation)
+                    "existing_parentoid", new_folder_oid(names, self.view.generation)
                 ),
                 "store_path": slashed(names, "name"),
                 "size": size,
@@ -203,23 +203,23 @@ def _store_content(
     """Fetch and write the objects' bytes.
 
     Returns what was measured of each object and, if there are any, the ``source_id`` of files that
-    have shrunk or vanished since they were listed. No event will refer to what was read of those.
+    have changed or vanished since they were listed. No event will refer to what was read of those.
     """
-    ranges = objects.select("source_id", "target", "oid", "name", "range_start", "range_length")
-    length = byte_count("content")
+    ranges = objects.select(
+        "source_id", "content_length", "range_start", "range_length", "target", "oid", "name"
+    )
     fetched = fetch(ranges).select(
         "oid",
         "content",
-        length.alias("bytes"),
+        byte_count("content").alias("bytes"),
         F.sha2("content", 256).alias("sha256"),
         mime_type(F.col("content"), F.col("name")).alias("mimetype"),
         "source_id",
-        F.coalesce(length < F.col("range_length"), F.lit(True)).alias("short"),
         "target",
     )
-    shortfalls = Observation()
-    stored = batch.stage(CONTENT, fetched.observe(shortfalls, F.count_if("short").alias("ranges")))
-    changed = stored.where("short").select("source_id") if shortfalls.get["ranges"] else None
+    failures, unread = Observation(), F.isnull("bytes")
+    stored = batch.stage(CONTENT, fetched.observe(failures, F.count_if(unread).alias("ranges")))
+    changed = stored.where(unread).select("source_id") if failures.get["ranges"] else None
     return stored.select("target", "oid", "bytes", "sha256", "mimetype"), changed
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,6 @@ from pyspark.sql import functions as F
 from stowline.operators.skew import first_per_key
 from stowline.sinks.outputs import Batch, JobOutput, Table
 
-SNAPSHOT_EVERY = 50
-
 
 class StateTable:
     """A table to which each batch adds only its changes.
@@ -22,32 +21,34 @@ class StateTable:
     them, are written as a snapshot, and readers start from there.
     """
 
+    snapshot_every = 50
+
     def __init__(
-        self,
-        output: JobOutput,
-        table: Table,
-        compact: Callable[[DataFrame], DataFrame],
-        snapshot_every: int = SNAPSHOT_EVERY,
+        self, output: JobOutput, table: Table, compact: Callable[[DataFrame], DataFrame]
     ) -> None:
         self._output = output
         self._table = table
         # A snapshot holds the state from before the batch that it is written in.
         self._snapshot = replace(table, name=f"{table.name}_snapshot")
         self._compact = compact
-        self._snapshot_every = snapshot_every
 
     def rows(self) -> DataFrame:
         """The last snapshot and all changes since, outdated rows included."""
         snapshots, changes = self._batches()
         older = self._output.read(self._snapshot, snapshots).withColumn("batch", F.col("batch") - 1)
-        return self._output.read(self._table, changes).union(older)
+        return self._output.read(self._table, changes).unionByName(older)
 
     def write(self, batch: Batch, changes: DataFrame) -> DataFrame:
         """Store a batch's changes, and return them for use until the batch is published."""
-        if len(self._batches()[1]) >= self._snapshot_every:
-            batch.write(self._snapshot, self._compact(self.rows()).drop("batch"))
+        self.snapshot_if_due(batch)
         return batch.stage(self._table, changes)
 
+    def snapshot_if_due(self, batch: Batch) -> None:
+        """Add a snapshot to the batch if enough changes have piled up."""
+        _, changes = self._batches()
+        if len(changes) >= self.snapshot_every:
+            batch.write(self._snapshot, self._compact(self.rows()).drop("batch"))
+
     def _batches(self) -> tuple[list[int], list[int]]:
         snapshots = self._output.batches(self._snapshot)[-1:]
         since = max(snapshots, default=0)
@@ -57,14 +58,8 @@ class StateTable:
 class KeyedTable(StateTable):
     """A table of upserts: a written row replaces the earlier row of its key."""
 
-    def __init__(
-        self,
-        output: JobOutput,
-        table: Table,
-        key: Sequence[str],
-        snapshot_every: int = SNAPSHOT_EVERY,
-    ) -> None:
-        super().__init__(output, table, self._newest, snapshot_every)
+    def __init__(self, output: JobOutput, table: Table, key: Sequence[str]) -> None:
+        super().__init__(output, table, self._newest)
         self._key = list(key)
 
     def current(self, wanted: DataFrame | None = None) -> DataFrame:
@@ -76,3 +71,23 @@ class KeyedTable(StateTable):
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self._key, [F.desc("batch")])
+
+
+class WrittenKeys:
+    """The keys that earlier batches have written to some tables, for not writing them again."""
+
+    def __init__(self, output: JobOutput, tables: Sequence[Table], key_schema: str) -> None:
+        self._tables = [
+            StateTable(output, replace(table, schema=key_schema), DataFrame.distinct)
+            for table in tables
+        ]
+
+    def exclude(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key has not been written."""
+        keys = reduce(DataFrame.unionByName, (table.rows().drop("batch") for table in self._tables))
+        return rows.join(keys, keys.columns, "left_anti")
+
+    def snapshot_if_due(self, batch: Batch) -> None:
+        """Gather the keys now and then, so that a check need not open every batch ever written."""
+        for table in self._tables:
+            table.snapshot_if_due(batch)

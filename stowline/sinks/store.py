@@ -17,6 +17,7 @@ from stowline.operators.folders import (
 )
 from stowline.operators.write_requests import with_banner
 from stowline.sinks.outputs import JobOutput, Table
+from stowline.sinks.state import WrittenKeys
 from stowline.sources.tables import STORE_EVENTS, Store
 from stowline.sources.targets import Targets
 from stowline.workspace import in_background, materialize
@@ -83,13 +84,14 @@ def with_writes(store: Store, output: JobOutput) -> Store:
     return replace(store, events=_with_written_events(store.events, output), blobs=blobs)
 
 
-class StoreSnapshot:
+class StoreView:
     """The store as a writing job finds it: its log and what the job's earlier runs have added."""
 
     def __init__(self, events: DataFrame, targets: Targets, output: JobOutput) -> None:
         self.targets = targets
         self.output = output
         self.events = _with_written_events(events, output)
+        self.written_objects = WrittenKeys(output, [CATALOG], "oid string, target string")
         self._index = in_background(
             output.spark, lambda: FolderIndex(live_folders(self.events), targets.namespaces)
         )
@@ -109,6 +111,5 @@ class StoreSnapshot:
 
     def folder_events(self, planned: DataFrame) -> DataFrame:
         """One create event for each planned folder that is missing even now."""
-        written = self.output.read(CATALOG).where("isdir").select("target", "oid")
-        missing = planned.where("created").join(written, ["target", "oid"], "left_anti")
+        missing = self.written_objects.exclude(planned.where("created"))
         return as_events(with_banner(missing), is_file=False)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
@@ -21,15 +21,16 @@ _BYTES_PER_BATCH = 32 * 1024**2
 # A range becomes one value of one row, and Spark cannot hold rows of 2 GiB.
 MAX_RANGE_BYTES = 1024**3
 
-_RANGE = ("location", "range_start", "range_length")
+_RANGE = ("location", "range_start", "range_length", "expected_size")
 
 
 def _with_content(tree: FileTree, ranges: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     contents: list[bytes | None] = []
     buffered = 0
     wanted = zip(*(ranges[name].to_pylist() for name in _RANGE), strict=True)
-    for done, (location, start, length) in enumerate(wanted, start=1):
-        contents.append(b"" if start == NO_RANGE else tree.read_range(location, start, length))
+    for done, (location, start, length, size) in enumerate(wanted, start=1):
+        is_terminator = start == NO_RANGE
+        contents.append(b"" if is_terminator else tree.read_range(location, start, length, size))
         buffered += max(length, 0)
         if buffered >= _BYTES_PER_BATCH or done == ranges.num_rows:
             rows = ranges.slice(done - len(contents), len(contents))
@@ -37,12 +38,12 @@ def _with_content(tree: FileTree, ranges: pa.RecordBatch) -> Iterator[pa.RecordB
             contents, buffered = [], 0
 
 
-def read_ranges(plan: DataFrame, root: str) -> DataFrame:
+def read_ranges(plan: DataFrame, root: str, expected_size: Column | None = None) -> DataFrame:
     """Add ``content`` to planned ranges (``location``, ``range_start``, ``range_length``).
 
     Only the bytes of a range are read, and nothing for a terminator. A file that is shorter than
-    planned gives fewer bytes, and one that is gone gives null. The plan is spread over tasks by
-    the bytes it stands for, so the pieces of one large file are read in parallel.
+    planned gives fewer bytes. One that is gone, or not of its ``expected_size``, gives null. The
+    plan is spread over tasks by its bytes, so the pieces of one large file are read in parallel.
     """
     spark = plan.sparkSession
     url = Folder(spark, root).url
@@ -57,8 +58,10 @@ def read_ranges(plan: DataFrame, root: str) -> DataFrame:
         for ranges in batches:
             yield from _with_content(tree, ranges)
 
-    schema = StructType([*plan.schema, StructField("content", BinaryType())])
-    return plan.repartition(tasks, "location", "range_start").mapInArrow(fetch, schema)
+    checked = plan.withColumn("expected_size", F.lit(expected_size).cast("bigint"))
+    schema = StructType([*checked.schema, StructField("content", BinaryType())])
+    spread = checked.repartition(tasks, "location", "range_start")
+    return spread.mapInArrow(fetch, schema).drop("expected_size")
 
 
 def read_files(files: DataFrame, root: str) -> DataFrame:

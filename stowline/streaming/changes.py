@@ -51,7 +51,8 @@ class ChangeFeed(StreamJob):
             .where(~in_time)
             .withColumn("late_event", F.col("event_id"))
         )
-        return accepted.union(late).dropDuplicates(["oid", "time_ns", "late_event", "arrived_at"])
+        identity = ["oid", "time_ns", "late_event", "arrived_at"]
+        return accepted.unionByName(late).dropDuplicates(identity)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         table = F.when(F.isnull("late_event"), CHANGES.name).otherwise(LATE_CHANGES.name)
@@ -92,7 +93,7 @@ class FolderTotals(StreamJob):
         shifts = F.array(_contribution(now, 1), _contribution(F.col("previous"), -1))
         deltas = changed.select(F.inline(F.array_compact(shifts)))
         totals = (
-            deltas.union(self._totals.current(deltas).drop("batch"))
+            deltas.unionByName(self._totals.current(deltas).drop("batch"))
             .groupBy("parentoid")
             .agg(F.sum("files").alias("files"), F.sum("total_bytes").alias("total_bytes"))
         )

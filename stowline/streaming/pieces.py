@@ -19,20 +19,20 @@ from stowline.operators.staging import (
 )
 from stowline.plans.pieces import join_sets, with_join_status
 from stowline.sinks.outputs import Batch, Table
-from stowline.sinks.state import StateTable
+from stowline.sinks.state import StateTable, WrittenKeys
 from stowline.streaming.job import StreamJob
 from stowline.workspace import materialize
 
-_PIECE = """base_dir string, path string, filename string, entry_id bigint, arrived_at timestamp,
-    totalparts int, damaged boolean"""
+_SET = "base_dir string, path string"
+_PIECE = f"""{_SET}, filename string, entry_id bigint, arrived_at timestamp, totalparts int,
+    damaged boolean"""
 _PIECE_COLUMNS = (*FILE_KEY, "entry_id", "arrived_at", "totalparts", "damaged")
-_VERDICT = "base_dir string, path string, deadline timestamp, status string, present bigint"
+_VERDICT = f"{_SET}, deadline timestamp, status string, present bigint"
 
 WAITING_PIECES = Table("waiting_pieces", f"{_PIECE}, content binary")
 JOINED = Table(
     "joined",
-    """base_dir string, path string, pieces bigint, size bigint, sha256 string,
-    completed_at timestamp, location string""",
+    f"{_SET}, pieces bigint, size bigint, sha256 string, completed_at timestamp, location string",
 )
 OPEN_PIECES = Table("open_pieces", _PIECE)
 ALERTS = Table("alerts", _VERDICT)
@@ -47,12 +47,14 @@ class PieceJoiner(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self._waiting = StateTable(self.output, WAITING_PIECES, self._of_unjoined_sets)
+        self._joined = WrittenKeys(self.output, [JOINED], _SET)
+        self._waiting = StateTable(self.output, WAITING_PIECES, self._joined.exclude)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
+        self._joined.snapshot_if_due(batch)
         waiting = self._waiting.rows().drop("batch")
         arrived = first_deliveries(piece_deliveries(rows)).select(*_PIECE_COLUMNS, "content")
-        unseen = self._of_unjoined_sets(arrived.join(waiting, FILE_KEY, "left_anti"))
+        unseen = self._joined.exclude(arrived.join(waiting, FILE_KEY, "left_anti"))
         new = self._waiting.write(batch, unseen)
 
         touched = waiting.join(new.select(*SET_KEY).distinct(), SET_KEY, "left_semi")
@@ -64,9 +66,6 @@ class PieceJoiner(StreamJob):
         """One row per joined file, with the ``batch`` that holds it."""
         return self.output.read(JOINED)
 
-    def _of_unjoined_sets(self, pieces: DataFrame) -> DataFrame:
-        return pieces.join(self.output.read(JOINED), SET_KEY, "left_anti")
-
 
 class StallWatch(StreamJob):
     """Raises one alert for each set that is not complete some time after its first piece.
@@ -78,15 +77,16 @@ class StallWatch(StreamJob):
     def __init__(self, spark: SparkSession, output: str, patience: timedelta = timedelta(hours=1)):
         super().__init__(spark, output)
         self._patience = patience
+        self._judged = WrittenKeys(self.output, [ALERTS, IN_TIME], _SET)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        judged = self.output.read(ALERTS).union(self.output.read(IN_TIME))
+        self._judged.snapshot_if_due(batch)
         arrived = piece_deliveries(rows).select(*_PIECE_COLUMNS)
         known = first_deliveries(arrived.unionByName(self.output.read_last(OPEN_PIECES)))
         deadline = F.min("arrived_at").over(Window.partitionBy(*SET_KEY)) + self._patience
         now = rows.select(F.max("arrived_at")).scalar()
         pieces = materialize(
-            known.join(judged, SET_KEY, "left_anti")
+            self._judged.exclude(known)
             .withColumn("deadline", deadline)
             .where(F.col("arrived_at") <= F.col("deadline"))
             .withColumn("due", F.col("deadline") < now),

@@ -73,7 +73,7 @@ class Throughput(StreamJob):
         hours = (
             self._hours.current(added)
             .select(*added.columns)
-            .union(added)
+            .unionByName(added)
             .groupBy(*_HOUR_KEY)
             .agg(*sums, F.max("slowest_ms").alias("slowest_ms"))
             .withColumn("failure_rate", F.col("failures") / F.col("attempts"))
@@ -150,7 +150,7 @@ class DeliveryDeadline(StreamJob):
 
     def result(self) -> DataFrame:
         """Every verdict written."""
-        return self.output.read(VERDICTS).union(self._closing.read(VERDICTS)).drop("batch")
+        return self.output.read(VERDICTS).unionByName(self._closing.read(VERDICTS)).drop("batch")
 
     def _verdicts(self, known: DataFrame, settled: Column) -> DataFrame:
         listings = known.where(F.isnull("attempt_id") & settled).select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stowline.plans.upload import REQUESTS, Uploader, UploadSettings, lacking
 from stowline.sinks.outputs import Batch, Table
 from stowline.sinks.routing import AUDIT
+from stowline.sinks.state import WrittenKeys
 from stowline.sinks.store import CATALOG
 from stowline.sources.tables import Store
 from stowline.sources.uploads import from_fetched_files
@@ -17,7 +18,6 @@ _WRITES = Table(
     REQUESTS.name,
     "source_id bigint, listed_at timestamp, oid string, store_path string, bytes bigint",
 )
-_REFUSALS = Table(AUDIT.name, "source_id bigint")
 
 
 class ContinuousUpload(StreamJob):
@@ -30,12 +30,13 @@ class ContinuousUpload(StreamJob):
     def __init__(self, store: Store, settings: UploadSettings) -> None:
         super().__init__(store.spark, settings.output)
         self._uploader = Uploader(store, settings)
+        self._handled = WrittenKeys(self.output, [REQUESTS, AUDIT], "source_id bigint")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
+        self._handled.snapshot_if_due(batch)
+        self._uploader.view.written_objects.snapshot_if_due(batch)
         source = from_fetched_files(rows)
-        stored = self.output.read(_WRITES).select("source_id")
-        handled = stored.union(self.output.read(_REFUSALS).select("source_id"))
-        new_files = source.files.join(handled, "source_id", "left_anti")
+        new_files = self._handled.exclude(source.files)
         too_large = self._uploader.settings.splitting.refusal(F.col("content_length"))
         refusal = F.coalesce(lacking(), too_large)
         self._uploader.write(batch, self._uploader.address(new_files), refusal, source.fetch)

@@ -63,7 +63,8 @@ def test_large_content_is_written_in_row_groups_that_a_reader_can_hold(spark, ou
 
 def test_upserts_write_only_changes_and_readers_start_at_the_last_snapshot(spark, output):
     written = JobOutput(spark, output)
-    table = KeyedTable(written, PAIRS, ["key"], snapshot_every=3)
+    table = KeyedTable(written, PAIRS, ["key"])
+    table.snapshot_every = 3
     for number, key in enumerate("abacc"):
         with written.batch() as batch:
             table.write(batch, frame(spark, PAIRS.schema, [(key, number)]))

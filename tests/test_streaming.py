@@ -12,6 +12,7 @@ from stowline.operators.events import file_changes
 from stowline.plans.upload import UploadSettings
 from stowline.queries.sql import expected_sql
 from stowline.sinks.routing import AUDIT, QUARANTINE
+from stowline.sinks.state import StateTable
 from stowline.sinks.store import CATALOG
 from stowline.sources.tables import STAGED_FILES
 from stowline.streaming.changes import LATE_CHANGES, ChangeFeed, FolderTotals
@@ -32,6 +33,11 @@ IN_ORDER = {
 }
 
 
+@pytest.fixture(autouse=True)
+def frequent_snapshots(monkeypatch):
+    monkeypatch.setattr(StateTable, "snapshot_every", 1)
+
+
 def forget_last_commit(output):
     """Leave a checkpoint as a crash would, between writing a micro-batch and recording that."""
     commits = Path(output, "_checkpoint", "commits")

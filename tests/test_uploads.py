@@ -146,14 +146,15 @@ def test_files_get_their_own_policy_and_new_folders_that_of_the_target(spark, ou
 
 def test_a_file_that_changes_after_listing_is_refused_whole(spark, tmp_path, output):
     root = tmp_path / "share"
-    write_tree(root, {"cut": b"0123456789", "gone": b"0", "kept": b"01"})
+    write_tree(root, {"cut": b"0123456789", "gone": b"0", "grown": b"0", "kept": b"01"})
     source = from_directory(spark, str(root), "cn=ann")
     (root / "cut").write_bytes(b"01234")
     (root / "gone").unlink()
+    (root / "grown").write_bytes(b"01")
 
     store = store_of(spark, HOME)
     result = upload_files(store, source, UploadSettings(["local"], output, Splitting("4B")))
-    outcomes = [("cut", "changed"), ("gone", "changed"), ("kept", "uploaded")]
+    outcomes = [(name, "changed") for name in ("cut", "gone", "grown")] + [("kept", "uploaded")]
     assert tuples(result, "filename", "outcome") == outcomes
     assert tuples(JobOutput(spark, output).read(CATALOG), "name") == [("kept",)]
 
