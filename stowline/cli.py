@@ -29,7 +29,7 @@ from stowline.sinks.reports import REPORTS
 from stowline.sinks.store import CATALOG, with_writes
 from stowline.sources import uploads
 from stowline.sources.tables import Store, Tables
-from stowline.sources.targets import Targets
+from stowline.targets import Targets
 from stowline.workspace import scratch_scope
 
 

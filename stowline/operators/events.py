@@ -15,6 +15,7 @@ from stowline.functions.sizes import byte_count
 from stowline.functions.text import same_digest
 from stowline.functions.times import nanos_timestamp, tstamp_nanos, utc_day
 from stowline.operators.skew import first_per_key, with_neighbours
+from stowline.workspace import materialize
 
 LIVE_ACTIONS = ("C", "U")
 
@@ -69,6 +70,15 @@ def written_until(events: DataFrame, time_ns: int) -> DataFrame:
     return events.where(tstamp_nanos(F.col("tstamp")) <= time_ns)
 
 
+def histories(events: DataFrame, condition: Column) -> DataFrame:
+    """All events of the objects for which the condition ever held.
+
+    Their ids are written first, so that Spark sees how few they are and need not shuffle the log.
+    """
+    once_matching = materialize(events.where(condition).select("oid").distinct(), "objects")
+    return events.join(once_matching, "oid", "left_semi")
+
+
 def newest_per_object(timed_events: DataFrame) -> DataFrame:
     """Of events that have ``time_ns``, the one of each object that outranks the others."""
     return first_per_key(timed_events, ["oid"], [F.desc("time_ns"), F.desc("event_id")])

@@ -24,7 +24,7 @@ from stowline.functions.paths import (
 from stowline.functions.text import non_empty
 from stowline.operators.skew import first_per_key, lookup
 from stowline.operators.tree import ancestry, folders_below, names_below
-from stowline.sources.targets import Targets
+from stowline.targets import Targets
 
 # What the flow must be allowed to do in a folder to upload through it: create and read.
 UPLOAD_RIGHTS = ("C", "R")

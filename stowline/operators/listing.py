@@ -12,7 +12,7 @@ from stowline.errors import SettingsError
 from stowline.functions import jsontext
 from stowline.functions.paths import folder_path, without_trailing_slash
 from stowline.functions.times import NANOS_PER_SECOND
-from stowline.operators.events import live_files, live_folders, live_objects
+from stowline.operators.events import histories, live_files, live_folders, live_objects
 from stowline.operators.policies import with_owners
 from stowline.operators.skew import top_per_key
 from stowline.operators.tree import ancestry, files_in, folders_below
@@ -81,9 +81,7 @@ def find_directory(events: DataFrame, directory: Directory) -> str | None:
     names = [name for name in directory.path.split("/") if name not in ("", ".")]
     if not names:
         return start
-    # Only objects that ever had one of the names can be on the way.
-    once_named = events.where(F.col("name").isin(names)).select("oid").distinct()
-    folders = live_folders(events.join(once_named, "oid", "left_semi"))
+    folders = live_folders(histories(events, F.col("name").isin(names)))
     folders = materialize(folders.select("parentoid", "name", "time_ns", "oid"), "directory")
     for name in names:
         children = folders.where((F.col("parentoid") == start) & (F.col("name") == name))
@@ -105,15 +103,15 @@ def list_directory(
 ) -> DataFrame:
     """The ``matching_files`` in a directory, with their ``relative_path`` and ``depth``."""
     folder = find_directory(events, directory)
-    files = matching_files(events, file_filter, since_ns)
     if folder is None or not directory.recursive:
-        place = {"relative_path": F.lit("/"), "depth": F.lit(0).cast("bigint")}
-        return files.where(F.col("parentoid") == folder).withColumns(place)
+        inside = F.col("parentoid") == folder
+        files = matching_files(histories(events, inside), file_filter, since_ns).where(inside)
+        return files.withColumns({"relative_path": F.lit("/"), "depth": F.lit(0).cast("bigint")})
     traced = ancestry(live_folders(events).select("oid", "parentoid", "name"))
     entered = folders_below(traced, [folder])
     if directory.path_pattern is not None:
         entered = entered.where(_passes_all_the_way(directory.path_pattern))
-    return files_in(entered, files).drop("start")
+    return files_in(entered, matching_files(events, file_filter, since_ns)).drop("start")
 
 
 def page_after(events: DataFrame, cursor: str, page_size: int) -> DataFrame:

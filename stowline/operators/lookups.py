@@ -12,7 +12,7 @@ from stowline.operators.events import is_folder
 from stowline.operators.folders import FolderIndex, base_names, oldest_of_name, users_at_targets
 from stowline.operators.skew import first_per_key, lookup
 from stowline.operators.tree import ancestry, files_in, folders_below_each
-from stowline.sources.targets import Targets
+from stowline.targets import Targets
 from stowline.workspace import materialize
 
 

@@ -15,7 +15,7 @@ from stowline.sinks.outputs import JobOutput, Table
 from stowline.sinks.routing import QUARANTINE, route
 from stowline.sinks.store import CATALOG, StoreView
 from stowline.sources.tables import Store
-from stowline.sources.targets import Targets
+from stowline.targets import Targets
 from stowline.workspace import materialize
 
 FILE_FOLDERS = Table("file_folders")

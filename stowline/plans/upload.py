@@ -38,8 +38,8 @@ from stowline.sinks.reports import REPORTS, report_lines, reported_file
 from stowline.sinks.routing import AUDIT
 from stowline.sinks.store import CATALOG, CONTENT, StoreView, as_events
 from stowline.sources.tables import Store
-from stowline.sources.targets import Targets
 from stowline.sources.uploads import Fetch, UploadSource
+from stowline.targets import Targets
 from stowline.workspace import in_background, materialize
 
 REQUESTS = Table("requests")

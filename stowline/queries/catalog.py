@@ -15,7 +15,7 @@ from stowline.plans.requests import take_in_listings
 from stowline.queries.deployment import BOTH, LOCAL, REMOTE, new_output
 from stowline.sinks.outputs import JobOutput
 from stowline.sources.tables import Tables
-from stowline.sources.targets import Targets
+from stowline.targets import Targets
 
 FIRST_LOAD_UNTIL = datetime(2024, 3, 15, tzinfo=UTC)
 

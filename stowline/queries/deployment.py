@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stowline.operators.ranges import Splitting
 from stowline.plans.incremental import Run
 from stowline.sources.tables import Tables
-from stowline.sources.targets import Targets
+from stowline.targets import Targets
 from stowline.workspace import scratch_folder
 
 LOCAL = "local"

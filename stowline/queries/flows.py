@@ -27,8 +27,8 @@ from stowline.queries.deployment import (
     new_output,
 )
 from stowline.sources.tables import Tables
-from stowline.sources.targets import check_settings
 from stowline.sources.uploads import from_buckets, from_fetched_files
+from stowline.targets import check_settings
 
 
 def _upload_origin(tables: Tables, origin: str, targets: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from stowline.operators.events import live_files, live_folders, live_objects
 from stowline.plans.folders import create_folders, look_up_files
 from stowline.queries.deployment import BOTH, LOCAL, distinct_files, local_namespace, new_output
 from stowline.sources.tables import Tables
-from stowline.sources.targets import Targets
+from stowline.targets import Targets
 
 
 def _destinations(tables: Tables, targets: Targets, *columns: str) -> DataFrame:

@@ -14,7 +14,7 @@ from stowline.operators.listing import EVERY_FILE, Directory, FileFilter
 from stowline.plans.incremental import IncrementalListing, Run, count_candidates
 from stowline.queries.deployment import LOCAL, WEEKLY_RUNS, local_namespace, new_output
 from stowline.sources.tables import Tables
-from stowline.sources.targets import Targets
+from stowline.targets import Targets
 
 INBOX = "/intake@ops.example/imports/current/inbox/"
 ENDS_IN_A_LETTER = "[a-z]/$"

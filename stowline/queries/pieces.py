@@ -10,7 +10,7 @@ from stowline.operators.ranges import Splitting
 from stowline.plans import pieces
 from stowline.queries.deployment import SMALL_PIECES, new_output
 from stowline.sources.tables import Tables
-from stowline.sources.targets import read_sizes
+from stowline.targets import read_sizes
 
 TEMPORARY_ROOT = "/srv/flow/temp"
 

@@ -13,7 +13,7 @@ from stowline.plans import requests
 from stowline.plans.catalog import flatten_policies
 from stowline.queries.deployment import LOCAL, distinct_files, new_output
 from stowline.sources.tables import Tables
-from stowline.sources.targets import Targets
+from stowline.targets import Targets
 
 POLICY_SERVICE_URL = " https://policy.example/v1 "
 

@@ -15,7 +15,6 @@ REQUIRED_SQL_SETTINGS = {
 }
 
 SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Spark describes the plan anew after every adaptive stage, with or without a web page.
     "spark.sql.ui.explainMode": "simple",

@@ -19,7 +19,7 @@ from stowline.operators.write_requests import with_banner
 from stowline.sinks.outputs import JobOutput, Table
 from stowline.sinks.state import WrittenKeys
 from stowline.sources.tables import STORE_EVENTS, Store
-from stowline.sources.targets import Targets
+from stowline.targets import Targets
 from stowline.workspace import in_background, materialize
 
 CATALOG = Table("catalog", f"{STORE_EVENTS}, target string", partition_by=("target",))

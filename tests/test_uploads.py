@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -15,6 +16,8 @@ from stowline.operators.ranges import Splitting
 from stowline.plans.folders import FILE_FOLDERS, create_folders
 from stowline.plans.sync import sync_files
 from stowline.plans.upload import UploadSettings, upload_files, upload_with_own_policies
+from stowline.queries.flows import upload_static_permissions
+from stowline.queries.sql import with_definitions
 from stowline.sinks.outputs import JobOutput
 from stowline.sinks.reports import REPORTS
 from stowline.sinks.routing import AUDIT, QUARANTINE
@@ -32,7 +35,7 @@ from tests.builders import (
     store_of,
     write_tree,
 )
-from tests.support import frame, tuples
+from tests.support import frame, run_sql, tuples
 
 HOME = [folder_event("home", ROOT, "ann"), folder_event("in", "home", "in")]
 
@@ -81,6 +84,18 @@ def test_uploaded_files_can_be_listed_and_fetched_on_each_target(spark, output):
     }
 
 
+def test_files_share_a_new_parent_exactly_if_they_share_their_folder_names(spark, awkward_dir):
+    places = run_sql(with_definitions("FROM local_destinations"), awkward_dir).to_pylist()
+    names = {place["id"]: tuple(place["folder_names"]) for place in places}
+    uploaded = upload_static_permissions(spark, awkward_dir).where("outcome = 'uploaded'").collect()
+    assert all(row.existing_parentoid in (None, row.parentoid) for row in uploaded)
+
+    new = {(names[row.file_id], row.parentoid) for row in uploaded if not row.existing_parentoid}
+    folders, ids = map(set, zip(*new, strict=True))
+    assert len(folders) == len(ids) == len(new)
+    assert all(re.fullmatch("[a-zA-Z0-9]{16}", oid) for oid in ids)
+
+
 def test_invalid_settings_stop_an_upload_before_it_writes(spark, output):
     store = store_of(spark, targets=[LOCAL | {"security": '{"label": "x"}', "custom": "{"}])
     source = from_fetched_files(source_files(spark, {"filename": "a"}))

@@ -129,6 +129,8 @@ def test_reports_are_plain_csv_that_later_runs_add_to(spark, output):
     ]
     written = JobOutput(spark, output)
     assert tuples(written.read(QUARANTINE), "uuid") == [("u2",)]
+    just_now = "logdate between now() - interval 10 minutes and now()"
+    assert written.read(REPORTS).where(just_now).count() == 3
     work = reporting.requeue_failures(written.read(REPORTS), f"{output}-next")
     assert tuples(work, "file", "failures") == [(f"/a/b/{name}", 1)]
 
