@@ -3,6 +3,11 @@
 A policy can tell users apart only by the traits that it tests. Users who have the same ones form
 an *audience* and get the same rights. Every user is in exactly one audience of each policy, so
 the audiences state the whole access matrix in a size that grows with the objects alone.
+
+Audiences are found in *steps*. Everyone starts in the audience without traits. A policy's tests
+are then applied from the most common trait to the rarest, and each moves its holders on to the
+audience that has one trait more. A step depends only on the tests so far, so all policies that
+begin alike share it: a trait that half of all users hold is visited once, not once per policy.
 """
 
 from __future__ import annotations
@@ -19,13 +24,19 @@ from stowline.workspace import materialize
 
 def _policy_rules(objects: DataFrame) -> DataFrame:
     rules = rights.rules_of(F.col("nodes")).alias("rules")
-    return materialize(distinct_policies(objects).select("policy_hash", rules), "rules")
+    written = materialize(distinct_policies(objects).select("policy_hash", rules), "rules")
+    # Rules compress so well that the size of their files would wrongly allow a broadcast.
+    return written.hint("merge")
 
 
 def _user_traits(users: DataFrame) -> DataFrame:
     return users.select("user_dn", rights.traits_of(F.col("profile")).alias("held"))
 
 
+def _granted(traits: Column) -> Column:
+    return rights.granted(F.col("rules"), traits).alias("rights")
+
+
 def _steps(policies: DataFrame, holders: DataFrame) -> DataFrame:
     """Each policy's tests from the most common ``trait`` to the rarest, with those ``so_far``."""
     tested = F.explode(rights.tested_traits(F.col("rules"))).alias("trait")
@@ -45,51 +56,80 @@ def _members(traits: Column, users: Column, user_dn: Column | None = None) -> Co
     return F.struct(traits.alias("traits"), users.alias("users"), lone_user.alias("user_dn"))
 
 
-def _audiences(policies: DataFrame, users: DataFrame) -> DataFrame:
-    """Each policy's audiences: their ``traits``, how many ``users``, and a lone ``user_dn``.
-
-    Everyone starts in the audience without traits. Each step of a policy then moves the holders of
-    its trait on to the audience that has one trait more. A step depends only on the tests so far,
-    so all policies that begin alike share it: a trait that half of all users hold is visited once,
-    not once per policy that tests it.
-    """
-    holders = _user_traits(users).withColumn("trait", F.explode("held"))
-    steps = materialize(_steps(policies, holders), "steps")
-    moves = (
-        lookup(holders, steps.select("trait", "so_far").distinct(), "trait", "inner")
-        .groupBy("so_far", F.array_intersect("so_far", "held").alias("traits"))
-        .agg(F.count("*").alias("movers"), F.min("user_dn").alias("user_dn"))
-    )
-    traits, movers = F.col("traits"), F.col("movers")
-    arrival = _members(traits, movers, F.when(movers == 1, F.col("user_dn")))
-    departure = _members(all_but_last(traits), -movers)
-    everyone = _members(rights.no_traits(), users.select(F.count("*")).scalar())
-    return (
-        lookup(steps, moves, "so_far", "inner")
-        .select("policy_hash", F.explode(F.array(arrival, departure)).alias("change"))
-        .union(policies.select("policy_hash", everyone))
-        .groupBy("policy_hash", "change.traits")
-        .agg(F.sum("change.users").alias("users"), F.max("change.user_dn").alias("user_dn"))
-        .where(F.col("users") > 0)
-    )
-
-
-def effective_access(objects: DataFrame, users: DataFrame) -> DataFrame:
-    """One row per object (``oid``) and audience, with the audience's ``rights``.
-
-    ``traits`` lists those of the policy's tests that the audience passes; it fails all others.
-    ``users`` counts its members, and ``user_dn`` names the member where the traits fit only one.
-    """
-    objects = materialize(objects.select("oid", "objectpolicy"), "objects")
-    policies = _policy_rules(objects)
-    granted = rights.granted(F.col("rules"), F.col("traits")).alias("rights")
-    verdicts = (
-        _audiences(policies, users)
-        .join(policies, "policy_hash")
-        .select("policy_hash", F.sort_array("traits").alias("traits"), "users", "user_dn", granted)
-    )
-    keyed = objects.select("oid", policy_hash())
-    return lookup(keyed, verdicts, "policy_hash", "inner").drop("policy_hash")
+class AccessMatrix:
+    """The rights of all users on some objects (``oid``, ``objectpolicy``), from either side."""
+
+    def __init__(self, objects: DataFrame, users: DataFrame) -> None:
+        self._users = users
+        self._objects = materialize(objects.select("oid", "objectpolicy", policy_hash()), "objects")
+        self._policies = _policy_rules(self._objects)
+        holders = _user_traits(users).withColumn("trait", F.explode("held"))
+        self._steps = materialize(_steps(self._policies, holders), "steps")
+        shared_steps = self._steps.select("trait", "so_far").distinct()
+        # Each user at each step that moves them, with the traits of the audience they move to.
+        self._moves = lookup(holders, shared_steps, "trait", "inner").select(
+            "user_dn", "so_far", F.array_intersect("so_far", "held").alias("traits")
+        )
+
+    def by_object(self) -> DataFrame:
+        """One row per object and audience, with the audience's ``rights``.
+
+        ``traits`` lists those of the policy's tests that the audience passes; it fails the others.
+        ``users`` counts its members, and ``user_dn`` names the member if the traits fit only one.
+        """
+        verdicts = self._audiences().join(self._policies, "policy_hash").select(
+            "policy_hash",
+            F.sort_array("traits").alias("traits"),
+            "users",
+            "user_dn",
+            _granted(F.col("traits")),
+        )
+        keyed = self._objects.select("oid", "policy_hash")
+        return lookup(keyed, verdicts, "policy_hash", "inner").drop("policy_hash")
+
+    def by_user(self) -> DataFrame:
+        """For each user and combination of ``rights``, on how many ``objects`` they have it."""
+        counts = self._objects.groupBy("policy_hash").agg(F.count("*").alias("objects"))
+        policies = self._policies.join(counts, "policy_hash")
+        traits, objects = F.col("traits"), F.col("objects")
+        total = F.sum("objects").alias("objects")
+
+        # What a user without traits may do. Six rights have at most 64 combinations.
+        baseline = policies.groupBy(_granted(rights.no_traits())).agg(total)
+        as_list = baseline.select(F.collect_list(F.struct("rights", "objects"))).scalar()
+        at_start = self._users.withColumn("start", as_list).select("user_dn", F.inline("start"))
+
+        gained = F.struct(_granted(traits), objects)
+        lost = F.struct(_granted(all_but_last(traits)), (-objects).alias("objects"))
+        shifts = (
+            self._policy_moves()
+            .join(policies, "policy_hash")
+            .select("so_far", "traits", F.inline(F.array(gained, lost)))
+            .groupBy("so_far", "traits", "rights")
+            .agg(total)
+        )
+        moved = lookup(self._moves, shifts, ["so_far", "traits"], "inner").select(*at_start.columns)
+        return at_start.union(moved).groupBy("user_dn", "rights").agg(total).where(objects > 0)
+
+    def _policy_moves(self) -> DataFrame:
+        together = self._moves.groupBy("so_far", "traits").agg(
+            F.count("*").alias("movers"), F.min("user_dn").alias("user_dn")
+        )
+        return lookup(self._steps, together, "so_far", "inner")
+
+    def _audiences(self) -> DataFrame:
+        traits, movers = F.col("traits"), F.col("movers")
+        arrival = _members(traits, movers, F.when(movers == 1, F.col("user_dn")))
+        departure = _members(all_but_last(traits), -movers)
+        everyone = _members(rights.no_traits(), self._users.select(F.count("*")).scalar())
+        return (
+            self._policy_moves()
+            .select("policy_hash", F.explode(F.array(arrival, departure)).alias("change"))
+            .union(self._policies.select("policy_hash", everyone))
+            .groupBy("policy_hash", "change.traits")
+            .agg(F.sum("change.users").alias("users"), F.max("change.user_dn").alias("user_dn"))
+            .where(F.col("users") > 0)
+        )
 
 
 def with_rights(questions: DataFrame, users: DataFrame) -> DataFrame:
@@ -100,13 +140,12 @@ def with_rights(questions: DataFrame, users: DataFrame) -> DataFrame:
     """
     asked = materialize(questions.select("*", policy_hash()), "questions")
     pair = ["policy_hash", "user_dn"]
-    held = F.coalesce("held", rights.no_traits())
     answers = (
         asked.select(*pair)
         .distinct()
         .join(_policy_rules(asked), "policy_hash")
         .join(_user_traits(users), "user_dn", "left")
-        .select(*pair, rights.granted(F.col("rules"), held).alias("rights"))
+        .select(*pair, _granted(F.coalesce("held", rights.no_traits())))
     )
     return lookup(asked, answers, pair).select(*questions.columns, "rights").fillna("", ["rights"])
 

@@ -71,7 +71,7 @@ def plan_ranges(files: DataFrame, length: Column, piece_bytes: int) -> DataFrame
     is_terminator = piece == total
     start = F.greatest(piece - 1, F.lit(0)) * piece_bytes
     numbers = F.when(total.isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(1), total))
-    rest_or_piece = F.least(length - start, F.lit(piece_bytes))
+    rest_or_piece = F.when(length - start > piece_bytes, piece_bytes).otherwise(length - start)
     with_terminator = F.when(length > piece_bytes, piece_count(length, piece_bytes) + 1)
     return (
         files.withColumn("total_pieces", with_terminator)
@@ -107,5 +107,5 @@ def cut_ranges(plan: DataFrame, contents: DataFrame, key: str) -> DataFrame:
     fields = [name for name in plan.columns if name != key]
     wanted = plan.groupBy(key).agg(F.collect_list(F.struct(*fields)).alias("ranges"))
     files = contents.select(key, "content").dropDuplicates([key]).join(wanted, key, "left_semi")
-    pieces = files.join(wanted, key).select(key, F.inline("ranges"), "content")
+    pieces = files.join(wanted.hint("merge"), key).select(key, F.inline("ranges"), "content")
     return pieces.withColumn("content", _bytes_of_range())

@@ -163,7 +163,8 @@ class Uploader:
         # A file that is sent as listed declares its listed size. Cutting measures the bytes.
         as_listed = self.settings.splitting == NO_SPLITTING
         size = F.coalesce("listed_size", F.lit(0)) if as_listed else F.col("bytes")
-        described = objects.join(content, ["target", "oid"])
+        # Spark estimates the pieces by the number of their files, and would broadcast too many.
+        described = objects.hint("merge").join(content, ["target", "oid"])
         placed = self.view.index.resolve(described, names, "existing_parentoid").withColumns(
             {
                 "parentoid": F.coalesce(

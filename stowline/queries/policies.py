@@ -119,10 +119,16 @@ def evaluate_effective_access(spark: SparkSession, data_dir: str) -> DataFrame:
     user's profile passes. ``user_dn`` names the user where only one can pass them.
     """
     tables = Tables(spark, data_dir)
-    rights = access.effective_access(live_objects(tables.store_events), tables.store_users)
+    rights = access.AccessMatrix(live_objects(tables.store_events), tables.store_users).by_object()
     return rights.select("oid", F.to_json("traits").alias("audience"), "user_dn", "users", "rights")
 
 
+def count_rights_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On how many live objects each user has each combination of rights."""
+    tables = Tables(spark, data_dir)
+    return access.AccessMatrix(live_objects(tables.store_events), tables.store_users).by_user()
+
+
 def check_uploader_rights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each source file's uploader may create in the last local folder on the file's way."""
     tables = Tables(spark, data_dir)

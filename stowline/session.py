@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.ui.explainMode": "simple",
     # Content is written to a folder per target; a few open files spare sorting it by target.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Join by hashing wherever each partition of one side is this small, rather than sort content.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One flow generates more classes than Spark's default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression slows down the building of plans.

@@ -9,7 +9,7 @@ from functools import cache
 import pytest
 
 from stowline.functions import policy
-from stowline.operators.access import effective_access
+from stowline.operators.access import AccessMatrix
 from stowline.operators.conversion import with_converted_policies
 from stowline.operators.events import live_objects
 from stowline.operators.permissions import permission_document, with_permissions
@@ -17,6 +17,7 @@ from stowline.operators.policy_service import with_logged_policies
 from stowline.queries.policies import (
     check_uploader_rights,
     convert_acm_to_policy,
+    count_rights_by_user,
     evaluate_effective_access,
 )
 from stowline.queries.sql import expected_sql
@@ -199,6 +200,15 @@ def test_audiences_state_the_whole_access_matrix(request, spark, source):
             assert row.user_dn in (None, user)
 
 
+@pytest.mark.parametrize("source", ["sample", "awkward"])
+def test_counts_by_user_equal_those_of_all_pairs(request, spark, source):
+    tables = request.getfixturevalue(source)
+    truth = BruteForce(tables)
+    pairs = ((user, truth.rights(user, oid)) for user in truth.users for oid in truth.policies)
+    expected = sorted((*key, objects) for key, objects in Counter(pairs).items())
+    assert sorted(tuples(count_rights_by_user(spark, tables.folder))) == expected
+
+
 @pytest.mark.parametrize("source", ["sample", "awkward"])
 def test_uploaders_are_judged_by_the_last_folder_on_their_way(request, spark, source):
     tables = request.getfixturevalue(source)
@@ -216,5 +226,5 @@ def test_a_user_whom_a_policy_singles_out_is_named(spark):
     rule = text(call("if", ANN, ALL, call("if", call("true"), call("yield", "R"), call("false"))))
     objects = frame(spark, "oid string, objectpolicy string", [("o", rule)])
     profiles = [(name, [("email", [name])]) for name in ("ann", "bob", "cy")]
-    access = effective_access(objects, frame(spark, STORE_USERS, profiles))
+    access = AccessMatrix(objects, frame(spark, STORE_USERS, profiles)).by_object()
     assert tuples(access, "user_dn", "users", "rights") == [("ann", 1, "CRUDXP"), (None, 2, "R")]
