@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stowline.operators.skew import CUT_POINTS, draw_cuts, lookup, slice_at
+from stowline.operators.skew import CUT_POINTS, draw_cuts, lookup, slice_at, sorted_by_group
 from stowline.workspace import materialize, materialize_measured
 
 EMITTED_EVENT = "event_id bigint, parentoid string, oid string, time_ns bigint, position bigint"
@@ -100,7 +100,7 @@ def _keep_emitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _judge_slices(sliced: DataFrame) -> DataFrame:
-    in_order = sliced.repartition(*_SLICE).sortWithinPartitions(*_SLICE, *_ARRIVAL)
+    in_order = sorted_by_group(sliced, _SLICE, _ARRIVAL)
     return in_order.mapInArrow(_keep_emitted, f"slice int, {EMITTED_EVENT}")
 
 

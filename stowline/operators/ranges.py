@@ -97,15 +97,23 @@ def split_content(files: DataFrame, piece_bytes: int) -> DataFrame:
     return planned.withColumn("content", _bytes_of_range())
 
 
+def with_content(plan: DataFrame, contents: DataFrame, key: str) -> DataFrame:
+    """Add to each row of a plan the ``content`` of its key, from a table that may repeat rows.
+
+    Content crosses one shuffle, which serves both to drop the copies and to join. If the plan is
+    small, Spark moves the semi join before that shuffle, and unwanted content stays put.
+    """
+    wanted = contents.select(key, "content").dropDuplicates([key]).join(plan, key, "left_semi")
+    return wanted.join(plan.hint("merge"), key)
+
+
 def cut_ranges(plan: DataFrame, contents: DataFrame, key: str) -> DataFrame:
     """Add to each planned range its ``content``, cut from a table of whole files.
 
-    The plan is folded into one row per file first, at most ``MAX_PIECES`` ranges for each copy
-    that is wanted. A file's bytes thus cross one shuffle, which also drops its repeated rows.
-    If the plan is small, Spark moves the semi join before it and unwanted files stay put.
+    The plan is first folded into one row per file, at most ``MAX_PIECES`` ranges for each copy
+    that is wanted, so that a file is fetched once and not once per range.
     """
     fields = [name for name in plan.columns if name != key]
-    wanted = plan.groupBy(key).agg(F.collect_list(F.struct(*fields)).alias("ranges"))
-    files = contents.select(key, "content").dropDuplicates([key]).join(wanted, key, "left_semi")
-    pieces = files.join(wanted.hint("merge"), key).select(key, F.inline("ranges"), "content")
+    files = plan.groupBy(key).agg(F.collect_list(F.struct(*fields)).alias("ranges"))
+    pieces = with_content(files, contents, key).select(key, F.inline("ranges"), "content")
     return pieces.withColumn("content", _bytes_of_range())

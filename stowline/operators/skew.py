@@ -42,6 +42,15 @@ def lookup(
     return rows.join(grouped.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def sorted_by_group(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's rows in one partition, together and in order, for a task to stream through.
+
+    The shuffle is on a hash of the key. Spark would skip a shuffle on the key itself after a join
+    on that key, and could then still split the join's partitions, tearing a group apart.
+    """
+    return rows.repartition(F.xxhash64(*key)).sortWithinPartitions(*key, *order)
+
+
 def draw_cuts(rows: DataFrame, key: str, order: Sequence[str], count: int) -> DataFrame:
     """At most ``count`` places, ``cut``, at which to slice the keys' sequences.
 

@@ -9,7 +9,7 @@ from stowline.functions.identifiers import piece_number
 from stowline.functions.paths import all_but_last, folder_path, last_name, segments, slashed
 from stowline.functions.sizes import byte_count
 from stowline.operators.buckets import listed_versions
-from stowline.operators.ranges import Splitting, plan_ranges, split_content
+from stowline.operators.ranges import Splitting, plan_ranges, split_content, with_content
 from stowline.operators.staging import (
     SET_KEY,
     first_deliveries,
@@ -84,20 +84,22 @@ def split_files(
     return results.distribute(pieces, table, [PIECES, UNSPLIT, QUARANTINE]).where("piece > 0")
 
 
-def join_sets(sets: DataFrame, pieces: DataFrame, root: str) -> DataFrame:
+def join_sets(sets: DataFrame, deliveries: DataFrame, root: str) -> DataFrame:
     """Write complete sets as real files under ``root``, by base directory and path.
 
-    ``sets`` are rows of ``judge_sets``, and ``pieces`` their first deliveries with content.
+    ``sets`` are rows of ``judge_sets``, and ``deliveries`` rows of ``piece_deliveries``.
     """
     names = segments("path")
-    wanted_path = slashed(segments("base_dir"), names)
-    located = materialize(with_locations(sets, SET_KEY, wanted_path), "located")
-    chunks = (
-        pieces.select(*SET_KEY, "content", piece_number("filename").alias("position"))
+    located = with_locations(sets, SET_KEY, slashed(segments("base_dir"), names))
+    plan = materialize(
+        first_deliveries(deliveries)
+        .select(*SET_KEY, "entry_id", piece_number("filename").alias("position"))
         .join(located, SET_KEY)
-        .where(F.col("position") <= F.col("expected"))
+        .where(F.col("position") <= F.col("expected")),
+        "joining",
     )
-    return located.join(write_joined(chunks, root, SET_KEY), "location").select(
+    written = write_joined(with_content(plan, deliveries, "entry_id"), root)
+    return written.join(plan.where(F.col("position") == 1), "location").select(
         *SET_KEY,
         last_name(names).alias("filename"),
         folder_path(all_but_last(names)).alias("joined_path"),
@@ -127,7 +129,7 @@ def join_pieces(staged: DataFrame, output: str) -> DataFrame:
     complete = F.col("status") == "complete"
     unfinished = sets.where(~complete)
     joined, _, _ = results.append(
-        (JOINED, join_sets(sets.where(complete), first_deliveries(deliveries), results.files_path)),
+        (JOINED, join_sets(sets.where(complete), deliveries, results.files_path)),
         (QUARANTINE, unfinished),
         (HELD_PIECES, deliveries.drop("damaged").join(unfinished, SET_KEY, "left_semi")),
     )

@@ -9,6 +9,7 @@ from stowline.functions.attributes import attribute
 from stowline.functions.outcomes import first_that_applies
 from stowline.functions.paths import segments, slashed
 from stowline.functions.sizes import byte_count
+from stowline.operators.ranges import with_content
 from stowline.operators.skew import first_per_key
 from stowline.sinks.files import with_locations, write_files
 from stowline.sinks.outputs import JobOutput, Table
@@ -39,8 +40,7 @@ def _with_paths(records: DataFrame) -> DataFrame:
 
 def _write_and_read_back(winners: DataFrame, records: DataFrame, root: str) -> DataFrame:
     located = materialize(with_locations(winners, ["saved_path"], F.col("saved_path")), "located")
-    contents = records.select("uuid", "content").dropDuplicates(["uuid"])
-    written = write_files(contents.join(located, "uuid"), root)
+    written = write_files(with_content(located, records, "uuid"), root)
     return read_files(located.join(written, "location"), root).select(
         "uuid",
         F.lit("saved").alias("outcome"),

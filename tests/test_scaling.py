@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import Window
@@ -12,11 +13,21 @@ from pyspark.sql import functions as F
 
 from stowline.operators import high_water, skew
 from stowline.operators.events import live_files
+from stowline.plans.pieces import join_pieces
 from stowline.queries.registry import all_queries
 from stowline.session import sql_settings
-from tests.builders import at
+from stowline.sources.tables import STAGED_FILES
+from tests.builders import at, read_tree, sha256
 from tests.support import frame, tuples
 
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "50",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
 
 def final_plan(rows, capsys):
     rows.collect()
@@ -47,18 +58,27 @@ def test_content_is_not_shuffled_where_it_is_only_measured(spark, sample_dir, ca
 
 
 def test_a_lookup_splits_its_hot_key(spark, capsys):
-    small_cluster = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "50",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with sql_settings(spark, small_cluster):
+    with sql_settings(spark, AS_IF_LARGE):
         rows = skewed(spark, 30_000)
         plan = final_plan(skew.lookup(rows, rows.groupBy("key").count(), "key"), capsys)
     assert "skew=true" in plan
 
 
+def test_splitting_a_hot_join_does_not_tear_a_file_apart(spark, output):
+    pick = random.Random(0)
+    parts = {f"aa{letter}": pick.randbytes(9000) for letter in ascii_lowercase} | {"zzz": b""}
+    shared = {"base_dir": "", "path": "big", "totalparts": len(parts), "arrived_at": at(0)}
+    rows = [
+        shared | {"entry_id": number, "filename": f"filepart_{name}", "content": content}
+        for number, (name, content) in enumerate(parts.items())
+    ]
+    with sql_settings(spark, AS_IF_LARGE):
+        joined = join_pieces(frame(spark, STAGED_FILES, rows), output)
+    whole = b"".join(parts.values())
+    assert tuples(joined, "size", "sha256") == [(len(whole), sha256(whole))]
+    assert read_tree(f"{output}/files") == {"big": whole}
+
+
 def test_sliced_sequences_equal_a_plain_window(spark):
     rows = skewed(spark, 6000).withColumn("time", F.col("time") % 50)
     order = ["time", "id"]
