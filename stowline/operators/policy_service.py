@@ -72,11 +72,10 @@ def read_replies(replies: DataFrame, stored_length: int = STORED_BODY_LENGTH) ->
     body = F.col("body")
 
     def as_json(name: str) -> Column:
-        # Spark's text reader returns a nested member as it was written, but unquotes a string.
-        text = F.col("texts")[name]
-        is_string = ~jsontext.is_object(jsontext.member(body, name)) & (
-            jsontext.member_type(body, name) == "STRING"
-        )
+        # Spark's text reader writes a nested member out far faster than a variant does, but it
+        # unquotes a string. Objects are ruled out first, as working out their type is costly.
+        text, member = F.col("texts")[name], jsontext.member(body, name)
+        is_string = ~jsontext.is_object(member) & (jsontext.member_type(body, name) == "STRING")
         return F.when(is_string, jsontext.quoted(text)).otherwise(text)
 
     parts = {

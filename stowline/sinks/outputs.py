@@ -78,12 +78,12 @@ class Batch:
         """Write each row to the one of several plain tables that it names, all in one pass."""
         folder = f"{self.path}/_{uuid.uuid4().hex}"
         writer_of(rows.withColumn("table", name)).parquet(folder, partitionBy="table")
-        written = Folder(self._spark, folder).find("*")
+        written = Folder(self._spark, folder).find("table=*")
+        for table_folder in written:
+            Folder(self._spark, f"{folder}/{table_folder}").rename(f"{self.path}/{table_folder}")
         for table in tables:
-            if table.folder in written:
-                own_rows = Folder(self._spark, f"{folder}/{table.folder}")
-                own_rows.rename(f"{self.path}/{table.folder}")
-            elif table.schema is None:
+            # Readers need at least an empty file to learn a schema that is not declared.
+            if table.schema is None and table.folder not in written:
                 self.write(table, rows.limit(0))
         Folder(self._spark, folder).remove()
 
