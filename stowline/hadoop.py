@@ -27,6 +27,10 @@ class Folder:
         matches = self._files.globStatus(self._as_path(f"{literal_url}/{pattern}")) or ()
         return [match.getPath().toString().removeprefix(f"{url}/") for match in matches]
 
+    def size(self) -> int:
+        """The bytes of all files inside."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def create(self) -> None:
         """Make the folder and its missing parents."""
         self._files.mkdirs(self._path)
