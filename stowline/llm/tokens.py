@@ -50,6 +50,17 @@ class Vocabulary:
         return cls(definition, end_id, 2 if largest < 2**16 else 4)
 
 
+def _with_fewer_spellings(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes with A-Z in lower case, and kinds that part a word from a comma or stop after it."""
+    following = np.append(data[1:], np.uint8(0x20))[: len(data)]
+    # Combining marks start at byte 0xCC. A letter before one keeps its case, because the two
+    # cases may compose differently.
+    data = data | (((data >= 0x41) & (data <= 0x5A) & (following < 0xCC)).view(np.uint8) << 5)
+    closes = ((data == 0x2C) | (data == 0x2E)) & is_space(following)
+    closes[1:] &= (data[:-1] >= 0x61) & (data[:-1] <= 0x7A)
+    return data, (~is_space(data)).view(np.uint8) + closes
+
+
 class Encoder:
     """Encodes batches of texts within one task, without special tokens.
 
@@ -63,6 +74,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._special = [str(token) for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._forget()
         probe = pa.array([_PROBE])
         marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
@@ -84,13 +96,10 @@ class Encoder:
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = raw_bytes(texts)
-        following = np.append(data[1:], np.uint8(0x20))[: len(data)]
-        # Combining marks start at byte 0xCC. A letter before one keeps its case, because the two
-        # cases may compose differently.
-        data = data | (((data >= 0x41) & (data <= 0x5A) & (following < 0xCC)).view(np.uint8) << 5)
-        closes = ((data == 0x2C) | (data == 0x2E)) & is_space(following)
-        closes[1:] &= (data[:-1] >= 0x61) & (data[:-1] <= 0x7A)
-        words = runs_of(data, (~is_space(data)).view(np.uint8) + closes, text_bounds)
+        words = runs_of(*_with_fewer_spellings(data), text_bounds)
+        # Special tokens are matched as they are spelled, before the tokenizer ignores case.
+        if any(pc.any(pc.match_substring(words.vocabulary, text)).as_py() for text in self._special):
+            words = runs_of(data, ~is_space(data), text_bounds)
 
         entries = self._entries_of(words.vocabulary.view(pa.large_string()))
         starts = self._bounds[entries]
