@@ -32,10 +32,12 @@ def nonnegative_least_squares(matrix: np.ndarray, wanted: np.ndarray) -> np.ndar
     is lost when their counts are rounded.
     """
     solution, active = np.zeros(matrix.shape[1]), np.zeros(matrix.shape[1], bool)
-    tolerance = 1e-10 * np.abs(matrix.T @ wanted).max(initial=0)
+    tolerance = 1e-10 * np.abs(matrix).max(initial=0) * np.abs(wanted).max()
     for _ in range(10 * matrix.shape[0]):
-        gain = np.where(active, 0, (wanted - matrix[:, active] @ solution[active]) @ matrix)
-        if gain.max() <= tolerance:
+        # Products this small are slower on the threads of a BLAS, by far on a busy machine.
+        residual = wanted - np.einsum("ij,j", matrix[:, active], solution[active])
+        gain = np.where(active, 0, np.einsum("i,ij", residual, matrix))
+        if gain.max(initial=0) <= tolerance:
             break
         active[gain.argmax()] = True
         while active.any():
@@ -43,7 +45,7 @@ def nonnegative_least_squares(matrix: np.ndarray, wanted: np.ndarray) -> np.ndar
             if (best > 0).all():
                 solution[active] = best
                 break
-            steps = np.where(best > 0, np.inf, now / np.maximum(now - best, 1e-300))
+            steps = np.where(best > 0, np.inf, now / np.maximum(now - best, 1e-100))
             now += steps.min() * (best - now)
             now[steps.argmin()] = 0
             solution[active] = np.maximum(now, 0)
@@ -60,10 +62,23 @@ def patterns(total: int, depth: int, largest: int) -> Iterator[tuple[int, ...]]:
             yield from ((first, *rest) for rest in patterns(total - first, depth - 1, first))
 
 
-def fit_patterns(class_counts: np.ndarray, depth: int) -> list[tuple[tuple[int, ...], int]]:
-    """Patterns of classes with their rounded repeat counts. Class ``c`` takes ``c`` shares."""
-    classes = len(class_counts) - 1
-    candidates = list(patterns(classes, depth, classes))
+def fit_patterns(
+    histogram: np.ndarray, class_of: np.ndarray, depth: int
+) -> list[tuple[tuple[int, ...], int]]:
+    """Patterns of classes with their rounded repeat counts.
+
+    A pattern is a candidate if the mean lengths of its classes fill a sequence to half a class.
+    """
+    capacity, classes = len(histogram) - 1, int(class_of[-1])
+    class_counts, width = np.bincount(class_of, histogram), capacity / classes
+    tokens = np.bincount(class_of, histogram * np.arange(capacity + 1))
+    means = np.divide(tokens, class_counts, out=np.arange(classes + 1) * width, where=tokens > 0)
+    candidates = [
+        pattern
+        for total in range(max(classes - 1, 1), classes + 2)
+        for pattern in patterns(total, depth, classes)
+        if abs(sum(means[c] for c in pattern) - capacity) <= width / 2
+    ]
     matrix = np.zeros((classes + 1, len(candidates)))
     for column, pattern in enumerate(candidates):
         np.add.at(matrix[:, column], list(pattern), 1)
@@ -119,7 +134,7 @@ def best_fit(packs: list[Pack], histogram: np.ndarray) -> list[Pack]:
     return packs
 
 
-def plan_packs(histogram: np.ndarray, depth: int = 3, classes: int = 128) -> list[Pack]:
+def plan_packs(histogram: np.ndarray, depth: int = 4, classes: int = 64) -> list[Pack]:
     """Sequences that hold exactly ``histogram[n]`` pieces of each length ``n`` from 1 on.
 
     The capacity is the histogram's last length. A pattern has at most ``depth`` pieces.
@@ -128,6 +143,13 @@ def plan_packs(histogram: np.ndarray, depth: int = 3, classes: int = 128) -> lis
     classes = min(classes, capacity)
     class_of = np.rint(np.arange(capacity + 1) * classes / capacity).astype(np.int64)
     left = histogram.astype(np.int64)
-    fitted = fit_patterns(np.bincount(class_of, left), depth)
+    fitted = fit_patterns(left, class_of, depth)
     packs = [pack for pattern, count in fitted for pack in _fill(pattern, count, left, class_of)]
-    return best_fit(packs, left)
+
+    # Sequences that came out with a gap may do better if their pieces join the leftovers.
+    loose = left.copy()
+    for pack in packs:
+        for length, times in pack.parts if pack.space else ():
+            loose[length] += times * pack.count
+    plans = best_fit(packs, left), best_fit([pack for pack in packs if not pack.space], loose)
+    return min(plans, key=lambda plan: sum(pack.count for pack in plan))

@@ -98,7 +98,7 @@ def _seats(spark: SparkSession, packs: list[Pack]) -> DataFrame:
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048, depth: int = 3, seed: int = 0
+    docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048, depth: int = 4, seed: int = 0
 ) -> Packing:
     """Pack all rows into sequences of at most ``capacity`` ids, without gaps from offset 0.
 
