@@ -45,6 +45,10 @@ class DigestIndex:
             args={"location": files.url},
         )
 
+    def close(self) -> None:
+        """Take the index out of the catalog. Its files stay, and so do results that read them."""
+        self.spark.sql(f"DROP TABLE {self.table}")
+
     def entries(self) -> DataFrame:
         """The index as it is now, to be joined bucket by bucket."""
         self.spark.catalog.refreshTable(self.table)

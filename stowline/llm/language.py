@@ -98,7 +98,8 @@ class _Spellings:
 
     def features(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The whole words, then the n-grams of each length, with how many each word has."""
-        yield (hash_strings(self._vocabulary) % _FEATURES).astype(np.intp), np.ones_like(self.lengths)
+        whole_words = hash_strings(self._vocabulary) % _FEATURES
+        yield whole_words.astype(np.intp), np.ones_like(self.lengths)
         hashes = np.zeros(len(self._padded) + 1, np.uint32)
         for length in range(1, _LONGEST_GRAM + 1):
             hashes = (hashes[:-1] + self._padded[length - 1 :]) * np.uint32(0x9E3779B1)
@@ -146,7 +147,7 @@ class LanguageModel:
     uses_script: np.ndarray
 
     def identify(self, text: Column | str, switch_penalty: float = 15.0) -> Column:
-        """A struct of ``lang``, ``score`` and ``spans`` (``start``, ``end`` in code points, ``lang``).
+        """A struct of ``lang``, ``score`` and ``spans``, which start and end at code points.
 
         ``lang`` is the language whose spans hold the most letters. ``score`` is their share of all
         letters, times the probability that this language and no other wrote them. A text that is
@@ -170,7 +171,8 @@ class LanguageModel:
         states, owners, rows = best_paths(scores, words, switch_penalty), words.owners, len(texts)
 
         letters = np.bincount(owners, spellings.letters[words.codes], rows)
-        readable = (spellings.letters * self.uses_script.any(axis=0)[spellings.scripts])[words.codes]
+        is_readable = self.uses_script.any(axis=0)[spellings.scripts]
+        readable = (spellings.letters * is_readable)[words.codes]
         written = np.bincount(states * rows + owners, readable, len(scores) * rows)
         written = written.reshape(len(scores), rows)
         winner = written.argmax(axis=0)
@@ -227,9 +229,10 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             for features, counts in spellings.features():
                 np.add.at(total, features, np.repeat(uses, counts))
             np.add.at(total[_FEATURES:], spellings.scripts, uses * spellings.letters)
+    names = ["lang", "feature", "n"]
     for lang, total in totals.items():
         seen = np.flatnonzero(total)
-        yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "feature": seen, "n": total[seen]})
+        yield pa.record_batch([pa.repeat(lang, len(seen)), seen, total[seen]], names)
 
 
 def learn_languages(

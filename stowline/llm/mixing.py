@@ -54,7 +54,8 @@ class Mix:
         times = F.round(F.col("taken") / F.col("size")).cast("int").alias("times")
         repeats = self.usage().where(F.col("taken") > 0).select("doc_id", times)
         rows = docs.select("doc_id", F.struct("*").alias("row")).dropDuplicates(["doc_id"])
-        copies = rows.join(repeats, "doc_id").select("row", F.explode(F.array_repeat("times", "times")))
+        copy = F.explode(F.array_repeat("times", "times"))
+        copies = rows.join(repeats, "doc_id").select("row", copy)
         return copies.select("row.*")
 
 

@@ -35,6 +35,7 @@ from stowline.llm.components import connected_components, with_component
 from stowline.llm.relational import narrow_to, quotient
 from stowline.llm.tables import texts_of
 from stowline.llm.words import (
+    WORD_PATTERN,
     Words,
     bounds_of,
     hash_strings,
@@ -152,7 +153,8 @@ class _Tile:
         numbers = np.arange(1, len(words.vocabulary) + 1, dtype=np.int32)
         places, bounds = _shingle_words(words, numbers, width)
         buffers = [None, pa.py_buffer(np.column_stack(places))]
-        encoded = pa.Array.from_buffers(pa.binary(4 * width), bounds[-1], buffers).dictionary_encode()
+        spelled_out = pa.Array.from_buffers(pa.binary(4 * width), bounds[-1], buffers)
+        encoded = spelled_out.dictionary_encode()
         codes, self.absent = encoded.indices.to_numpy(), len(encoded.dictionary)
         hashes, ranks = np.empty(self.absent, np.int64), np.empty(self.absent, np.int64)
         hashes[codes] = _shingle_hashes(words, width)[0]
@@ -315,7 +317,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     distinct = materialize(distinct, "distinct-sketches")
 
     listed = materialize(_listed_documents(distinct, similarity), "listed-documents")
-    texts = narrow_to(texts_of(docs), listed, "doc_id").dropDuplicates(["doc_id"])
+    texts = narrow_to(texts_of(docs), listed, "doc_id").where(F.col("text").rlike(WORD_PATTERN))
+    texts = texts.dropDuplicates(["doc_id"])
     candidates = _with_blocks(listed, similarity.block_bytes).join(texts, "doc_id")
     candidates = materialize(candidates, "candidates")
 

@@ -18,7 +18,7 @@ import numpy as np
 
 
 class Pack(NamedTuple):
-    """``count`` sequences alike. Each holds ``parts``, pairs of a length and how often it occurs."""
+    """``count`` sequences alike. Each holds ``parts``: lengths, and how often each occurs."""
 
     space: int
     parts: tuple[tuple[int, int], ...]
@@ -118,7 +118,7 @@ def _fill(
 
 
 def best_fit(packs: list[Pack], histogram: np.ndarray) -> list[Pack]:
-    """Add pieces, longest first, each to the fullest sequence that has room or else to a new one."""
+    """Add pieces, longest first, each to the fullest sequence that has room, or to a new one."""
     capacity, packs = len(histogram) - 1, sorted(packs)
     for length in np.flatnonzero(histogram)[::-1].tolist():
         pieces = int(histogram[length])

@@ -84,7 +84,10 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFr
 
 
 def _seats(spark: SparkSession, packs: list[Pack]) -> DataFrame:
-    """For each part of each pack, the range of ranks that it takes among the pieces of a length."""
+    """For each part of each pack, the range of ranks that it takes among the pieces of a length.
+
+    The table is broadcast. Its size depends on the capacity alone: some thousands of rows at 2,048.
+    """
     seats, taken, first_sequence = [], Counter(), 0
     for pack in packs:
         offset = 0

@@ -155,7 +155,8 @@ def revealing_terms(
     texts = texts_of(docs)
     copies = F.col("copies").cast("double")
     seen, effective = F.sum(copies), F.sum(copies) ** 2 / F.sum(copies * copies)
-    places = mentions.groupBy("value", "surroundings").agg(F.countDistinct("doc_id").alias("copies"))
+    in_documents = F.countDistinct("doc_id").alias("copies")
+    places = mentions.groupBy("value", "surroundings").agg(in_documents)
     entities = places.groupBy("value").agg(
         seen.alias("entity_seen"),
         effective.alias("entity_support"),

@@ -7,6 +7,8 @@ a result a second time for DuckDB, and the tests compare the two.
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +43,8 @@ WINDOW same AS (PARTITION BY coalesce(text, ''))
 def deduplicated(docs: DataFrame) -> DataFrame:
     """Load a corpus into a new digest index, its newer half first, and return the decisions."""
     spark = docs.sparkSession
-    return deduplicate(docs, DigestIndex(spark, scratch_folder(spark, "digest-index")), steps=2)
+    with closing(DigestIndex(spark, scratch_folder(spark, "digest-index"))) as index:
+        return deduplicate(docs, index, steps=2)
 
 
 def language_model(docs: DataFrame) -> LanguageModel:

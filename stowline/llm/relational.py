@@ -65,7 +65,7 @@ def with_total_before(
 def with_shuffled_total_before(
     rows: DataFrame, name: str, amount: Column, key: Sequence[str], draw: Column, *ties: str
 ) -> DataFrame:
-    """``with_total_before`` in the order of ``draw``, a 64-bit hash, whose top bits are the stretch.
+    """``with_total_before`` in the order of ``draw``, a 64-bit hash. Its top bits are the stretch.
 
     The number of stretches follows the session's size and does not change the result.
     """

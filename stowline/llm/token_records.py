@@ -123,6 +123,7 @@ class TokenRecords:
         """
         if Folder(self.spark, self.url).find("manifest"):
             raise SettingsError(f"{self.url} already holds a dataset")
+        Folder(self.spark, self.url).create()
         url, id_bytes = self.url, vocabulary.id_bytes
         shards = shards or shuffle_partitions(self.spark)
 

@@ -51,7 +51,7 @@ class Vocabulary:
 
 
 def _with_fewer_spellings(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes with A-Z in lower case, and kinds that part a word from a comma or stop after it."""
+    """The bytes with A-Z in lower case, and kinds that part a word from a final comma or stop."""
     following = np.append(data[1:], np.uint8(0x20))[: len(data)]
     # Combining marks start at byte 0xCC. A letter before one keeps its case, because the two
     # cases may compose differently.
@@ -74,7 +74,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._special = [str(token) for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = list(map(str, self._tokenizer.get_added_tokens_decoder().values()))
         self._forget()
         probe = pa.array([_PROBE])
         marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
@@ -98,7 +98,7 @@ class Encoder:
         data, text_bounds = raw_bytes(texts)
         words = runs_of(*_with_fewer_spellings(data), text_bounds)
         # Special tokens are matched as they are spelled, before the tokenizer ignores case.
-        if any(pc.any(pc.match_substring(words.vocabulary, text)).as_py() for text in self._special):
+        if any(pc.match_substring(words.vocabulary, text).true_count for text in self._special):
             words = runs_of(data, ~is_space(data), text_bounds)
 
         entries = self._entries_of(words.vocabulary.view(pa.large_string()))

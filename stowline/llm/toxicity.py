@@ -118,7 +118,8 @@ class ToxicityModel:
         for cues in _cues_of(spellings):
             cue = _positions(cues, self.cues)[words.codes]
             hits = np.flatnonzero(cue >= 0)
-            total[hits] += weights[cue[hits]] / (1 + chances[cue[hits]] * words.counts[owners[hits]])
+            by_chance = chances[cue[hits]] * words.counts[owners[hits]]
+            total[hits] += weights[cue[hits]] / (1 + by_chance)
         return total
 
 
@@ -162,7 +163,7 @@ def _suspect_cues(sample: DataFrame, toxic_share: float) -> list[str]:
 
 
 def _suspect_uses(sample: DataFrame, suspects: list[str]) -> pa.Table:
-    """For each sampled document its label, its words, and the suspects it has, with their counts."""
+    """Each sampled document's label, its words, and the suspects it has, with their counts."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 2 * 1024**2):

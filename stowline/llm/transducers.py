@@ -52,7 +52,7 @@ class Acceptor:
     finals: list[float]
 
     def weight(self, lattice: Sequence[Sequence[tuple[int, float]]]) -> float:
-        """The summed weight of all paths, where each place offers weighted symbols to choose from."""
+        """The summed weight of all paths, where each place offers a choice of weighted symbols."""
         reached = {0: 1.0}
         for choices in lattice:
             following = defaultdict(float)

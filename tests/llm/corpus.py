@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
+SYLLABLES = "ba de fi go hu ka le mi no pu".split()
 
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = """block component count digest end found kept kind label length offset rank row
@@ -32,13 +33,14 @@ def labels(spark: SparkSession, values: Iterable[int | None]) -> DataFrame:
 
 
 def invented_words(
-    pick: random.Random, count: int, syllables: Sequence[str] = "ba de fi go hu ka le mi no pu".split()
+    pick: random.Random, count: int, syllables: Sequence[str] = SYLLABLES
 ) -> list[str]:
     return ["".join(pick.choices(syllables, k=pick.randint(1, 4))) for _ in range(count)]
 
 
 def prose(pick: random.Random, count: int) -> str:
-    return " ".join(word + pick.choice([""] * 9 + [",", "."]) for word in invented_words(pick, count))
+    marks = [""] * 9 + [",", "."]
+    return " ".join(word + pick.choice(marks) for word in invented_words(pick, count))
 
 
 def smallest_reachable(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:

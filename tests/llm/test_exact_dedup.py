@@ -35,14 +35,15 @@ def test_odd_rows(spark, output):
         (5, 6, 2, False),
         (6, 6, 2, True),
     ]
-    assert result.where("doc_id = 5").first().text_sha256 == hashlib.sha256(long.encode()).hexdigest()
+    digest = hashlib.sha256(long.encode()).hexdigest()
+    assert result.where("doc_id = 5").first().text_sha256 == digest
 
 
 def test_an_index_outlives_its_session_and_grows_only_by_new_texts(spark, output):
     first = DigestIndex(spark, output, buckets=3)
     assert deduplicate(documents(spark, []), first, steps=2).count() == 0
     deduplicate(documents(spark, ["old", "older"]), first)
-    spark.sql(f"DROP TABLE {first.table}")
+    first.close()
 
     reopened = DigestIndex(spark, output)
     delivery = documents(spark, [{"doc_id": 8, "text": "old"}, {"doc_id": 9, "text": "new"}])

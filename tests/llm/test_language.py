@@ -71,7 +71,8 @@ def test_odd_texts(spark, model):
 
 def test_without_examples_every_text_is_undetermined(spark):
     identify = learn_languages(documents(spark, [])).identify
-    assert [(row["lang"], row["score"]) for row in evaluate(spark, identify("x"), ["a"])] == [("und", 0)]
+    (found,) = evaluate(spark, identify("x"), ["a"])
+    assert (found["lang"], found["score"]) == ("und", 0)
     assert documents(spark, []).select(identify("text")).count() == 0
 
 

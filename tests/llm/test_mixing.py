@@ -40,7 +40,8 @@ def check_usage(rows, docs):
     targets = plain_targets(sizes)
     assert sorted(row.doc_id for row in rows) == sorted(docs)
     for row in rows:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 2 * row.size
         taken[row.source] += row.taken
     assert all(abs(taken[name] - target) <= 0.5 for name, target in targets.items())

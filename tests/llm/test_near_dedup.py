@@ -39,7 +39,7 @@ def edited(pick, words, changes):
 
 
 def hard_corpus():
-    """A large group around the threshold, a drifting chain, and texts that are mostly boilerplate."""
+    """A large group around the threshold, a drifting chain, and texts of mostly boilerplate."""
     pick = random.Random(0)
     original, footer = invented_words(pick, 120), invented_words(pick, 25)
     texts = [edited(pick, original, pick.randrange(7)) for _ in range(200)]
@@ -65,7 +65,8 @@ def test_odd_rows_and_the_exact_threshold(spark):
 
     texts = [None, "", " \n", "One  two", "one\ttwo\v", "É", "é", "a " * 5, "a " * 900, "a " * 4]
     texts += [counted("x", 150_000), counted("x", 200_000), counted("y", 299), counted("y", 400)]
-    docs = documents(spark, [*texts, {"doc_id": 4, "text": texts[4]}, {"doc_id": None, "text": "é"}])
+    repeated, nameless = {"doc_id": 4, "text": texts[4]}, {"doc_id": None, "text": "é"}
+    docs = documents(spark, [*texts, repeated, nameless])
     expected = all_pairs(dict(enumerate(texts)))
     assert [n for n, _, _, kept in expected if not kept] == [4, 8, 11]
     assert sorted(tuples(near_duplicates(docs))) == sorted([*expected, expected[4]])

@@ -70,7 +70,8 @@ def office(spark):
     texts = [f"{verb} Quixley at {mail} today" for verb in ("ask", "call", "see", "tell", "meet")]
     texts += ["Quixley is in today", "ask Mellow at 10.0.0.1 today"]
     texts += ["ask the zebra at 10.0.0.2"] * 20 + ["the zebra is in"]
-    return documents(spark, texts + ["ask call see tell meet the team, it is in at ten today"] * 400)
+    texts += ["ask call see tell meet the team, it is in at ten today"] * 400
+    return documents(spark, texts)
 
 
 def test_disclosure_is_mutual_information_over_information_content(office):

@@ -35,7 +35,8 @@ def test_the_terms_of_a_text_do_not_depend_on_its_neighbours():
 
 def test_unseen_junk_and_odd_texts(spark):
     pick = random.Random(0)
-    texts = [prose(pick, 80) for _ in range(60)] + [junk(pick, n % 3) for n in range(30)] + [None, ""]
+    texts = [prose(pick, 80) for _ in range(60)] + [junk(pick, n % 3) for n in range(30)]
+    texts += [None, ""]
     docs, known = documents(spark, texts), labels(spark, [1] * 60 + [0] * 31 + [None])
     model = learn_quality(docs.union(docs), known.union(known), max_rows=80)
     assert len(model.space.value[1]) == 80
@@ -53,4 +54,5 @@ def test_without_labels_the_score_is_undecided(spark):
 def test_held_out_accuracy(spark, sample_dir):
     scores = queries.quality_scores(spark, sample_dir).where("held_out")
     known = scores.join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
-    assert np.mean([label == guess for label, guess in tuples(known, "quality", "predicted")]) > 0.95
+    rows = tuples(known, "quality", "predicted")
+    assert np.mean([label == guess for label, guess in rows]) > 0.95

@@ -33,7 +33,7 @@ def test_the_query_reads_back_what_the_tokenizer_gives(spark, sample_dir, ids_of
 
 
 def test_odd_rows_come_back_in_order_and_shuffled(spark, output, vocabulary, ids_of):
-    rows = [(2**62 + 1, None), (2**62, ""), (-4, "long text " * 100_000), (5, "twice"), (5, "twice")]
+    rows = [(2**62 + 1, None), (2**62, ""), (-4, "long text " * 100_000), *[(5, "twice")] * 2]
     rows += [(number, f"Größe {number} 😀") for number in range(10, 40)]
     docs = documents(spark, [{"doc_id": n, "text": text} for n, text in [*rows, (None, "no id")]])
     records = TokenRecords(spark, output)

@@ -64,7 +64,8 @@ def test_a_stem_is_learned_from_its_forms_and_companions_are_not(spark):
     model = learn_toxicity(docs.union(docs), known.union(known))
 
     tried = ["such a zorglette", "not a zorglette", "copied footer", prose(pick, 5000)]
-    assert [score >= 0.3 for score in evaluate(spark, model.score("x"), tried)] == [True] + [False] * 3
+    flagged = evaluate(spark, model.score("x") >= 0.3, tried)
+    assert flagged == [True, False, False, False]
 
 
 def test_without_both_kinds_of_label_the_built_in_words_remain(spark):
