@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stowline.functions import deepjson
 from stowline.functions.evaluation import with_value
 
 BANNER_FIELDS = ("label", "foreground", "background")
@@ -19,8 +20,7 @@ BANNER_FIELDS = ("label", "foreground", "background")
 _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def parse(text: Column | str) -> Column:
-    """The variant of a text that is exactly one JSON value, else null."""
+def _parse_within_limits(text: Column) -> Column:
     # The text is parsed as the first element of a list that ends with the text's own hash.
     # Only if nothing trails the value does the parser find that hash in second place.
     guard = F.xxhash64(text)
@@ -34,9 +34,30 @@ def parse(text: Column | str) -> Column:
     )
 
 
+def _is_beyond_limits(text: Column) -> Column:
+    """Whether a text that the parser has rejected is JSON all the same."""
+    return F.when(F.octet_length(text) > deepjson.PARSER_LIMIT, deepjson.is_valid(text))
+
+
+def parse(text: Column | str) -> Column:
+    """The variant of a text that is exactly one JSON value, else null.
+
+    Values below 500 levels and overlong numbers are folded into strings; ``text_of`` unfolds them.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    folded = F.when(_is_beyond_limits(text), F.try_parse_json(deepjson.fold(text)))
+    return F.coalesce(_parse_within_limits(text), folded)
+
+
 def is_json(text: Column | str) -> Column:
-    """Whether the text is exactly one JSON value. Null is not."""
-    return parse(text).isNotNull()
+    """Whether the text is exactly one JSON value, of any size and depth. Null is not."""
+    text = F.col(text) if isinstance(text, str) else text
+    return _parse_within_limits(text).isNotNull() | _is_beyond_limits(text).eqNullSafe(True)
+
+
+def text_of(value: Column) -> Column:
+    """The JSON text of a variant that stems from ``parse``."""
+    return deepjson.unfold(F.to_json(value))
 
 
 def is_object(value: Column | str) -> Column:

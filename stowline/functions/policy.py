@@ -15,6 +15,7 @@ Apply them to distinct policy texts, not to every object.
 from __future__ import annotations
 
 import json
+import re
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -59,11 +60,38 @@ def _text(value: object) -> str | None:
     return None if value is None else _refuse(value)
 
 
+def _load(text: str) -> object:
+    """``json.loads`` at any depth. Text that is too deep for it is read from the inside out."""
+    decode = json.JSONDecoder(parse_constant=_refuse, parse_int=float).decode
+    try:
+        return decode(text)
+    except RecursionError:
+        pass
+
+    # Each list or object is decoded as it closes, and stands in its parent as "[its number]".
+    closed, unclosed = [], [[]]
+
+    def resolved(value: object) -> object:
+        return closed[int(value[0])] if isinstance(value, list) else value
+
+    for piece in re.findall(r'"(?:[^"\\]|\\.)*+"|[^"\[\]{}]+|.', text):
+        if piece in "[{":
+            unclosed.append([])
+        unclosed[-1].append(piece)
+        if piece in "]}":
+            flat = decode("".join(unclosed.pop()))
+            for key in flat if isinstance(flat, dict) else range(len(flat)):
+                flat[key] = resolved(flat[key])
+            unclosed[-1].append(f"[{len(closed)}]")
+            closed.append(flat)
+    return resolved(decode("".join(unclosed[-1])))
+
+
 def _read(policy_text: str | None) -> list[_Node]:
     """The nodes in depth-first order; none unless the policy is well-formed."""
     nodes: list[_Node] = []
     try:
-        policy = json.loads(policy_text or "", parse_constant=_refuse, parse_int=float)
+        policy = _load(policy_text or "")
         if not isinstance(policy, dict) or _text(policy.get("label")) is None:
             return []
         pending = [("0", policy.get("requirements"), [])]
@@ -83,7 +111,7 @@ def _read(policy_text: str | None) -> list[_Node]:
             nodes.append(node)
             for place in reversed(range(len(listed or ()))):
                 pending.append((f"{path}.{place}", listed[place], node.arguments))
-    except (ValueError, RecursionError):
+    except ValueError:
         return []
     return nodes
 

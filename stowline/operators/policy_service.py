@@ -73,10 +73,12 @@ def read_replies(replies: DataFrame, stored_length: int = STORED_BODY_LENGTH) ->
 
     def as_json(name: str) -> Column:
         # Spark's text reader writes a nested member out far faster than a variant does, but it
-        # unquotes a string. Objects are ruled out first, as working out their type is costly.
+        # unquotes a string and gives up on very deep text. Objects are ruled out first, as working
+        # out their type is costly.
         text, member = F.col("texts")[name], jsontext.member(body, name)
         is_string = ~jsontext.is_object(member) & (jsontext.member_type(body, name) == "STRING")
-        return F.when(is_string, jsontext.quoted(text)).otherwise(text)
+        as_read = F.when(is_string, jsontext.quoted(text)).otherwise(text)
+        return F.when(text.isNull(), jsontext.text_of(member)).otherwise(as_read)
 
     parts = {
         "lisp": jsontext.typed_member(body, "lisp"),

@@ -71,6 +71,6 @@ def decode_listings(replies: DataFrame) -> DataFrame:
             position.cast("bigint").alias("position"),
             "status",
             *(F.when(ok, value).alias(name) for name, value in decoded.items()),
-            F.when(~ok, F.coalesce("body", F.to_json(record))).alias("raw"),
+            F.when(~ok, F.coalesce("body", jsontext.text_of(record))).alias("raw"),
         )
     )
