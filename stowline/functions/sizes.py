@@ -67,3 +67,9 @@ def byte_count(content: Column | str) -> Column:
 def counted_bytes(size: Column | str) -> Column:
     """A declared size as it counts in totals: unknown and negative sizes are 0."""
     return F.greatest(size, F.lit(0))
+
+
+def total_bytes(size: Column) -> Column:
+    """The sum of sizes, unknown ones as 0. Beyond 64 bits it stops the job, in any SQL mode."""
+    total = F.try_sum(F.coalesce(size, F.lit(0)))
+    return F.coalesce(total, F.raise_error("a total of bytes does not fit 64 bits"))

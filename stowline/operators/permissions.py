@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions.paths import folder_path, segments
+from stowline.functions.sizes import total_bytes
 from stowline.functions.text import non_empty, readable_number, trimmed
 
 EVERYONE = "group/_everyone"
@@ -76,7 +77,7 @@ def principal_usage(files: DataFrame, principal_map: DataFrame) -> DataFrame:
         files.select(F.explode(roles).alias("role", "name"), size.alias("size"))
         .where(F.col("name") != "")
         .groupBy("role", "name")
-        .agg(F.count("*").alias("files"), F.try_sum("size").alias("total_bytes"))
+        .agg(F.count("*").alias("files"), total_bytes(F.col("size")).alias("total_bytes"))
         .join(_replacements(principal_map), "name", "left")
         .select(
             "role",

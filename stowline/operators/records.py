@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stowline.functions import attributes
 from stowline.functions.attributes import attribute
 from stowline.functions.outcomes import error_class, error_message
+from stowline.functions.sizes import total_bytes
 from stowline.functions.text import readable_number
 from stowline.functions.times import utc_day
 
@@ -78,6 +79,6 @@ def daily_totals(records: DataFrame) -> DataFrame:
         F.count("*").alias("records"),
         F.count_if("is_piece").alias("pieces"),
         F.count_distinct("split_file").alias("split_files"),
-        F.try_sum(F.coalesce("size", F.lit(0))).alias("total_bytes"),
+        total_bytes(F.col("size")).alias("total_bytes"),
         F.count_if(F.isnull("size")).alias("unknown_sizes"),
     )

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # table, and the tables that describe the slices have at most twice this many rows.
 CUT_POINTS = 1000
 
+_PARTIAL_LIMIT = 1000
+
 
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int
@@ -18,8 +20,14 @@ def top_per_key(
     """The first ``count`` rows of each key, numbered from 1 in ``position``.
 
     Spark applies a limit of up to 1,000 inside every map task before the shuffle (a partial
-    ``WindowGroupLimit``), so even the hottest key sends only ``count`` rows per task.
+    ``WindowGroupLimit``), so even the hottest key sends only ``count`` rows per task. For a larger
+    count the same is done by hand, over salted parts of each key.
     """
+    if count > _PARTIAL_LIMIT:
+        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salted = Window.partitionBy(*key, F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
+        rows = rows.withColumn("position", F.row_number().over(salted.orderBy(*order)))
+        rows = rows.where(F.col("position") <= count)
     position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= count)
 

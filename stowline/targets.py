@@ -15,8 +15,9 @@ from stowline.functions.outcomes import all_that_apply
 from stowline.functions.paths import without_trailing_slash
 from stowline.functions.sizes import size_bytes
 
-# The settings table is written by hand, one row per instance. More rows mean a wrong table.
-MAX_TARGETS = 1000
+# The settings table is written by hand, one row per instance. More rows than this setting of the
+# session allows are taken for a wrong table.
+MAX_TARGETS_SETTING, DEFAULT_MAX_TARGETS = "spark.stowline.maxTargets", "1000"
 
 SIZE_SETTINGS = ("piece_size", "max_size")
 
@@ -79,9 +80,10 @@ class Targets:
     def load(cls, table: DataFrame, names: Sequence[str] | None = None) -> Targets:
         """The named instances, or all. A name without a settings row gives no instance."""
         chosen = table if names is None else table.where(F.col("target").isin(list(names)))
-        rows = chosen.limit(MAX_TARGETS + 1).collect()
-        if len(rows) > MAX_TARGETS:
-            raise SettingsError(f"more than {MAX_TARGETS} targets; name those that the job needs")
+        most = int(table.sparkSession.conf.get(MAX_TARGETS_SETTING, DEFAULT_MAX_TARGETS))
+        rows = chosen.limit(most + 1).collect()
+        if len(rows) > most:
+            raise SettingsError(f"over {most} targets; name some, or raise {MAX_TARGETS_SETTING}")
         return cls(rows, table.schema)
 
     @classmethod

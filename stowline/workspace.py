@@ -6,6 +6,7 @@ survives the loss of executors, cuts lineage, and shows Spark its true size when
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -46,7 +47,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise SettingsError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stowline-"))
+    folder = tempfile.TemporaryDirectory(prefix="stowline-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    context.setCheckpointDir(folder.name)
     return context.getCheckpointDir()
 
 
