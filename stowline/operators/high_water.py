@@ -4,9 +4,10 @@ An event is *emitted* if its time is at least its folder's mark and its object i
 If its time is greater it becomes the mark, and its object the only one remembered; if equal, its
 object is remembered as well. Other events change nothing.
 
-Each verdict depends on all earlier ones, yet a busy folder need not be judged by one task. An
-event that is newer than everything before it, and whose object has not occurred yet, is emitted
-whatever came earlier and replaces the state entirely. Such an *anchor* can start a new slice.
+Each verdict depends on all earlier ones, yet a busy folder need not be judged by one task. Take the
+first of the newest events before some place. If its object cannot have been remembered when it
+came, the mark at that place is its time, and the objects remembered are all that have had an event
+at that time. A slice can start from there, also in the middle of a bulk load on one time stamp.
 """
 
 from __future__ import annotations
@@ -22,13 +23,11 @@ from stowline.workspace import materialize, materialize_measured
 
 EMITTED_EVENT = "event_id bigint, parentoid string, oid string, time_ns bigint, position bigint"
 
-# Fewer events than this are judged faster than they could be sliced.
-EVENTS_PER_SLICE = 250_000
+EVENTS_PER_SLICE = 10_000
 
 _FOLDER = "parentoid"
 _SLICE = [_FOLDER, "slice"]
 _ARRIVAL = ["arrived_at", "event_id"]
-_BEFORE = (Window.unboundedPreceding, -1)
 
 
 def frontier(emitted: DataFrame) -> DataFrame:
@@ -51,28 +50,63 @@ def _with_state(events: DataFrame, emitted: DataFrame) -> DataFrame:
     )
 
 
-def _anchors(events: DataFrame, count: int) -> DataFrame:
-    """The first anchor after each of ``count`` drawn places, as cuts for ``slice_at``."""
+def _known_starts(sliced: DataFrame) -> DataFrame:
+    """For each slice, the last ``start`` up to it at which the mark, ``start_ns``, is known."""
     place = F.struct(*_ARRIVAL)
-    sliced = slice_at(events, draw_cuts(events, _FOLDER, _ARRIVAL, count), _FOLDER, _ARRIVAL)
-    sliced = materialize(sliced.where(F.isnotnull("slice")), "sliced")
-
-    earlier_slices = Window.partitionBy(_FOLDER).orderBy("slice").rowsBetween(*_BEFORE)
-    ceilings = (
-        sliced.groupBy(*_SLICE)
-        .agg(F.max("time_ns").alias("newest"))
-        .select(*_SLICE, F.max("newest").over(earlier_slices).alias("ceiling"))
+    event = F.struct((-F.col("time_ns")).alias("age"), place.alias("place"), "oid", "remembered")
+    peaks = sliced.groupBy(*_SLICE, "mark_ns").agg(F.min(event).alias("peak"))
+    peaks = peaks.select(*_SLICE, "mark_ns", "peak.*")
+
+    # The newest time at which a peak's object can have been remembered.
+    earlier_ns = F.max(F.when(place < F.col("place"), F.col("time_ns")))
+    stored_ns = F.when(F.col("remembered"), F.col("mark_ns"))
+    peaks = (
+        sliced.select(_FOLDER, "oid", "time_ns", *_ARRIVAL)
+        .join(F.broadcast(peaks), [_FOLDER, "oid"])
+        .groupBy(*_SLICE, "age", "mark_ns", "remembered")
+        .agg(F.greatest(earlier_ns, stored_ns).alias("remembered_ns"))
     )
-    earlier_rows = Window.partitionBy(*_SLICE).orderBy(*_ARRIVAL).rowsBetween(*_BEFORE)
-    newest_before = F.greatest("ceiling", F.max("time_ns").over(earlier_rows))
-    debuts = sliced.groupBy(_FOLDER, "oid").agg(F.min(place).alias("cut"))
+
+    in_order = Window.partitionBy(_FOLDER).orderBy("slice")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    time_ns, is_new = -F.col("age"), F.isnull("remembered_ns")
+    is_forgotten = F.col("remembered_ns") < F.max(F.when(is_new, time_ns)).over(before)
+    sure_ns = F.when(is_new | is_forgotten | (time_ns == F.col("mark_ns")), time_ns)
+    start_ns = F.min(F.struct("age", "slice", "sure_ns")).over(before)["sure_ns"]
+    start = F.when(F.isnotnull("start_ns"), F.struct(F.col("slice").alias("start"), "start_ns"))
     return (
-        sliced.join(F.broadcast(ceilings), _SLICE)
-        .withColumns({"cut": place, "newest_before": newest_before})
-        .where((F.col("time_ns") > F.col("newest_before")) & F.isnull("remembered"))
-        .join(debuts, [_FOLDER, "oid", "cut"], "left_semi")
-        .groupBy(*_SLICE)
-        .agg(F.min("cut").alias("cut"))
+        peaks.withColumn("sure_ns", sure_ns)
+        .withColumn("start_ns", start_ns)
+        .withColumn("last", F.max(start).over(in_order))
+        .select(*_SLICE, "last.*")
+    )
+
+
+def in_slices(
+    changes: DataFrame, emitted: DataFrame, events_per_slice: int = EVENTS_PER_SLICE
+) -> DataFrame:
+    """The changes to judge, each with its ``slice`` and the state from which that slice starts.
+
+    The slice is null in folders that are not cut. The tables that are broadcast have a row per
+    slice of a cut folder, so at most twice ``CUT_POINTS``.
+    """
+    events = _with_state(changes.select(_FOLDER, "oid", "time_ns", *_ARRIVAL), emitted)
+    events, size = materialize_measured(events, "events", count=F.count("*"))
+    cuts = draw_cuts(events, _FOLDER, _ARRIVAL, min(size["count"] // events_per_slice, CUT_POINTS))
+    sliced = slice_at(events, cuts, _FOLDER, _ARRIVAL)
+    cut = sliced.where(F.isnotnull("slice"))
+
+    debuts = cut.groupBy(_FOLDER, "oid", F.col("time_ns").alias("start_ns"))
+    debuts = debuts.agg(F.min("slice").alias("debut"))
+    start_ns = F.coalesce("start_ns", "mark_ns")
+    is_still_stored = F.col("remembered") & (start_ns == F.col("mark_ns"))
+    started = sliced.join(F.broadcast(_known_starts(cut)), _SLICE, "left")
+    return lookup(started, debuts, [_FOLDER, "oid", "start_ns"]).withColumns(
+        {
+            "slice": F.when(F.isnotnull("slice"), F.coalesce("start", F.lit(0))),
+            "mark_ns": start_ns,
+            "remembered": is_still_stored | (F.col("debut") < F.col("start")),
+        }
     )
 
 
@@ -83,10 +117,10 @@ def _keep_emitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         positions = []
         rows = zip(*(batch[name].to_pylist() for name in columns), strict=True)
-        for folder, part, oid, time_ns, stored_mark, emitted, in_stored_state in rows:
+        for folder, part, oid, time_ns, first_mark, emitted, was_remembered in rows:
             if (folder, part) != current:
-                current, mark, position, remembered = (folder, part), stored_mark, emitted, set()
-            if time_ns < mark or oid in remembered or (in_stored_state and mark == stored_mark):
+                current, mark, position, remembered = (folder, part), first_mark, emitted, set()
+            if time_ns < mark or oid in remembered or (was_remembered and mark == first_mark):
                 positions.append(None)
                 continue
             if time_ns > mark:
@@ -99,11 +133,6 @@ def _keep_emitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield events.append_column("position", numbers).filter(numbers.is_valid())
 
 
-def _judge_slices(sliced: DataFrame) -> DataFrame:
-    in_order = sorted_by_group(sliced, _SLICE, _ARRIVAL)
-    return in_order.mapInArrow(_keep_emitted, f"slice int, {EMITTED_EVENT}")
-
-
 def _numbered_across_slices(judged: DataFrame) -> DataFrame:
     so_far = F.sum("rows").over(Window.partitionBy(_FOLDER).orderBy("slice"))
     offsets = (
@@ -122,13 +151,8 @@ def emit(
 ) -> DataFrame:
     """The changes that are emitted next, numbered on within their folder in ``position``.
 
-    ``emitted`` holds the events emitted so far, or at least their ``frontier``. The tables that
-    are broadcast have a row per slice of a cut folder, so at most twice ``CUT_POINTS``.
+    ``emitted`` holds the events emitted so far, or at least their ``frontier``.
     """
-    events = _with_state(changes.select(_FOLDER, "oid", "time_ns", *_ARRIVAL), emitted)
-    events, size = materialize_measured(events, "events", count=F.count("*"))
-    cuts = min(size["count"] // events_per_slice, CUT_POINTS)
-    if not cuts:
-        return _judge_slices(events.withColumn("slice", F.lit(0))).drop("slice")
-    judged = _judge_slices(slice_at(events, _anchors(events, cuts), _FOLDER, _ARRIVAL))
+    in_order = sorted_by_group(in_slices(changes, emitted, events_per_slice), _SLICE, _ARRIVAL)
+    judged = in_order.mapInArrow(_keep_emitted, f"slice int, {EMITTED_EVENT}")
     return _numbered_across_slices(materialize(judged, "emitted")).drop("slice")
