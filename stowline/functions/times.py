@@ -10,6 +10,8 @@ MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 _HEX_BELOW_2_POW_63 = r"\A(?:[0-7][0-9a-fA-F]{15}|[0-9a-fA-F]{1,15})\z"
+# The sixth of a stamp's sixteen digits counts about 18 minutes.
+_COMPARED_DIGITS = 6
 
 
 def tstamp_nanos(tstamp: Column) -> Column:
@@ -17,6 +19,23 @@ def tstamp_nanos(tstamp: Column) -> Column:
     return F.conv(F.when(tstamp.rlike(_HEX_BELOW_2_POW_63), tstamp), 16, 10).cast("bigint")
 
 
+def may_be_since(tstamp: Column, since_ns: int) -> Column:
+    """A test on the stamp's text that all times since a given one pass, and few older ones.
+
+    Unlike a test on the value, it is pushed down, so that a scan skips the old parts of a log.
+    Stamps may be in either case, so the test rules out ranges of text that are older in any case.
+    """
+    passes, digits = F.lit(True), f"{since_ns:x}"
+    if len(digits) != 16:
+        return passes
+    for place, digit in enumerate(digits[:_COMPARED_DIGITS]):
+        same = digits[:place]
+        passes &= (tstamp < f"{same}0") | (tstamp >= same + digit.upper())
+        if digit > "a":
+            passes &= (tstamp < f"{same}a") | (tstamp >= same + digit)
+    return passes
+
+
 def nanos_timestamp(nanos: Column | str) -> Column:
     """The timestamp of a store time, cut to whole microseconds."""
     return F.timestamp_micros(F.call_function("div", nanos, F.lit(1000)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stowline.functions.outcomes import first_that_applies
 from stowline.functions.sizes import byte_count
 from stowline.functions.text import same_digest
-from stowline.functions.times import nanos_timestamp, tstamp_nanos, utc_day
+from stowline.functions.times import may_be_since, nanos_timestamp, tstamp_nanos, utc_day
 from stowline.operators.skew import first_per_key, with_neighbours
 from stowline.workspace import materialize
 
@@ -87,10 +87,11 @@ def newest_per_object(timed_events: DataFrame) -> DataFrame:
 def live_objects(events: DataFrame, since_ns: int = 0) -> DataFrame:
     """The current event of every live file and folder that was last written since a time.
 
-    An older event can never outrank a newer one, so older ones are dropped before the shuffle.
+    An older event can never outrank a newer one, so older ones are skipped by the scan.
     """
     timed = valid_events(events)
     if since_ns > 0:
+        timed = timed.where(may_be_since(F.col("tstamp"), since_ns))
         timed = timed.where(F.col("time_ns") >= since_ns)
     return newest_per_object(timed).where(is_live())
 

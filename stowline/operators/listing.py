@@ -15,7 +15,7 @@ from stowline.functions.times import NANOS_PER_SECOND
 from stowline.operators.events import histories, live_files, live_folders, live_objects
 from stowline.operators.policies import with_owners
 from stowline.operators.skew import top_per_key
-from stowline.operators.tree import ancestry, files_in, folders_below
+from stowline.operators.tree import ancestry, descend, files_in, folders_below
 from stowline.workspace import materialize
 
 
@@ -92,10 +92,15 @@ def find_directory(events: DataFrame, directory: Directory) -> str | None:
     return start
 
 
-def _passes_all_the_way(path_pattern: str) -> Column:
-    """Whether the pattern is found in a folder's path and in that of every folder above it."""
-    on_the_way = F.transform("names", lambda _, index: folder_path(F.slice("names", 1, index + 1)))
-    return F.forall(on_the_way, lambda path: path.rlike(path_pattern))
+def _entered_folders(events: DataFrame, directory: Directory, folder: str) -> DataFrame:
+    """A whole namespace is traced at once. A part of one is walked, at the cost of that part."""
+    folders = live_folders(events).select("oid", "parentoid", "name")
+    if directory.path_pattern is not None:
+        pattern = directory.path_pattern
+        return descend(folders, folder, lambda names: folder_path(names).rlike(pattern))
+    if folder != directory.start:
+        return descend(folders, folder)
+    return folders_below(ancestry(folders), [folder])
 
 
 def list_directory(
@@ -107,10 +112,7 @@ def list_directory(
         inside = F.col("parentoid") == folder
         files = matching_files(histories(events, inside), file_filter, since_ns).where(inside)
         return files.withColumns({"relative_path": F.lit("/"), "depth": F.lit(0).cast("bigint")})
-    traced = ancestry(live_folders(events).select("oid", "parentoid", "name"))
-    entered = folders_below(traced, [folder])
-    if directory.path_pattern is not None:
-        entered = entered.where(_passes_all_the_way(directory.path_pattern))
+    entered = _entered_folders(events, directory, folder)
     return files_in(entered, matching_files(events, file_filter, since_ns)).drop("start")
 
 
@@ -127,13 +129,11 @@ def page_after(events: DataFrame, cursor: str, page_size: int) -> DataFrame:
     return pages.join(totals, "parentoid")
 
 
-def listing_attributes(
-    listed: DataFrame, events: DataFrame, root_url: str | None, *kept: str
-) -> DataFrame:
+def listing_attributes(listed: DataFrame, root_url: str | None, *kept: str) -> DataFrame:
     """The fifteen text attributes with which listed files go on, after any ``kept`` columns."""
     root = without_trailing_slash(F.lit(root_url))
     policy_is_json = F.col("well_formed") | jsontext.is_json("objectpolicy")
-    return with_owners(listed, events).select(
+    return with_owners(listed).select(
         *kept,
         "oid",
         F.col("name").alias("filename"),

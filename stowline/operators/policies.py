@@ -43,26 +43,22 @@ def node_rows(policies: DataFrame) -> DataFrame:
     )
 
 
-def with_owners(objects: DataFrame, events: DataFrame) -> DataFrame:
-    """Add ``well_formed`` and ``owner`` to objects that were derived from ``events``.
-
-    The policies are taken from the events, a scan of one column, so that ``objects`` is computed
-    only once.
-    """
+def with_owners(objects: DataFrame) -> DataFrame:
+    """Add ``well_formed`` and ``owner``. The objects are written first, so keep them narrow."""
+    keyed = materialize(objects.select("*", policy_hash()), "objects")
     owners = (
-        events.select("objectpolicy")
+        keyed.select("policy_hash", "objectpolicy")
         .distinct()
-        .select(policy_hash(), policy.ownership("objectpolicy").alias("found"))
+        .select("policy_hash", policy.ownership("objectpolicy").alias("found"))
         .select("policy_hash", "found.*")
     )
-    keyed = objects.select("*", policy_hash())
-    return keyed.join(materialize(owners, "owners"), "policy_hash", "left")
+    return keyed.join(owners, "policy_hash", "left")
 
 
 def storage_by_owner(events: DataFrame) -> DataFrame:
     """The live files and bytes of each owner."""
     return (
-        with_owners(live_files(events), events)
+        with_owners(live_files(events).select("objectpolicy", "parentoid", "size", "time_ns"))
         .groupBy(F.coalesce("owner", F.lit(NO_OWNER)).alias("owner"))
         .agg(
             F.count("*").alias("files"),
@@ -100,9 +96,9 @@ def identity_usage(objects: DataFrame, users: DataFrame) -> DataFrame:
 
 def drift_from_folders(events: DataFrame) -> DataFrame:
     """For each folder with files, how many have another owner or banner than the folder."""
-    objects = with_owners(live_objects(events), events).withColumn(
-        "label", complete_banner(F.col("security"))["label"]
-    )
+    label = complete_banner(F.col("security"))["label"].alias("label")
+    columns = ("oid", "parentoid", "isfile", "isdir", "objectpolicy", label)
+    objects = with_owners(live_objects(events).select(*columns))
     folders = objects.where(is_folder()).select(
         "oid", F.col("owner").alias("folder_owner"), F.col("label").alias("folder_label")
     )

@@ -6,7 +6,7 @@ no limit on depth. Only folders are walked; files are attached afterwards with a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,7 @@ from stowline.workspace import materialize, materialize_measured
 
 # Jumps per written pass. Each pass multiplies the known ancestry by five: 5, 25, 125 levels.
 _JUMPS_PER_PASS = 4
+_WALKED_LEVELS = 12
 
 # One jump: continue a folder's ancestry with what is known of its highest ancestor so far.
 _JUMP = (
@@ -92,6 +93,35 @@ def folders_below(traced: DataFrame, starts: Sequence[str]) -> DataFrame:
     return below.union(themselves.select("start", "start", no_names()))
 
 
+def descend(
+    folders: DataFrame, start: str, enters: Callable[[Column], Column] | None = None
+) -> DataFrame:
+    """``folders_below`` for a small part of the store, without tracing the rest of it.
+
+    Walks down from the start, into the folders whose ``names`` pass ``enters``. A walk takes a step
+    per level, so whatever lies deeper than trees usually go is found by ``ancestry`` instead.
+    """
+    known = materialize(folders.where(F.col("oid") != start), "folders")
+    children = known.selectExpr("parentoid as oid", "oid as child", "name")
+    top = F.lit(start).alias("oid"), no_names().alias("names")
+    level = known.sparkSession.range(0, 1, 1, 1).select(*top)
+    found = [level]
+    for _ in range(_WALKED_LEVELS):
+        level = level.join(children, "oid").select("child", F.array_append("names", F.col("name")))
+        level = level.toDF("oid", "names").where(enters(F.col("names")) if enters else F.lit(True))
+        level, size = materialize_measured(level, "level", folders=F.count("*"))
+        if not size["folders"]:
+            break
+        found.append(level)
+    else:
+        tops = found.pop().toDF("start", "top_names")
+        rest = folders_below_each(ancestry(known), tops.select("start")).join(tops, "start")
+        rest = rest.select("oid", F.concat("top_names", "names").alias("names"))
+        on_the_way = F.transform("names", lambda _, index: F.slice("names", 1, index + 1))
+        found.append(rest.where(F.forall(on_the_way, enters)) if enters else rest)
+    return reduce(DataFrame.union, found).select(F.lit(start).alias("start"), "oid", "names")
+
+
 def folders_below_each(traced: DataFrame, starts: DataFrame) -> DataFrame:
     """``folders_below`` for a table of distinct ``start`` ids of any size."""
     below = (

@@ -90,7 +90,7 @@ def listing_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     tree, root_url = _local_tree(tables)
     files = listing.list_directory(tables.store_events, tree, FileFilter())
-    return listing.listing_attributes(files, tables.store_events, root_url)
+    return listing.listing_attributes(files, root_url)
 
 
 def list_incremental_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def list_tree_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     tree, root_url = _local_tree(tables)
     runs = [replace(run, directory=tree, file_filter=FileFilter()) for run in WEEKLY_RUNS]
     listed = _perform(tables.store_events, runs).listed_events(tables.store_events)
-    return listing.listing_attributes(listed, tables.store_events, root_url, "run")
+    return listing.listing_attributes(listed, root_url, "run")
 
 
 def listing_run_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from stowline.operators.events import live_folders, live_objects
 from stowline.operators.policy_service import REPLY_PARTS, merged_headers
 from stowline.plans import requests
 from stowline.plans.catalog import flatten_policies
-from stowline.queries.deployment import LOCAL, distinct_files, new_output
+from stowline.queries.deployment import BANNER_COLOURS, LOCAL, distinct_files, new_output
 from stowline.sources.tables import Tables
 from stowline.targets import Targets
 
@@ -81,7 +81,8 @@ def convert_acm_to_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """A policy and banner for every source file, also where the service was never asked."""
     tables = Tables(spark, data_dir)
     files = distinct_files(tables, "acm", *_RIGHTS)
-    converted = with_converted_policies(permissions.with_permissions(files, tables.principal_map))
+    permitted = permissions.with_permissions(files, tables.principal_map)
+    converted = with_converted_policies(permitted, BANNER_COLOURS)
     return converted.selectExpr("file_id", "policy_outcome as outcome", *REPLY_PARTS)
 
 
@@ -93,7 +94,8 @@ def policy_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def policy_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live object's owner: the identity that its policy tests before granting everything."""
     events = Tables(spark, data_dir).store_events
-    return policies.with_owners(live_objects(events), events).select("oid", "well_formed", "owner")
+    objects = live_objects(events).select("oid", "objectpolicy")
+    return policies.with_owners(objects).select("oid", "well_formed", "owner")
 
 
 def storage_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
