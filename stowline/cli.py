@@ -16,12 +16,13 @@ from stowline.operators.listing import Directory, FileFilter, find_directory
 from stowline.operators.permissions import with_permissions
 from stowline.operators.policy_service import with_logged_policies
 from stowline.operators.ranges import NO_SPLITTING, Splitting
-from stowline.plans import upload
-from stowline.plans.download import download_tree
+from stowline.plans import migration, upload
+from stowline.plans.download import ScheduledDownload, download_tree
 from stowline.plans.incremental import IncrementalListing, Run
 from stowline.plans.mirror import Mirror
 from stowline.plans.reporting import requeue_failures
 from stowline.plans.sync import sync_files
+from stowline.queries.deployment import BANNER_COLOURS
 from stowline.queries.registry import all_queries
 from stowline.session import build_session
 from stowline.sinks.outputs import JobOutput
@@ -61,37 +62,59 @@ def _upload_source(tables: Tables, options: Namespace) -> uploads.UploadSource:
     return uploads.from_directory(tables.spark, options.directory, options.user)
 
 
-def _upload(tables: Tables, options: Namespace) -> DataFrame:
-    own_policies = options.policies != "static"
-    if own_policies and (options.buckets or (options.directory and not options.marking)):
-        raise SettingsError("policies per file need --origin, or --directory with --marking")
+def _upload_settings(store: Store, options: Namespace) -> upload.UploadSettings:
     split = options.split or options.piece_size or options.max_size
     sizes = options.piece_size or Splitting.piece_size, options.max_size or Splitting.max_size
-    store = _store(tables, options)
-    settings = upload.UploadSettings(
+    return upload.UploadSettings(
         _known_targets(store, options.target).names,
         options.output,
         Splitting(*sizes) if split else NO_SPLITTING,
         options.retries,
     )
 
+
+def _upload(tables: Tables, options: Namespace) -> DataFrame:
+    own_policies = options.policies != "static"
+    if own_policies and (options.buckets or (options.directory and not options.marking)):
+        raise SettingsError("policies per file need --origin, or --directory with --marking")
+    if own_policies and options.resume:
+        raise SettingsError("--resume works only with static policies")
+    store = _store(tables, options)
+    settings = _upload_settings(store, options)
+    colours = {label: (ink, paper) for label, ink, paper in options.banner} or BANNER_COLOURS
+
     def with_policies(files: DataFrame) -> DataFrame:
         marked = files.withColumn("acm", F.lit(options.marking)) if options.marking else files
         permitted = with_permissions(marked, tables.principal_map)
         if options.policies == "logged":
             return with_logged_policies(permitted, tables.policy_replies)
-        return with_converted_policies(permitted)
+        return with_converted_policies(permitted, colours)
 
     source = _upload_source(tables, options)
     if own_policies:
         result = upload.upload_with_own_policies(store, source, settings, with_policies)
-    elif options.buckets and split:
+    elif options.resume:
+        result = upload.resume_upload(store, source, settings)
+    elif options.buckets and settings.splitting != NO_SPLITTING:
         result = upload.upload_listed_ranges(store, source, settings)
     else:
         result = upload.upload_files(store, source, settings)
     return result.groupBy("target", "outcome").count()
 
 
+def _verify(tables: Tables, options: Namespace) -> DataFrame:
+    settings, source = _upload_settings(tables.store, options), _upload_source(tables, options)
+    verified = migration.verify_migration(tables.store, source, settings)
+    return verified.groupBy("target", "status").count()
+
+
+def _replicate(tables: Tables, options: Namespace) -> DataFrame:
+    store = _store(tables, options)
+    _known_targets(store, [options.sender, options.target])
+    copies = migration.replicate(store, options.sender, options.target, options.output)
+    return copies.groupBy("outcome").count()
+
+
 def _sync(tables: Tables, options: Namespace) -> DataFrame:
     store = _store(tables, options)
     settings = upload.UploadSettings(_known_targets(store, options.target).names, options.output)
@@ -110,7 +133,12 @@ def _selection(store: Store, options: Namespace) -> tuple[FileFilter, Directory]
 def _download(tables: Tables, options: Namespace) -> DataFrame:
     store = _store(tables, options)
     file_filter, directory = _selection(store, options)
-    return download_tree(store, directory, options.output, file_filter).groupBy("outcome").count()
+    if options.incremental:
+        job = ScheduledDownload(tables.spark, options.output)
+        job.update(store, Run(job.listing.last_run + 1, None, file_filter, directory))
+        return job.outputs().groupBy("last_run", "outcome").count()
+    outputs = download_tree(store, directory, options.output, file_filter, one_set_per_file=True)
+    return outputs.groupBy("outcome").count()
 
 
 def _list(tables: Tables, options: Namespace) -> DataFrame:
@@ -137,18 +165,30 @@ def _query(tables: Tables, options: Namespace) -> DataFrame:
     return tables.spark.read.parquet(options.output)
 
 
-def _add_upload_options(command: ArgumentParser) -> None:
+def _add_source_options(command: ArgumentParser) -> None:
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--directory", help="path or URL of real files")
     source.add_argument("--origin", choices=("disk", "ftp"), help="rows of source_files")
     source.add_argument("--buckets", action="store_true", help="rows of bucket_objects")
     command.add_argument("--user", help="identity that uploads a directory")
-    command.add_argument("--split", action="store_true", help="cut large files into pieces")
     command.add_argument("--piece-size", help=f"implies --split; default {Splitting.piece_size}")
     command.add_argument("--max-size", help=f"implies --split; default {Splitting.max_size}")
     command.add_argument("--retries", type=int, default=RETRY_LIMIT)
+
+
+def _add_upload_options(command: ArgumentParser) -> None:
+    command.add_argument("--split", action="store_true", help="cut large files into pieces")
+    command.add_argument("--resume", action="store_true", help="send what the last run gave up")
     command.add_argument("--policies", choices=("static", "logged", "converted"), default="static")
     command.add_argument("--marking", help="JSON access marking to give all files")
+    command.add_argument(
+        "--banner",
+        action="append",
+        nargs=3,
+        default=[],
+        metavar=("LABEL", "FOREGROUND", "BACKGROUND"),
+        help="a classification that converted policies may have; may be repeated",
+    )
 
 
 def _add_selection_options(command: ArgumentParser) -> None:
@@ -175,18 +215,27 @@ def _parser() -> ArgumentParser:
         return added
 
     uploading = command("upload", _upload, "upload files to one or more instances")
-    writers = uploading, command("sync", _sync, "upload only new and changed source files")
+    verifying = command("verify", _verify, "upload in pieces, download again and compare hashes")
+    syncing = command("sync", _sync, "upload only new and changed source files")
+    replicating = command("replicate", _replicate, "copy new and changed files between instances")
+    downloading = command("download", _download, "save a directory of the store as real files")
     readers = (
-        command("download", _download, "save a directory of the store as real files"),
+        downloading,
         command("list", _list, "list the files that earlier runs have not listed"),
         command("mirror", _mirror, "fetch newly listed files into a mirror"),
     )
+    for job in (uploading, verifying):
+        _add_source_options(job)
     _add_upload_options(uploading)
-    for writer in writers:
+    verifying.set_defaults(split=True)
+    for writer in (uploading, verifying, syncing):
         writer.add_argument("--target", action="append", required=True, help="may be repeated")
+    replicating.add_argument("--from", dest="sender", required=True, help="instance to copy from")
+    replicating.add_argument("--target", required=True, help="instance to bring up to date")
+    downloading.add_argument("--incremental", action="store_true", help="take only what is new")
     for reader in readers:
         _add_selection_options(reader)
-    for job in (*writers, *readers):
+    for job in (uploading, syncing, replicating, *readers):
         job.add_argument(
             "--include", action="append", default=[], help="an upload's output to count as stored"
         )

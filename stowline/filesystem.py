@@ -2,23 +2,54 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
 
-# Object stores show a file only once it is complete, and have no folders to create.
+from stowline.errors import SettingsError
+
+# Object stores have keys instead of folders, so there are no folders to create.
 _OBJECT_STORES = ("s3", "gcs", "abfs")
 
+# What a draft adds to the path of its folder: a slash, a dot, 32 hex digits and ".part".
+_DRAFT_NAME_BYTES = 39
+
+
+class Limits(NamedTuple):
+    """The most bytes in one name, and in a whole path."""
+
+    name_bytes: int
+    path_bytes: int
+
+
+# By URL scheme: those of POSIX disks and of HDFS. Object stores limit only the whole key.
+_LIMITS = {"file": Limits(255, 4095), "hdfs": Limits(255, 8000), "viewfs": Limits(255, 8000)}
+_KEY_LIMITS = Limits(1024, 1024)
+
+
+def limits_under(root: str) -> Limits:
+    """What the file system of a URL allows of a location below it."""
+    scheme, _, path = root.partition(":")
+    name_bytes, path_bytes = _LIMITS.get(scheme, _KEY_LIMITS)
+    return Limits(name_bytes, path_bytes - len(path.encode()) - _DRAFT_NAME_BYTES)
+
 
 class FileTree:
-    """The files under a root URL, addressed by their location relative to it."""
+    """The files under a root URL, addressed by their location relative to it.
+
+    A root on a disk must exist, so that no task writes to a disk that only its own machine sees.
+    """
 
     def __init__(self, root: str) -> None:
         if root.startswith("file:"):
             self.files, self.base = fs.LocalFileSystem(), "/" + root[len("file:") :].lstrip("/")
+            if not os.path.isdir(self.base):
+                raise SettingsError(f"{root} is no folder on this machine; executors must share it")
         else:
             self.files, self.base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
 
@@ -26,30 +57,17 @@ class FileTree:
         """The file system's own path of a location."""
         return f"{self.base}/{location}"
 
-    def read_range(
-        self, location: str, start: int, length: int, expected_size: int | None = None
-    ) -> bytes | None:
-        """What a file holds of a byte range; None if it is gone, closed or not of that size."""
-        try:
-            with self.files.open_input_file(self.path(location)) as file:
-                if expected_size not in (None, file.size()):
-                    return None
-                available = min(length, file.size() - start)
-                return file.read_at(available, start) if available > 0 else b""
-        except (FileNotFoundError, PermissionError):
-            return None
-
     @contextmanager
     def create(self, location: str) -> Iterator[pa.NativeFile]:
-        """Write a file that appears whole or not at all, so a task can be lost or run twice."""
+        """Write a file that appears whole or not at all, so a task can be lost or run twice.
+
+        Object stores need the draft as well: closing a stream after an error would publish it.
+        """
         path = self.path(location)
-        if self.files.type_name in _OBJECT_STORES:
-            with self.files.open_output_stream(path, compression=None) as stream:
-                yield stream
-            return
         folder = path.rpartition("/")[0]
         draft = f"{folder}/.{uuid.uuid4().hex}.part"
-        self.files.create_dir(folder)
+        if self.files.type_name not in _OBJECT_STORES:
+            self.files.create_dir(folder)
         stream = self.files.open_output_stream(draft, compression=None)
         try:
             with stream:

@@ -32,6 +32,16 @@ def derived_oid(*identity: Column | str) -> Column:
     return F.substring(F.regexp_replace(F.base64(digest), "[+/=]", ""), 1, OID_LENGTH)
 
 
+def file_oid(*identity: Column | str) -> Column:
+    """A ``derived_oid`` that ends in a digit, so that it differs from the ids of its pieces."""
+    return F.concat(F.left(derived_oid(*identity), F.lit(OID_LENGTH - 1)), F.lit("0"))
+
+
+def piece_oid(folder_oid: Column | str, name: Column | str) -> Column:
+    """The id of a piece: that of its folder, ending in the three letters of the piece's name."""
+    return F.concat(F.left(folder_oid, F.lit(OID_LENGTH - 3)), F.right(name, F.lit(3)))
+
+
 def is_piece_name(name: Column) -> Column:
     """Whether a file name is that of a piece or of the terminator."""
     return name.rlike(rf"\A{PIECE_PREFIX}[a-z]{{3}}\z")

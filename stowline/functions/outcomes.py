@@ -27,6 +27,11 @@ def succeeded(status_code: Column) -> Column:
     return F.coalesce(status_code.between(200, 299), F.lit(False))
 
 
+def error_text(error: Exception) -> str:
+    """An exception as the ``error`` of a row: its class, a blank, and its message."""
+    return f"{type(error).__name__} {error}".encode(errors="replace").decode()
+
+
 def error_class(error: Column) -> Column:
     """The first word of an error text."""
     return F.substring_index(error, " ", 1)

@@ -22,14 +22,6 @@ PRINCIPAL_FIELD = "share"
 WRITER_RIGHTS = "CRUD"
 READER_RIGHTS = "R"
 
-# Foreground and background of the banner of each classification.
-BANNER_COLOURS = {
-    "OPEN": ("#F4F4F4", "#2E6B45"),
-    "INTERNAL": ("#101010", "#E3C545"),
-    "PARTNERS ONLY": ("#F4F4F4", "#35599C"),
-    "RESTRICTED": ("#F4F4F4", "#A3322B"),
-}
-
 
 def _tree_call(function: str, *arguments: Column) -> Column:
     return F.format_string(f'{{"f":"{function}","a":[%s]}}', F.concat_ws(",", *arguments))
@@ -58,12 +50,13 @@ def _lisp_grant(principals: str, rights: str, *otherwise: Column) -> Column:
 
 
 def with_converted_policies(
-    permitted: DataFrame, colours: Mapping[str, tuple[str, str]] = BANNER_COLOURS
+    permitted: DataFrame, colours: Mapping[str, tuple[str, str]]
 ) -> DataFrame:
     """Add ``policy_outcome`` and, if it is ``ok``, the parts of a service reply.
 
-    ``permitted`` comes from ``with_permissions``. A classification without colours is refused as
-    ``unknown_marking``, since a guessed banner would mislabel the file.
+    ``permitted`` comes from ``with_permissions``. ``colours`` has the foreground and background of
+    each classification in use. Any other is refused as ``unknown_marking``, since a guessed banner
+    would mislabel the file.
     """
     marking = F.col("marking")
     label = F.col("classification")

@@ -18,14 +18,18 @@ RETRY_LIMIT = 2
 DELIVERY_KEY = ["file_id", "target"]
 
 
+def _check_limit(retry_limit: int) -> None:
+    if retry_limit < 0:
+        raise SettingsError("the retry limit cannot be negative")
+
+
 def retry_results(attempts: DataFrame, retry_limit: int = RETRY_LIMIT) -> DataFrame:
     """How the retry loop ends for each file and target.
 
     It ends in ``success`` at the first good answer, in ``failure`` when the first try and all
     retries have failed, and is ``pending`` until then. Later attempts are counted as ``ignored``.
     """
-    if retry_limit < 0:
-        raise SettingsError("the retry limit cannot be negative")
+    _check_limit(retry_limit)
     tries = attempts.select(*DELIVERY_KEY, "attempted_at", "attempt_id", "status_code", "error")
     tries = tries.distinct()
     totals = tries.groupBy(*DELIVERY_KEY).agg(F.count("*").alias("attempts"))
@@ -96,22 +100,57 @@ def reconcile(files: DataFrame, attempts: DataFrame, left: str, right: str) -> D
 
 
 def with_retries(
-    rows: DataFrame, send: Callable[[DataFrame], DataFrame], retry_limit: int = RETRY_LIMIT
+    rows: DataFrame,
+    send: Callable[[DataFrame], DataFrame],
+    retry_limit: int = RETRY_LIMIT,
+    failed: Column | None = None,
 ) -> DataFrame:
     """Pass rows through a sending step, and the failed ones again, up to the retry limit.
 
-    ``send`` gets the rows with the number of their ``retry``, 0 at first, and returns them with a
-    ``status_code``. Each pass is written out before the next, so that using the result does not
-    send again. Returns every row with its last answer and its ``route``.
+    ``send`` gets the rows with the number of their ``retry``, 0 at first, and returns them with
+    its answer. By default a row has ``failed`` unless that is a good ``status_code``. Each pass is
+    written out before the next, so that using the result does not send again. Returns every row
+    with its last answer and its ``route``.
     """
-    good = succeeded(F.col("status_code"))
+    _check_limit(retry_limit)
+    failed = ~succeeded(F.col("status_code")) if failed is None else failed
     finished, waiting = [], rows
     for retry in count():
         attempt = send(waiting.withColumn("retry", F.lit(retry)))
-        answers, counts = materialize_measured(attempt, "answers", failed=F.count_if(~good))
+        answers, counts = materialize_measured(attempt, "answers", failed=F.count_if(failed))
         if retry >= retry_limit or not counts["failed"]:
             break
-        finished.append(answers.where(good))
-        waiting = answers.where(~good).select(*rows.columns)
-    route = F.when(good, "success").otherwise("failure")
+        finished.append(answers.where(~failed))
+        waiting = answers.where(failed).select(*rows.columns)
+    route = F.when(failed, "failure").otherwise("success")
     return reduce(DataFrame.union, finished, answers).withColumn("route", route)
+
+
+def offer_with_retries(
+    pairs: DataFrame, attempts: DataFrame, retry_limit: int = RETRY_LIMIT
+) -> DataFrame:
+    """Whether each target has ``accepted`` each file within one run's tries, by a log of answers.
+
+    ``pairs`` has ``file_id``, ``target``, and the ``tries`` and ``last_error`` so far, which are
+    brought up to date. A pair's n-th try is answered by its n-th attempt in the log, and a try
+    beyond the log succeeds.
+    """
+    _check_limit(retry_limit)
+    (most_tries,) = pairs.agg(F.coalesce(F.max("tries"), F.lit(0)) + retry_limit + 1).first()
+    logged = attempts.select(*DELIVERY_KEY, "attempted_at", "attempt_id", "status_code", "error")
+    answer = F.struct("position", succeeded(F.col("status_code")).alias("good"), "error")
+    histories = (
+        top_per_key(logged.distinct(), DELIVERY_KEY, ["attempted_at", "attempt_id"], most_tries)
+        .groupBy(*DELIVERY_KEY)
+        .agg(F.sort_array(F.collect_list(answer)).alias("answers"))
+    )
+    ahead = F.slice("answers", F.col("tries") + 1, retry_limit + 1)
+    first_success = F.array_position(F.array_append(ahead["good"], True), True)
+    failures = F.coalesce(first_success - 1, F.lit(0))
+    last_error = F.when(failures > 0, F.get(ahead["error"], failures - 1))
+    return pairs.join(histories, DELIVERY_KEY, "left").select(
+        *DELIVERY_KEY,
+        (failures <= retry_limit).alias("accepted"),
+        (F.col("tries") + F.least(failures, F.lit(retry_limit)) + 1).alias("tries"),
+        last_error.otherwise(F.col("last_error")).alias("last_error"),
+    )

@@ -5,19 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowline.functions import paths
-from stowline.functions.outcomes import first_that_applies
+from stowline.functions import jsontext, paths
+from stowline.functions.outcomes import all_that_apply, first_that_applies
+from stowline.functions.sizes import byte_count
 from stowline.functions.text import non_empty, same_digest
 from stowline.operators.events import is_folder
 from stowline.operators.folders import FolderIndex, base_names, oldest_of_name, users_at_targets
 from stowline.operators.skew import first_per_key, lookup
-from stowline.operators.tree import ancestry, files_in, folders_below_each
+from stowline.operators.tree import ancestry, folders_below_each
 from stowline.targets import Targets
 from stowline.workspace import materialize
 
+# The columns of an event that describe its object, rather than its way into the log.
+PROPERTY_NAMES = """oid parentoid name action tstamp size mimetype objectpolicy originalobjectpolicy
+    security custom policy isfile isdir allowpartialpermissions sha256plain""".split()
+
 
 def with_properties(destinations: DataFrame, index: FolderIndex, objects: DataFrame) -> DataFrame:
-    """Add what the store holds at each destination's ``filename``.
+    """Add what the store holds at each destination's ``filename``: all columns of its event.
 
     ``status_code`` is 200 or 404, and null for a file whose path cannot be formed.
     """
@@ -25,9 +30,7 @@ def with_properties(destinations: DataFrame, index: FolderIndex, objects: DataFr
     cleaned = paths.follow_parents(paths.segments(paths.slashed("folder_names", "filename")))
     asked = destinations.withColumn("lookup_names", F.when(askable, cleaned))
     placed = index.resolve(asked, paths.all_but_last("lookup_names"), "parentoid")
-    stored = oldest_of_name(objects).select(
-        "parentoid", "name", "oid", is_folder().alias("is_folder"), "size", "mimetype", "time_ns"
-    )
+    stored = oldest_of_name(objects).withColumn("is_folder", is_folder())
     named = placed.withColumn("name", paths.last_name("lookup_names"))
     return lookup(named, stored, ["parentoid", "name"]).withColumns(
         {
@@ -37,6 +40,33 @@ def with_properties(destinations: DataFrame, index: FolderIndex, objects: DataFr
     )
 
 
+def with_differences(found: DataFrame, source_files: DataFrame) -> DataFrame:
+    """Add how each ``file_id``'s stored copy differs from its source, and its whole record as JSON.
+
+    ``found`` comes from ``with_properties``. ``differences`` lists ``kind``, ``size``, ``hash`` and
+    ``marking``; what either side does not tell is no difference.
+    """
+    sources = source_files.select(
+        "file_id",
+        byte_count("content").alias("source_size"),
+        F.sha2("content", 256).alias("source_sha256"),
+        jsontext.typed_member(jsontext.parse("acm"), "classif").alias("source_label"),
+    )
+    label = jsontext.complete_banner(F.col("security"))["label"]
+    differences = all_that_apply(
+        {
+            "kind": F.col("is_folder"),
+            "size": F.col("size") != F.col("source_size"),
+            "hash": ~same_digest("sha256plain", "source_sha256"),
+            "marking": label != F.col("source_label"),
+        }
+    )
+    record = F.to_json(F.struct(*PROPERTY_NAMES), {"ignoreNullFields": "true"})
+    return found.join(sources.distinct(), "file_id").withColumns(
+        {"security_label": label, "props": record, "differences": differences}
+    )
+
+
 def with_property_urls(destinations: DataFrame, targets: Targets) -> DataFrame:
     """Add ``clean_path`` and ``props_url``, the address of each file's properties.
 
@@ -58,53 +88,52 @@ def with_property_urls(destinations: DataFrame, targets: Targets) -> DataFrame:
     )
 
 
-def compare_user_trees(
+def _base_folders(folders: DataFrame, users: DataFrame, targets: Targets) -> DataFrame:
+    """``start``: the folder at which each user's uploads begin at each target, if it exists."""
+    steps = oldest_of_name(folders).selectExpr("parentoid as start", "name", "oid as next")
+    walk = users_at_targets(users, targets).withColumns(
+        {"start": targets.setting("namespace_oid"), "names": base_names(targets)}
+    )
+    slashes = ((row.folder_prefix or "").strip("/").count("/") for row in targets.rows)
+    for level in range(max(slashes, default=0) + 2):
+        walk = (
+            lookup(walk.withColumn("name", F.get("names", level)), steps, ["start", "name"])
+            .withColumn("start", F.nvl2("name", "next", "start"))
+            .drop("name", "next")
+        )
+    return walk.dropna(subset=["names", "start"]).select("user_dn", "target", "start")
+
+
+def pair_user_trees(
     objects: DataFrame, users: DataFrame, targets: Targets, left: str, right: str
 ) -> DataFrame:
-    """Compare each user's uploads at two instances, path by path, by their declared hashes.
+    """Each ``user_dn`` and ``path`` of the uploads at two instances, and its ``state``.
 
-    The columns ``<target>_oid`` and the states ``<target>_only`` are named after the instances.
+    ``left`` and ``right`` hold the file's event there, with the ``names`` of its folders. Files are
+    compared by their declared hashes. The states ``<target>_only`` are named after the instances.
     """
-    folders = materialize(
-        objects.where(is_folder()).select("oid", "parentoid", "name", "time_ns", "policy"),
-        "folders",
-    )
-    homes = users_at_targets(users, targets).withColumn("start", targets.setting("namespace_oid"))
-    bases = (
-        FolderIndex(folders, targets.namespaces)
-        .resolve(homes, base_names(targets), "base")
-        .where(F.col("base").isNotNull())
-        .select("user_dn", "target", F.col("base").alias("start"))
-    )
-    traced = ancestry(folders.select("oid", "parentoid", "name"))
+    folders = objects.where(is_folder()).select("oid", "parentoid", "name", "time_ns")
+    traced = ancestry(folders)
+    bases = materialize(_base_folders(traced, users, targets), "bases")
     below = folders_below_each(traced, bases.select("start").distinct())
-    files = files_in(below, objects.where(~is_folder()))
-    files = files.withColumn("path", F.concat("relative_path", "name"))
-    visible = first_per_key(files, ["start", "path"], ["time_ns", "oid"])
-
-    sides = [
-        F.max(F.when(F.col("target") == target, F.struct("oid", "sha256plain"))).alias(side)
-        for side, target in (("left", left), ("right", right))
-    ]
+    parents = below.withColumnRenamed("oid", "parentoid")
+    files = objects.where(~is_folder()).join(parents, "parentoid")
+    files = files.withColumn("path", F.concat(paths.folder_path("names"), "name"))
+    visible = first_per_key(files, ["start", "path"], ["time_ns", "oid"]).join(bases, "start")
+
+    def side(target: str, name: str) -> DataFrame:
+        file = F.struct(*objects.columns, "names").alias(name)
+        return visible.where(F.col("target") == target).select("user_dn", "path", file)
+
     equal = same_digest("left.sha256plain", "right.sha256plain")
     state = first_that_applies(
         {
-            f"{left}_only": F.col("right").isNull(),
-            f"{right}_only": F.col("left").isNull(),
+            f"{left}_only": F.isnull("right.oid"),
+            f"{right}_only": F.isnull("left.oid"),
             "unknown": equal.isNull(),
             "same": equal,
         },
         "different",
     )
-    return (
-        visible.join(bases, "start")
-        .groupBy("user_dn", "path")
-        .agg(*sides)
-        .select(
-            "user_dn",
-            "path",
-            F.col("left.oid").alias(f"{left}_oid"),
-            F.col("right.oid").alias(f"{right}_oid"),
-            state.alias("state"),
-        )
-    )
+    paired = side(left, "left").join(side(right, "right"), ["user_dn", "path"], "full")
+    return paired.withColumn("state", state)

@@ -86,7 +86,8 @@ def plan_ranges(files: DataFrame, length: Column, piece_bytes: int) -> DataFrame
     )
 
 
-def _bytes_of_range() -> Column:
+def bytes_of_range() -> Column:
+    """The part of a row's ``content`` that its planned range stands for."""
     start, length = F.col("range_start").cast("int"), F.col("range_length").cast("int")
     return F.when(start == NO_RANGE, b"").otherwise(F.col("content").substr(start + 1, length))
 
@@ -94,7 +95,7 @@ def _bytes_of_range() -> Column:
 def split_content(files: DataFrame, piece_bytes: int) -> DataFrame:
     """``plan_ranges`` for files that hold their ``content``, which becomes that of the piece."""
     planned = plan_ranges(files, byte_count("content"), piece_bytes)
-    return planned.withColumn("content", _bytes_of_range())
+    return planned.withColumn("content", bytes_of_range())
 
 
 def with_content(plan: DataFrame, contents: DataFrame, key: str) -> DataFrame:
@@ -105,15 +106,3 @@ def with_content(plan: DataFrame, contents: DataFrame, key: str) -> DataFrame:
     """
     wanted = contents.select(key, "content").dropDuplicates([key]).join(plan, key, "left_semi")
     return wanted.join(plan.hint("merge"), key)
-
-
-def cut_ranges(plan: DataFrame, contents: DataFrame, key: str) -> DataFrame:
-    """Add to each planned range its ``content``, cut from a table of whole files.
-
-    The plan is first folded into one row per file, at most ``MAX_PIECES`` ranges for each copy
-    that is wanted, so that a file is fetched once and not once per range.
-    """
-    fields = [name for name in plan.columns if name != key]
-    files = plan.groupBy(key).agg(F.collect_list(F.struct(*fields)).alias("ranges"))
-    pieces = with_content(files, contents, key).select(key, F.inline("ranges"), "content")
-    return pieces.withColumn("content", _bytes_of_range())

@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowline.functions.sizes import byte_count
 from stowline.plans.incremental import IncrementalListing, Run
 from stowline.sinks.outputs import Batch, Table
 from stowline.sinks.reports import REPORTS, report_lines
 from stowline.sinks.state import KeyedTable
+from stowline.sources.ranges import describe_content
 
 MIRRORED = Table(
     "mirrored",
     """oid string, first_run bigint, last_run bigint, fetches bigint, event_id bigint,
     parentoid string, name string, outcome string, size bigint, sha256 string""",
 )
-FETCHED = Table("fetched", "oid string, content binary, size bigint, sha256 string")
+FETCHED = Table("fetched", "oid string, block int, content binary, size bigint, sha256 string")
 
 
 class Mirror:
@@ -35,15 +35,16 @@ class Mirror:
         return self._files.current().drop("batch")
 
     def contents(self) -> DataFrame:
-        """The ``content`` of each saved ``oid``."""
+        """The ``content`` of each saved ``oid``. Long content is several rows, by ``block``."""
         last_fetches = self.files().select("oid", F.col("last_run").alias("run"))
-        fetched = self.listing.by_run(FETCHED)
-        return fetched.join(last_fetches, ["oid", "run"], "left_semi").select("oid", "content")
+        fetched = self.listing.by_run(FETCHED).join(last_fetches, ["oid", "run"], "left_semi")
+        return fetched.select("oid", "block", "content")
 
     def _fetch(self, batch: Batch, listed: DataFrame, blobs: DataFrame) -> None:
         wanted = blobs.where(F.isnotnull("content")).join(listed, "oid", "left_semi")
-        measures = {"size": byte_count("content"), "sha256": F.sha2("content", 256)}
-        fetched = batch.stage(FETCHED, wanted.withColumns(measures))
+        blocks = describe_content(wanted, ["oid"])
+        blocks = blocks.selectExpr("oid", "block", "content", "bytes as size", "sha256")
+        fetched = batch.stage(FETCHED, blocks).where(F.isnotnull("size"))
 
         run = F.lit(batch.number).cast("bigint")
         saved = F.isnotnull("sha256")

@@ -19,7 +19,7 @@ from stowline.operators.staging import (
 )
 from stowline.sinks.files import digest_joined, with_locations, write_joined
 from stowline.sinks.outputs import JobOutput, Table
-from stowline.sinks.routing import QUARANTINE
+from stowline.sinks.routing import AUDIT, QUARANTINE
 from stowline.workspace import materialize
 
 RANGES = Table("ranges")
@@ -84,13 +84,16 @@ def split_files(
     return results.distribute(pieces, table, [PIECES, UNSPLIT, QUARANTINE]).where("piece > 0")
 
 
-def join_sets(sets: DataFrame, deliveries: DataFrame, root: str) -> DataFrame:
+def join_sets(
+    sets: DataFrame, deliveries: DataFrame, root: str, earlier: DataFrame | None = None
+) -> DataFrame:
     """Write complete sets as real files under ``root``, by base directory and path.
 
-    ``sets`` are rows of ``judge_sets``, and ``deliveries`` rows of ``piece_deliveries``.
+    ``sets`` are rows of ``judge_sets``, and ``deliveries`` rows of ``piece_deliveries``. A file
+    that could not be written has an ``error`` instead of a size.
     """
     names = segments("path")
-    located = with_locations(sets, SET_KEY, slashed(segments("base_dir"), names))
+    located = with_locations(sets, SET_KEY, slashed(segments("base_dir"), names), root, earlier)
     plan = materialize(
         first_deliveries(deliveries)
         .select(*SET_KEY, "entry_id", piece_number("filename").alias("position"))
@@ -108,6 +111,8 @@ def join_sets(sets: DataFrame, deliveries: DataFrame, root: str) -> DataFrame:
         "sha256",
         "completed_at",
         "location",
+        "renamed",
+        "error",
     )
 
 
@@ -121,15 +126,23 @@ def join_pieces(staged: DataFrame, output: str) -> DataFrame:
     """Rejoin every complete set under ``<output>/files`` and return the joined files.
 
     Pieces are counted before anything is joined. The other sets are quarantined, and their pieces
-    are held so that a later run can finish them.
+    are held so that a later run can finish them; so are sets whose file could not be written.
+    Files that had to be given another name are noted in the audit table.
     """
     results = JobOutput(staged.sparkSession, output)
     deliveries = piece_deliveries(staged)
     sets = materialize(with_join_status(judge_sets(first_deliveries(deliveries))), "sets")
     complete = F.col("status") == "complete"
-    unfinished = sets.where(~complete)
-    joined, _, _ = results.append(
-        (JOINED, join_sets(sets.where(complete), deliveries, results.files_path)),
+    earlier = None
+    if results.batches(JOINED):
+        earlier = results.read(JOINED).select(*SET_KEY, "location").distinct()
+    written = join_sets(sets.where(complete), deliveries, results.files_path, earlier)
+    errors = written.where(F.isnotnull("error")).select(*SET_KEY, "error")
+    unwritten = sets.join(errors, SET_KEY).withColumn("status", F.lit("write_failed"))
+    unfinished = sets.where(~complete).unionByName(unwritten, allowMissingColumns=True)
+    joined, *_ = results.append(
+        (JOINED, written.where(F.isnull("error")).drop("error")),
+        (AUDIT, written.where("renamed")),
         (QUARANTINE, unfinished),
         (HELD_PIECES, deliveries.drop("damaged").join(unfinished, SET_KEY, "left_semi")),
     )

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from stowline.functions.attributes import attribute
 from stowline.functions.outcomes import first_that_applies
 from stowline.functions.paths import segments, slashed
-from stowline.functions.sizes import byte_count
 from stowline.operators.ranges import with_content
 from stowline.operators.skew import first_per_key
 from stowline.sinks.files import with_locations, write_files
 from stowline.sinks.outputs import JobOutput, Table
-from stowline.sinks.routing import QUARANTINE
+from stowline.sinks.routing import AUDIT, QUARANTINE
 from stowline.sources.ranges import read_files
 from stowline.workspace import materialize
 
@@ -38,17 +37,25 @@ def _with_paths(records: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _write_and_read_back(winners: DataFrame, records: DataFrame, root: str) -> DataFrame:
-    located = materialize(with_locations(winners, ["saved_path"], F.col("saved_path")), "located")
+def _write_and_read_back(
+    winners: DataFrame, records: DataFrame, earlier: DataFrame, root: str
+) -> DataFrame:
+    located = with_locations(winners, ["saved_path"], F.col("saved_path"), root, earlier)
+    located = materialize(located, "located")
     written = write_files(with_content(located, records, "uuid"), root)
-    return read_files(located.join(written, "location"), root).select(
-        "uuid",
-        F.lit("saved").alias("outcome"),
-        "saved_path",
-        "location",
-        byte_count("content").alias("size"),
-        F.sha2("content", 256).alias("sha256"),
+    written = written.select("location", "size", F.col("error").alias("write_error"))
+    error = F.coalesce("write_error", "error")
+    read_back = (
+        read_files(located.join(written, "location"), root)
+        .where(F.isnotnull("bytes") | error.isNotNull())
+        .select(
+            "uuid",
+            F.when(error.isNull(), "saved").otherwise("write_failed").alias("outcome"),
+            *("saved_path", "location", F.col("bytes").alias("size"), "sha256"),
+            *("renamed", error.alias("error")),
+        )
     )
+    return materialize(read_back, "read-back")
 
 
 def save_work_units(records: DataFrame, output: str) -> DataFrame:
@@ -56,7 +63,8 @@ def save_work_units(records: DataFrame, output: str) -> DataFrame:
 
     A path that holds ``..`` is ``unsafe``. The unit that was logged first, or saved by an earlier
     run, keeps a path, and for the others it ``exists``. The ``size`` and ``sha256`` of saved units
-    are those of the files as they are read back.
+    are those of the files as they are read back. A unit that the file system refuses is quarantined
+    as ``write_failed``, and one that had to be given another name is noted in the audit table.
     """
     results = JobOutput(records.sparkSession, output)
     units = materialize(_with_paths(records), "units")
@@ -68,8 +76,12 @@ def save_work_units(records: DataFrame, output: str) -> DataFrame:
     refused = units.join(saved_ids, "uuid", "left_anti").select(
         "uuid", F.coalesce("refusal", F.lit("exists")).alias("outcome"), "saved_path"
     )
-    saved, refused = results.append(
-        (SAVED, _write_and_read_back(winners, records, results.files_path)), (QUARANTINE, refused)
+    written = _write_and_read_back(winners, records, earlier, results.files_path)
+    failed = written.where(F.isnotnull("error")).select("uuid", "outcome", "saved_path", "error")
+    saved, refused, _ = results.append(
+        (SAVED, written.where(F.isnull("error")).drop("renamed", "error")),
+        (QUARANTINE, refused.unionByName(failed, allowMissingColumns=True)),
+        (AUDIT, written.where("renamed")),
     )
     saved_before = earlier.join(units, "uuid", "left_semi")
     return saved.unionByName(saved_before).unionByName(refused, allowMissingColumns=True)

@@ -12,7 +12,7 @@ from stowline.functions.text import same_digest
 from stowline.operators.events import live_files
 from stowline.operators.ranges import NO_SPLITTING
 from stowline.operators.skew import first_per_key, lookup
-from stowline.plans.upload import Uploader, UploadSettings, lacking
+from stowline.plans.upload import Shipment, Uploader, UploadSettings, lacking
 from stowline.sinks.store import CATALOG, StoreView
 from stowline.sources.tables import Store
 from stowline.sources.uploads import from_fetched_files
@@ -60,7 +60,10 @@ def sync_files(store: Store, source_files: DataFrame, settings: UploadSettings)
     source = from_fetched_files(source_files.withColumn("source_sha256", F.sha2("content", 256)))
     addressed = materialize(uploader.address(source.files), "addressed")
 
-    latest = _latest_sightings(addressed.where(lacking().isNull()))
+    no_content = F.when(F.isnull("source_sha256"), "no_content")
+    outcome = F.coalesce(no_content, lacking("path", "user", "name"))
+    addressed = addressed.withColumn("outcome", outcome)
+    latest = _latest_sightings(addressed.where(F.isnull("outcome")))
     placed = uploader.view.index.resolve(latest, F.col("folder_names"), "folder_oid")
     unchanged = same_digest("existing_sha256", "source_sha256")
     decision = first_that_applies({"create": F.isnull("existing_oid"), "skip": unchanged}, "update")
@@ -68,7 +71,7 @@ def sync_files(store: Store, source_files: DataFrame, settings: UploadSettings)
     decided = materialize(compared.withColumn("decision", decision), "decided")
 
     to_handle = decided.where(F.col("decision") != "skip").unionByName(
-        addressed.where(lacking().isNotNull()), allowMissingColumns=True
+        addressed.where(F.isnotnull("outcome")), allowMissingColumns=True
     )
-    uploader.publish(to_handle, lacking(), source.fetch)
+    uploader.run(Shipment(source, to_handle, lacking()))
     return decided.withColumn("store_path", slashed("folder_names", "filename"))

@@ -1,14 +1,16 @@
 """Uploading files to one or more store instances.
 
-Every upload takes the same steps. It stops on invalid target settings, decides each file's
-outcome per target, cuts large files into pieces, writes content by object id, creates each
-missing folder once, and appends the events. One batch of the output holds a whole run:
+Every upload takes the same steps. It stops on invalid target settings and addresses the listed
+files. One pass over the content then decides each file's outcome per target, cuts large files into
+pieces, hashes them and writes them by object id. Files that fail go round again by themselves.
+Last, each missing folder is created once and the events are appended. One batch of the output
+holds a whole run:
 
 ============  ==============================================================================
 ``catalog``   folder and file events in the shape of the store's log, by target
 ``content``   the bytes of each stored object, by target
 ``requests``  each stored object with its place, its attributes and its ``metadata`` document
-``audit``     each refused file with its ``outcome`` and all its attributes
+``audit``     each refused or given-up file with its ``outcome`` and all its attributes
 ``reports``   CSV lines, by target and by success or failure
 ============  ==============================================================================
 
@@ -19,17 +21,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowline.functions.identifiers import derived_oid
+from stowline.errors import SettingsError
+from stowline.functions.identifiers import MAX_PIECES, file_oid, piece_oid
 from stowline.functions.mime import mime_type
 from stowline.functions.outcomes import first_that_applies
 from stowline.functions.paths import slashed
-from stowline.functions.sizes import byte_count
 from stowline.functions.text import non_empty
-from stowline.operators.deliveries import RETRY_LIMIT, retry_results
+from stowline.operators.deliveries import RETRY_LIMIT, offer_with_retries, with_retries
 from stowline.operators.folders import FOLDER_SETTINGS, new_folder_oid, with_destinations
 from stowline.operators.ranges import NO_SPLITTING, Splitting, plan_ranges
 from stowline.operators.write_requests import metadata_document, nested_members, with_banner
@@ -37,26 +40,39 @@ from stowline.sinks.outputs import Batch, JobOutput, Table
 from stowline.sinks.reports import REPORTS, report_lines, reported_file
 from stowline.sinks.routing import AUDIT
 from stowline.sinks.store import CATALOG, CONTENT, StoreView, as_events
+from stowline.sources.ranges import CHANGED
 from stowline.sources.tables import Store
-from stowline.sources.uploads import Fetch, UploadSource
+from stowline.sources.uploads import UploadSource
 from stowline.targets import Targets
 from stowline.workspace import in_background, materialize
 
 REQUESTS = Table("requests")
 
 UPLOADED = "uploaded"
+# The outcomes of files that failed on every try, and that a later run may still get through.
+GIVEN_UP = SEND_FAILED, FETCH_FAILED = "send_failed", "fetch_failed"
 
+_FILE = ["source_id", "target"]
+_PIECE = ["piece", "total_pieces", "piece_name", "range_start", "range_length"]
 _NEEDED_PARTS = {
     "content": "content_length",
     "path": "path",
     "user": "user_folder",
     "name": "filename",
 }
+# Columns that an addressed file may bring along, with their types.
+_OPTIONAL = {
+    "outcome": "string",
+    "existing_oid": "string",
+    "existing_time_ns": "bigint",
+    "tries": "bigint",
+    "last_error": "string",
+}
 
 
 @dataclass(frozen=True)
 class UploadSettings:
-    """Where files go, how they are cut, and how often a failed write is tried again."""
+    """Where files go, how they are cut, and how often a failed file is tried again."""
 
     targets: Sequence[str]
     output: str
@@ -79,13 +95,33 @@ def _with_json_parts(rows: DataFrame) -> DataFrame:
     return with_banner(settled).withColumn("nested", nested_members())
 
 
+@dataclass(frozen=True)
+class Shipment:
+    """What one run is to upload.
+
+    ``addressed`` comes from ``Uploader.address``. A row that has an ``outcome`` already is never
+    fetched. For the others, ``refusal`` is evaluated once ``content_length`` is known, and ranges
+    follow from the column ``planned_by``. A file takes its target's policy unless it has an
+    ``objectpolicy`` column, and is created anew unless it has an ``existing_oid`` and
+    ``existing_time_ns`` to update. ``answers`` is a log of how the targets answer each try.
+    """
+
+    source: UploadSource
+    addressed: DataFrame
+    refusal: Column
+    planned_by: str = "content_length"
+    answers: DataFrame | None = None
+
+
 class Uploader:
     """The shared steps of all uploads, against the store as it was when the job began."""
 
-    def __init__(self, store: Store, settings: UploadSettings) -> None:
+    def __init__(
+        self, store: Store, settings: UploadSettings, output: JobOutput | None = None
+    ) -> None:
         self.settings = settings
         self.targets = Targets.load_usable(_with_json_parts(store.targets), settings.targets)
-        self.output = JobOutput(store.spark, settings.output)
+        self.output = output or JobOutput(store.spark, settings.output)
         self.view = StoreView(store.events, self.targets, self.output)
         self._users = store.users
 
@@ -93,100 +129,144 @@ class Uploader:
         """Each listed file once per target, with the folder it belongs in."""
         return with_destinations(files, self._users, self.targets)
 
-    def publish(self, addressed: DataFrame, refusal: Column, fetch: Fetch) -> int:
-        """``write`` as the output's next batch, trying again on failure. Returns its number."""
-        return self.output.publish(
-            lambda batch: self.write(batch, addressed, refusal, fetch), self.settings.retry_limit
+    def usual_refusal(self) -> Column:
+        """Why a file cannot go: it is ``lacking`` a part, or too large."""
+        return F.coalesce(lacking(), self.settings.splitting.refusal(F.col("content_length")))
+
+    def run(self, shipment: Shipment) -> DataFrame:
+        """``write`` the output's next batch. Returns a row per stored object and failed file."""
+        with self.output.batch(retries=self.settings.retry_limit) as batch:
+            self.write(batch, shipment)
+        stored, failed = (self.output.read(table, [batch.number]) for table in (REQUESTS, AUDIT))
+        return stored.unionByName(failed, allowMissingColumns=True)
+
+    def write(self, batch: Batch, shipment: Shipment) -> None:
+        """Store the files that can be stored, and record the others."""
+        given = shipment.addressed
+        absent = {name: kind for name, kind in _OPTIONAL.items() if name not in given.columns}
+        completed = given.withColumns({name: F.lit(None).cast(absent[name]) for name in absent})
+        addressed = materialize(completed, "addressed")
+
+        waiting = self._offered(addressed.where(F.isnull("outcome")), shipment.answers)
+        judged, receipts = self._transfer(batch, waiting.drop("outcome"), shipment)
+        judged = judged.unionByName(
+            addressed.where(F.isnotnull("outcome")).fillna(0, ["tries"]), allowMissingColumns=True
+        )
+        uploaded = judged.where(F.col("outcome") == UPLOADED)
+        failed = judged.where(F.col("outcome") != UPLOADED).drop("file_oid")
+        failed = failed.withColumn("piece", F.lit(0).cast("bigint"))
+        batch.write(AUDIT, failed)
+
+        folder_events = in_background(self.output.spark, lambda: self._folder_events(uploaded))
+        requests = batch.stage(REQUESTS, self._requests(uploaded, receipts))
+        batch.write(REPORTS, self._report(requests, failed))
+        batch.write(CATALOG, folder_events.result().unionByName(self._object_events(requests)))
+
+    def _offered(self, files: DataFrame, answers: DataFrame | None) -> DataFrame:
+        """Add whether the target has ``accepted`` each file, and count the tries that took."""
+        counted = files.fillna(0, ["tries"])
+        if answers is None:
+            return counted.withColumns({"accepted": F.lit(True), "tries": F.col("tries") + 1})
+        pairs = counted.select(F.col("source_id").alias("file_id"), "target", "tries", "last_error")
+        offers = offer_with_retries(pairs, answers, self.settings.retry_limit)
+        offers = offers.withColumnRenamed("file_id", "source_id")
+        return files.drop("tries", "last_error").join(offers, _FILE)
+
+    def _transfer(
+        self, batch: Batch, files: DataFrame, shipment: Shipment
+    ) -> tuple[DataFrame, DataFrame]:
+        """Move the content. Returns each file's ``outcome``, and a receipt for each object."""
+        receipts = []
+
+        def attempt(waiting: DataFrame) -> DataFrame:
+            # Each try has ids of its own, so no event refers to what a failed try left behind.
+            run = F.lit(f"{shipment.source.name} {self.output.batch_path(batch.number)}")
+            identity = (*_FILE, "folder_names", "filename", "retry", run.alias("run"))
+            named = waiting.withColumn("file_oid", F.coalesce("existing_oid", file_oid(*identity)))
+            notes = batch.sift(CONTENT, self._blocks(named, shipment), "content")
+            receipts.append(notes.where(F.isnotnull("bytes")))
+            return _with_outcomes(named, notes)
+
+        failed = F.col("outcome") == FETCH_FAILED
+        judged = with_retries(files, attempt, self.settings.retry_limit, failed)
+        was_tried = F.col("outcome").isin(UPLOADED, *GIVEN_UP)
+        counts = {
+            "tries": F.when(was_tried, F.col("tries") + F.col("retry")).otherwise(0),
+            "last_error": F.when(was_tried, F.col("last_error")),
+        }
+        judged = judged.withColumns(counts).drop("accepted", "retry", "route")
+        return judged, reduce(DataFrame.union, receipts)
+
+    def _blocks(self, files: DataFrame, shipment: Shipment) -> DataFrame:
+        """The one pass over content: each object's blocks, and a row for each refused file."""
+        refusal = F.coalesce(shipment.refusal, F.when(~F.col("accepted"), SEND_FAILED))
+        opened = shipment.source.open(files).withColumn("refusal", refusal)
+        is_wanted = F.isnull("refusal")
+        length = F.when(is_wanted, F.col(shipment.planned_by)).alias("length")
+        fetched = [name for name in opened.columns if name not in files.columns]
+        narrow = opened.select(*_FILE, "file_oid", "filename", length, *fetched)
+        ranges = plan_ranges(narrow, F.col("length"), self.settings.splitting.piece_bytes)
+        ranges = ranges.withColumn("range_start", F.when(is_wanted, F.col("range_start")))
+        return shipment.source.read(ranges).select(
+            F.coalesce(piece_oid("file_oid", "piece_name"), "file_oid").alias("oid"),
+            *("block", "content", "bytes", "sha256"),
+            mime_type(F.col("head"), F.coalesce("piece_name", "filename")).alias("mimetype"),
+            *("file_oid", "content_length", "refusal", "error", *_PIECE, *_FILE),
         )
 
-    def run(self, addressed: DataFrame, refusal: Column, fetch: Fetch) -> DataFrame:
-        """``publish``, and return a row per stored object and per refused file."""
-        number = self.publish(addressed, refusal, fetch)
-        stored, refused = (self.output.read(table, [number]) for table in (REQUESTS, AUDIT))
-        return stored.unionByName(refused, allowMissingColumns=True)
+    def _folder_events(self, uploaded: DataFrame) -> DataFrame:
+        planned = self.view.plan_folders(uploaded)
+        return materialize(self.view.folder_events(planned), "new-folders")
 
-    def write(self, batch: Batch, addressed: DataFrame, refusal: Column, fetch: Fetch) -> None:
-        """Store the addressed files whose ``refusal`` is null, and record the others.
+    def _requests(self, uploaded: DataFrame, receipts: DataFrame) -> DataFrame:
+        """One row per stored object. A split file's id is that of a new folder for its pieces."""
+        names = F.col("folder_names")
+        new_folder = new_folder_oid(names, self.view.generation)
+        files = self.view.index.resolve(uploaded, names, "existing_parentoid")
+        files = files.withColumn("folder_oid", F.coalesce("existing_parentoid", new_folder))
+        has_own_policy = "objectpolicy" in files.columns
+        if has_own_policy:
+            files = _with_json_parts(files.withColumn("custom", self.targets.setting("custom")))
 
-        A file takes its target's policy unless it has an ``objectpolicy`` column, and is created
-        anew unless it has an ``existing_oid`` and ``existing_time_ns`` to update.
-        """
-        outcome = F.coalesce(refusal, F.lit(UPLOADED))
-        judged = materialize(addressed.withColumn("outcome", outcome), "judged")
-        accepted = judged.where(F.col("outcome") == UPLOADED)
-        refused = judged.where(F.col("outcome") != UPLOADED)
-
-        content, changed = _store_content(batch, self._objects(accepted), fetch)
-        if changed is not None:
-            withdrawn = accepted.join(changed, "source_id", "left_semi")
-            refused = refused.unionByName(withdrawn.withColumn("outcome", F.lit("changed")))
-            accepted = accepted.join(changed, "source_id", "left_anti")
-        refused = refused.withColumn("piece", F.lit(0).cast("bigint"))
-        batch.write(AUDIT, refused)
-
-        objects = self._objects(accepted)
-        folder_events = in_background(self.output.spark, lambda: self._folder_events(objects))
-        requests = batch.stage(REQUESTS, self._requests(objects, content))
-
-        file_events = as_events(requests, is_file=True, after_ns=F.col("existing_time_ns"))
-        batch.write(CATALOG, folder_events.result().unionByName(file_events))
-        batch.write(REPORTS, self._report(requests, refused))
-
-    def _objects(self, accepted: DataFrame) -> DataFrame:
-        """One row per object to store. A split file becomes a folder that holds its pieces."""
-        if "existing_oid" not in accepted.columns:
-            accepted = accepted.withColumns(
-                {
-                    "existing_oid": F.lit(None).cast("string"),
-                    "existing_time_ns": F.lit(None).cast("bigint"),
-                }
-            )
-        generation = F.lit(self.view.generation).alias("generation")
-        new_oid = derived_oid("target", "source_id", "folder_names", "piece", generation)
-        own_folder = F.when(F.col("piece") > 0, F.array_append("folder_names", F.col("filename")))
-        pieces = plan_ranges(accepted, F.col("content_length"), self.settings.splitting.piece_bytes)
-        return pieces.withColumns(
+        # A file that is sent as listed declares its listed size. Cutting measures the bytes.
+        as_listed = self.settings.splitting == NO_SPLITTING and "listed_size" in files.columns
+        measured = receipts.drop("block", "content_length", "refusal", "error")
+        objects = files.hint("merge").join(measured, [*_FILE, "file_oid"])
+        described = objects.withColumns(
             {
-                "oid": F.coalesce("existing_oid", new_oid),
                 "action": F.when(F.isnull("existing_oid"), "C").otherwise("U"),
-                "folder_names": F.coalesce(own_folder, "folder_names"),
                 "name": F.coalesce("piece_name", "filename"),
+                "parentoid": F.nvl2("piece_name", "file_oid", "folder_oid"),
+                "store_path": slashed(names, "filename", "piece_name"),
+                "size": F.coalesce("listed_size", F.lit(0)) if as_listed else F.col("bytes"),
+                **({} if has_own_policy else self._target_defaults()),
             }
         )
+        return described.withColumn("metadata", metadata_document(F.col("nested"))).drop("nested")
 
-    def _folder_events(self, objects: DataFrame) -> DataFrame:
-        planned = self.view.plan_folders(objects)
-        return materialize(self.view.folder_events(planned), "new-folders")
+    def _object_events(self, requests: DataFrame) -> DataFrame:
+        """The events of the stored objects, and of one folder for each split file.
 
-    def _requests(self, objects: DataFrame, content: DataFrame) -> DataFrame:
-        names = F.col("folder_names")
-        # A file that is sent as listed declares its listed size. Cutting measures the bytes.
-        as_listed = self.settings.splitting == NO_SPLITTING
-        size = F.coalesce("listed_size", F.lit(0)) if as_listed else F.col("bytes")
-        # Spark estimates the pieces by the number of their files, and would broadcast too many.
-        described = objects.hint("merge").join(content, ["target", "oid"])
-        placed = self.view.index.resolve(described, names, "existing_parentoid").withColumns(
-            {
-                "parentoid": F.coalesce(
-                    "existing_parentoid", new_folder_oid(names, self.view.generation)
-                ),
-                "store_path": slashed(names, "name"),
-                "size": size,
-            }
+        Of pieces that share a path, readers take the least time and id. So that they get one whole
+        set, a longer set is stamped a little earlier, and ids order all pieces of two sets alike.
+        """
+        delay_ns = F.coalesce(MAX_PIECES + 1 - F.col("total_pieces"), F.lit(0))
+        files = as_events(
+            requests, is_file=True, after_ns=F.col("existing_time_ns"), delay_ns=delay_ns
         )
-        if "objectpolicy" in objects.columns:
-            settled = _with_json_parts(placed.withColumn("custom", self.targets.setting("custom")))
-        else:
-            settled = placed.withColumns(self._target_defaults())
-        return settled.withColumn("metadata", metadata_document(F.col("nested"))).drop("nested")
+        place = {"oid": "file_oid", "parentoid": "folder_oid", "name": "filename"}
+        folders = requests.where(F.col("piece") == 1).withColumns(
+            {name: F.col(column) for name, column in place.items()} | self._target_defaults()
+        )
+        return files.unionByName(as_events(folders, is_file=False))
 
     def _target_defaults(self) -> dict[str, Column]:
         defaults = {name: self.targets.setting(name) for name in ("custom", "banner", "nested")}
         return defaults | {name: non_empty(self.targets.setting(name)) for name in FOLDER_SETTINGS}
 
-    def _report(self, requests: DataFrame, refused: DataFrame) -> DataFrame:
+    def _report(self, requests: DataFrame, failed: DataFrame) -> DataFrame:
         piece = F.when(F.col("piece") > 0, F.col("piece").cast("string"))
-        units = requests.unionByName(refused, allowMissingColumns=True).withColumns(
+        units = requests.unionByName(failed, allowMissingColumns=True).withColumns(
             {
                 "uuid": F.concat_ws("#", F.col("source_id").cast("string"), piece),
                 "route": F.when(F.col("outcome") == UPLOADED, "success").otherwise("failure"),
@@ -194,34 +274,24 @@ class Uploader:
         )
         file = reported_file(F.col("source_folder"), F.coalesce("filename", F.lit("")))
         part = None if self.settings.splitting == NO_SPLITTING else F.coalesce(piece, F.lit(""))
-        size = F.coalesce("size", "listed_size")
+        size = F.coalesce(*(name for name in ("size", "listed_size") if name in units.columns))
         return report_lines(units, F.concat_ws("/", file, "piece_name"), size, part, file)
 
 
-def _store_content(
-    batch: Batch, objects: DataFrame, fetch: Fetch
-) -> tuple[DataFrame, DataFrame | None]:
-    """Fetch and write the objects' bytes.
-
-    Returns what was measured of each object and, if there are any, the ``source_id`` of files that
-    have changed or vanished since they were listed. No event will refer to what was read of those.
-    """
-    ranges = objects.select(
-        "source_id", "content_length", "range_start", "range_length", "target", "oid", "name"
-    )
-    fetched = fetch(ranges).select(
-        "oid",
-        "content",
-        byte_count("content").alias("bytes"),
-        F.sha2("content", 256).alias("sha256"),
-        mime_type(F.col("content"), F.col("name")).alias("mimetype"),
-        "source_id",
-        "target",
+def _with_outcomes(files: DataFrame, notes: DataFrame) -> DataFrame:
+    """Add what one try has shown of each file. One failed range fails the whole file."""
+    found = notes.groupBy(*_FILE).agg(
+        F.max("content_length").alias("content_length"),
+        F.max("refusal").alias("refusal"),
+        F.bool_or(F.col("error") == CHANGED).alias("has_changed"),
+        F.max("error").alias("error"),
     )
-    failures, unread = Observation(), F.isnull("bytes")
-    stored = batch.stage(CONTENT, fetched.observe(failures, F.count_if(unread).alias("ranges")))
-    changed = stored.where(unread).select("source_id") if failures.get["ranges"] else None
-    return stored.select("target", "oid", "bytes", "sha256", "mimetype"), changed
+    failures = {CHANGED: F.col("has_changed"), FETCH_FAILED: F.isnotnull("error")}
+    verdict = {
+        "outcome": F.coalesce("refusal", first_that_applies(failures, UPLOADED)),
+        "last_error": F.coalesce("error", "last_error"),
+    }
+    return files.join(found, _FILE).withColumns(verdict).drop("refusal", "has_changed", "error")
 
 
 def upload_files(
@@ -229,23 +299,27 @@ def upload_files(
 ) -> DataFrame:
     """Upload under each target's own policy.
 
-    ``answers`` is a log of send attempts. A file whose first try and retries all failed at a
-    target is refused there as ``send_failed``; the other targets are not affected.
+    ``answers`` is a log of send attempts. A file that a target turns down on the first try and all
+    retries is given up there as ``send_failed``, and one that cannot be read as ``fetch_failed``.
+    Other files and other targets are not affected.
     """
     uploader = Uploader(store, settings)
     addressed = uploader.address(source.files)
-    refusal = F.coalesce(lacking(), settings.splitting.refusal(F.col("content_length")))
-    if answers is not None:
-        results = retry_results(answers, settings.retry_limit).select(
-            F.col("file_id").alias("source_id"),
-            "target",
-            F.col("outcome").alias("send_outcome"),
-            "retries",
-            F.col("error").alias("send_error"),
-        )
-        addressed = addressed.join(results, ["source_id", "target"], "left")
-        refusal = F.coalesce(refusal, F.when(F.col("send_outcome") == "failure", "send_failed"))
-    return uploader.run(addressed, refusal, source.fetch)
+    return uploader.run(Shipment(source, addressed, uploader.usual_refusal(), answers=answers))
+
+
+def resume_upload(
+    store: Store, source: UploadSource, settings: UploadSettings, answers: DataFrame | None = None
+) -> DataFrame:
+    """``upload_files`` for just the files and targets that the output's last run gave up."""
+    uploader = Uploader(store, settings)
+    if not uploader.output.batches(AUDIT):
+        raise SettingsError(f"{settings.output} holds no upload to resume")
+    given_up = uploader.output.read_last(AUDIT).where(F.col("outcome").isin(*GIVEN_UP))
+    addressed = uploader.address(source.files).join(
+        given_up.select(*_FILE, "tries", "last_error"), _FILE
+    )
+    return uploader.run(Shipment(source, addressed, uploader.usual_refusal(), answers=answers))
 
 
 def upload_with_own_policies(
@@ -262,20 +336,21 @@ def upload_with_own_policies(
     """
     uploader = Uploader(store, settings)
     no_policy = F.nullif("policy_outcome", F.lit("ok"))
-    refusal = F.coalesce(lacking("content", "path", "user"), no_policy, lacking("name"))
-    return uploader.run(uploader.address(with_policies(source.files)), refusal, source.fetch)
+    refusal = F.coalesce(lacking("content", "path", "user"), no_policy, uploader.usual_refusal())
+    return uploader.run(Shipment(source, uploader.address(with_policies(source.files)), refusal))
 
 
 def upload_listed_ranges(store: Store, source: UploadSource, settings: UploadSettings) -> DataFrame:
     """Upload along ranges that follow from the listed size.
 
-    An object whose content no longer has that size is refused as ``changed``.
+    An object whose listed size allows no plan is refused without being fetched. One whose content
+    turns out not to have that size is refused as ``changed``.
     """
     uploader = Uploader(store, settings)
-    refusal = F.coalesce(
-        settings.splitting.refusal(F.col("listed_size")),
-        lacking("content"),
-        F.when(F.col("content_length") != F.col("listed_size"), "changed"),
-        lacking(),
-    )
-    return uploader.run(uploader.address(source.files), refusal, source.fetch)
+    unplanned = settings.splitting.refusal(F.col("listed_size"))
+    if "outcome" in source.files.columns:
+        unplanned = F.coalesce("outcome", unplanned)
+    addressed = uploader.address(source.files).withColumn("outcome", unplanned)
+    changed = F.when(F.col("content_length") != F.col("listed_size"), CHANGED)
+    refusal = F.coalesce(lacking("content"), changed, lacking())
+    return uploader.run(Shipment(source, addressed, refusal, planned_by="listed_size"))

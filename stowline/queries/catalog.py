@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stowline.operators import events
 from stowline.operators.buckets import latest_versions
-from stowline.operators.lookups import compare_user_trees
+from stowline.operators.lookups import pair_user_trees
 from stowline.plans.catalog import Catalog, load_events
 from stowline.plans.requests import take_in_listings
 from stowline.queries.deployment import BOTH, LOCAL, REMOTE, new_output
@@ -54,7 +54,9 @@ def compare_instances(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     targets = Targets.load(tables.store_targets, BOTH)
     objects = events.live_objects(tables.store_events)
-    return compare_user_trees(objects, tables.store_users, targets, LOCAL, REMOTE)
+    return pair_user_trees(objects, tables.store_users, targets, LOCAL, REMOTE).selectExpr(
+        "user_dn", "path", "left.oid as local_oid", "right.oid as remote_oid", "state"
+    )
 
 
 def read_listing_replies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.operators.conversion import with_converted_policies
+from stowline.operators.deliveries import RETRY_LIMIT
 from stowline.operators.listing import Directory
 from stowline.operators.permissions import with_permissions
+from stowline.operators.policies import with_owners
 from stowline.operators.policy_service import with_logged_policies
-from stowline.plans import download, upload
+from stowline.operators.skew import first_per_key
+from stowline.plans import download, migration, upload
 from stowline.plans.mirror import Mirror
 from stowline.plans.save import save_work_units
 from stowline.plans.sync import sync_files
 from stowline.plans.upload import UPLOADED, UploadSettings
 from stowline.queries.deployment import (
+    BANNER_COLOURS,
     BOTH,
     LOCAL,
     REMOTE,
@@ -31,9 +36,11 @@ from stowline.sources.uploads import from_buckets, from_fetched_files
 from stowline.targets import check_settings
 
 
-def _upload_origin(tables: Tables, origin: str, targets: Sequence[str]) -> DataFrame:
+def _upload_origin(
+    tables: Tables, origin: str, targets: Sequence[str], retry_limit: int = RETRY_LIMIT
+) -> DataFrame:
     source = from_fetched_files(files_from(tables, origin))
-    settings = UploadSettings(targets, new_output(tables.spark))
+    settings = UploadSettings(targets, new_output(tables.spark), retry_limit=retry_limit)
     uploaded = upload.upload_files(tables.store, source, settings)
     return uploaded.withColumnRenamed("source_id", "file_id")
 
@@ -67,7 +74,7 @@ def upload_ftp_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_multi_instance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload the files from disks to both instances, each with its own folders and settings."""
-    return _upload_origin(Tables(spark, data_dir), "disk", BOTH).select(
+    return _upload_origin(Tables(spark, data_dir), "disk", BOTH, retry_limit=0).select(
         "file_id",
         "target",
         "outcome",
@@ -108,7 +115,8 @@ def upload_converted_permissions(spark: SparkSession, data_dir: str) -> DataFram
     tables = Tables(spark, data_dir)
 
     def with_policies(files: DataFrame) -> DataFrame:
-        return with_converted_policies(with_permissions(files, tables.principal_map))
+        permitted = with_permissions(files, tables.principal_map)
+        return with_converted_policies(permitted, BANNER_COLOURS)
 
     source = from_fetched_files(files_from(tables, "disk"))
     settings = UploadSettings([LOCAL], new_output(spark))
@@ -132,6 +140,61 @@ def upload_with_splitting(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resume_failed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload to two unreliable instances, then send again only what the first run gave up."""
+    tables = Tables(spark, data_dir)
+    source = from_fetched_files(files_from(tables, "disk"))
+    job = tables.store, source, UploadSettings(BOTH, new_output(spark)), tables.send_attempts
+    first = upload.upload_files(*job).withColumn("run", F.lit(1).cast("bigint"))
+    runs = first.unionByName(upload.resume_upload(*job).withColumn("run", F.lit(2)))
+    return first_per_key(runs, ["source_id", "target"], [F.desc("run")]).select(
+        F.col("source_id").alias("file_id"),
+        "target",
+        "outcome",
+        "tries",
+        F.when(F.col("tries") > 0, F.col("run")).alias("run"),
+        "last_error",
+        "store_path",
+        "sha256",
+    )
+
+
+def verify_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload in pieces to two empty instances, download both, and compare with the sources."""
+    tables = Tables(spark, data_dir)
+    source = from_fetched_files(files_from(tables, "disk"))
+    settings = UploadSettings(BOTH, new_output(spark), SMALL_PIECES)
+    return migration.verify_migration(tables.store, source, settings, tables.send_attempts).select(
+        F.col("source_id").alias("file_id"),
+        "target",
+        "status",
+        "store_path",
+        "joined",
+        "peers",
+        "source_sha256",
+        "size",
+        "sha256",
+    )
+
+
+def replicate_to_remote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy each user's new and changed local files to the remote instance, under their policies."""
+    store = Tables(spark, data_dir).store
+    return with_owners(migration.replicate(store, LOCAL, REMOTE, new_output(spark))).selectExpr(
+        "user_dn",
+        "path",
+        "source_oid as local_oid",
+        "existing_oid as remote_oid",
+        "state",
+        "outcome",
+        "store_path",
+        "size",
+        "sha256",
+        "owner",
+        "banner.label as security_label",
+    )
+
+
 def upload_bucket_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the latest version of every bucket object to both instances."""
     tables = Tables(spark, data_dir)
@@ -180,6 +243,16 @@ def download_store_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.select("path", "joined", "sources", "outcome", "size", "sha256")
 
 
+def download_tree_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real tree that four weekly runs fill, each taking only newly listed files."""
+    tables = Tables(spark, data_dir)
+    tree = Directory(local_namespace(tables))
+    job = download.ScheduledDownload(spark, new_output(spark))
+    for run in WEEKLY_RUNS:
+        job.update(tables.store, replace(run, directory=tree))
+    return job.outputs().drop("location")
+
+
 def download_incremental_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mirror that four weekly runs leave, each fetching only newly listed files."""
     tables = Tables(spark, data_dir)

@@ -92,6 +92,25 @@ def lookup_file_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_stored_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole record of each source file found locally, and where it disagrees with the file."""
+    tables = Tables(spark, data_dir)
+    targets, index = _indexed(tables, [LOCAL])
+    asked = _destinations(tables, targets, "filename")
+    answers = lookups.with_properties(asked, index, live_objects(tables.store_events))
+    return lookups.with_differences(answers.where("status_code = 200"), tables.source_files).select(
+        "file_id",
+        "oid",
+        "objectpolicy",
+        "originalobjectpolicy",
+        "custom",
+        "sha256plain",
+        "security_label",
+        "props",
+        "differences",
+    )
+
+
 def build_property_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned and encoded address of each source file's properties at the local instance."""
     tables = Tables(spark, data_dir)

@@ -60,7 +60,7 @@ def piece_set_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_file_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejoin the complete sets of pieces into real files."""
     joined = pieces.join_pieces(Tables(spark, data_dir).staged_files, new_output(spark))
-    return joined.drop("completed_at", "location")
+    return joined.drop("completed_at", "location", "renamed")
 
 
 def split_join_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

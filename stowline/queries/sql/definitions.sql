@@ -41,7 +41,7 @@ local_files AS (
 runs AS (
     SELECT schedule, run, cutoff,
         CASE schedule WHEN 'changed' THEN if(run <= 2, 2000, 100) WHEN 'tree' THEN 0 END AS min_size
-    FROM unnest(['steady', 'changed', 'tree']) schedules(schedule), (
+    FROM unnest(['steady', 'changed', 'tree', 'whole tree']) schedules(schedule), (
         VALUES (1::BIGINT, TIMESTAMPTZ '2024-03-08 00:00:00+00'),
             (2, TIMESTAMPTZ '2024-03-15 00:00:00+00'),
             (3, TIMESTAMPTZ '2024-03-22 00:00:00+00'),
@@ -55,7 +55,7 @@ seen_objects AS MATERIALIZED (
 ),
 seen_trees AS (
     SELECT schedule, run, namespace_oid AS start, namespace_oid AS parentoid, '/' AS folder_path
-    FROM runs, store_targets WHERE schedule = 'tree' AND target = 'local'
+    FROM runs, store_targets WHERE schedule LIKE '%tree' AND target = 'local'
     UNION ALL
     SELECT schedule, run, t.start, f.oid, t.folder_path || f.name || '/'
     FROM seen_trees t JOIN seen_objects f USING (schedule, run, parentoid)
@@ -64,7 +64,8 @@ seen_trees AS (
 candidates AS MATERIALIZED (
     SELECT * FROM seen_objects LEFT JOIN seen_trees USING (schedule, run, parentoid)
     WHERE NOT is_folder AND (min_size IS NULL OR coalesce(size, 0) >= min_size)
-        AND (schedule <> 'tree' OR (folder_path IS NOT NULL AND replace(name, '.', '') <> ''))
+        AND (schedule NOT LIKE '%tree' OR folder_path IS NOT NULL)
+        AND (schedule <> 'tree' OR replace(name, '.', '') <> '')
 ),
 states_before AS (
     SELECT schedule, run, 0::BIGINT AS mark_ns, []::VARCHAR[] AS remembered FROM runs WHERE run = 1

@@ -53,7 +53,7 @@ def stream_join_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejoin each split file as soon as its last piece has come."""
     job = PieceJoiner(spark, new_output(spark))
     replay(job, [Feed(Tables(spark, data_dir).staged_files, "arrived_at")])
-    return job.result().drop("location", "batch")
+    return job.result().drop("location", "renamed", "batch")
 
 
 def stream_stalled_piece_sets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,19 +14,19 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import Future, wait
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from threading import Lock
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stowline.hadoop import Folder
-from stowline.workspace import in_background, scratch_scope, writer_of
+from stowline.workspace import in_background, materialize, scratch_scope, writer_of
 
 _log = logging.getLogger(__name__)
 
@@ -57,11 +57,15 @@ def _load(
 
 
 class Batch:
-    """A batch that is being written. Its tables are written side by side."""
+    """A batch that is being written. Its tables are written side by side.
 
-    def __init__(self, spark: SparkSession, number: int, path: str) -> None:
+    A write that fails is started again by itself, up to ``retries`` times.
+    """
+
+    def __init__(self, spark: SparkSession, number: int, path: str, retries: int = 0) -> None:
         self.number = number
         self.path = path
+        self._retries = retries
         self._spark = spark
         self._writes: list[Future] = []
 
@@ -74,6 +78,24 @@ class Batch:
         path = self._save(table, rows)
         return _load(self._spark, table, rows.schema, path, [path])
 
+    def sift(self, table: Table, rows: DataFrame, payload: str) -> DataFrame:
+        """Add the rows that have a ``payload`` to a table. Returns all rows, without that column.
+
+        Takes one pass, and may be called again for the same table.
+        """
+        part = f"p{uuid.uuid4().hex}"
+        folder = f"{self.path}/{part}"
+        sifted = rows.withColumn("loaded", F.isnotnull(payload).cast("int"))
+        self._try(writer_of(sifted).partitionBy("loaded", *table.partition_by), folder)
+        notes = self._spark.read.schema(sifted.schema).parquet(folder)
+        notes = materialize(notes.drop(payload, "loaded"), "notes")
+        if Folder(self._spark, folder).find("loaded=1"):
+            Folder(self._spark, f"{self.path}/{table.folder}").create()
+            destination = f"{self.path}/{table.folder}/part={part}"
+            Folder(self._spark, f"{folder}/loaded=1").rename(destination)
+        Folder(self._spark, folder).remove()
+        return notes
+
     def distribute(self, rows: DataFrame, name: Column, tables: Sequence[Table]) -> None:
         """Write each row to the one of several plain tables that it names, all in one pass."""
         folder = f"{self.path}/_{uuid.uuid4().hex}"
@@ -99,9 +121,19 @@ class Batch:
     def _save(self, table: Table, rows: DataFrame) -> str:
         path = f"{self.path}/{table.folder}"
         writer = writer_of(rows).format(table.format).options(**table.options)
-        writer.partitionBy(*table.partition_by).save(path)
+        self._try(writer.partitionBy(*table.partition_by), path)
         return path
 
+    def _try(self, writer: DataFrameWriter, path: str) -> None:
+        """Errors in plans and values have classes of their own, and are not worth a retry."""
+        for _ in range(self._retries):
+            try:
+                return writer.save(path)
+            except Py4JJavaError:
+                _log.warning("writing %s failed and is started again", path, exc_info=True)
+                Folder(self._spark, path).remove()
+        return writer.save(path)
+
 
 class JobOutput:
     """The output folder of one job, across all of its runs."""
@@ -122,7 +154,7 @@ class JobOutput:
         return sorted(int(path.removeprefix(_BATCH_PREFIX).removesuffix(suffix)) for path in found)
 
     @contextmanager
-    def batch(self, number: int | None = None) -> Iterator[Batch]:
+    def batch(self, number: int | None = None, retries: int = 0) -> Iterator[Batch]:
         """Write a batch, by default the next one. It is published if the block ends well.
 
         Scratch tables that are made inside the block are removed at its end.
@@ -132,27 +164,13 @@ class JobOutput:
         draft = Folder(self.spark, f"{self.path}/_drafts/{uuid.uuid4().hex}")
         draft.create()
         try:
-            with scratch_scope(self.spark), Batch(self.spark, number, draft.url) as batch:
+            with scratch_scope(self.spark), Batch(self.spark, number, draft.url, retries) as batch:
                 yield batch
             draft.rename(self.batch_path(number))
         except BaseException:
             draft.remove()
             raise
 
-    def publish(self, fill: Callable[[Batch], None], retries: int = 0) -> int:
-        """Publish the next batch as ``fill`` writes it, and return its number.
-
-        A failed attempt leaves nothing behind, so trying again cannot duplicate rows.
-        """
-        for attempt in range(retries):
-            try:
-                return self.publish(fill)
-            except (Py4JJavaError, PySparkException, OSError):
-                _log.warning("attempt %d at %s failed", attempt + 1, self.path, exc_info=True)
-        with self.batch() as batch:
-            fill(batch)
-        return batch.number
-
     def append(self, *tables: tuple[Table, DataFrame]) -> list[DataFrame]:
         """Publish rows as the next batch, and return each table's rows as they were written."""
         with self.batch() as batch:
@@ -194,3 +212,34 @@ class JobOutput:
     ) -> DataFrame:
         paths = [f"{self.batch_path(number)}/{table.folder}" for number in numbers]
         return _load(self.spark, table, schema, self.path, paths).drop("table")
+
+
+class StreamOutput(JobOutput):
+    """The output of a stream, which is asked for its batches several times in each micro-batch.
+
+    The folder is listed once. Micro-batches are numbered without gaps, so after that only the next
+    number needs to be looked for, however many batches there are.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self._lock = Lock()
+        self._numbers = super().batches()
+        self._holding: dict[str, list[int]] = {}
+
+    def batches(self, table: Table | None = None) -> list[int]:
+        with self._lock:
+            while Folder(self.spark, self.path).find(f"{_BATCH_PREFIX}{self._next_number}"):
+                published = Folder(self.spark, self.batch_path(self._next_number))
+                for folder in published.find("table=*"):
+                    self._holding.get(folder, []).append(self._next_number)
+                self._numbers.append(self._next_number)
+            if table is None:
+                return list(self._numbers)
+            if table.folder not in self._holding:
+                self._holding[table.folder] = super().batches(table)
+            return list(self._holding[table.folder])
+
+    @property
+    def _next_number(self) -> int:
+        return self._numbers[-1] + 1 if self._numbers else 0

@@ -25,13 +25,16 @@ from stowline.workspace import in_background, materialize
 CATALOG = Table("catalog", f"{STORE_EVENTS}, target string", partition_by=("target",))
 CONTENT = Table(
     "content",
-    "oid string, content binary, bytes bigint, sha256 string, mimetype string, target string",
+    """oid string, block int, content binary, bytes bigint, sha256 string, mimetype string,
+    target string""",
     partition_by=("target",),
 )
 
 
-def as_events(objects: DataFrame, *, is_file: bool, after_ns: Column | None = None) -> DataFrame:
-    """Catalog rows for objects that are written now, and later than ``after_ns`` in any case.
+def as_events(
+    objects: DataFrame, *, is_file: bool, after_ns: Column | None = None, delay_ns: Column | int = 0
+) -> DataFrame:
+    """Catalog rows for objects written ``delay_ns`` from now, and after ``after_ns`` in any case.
 
     Objects need ``target``, ``oid``, ``parentoid``, ``name``, both policies and a ``banner``.
     Files also need ``action``, ``size``, ``mimetype``, ``custom`` and ``sha256``.
@@ -41,7 +44,7 @@ def as_events(objects: DataFrame, *, is_file: bool, after_ns: Column | None = No
         return F.col(column) if is_file else F.lit(None).cast(sql_type)
 
     now = F.current_timestamp()
-    time_ns = F.greatest(F.unix_micros(now) * 1000, F.try_add(F.lit(after_ns), F.lit(1)))
+    time_ns = F.greatest(F.unix_micros(now) * 1000 + delay_ns, F.try_add(F.lit(after_ns), F.lit(1)))
     return objects.select(
         F.shiftrightunsigned(F.xxhash64("target", "oid", time_ns), 1).alias("event_id"),
         "oid",
@@ -70,14 +73,17 @@ def _with_written_events(events: DataFrame, output: JobOutput) -> DataFrame:
 
 
 def with_writes(store: Store, output: JobOutput) -> Store:
-    """The store together with the events and the content that jobs have written to an output."""
+    """The store together with the events and the content that jobs have written to an output.
+
+    Its blobs have a column ``block``, since long content is several rows.
+    """
     updates = output.read(CATALOG).where(F.col("action") == "U")
     last = updates.groupBy(F.col("oid").alias("updated")).agg(F.max("batch").alias("last_batch"))
     outdated = (F.col("oid") == F.col("updated")) & (F.col("batch") < F.col("last_batch"))
     blobs = (
         output.read(CONTENT)
-        .select("oid", "content", "batch")
-        .union(store.blobs.select("oid", "content", F.lit(-1)))
+        .select("oid", "block", "content", "batch")
+        .unionByName(store.blobs.withColumn("batch", F.lit(-1)), allowMissingColumns=True)
         .join(materialize(last, "updates"), outdated, "left_anti")
         .drop("batch")
     )

@@ -1,70 +1,170 @@
-"""Reading byte ranges of real files, each range by itself."""
+"""Reading byte ranges of real files, each range by itself and at any length.
+
+No row can hold 2 GiB, so long content travels as several rows, its *blocks*. ``block`` numbers them
+from 0, and is null for content that is one row. The last row also describes the whole content:
+``bytes``, ``sha256``, and its first bytes as ``head``.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
-from stowline.errors import SettingsError
 from stowline.filesystem import FileTree
+from stowline.functions.outcomes import error_text
+from stowline.functions.sizes import byte_count
 from stowline.hadoop import Folder
 from stowline.operators.ranges import NO_RANGE
+from stowline.operators.skew import sorted_by_group
 
 BYTES_PER_TASK = 256 * 1024**2
+BLOCK_BYTES = 8 * 1024**2
 # Opening a file takes about as long as reading this many bytes.
 _OPEN_COST_BYTES = 16 * 1024
-_BYTES_PER_BATCH = 32 * 1024**2
-# A range becomes one value of one row, and Spark cannot hold rows of 2 GiB.
-MAX_RANGE_BYTES = 1024**3
+_HEAD_BYTES = 16
+
+# The ``error`` of a file that is gone, or no longer of its expected size.
+CHANGED = "changed"
 
 _RANGE = ("location", "range_start", "range_length", "expected_size")
+_BLOCK = pa.schema(
+    {
+        "block": pa.int32(),
+        "content": pa.binary(),
+        "bytes": pa.int64(),
+        "sha256": pa.string(),
+        "head": pa.binary(),
+        "error": pa.string(),
+    }
+)
+
+
+def _described(contents: Iterable[bytes]) -> Iterator[dict]:
+    """The block rows of one content, hashed as it passes."""
+    contents = iter(contents)
+    current = next(contents, b"")
+    digest, size, head, number = hashlib.sha256(current), len(current), current[:_HEAD_BYTES], 0
+    for following in contents:
+        yield {"block": number, "content": current}
+        current, size, number = following, size + len(following), number + 1
+        digest.update(current)
+    whole = {"bytes": size, "sha256": digest.hexdigest(), "head": head}
+    yield {"block": number or None, "content": current} | whole
+
+
+def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    waiting, size = [], 0
+    for row in rows:
+        waiting.append(row)
+        size += len(row.get("content") or b"") + 1024
+        if size >= 2 * BLOCK_BYTES:
+            yield pa.RecordBatch.from_pylist(waiting, schema)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.RecordBatch.from_pylist(waiting, schema)
+
+
+def _read(
+    tree: FileTree, location: str, start: int, length: int, expected_size: int | None
+) -> Iterator[bytes]:
+    with tree.files.open_input_file(tree.path(location)) as file:
+        if expected_size not in (None, file.size()):
+            raise FileNotFoundError(location)
+        end = min(start + length, file.size())
+        for offset in range(start, end, BLOCK_BYTES):
+            wanted = min(BLOCK_BYTES, end - offset)
+            content = file.read_at(wanted, offset)
+            if len(content) < wanted:
+                raise FileNotFoundError(location)
+            yield content
+
 
+def _blocks_of_range(tree: FileTree, row: dict) -> Iterator[dict]:
+    if row["range_start"] is None:
+        yield row
+        return
+    contents = () if row["range_start"] == NO_RANGE else _read(tree, *map(row.get, _RANGE))
+    try:
+        for block in _described(contents):
+            yield row | block
+    except FileNotFoundError:
+        yield row | {"error": CHANGED}
+    except OSError as error:
+        yield row | {"error": error_text(error)}
 
-def _with_content(tree: FileTree, ranges: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    contents: list[bytes | None] = []
-    buffered = 0
-    wanted = zip(*(ranges[name].to_pylist() for name in _RANGE), strict=True)
-    for done, (location, start, length, size) in enumerate(wanted, start=1):
-        is_terminator = start == NO_RANGE
-        contents.append(b"" if is_terminator else tree.read_range(location, start, length, size))
-        buffered += max(length, 0)
-        if buffered >= _BYTES_PER_BATCH or done == ranges.num_rows:
-            rows = ranges.slice(done - len(contents), len(contents))
-            yield rows.append_column("content", pa.array(contents, pa.binary()))
-            contents, buffered = [], 0
+
+def _with_block_columns(rows: DataFrame) -> StructType:
+    return StructType([*rows.drop(*_BLOCK.names).schema, *from_arrow_schema(_BLOCK)])
 
 
 def read_ranges(plan: DataFrame, root: str, expected_size: Column | None = None) -> DataFrame:
-    """Add ``content`` to planned ranges (``location``, ``range_start``, ``range_length``).
+    """The blocks of planned ranges (``location``, ``range_start``, ``range_length``).
 
-    Only the bytes of a range are read, and nothing for a terminator. A file that is shorter than
-    planned gives fewer bytes. One that is gone, or not of its ``expected_size``, gives null. The
-    plan is spread over tasks by its bytes, so the pieces of one large file are read in parallel.
+    Only the bytes of a range are read, and nothing for a terminator or a row without a range. A
+    file that is shorter than planned gives fewer bytes. If a file cannot be read, or is not of its
+    ``expected_size``, the range ends with a row that has only an ``error``. The plan is spread over
+    tasks by its bytes, so the pieces of one large file are read in parallel.
     """
     spark = plan.sparkSession
     url = Folder(spark, root).url
-    length = F.col("range_length")
-    work, longest = plan.select(F.sum(length + _OPEN_COST_BYTES), F.max(length)).first()
-    if (longest or 0) > MAX_RANGE_BYTES:
-        raise SettingsError(f"a range of {longest} bytes is too long; use pieces of at most 1G")
+    (work,) = plan.select(F.sum(F.col("range_length") + _OPEN_COST_BYTES)).first()
     tasks = max(spark.sparkContext.defaultParallelism, (work or 0) // BYTES_PER_TASK)
+    checked = plan.withColumn("expected_size", F.lit(expected_size).cast("bigint"))
+    schema = _with_block_columns(checked)
+    arrow_schema = to_arrow_schema(schema)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = FileTree(url)
-        for ranges in batches:
-            yield from _with_content(tree, ranges)
+        ranges = (row for batch in batches for row in batch.to_pylist())
+        blocks = (block for row in ranges for block in _blocks_of_range(tree, row))
+        return _in_batches(blocks, arrow_schema)
 
-    checked = plan.withColumn("expected_size", F.lit(expected_size).cast("bigint"))
-    schema = StructType([*checked.schema, StructField("content", BinaryType())])
     spread = checked.repartition(tasks, "location", "range_start")
     return spread.mapInArrow(fetch, schema).drop("expected_size")
 
 
 def read_files(files: DataFrame, root: str) -> DataFrame:
-    """Add the whole ``content`` to files that have a ``location`` and a ``size``."""
-    whole = files.withColumns({"range_start": F.lit(0), "range_length": F.col("size")})
-    return read_ranges(whole, root).drop("range_start", "range_length")
+    """The blocks of whole files, by ``location`` and ``size``. A null size reads nothing."""
+    whole = {"range_start": F.when(F.isnotnull("size"), 0), "range_length": F.col("size")}
+    return read_ranges(files.withColumns(whole), root).drop(*whole)
+
+
+def describe_content(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give each key's ``content`` all the columns of blocks, with or without a ``block`` yet."""
+    if "block" in rows.columns:
+        return _describe_blocks(rows, key)
+    return rows.withColumns(
+        {
+            "block": F.lit(None).cast("int"),
+            "bytes": byte_count("content"),
+            "sha256": F.sha2("content", 256),
+            "head": F.substring("content", 1, _HEAD_BYTES),
+            "error": F.lit(None).cast("string"),
+        }
+    )
+
+
+def _describe_blocks(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    schema = _with_block_columns(rows)
+    arrow_schema = to_arrow_schema(schema)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        flat = (row for batch in batches for row in batch.to_pylist())
+        for _, blocks in groupby(flat, itemgetter(*key)):
+            first = next(blocks)
+            if first["content"] is None:
+                yield first
+                continue
+            contents = (row["content"] for row in chain([first], blocks))
+            yield from (first | block for block in _described(contents))
+
+    ordered = sorted_by_group(rows, key, ["block"])
+    return ordered.mapInArrow(lambda batches: _in_batches(describe(batches), arrow_schema), schema)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stowline.session import sql_settings
-from stowline.sinks.outputs import Batch, JobOutput
+from stowline.sinks.outputs import Batch, StreamOutput
 
 ALLOWED_LATENESS = timedelta(hours=1)
 
@@ -31,7 +31,7 @@ class StreamJob(ABC):
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self.output = JobOutput(spark, output)
+        self.output = StreamOutput(spark, output)
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the plan; by default the only input as it is."""

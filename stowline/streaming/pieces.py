@@ -32,7 +32,8 @@ _VERDICT = f"{_SET}, deadline timestamp, status string, present bigint"
 WAITING_PIECES = Table("waiting_pieces", f"{_PIECE}, content binary")
 JOINED = Table(
     "joined",
-    f"{_SET}, pieces bigint, size bigint, sha256 string, completed_at timestamp, location string",
+    f"""{_SET}, pieces bigint, size bigint, sha256 string, completed_at timestamp, location string,
+    renamed boolean""",
 )
 OPEN_PIECES = Table("open_pieces", _PIECE)
 ALERTS = Table("alerts", _VERDICT)
@@ -52,15 +53,21 @@ class PieceJoiner(StreamJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         self._joined.snapshot_if_due(batch)
-        waiting = self._waiting.rows().drop("batch")
+        waiting = self._waiting.rows()
         arrived = first_deliveries(piece_deliveries(rows)).select(*_PIECE_COLUMNS, "content")
         unseen = self._joined.exclude(arrived.join(waiting, FILE_KEY, "left_anti"))
         new = self._waiting.write(batch, unseen)
 
         touched = waiting.join(new.select(*SET_KEY).distinct(), SET_KEY, "left_semi")
-        sets = with_join_status(judge_sets(new.unionByName(touched)))
+        sets = with_join_status(judge_sets(new.unionByName(touched.drop("batch"))))
         complete = materialize(sets.where(F.col("status") == "complete"), "sets")
-        batch.write(JOINED, join_sets(complete, new.unionByName(waiting), f"{batch.path}/files"))
+        # Content is read only from the batches, since the last snapshot, that hold a piece to join.
+        holding = waiting.join(complete, SET_KEY, "left_semi").select("batch").distinct().collect()
+        earlier = waiting.where(F.col("batch").isin([row.batch for row in holding])).drop("batch")
+        joined = join_sets(complete, new.unionByName(earlier), f"{batch.path}/files")
+        # The batch's own folder is new, so an error there is the disk's, and the batch must fail.
+        size = F.coalesce("size", F.raise_error(F.col("error")))
+        batch.write(JOINED, joined.withColumn("size", size).drop("error"))
 
     def result(self) -> DataFrame:
         """One row per joined file, with the ``batch`` that holds it."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,26 +12,29 @@ from stowline.hadoop import Folder
 from stowline.streaming.job import StreamJob
 from stowline.workspace import scratch_folder, writer_of
 
-DEFAULT_SLICES = 3
+LEAST_SLICES = 3
+ROWS_PER_SLICE = 5_000_000
 
 
 class Feed:
     """A logged table, cut by time of arrival into slices that can be released to a stream.
 
     Rows that arrived together stay in one slice, and a slice is as many files as the table has
-    partitions. Choose the number of slices so that one is a reasonable micro-batch.
+    partitions. By default there are enough slices to keep each near ``ROWS_PER_SLICE`` rows.
     """
 
-    def __init__(self, rows: DataFrame, arrival: str, slices: int = DEFAULT_SLICES) -> None:
+    def __init__(self, rows: DataFrame, arrival: str, slices: int | None = None) -> None:
         self._spark = rows.sparkSession
         self._schema = rows.schema
         folder = scratch_folder(self._spark, "feed")
         self._waiting, self._released = f"{folder}/waiting", f"{folder}/released"
 
+        slices = slices or max(LEAST_SLICES, ceil(rows.count() / ROWS_PER_SLICE))
         micros = F.unix_micros(arrival)
         shares = [place / slices for place in range(1, slices + 1)]
-        (ends,) = rows.select(F.percentile_approx(micros, shares, 1000)).first()
-        number = sum(((micros > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
+        (ends,) = rows.select(F.percentile_approx(micros, shares, 300 * slices)).first()
+        cuts = F.lit((ends or [])[:-1]).cast("array<bigint>")
+        number = F.size(F.filter(cuts, lambda end: micros > end))
         writer_of(rows.withColumn("slice", number)).parquet(self._waiting, partitionBy="slice")
 
         written = set(Folder(self._spark, self._waiting).find("slice=*"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowline.plans.upload import REQUESTS, Uploader, UploadSettings, lacking
+from stowline.plans.upload import REQUESTS, Shipment, Uploader, UploadSettings
 from stowline.sinks.outputs import Batch, Table
 from stowline.sinks.routing import AUDIT
 from stowline.sinks.state import WrittenKeys
@@ -29,17 +29,15 @@ class ContinuousUpload(StreamJob):
 
     def __init__(self, store: Store, settings: UploadSettings) -> None:
         super().__init__(store.spark, settings.output)
-        self._uploader = Uploader(store, settings)
+        self._uploader = Uploader(store, settings, self.output)
         self._handled = WrittenKeys(self.output, [REQUESTS, AUDIT], "source_id bigint")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         self._handled.snapshot_if_due(batch)
         self._uploader.view.written_objects.snapshot_if_due(batch)
         source = from_fetched_files(rows)
-        new_files = self._handled.exclude(source.files)
-        too_large = self._uploader.settings.splitting.refusal(F.col("content_length"))
-        refusal = F.coalesce(lacking(), too_large)
-        self._uploader.write(batch, self._uploader.address(new_files), refusal, source.fetch)
+        addressed = self._uploader.address(self._handled.exclude(source.files))
+        self._uploader.write(batch, Shipment(source, addressed, self._uploader.usual_refusal()))
 
     def result(self) -> DataFrame:
         """Per target and ``store_path``, how often it was written and the file listed last."""

@@ -19,7 +19,7 @@ def run(spark, tmp_path, capsys):
     listed = {"origin": "ftp", "user_dn": "cn=ann", "path": "", "listed_at": at(0)}
     tables = write_tables(
         tmp_path / "tables",
-        store_targets=[LOCAL],
+        store_targets=[LOCAL, LOCAL | {"target": "far", "namespace_oid": "far"}],
         store_users=[("cn=ann", [("email", ["ann"])])],
         source_files=[
             listed | {"file_id": 1, "filename": "fetched", "content": b"1"},
@@ -37,7 +37,7 @@ def run(spark, tmp_path, capsys):
 
 def test_a_directory_survives_a_split_upload_and_a_download(run, tmp_path):
     source = f"--directory {write_tree(tmp_path / 'share', FILES)} --user cn=ann"
-    policies = '--policies converted --marking {"classif":"OPEN"}'
+    policies = '--policies converted --marking {"classif":"OURS"} --banner OURS #fff #00a'
     assert run(f"upload --target local {source} --piece-size 1K {policies}")[0] == 0
 
     selection = f"--target local --path ann/in --include {tmp_path / 'upload'}"
@@ -47,6 +47,15 @@ def test_a_directory_survives_a_split_upload_and_a_download(run, tmp_path):
     assert "|2|0|" in run(f"list {selection} --flat")[1]
     assert "|1|saved|9|" in run(f"mirror {selection}")[1]
 
+    assert "|1|saved|4|" in run(f"download {selection} --incremental --output {tmp_path}/new")[1]
+    assert read_tree(tmp_path / "new/files") == FILES
+    instances = f"--from local --target far --include {tmp_path}/upload"
+    assert "|created|9|" in run(f"replicate {instances}")[1]
+
+
+def test_a_migration_is_verified(run):
+    assert "|far|intact|1|" in run("verify --target far --origin ftp")[1]
+
 
 def test_failed_uploads_can_be_requeued(run, tmp_path):
     assert "|local|no_content|1|" in run("upload --target local --origin ftp")[1]

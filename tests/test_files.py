@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from stowline.errors import SettingsError
+from stowline import filesystem
 from stowline.operators.listing import Directory
 from stowline.operators.ranges import Splitting, plan_ranges
 from stowline.plans import pieces
@@ -17,8 +18,8 @@ from stowline.sinks.files import digest_joined
 from stowline.sinks.outputs import JobOutput
 from stowline.sinks.reports import REPORTS
 from stowline.sinks.routing import AUDIT, QUARANTINE
-from stowline.sources.directory import list_tree, scan_tree
-from stowline.sources.ranges import read_ranges
+from stowline.sources.directory import folder_entries, list_tree, scan_tree
+from stowline.sources.ranges import BLOCK_BYTES, read_ranges
 from stowline.sources.tables import BUCKET_OBJECTS, STAGED_FILES
 from tests.builders import (
     ROOT,
@@ -40,9 +41,17 @@ def test_a_scan_finds_empty_hidden_and_oddly_named_files(spark, tmp_path):
     root = write_tree(tmp_path / "a share", files)
     (tmp_path / "a share/loop").symlink_to(root)
     (tmp_path / "a share/empty").chmod(0o640)
-
-    assert dict(tuples(scan_tree(spark, root), "location", "content")) == files
-    top = list_tree(spark, root, recursive=False, name_pattern="^[^.]")
+    os.mkfifo(f"{root}/pipe")
+    os.mkdir(root.encode() + b"/caf\xe9")
+
+    scanned = scan_tree(spark, root)
+    assert dict(tuples(scanned.where("problem is null"), "location", "content")) == files
+    problems = [("caf\\xe9", "bad_name", None), ("loop", "link", None), ("pipe", "special", None)]
+    refused = scanned.where("problem is not null")
+    assert tuples(refused, "location", "problem", "content") == problems
+    (gone,) = folder_entries(filesystem.FileTree(f"file:{root}"), "gone/")
+    assert (gone["path"], gone["problem"]) == ("gone/", "unreadable")
+    top = list_tree(spark, root, recursive=False, name_pattern="^[^.]").where("problem is null")
     assert tuples(top, "location", "size", "file_permissions") == [("empty", 0, "-rw-r-----")]
 
 
@@ -65,10 +74,21 @@ def test_ranges_are_planned_from_the_listing_and_read_one_by_one(spark, tmp_path
     ]
 
 
-def test_a_range_that_no_row_can_hold_stops_the_job(spark, tmp_path):
-    listing = frame(spark, "location string, size bigint", [("huge", 2**33)])
-    with pytest.raises(SettingsError, match="at most 1G"):
-        read_ranges(plan_ranges(listing, F.col("size"), 2**32), str(tmp_path))
+def test_a_long_file_is_scanned_as_blocks_of_which_the_last_describes_the_whole(spark, tmp_path):
+    content = b"abc" * BLOCK_BYTES + b"!"
+    blocks = scan_tree(spark, write_tree(tmp_path, {"long": content})).orderBy("block").collect()
+    assert b"".join(row.content for row in blocks) == content
+    described = [(row.block, row.bytes, row.sha256) for row in blocks]
+    assert described == [*((n, None, None) for n in range(3)), (3, len(content), sha256(content))]
+
+
+def test_a_failed_write_to_an_object_store_leaves_the_old_object(tmp_path, monkeypatch):
+    monkeypatch.setattr(filesystem, "_OBJECT_STORES", ("local",))
+    tree = filesystem.FileTree(f"file:{write_tree(tmp_path, {'key': b'old'})}")
+    with pytest.raises(OSError, match="made-up"), tree.create("key") as stream:
+        stream.write(b"half")
+        raise OSError("made-up outage")
+    assert read_tree(tmp_path) == {"key": b"old"}
 
 
 def test_objects_that_cannot_be_planned_are_quarantined(spark, output):
@@ -162,8 +182,24 @@ def test_a_download_rejoins_pieces_and_stays_inside_its_folder(spark, tmp_path,
     download_tree(store, Directory(ROOT), output)
     assert read_tree(f"{output}/files") == saved
     written = JobOutput(spark, output)
-    assert tuples(written.read(AUDIT), "oid", "outcome") == [("lone", "incomplete")] * 2
+    audited = written.read(AUDIT)
+    failed = audited.where("outcome != 'saved'")
+    assert tuples(failed, "oid", "outcome") == [("lone", "incomplete")] * 2
+    renamed = {oid for (oid,) in tuples(audited.where("notes = 'renamed'"), "oid")}
+    assert renamed == files.keys() - {"plain", "inner", "lone"}
     assert written.read(REPORTS).count() == 2 * (len(contents) + 1)
+    reported = tuples(written.read(REPORTS).where("route = 'success'"), "file")
+    assert {file for (file,) in reported} == {f"/{location}" for location in saved}
+
+
+def test_a_path_is_shortened_only_beyond_the_limit_of_the_disk_and_keeps_its_start(spark, output):
+    name = "d" * 199
+    events = [folder_event(f"d{n}", f"d{n - 1}" if n else ROOT, name) for n in range(22)]
+    events += [file_event("fits", "d17", "f"), file_event("deep", "d21", "f")]
+    download_tree(store_of(spark, events, {"fits": b"1", "deep": b"2"}), Directory(ROOT), output)
+    places = {content: location for location, content in read_tree(f"{output}/files").items()}
+    assert places[b"1"] == f"{name}/" * 18 + "f"
+    assert places[b"2"].startswith(f"{name}/" * 19 + "f~")
 
 
 def test_saving_never_overwrites_what_an_earlier_run_saved(spark, output):
@@ -176,3 +212,18 @@ def test_saving_never_overwrites_what_an_earlier_run_saved(spark, output):
     outcomes = [("U0", "exists"), ("U1", "saved"), ("u0", "saved"), ("u1", "unsafe")]
     assert tuples(second, "uuid", "outcome") == outcomes
     assert read_tree(f"{output}/files") == {"a/f": b"first", "g": b"second"}
+
+
+def test_files_give_way_to_earlier_runs_and_a_refused_write_is_a_row(spark, tmp_path, output):
+    def save(*filenames):
+        units = work_units(spark, *({"filename": name} for name in filenames), content=b"x")
+        return save_work_units(units.withColumn("uuid", F.col("attributes")[0].value), output)
+
+    save("a", "b/c")
+    (tmp_path / "output/files/foreign").mkdir()
+    outcomes = [("a/b", "saved"), ("b", "saved"), ("foreign", "write_failed")]
+    assert tuples(save("a/b", "b", "foreign"), "uuid", "outcome") == outcomes
+    assert len(read_tree(f"{output}/files")) == 4
+    written = JobOutput(spark, output)
+    assert tuples(written.read(AUDIT), "uuid") == [("a/b",), ("b",)]
+    assert tuples(written.read(QUARANTINE).where("error is not null"), "uuid") == [("foreign",)]

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stowline.errors import SettingsError
-from stowline.sinks.outputs import JobOutput, Table
+from stowline.hadoop import Folder
+from stowline.sinks.outputs import JobOutput, StreamOutput, Table
 from stowline.sinks.state import KeyedTable
 from stowline.workspace import in_background, materialize, scratch_folder, scratch_scope
 from tests.support import frame, tuples
@@ -39,16 +43,36 @@ def test_a_published_batch_is_never_replaced(spark, output):
     assert written.read(NUMBERS).count() == 1
 
 
-def test_publishing_gives_up_at_the_retry_limit(spark, output):
-    attempts = []
+@pytest.mark.parametrize("outages", [2, 3])
+def test_a_failed_write_is_started_again_alone_up_to_the_limit(spark, output, monkeypatch, outages):
+    save, tables = DataFrameWriter.save, []
 
-    def fill(batch):
-        attempts.append(batch.number)
-        raise OSError("made-up outage")
+    def unreliable_save(writer, path):
+        tables.append(path.rpartition("=")[2])
+        save(writer, path)
+        if 1 < len(tables) <= 1 + outages:
+            save(writer, "made-up-scheme://outage")
 
-    with pytest.raises(OSError, match="outage"):
-        JobOutput(spark, output).publish(fill, retries=2)
-    assert attempts == [0, 0, 0]
+    monkeypatch.setattr(DataFrameWriter, "save", unreliable_save)
+    written = JobOutput(spark, output)
+    with suppress(Py4JJavaError), written.batch(retries=2) as batch:
+        batch.stage(PAIRS, frame(spark, PAIRS.schema, []))
+        batch.stage(NUMBERS, spark.range(4))
+    assert tables == ["pairs", "numbers", "numbers", "numbers"]
+    assert written.read(NUMBERS).count() == (4 if outages == 2 else 0)
+
+
+def test_a_stream_looks_only_for_its_next_batch(spark, output, monkeypatch):
+    JobOutput(spark, output).append((NUMBERS, spark.range(1)))
+    stream = StreamOutput(spark, output)
+    assert stream.batches(NUMBERS) == [0]
+    JobOutput(spark, output).append((PAIRS, frame(spark, PAIRS.schema, [])))
+    JobOutput(spark, output).append((NUMBERS, spark.range(1)))
+
+    find, patterns = Folder.find, []
+    monkeypatch.setattr(Folder, "find", lambda at, text: patterns.append(text) or find(at, text))
+    assert (stream.batches(), stream.batches(NUMBERS)) == ([0, 1, 2], [0, 2])
+    assert not any(pattern.startswith("batch=*") for pattern in patterns)
 
 
 def test_large_content_is_written_in_row_groups_that_a_reader_can_hold(spark, output):

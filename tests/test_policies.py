@@ -14,6 +14,7 @@ from stowline.operators.conversion import with_converted_policies
 from stowline.operators.events import live_objects
 from stowline.operators.permissions import permission_document, with_permissions
 from stowline.operators.policy_service import with_logged_policies
+from stowline.queries.deployment import BANNER_COLOURS
 from stowline.queries.policies import (
     check_uploader_rights,
     convert_acm_to_policy,
@@ -120,7 +121,8 @@ def test_conversion_escapes_principals_and_refuses_unknown_markings(spark):
     markings = ['{"classif": "OPEN"}', '{"classif": "open"}', '{"classif": 4}', "[]", None]
     rows = [(n, acm, True, ['a"%s\\'], []) for n, acm in enumerate(markings)]
     schema = "id int, acm string, valid boolean, readers array<string>, writers array<string>"
-    good, *refused = with_converted_policies(frame(spark, schema, rows)).orderBy("id").collect()
+    converted = with_converted_policies(frame(spark, schema, rows), BANNER_COLOURS)
+    good, *refused = converted.orderBy("id").collect()
     reading = call("if", call("or", call("contains", "share", 'a"%s\\')), call("yield", "R"))
     expected = call("if", call("or"), call("yield", *"CRUD"), reading)
     assert json.loads(good.objectpolicy)["requirements"] == expected

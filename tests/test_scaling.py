@@ -11,14 +11,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stowline.operators import high_water, skew
+from stowline.functions.times import may_be_since
+from stowline.operators import high_water, listing, skew, tree
 from stowline.operators.events import live_files
+from stowline.operators.listing import Directory, list_directory
 from stowline.plans.pieces import join_pieces
 from stowline.queries.registry import all_queries
 from stowline.session import sql_settings
 from stowline.sources.tables import STAGED_FILES
-from tests.builders import at, read_tree, sha256
-from tests.support import frame, tuples
+from tests.builders import ROOT, at, file_event, folder_event, log, read_tree, sha256
+from tests.support import evaluate, frame, tuples
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -125,3 +127,46 @@ def test_a_sliced_folder_is_judged_like_a_whole_one(spark, objects):
         changes = frame(spark, schema, part + part[::9])
         emitted += tuples(high_water.emit(changes, state, events_per_slice=25))
     assert sorted(emitted) == list(emitted_one_by_one(events))
+
+
+@pytest.mark.parametrize("first_ns", [5, 2**60], ids=["bulk load", "fast clock"])
+def test_events_that_never_raise_the_mark_still_spread_over_slices(spark, first_ns):
+    events = [(n, "hot", f"o{n % 1500}", 5 if n else first_ns, at(0)) for n in range(2000)]
+    schema = "event_id bigint, parentoid string, oid string, time_ns bigint, arrived_at timestamp"
+    inputs = frame(spark, schema, events), frame(spark, high_water.EMITTED_EVENT, []), 50
+    (largest,) = high_water.in_slices(*inputs).groupBy("slice").count().agg(F.max("count")).first()
+    assert largest < 2000 / 5
+    assert sorted(tuples(high_water.emit(*inputs))) == list(emitted_one_by_one(events))
+
+
+def test_a_large_page_of_a_hot_key_is_its_first_rows(spark):
+    page = skew.top_per_key(skewed(spark, 6000), ["key"], [F.desc("id")], 1500).where("key = -1")
+    assert sorted(tuples(page, "position", "id")) == list(enumerate(range(5997, 1497, -3), 1))
+
+
+def test_a_later_listing_pushes_its_lower_bound_into_the_scan(sample, capsys):
+    plan = final_plan(live_files(sample.store_events, 0x17BCC709021C7B80).select("oid"), capsys)
+    assert re.search(r"PushedFilters.*tstamp", plan)
+
+
+def test_the_pushed_bound_passes_every_newer_stamp_in_any_spelling(spark):
+    pick, since = random.Random(0), 0x17BCC709021C7B80
+    offsets = (pick.choice([-1, 1]) * pick.getrandbits(pick.randrange(61)) for _ in range(3000))
+    times = [since + offset for offset in offsets]
+    mixed = ["".join(pick.choice([c, c.upper()]) for c in f"{time:016x}") for time in times]
+    passes = may_be_since(F.col("x"), since)
+    assert all(ok for ok, time in zip(evaluate(spark, passes, mixed), times) if time >= since)
+    assert not any(evaluate(spark, passes, [f"{t:016x}" for t in times if t < since - 2**40]))
+
+
+def test_a_small_directory_is_listed_without_tracing_the_store(spark, monkeypatch):
+    chain = [folder_event(f"d{n}", f"d{n - 1}" if n else ROOT, f"n{n}") for n in range(20)]
+    files = [file_event(f"f{n}", f"d{n}", "f") for n in range(20)]
+    small = [folder_event("s", ROOT, "small"), file_event("f", "s", "f")]
+    events = log(spark, chain + files + small)
+    pruned = list_directory(events, Directory(ROOT, "n0", path_pattern="(?<!n17/)$"))
+    assert sorted(tuples(pruned, "depth", "oid")) == [(n, f"f{n}") for n in range(17)]
+
+    for module in (listing, tree):
+        monkeypatch.delattr(module, "ancestry")
+    assert tuples(list_directory(events, Directory(ROOT, "small")), "oid") == [("f",)]

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import re
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from stowline.errors import SettingsError
 from stowline.operators.conversion import with_converted_policies
@@ -15,19 +17,26 @@ from stowline.operators.permissions import with_permissions
 from stowline.operators.ranges import Splitting
 from stowline.plans.folders import FILE_FOLDERS, create_folders
 from stowline.plans.sync import sync_files
-from stowline.plans.upload import UploadSettings, upload_files, upload_with_own_policies
+from stowline.plans.upload import (
+    UploadSettings,
+    resume_upload,
+    upload_files,
+    upload_listed_ranges,
+    upload_with_own_policies,
+)
 from stowline.queries.flows import upload_static_permissions
 from stowline.queries.sql import with_definitions
 from stowline.sinks.outputs import JobOutput
 from stowline.sinks.reports import REPORTS
 from stowline.sinks.routing import AUDIT, QUARANTINE
 from stowline.sinks.store import CATALOG, CONTENT, with_writes
-from stowline.sources.tables import PRINCIPAL_MAP
-from stowline.sources.uploads import UploadSource, from_directory, from_fetched_files
+from stowline.sources.tables import BUCKET_OBJECTS, PRINCIPAL_MAP, SEND_ATTEMPTS
+from stowline.sources.uploads import from_buckets, from_directory, from_fetched_files
 from tests.builders import (
     LOCAL,
     POLICY,
     ROOT,
+    at,
     file_event,
     folder_event,
     sha256,
@@ -127,23 +136,98 @@ def test_a_split_file_becomes_a_folder_of_pieces_that_keep_its_attributes(spark,
     assert lines[-1] == ("/small", "-1", "/small")
 
 
-def test_a_failed_write_is_tried_again_without_duplicates(spark, output):
+def test_a_failing_file_goes_round_alone_and_a_later_run_sends_it(spark, output):
+    names = "fine", "flaky", "broken"
+    source = from_fetched_files(source_files(spark, *({"filename": name} for name in names)))
+    fetched = []
+
+    def unreliable_read(ranges):
+        fetched.append([name for (name,) in tuples(ranges, "filename")])
+        fails = F.col("filename").isin("broken", "flaky" if len(fetched) == 1 else "")
+        blocks = source.read(ranges.withColumn("range_start", F.when(~fails, F.col("range_start"))))
+        return blocks.withColumn("error", F.when(fails, "OSError made-up outage"))
+
+    store, settings = store_of(spark), UploadSettings(["local"], output, retry_limit=2)
+    result = upload_files(store, replace(source, read=unreliable_read), settings)
+    assert fetched == [["broken", "fine", "flaky"], ["broken", "flaky"], ["broken"]]
+    assert tuples(result, "filename", "outcome", "tries") == [
+        ("broken", "fetch_failed", 3),
+        ("fine", "uploaded", 1),
+        ("flaky", "uploaded", 2),
+    ]
+    written = JobOutput(spark, output)
+    assert tuples(written.read(AUDIT), "last_error") == [("OSError made-up outage",)]
+    assert tuples(written.read(REPORTS).where("route = 'failure'"), "file") == [("/broken",)]
+
+    assert tuples(resume_upload(store, source, settings), "filename", "tries") == [("broken", 4)]
+    stored = [name for (name,) in tuples(written.read(CATALOG), "name")]
+    assert stored == sorted(["ann", "in", *names])
+    assert written.read(CONTENT).count() == 3
+
+
+def test_a_target_that_turns_a_file_down_does_not_hold_up_the_other(spark, output):
+    store = store_of(spark, targets=[LOCAL, LOCAL | {"target": "far", "namespace_oid": "far"}])
+    refusal = {"file_id": 0, "target": "far", "status_code": 503}
+    tries = [{"attempt_id": n, "attempted_at": at(n), "error": f"e{n}"} for n in range(4)]
+    answers = frame(spark, SEND_ATTEMPTS, [refusal | attempt for attempt in tries])
     source = from_fetched_files(source_files(spark, {"filename": "a"}))
-    outages = [OSError("made-up outage")] * 2
+    job = store, source, UploadSettings(["local", "far"], output), answers
+
+    columns = "target", "outcome", "tries", "last_error"
+    first = [("far", "send_failed", 3, "e2"), ("local", "uploaded", 1, None)]
+    assert tuples(upload_files(*job), *columns) == first
+    assert tuples(JobOutput(spark, output).read(CONTENT), "target") == [("local",)]
+    assert tuples(resume_upload(*job), *columns) == [("far", "uploaded", 5, "e3")]
 
-    def unreliable_fetch(plan):
-        if outages:
-            raise outages.pop()
-        return source.fetch(plan)
 
-    settings = UploadSettings(["local"], output, retry_limit=2)
-    upload_files(store_of(spark), UploadSource(source.files, unreliable_fetch), settings)
-    assert tuples(JobOutput(spark, output).read(CATALOG), "name") == [("a",), ("ann",), ("in",)]
+def test_ranges_follow_from_the_listing_and_content_is_read_once(spark, output):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("binary")
+    def counted(content):
+        reads.add(1)
+        return content
+
+    listed = [("6", b"012345"), ("x", b"0"), ("10", None), ("6", None), ("6", b"01234")]
+    usual = {"bucket": "b", "user_dn": "cn=ann"}
+    rows = [
+        usual | {"object_id": n, "object_key": f"k{n}", "length": length, "content": content}
+        for n, (length, content) in enumerate(listed)
+    ]
+    objects = frame(spark, BUCKET_OBJECTS, rows)
+    source = from_buckets(objects.withColumn("content", counted("content")))
+    assert len(source.files.collect()) == 5 and reads.value == 0
+
+    settings = UploadSettings(["local"], output, Splitting("4B", "10B"))
+    result = upload_listed_ranges(store_of(spark), source, settings)
+    assert tuples(result, "source_id", "outcome", "range_start", "sha256") == [
+        (0, "uploaded", -1, sha256(b"")),
+        (0, "uploaded", 0, sha256(b"0123")),
+        (0, "uploaded", 4, sha256(b"45")),
+        (1, "bad_length", None, None),
+        (2, "too_large", None, None),
+        (3, "no_content", None, None),
+        (4, "changed", None, None),
+    ]
+    assert reads.value <= len(listed)
+
+
+def test_jobs_that_start_from_the_same_log_share_no_file_id(spark, tmp_path):
+    bucket = {"object_id": 0, "object_key": "same", "user_dn": "cn=ann", "content": b""}
+    disk = from_fetched_files(source_files(spark, {"filename": "same"}))
+    sources = [disk, disk, from_buckets(frame(spark, BUCKET_OBJECTS, [bucket]))]
+    store = store_of(spark)
+    oids = {
+        upload_files(store, source, UploadSettings(["local"], f"{tmp_path}/{n}")).first().oid
+        for n, source in enumerate(sources)
+    }
+    assert len(oids) == 3
 
 
 def test_files_get_their_own_policy_and_new_folders_that_of_the_target(spark, output):
     def with_policies(files):
-        return with_converted_policies(with_permissions(files, frame(spark, PRINCIPAL_MAP, [])))
+        permitted = with_permissions(files, frame(spark, PRINCIPAL_MAP, []))
+        return with_converted_policies(permitted, {"RESTRICTED": ("#fff", "#a00")})
 
     rights = {"file_owner": "kim", "file_permissions": "rw-------"}
     marked = rights | {"filename": "a", "acm": '{"classif": "RESTRICTED"}'}
@@ -162,6 +246,7 @@ def test_files_get_their_own_policy_and_new_folders_that_of_the_target(spark, ou
 def test_a_file_that_changes_after_listing_is_refused_whole(spark, tmp_path, output):
     root = tmp_path / "share"
     write_tree(root, {"cut": b"0123456789", "gone": b"0", "grown": b"0", "kept": b"01"})
+    (root / "link").symlink_to(root / "kept")
     source = from_directory(spark, str(root), "cn=ann")
     (root / "cut").write_bytes(b"01234")
     (root / "gone").unlink()
@@ -170,7 +255,7 @@ def test_a_file_that_changes_after_listing_is_refused_whole(spark, tmp_path, out
     store = store_of(spark, HOME)
     result = upload_files(store, source, UploadSettings(["local"], output, Splitting("4B")))
     outcomes = [(name, "changed") for name in ("cut", "gone", "grown")] + [("kept", "uploaded")]
-    assert tuples(result, "filename", "outcome") == outcomes
+    assert tuples(result, "filename", "outcome") == [*outcomes, ("link", "link")]
     assert tuples(JobOutput(spark, output).read(CATALOG), "name") == [("kept",)]
 
 
