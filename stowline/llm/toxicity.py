@@ -151,7 +151,10 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _suspect_cues(sample: DataFrame, toxic_share: float) -> list[str]:
-    """Cues whose documents are toxic far more often than others, the most significant first."""
+    """Cues whose documents are toxic far more often than others, the most significant first.
+
+    Of cues that the sample cannot tell apart, the narrowest comes first and is the one learned.
+    """
     counted = sample.mapInArrow(_count_cues, "cue string, having bigint, toxic bigint")
     totals = counted.groupBy("cue").agg(F.sum("having").alias("n"), F.sum("toxic").alias("toxic"))
     toxic, clean, n = F.col("toxic"), F.col("n") - F.col("toxic"), F.col("n")
@@ -159,7 +162,8 @@ def _suspect_cues(sample: DataFrame, toxic_share: float) -> list[str]:
         clean * F.log(clean / n / (1 - toxic_share)), F.lit(0)
     )
     suspects = totals.where((toxic >= 2) & (toxic / toxic_share >= 4 * clean / (1 - toxic_share)))
-    return [row.cue for row in suspects.orderBy(-significance, "cue").limit(_SUSPECTS).collect()]
+    order = -significance, F.col("cue").endswith("*"), -F.length("cue"), "cue"
+    return [row.cue for row in suspects.orderBy(*order).limit(_SUSPECTS).collect()]
 
 
 def _suspect_uses(sample: DataFrame, suspects: list[str]) -> pa.Table:

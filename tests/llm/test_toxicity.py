@@ -62,6 +62,7 @@ def test_a_stem_is_learned_from_its_forms_and_companions_are_not(spark):
     texts += [prose(pick, 60) for _ in range(260)] + [None, ""]
     docs, known = documents(spark, texts), labels(spark, [1] * 40 + [0] * 261 + [None])
     model = learn_toxicity(docs.union(docs), known.union(known))
+    assert model.cues == ["zorgl*"]
 
     tried = ["such a zorglette", "not a zorglette", "copied footer", prose(pick, 5000)]
     flagged = evaluate(spark, model.score("x") >= 0.3, tried)
