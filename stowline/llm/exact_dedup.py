@@ -55,18 +55,18 @@ class DigestIndex:
         return self.spark.table(self.table).hint("merge")
 
     def unknown(self, digests: DataFrame) -> DataFrame:
-        """The digests that the index lacks, each with the largest ``doc_id`` that has it."""
+        """The digests that the index lacks, each with the largest ``doc_id`` that has it.
+
+        The distinct digests are written first. Spark would otherwise move the join before the
+        grouping, and send all copies of a common text to one task.
+        """
         distinct = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
-        return self.aligned(distinct).join(self.entries(), "digest", "left_anti")
+        return materialize(distinct, "distinct-digests").join(self.entries(), "digest", "left_anti")
 
     def admit(self, digests: DataFrame) -> None:
         """Append the unknown digests, as one file per bucket. Doing so twice changes nothing."""
         self.unknown(digests).write.insertInto(self.table)
 
-    def aligned(self, rows: DataFrame) -> DataFrame:
-        """Rows partitioned like the index, so that a join has no reason to shuffle the index."""
-        return rows.repartition(self.buckets, "digest")
-
 
 def _from_the_top(digests: DataFrame, steps: int) -> list[DataFrame]:
     """All rows in about ``steps`` equal ranges of ids, the largest ids first."""
@@ -96,7 +96,8 @@ def deduplicate(docs: DataFrame, index: DigestIndex, steps: int = 1) -> DataFram
     for part in _from_the_top(digests, steps):
         index.admit(part)
     sizes = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
-    groups = index.aligned(sizes).join(index.entries(), "digest")
+    # Partitioned like the index, the sizes give the join no reason to shuffle the index.
+    groups = sizes.repartition(index.buckets, "digest").join(index.entries(), "digest")
     return lookup(digests, groups, "digest").select(
         "doc_id",
         "keep_id",

@@ -60,5 +60,5 @@ def test_the_index_is_merged_without_being_shuffled(spark, output, capsys):
     digests = spark.range(50).selectExpr("id as doc_id", "binary(string(id)) as digest")
     plan = plan_of(index.unknown(digests), capsys)
     assert "SortMergeJoin" in plan and "LeftAnti" in plan
-    assert "Bucketed: true" in plan
+    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1
     assert "Python" not in plan and "Arrow" not in plan
