@@ -12,6 +12,7 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -245,16 +246,17 @@ def learn_languages(
     """
     texts = texts_of(docs, "lang").dropna(subset="lang")
     common = texts.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    languages = [row.lang for row in common.collect()]
-    ids = texts.select("doc_id", "lang").where(F.col("lang").isin(languages))
-    drawn = top_per_key(ids, ["lang"], [F.xxhash64("doc_id"), "doc_id"], docs_per_language)
-    sample = texts.join(F.broadcast(drawn), ["doc_id", "lang"], "left_semi")
+    sizes = dict(common.collect()) or {UNDETERMINED: 1}
+    # Thinning each language to twice its sample first keeps a common one out of a single task.
+    size = F.try_element_at(F.create_map(*map(F.lit, chain(*sizes.items()))), "lang")
+    thinned = texts.where(F.pmod(F.xxhash64("doc_id"), size) < 2 * docs_per_language)
+    sample = top_per_key(thinned, ["lang"], [F.xxhash64("doc_id"), "doc_id"], docs_per_language)
     # A few tasks for each language, so that a task need not keep counts for all languages.
     sample = sample.repartition("lang", F.pmod(F.xxhash64("doc_id"), F.lit(64)))
     counted = sample.mapInArrow(_count_features, "lang string, feature bigint, n bigint")
     table = counted.groupBy("lang", "feature").agg(F.sum("n").alias("n")).toArrow()
 
-    languages = languages or [UNDETERMINED]
+    languages = list(sizes)
     counts = np.zeros((len(languages), _FEATURES + _OTHER_SCRIPT + 1), np.float32)
     rows = pc.index_in(table["lang"], pa.array(languages)).to_numpy()
     counts[rows, table["feature"].to_numpy()] = table["n"].to_numpy()
