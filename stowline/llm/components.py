@@ -20,7 +20,7 @@ def _downward(rows: DataFrame, one: Column, other: Column, moved: Column) -> Dat
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every linked node but the smallest of its component.
 
-    ``links`` has two id columns. In each round a node's link to its smallest neighbour skips to
+    ``links`` has two id columns. In each pass a node's link to its smallest neighbour skips to
     that neighbour's smallest, and its other links are handed down to its smallest neighbour.
     Chains halve, the number of links never grows, and no node's neighbours meet in one row.
     """

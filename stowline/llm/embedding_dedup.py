@@ -9,13 +9,17 @@ A window holds a fixed share of all vectors, so counting over the whole table wo
 Tasks therefore get *cells*: the vectors that agree in sign on a few further projections, in as many
 independent layouts as the recall needs. A crowded cell is cut into chunks, and each pair of chunks
 is a task of its own. Tasks return link counts and a spanning forest, never the pairs.
+
+Hot groups are settled beforehand. Equal vectors are reduced to one. The vectors within half the
+linking angle of a crowd's centre, a *ball*, are all linked by the triangle inequality, so they are
+counted instead of compared, and meet only the vectors outside their ball.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import acos, ceil, erf, log, log2, pi, sqrt
+from math import acos, ceil, cos, erf, log, log2, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +29,16 @@ from pyspark.sql import functions as F
 
 from stowline.llm.chance import least_successes
 from stowline.llm.components import connected_components, smallest_reachable, with_component
-from stowline.operators.skew import first_per_key
+from stowline.operators.skew import first_per_key, lookup
 from stowline.workspace import materialize
 
 # How many components of candidate pairs are multiplied at a time.
 _VERIFIED_AT_ONCE = 2**18
 
+# Crowds are looked for among this many vectors. That affects only the work, not what is found.
+_CROWD_SAMPLE = 2000
+_NO_BALL = -1
+
 
 @dataclass(frozen=True)
 class Search:
@@ -76,21 +84,47 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 
-def _with_cells(vectors: DataFrame, search: Search) -> DataFrame:
-    """Add ``cells``: the vector's cell in each layout."""
-    layouts, signs = search.layouts(vectors.count())
-
-    @F.arrow_udf("array<bigint>")
-    def cells_of(column: pa.Array) -> pa.Array:
-        cells = np.zeros((len(column), layouts), np.int64)
-        lengths = pc.list_value_length(column).to_numpy()
-        for length in np.unique(lengths):
-            rows = np.flatnonzero(lengths == length)
-            sides = _matrix(column.take(rows)) @ search.directions(0, length, layouts * signs) > 0
+def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length that occurs, the positions of those vectors and their unit rows."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    for length in np.unique(lengths):
+        positions = np.flatnonzero(lengths == length)
+        rows = _matrix(vectors.take(positions))
+        yield positions, rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def _crowd_centres(vectors: DataFrame, count: int, search: Search) -> list[np.ndarray]:
+    """The centres of the balls that, judging by a sample, hold more than a chunk."""
+    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(_CROWD_SAMPLE).toArrow()
+    crowd, centres = max(3, search.chunk_size * len(sample) / max(count, 1)), []
+    for _, units in _by_length(sample["vector"].combine_chunks()):
+        linked = units @ units.T >= search.min_cosine
+        while (members := linked[linked.sum(axis=1).argmax()].copy()).sum() >= crowd:
+            centre = units[members].sum(axis=0)
+            centres.append(centre / np.linalg.norm(centre))
+            linked[members] = linked[:, members] = False
+    return centres
+
+
+def _placed(vectors: DataFrame, search: Search) -> DataFrame:
+    """Add the vector's ``ball``, and ``cells``: its cell in each layout."""
+    count = vectors.count()
+    (layouts, signs), centres = search.layouts(count), _crowd_centres(vectors, count, search)
+    ball_cosine = cos(acos(search.min_cosine) / 2) + 1e-9
+
+    @F.arrow_udf("ball bigint, cells array<bigint>")
+    def place(column: pa.Array) -> pa.Array:
+        balls, cells = np.full(len(column), _NO_BALL), np.zeros((len(column), layouts), np.int64)
+        for rows, units in _by_length(column):
+            sides = units @ search.directions(0, units.shape[1], layouts * signs) > 0
             cells[rows] = sides.reshape(len(rows), layouts, signs) @ (1 << np.arange(signs))
-        return pa.ListArray.from_arrays(np.arange(len(column) + 1) * layouts, cells.ravel())
+            for ball, centre in enumerate(centres):
+                if len(centre) == units.shape[1]:
+                    balls[rows[units @ centre >= ball_cosine]] = ball
+        lists = pa.ListArray.from_arrays(np.arange(len(column) + 1) * layouts, cells.ravel())
+        return pa.StructArray.from_arrays([pa.array(balls), lists], ["ball", "cells"])
 
-    return vectors.withColumn("cells", cells_of("vector"))
+    return vectors.withColumn("place", place("vector")).select(*vectors.columns, "place.*")
 
 
 def count_collisions(queries: np.ndarray, points: np.ndarray, reach: float) -> np.ndarray:
@@ -145,18 +179,26 @@ def _link_tile(rows: pa.Table, search: Search) -> pa.Table:
 
 
 def _tiles(vectors: DataFrame, search: Search) -> DataFrame:
-    """Each vector once for each layout and each chunk of its cell there."""
+    """Each vector once for each layout and each chunk there that it has to meet.
+
+    In a cell, each ball and the vectors outside all balls have chunks of their own.
+    """
     cell = ["dimensions", "layout", "cell"]
     placed = vectors.select(
         "*", F.size("vector").alias("dimensions"), F.posexplode("cells").alias("layout", "cell")
     )
     chunks = F.ceil(F.count("*") / search.chunk_size).alias("chunks")
-    crowded = materialize(placed.groupBy(*cell).agg(chunks).where("chunks > 1"), "crowded-cells")
+    groups = placed.groupBy(*cell, "ball").agg(chunks)
+    meetings = groups.join(groups.toDF(*cell, "other_ball", "other_chunks"), cell).where(
+        (F.col("ball") != F.col("other_ball")) | (F.col("ball") == _NO_BALL)
+    )
+    own_chunk = F.shiftleft("ball", 32) + F.pmod(F.xxhash64("vec_id"), F.col("chunks"))
+    first_other = F.shiftleft("other_ball", 32)
+    other_chunks = F.sequence(first_other, first_other + F.col("other_chunks") - 1)
     return (
-        placed.join(crowded, cell, "left")
-        .fillna(1, ["chunks"])
-        .withColumn("chunk", F.pmod(F.xxhash64("vec_id"), F.col("chunks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        placed.join(materialize(meetings, "cell-meetings"), [*cell, "ball"])
+        .withColumn("chunk", own_chunk)
+        .withColumn("other", F.explode(other_chunks))
         .select(
             *cell,
             F.least("chunk", "other").alias("low"),
@@ -167,6 +209,14 @@ def _tiles(vectors: DataFrame, search: Search) -> DataFrame:
     )
 
 
+def _links_within_balls(vectors: DataFrame) -> DataFrame:
+    members = vectors.where(F.col("ball") != _NO_BALL)
+    totals = F.min("vec_id").alias("reached"), F.sum("copies").alias("all")
+    balls = members.groupBy("ball").agg(*totals)
+    links = (F.col("all") - F.col("copies")).alias("links")
+    return lookup(members, balls, "ball").select("vec_id", "reached", links)
+
+
 def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) -> DataFrame:
     """Group rows of ``vec_id`` and ``embedding`` that reach the cosine, in double precision.
 
@@ -186,11 +236,10 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, search)
 
-    tiles = _tiles(materialize(_with_cells(distinct, search), "cells"), search)
-    found = tiles.groupBy("dimensions", "layout", "cell", "low", "high").applyInArrow(
-        link, "vec_id bigint, reached bigint, links bigint"
-    )
-    found = materialize(found, "vector-links")
+    placed = materialize(_placed(distinct, search), "placed-vectors")
+    tiles = _tiles(placed, search).groupBy("dimensions", "layout", "cell", "low", "high")
+    found = tiles.applyInArrow(link, "vec_id bigint, reached bigint, links bigint")
+    found = materialize(found.union(_links_within_balls(placed)), "vector-links")
     components = connected_components(found.select("vec_id", "reached"))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     classes = with_component(distinct.join(links, "vec_id", "left"), components, "vec_id")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from stowline.llm import queries
 from stowline.llm.embedding_dedup import Search, count_collisions, near_duplicate_vectors
@@ -42,6 +43,13 @@ def test_clusters_chains_and_a_crowded_cell_equal_all_pairs(spark):
     assert sorted(tuples(found)) == all_pairs(vectors)
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark):
+    vector = F.array(F.lit(1.0), F.sin("id") / 10, F.cos(F.col("id") * 3) / 10)
+    crowd = spark.range(200_000).select(F.col("id").alias("vec_id"), vector.alias("embedding"))
+    found = near_duplicate_vectors(crowd).groupBy("n_links", "component_id").count()
+    assert tuples(found) == [(199_999, 0, 200_000)]
+
+
 def test_recall_holds_just_above_the_threshold_and_nothing_below_is_linked(spark):
     random = np.random.default_rng(2)
     bases = np.linalg.qr(random.normal(size=(1500, 64, 2)))[0]
