@@ -6,6 +6,6 @@ docstring says more, these rules hold for all of them:
 * A null text is an empty text. Texts are read whole, however long.
 * Other columns are never read and cannot clash with a result. Filters pass them on untouched.
 * An empty table gives an empty result with the usual columns.
-* Classifiers judge every row by its text alone. The other operators refer to rows by id, and
+* Classifiers score every row by its text alone. The other operators refer to rows by id, and
   leave out rows whose id is null.
 """

@@ -17,8 +17,9 @@ matters is lost and no list is capped.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import pairwise
 from math import ceil
@@ -245,13 +246,36 @@ def _listed_documents(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _without_loners(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop candidates that have too many shingles of their own to reach the threshold with anyone.
+
+    Sketches cannot prove that of pages that are half one template, which would otherwise all have
+    to be compared with each other. Counting the candidates' full sets can, in linear time.
+    """
+    above, below = similarity.threshold.as_integer_ratio()
+    sets = sketch(candidates, replace(similarity, sketch_size=sys.maxsize))
+    owner = F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles")
+    loners = (
+        sets.select("doc_id", "n_shingles", F.explode("sketch").alias("value"))
+        .groupBy("value")
+        .agg(F.count("*").alias("uses"), *owner)
+        .where(F.col("uses") == 1)
+        .groupBy("doc_id", "n_shingles")
+        .count()
+        .where(F.col("count") * below > F.col("n_shingles") * (below - above))
+    )
+    return candidates.join(materialize(loners.select("doc_id"), "loners"), "doc_id", "left_anti")
+
+
 def _with_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
     """Add ``block`` and ``second_block``. Small families share blocks; large ones are split.
 
     The two splits are independent, so that the blocks of a large family overlap each other.
     """
-    pools = max(1, ceil((documents.agg(F.sum("cost")).first()[0] or 0) / block_bytes))
-    parts = documents.groupBy("family").agg(F.ceil(F.sum("cost") / block_bytes).alias("parts"))
+    costs = documents.groupBy("family").agg(F.sum("cost").alias("cost"))
+    (pooled,) = costs.where(F.col("cost") <= block_bytes).agg(F.sum("cost")).first()
+    pools = ceil((pooled or 1) / block_bytes)
+    parts = costs.select("family", F.ceil(F.col("cost") / block_bytes).alias("parts"))
 
     def block(split: int) -> Column:
         part = F.pmod(F.xxhash64("doc_id", F.lit(split)), F.col("parts"))
@@ -320,7 +344,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     texts = narrow_to(texts_of(docs), listed, "doc_id").where(F.col("text").rlike(WORD_PATTERN))
     texts = texts.dropDuplicates(["doc_id"])
     candidates = _with_blocks(listed, similarity.block_bytes).join(texts, "doc_id")
-    candidates = materialize(candidates, "candidates")
+    candidates = _without_loners(materialize(candidates, "candidates"), similarity)
 
     tile = F.explode(F.array_distinct(F.array("block", "second_block")))
     at_home = candidates.withColumn("component", F.col("doc_id")).withColumn("tile", tile)

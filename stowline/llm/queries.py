@@ -104,7 +104,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity. A quarter of the labels is held out to judge the model by."""
+    """Each document's toxicity. A quarter of the labels is held out to measure the model by."""
     docs, held_out = read_documents(spark, data_dir), in_fold(4, 2)
     model = learn_toxicity(docs, _training_labels(spark, data_dir, "toxic", held_out))
     return _decisions(docs, held_out, model.score("text"))
@@ -147,7 +147,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality. A fifth of the labels is held out to judge the model by."""
+    """Each document's quality. A fifth of the labels is held out to measure the model by."""
     docs, held_out = read_documents(spark, data_dir), in_fold(5, 0)
     model = learn_quality(docs, _training_labels(spark, data_dir, "quality", held_out))
     return _decisions(docs, held_out, model.score("text"))

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stowline.llm import queries
 from stowline.llm.near_dedup import Similarity, near_duplicates
@@ -59,6 +60,13 @@ def test_groups_equal_those_of_all_pairs_whatever_the_blocks(spark, block_bytes)
     assert sorted(tuples(found)) == all_pairs(dict(enumerate(texts)))
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(spark):
+    own = F.transform(F.sequence(F.lit(1), F.lit(40)), lambda n: F.concat_ws("-", "id", n))
+    text = F.concat_ws(" ", F.lit(invented_words(random.Random(0), 110)), own)
+    pages = spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    assert near_duplicates(pages).where("kept").count() == 30_000
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     def counted(prefix, shingle_count):
         return " ".join(f"{prefix}{n}" for n in range(shingle_count + 4))
