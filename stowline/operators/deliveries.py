@@ -127,16 +127,16 @@ def with_retries(
 
 
 def offer_with_retries(
-    pairs: DataFrame, attempts: DataFrame, retry_limit: int = RETRY_LIMIT
+    pairs: DataFrame, attempts: DataFrame, retry_limit: int = RETRY_LIMIT, most_before: int = 0
 ) -> DataFrame:
-    """Whether each target has ``accepted`` each file within one run's tries, by a log of answers.
+    """Add whether each target has ``accepted`` each file within one run, by a log of its answers.
 
     ``pairs`` has ``file_id``, ``target``, and the ``tries`` and ``last_error`` so far, which are
     brought up to date. A pair's n-th try is answered by its n-th attempt in the log, and a try
-    beyond the log succeeds.
+    beyond the log succeeds. No pair may have had more than ``most_before`` tries.
     """
     _check_limit(retry_limit)
-    (most_tries,) = pairs.agg(F.coalesce(F.max("tries"), F.lit(0)) + retry_limit + 1).first()
+    most_tries = most_before + retry_limit + 1
     logged = attempts.select(*DELIVERY_KEY, "attempted_at", "attempt_id", "status_code", "error")
     answer = F.struct("position", succeeded(F.col("status_code")).alias("good"), "error")
     histories = (
@@ -148,9 +148,9 @@ def offer_with_retries(
     first_success = F.array_position(F.array_append(ahead["good"], True), True)
     failures = F.coalesce(first_success - 1, F.lit(0))
     last_error = F.when(failures > 0, F.get(ahead["error"], failures - 1))
-    return pairs.join(histories, DELIVERY_KEY, "left").select(
-        *DELIVERY_KEY,
-        (failures <= retry_limit).alias("accepted"),
-        (F.col("tries") + F.least(failures, F.lit(retry_limit)) + 1).alias("tries"),
-        last_error.otherwise(F.col("last_error")).alias("last_error"),
-    )
+    results = {
+        "accepted": failures <= retry_limit,
+        "tries": F.col("tries") + F.least(failures, F.lit(retry_limit)) + 1,
+        "last_error": last_error.otherwise(F.col("last_error")),
+    }
+    return pairs.join(histories, DELIVERY_KEY, "left").withColumns(results).drop("answers")

@@ -142,16 +142,18 @@ class Uploader:
 
     def write(self, batch: Batch, shipment: Shipment) -> None:
         """Store the files that can be stored, and record the others."""
-        given = shipment.addressed
-        absent = {name: kind for name, kind in _OPTIONAL.items() if name not in given.columns}
-        completed = given.withColumns({name: F.lit(None).cast(absent[name]) for name in absent})
-        addressed = materialize(completed, "addressed")
+        addressed = materialize(self._offered(shipment), "addressed")
+        waiting = addressed.where(F.isnull("outcome")).drop("outcome")
+        transferred, receipts = self._transfer(batch, waiting, shipment)
 
-        waiting = self._offered(addressed.where(F.isnull("outcome")), shipment.answers)
-        judged, receipts = self._transfer(batch, waiting.drop("outcome"), shipment)
-        judged = judged.unionByName(
-            addressed.where(F.isnotnull("outcome")).fillna(0, ["tries"]), allowMissingColumns=True
-        )
+        was_tried = F.col("outcome").isin(UPLOADED, *GIVEN_UP)
+        counts = {
+            "tries": F.when(was_tried, F.col("tries") + F.col("retry")).otherwise(0),
+            "last_error": F.when(was_tried, F.col("last_error")),
+        }
+        unfetched = addressed.where(F.isnotnull("outcome"))
+        judged = transferred.unionByName(unfetched, allowMissingColumns=True)
+        judged = judged.withColumns(counts).drop("accepted", "retry", "route")
         uploaded = judged.where(F.col("outcome") == UPLOADED)
         failed = judged.where(F.col("outcome") != UPLOADED).drop("file_oid")
         failed = failed.withColumn("piece", F.lit(0).cast("bigint"))
@@ -162,15 +164,18 @@ class Uploader:
         batch.write(REPORTS, self._report(requests, failed))
         batch.write(CATALOG, folder_events.result().unionByName(self._object_events(requests)))
 
-    def _offered(self, files: DataFrame, answers: DataFrame | None) -> DataFrame:
-        """Add whether the target has ``accepted`` each file, and count the tries that took."""
-        counted = files.fillna(0, ["tries"])
-        if answers is None:
-            return counted.withColumns({"accepted": F.lit(True), "tries": F.col("tries") + 1})
-        pairs = counted.select(F.col("source_id").alias("file_id"), "target", "tries", "last_error")
-        offers = offer_with_retries(pairs, answers, self.settings.retry_limit)
-        offers = offers.withColumnRenamed("file_id", "source_id")
-        return files.drop("tries", "last_error").join(offers, _FILE)
+    def _offered(self, shipment: Shipment) -> DataFrame:
+        """The addressed files, with whether their target has ``accepted`` them and after what."""
+        given = shipment.addressed
+        absent = {name: kind for name, kind in _OPTIONAL.items() if name not in given.columns}
+        files = given.withColumns({name: F.lit(None).cast(absent[name]) for name in absent})
+        files = files.fillna(0, ["tries"])
+        if shipment.answers is None:
+            return files.withColumns({"accepted": F.lit(True), "tries": F.col("tries") + 1})
+        most_before = 0 if "tries" in absent else files.agg(F.max("tries")).first()[0] or 0
+        pairs = files.withColumnRenamed("source_id", "file_id")
+        offers = offer_with_retries(pairs, shipment.answers, self.settings.retry_limit, most_before)
+        return offers.withColumnRenamed("file_id", "source_id")
 
     def _transfer(
         self, batch: Batch, files: DataFrame, shipment: Shipment
@@ -189,12 +194,6 @@ class Uploader:
 
         failed = F.col("outcome") == FETCH_FAILED
         judged = with_retries(files, attempt, self.settings.retry_limit, failed)
-        was_tried = F.col("outcome").isin(UPLOADED, *GIVEN_UP)
-        counts = {
-            "tries": F.when(was_tried, F.col("tries") + F.col("retry")).otherwise(0),
-            "last_error": F.when(was_tried, F.col("last_error")),
-        }
-        judged = judged.withColumns(counts).drop("accepted", "retry", "route")
         return judged, reduce(DataFrame.union, receipts)
 
     def _blocks(self, files: DataFrame, shipment: Shipment) -> DataFrame:

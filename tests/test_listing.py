@@ -107,7 +107,7 @@ def test_a_mirror_does_not_advance_past_files_it_failed_to_write(spark, output):
         ("a2", 2, "saved"),
         ("b", 1, "no_content"),
     ]
-    assert tuples(mirror.contents()) == [("a", b"new")]
+    assert tuples(mirror.contents()) == [("a", None, b"new")]
     reports = mirror.listing.output.read(REPORTS)
     assert tuples(reports, "batch", "route") == [(1, "failure"), (1, "success"), (2, "success")]
 

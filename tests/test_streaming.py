@@ -132,3 +132,20 @@ def test_a_continuous_upload_writes_each_file_and_folder_once(spark, output):
     written = [(0, "a"), (0, "ann"), (0, "in"), (0, "one"), (1, "two"), (2, "three")]
     assert tuples(job.output.read(CATALOG), "batch", "name") == written
     assert tuples(job.output.read(AUDIT), "source_id", "outcome") == [(1, "no_name")]
+
+
+def test_a_micro_batch_that_is_done_again_keeps_its_ids(spark, output, monkeypatch):
+    files = source_files(spark, {"filename": "one"})
+    store, settings = store_of(spark), UploadSettings(["local"], output)
+    job, drafted = ContinuousUpload(store, settings), []
+
+    def process_and_crash(rows, batch):
+        ContinuousUpload.process(job, rows, batch)
+        drafted.extend(tuples(spark.read.parquet(f"{batch.path}/table=requests"), "oid"))
+        raise OSError("made-up crash")
+
+    monkeypatch.setattr(job, "process", process_and_crash)
+    with pytest.raises(OSError, match="made-up"):
+        job.apply(files, 0)
+    ContinuousUpload(store, settings).apply(files, 0)
+    assert tuples(job.output.read(CATALOG).where("isfile"), "oid") == drafted
