@@ -12,6 +12,8 @@ REQUIRED_SQL_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON allows a key to be repeated; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Batches for Python are copied several times outside the heap, so wide rows need small ones.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 SESSION_DEFAULTS = {
