@@ -64,7 +64,7 @@ class Similarity:
     threshold: Fraction = Fraction(3, 4)
     sketch_size: int = 64
     risk: float = 1e-7
-    block_bytes: int = 4 * 1024**2
+    block_bytes: int = 2 * 1024**2
 
     @property
     def least_overlap(self) -> int:

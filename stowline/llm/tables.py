@@ -27,7 +27,11 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def texts_of(docs: DataFrame, *more: str) -> DataFrame:
-    """``doc_id`` and ``text`` of the rows that have an id, with null texts made empty."""
+    """``doc_id`` and ``text`` of the rows that have an id, with null texts made empty.
+
+    Operators begin here, so this also applies the library's SQL settings to the session.
+    """
+    configure(docs.sparkSession)
     return docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"), *more
     )

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Splitting needs about twenty times the memory of the text, so tasks take this much at a time.
-SLICE_BYTES = 4 * 1024**2
+SLICE_BYTES = 3 * 512 * 1024
 
 # A word as Spark's regular expressions see it: a run without ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
