@@ -69,7 +69,7 @@ _LEAST_SCRIPT_SHARE = 0.02
 # In nats: how much one word can count against a candidate, and against a language that is none.
 _STRONGEST_WORD, _RULED_OUT = 6.0, 1000.0
 # Scores take memory for each word and language, so slices shrink as languages are added.
-_SLICE_BYTES_TIMES_LANGUAGES = 24 * 1024**2
+_SLICE_BYTES_TIMES_LANGUAGES = 10 * 1024**2
 
 _RESULT = "lang string, score double, spans array<struct<start bigint, end bigint, lang string>>"
 

@@ -48,6 +48,9 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     cuts = np.flatnonzero(np.diff(starts // size)) + 1
     for first, end in pairwise([0, *cuts.tolist(), len(texts)]):
         yield slice(first, end)
+    # A worker outlives its task, and would keep its peak memory through all later stages.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def small_batches(
