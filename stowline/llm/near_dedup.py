@@ -50,6 +50,8 @@ from stowline.workspace import materialize
 
 # What a document counts in a block beyond its text, which bounds the number of short ones.
 _ROW_BYTES = 2048
+# Sending a block whole may move up to this many times the text that a tile needs of it.
+_WHOLE_BLOCK_FACTOR = 10
 
 
 @dataclass(frozen=True)
@@ -309,22 +311,27 @@ def _remaining_tiles(postings: DataFrame, block_bytes: int) -> DataFrame:
     """``doc_id``, ``component`` and ``tile``, so that each list's strays meet all its documents.
 
     Members of a main component are kept in blocks of their own, which need not meet each other.
+    A block of which a fair share is on the list goes to the tile whole, instead of list by list.
     """
     family = F.xxhash64(F.min("main"), F.min("main") == F.col("component")).alias("family")
     documents = materialize(postings.groupBy("doc_id", "cost", "component").agg(family), "strays")
-    blocks = _with_blocks(documents, block_bytes).select("doc_id", "block")
-    placed = materialize(postings.join(blocks, "doc_id"), "placed-postings")
-    has_strays = F.max(F.col("component") != F.col("main")).alias("has_strays")
-    cells = placed.groupBy("value", "block").agg(has_strays)
-    strays = cells.where("has_strays").select("value", F.col("block").alias("other"))
-    sides = F.sort_array(F.array("block", "other"))
-    meetings = (
-        lookup(cells, strays, "value", "inner")
-        .select("value", F.xxhash64(sides).alias("tile"), F.explode(sides).alias("block"))
-        .distinct()
+    blocks = _with_blocks(documents, block_bytes).select("doc_id", "component", "block")
+    placed = materialize(postings.join(blocks.drop("component"), "doc_id"), "placed-postings")
+
+    is_sparse = F.sum("cost") * _WHOLE_BLOCK_FACTOR < block_bytes
+    cells = placed.groupBy("value", "block").agg(
+        F.max(F.col("component") != F.col("main")).alias("has_strays"),
+        F.struct("block", F.when(is_sparse, F.col("value")).alias("value")).alias("side"),
     )
-    tiled = lookup(placed, meetings, ["value", "block"], "inner")
-    return tiled.select("doc_id", "component", "tile").distinct()
+    strays = cells.where("has_strays").select("value", F.col("side").alias("other"))
+    tile = F.xxhash64(F.sort_array(F.array("side.block", "other.block"))).alias("tile")
+    meetings = lookup(cells, strays, "value", "inner")
+    meetings = meetings.select(tile, F.inline(F.array("side", "other"))).distinct()
+    meetings = materialize(meetings, "meetings")
+
+    by_list = placed.join(meetings, ["value", "block"]).select("doc_id", "component", "tile")
+    whole = blocks.join(meetings.where(F.isnull("value")), "block").select(*by_list.columns)
+    return by_list.union(whole).distinct()
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

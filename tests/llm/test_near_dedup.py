@@ -53,7 +53,7 @@ def hard_corpus():
     return [" ".join(words) for words in texts]
 
 
-@pytest.mark.parametrize("block_bytes", [30_000, Similarity.block_bytes])
+@pytest.mark.parametrize("block_bytes", [30_000, 120_000, Similarity.block_bytes])
 def test_groups_equal_those_of_all_pairs_whatever_the_blocks(spark, block_bytes):
     texts = hard_corpus()
     found = near_duplicates(documents(spark, texts), Similarity(block_bytes=block_bytes))
