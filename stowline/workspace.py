@@ -31,7 +31,7 @@ _CONTENT_OPTIONS = {
     "parquet.enable.dictionary#content": "false",
     "parquet.column.statistics.enabled#content": "false",
     # A reader may unpack a row group at once. Snappy cannot shrink more than about twentyfold.
-    "parquet.block.size": str(16 * 1024**2),
+    "parquet.block.size": str(2 * 1024**2),
     "compression": "snappy",
 }
 
