@@ -50,6 +50,14 @@ def _with_state(events: DataFrame, emitted: DataFrame) -> DataFrame:
     )
 
 
+def _cuts(events: DataFrame, events_per_slice: int) -> DataFrame:
+    """Where to slice. All cut points go to the folders that do not fit one slice."""
+    sizes = events.groupBy(_FOLDER).count().where(F.col("count") > events_per_slice)
+    busy, total = materialize_measured(sizes, "busy-folders", events=F.sum("count"))
+    count = min((total["events"] or 0) // events_per_slice, CUT_POINTS)
+    return draw_cuts(events.join(busy, _FOLDER, "left_semi"), _FOLDER, _ARRIVAL, count)
+
+
 def _known_starts(sliced: DataFrame) -> DataFrame:
     """For each slice, the last ``start`` up to it at which the mark, ``start_ns``, is known."""
     place = F.struct(*_ARRIVAL)
@@ -91,9 +99,8 @@ def in_slices(
     slice of a cut folder, so at most twice ``CUT_POINTS``.
     """
     events = _with_state(changes.select(_FOLDER, "oid", "time_ns", *_ARRIVAL), emitted)
-    events, size = materialize_measured(events, "events", count=F.count("*"))
-    cuts = draw_cuts(events, _FOLDER, _ARRIVAL, min(size["count"] // events_per_slice, CUT_POINTS))
-    sliced = slice_at(events, cuts, _FOLDER, _ARRIVAL)
+    events = materialize(events, "events")
+    sliced = slice_at(events, _cuts(events, events_per_slice), _FOLDER, _ARRIVAL)
     cut = sliced.where(F.isnotnull("slice"))
 
     debuts = cut.groupBy(_FOLDER, "oid", F.col("time_ns").alias("start_ns"))

@@ -139,6 +139,14 @@ def test_events_that_never_raise_the_mark_still_spread_over_slices(spark, first_
     assert sorted(tuples(high_water.emit(*inputs))) == list(emitted_one_by_one(events))
 
 
+def test_cut_points_are_not_spent_on_small_folders(spark):
+    events = [(n, f"f{n % 100}" if n % 10 else "hot", f"o{n}", n, at(n)) for n in range(3000)]
+    schema = "event_id bigint, parentoid string, oid string, time_ns bigint, arrived_at timestamp"
+    inputs = frame(spark, schema, events), frame(spark, high_water.EMITTED_EVENT, []), 30
+    slices = high_water.in_slices(*inputs).select("parentoid", "slice").dropna().distinct()
+    assert sorted(tuples(slices)) == [("hot", number) for number in range(11)]
+
+
 def test_a_large_page_of_a_hot_key_is_its_first_rows(spark):
     page = skew.top_per_key(skewed(spark, 6000), ["key"], [F.desc("id")], 1500).where("key = -1")
     assert sorted(tuples(page, "position", "id")) == list(enumerate(range(5997, 1497, -3), 1))
