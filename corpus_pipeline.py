@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns of ``documents``.
+the last return the columns of ``docs`` unchanged, extra ones included, whatever their names. Texts
+are read whole, however long, and an empty table gives an empty table with the usual columns.
 """
 
 from __future__ import annotations
@@ -16,27 +17,45 @@ from stowline.workspace import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no letters, or are not mostly in one of the corpus's languages."""
+    """Drop documents that have no letters, or are not mostly in one of the corpus's languages.
+
+    Null and empty texts go. Only the text decides, so repeated rows and rows with other nulls stay.
+    """
     return keep_identified(docs, language_model(read_documents(spark, sf_dir)))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the one with the largest id."""
+    """Of identical texts, keep the one with the largest id.
+
+    Null and empty texts are identical. A repeated row stays once, and a row without an id goes.
+    """
     return only(docs, deduplicated(docs).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the one with the smallest id."""
+    """Of each group of near copies, keep the one with the smallest id.
+
+    Texts without words are copies of nothing and all stay. A repeated row stays once, and a row
+    without an id goes.
+    """
     return only(docs, near_duplicates(docs).where("kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source to its target. A document taken twice is two equal rows."""
+    """Thin out or repeat each source to its target. A document taken twice is two equal rows.
+
+    A null source is a source of its own. A repeated row counts once, and rows without words or
+    without an id go.
+    """
     return training_mix(docs).whole_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, and give each piece its place in a sequence."""
+    """Tokenize every row, and give each piece its place in a sequence.
+
+    A null or empty text is the end id alone, and a long one is cut into full pieces. A repeated row
+    is packed again, and a row without an id is left out.
+    """
     return packed(docs)
 
 
