@@ -4,12 +4,27 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from math import ceil
+
+import pytest
 
 import corpus_pipeline
+from stowline.llm.queries import SEQUENCE_TOKENS
 from stowline.workspace import materialize
 from tests.llm.corpus import documents, prose
 from tests.support import tuples
 
+SHORT, LONG = prose(random.Random(1), 50), prose(random.Random(2), 30_000)
+ODD_ROWS = [
+    {"doc_id": 0, "text": None, "lang": "xx"},
+    {"doc_id": 1, "text": "", "lang": "xx"},
+    {"doc_id": 2, "text": SHORT, "lang": "xx"},
+    {"doc_id": 2, "text": SHORT, "lang": "xx"},
+    {"doc_id": 3, "text": LONG, "source": "a"},
+    {"doc_id": 4, "text": LONG, "source": "a"},
+    {"doc_id": None, "text": SHORT},
+]
+
 
 def test_the_decisions_of_each_stage_take_effect(spark, tmp_path):
     pick = random.Random(0)
@@ -35,6 +50,32 @@ def test_the_decisions_of_each_stage_take_effect(spark, tmp_path):
     assert ids["packing"] == ids["source_mixing"]
 
 
+@pytest.mark.parametrize(
+    ("name", "allowed"),
+    [
+        ("language_id", [[2, 2, 3, 4, None]]),
+        ("exact_dedup", [[1, 2, 4]]),
+        ("near_dedup", [[0, 1, 2, 3]]),
+        ("source_mixing", [[2, 2, 3, 3, 4], [2, 2, 3, 4, 4]]),
+    ],
+)
+def test_a_stage_takes_odd_rows_that_no_earlier_stage_has_cleaned(spark, tmp_path, name, allowed):
+    docs = documents(spark, ODD_ROWS)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    rows = tuples(result)
+    assert result.dtypes == docs.dtypes
+    assert set(rows) <= set(tuples(docs))
+    assert Counter(row[0] for row in rows) in [Counter(ids) for ids in allowed]
+
+
+def test_packing_takes_odd_rows_that_no_earlier_stage_has_cleaned(spark, tmp_path, ids_of):
+    placed = corpus_pipeline.pack_sequences(spark, documents(spark, ODD_ROWS), str(tmp_path))
+    pieces = ceil((len(ids_of(LONG)) + 1) / SEQUENCE_TOKENS)
+    times = Counter(doc_id for (doc_id,) in tuples(placed, "doc_id"))
+    assert times == {0: 1, 1: 1, 2: 2, 3: pieces, 4: pieces}
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
