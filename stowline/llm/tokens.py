@@ -96,10 +96,12 @@ class Encoder:
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = raw_bytes(texts)
-        words = runs_of(*_with_fewer_spellings(data), text_bounds)
-        # Special tokens are matched as they are spelled, before the tokenizer ignores case.
-        if any(pc.match_substring(words.vocabulary, text).true_count for text in self._special):
+        # Special tokens are matched as they are spelled, so texts that may hold one stay intact.
+        lowered = data.tobytes().lower()
+        if any(text.encode().lower() in lowered for text in self._special):
             words = runs_of(data, ~is_space(data), text_bounds)
+        else:
+            words = runs_of(*_with_fewer_spellings(data), text_bounds)
 
         entries = self._entries_of(words.vocabulary.view(pa.large_string()))
         starts = self._bounds[entries]

@@ -49,6 +49,15 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, ids_of, text
     assert found == [[*ids_of(text), 1] for text in texts]
 
 
+def test_special_tokens_with_capitals_or_marks_are_recognised(vocabulary):
+    tokenizer = Tokenizer.from_str(vocabulary.definition)
+    tokenizer.add_special_tokens(["[MASK]", "<turn:user>"])
+    encoder = Encoder(Vocabulary(tokenizer.to_str(), end_id=1, id_bytes=2))
+    for text in ("A [MASK] and a [mask].", "Now <turn:user>, hello"):
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert list(encoder.encode(pa.array([text]))[0]) == [*expected, 1]
+
+
 def test_a_tokenizer_that_keeps_white_space_is_given_whole_texts():
     path, text = tokenizer_file("byte_bpe_50k.json"), "Two  words,\n\nKept. "
     ids, _ = Encoder(Vocabulary.from_file(path, end_id=70_000)).encode(pa.array([text]))
