@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import os
+import string
+import unicodedata
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 from itertools import repeat
 from operator import itemgetter
 from pathlib import Path
@@ -11,19 +15,25 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from stowline.errors import SettingsError
-from stowline.llm.words import bounds_of, is_space, ranges, raw_bytes, runs_of, text_slices
+from stowline.llm.words import bounds_of, is_space, ranges, raw_bytes, runs_of
 
 # A task forgets the words it has encoded once it knows this many.
 _REMEMBERED_WORDS = 1_000_000
 
-# A call to the library costs as much as a word, so new words are joined into lines of this size.
-_LINE_BYTES = 4096
+# A call to the library costs as much as a word, so new words are joined into lines of this many.
+_LINE_WORDS = 400
 
-# Case, every kind of white space, and marks that end a word or stand alone.
+# The small letters of the Latin, Greek and Cyrillic alphabets, with and without accents.
+PLAIN_LETTERS = "".join(c for c in map(chr, range(0x500)) if unicodedata.category(c) == "Ll")
+
+_IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
+
+# Case, every kind of white space, and marks that end a word, join two or stand alone.
 _PROBE = " The  QUICK fox,\tit's said.\r\n\nJumps ,\v3.5 m... (Über)\fétang. "
+_PROBE += " ".join(f"on{mark}to{mark}{mark}" for mark in string.punctuation)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -51,14 +61,54 @@ class Vocabulary:
 
 
 def _with_fewer_spellings(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes with A-Z in lower case, and kinds that part a word from a final comma or stop."""
+    """The bytes with A-Z in lower case, and kinds that change at punctuation after a letter."""
     following = np.append(data[1:], np.uint8(0x20))[: len(data)]
     # Combining marks start at byte 0xCC. A letter before one keeps its case, because the two
     # cases may compose differently.
     data = data | (((data >= 0x41) & (data <= 0x5A) & (following < 0xCC)).view(np.uint8) << 5)
-    closes = ((data == 0x2C) | (data == 0x2E)) & is_space(following)
+    closes = _IS_PUNCTUATION.take(data)
     closes[1:] &= (data[:-1] >= 0x61) & (data[:-1] <= 0x7A)
-    return data, (~is_space(data)).view(np.uint8) + closes
+    return data, (~is_space(data)).view(np.uint8) << np.logical_xor.accumulate(closes)
+
+
+def _encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of some words, and how many each has, told by the offsets of the tokens."""
+    encoded = tokenizer.encode(" ".join(words), add_special_tokens=False)
+    places = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64)
+    edges = bounds_of([len(word) + 1 for word in words])
+    return np.array(encoded.ids, "<u4"), np.diff(np.searchsorted(places, edges))
+
+
+class _PlainWords:
+    """Encodes words of ``PLAIN_LETTERS`` by a tokenizer's model alone, in half the time.
+
+    That is exact if the tokenizer neither changes nor splits such a word, which is tried on every
+    letter. A word's ids then run up to the first that marks a word end, so no offsets are needed.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, added_tokens: Sequence[str]) -> None:
+        self._bare = Tokenizer(tokenizer.model)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        steps = [pre_tokenizers.WhitespaceSplit(), as_bytes]
+        self._bare.pre_tokenizer = pre_tokenizers.Sequence(steps)
+        ids, suffix = self._bare.get_vocab(), tokenizer.model.end_of_word_suffix
+        self._ends_word = np.zeros(max(ids.values()) + 1, bool)
+        self._ends_word[[number for token, number in ids.items() if token.endswith(suffix)]] = True
+
+        probe = [PLAIN_LETTERS, *PLAIN_LETTERS]
+        agrees = all(map(np.array_equal, self.encode(probe), _encode_words(tokenizer, probe)))
+        self._is_exact = agrees and not any(map(str.isalpha, added_tokens))
+
+    def covers(self, spellings: pa.Array) -> np.ndarray:
+        """Which words may be given to ``encode``."""
+        is_plain = pc.match_substring_regex(spellings, f"^[{PLAIN_LETTERS}]+$")
+        return is_plain.to_numpy(zero_copy_only=False) & self._is_exact
+
+    def encode(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, and how many each has."""
+        (encoded,) = self._bare.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoded.ids, "<u4")
+        return ids, np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
 
 
 class Encoder:
@@ -108,6 +158,10 @@ class Encoder:
         lengths = (self._bounds[entries + 1] - starts)[words.codes]
         return self._ids[ranges(starts[words.codes], lengths)], bounds_of(lengths)[words.bounds]
 
+    @cached_property
+    def _plain(self) -> _PlainWords:
+        return _PlainWords(self._tokenizer, self._special)
+
     def _forget(self) -> None:
         self._entries: dict[str, int] = {}
         self._ids, self._bounds = np.empty(0, "<u4"), np.zeros(1, np.int64)
@@ -119,17 +173,19 @@ class Encoder:
         words = spellings.to_numpy(zero_copy_only=False)
         entries = np.fromiter(map(self._entries.get, words, repeat(-1)), np.int64, len(words))
         new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._entries) + np.arange(len(new))
-        words, spellings = words[new], spellings.take(new)
-        self._entries.update(zip(words, entries[new].tolist()))
+        is_plain = self._plain.covers(spellings.take(new))
 
-        widths = pc.utf8_length(spellings).to_numpy() + 1
         ids, lengths = [self._ids], [np.diff(self._bounds)]
-        for line in text_slices(spellings, _LINE_BYTES):
-            encoded = self._tokenizer.encode(" ".join(words[line]), add_special_tokens=False)
-            places = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64)
-            ids.append(np.array(encoded.ids, "<u4"))
-            lengths.append(np.diff(np.searchsorted(places, bounds_of(widths[line]))))
+        for places, encode in (
+            (new[is_plain], self._plain.encode),
+            (new[~is_plain], partial(_encode_words, self._tokenizer)),
+        ):
+            entries[places] = len(self._entries) + np.arange(len(places))
+            self._entries.update(zip(words[places], entries[places].tolist()))
+            for first in range(0, len(places), _LINE_WORDS):
+                line_ids, line_lengths = encode(words[places[first : first + _LINE_WORDS]])
+                ids.append(line_ids)
+                lengths.append(line_lengths)
         self._ids, self._bounds = np.concatenate(ids), bounds_of(np.concatenate(lengths))
         return entries
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +13,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from stowline.llm import components, relational, tables, words
-from stowline.llm.tokens import Encoder, Vocabulary, tokenizer_file
+from stowline.llm.tokens import PLAIN_LETTERS, Encoder, Vocabulary, tokenizer_file
 from tests.llm.corpus import documents, smallest_reachable
 from tests.support import frame, tuples
 
@@ -44,9 +45,31 @@ def test_words_are_those_of_the_pattern(texts):
 @given(texts=TEXTS)
 def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, ids_of, texts):
     assert encoder.word_by_word
-    texts += ["<|ENDOFTEXT|> <|endoftext|>"]
-    found = by_text(*encoder.encode(pa.array(texts, pa.string())))
-    assert found == [[*ids_of(text), 1] for text in texts]
+    for batch in (texts, [*texts, "<|ENDOFTEXT|> <|endoftext|>"]):
+        found = by_text(*encoder.encode(pa.array(batch, pa.string())))
+        assert found == [[*ids_of(text), 1] for text in batch]
+
+
+def test_many_plain_words_between_others_get_the_ids_of_the_whole_text(encoder, ids_of):
+    pick = random.Random(0)
+    alphabets = [PLAIN_LETTERS, "aeinrst", "'ldrest" * 5 + string.punctuation, AWKWARD[:-1]]
+    spelled = (pick.choices(pick.choice(alphabets), k=pick.randint(1, 9)) for _ in range(20_000))
+    text = " ".join(map("".join, spelled))
+    assert list(encoder.encode(pa.array([text]))[0]) == [*ids_of(text), 1]
+
+
+@pytest.mark.parametrize("change", ["strips accents", "has an added word"])
+def test_plain_words_take_no_shortcut_past_a_tokenizer_that_changes_them(vocabulary, change):
+    tokenizer, text = Tokenizer.from_str(vocabulary.definition), "größe unzorgled café"
+    if change == "strips accents":
+        steps = [normalizers.NFD(), normalizers.StripAccents(), normalizers.Lowercase()]
+        tokenizer.normalizer = normalizers.Sequence(steps)
+    else:
+        tokenizer.add_tokens(["zorgl"])
+    encoder = Encoder(Vocabulary(tokenizer.to_str(), end_id=1, id_bytes=2))
+    assert encoder.word_by_word
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    assert list(encoder.encode(pa.array([text]))[0]) == [*expected, 1]
 
 
 def test_special_tokens_with_capitals_or_marks_are_recognised(vocabulary):
