@@ -8,4 +8,5 @@ docstring says more, these rules hold for all of them:
 * An empty table gives an empty result with the usual columns.
 * Classifiers score every row by its text alone. The other operators refer to rows by id, and
   leave out rows whose id is null.
+* Rows that share an id are taken to be copies. Where one of them stays, it may be any of them.
 """

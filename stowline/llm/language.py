@@ -153,7 +153,8 @@ class LanguageModel:
         ``lang`` is the language whose spans hold the most letters. ``score`` is their share of all
         letters, times the probability that this language and no other wrote them. A text that is
         null or has no letter is ``und`` with score 0, as is any text if no language was learned.
-        A text in scripts that no language uses gets the first language with score 0.
+        Ties go to the earlier of ``languages``, which ``learn_languages`` orders by their number of
+        documents. So a text in scripts that no language uses gets the first, with score 0.
         """
         size = _SLICE_BYTES_TIMES_LANGUAGES // max(4, len(self.languages))
 

@@ -210,7 +210,8 @@ def find_spans(docs: DataFrame, protection: Protection = Protection()) -> DataFr
     """What to mask: ``doc_id``, ``kind``, ``start``, ``end`` and ``replacement``.
 
     Places count code points from 0, and the end is exclusive. The kind is a detector's, or
-    ``term``. Spans of different kinds may overlap. Repeated rows give their spans once.
+    ``term``. Spans of different kinds may overlap. Texts are searched whole, and repeated rows give
+    their spans once. Null and empty texts, and rows without an id, have no spans.
     """
     mentions = materialize(find_mentions(docs, protection), "mentions")
     columns = ["doc_id", "kind", "start", "end", "replacement"]
@@ -228,7 +229,8 @@ def _between(chunks: Column, start: Column, end: Column) -> Column:
 def sanitise(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of every row, with the spans of ``find_spans`` replaced.
 
-    A span inside another one goes with it.
+    A span inside another one goes with it. Of spans at the same place, the kind that sorts first
+    gives the replacement. A null text comes back empty, and a row without an id is left out.
     """
     order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "kind")
     covered = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))

@@ -146,7 +146,8 @@ def learn_quality(
 ) -> QualityModel:
     """Build the space from at most ``max_rows`` documents that have a ``label``, 1 for good.
 
-    That bound, with ``dimensions``, also bounds the broadcast: 2 MB by default.
+    That bound, with ``dimensions``, also bounds the broadcast: 2 MB by default. Null labels are
+    ignored, a repeated row counts once, and of contradicting labels the 1 counts.
     """
 
     @F.arrow_udf("binary")

@@ -119,7 +119,8 @@ class TokenRecords:
         """Encode every row and write it as a record, in ascending ``doc_id``.
 
         An empty text is the end id alone, and a repeated row is written again. There are as many
-        ``shards`` as shuffle partitions by default. A finished dataset is never overwritten.
+        ``shards`` as shuffle partitions by default. A write that was cut off can be started again
+        in the same folder, but a finished dataset is never overwritten.
         """
         if Folder(self.spark, self.url).find("manifest"):
             raise SettingsError(f"{self.url} already holds a dataset")

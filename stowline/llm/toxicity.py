@@ -242,6 +242,7 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Learn cues from at most ``max_rows`` documents that have a ``label``, 1 for toxic.
 
+    Null labels are ignored, a repeated row counts once, and of contradicting labels the 1 counts.
     Without examples of both kinds, the model has only its built-in words.
     """
     sample = materialize(labelled_sample(docs, labels, max_rows), "toxicity-sample")

@@ -67,6 +67,20 @@ def test_the_frame_on_disk_and_that_damage_is_noticed(spark, output, vocabulary,
             records.read().collect()
 
 
+def test_a_write_that_was_cut_off_is_started_again(spark, output, vocabulary, ids_of):
+    # Made up for the test: what lost tasks of a run with more shards would leave behind.
+    Path(output).mkdir()
+    for name in ("00000.records", "00001.index", "00007.records", "00007.index", ".0f.part"):
+        Path(output, name).write_bytes(b"left over" * 1000)
+    texts = [f"document {number}" for number in range(20)]
+    records = TokenRecords(spark, output)
+    records.write(documents(spark, texts), vocabulary, shards=2)
+
+    expected = list(expected_records(enumerate(texts), ids_of))
+    assert sorted(tuples(records.read())) == expected
+    assert sorted(tuples(records.read_shuffled(seed=0))) == expected
+
+
 def test_an_empty_table_is_an_empty_dataset(spark, output, vocabulary):
     records = TokenRecords(spark, output)
     records.write(documents(spark, []), vocabulary)
