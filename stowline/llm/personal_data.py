@@ -84,7 +84,7 @@ class Protection:
 
     A term co-occurs with an entity if it stands within ``reach`` characters of it. Above
     ``max_disclosure`` it is masked in the documents where it does so. If it also does so in
-    ``min_support`` independent places, it is masked in all documents, since it then betrays the
+    ``min_support`` different texts, it is masked in all documents, since it then betrays the
     entity by itself. A generalised term keeps ``stem_length`` letters.
     """
 
@@ -99,11 +99,20 @@ def _terms(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM_PATTERN), 0))
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256)).alias("digest")
+
+
+def _different(texts: DataFrame) -> DataFrame:
+    return texts.select(_digest(), "text").dropDuplicates(["digest"])
+
+
 def _matches(texts: DataFrame, reach: int) -> DataFrame:
     """Each match of a row's ``pattern``: its ``value``, its place and its ``surroundings``."""
     cut = texts.repartition("doc_id").select(
         "doc_id",
         "kind",
+        _digest(),
         F.monotonically_increasing_id().alias("row"),
         F.regexp_extract_all("text", F.col("pattern"), 0).alias("value"),
         F.split("text", F.col("pattern")).alias("before"),
@@ -113,8 +122,9 @@ def _matches(texts: DataFrame, reach: int) -> DataFrame:
     lead = F.right(F.concat(F.lit(" "), "col.before"), F.lit(reach + 1))
     trail = F.left(F.concat("col.after", F.lit(" ")), F.lit(reach + 1))
     surroundings = F.regexp_replace(F.concat_ws(" ", lead, trail), rf"^{_LETTER}+|{_LETTER}+\z", "")
+    numbered = F.posexplode(F.arrays_zip("value", "before", after))
     matches = (
-        cut.select("doc_id", "kind", "row", F.posexplode(F.arrays_zip("value", "before", after)))
+        cut.select("doc_id", "digest", "kind", "row", numbered)
         .where(F.col("col.value").isNotNull())
         .withColumns({"value": F.col("col.value"), "surroundings": surroundings})
         .withColumn("advance", F.length("col.before") + F.length("value"))
@@ -123,7 +133,7 @@ def _matches(texts: DataFrame, reach: int) -> DataFrame:
     end = F.sum("advance").over(so_far.rowsBetween(Window.unboundedPreceding, 0))
     start = (F.col("end") - F.length("value")).alias("start")
     located = matches.withColumn("end", end)
-    return located.select("doc_id", "kind", start, "end", "value", "surroundings")
+    return located.select("doc_id", "digest", "kind", start, "end", "value", "surroundings")
 
 
 def find_mentions(docs: DataFrame, protection: Protection = Protection()) -> DataFrame:
@@ -148,32 +158,28 @@ def revealing_terms(
 ) -> DataFrame:
     """Each entity's ``value`` and ``term`` above the threshold.
 
-    With them come ``disclosure``, ``support`` and the term's ``replacement``. A passage that was
-    copied a thousand times is one observation and not a thousand: co-occurrences are counted as
-    Kish's effective sample size over the different surroundings.
+    With them come ``disclosure``, ``support`` and the term's ``replacement``. A text that was
+    copied a thousand times is one sighting of its entities and terms, and not a thousand. Copies
+    add only to the size of the corpus, so they never hide a term.
     """
     texts = texts_of(docs)
-    copies = F.col("copies").cast("double")
-    seen, effective = F.sum(copies), F.sum(copies) ** 2 / F.sum(copies * copies)
-    in_documents = F.countDistinct("doc_id").alias("copies")
-    places = mentions.groupBy("value", "surroundings").agg(in_documents)
-    entities = places.groupBy("value").agg(
-        seen.alias("entity_seen"),
-        effective.alias("entity_support"),
-        F.log1p(texts.count() / effective).alias("information"),
+    seen = F.countDistinct("digest")
+    entities = mentions.groupBy("value").agg(
+        seen.alias("entity_support"), F.log1p(texts.count() / seen).alias("information")
     )
-    nearby = places.select("value", "copies", F.explode(_terms("surroundings")).alias(TERM))
-    pairs = nearby.groupBy("value", TERM).agg(seen.alias("seen"), effective.alias("support"))
+    nearby = mentions.select("value", "digest", F.explode(_terms("surroundings")).alias(TERM))
+    pairs = nearby.groupBy("value", TERM).agg(seen.alias("support"))
     pairs = materialize(pairs, "co-occurrences")
 
-    uses = narrow_to(texts.select(F.explode(_terms("text")).alias(TERM)), pairs, TERM)
+    uses = narrow_to(_different(texts).select(F.explode(_terms("text")).alias(TERM)), pairs, TERM)
     counts = materialize(uses.groupBy(TERM).agg(F.count("*").alias("documents")), "term-counts")
     counts = counts.withColumn("stem", F.left(TERM, F.lit(protection.stem_length)))
     # A stem is at least as common as any word that starts with it, so this errs on the safe side.
     stems = counts.groupBy("stem").agg(F.max("documents").alias("stem_documents"))
 
-    by_term = _disclosure(F.col("support"), F.col("documents") - F.col("seen"))
-    by_stem = _disclosure(F.col("entity_support"), F.col("stem_documents") - F.col("entity_seen"))
+    by_term = _disclosure(F.col("support"), F.col("documents") - F.col("support"))
+    with_entity = F.col("entity_support")
+    by_stem = _disclosure(with_entity, F.col("stem_documents") - with_entity)
     risky = (
         lookup(pairs.join(counts, TERM), entities, "value")
         .withColumn("disclosure", by_term)

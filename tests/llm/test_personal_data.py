@@ -91,6 +91,18 @@ def test_revealing_terms_are_generalised_or_removed_and_copies_prove_nothing(off
     assert texts[27] == "the zebra is in"
 
 
+def test_large_groups_of_copies_do_not_outweigh_independent_sightings(spark):
+    beside = [f"note {n}: Quixley jq@clinic.example" for n in range(50)]
+    apart = ["Quixley is in", "Quixley is out"]
+    others = [f"note {n}" for n in range(100)]
+    docs = documents(spark, beside + apart + others + beside[:1] * 999 + apart[:1] * 499)
+    terms = personal_data.revealing_terms(docs, find_mentions(docs))
+    assert tuples(terms, "term", "support", "disclosure") == [
+        ("quixley", 50, pytest.approx(1 - log(50 / 52) / log(50 / (1650 + 50))))
+    ]
+    assert find_spans(docs).where("kind = 'term'").count() == 1049 + 501
+
+
 def test_odd_rows(spark):
     runs = "9" * 100_000 + " " + "x" * 200_000 + " a@b" + ".c" * 20_000
     many = "😀 1.2.3.4\n" * 5000
