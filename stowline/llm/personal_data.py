@@ -1,8 +1,8 @@
 """Personal data, and the words that give it away. All of it is Spark SQL.
 
 Patterns find the protected entities: mail addresses, IP addresses, card and phone numbers. Masking
-only those leaves the rare surname or street next to them, so the corpus is asked how much each
-nearby term reveals. The *disclosure* of an entity ``c`` by a term ``t`` is their pointwise mutual
+only those leaves the rare surname or street in the same document, so the corpus is asked how much
+each term reveals. The *disclosure* of an entity ``c`` by a term ``t`` is their pointwise mutual
 information as a share of the entity's information content::
 
     disclosure = PMI(c; t) / IC(c) = 1 - log P(c | t) / log P(c)
@@ -82,14 +82,13 @@ DETECTORS = (
 class Protection:
     """What to protect, and how strictly.
 
-    A term co-occurs with an entity if it stands within ``reach`` characters of it. Above
-    ``max_disclosure`` it is masked in the documents where it does so. If it also does so in
+    A term is a word outside all entities, and co-occurs with every entity of its document. Above
+    ``max_disclosure`` it is masked in the documents that hold the entity. If those have
     ``min_support`` different texts, it is masked in all documents, since it then betrays the
     entity by itself. A generalised term keeps ``stem_length`` letters.
     """
 
     detectors: Sequence[Detector] = DETECTORS
-    reach: int = 64
     max_disclosure: float = 0.95
     min_support: float = 3
     stem_length: int = 2
@@ -103,12 +102,8 @@ def _digest() -> Column:
     return F.unhex(F.sha2("text", 256)).alias("digest")
 
 
-def _different(texts: DataFrame) -> DataFrame:
-    return texts.select(_digest(), "text").dropDuplicates(["digest"])
-
-
-def _matches(texts: DataFrame, reach: int) -> DataFrame:
-    """Each match of a row's ``pattern``: its ``value``, its place and its ``surroundings``."""
+def _matches(texts: DataFrame) -> DataFrame:
+    """Each match of a row's ``pattern``: its ``value``, its place and the text's ``digest``."""
     cut = texts.repartition("doc_id").select(
         "doc_id",
         "kind",
@@ -117,23 +112,18 @@ def _matches(texts: DataFrame, reach: int) -> DataFrame:
         F.regexp_extract_all("text", F.col("pattern"), 0).alias("value"),
         F.split("text", F.col("pattern")).alias("before"),
     )
-    after = F.slice("before", 2, F.size("before")).alias("after")
-    # A word that the edge of the reach cuts through is dropped.
-    lead = F.right(F.concat(F.lit(" "), "col.before"), F.lit(reach + 1))
-    trail = F.left(F.concat("col.after", F.lit(" ")), F.lit(reach + 1))
-    surroundings = F.regexp_replace(F.concat_ws(" ", lead, trail), rf"^{_LETTER}+|{_LETTER}+\z", "")
-    numbered = F.posexplode(F.arrays_zip("value", "before", after))
+    numbered = F.posexplode(F.arrays_zip("value", "before"))
     matches = (
         cut.select("doc_id", "digest", "kind", "row", numbered)
         .where(F.col("col.value").isNotNull())
-        .withColumns({"value": F.col("col.value"), "surroundings": surroundings})
+        .withColumn("value", F.col("col.value"))
         .withColumn("advance", F.length("col.before") + F.length("value"))
     )
     so_far = Window.partitionBy("doc_id", "row").orderBy("pos")
     end = F.sum("advance").over(so_far.rowsBetween(Window.unboundedPreceding, 0))
     start = (F.col("end") - F.length("value")).alias("start")
     located = matches.withColumn("end", end)
-    return located.select("doc_id", "digest", "kind", start, "end", "value", "surroundings")
+    return located.select("doc_id", "digest", "kind", start, "end", "value")
 
 
 def find_mentions(docs: DataFrame, protection: Protection = Protection()) -> DataFrame:
@@ -145,70 +135,111 @@ def find_mentions(docs: DataFrame, protection: Protection = Protection()) -> Dat
         test = detector.accepts(F.col("value"))
         accepted = F.when(F.col("kind") == detector.kind, test).otherwise(accepted)
     suspects = texts_of(docs).select("doc_id", "text", F.inline(F.array_compact(F.array(*kinds))))
-    return _matches(suspects, protection.reach).where(accepted).distinct()
+    return _matches(suspects).where(accepted).distinct()
 
 
-def _disclosure(together: Column, apart: Column) -> Column:
-    """PMI over IC, for a term that is seen so often with the entity and so often without it."""
-    return 1 - F.log1p(F.greatest(apart, F.lit(0)) / together) / F.col("information")
+def _texts_in(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    return narrow_to(texts, wanted, "doc_id").join(wanted, "doc_id", "left_semi")
 
 
-def revealing_terms(
-    docs: DataFrame, mentions: DataFrame, protection: Protection = Protection()
-) -> DataFrame:
-    """Each entity's ``value`` and ``term`` above the threshold.
+def _term_sightings(texts: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Each different text's ``digest`` with each ``term`` that it has outside its entities."""
+    different = texts.select(_digest(), "text").dropDuplicates(["digest"])
+    blanks = mentions.select("digest", "kind", "start", "end", F.lit(" ").alias("replacement"))
+    plain = _replace(different, blanks.distinct(), "digest")
+    return plain.select("digest", F.explode(_terms("text")).alias(TERM))
 
-    With them come ``disclosure``, ``support`` and the term's ``replacement``. A text that was
-    copied a thousand times is one sighting of its entities and terms, and not a thousand. Copies
-    add only to the size of the corpus, so they never hide a term.
+
+def _entity_sightings(texts: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Each different text's ``digest`` with each entity's ``value`` and figures.
+
+    Entities that stand in just the same texts are revealed by the same terms. They share a
+    ``cohort`` and are judged once, so a directory does not cost its addresses times its names.
     """
-    texts = texts_of(docs)
-    seen = F.countDistinct("digest")
-    entities = mentions.groupBy("value").agg(
-        seen.alias("entity_support"), F.log1p(texts.count() / seen).alias("information")
+    held = mentions.select("digest", "value").distinct()
+    fingerprints = (F.bit_xor(F.xxhash64(F.lit(seed), "digest")) for seed in range(2))
+    entities = held.groupBy("value").agg(
+        F.concat_ws(":", *fingerprints).alias("cohort"),
+        F.count("*").alias("entity_support"),
+        F.log1p(texts.count() / F.count("*")).alias("information"),
     )
-    nearby = mentions.select("value", "digest", F.explode(_terms("surroundings")).alias(TERM))
-    pairs = nearby.groupBy("value", TERM).agg(seen.alias("support"))
-    pairs = materialize(pairs, "co-occurrences")
+    return materialize(lookup(held, entities, "value"), "entity-sightings")
 
-    uses = narrow_to(_different(texts).select(F.explode(_terms("text")).alias(TERM)), pairs, TERM)
-    counts = materialize(uses.groupBy(TERM).agg(F.count("*").alias("documents")), "term-counts")
-    counts = counts.withColumn("stem", F.left(TERM, F.lit(protection.stem_length)))
+
+def _disclosure(together: str, in_all: str) -> Column:
+    """PMI over IC, for a term that is seen so often with the entity and so often in all."""
+    apart = F.greatest(F.col(in_all) - F.col(together), F.lit(0))
+    return 1 - F.log1p(apart / F.col(together)) / F.col("information")
+
+
+def _revelations(
+    texts: DataFrame, mentions: DataFrame, entities: DataFrame, protection: Protection
+) -> DataFrame:
+    """Each ``cohort`` and ``term`` above the threshold, once for each ``digest`` that has both."""
+    counts = _term_sightings(texts, mentions).groupBy(TERM).agg(F.count("*").alias("documents"))
+    counts = materialize(counts, "term-counts")
+    stem = F.left(TERM, F.lit(protection.stem_length))
     # A stem is at least as common as any word that starts with it, so this errs on the safe side.
-    stems = counts.groupBy("stem").agg(F.max("documents").alias("stem_documents"))
+    stems = counts.groupBy(stem.alias("stem")).agg(F.max("documents").alias("stem_documents"))
+
+    uses = _term_sightings(_texts_in(texts, mentions), mentions).join(counts, TERM)
+    cohorts = entities.drop("value").distinct()
+    # A term can at most be in all of the entity's texts. If even that is harmless, so is the pair.
+    could_reveal = _disclosure("entity_support", "documents") > protection.max_disclosure
+    pairs = materialize(uses.join(cohorts, "digest").where(could_reveal), "co-occurrences")
 
-    by_term = _disclosure(F.col("support"), F.col("documents") - F.col("support"))
-    with_entity = F.col("entity_support")
-    by_stem = _disclosure(with_entity, F.col("stem_documents") - with_entity)
     risky = (
-        lookup(pairs.join(counts, TERM), entities, "value")
-        .withColumn("disclosure", by_term)
+        pairs.groupBy("cohort", TERM, "documents", "entity_support", "information")
+        .agg(F.count("*").alias("support"))
+        .withColumns({"disclosure": _disclosure("support", "documents"), "stem": stem})
         .where(F.col("disclosure") > protection.max_disclosure)
     )
+    by_stem = _disclosure("entity_support", "stem_documents")
     is_vague = (by_stem <= protection.max_disclosure) & (F.col("stem") != F.col(TERM))
     replacement = F.when(is_vague, F.concat("stem", F.lit("*"))).otherwise("")
-    return lookup(risky, stems, "stem").select(
-        "value", TERM, "disclosure", "support", replacement.alias("replacement")
+    risky = lookup(risky, stems, "stem").select(
+        "cohort", TERM, "disclosure", "support", replacement.alias("replacement")
     )
+    return lookup(pairs.select("digest", "cohort", TERM), risky, ["cohort", TERM], "inner")
+
+
+def revealing_terms(
+    docs: DataFrame, mentions: DataFrame, protection: Protection = Protection()
+) -> DataFrame:
+    """Each entity's ``value`` and ``term`` above the threshold.
+
+    With them come ``disclosure``, ``support`` and the term's ``replacement``. A text that was
+    copied a thousand times is one sighting of its entities and terms, and not a thousand. Copies
+    add only to the size of the corpus, so they never hide a term.
+    """
+    texts = texts_of(docs)
+    entities = _entity_sightings(texts, mentions)
+    risky = _revelations(texts, mentions, entities, protection).drop("digest").distinct()
+    members = entities.select("cohort", "value").distinct()
+    columns = ["value", TERM, "disclosure", "support", "replacement"]
+    return members.join(risky, "cohort").select(*columns)
 
 
 def _term_spans(docs: DataFrame, mentions: DataFrame, protection: Protection) -> DataFrame:
     texts = texts_of(docs)
-    risky = materialize(revealing_terms(docs, mentions, protection), "revealing-terms")
-    nearby = mentions.select("doc_id", "value", F.explode(_terms("surroundings")).alias(TERM))
-    beside_entity = nearby.join(risky, ["value", TERM]).select("doc_id", TERM, "replacement")
+    risky = _revelations(texts, mentions, _entity_sightings(texts, mentions), protection)
+    risky = materialize(risky, "revealing-terms")
 
     # Removal sorts before every stem, so the strictest replacement is the least.
     strictest = F.min("replacement").alias("replacement")
+    holders = mentions.select("doc_id", "digest").distinct()
+    by_text = risky.groupBy("digest", TERM).agg(strictest)
+    with_entity = lookup(holders, by_text, "digest", "inner").drop("digest")
+
     telltales = risky.where(F.col("support") >= protection.min_support).groupBy(TERM).agg(strictest)
     uses = texts.select("doc_id", F.explode(_terms("text")).alias(TERM))
     anywhere = lookup(narrow_to(uses, telltales, TERM), telltales, TERM, "inner")
 
-    targets = beside_entity.unionByName(anywhere).groupBy("doc_id", TERM).agg(strictest)
+    targets = with_entity.unionByName(anywhere).groupBy("doc_id", TERM).agg(strictest)
     targets = materialize(targets, "masked-terms")
-    affected = narrow_to(texts, targets, "doc_id").join(targets, "doc_id", "left_semi")
+    affected = _texts_in(texts, targets)
     affected = affected.withColumns({"kind": F.lit(TERM), "pattern": F.lit(_TERM_PATTERN)})
-    words = _matches(affected, protection.reach).withColumn(TERM, F.lower("value"))
+    words = _matches(affected).withColumn(TERM, F.lower("value"))
     return narrow_to(words, targets, TERM).join(targets, ["doc_id", TERM])
 
 
@@ -238,13 +269,17 @@ def sanitise(docs: DataFrame, spans: DataFrame) -> DataFrame:
     A span inside another one goes with it. Of spans at the same place, the kind that sorts first
     gives the replacement. A null text comes back empty, and a row without an id is left out.
     """
-    order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "kind")
+    return _replace(texts_of(docs), spans, "doc_id")
+
+
+def _replace(texts: DataFrame, spans: DataFrame, key: str) -> DataFrame:
+    order = Window.partitionBy(key).orderBy("start", F.desc("end"), "kind")
     covered = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     edit = F.struct("covered", F.greatest("covered", "start").alias("start"), "replacement")
     edits = (
         spans.withColumn("covered", F.coalesce(covered, F.lit(0)))
         .where(F.col("end") > F.col("covered"))
-        .groupBy("doc_id")
+        .groupBy(key)
         .agg(F.sort_array(F.collect_list(edit)).alias("edits"), F.max("end").alias("rest"))
     )
 
@@ -257,4 +292,4 @@ def sanitise(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     chunks = F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{_CHUNK}}}"), 0)
     text = F.when(F.col("edits").isNull(), F.col("text")).otherwise(with_value(chunks, rewrite))
-    return texts_of(docs).join(edits, "doc_id", "left").select("doc_id", text.alias("text"))
+    return texts.join(edits, key, "left").select(key, text.alias("text"))

@@ -103,6 +103,23 @@ def test_large_groups_of_copies_do_not_outweigh_independent_sightings(spark):
     assert find_spans(docs).where("kind = 'term'").count() == 1049 + 501
 
 
+def test_a_name_reveals_an_address_at_any_distance_in_the_document(spark):
+    body = "all is well here. " * 100
+    letters = [f"Dear Quixley, {body}{n} quixley@clinic.example or 10.0.0.1" for n in range(5)]
+    # A name that is only part of the address is no sighting, with the address or without it.
+    texts = [*letters, "Quixley is here", "quixley@clinic.example or 10.0.0.1"]
+    docs = documents(spark, texts + [f"Dear all, is {n} well or here" for n in range(400)])
+    terms = personal_data.revealing_terms(docs, find_mentions(docs))
+    disclosure = pytest.approx(1 - log(5 / 6) / log(6 / (407 + 6)))
+    assert sorted(tuples(terms, "value", "term", "support", "disclosure")) == [
+        ("10.0.0.1", "quixley", 5, disclosure),
+        ("quixley@clinic.example", "quixley", 5, disclosure),
+    ]
+    clean = dict(tuples(sanitise(docs, find_spans(docs))))
+    assert clean[0] == f"Dear , {body}0 [EMAIL] or [IP]"
+    assert clean[5] == " is here"
+
+
 def test_odd_rows(spark):
     runs = "9" * 100_000 + " " + "x" * 200_000 + " a@b" + ".c" * 20_000
     many = "😀 1.2.3.4\n" * 5000
@@ -110,10 +127,15 @@ def test_odd_rows(spark):
     docs = documents(spark, [*rows, {"doc_id": None, "text": "a@b.c"}])
     spans = find_spans(docs)
     assert spans.where("doc_id = 3").count() == 5000
+    # The long word occurs only with the address, so it reveals it like any rare name.
+    assert sorted(tuples(spans.where("doc_id = 2"), "kind", "start", "end")) == [
+        ("email", 300_002, len(runs)),
+        ("term", 100_001, 300_001),
+    ]
     assert sorted(tuples(sanitise(docs, spans))) == [
         (0, ""),
         (1, ""),
-        (2, runs[:300_002] + "[EMAIL]"),
+        (2, runs[:100_001] + " [EMAIL]"),
         *[(3, "😀 [IP]\n" * 5000)] * 2,
         (4, "[PHONE]"),
     ]
