@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from stowline.llm import toxic_grammar as grammar
 from stowline.llm.tables import labelled_sample
 from stowline.llm.transducers import Acceptor
-from stowline.llm.words import Words, small_batches, split_by_kind, text_slices
+from stowline.llm.words import Words, scramble, small_batches, split_by_kind, text_slices
 from stowline.workspace import materialize
 
 _STOPS, _QUOTES, _PAUSES = ".!?;\n。", '"«»“”„', ",:"
@@ -29,8 +29,6 @@ _STEM_LENGTHS = range(3, 9)
 
 # Without labels: the log odds of a text without offences. A bare built-in insult makes them even.
 _PRIOR_LOG_ODDS = -4.0
-# Learning keeps this many suspect cues, and for each document the strongest few that it has.
-_SUSPECTS, _SUSPECTS_PER_DOCUMENT = 20_000, 64
 # The weights at which a suspect is tried, and how firmly fitted weights are held near the prior.
 _TRIAL_WEIGHTS = (1.0, 2.0, 4.0, 8.0)
 _SHRINKAGE = 0.05
@@ -140,47 +138,61 @@ def _uses(words: Words, cue_numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each cue's documents, the toxic ones, and a ``usage`` hash of where and how often it is."""
     for batch in small_batches(batches):
         words, spellings = _split(batch["text"])
         columns = _cues_of(spellings)
         cues = pa.concat_arrays(columns).dictionary_encode()
-        rows, cue, _ = _uses(words, cues.indices.fill_null(-1).to_numpy().reshape(len(columns), -1))
+        numbers = cues.indices.fill_null(-1).to_numpy().reshape(len(columns), -1)
+        rows, cue, counts = _uses(words, numbers)
         having = np.bincount(cue)
         toxic = np.bincount(cue[batch["label"].to_numpy()[rows] == 1], minlength=len(having))
-        yield pa.record_batch({"cue": cues.dictionary, "having": having, "toxic": toxic})
+        documents = scramble(batch["doc_id"].to_numpy().view(np.uint64))
+        marks = scramble(documents[rows] + counts.astype(np.uint64)).view(np.int64)
+        usage = np.zeros(len(having), np.int64)
+        np.bitwise_xor.at(usage, cue, marks)
+        names = ["cue", "having", "toxic", "usage"]
+        yield pa.record_batch([cues.dictionary, having, toxic, usage], names)
 
 
-def _suspect_cues(sample: DataFrame, toxic_share: float) -> list[str]:
+def _suspect_cues(sample: DataFrame, toxic_share: float) -> dict[str, int]:
     """Cues whose documents are toxic far more often than others, the most significant first.
 
-    Of cues that the sample cannot tell apart, the narrowest comes first and is the one learned.
+    Of cues that the sample cannot tell apart, only the narrowest could be learned. It comes alone,
+    with the number of cues that it stands for.
     """
-    counted = sample.mapInArrow(_count_cues, "cue string, having bigint, toxic bigint")
-    totals = counted.groupBy("cue").agg(F.sum("having").alias("n"), F.sum("toxic").alias("toxic"))
+    schema = "cue string, having bigint, toxic bigint, usage bigint"
+    counted = sample.mapInArrow(_count_cues, schema)
+    totals = counted.groupBy("cue").agg(
+        F.sum("having").alias("n"), F.sum("toxic").alias("toxic"), F.bit_xor("usage").alias("usage")
+    )
     toxic, clean, n = F.col("toxic"), F.col("n") - F.col("toxic"), F.col("n")
     significance = toxic * F.log(toxic / n / toxic_share) + F.coalesce(
         clean * F.log(clean / n / (1 - toxic_share)), F.lit(0)
     )
     suspects = totals.where((toxic >= 2) & (toxic / toxic_share >= 4 * clean / (1 - toxic_share)))
-    order = -significance, F.col("cue").endswith("*"), -F.length("cue"), "cue"
-    return [row.cue for row in suspects.orderBy(*order).limit(_SUSPECTS).collect()]
+    breadth = F.col("cue").endswith("*"), -F.length("cue"), "cue"
+    merged = suspects.groupBy("n", "toxic", "usage").agg(
+        F.min_by("cue", F.struct(*breadth)).alias("cue"), F.count("*").alias("alike")
+    )
+    return dict(merged.orderBy(-significance, *breadth).select("cue", "alike").collect())
 
 
 def _suspect_uses(sample: DataFrame, suspects: list[str]) -> pa.Table:
-    """Each sampled document's label, its words, and the suspects it has, with their counts."""
+    """Each sampled document's label, its words, and all suspects it has, with their counts."""
+    among = pa.array(suspects, pa.string())
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words, spellings = _split(batch["text"])
-            numbers = np.array([_positions(cues, suspects) for cues in _cues_of(spellings)])
-            rows, cues, counts = _uses(words, numbers)
+            numbers = np.array([_positions(cues, among) for cues in _cues_of(spellings)])
+            rows, *uses = _uses(words, numbers)
             bounds = np.searchsorted(rows, np.arange(len(batch) + 1))
-            lists = [pa.ListArray.from_arrays(bounds, values) for values in (cues, counts)]
-            lists = [pc.list_slice(values, 0, _SUSPECTS_PER_DOCUMENT) for values in lists]
+            lists = [pa.ListArray.from_arrays(bounds, values.astype(np.int32)) for values in uses]
             columns = [batch["doc_id"], batch["label"], words.counts, *lists]
             yield pa.record_batch(columns, ["doc_id", "label", "words", "cues", "counts"])
 
-    schema = "doc_id bigint, label int, words bigint, cues array<bigint>, counts array<bigint>"
+    schema = "doc_id bigint, label int, words bigint, cues array<int>, counts array<int>"
     return sample.mapInArrow(match, schema).toArrow().sort_by("doc_id")
 
 
@@ -198,7 +210,7 @@ def _logistic_regression(features: np.ndarray, labels: np.ndarray, start: np.nda
     return weights
 
 
-def _select_cues(uses: pa.Table, suspects: list[str], max_cues: int) -> ToxicityModel:
+def _select_cues(uses: pa.Table, suspects: dict[str, int], max_cues: int) -> ToxicityModel:
     """Add the cue that best explains the still unexplained labels, while that is significant.
 
     Words that merely share documents with an insult are thus left out.
@@ -217,20 +229,22 @@ def _select_cues(uses: pa.Table, suspects: list[str], max_cues: int) -> Toxicity
 
     sign, chosen, features = 1 - 2 * labels[rows], [], np.ones((len(labels), 1))
     weights = _logistic_regression(features, labels, np.array([_PRIOR_LOG_ODDS]))
+    least_gain = log(len(labels)) + log(max(1, sum(suspects.values()))) / 2
     while len(chosen) < min(max_cues, len(suspects)):
         now = (features @ weights)[rows]
         losses = [np.logaddexp(0, sign * (now + trial * values)) for trial in (0, *_TRIAL_WEIGHTS)]
         gains = np.max([per_cue(losses[0] - loss) for loss in losses[1:]], axis=0)
         gains[chosen] = 0
-        if gains.max() < log(len(labels)) + log(len(suspects)) / 2:
+        if gains.max() < least_gain:
             break
         chosen.append(int(gains.argmax()))
         column = np.bincount(rows, values * (cues == chosen[-1]), len(labels))
         features = np.column_stack((features, column))
         weights = _logistic_regression(features, labels, np.append(weights, 0))
     kept = [(cue, weight) for cue, weight in zip(chosen, weights[1:].tolist()) if weight > 0]
+    names = list(suspects)
     return ToxicityModel(
-        [suspects[cue] for cue, _ in kept],
+        [names[cue] for cue, _ in kept],
         [weight for _, weight in kept],
         [float(chances[cue]) for cue, _ in kept],
         float(weights[0]),
@@ -250,4 +264,4 @@ def learn_toxicity(
     if toxic_share in (None, 0, 1):
         return ToxicityModel()
     suspects = _suspect_cues(sample, toxic_share)
-    return _select_cues(_suspect_uses(sample, suspects), suspects, max_cues)
+    return _select_cues(_suspect_uses(sample, list(suspects)), suspects, max_cues)

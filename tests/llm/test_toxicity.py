@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import zlib
+from itertools import combinations, islice, product
+from string import ascii_lowercase
 
-from stowline.llm import queries
+from stowline.llm import queries, toxicity
 from stowline.llm.toxicity import ToxicityModel, learn_toxicity
 from stowline.llm.transducers import Transducer
 from tests.llm.corpus import documents, labels, prose
@@ -69,6 +71,25 @@ def test_a_stem_is_learned_from_its_forms_and_companions_are_not(spark):
     assert flagged == [True, False, False, False]
 
 
+def test_a_cue_is_learned_behind_any_number_of_stronger_suspects(spark):
+    footer = " ".join(map("".join, product("abcdefghij", repeat=2)))
+    toxic = [f"{footer} zorgl"] * 20 + [f"{footer} vrump"] * 20
+    clean = [footer] * 30 + ["plain words"] * 330
+    model = learn_toxicity(documents(spark, toxic + clean), labels(spark, [1] * 40 + [0] * 360))
+    assert {"zorgl", "vrump"} <= set(model.cues)
+
+
+def test_all_suspects_are_kept_and_only_those_used_alike_are_merged(spark):
+    words = list(map("".join, islice(product(ascii_lowercase + "äöü", repeat=3), 21_000)))
+    texts = [[] for _ in range(20)]
+    for word, owners in zip(words, combinations(texts, 6)):
+        for text in owners:
+            text.append(word)
+    sample = documents(spark, map(" ".join, texts)).selectExpr("doc_id", "text", "1 as label")
+    # Each word stands for itself and for its one stem.
+    assert toxicity._suspect_cues(sample, 0.1) == dict.fromkeys(words, 2)
+
+
 def test_without_both_kinds_of_label_the_built_in_words_remain(spark):
     assert learn_toxicity(documents(spark, []), labels(spark, [])) == ToxicityModel()
     assert learn_toxicity(documents(spark, ["a", "b"]), labels(spark, [0, 0])) == ToxicityModel()
