@@ -237,17 +237,15 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch([pa.repeat(lang, len(seen)), seen, total[seen]], names)
 
 
-def learn_languages(
-    docs: DataFrame, docs_per_language: int = 1000, max_languages: int = 200
-) -> LanguageModel:
+def learn_languages(docs: DataFrame, docs_per_language: int = 1000) -> LanguageModel:
     """Fit a model on ``text`` and ``lang``. Rows without a ``lang`` are ignored.
 
-    The sample is bounded: ``docs_per_language`` whole texts, drawn by their ids, for each of the
-    ``max_languages`` most common languages.
+    Every language is learned, however rare, from at most ``docs_per_language`` whole texts that are
+    drawn by their ids. The model takes 1 MiB for each language.
     """
     texts = texts_of(docs, "lang").dropna(subset="lang")
-    common = texts.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    sizes = dict(common.collect()) or {UNDETERMINED: 1}
+    by_size = texts.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    sizes = dict(by_size.collect()) or {UNDETERMINED: 1}
     # Thinning each language to twice its sample first keeps a common one out of a single task.
     size = F.try_element_at(F.create_map(*map(F.lit, chain(*sizes.items()))), "lang")
     thinned = texts.where(F.pmod(F.xxhash64("doc_id"), size) < 2 * docs_per_language)

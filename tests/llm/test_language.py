@@ -69,6 +69,16 @@ def test_odd_texts(spark, model):
     assert tuples(kept, "doc_id", "score") == [(3, "extra")] * 2 + [(4, "extra")] * 2
 
 
+def test_the_rarest_of_many_languages_is_learned_and_kept(spark):
+    common = [{"text": speak("aa", 3, n), "lang": f"l{n}"} for n in range(200)] * 2
+    docs = documents(spark, [*common, {"text": speak("cc", 20), "lang": "rare"}])
+    model = learn_languages(docs)
+    assert len(model.languages) == 201
+    kept = keep_identified(docs.where("lang = 'rare'").coalesce(1), model)
+    assert tuples(kept, "doc_id") == [(400,)]
+    assert model.label(pa.array([speak("cc", 5, 1)]), 15.0).field("lang").to_pylist() == ["rare"]
+
+
 def test_without_examples_every_text_is_undetermined(spark):
     identify = learn_languages(documents(spark, [])).identify
     (found,) = evaluate(spark, identify("x"), ["a"])
