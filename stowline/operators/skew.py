@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stowline.workspace import materialize, materialize_measured
+
 # How many cut points are drawn to slice long sequences. A slice then holds about 1/1000 of the
 # table, and the tables that describe the slices have at most twice this many rows.
 CUT_POINTS = 1000
+ROWS_PER_SLICE = 10_000
 
 _PARTIAL_LIMIT = 1000
+# The start of a text cuts a sequence as well as the whole text does, and keeps the cuts small.
+_CUT_TEXT_LENGTH = 256
 
 
 def top_per_key(
@@ -79,6 +86,59 @@ def slice_at(rows: DataFrame, cuts: DataFrame, key: str, order: Sequence[str]) -
     return sliced.withColumn("slice", F.array_size(passed)).drop("_cuts")
 
 
+def slice_long(
+    rows: DataFrame, key: str, order: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
+    """``slice_at`` for the keys that have more than ``rows_per_slice`` rows.
+
+    If there are none, ``slice`` is a constant null, and Spark drops all steps about slices.
+    """
+    sizes = rows.groupBy(key).count().where(F.col("count") > rows_per_slice)
+    long, total = materialize_measured(sizes, "long-keys", rows=F.sum("count"))
+    if not total["rows"]:
+        return rows.withColumn("slice", F.lit(None).cast("int"))
+    texts = [name for name, kind in rows.select(*order).dtypes if kind == "string"]
+    places = rows.join(long, key, "left_semi")
+    places = places.withColumns({name: F.substring(name, 1, _CUT_TEXT_LENGTH) for name in texts})
+    cuts = draw_cuts(places, key, order, min(total["rows"] // rows_per_slice, CUT_POINTS))
+    return slice_at(rows, materialize(cuts, "cuts"), key, order)
+
+
+class Running(NamedTuple):
+    """A running total of ``value``. By default a sum; any other must also start from 0."""
+
+    value: Column
+    aggregate: Callable[[Column], Column] = F.sum
+    combine: Callable[[Column, Column], Column] = operator.add
+
+
+def with_running(sliced: DataFrame, key: str, order: Sequence[str], **totals: Running) -> DataFrame:
+    """Add totals over each row and all earlier rows of its key, and whether the row ``is_last``.
+
+    ``sliced`` comes from ``slice_long``. Each slice is sorted by itself, and only its own totals
+    are handed on to the later slices.
+    """
+    across = Window.partitionBy(key).orderBy("slice")
+    before = across.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (total.aggregate(name).over(before).alias(name) for name, total in totals.items())
+    edges = (
+        sliced.where(F.isnotnull("slice"))
+        .groupBy(key, "slice")
+        .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
+        .withColumns({"_carried": F.struct(*carried), "_next": F.lead("slice").over(across)})
+        .drop(*totals)
+    )
+
+    within = Window.partitionBy(key, "slice").orderBy(*order)
+    so_far = within.rowsBetween(Window.unboundedPreceding, 0)
+    added = {"is_last": F.coalesce(F.lead(F.lit(1)).over(within), "_next").isNull()}
+    for name, (value, aggregate, combine) in totals.items():
+        earlier = F.coalesce(F.col("_carried")[name], F.lit(0))
+        added[name] = combine(aggregate(value).over(so_far), earlier)
+    joined = sliced.join(F.broadcast(edges), [key, "slice"], "left")
+    return joined.withColumns(added).drop("_carried", "_next")
+
+
 def with_neighbours(
     rows: DataFrame, key: str, order: Sequence[str], cut_points: int = CUT_POINTS
 ) -> DataFrame:

@@ -101,7 +101,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def materialize_measured(
-    rows: DataFrame, purpose: str, **measures: Column
+    rows: DataFrame, purpose: str, /, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and evaluate whole-table aggregates in the same pass."""
     observation = Observation()

@@ -97,6 +97,17 @@ def test_sliced_sequences_equal_a_plain_window(spark):
     assert largest < 2000 / 4
 
 
+@pytest.mark.parametrize("rows_per_slice", [100, 10_000], ids=["cut", "whole"])
+def test_sliced_running_totals_equal_a_plain_window(spark, rows_per_slice):
+    rows, order = skewed(spark, 6000), ["time", "id"]
+    whole = Window.partitionBy("key").orderBy(*order)
+    expected = rows.select("id", F.sum("id").over(whole), F.lead("id").over(whole).isNull())
+    sliced = skew.slice_long(rows, "key", order, rows_per_slice)
+    actual = skew.with_running(sliced, "key", order, total=skew.Running(F.col("id")))
+    assert tuples(actual, "id", "total", "is_last") == tuples(expected.toDF("id", "sum", "last"))
+    assert tuples(sliced.dropna().select("key").distinct()) == [(-1,)] * (rows_per_slice == 100)
+
+
 def emitted_one_by_one(events):
     marks, counts, remembered = Counter(), Counter(), defaultdict(set)
     for event_id, folder, oid, time_ns, _ in events:
