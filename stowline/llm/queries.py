@@ -1,8 +1,9 @@
 """Each operator applied to whole tables, with the settings used in production.
 
 A query takes a session and a folder of Parquet tables: ``documents`` (doc_id, text, lang, source),
-``labels`` (doc_id, quality, toxic) and ``embeddings`` (vec_id, embedding). The SQL constants state
-a result a second time for DuckDB, and the tests compare the two.
+``labels`` (doc_id, quality, toxic) and ``embeddings`` (vec_id, embedding). The reports on
+conversations take their rows (conv_id, turn, role, text). The SQL constants state a result a second
+time for DuckDB, and the tests compare the two.
 """
 
 from __future__ import annotations
@@ -12,19 +13,23 @@ from contextlib import closing
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowline.llm.digests import in_stretches, joined_sha256
 from stowline.llm.embedding_dedup import near_duplicate_vectors
 from stowline.llm.exact_dedup import DigestIndex, deduplicate
 from stowline.llm.language import LanguageModel, learn_languages
+from stowline.llm.line_dedup import drop_repeated_lines
 from stowline.llm.mixing import Mix, mix_sources
 from stowline.llm.near_dedup import near_duplicates
 from stowline.llm.packing import pack_documents
 from stowline.llm.personal_data import DETECTORS, TERM, find_spans
+from stowline.llm.prefix_trie import NODE, Trie
 from stowline.llm.quality import learn_quality
 from stowline.llm.tables import in_fold, read_documents, read_table, texts_of
 from stowline.llm.token_records import TokenRecords
 from stowline.llm.tokens import Vocabulary, tokenizer_file
 from stowline.llm.toxicity import learn_toxicity
-from stowline.workspace import scratch_folder
+from stowline.llm.turn_repair import COUNTS, Repairs
+from stowline.workspace import materialize, scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
@@ -39,6 +44,24 @@ FROM documents
 WINDOW same AS (PARTITION BY coalesce(text, ''))
 """
 
+REPEATED_LINES_SQL = r"""
+WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
+lines AS (SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM split),
+keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines
+),
+judged AS (
+    SELECT *, length(key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY key) AS dropped
+    FROM keyed
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), ''))
+        AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
 
 def deduplicated(docs: DataFrame) -> DataFrame:
     """Load a corpus into a new digest index, its newer half first, and return the decisions."""
@@ -157,3 +180,48 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, beside its source's target."""
     usage = training_mix(read_documents(spark, data_dir)).usage()
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses to earlier ones, and the digest of what it keeps."""
+    return drop_repeated_lines(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_lines",
+        F.array_size("dropped").cast("bigint").alias("n_dropped"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
+def trie_report(trie: Trie) -> DataFrame:
+    """Each node, with bytes for tokens, and the digest of the ids of the members that end there.
+
+    The ids are decimal, ascending and joined by commas. Only nodes with several need a shuffle.
+    """
+    several = F.col("n_ends") > 1
+    crowded = materialize(trie.nodes.where(several), "crowded-nodes")
+    ids = trie.ends.join(crowded, NODE, "left_semi")
+    ids = ids.selectExpr(*NODE, "member as position", "string(member) as text")
+    digests = joined_sha256(in_stretches(ids, NODE, ","), NODE, ",")
+    only_end = F.sha2(F.coalesce(F.col("first_end").cast("string"), F.lit("")), 256)
+    others = trie.nodes.where(~several).withColumn("sha256", only_end)
+    return others.unionByName(crowded.join(digests, NODE)).selectExpr(
+        *(*NODE, "parent_conv_id", "n_convs", "n_children", "n_leaves"),
+        *("saved_bytes as saved_tokens", "sha256 as ends_sha256"),
+    )
+
+
+def repair_report(repairs: Repairs) -> DataFrame:
+    """Each conversation's faults and edits, and the digest of its repaired ``role:text`` lines."""
+    lines = F.transform("turns", lambda turn: F.concat_ws(":", turn["role"], turn["text"]))
+    text = F.array_join(lines, "\n")
+    whole = repairs.whole.select("conv_id", *COUNTS, "audit", F.sha2(text, 256).alias("sha256"))
+
+    audits = F.sort_array(F.collect_list(F.struct("part", "audit")))["audit"]
+    totals = repairs.parts.groupBy("conv_id").agg(
+        *(F.try_sum(name).alias(name) for name in COUNTS), F.array_join(audits, "").alias("audit")
+    )
+    texts = repairs.parts.select("conv_id", F.col("part").alias("position"), text.alias("text"))
+    digests = joined_sha256(texts.where(F.col("text") != ""), ["conv_id"], "\n")
+    long = totals.join(digests, "conv_id", "left")
+    long = long.withColumn("sha256", F.coalesce("sha256", F.sha2(F.lit(""), 256)))
+    return whole.unionByName(long).withColumnRenamed("sha256", "repaired_sha256")

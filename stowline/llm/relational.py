@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# The bitmap of ``narrow_to`` has at most this many rows of 64 bits.
+# The bitmap of ``split_by`` has at most this many rows of 64 bits.
 _BITMAP_ROWS = 2**18
+_MOST_SALTS = 1024
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -21,8 +22,8 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """All rows whose key is in ``wanted``, and a few others, without shuffling ``rows``.
+def split_by(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """All rows whose key is in ``wanted`` with a few others, and the rest. Shuffles none of them.
 
     A Bloom filter to put before a join. Its size is fixed, so it can be broadcast however large
     ``wanted`` is; with tens of millions of keys it merely stops saving work.
@@ -30,9 +31,30 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     hashed = F.xxhash64(key)
     slot = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_ROWS))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
-    bitmap = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_bits"))
+    bitmap = F.broadcast(wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_bits")))
     is_set = (slot == F.col("_slot")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The first half of ``split_by``."""
+    return split_by(rows, wanted, key)[0]
+
+
+def with_group_values(
+    rows: DataFrame, key: Sequence[str], spread_by: str, **values: Column
+) -> DataFrame:
+    """Add to each row aggregates over all rows of its key, without bringing a key to one task.
+
+    The aggregates are reduced on the map side, and joined back under a salt that is drawn from
+    ``spread_by``. They are repeated only for the salts that their key has. Keys must not be null.
+    """
+    salts = min(shuffle_partitions(rows.sparkSession), _MOST_SALTS)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
+    named = (value.alias(name) for name, value in values.items())
+    groups = salted.groupBy(*key).agg(F.collect_set("_salt").alias("_salt"), *named)
+    groups = groups.withColumn("_salt", F.explode("_salt"))
+    return salted.join(groups.hint("merge"), [*key, "_salt"]).drop("_salt")
 
 
 def with_total_before(
