@@ -15,7 +15,7 @@ from stowline.functions.times import NANOS_PER_SECOND
 from stowline.operators.events import histories, live_files, live_folders, live_objects
 from stowline.operators.policies import with_owners
 from stowline.operators.skew import top_per_key
-from stowline.operators.tree import ancestry, descend, files_in, folders_below
+from stowline.operators.tree import descend, files_in, paths_below, start_row
 from stowline.workspace import materialize
 
 
@@ -100,7 +100,7 @@ def _entered_folders(events: DataFrame, directory: Directory, folder: str) -> Da
         return descend(folders, folder, lambda names: folder_path(names).rlike(pattern))
     if folder != directory.start:
         return descend(folders, folder)
-    return folders_below(ancestry(folders), [folder])
+    return paths_below(folders, start_row(events.sparkSession, folder))
 
 
 def list_directory(
@@ -113,7 +113,7 @@ def list_directory(
         files = matching_files(histories(events, inside), file_filter, since_ns).where(inside)
         return files.withColumns({"relative_path": F.lit("/"), "depth": F.lit(0).cast("bigint")})
     entered = _entered_folders(events, directory, folder)
-    return files_in(entered, matching_files(events, file_filter, since_ns)).drop("start")
+    return files_in(entered, matching_files(events, file_filter, since_ns))
 
 
 def page_after(events: DataFrame, cursor: str, page_size: int) -> DataFrame:

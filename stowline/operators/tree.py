@@ -6,10 +6,12 @@ no limit on depth. Only folders are walked; files are attached afterwards with a
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.functions.outcomes import first_that_applies
@@ -71,6 +73,52 @@ def ancestry(folders: DataFrame) -> DataFrame:
         unfinished = walked.where(is_open)
 
 
+def fold_upward(links: DataFrame, **combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """Follow links (``oid``, ``up``) until ``up`` is the top: the first id that has no link.
+
+    Each named column is folded along the way by ``combine(upper, lower)``, and ``depth`` counts the
+    links. Links in or below a cycle have no top and are left out. This is pointer jumping like
+    ``ancestry``, but a row holds one id instead of all that are above it.
+    """
+    combine = {**combine, "depth": operator.add}
+    columns = ["oid", "up", "ended", *combine]
+    start = {"depth": F.lit(1).cast("bigint"), "ended": F.lit(False)}
+    unfinished = materialize(links, "links").withColumns(start).select(*columns)
+    ended, upper, has_upper = F.col("ended"), F.col("upper"), F.isnotnull("upper")
+    jumps_to = (F.when(ended, F.col("oid")).otherwise(F.col("up")) == upper["oid"]) & ~ended
+    jumped = [F.col("oid"), F.nvl2(upper, upper["up"], "up"), ~has_upper | upper["ended"]]
+    for name, fold in combine.items():
+        jumped.append(F.nvl2(upper, fold(upper[name], F.col(name)), name))
+
+    finished: list[DataFrame] = []
+    for passes in count(1):
+        known = reduce(DataFrame.union, finished, unfinished).select(F.struct("*").alias("upper"))
+        for _ in range(_JUMPS_PER_PASS):
+            unfinished = unfinished.join(known, jumps_to, "left").select(*jumped).toDF(*columns)
+        # Without a row at the greatest depth that can have ended, the open ones never will.
+        is_deepest = ended & (F.col("depth") == (_JUMPS_PER_PASS + 1) ** passes - 1)
+        goes_on = F.bool_or(is_deepest) & F.bool_or(~ended)
+        walked, found = materialize_measured(unfinished, "folded", goes_on=goes_on)
+        finished.append(walked.where(ended))
+        unfinished = walked.where(~ended)
+        if not found["goes_on"]:
+            break
+    return reduce(DataFrame.union, finished).drop("ended")
+
+
+def paths_below(folders: DataFrame, starts: DataFrame) -> DataFrame:
+    """Some ``starts`` (``oid``, ``names``) and the folders below them, with their ``names``."""
+    links = folders.join(starts, "oid", "left_anti")
+    links = links.selectExpr("oid", "parentoid as up", "array(name) as lower")
+    below = fold_upward(links, lower=F.concat).join(starts.withColumnRenamed("oid", "up"), "up")
+    return starts.union(below.select("oid", F.concat("names", "lower")))
+
+
+def start_row(spark: SparkSession, start: str) -> DataFrame:
+    """One folder as the ``starts`` of ``paths_below``."""
+    return spark.range(0, 1, 1, 1).select(F.lit(start).alias("oid"), no_names().alias("names"))
+
+
 def names_below(depth: Column) -> Column:
     """The names that lead down to a folder from its ancestor ``depth`` levels up."""
     return F.reverse(F.slice("names_upward", 1, depth.cast("int")))
@@ -96,15 +144,14 @@ def folders_below(traced: DataFrame, starts: Sequence[str]) -> DataFrame:
 def descend(
     folders: DataFrame, start: str, enters: Callable[[Column], Column] | None = None
 ) -> DataFrame:
-    """``folders_below`` for a small part of the store, without tracing the rest of it.
+    """``paths_below`` for a small part of the store, without tracing the rest of it.
 
     Walks down from the start, into the folders whose ``names`` pass ``enters``. A walk takes a step
-    per level, so whatever lies deeper than trees usually go is found by ``ancestry`` instead.
+    per level, so whatever lies deeper than trees usually go is found by jumping instead.
     """
     known = materialize(folders.where(F.col("oid") != start), "folders")
     children = known.selectExpr("parentoid as oid", "oid as child", "name")
-    top = F.lit(start).alias("oid"), no_names().alias("names")
-    level = known.sparkSession.range(0, 1, 1, 1).select(*top)
+    level = start_row(known.sparkSession, start)
     found = [level]
     for _ in range(_WALKED_LEVELS):
         level = level.join(children, "oid").select("child", F.array_append("names", F.col("name")))
@@ -114,12 +161,10 @@ def descend(
             break
         found.append(level)
     else:
-        tops = found.pop().toDF("start", "top_names")
-        rest = folders_below_each(ancestry(known), tops.select("start")).join(tops, "start")
-        rest = rest.select("oid", F.concat("top_names", "names").alias("names"))
+        rest = paths_below(known, found.pop())
         on_the_way = F.transform("names", lambda _, index: F.slice("names", 1, index + 1))
         found.append(rest.where(F.forall(on_the_way, enters)) if enters else rest)
-    return reduce(DataFrame.union, found).select(F.lit(start).alias("start"), "oid", "names")
+    return reduce(DataFrame.union, found)
 
 
 def folders_below_each(traced: DataFrame, starts: DataFrame) -> DataFrame:
@@ -134,9 +179,8 @@ def folders_below_each(traced: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def files_in(folders: DataFrame, files: DataFrame) -> DataFrame:
-    """The files in the result of ``folders_below``, with ``relative_path`` and ``depth``."""
+    """The files in the result of ``paths_below``, with ``relative_path`` and ``depth``."""
     parents = folders.select(
-        "start",
         F.col("oid").alias("parentoid"),
         folder_path("names").alias("relative_path"),
         F.array_size("names").cast("bigint").alias("depth"),

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stowline.session import sql_settings
 from stowline.sources import tables
 
 SCHEMAS = {
@@ -67,6 +68,21 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows.select(*columns or rows.columns).collect()), key=repr)
 
 
+def rows_scanned(rows: DataFrame, table: str = "") -> int:
+    """How many rows the file scans of a plan deliver, or those of one table, after all skipping."""
+    with sql_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        plain = rows.select("*")
+        plain.collect()
+    leaves = plain._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = map(leaves.apply, range(leaves.size()))
+    return sum(
+        scan.metrics().apply("numOutputRows").value()
+        for scan in scans
+        if scan.nodeName().startswith("Scan parquet")
+        and table in scan.relation().location().rootPaths().toString()
+    )
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:

@@ -187,5 +187,5 @@ def test_a_small_directory_is_listed_without_tracing_the_store(spark, monkeypatc
     assert sorted(tuples(pruned, "depth", "oid")) == [(n, f"f{n}") for n in range(17)]
 
     for module in (listing, tree):
-        monkeypatch.delattr(module, "ancestry")
+        monkeypatch.delattr(module, "paths_below")
     assert tuples(list_directory(events, Directory(ROOT, "small")), "oid") == [("f",)]
