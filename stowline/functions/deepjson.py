@@ -1,7 +1,7 @@
-"""JSON beyond the limits of Spark's parser: 1,000 levels of nesting, and 1,000 digits in a number.
+"""JSON beyond the limits of Spark's parser: too deep, or with too long a number, name or string.
 
-The parser rejects such text as if it were malformed. Here it is checked without recursion, and its
-over-deep values and overlong numbers are *folded* into marked strings, which the parser accepts.
+The parser rejects such text as if it were malformed. Here it is checked without recursion, and
+whatever exceeds a limit is *folded* into marked strings, which the parser accepts.
 These expressions are slow, and meant only for text on which the parser has failed. They are part
 of every plan that reads JSON, so they are written as SQL, which takes one call to build.
 """
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 PARSER_LIMIT = 1000
 _FOLDED_FROM_DEPTH = 500
+_NAME_LIMIT, _STRING_LIMIT = 50_000, 20_000_000
 
 _STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _SCALAR = r"true|false|null|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
@@ -60,6 +61,22 @@ _WITHOUT_DEEP_VALUES = f"""pieces -> aggregate(
             slice(pieces, cut + 1, coalesce(get(seen.cuts, n + 1), seen.passed) - cut), '')),
         (segment, n) -> if(n % 2 = 0, segment, '"{_MARK}<' || hex(segment) || '>{_MARK}"')), ''))"""
 
+# A long string becomes a list of short ones. So does a long name, as the value of a member of its
+# own, which sorts just before the member that has the original value.
+_IN_PARTS = f"""
+    '["{_MARK}[' || regexp_replace(hex(token), '.{{1000000}}', '$0","') || ']{_MARK}"]'"""
+_WITHOUT_LONG_TEXTS = f"""json -> array_join(transform(
+    regexp_extract_all(json, r'{_STRING}(?:\\s*+:)?|[^"]++', 0),
+    token -> case
+        when octet_length(token) <= {_NAME_LIMIT} or not startswith(token, '"') then token
+        when endswith(token, ':')
+            then printf('"{_MARK}#%1$s":%2$s,"{_MARK}#%1$s+":', md5(token), {_IN_PARTS})
+        when octet_length(token) > {_STRING_LIMIT} then {_IN_PARTS}
+        else token end), '')"""
+_WITH_LONG_TEXTS = rf"""json -> array_join(transform(
+    split(json, r'(?:"{_MARK}#\w++":)?\["{_MARK}\[|\]{_MARK}"\](?:,"{_MARK}#\w++\+":)?'),
+    (segment, n) -> if(n % 2 = 0, segment, string(unhex(replace(segment, '","'))))), '')"""
+
 _UNFOLDED = f"""json -> array_join(transform(
     split(regexp_replace(json, '"{_MARK}=([^"]++)"', '$1'), '"{_MARK}<|>{_MARK}"'),
     (segment, n) -> if(n % 2 = 0, segment, string(unhex(segment)))), '')"""
@@ -85,9 +102,9 @@ def fold(text: Column) -> Column:
     """Valid JSON text with what exceeds the parser's limits replaced by marked strings."""
     shortened = f"""regexp_replace(json, r'{_LONG_NUMBER}', '$1"{_MARK}=$2"')"""
     pieces = f"json -> regexp_extract_all({shortened}, r'{_BRACKET_OR_REST}', 0)"
-    return _through(text, pieces, _WITHOUT_DEEP_VALUES)
+    return _through(text, pieces, _WITHOUT_DEEP_VALUES, _WITHOUT_LONG_TEXTS)
 
 
 def unfold(text: Column) -> Column:
     """JSON text with the marked strings of ``fold`` turned back into what they stand for."""
-    return _through(text, _UNFOLDED)
+    return _through(text, _WITH_LONG_TEXTS, _UNFOLDED)
