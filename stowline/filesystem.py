@@ -57,22 +57,29 @@ class FileTree:
         """The file system's own path of a location."""
         return f"{self.base}/{location}"
 
+    def has(self, location: str) -> bool:
+        """Whether anything exists at a location."""
+        return self.files.get_file_info(self.path(location)).type != fs.FileType.NotFound
+
+    def make_folder_for(self, location: str) -> str:
+        """Create the folder of a location, where there are folders, and return its path."""
+        folder = self.path(location).rpartition("/")[0]
+        if self.files.type_name not in _OBJECT_STORES:
+            self.files.create_dir(folder)
+        return folder
+
     @contextmanager
     def create(self, location: str) -> Iterator[pa.NativeFile]:
         """Write a file that appears whole or not at all, so a task can be lost or run twice.
 
         Object stores need the draft as well: closing a stream after an error would publish it.
         """
-        path = self.path(location)
-        folder = path.rpartition("/")[0]
-        draft = f"{folder}/.{uuid.uuid4().hex}.part"
-        if self.files.type_name not in _OBJECT_STORES:
-            self.files.create_dir(folder)
+        draft = f"{self.make_folder_for(location)}/.{uuid.uuid4().hex}.part"
         stream = self.files.open_output_stream(draft, compression=None)
         try:
             with stream:
                 yield stream
-            self.files.move(draft, path)
+            self.files.move(draft, self.path(location))
         except BaseException:
             self.files.delete_file(draft)
             raise

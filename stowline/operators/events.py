@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions.outcomes import first_that_applies
-from stowline.functions.sizes import byte_count
 from stowline.functions.text import same_digest
 from stowline.functions.times import may_be_since, nanos_timestamp, tstamp_nanos, utc_day
 from stowline.operators.skew import first_per_key, with_neighbours
+from stowline.sources.ranges import content_digests
 from stowline.workspace import materialize
 
 LIVE_ACTIONS = ("C", "U")
@@ -150,14 +150,11 @@ def version_history(events: DataFrame) -> DataFrame:
 def verify_content(files: DataFrame, blobs: DataFrame) -> DataFrame:
     """Compare stored content with what the live files declare, and find content without a file.
 
-    Content is measured and hashed where it is read; only the digests are shuffled.
+    Content of one row is hashed where it is read. Blobs with a column ``block`` are put in order
+    first, and content that lacks a block or has one twice does not match.
     """
     declared = files.select("oid", "size", "sha256plain", F.lit(True).alias("live"))
-    actual = blobs.select(
-        "oid",
-        byte_count("content").alias("actual_size"),
-        F.sha2("content", 256).alias("actual_sha256"),
-    )
+    actual = content_digests(blobs, "oid").toDF("oid", "actual_size", "actual_sha256")
     status = first_that_applies(
         {
             "unreferenced": F.col("live").isNull(),

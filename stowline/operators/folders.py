@@ -7,6 +7,7 @@ to the oldest live folder that has it, and a path resolves one name after the ot
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,6 +100,13 @@ def find_user_folders(users: DataFrame, targets: Targets, folders: DataFrame) ->
     )
 
 
+class Resolver(Protocol):
+    """Something that knows which folders exist."""
+
+    def resolve(self, rows: DataFrame, names: Column, result: str) -> DataFrame:
+        """Add the column ``result``: the folder that the names resolve to from ``start``."""
+
+
 class FolderIndex:
     """Every path that resolves from a few start folders, so that a lookup is a single join."""
 
@@ -133,7 +141,7 @@ def _strip_repeats(names: Column, run: list[str]) -> Column:
     return F.aggregate(names, names, strip_once)
 
 
-def new_folder_oid(names: Column, generation: int) -> Column:
+def new_folder_oid(names: Column, generation: int | str) -> Column:
     """The id of the folder to be created at these names below ``start``.
 
     ``generation`` must change whenever the store does. A folder that an earlier run created, and
@@ -142,7 +150,7 @@ def new_folder_oid(names: Column, generation: int) -> Column:
     return derived_oid("start", names.alias("names"), F.lit(generation).alias("generation"))
 
 
-def needed_folders(destinations: DataFrame, index: FolderIndex) -> DataFrame:
+def needed_folders(destinations: DataFrame, index: Resolver) -> DataFrame:
     """Each folder on the way to any destination: its ``existing_oid``, or to be ``created``.
 
     ``prefix`` holds the folder's names below the namespace of its ``target``.
@@ -153,7 +161,7 @@ def needed_folders(destinations: DataFrame, index: FolderIndex) -> DataFrame:
     return found.withColumn("created", F.isnull("existing_oid"))
 
 
-def with_folder_ids(needed: DataFrame, index: FolderIndex, generation: int) -> DataFrame:
+def with_folder_ids(needed: DataFrame, index: Resolver, generation: int | str) -> DataFrame:
     """Add the ``oid`` and ``parentoid`` that each needed folder has or will have."""
     own, parent = F.col("prefix"), all_but_last("prefix")
     return index.resolve(needed, parent, "parentoid").withColumns(

@@ -20,7 +20,7 @@ The flows differ in their source, in why they refuse a file, and in where a poli
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -35,11 +35,13 @@ from stowline.functions.text import non_empty
 from stowline.operators.deliveries import RETRY_LIMIT, offer_with_retries, with_retries
 from stowline.operators.folders import FOLDER_SETTINGS, new_folder_oid, with_destinations
 from stowline.operators.ranges import NO_SPLITTING, Splitting, plan_ranges
+from stowline.operators.skew import lookup
 from stowline.operators.write_requests import metadata_document, nested_members, with_banner
+from stowline.sinks.content import ContentWriter
 from stowline.sinks.outputs import Batch, JobOutput, Table
 from stowline.sinks.reports import REPORTS, report_lines, reported_file
 from stowline.sinks.routing import AUDIT
-from stowline.sinks.store import CATALOG, CONTENT, StoreView, as_events
+from stowline.sinks.store import CATALOG, StoreView, as_events
 from stowline.sources.ranges import CHANGED
 from stowline.sources.tables import Store
 from stowline.sources.uploads import UploadSource
@@ -50,9 +52,10 @@ REQUESTS = Table("requests")
 
 UPLOADED = "uploaded"
 # The outcomes of files that failed on every try, and that a later run may still get through.
-GIVEN_UP = SEND_FAILED, FETCH_FAILED = "send_failed", "fetch_failed"
+GIVEN_UP = SEND_FAILED, FETCH_FAILED, WRITE_FAILED = "send_failed", "fetch_failed", "write_failed"
 
 _FILE = ["source_id", "target"]
+_TRY = [*_FILE, "retry"]
 _PIECE = ["piece", "total_pieces", "piece_name", "range_start", "range_length"]
 _NEEDED_PARTS = {
     "content": "content_length",
@@ -67,17 +70,27 @@ _OPTIONAL = {
     "existing_time_ns": "bigint",
     "tries": "bigint",
     "last_error": "string",
+    "first_piece": "bigint",
+    "last_piece": "bigint",
 }
 
 
 @dataclass(frozen=True)
 class UploadSettings:
-    """Where files go, how they are cut, and how often a failed file is tried again."""
+    """Where files go, how they are cut, and how often a failed file is tried again.
+
+    With ``indexes``, folders are looked up in path indexes, which are kept in that place.
+    """
 
     targets: Sequence[str]
     output: str
     splitting: Splitting = NO_SPLITTING
     retry_limit: int = RETRY_LIMIT
+    indexes: str | None = None
+
+    def refusal(self) -> Column:
+        """Why a file cannot go: it is ``lacking`` a part, or too large."""
+        return F.coalesce(lacking(), self.splitting.refusal(F.col("content_length")))
 
 
 def lacking(*parts: str) -> Column:
@@ -104,6 +117,10 @@ class Shipment:
     follow from the column ``planned_by``. A file takes its target's policy unless it has an
     ``objectpolicy`` column, and is created anew unless it has an ``existing_oid`` and
     ``existing_time_ns`` to update. ``answers`` is a log of how the targets answer each try.
+
+    Several updates of one file must be marked as ``contested``. The last that succeeds gets the
+    newest event, and only its content stays. A file may be spread over several runs, each sending
+    its ``first_piece`` to ``last_piece``, if they name the same ``lot``, from which its ids follow.
     """
 
     source: UploadSource
@@ -111,6 +128,7 @@ class Shipment:
     refusal: Column
     planned_by: str = "content_length"
     answers: DataFrame | None = None
+    lot: str | None = None
 
 
 class Uploader:
@@ -122,29 +140,29 @@ class Uploader:
         self.settings = settings
         self.targets = Targets.load_usable(_with_json_parts(store.targets), settings.targets)
         self.output = output or JobOutput(store.spark, settings.output)
-        self.view = StoreView(store.events, self.targets, self.output)
+        self.view = StoreView(store.events, self.targets, self.output, settings.indexes)
         self._users = store.users
 
     def address(self, files: DataFrame) -> DataFrame:
         """Each listed file once per target, with the folder it belongs in."""
         return with_destinations(files, self._users, self.targets)
 
-    def usual_refusal(self) -> Column:
-        """Why a file cannot go: it is ``lacking`` a part, or too large."""
-        return F.coalesce(lacking(), self.settings.splitting.refusal(F.col("content_length")))
-
-    def run(self, shipment: Shipment) -> DataFrame:
-        """``write`` the output's next batch. Returns a row per stored object and failed file."""
+    def run(self, shipment: Shipment, *tables: tuple[Table, DataFrame]) -> DataFrame:
+        """``write`` the next batch, with any further tables. Returns both kinds of rows as one."""
         with self.output.batch(retries=self.settings.retry_limit) as batch:
+            for table, rows in tables:
+                batch.write(table, rows)
             self.write(batch, shipment)
         stored, failed = (self.output.read(table, [batch.number]) for table in (REQUESTS, AUDIT))
         return stored.unionByName(failed, allowMissingColumns=True)
 
-    def write(self, batch: Batch, shipment: Shipment) -> None:
-        """Store the files that can be stored, and record the others."""
+    def write(self, batch: Batch, shipment: Shipment) -> tuple[DataFrame, DataFrame]:
+        """Store the files that can be stored. Returns the stored objects and the failed files."""
         addressed = materialize(self._offered(shipment), "addressed")
         waiting = addressed.where(F.isnull("outcome")).drop("outcome")
-        transferred, receipts = self._transfer(batch, waiting, shipment)
+        content = ContentWriter(batch)
+        lot = shipment.lot or self.output.batch_path(batch.number)
+        transferred, receipts = self._transfer(content, waiting, replace(shipment, lot=lot))
 
         was_tried = F.col("outcome").isin(UPLOADED, *GIVEN_UP)
         counts = {
@@ -153,9 +171,10 @@ class Uploader:
         }
         unfetched = addressed.where(F.isnotnull("outcome"))
         judged = transferred.unionByName(unfetched, allowMissingColumns=True)
-        judged = judged.withColumns(counts).drop("accepted", "retry", "route")
-        uploaded = judged.where(F.col("outcome") == UPLOADED)
-        failed = judged.where(F.col("outcome") != UPLOADED).drop("file_oid")
+        judged = judged.withColumns(counts).drop("accepted", "route")
+        uploaded = _with_superseded(judged.where(F.col("outcome") == UPLOADED), shipment)
+        batch.meanwhile(lambda: content.commit(without=uploaded.where("superseded")))
+        failed = judged.where(F.col("outcome") != UPLOADED).drop("file_oid", "retry")
         failed = failed.withColumn("piece", F.lit(0).cast("bigint"))
         batch.write(AUDIT, failed)
 
@@ -163,6 +182,7 @@ class Uploader:
         requests = batch.stage(REQUESTS, self._requests(uploaded, receipts))
         batch.write(REPORTS, self._report(requests, failed))
         batch.write(CATALOG, folder_events.result().unionByName(self._object_events(requests)))
+        return requests, failed
 
     def _offered(self, shipment: Shipment) -> DataFrame:
         """The addressed files, with whether their target has ``accepted`` them and after what."""
@@ -178,21 +198,20 @@ class Uploader:
         return offers.withColumnRenamed("file_id", "source_id")
 
     def _transfer(
-        self, batch: Batch, files: DataFrame, shipment: Shipment
+        self, content: ContentWriter, files: DataFrame, shipment: Shipment
     ) -> tuple[DataFrame, DataFrame]:
         """Move the content. Returns each file's ``outcome``, and a receipt for each object."""
+        lot = F.lit(f"{shipment.source.name} {shipment.lot}")
+        new_oid = file_oid(*_FILE, "folder_names", "filename", lot.alias("lot"))
         receipts = []
 
         def attempt(waiting: DataFrame) -> DataFrame:
-            # Each try has ids of its own, so no event refers to what a failed try left behind.
-            run = F.lit(f"{shipment.source.name} {self.output.batch_path(batch.number)}")
-            identity = (*_FILE, "folder_names", "filename", "retry", run.alias("run"))
-            named = waiting.withColumn("file_oid", F.coalesce("existing_oid", file_oid(*identity)))
-            notes = batch.sift(CONTENT, self._blocks(named, shipment), "content")
+            named = waiting.withColumn("file_oid", F.coalesce("existing_oid", new_oid))
+            notes = content.write(self._blocks(named, shipment))
             receipts.append(notes.where(F.isnotnull("bytes")))
             return _with_outcomes(named, notes)
 
-        failed = F.col("outcome") == FETCH_FAILED
+        failed = F.col("outcome").isin(FETCH_FAILED, WRITE_FAILED)
         judged = with_retries(files, attempt, self.settings.retry_limit, failed)
         return judged, reduce(DataFrame.union, receipts)
 
@@ -203,14 +222,17 @@ class Uploader:
         is_wanted = F.isnull("refusal")
         length = F.when(is_wanted, F.col(shipment.planned_by)).alias("length")
         fetched = [name for name in opened.columns if name not in files.columns]
-        narrow = opened.select(*_FILE, "file_oid", "filename", length, *fetched)
+        carried = (*_TRY, "file_oid", "filename", "first_piece", "last_piece")
+        narrow = opened.select(*carried, length, *fetched)
         ranges = plan_ranges(narrow, F.col("length"), self.settings.splitting.piece_bytes)
+        is_due = F.greatest("piece", F.lit(1)).between(F.col("first_piece"), F.col("last_piece"))
+        ranges = ranges.where(~is_due.eqNullSafe(False))
         ranges = ranges.withColumn("range_start", F.when(is_wanted, F.col("range_start")))
         return shipment.source.read(ranges).select(
             F.coalesce(piece_oid("file_oid", "piece_name"), "file_oid").alias("oid"),
             *("block", "content", "bytes", "sha256"),
             mime_type(F.col("head"), F.coalesce("piece_name", "filename")).alias("mimetype"),
-            *("file_oid", "content_length", "refusal", "error", *_PIECE, *_FILE),
+            *("content_length", "refusal", "error", *_PIECE, *_TRY),
         )
 
     def _folder_events(self, uploaded: DataFrame) -> DataFrame:
@@ -229,8 +251,8 @@ class Uploader:
 
         # A file that is sent as listed declares its listed size. Cutting measures the bytes.
         as_listed = self.settings.splitting == NO_SPLITTING and "listed_size" in files.columns
-        measured = receipts.drop("block", "content_length", "refusal", "error")
-        objects = files.hint("merge").join(measured, [*_FILE, "file_oid"])
+        measured = receipts.drop("block", "content_length", "refusal", "error", "write_error")
+        objects = files.hint("merge").join(measured, _TRY).drop("retry")
         described = objects.withColumns(
             {
                 "action": F.when(F.isnull("existing_oid"), "C").otherwise("U"),
@@ -249,10 +271,10 @@ class Uploader:
         Of pieces that share a path, readers take the least time and id. So that they get one whole
         set, a longer set is stamped a little earlier, and ids order all pieces of two sets alike.
         """
-        delay_ns = F.coalesce(MAX_PIECES + 1 - F.col("total_pieces"), F.lit(0))
-        files = as_events(
-            requests, is_file=True, after_ns=F.col("existing_time_ns"), delay_ns=delay_ns
-        )
+        prevails = F.col("superseded").eqNullSafe(False).cast("int")
+        delay_ns = F.coalesce(MAX_PIECES + 1 - F.col("total_pieces"), prevails)
+        after_ns = F.try_add("existing_time_ns", prevails)
+        files = as_events(requests, is_file=True, after_ns=after_ns, delay_ns=delay_ns)
         place = {"oid": "file_oid", "parentoid": "folder_oid", "name": "filename"}
         folders = requests.where(F.col("piece") == 1).withColumns(
             {name: F.col(column) for name, column in place.items()} | self._target_defaults()
@@ -284,13 +306,29 @@ def _with_outcomes(files: DataFrame, notes: DataFrame) -> DataFrame:
         F.max("refusal").alias("refusal"),
         F.bool_or(F.col("error") == CHANGED).alias("has_changed"),
         F.max("error").alias("error"),
+        F.max("write_error").alias("write_error"),
     )
-    failures = {CHANGED: F.col("has_changed"), FETCH_FAILED: F.isnotnull("error")}
+    failures = {
+        CHANGED: F.col("has_changed"),
+        FETCH_FAILED: F.isnotnull("error"),
+        WRITE_FAILED: F.isnotnull("write_error"),
+    }
     verdict = {
         "outcome": F.coalesce("refusal", first_that_applies(failures, UPLOADED)),
-        "last_error": F.coalesce("error", "last_error"),
+        "last_error": F.coalesce("error", "write_error", "last_error"),
     }
-    return files.join(found, _FILE).withColumns(verdict).drop("refusal", "has_changed", "error")
+    judged = files.join(found, _FILE).withColumns(verdict)
+    return judged.drop("refusal", "has_changed", "error", "write_error")
+
+
+def _with_superseded(uploaded: DataFrame, shipment: Shipment) -> DataFrame:
+    """Add whether a contested update is ``superseded`` by another; null for all other files."""
+    if "contested" not in shipment.addressed.columns:
+        return uploaded.withColumn("superseded", F.lit(None).cast("boolean"))
+    updated = ["target", "existing_oid"]
+    last = uploaded.where("contested").groupBy(*updated).agg(F.max("source_id").alias("last"))
+    superseded = F.col("source_id") != F.col("last")
+    return lookup(uploaded, last, updated).withColumn("superseded", superseded).drop("last")
 
 
 def upload_files(
@@ -299,12 +337,12 @@ def upload_files(
     """Upload under each target's own policy.
 
     ``answers`` is a log of send attempts. A file that a target turns down on the first try and all
-    retries is given up there as ``send_failed``, and one that cannot be read as ``fetch_failed``.
-    Other files and other targets are not affected.
+    retries is given up there as ``send_failed``, one that cannot be read as ``fetch_failed``, and
+    one that cannot be written as ``write_failed``. Other files and other targets are not affected.
     """
     uploader = Uploader(store, settings)
     addressed = uploader.address(source.files)
-    return uploader.run(Shipment(source, addressed, uploader.usual_refusal(), answers=answers))
+    return uploader.run(Shipment(source, addressed, settings.refusal(), answers=answers))
 
 
 def resume_upload(
@@ -318,7 +356,7 @@ def resume_upload(
     addressed = uploader.address(source.files).join(
         given_up.select(*_FILE, "tries", "last_error"), _FILE
     )
-    return uploader.run(Shipment(source, addressed, uploader.usual_refusal(), answers=answers))
+    return uploader.run(Shipment(source, addressed, settings.refusal(), answers=answers))
 
 
 def upload_with_own_policies(
@@ -335,7 +373,7 @@ def upload_with_own_policies(
     """
     uploader = Uploader(store, settings)
     no_policy = F.nullif("policy_outcome", F.lit("ok"))
-    refusal = F.coalesce(lacking("content", "path", "user"), no_policy, uploader.usual_refusal())
+    refusal = F.coalesce(lacking("content", "path", "user"), no_policy, settings.refusal())
     return uploader.run(Shipment(source, uploader.address(with_policies(source.files)), refusal))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.operators.ranges import Splitting
@@ -36,6 +36,13 @@ WEEKLY_RUNS = (
 )
 
 
+def arrived_for(run: Run, arrival: str) -> Column:
+    """Whether a row is new to one of the weekly runs, by its time in the column ``arrival``."""
+    time = F.col(arrival)
+    is_new = F.lit(True) if run.number == 1 else time >= WEEKLY_RUNS[run.number - 2].cutoff
+    return is_new if run.cutoff is None else is_new & (time < run.cutoff)
+
+
 def new_output(spark: SparkSession) -> str:
     """An output folder that no job has used."""
     return scratch_folder(spark, "output")

@@ -11,7 +11,17 @@ from stowline.functions.paths import after_first, slashed
 from stowline.operators import folders, lookups, tree
 from stowline.operators.events import live_files, live_folders, live_objects
 from stowline.plans.folders import create_folders, look_up_files
-from stowline.queries.deployment import BOTH, LOCAL, distinct_files, local_namespace, new_output
+from stowline.plans.tree_snapshot import TreeSnapshot
+from stowline.queries.deployment import (
+    BOTH,
+    LOCAL,
+    WEEKLY_RUNS,
+    arrived_for,
+    distinct_files,
+    local_namespace,
+    new_output,
+)
+from stowline.sinks.path_index import PathIndex
 from stowline.sources.tables import Tables
 from stowline.targets import Targets
 
@@ -135,3 +145,20 @@ def duplicate_sibling_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folders that no path reaches because an older sibling has the same name."""
     events = Tables(spark, data_dir).store_events
     return folders.shadowed_folders(live_folders(events), live_objects(events))
+
+
+def maintain_path_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the local path index changes over four weekly runs, each given only its new events."""
+    tables = Tables(spark, data_dir)
+    index = PathIndex(spark, new_output(spark), local_namespace(tables))
+    for run in WEEKLY_RUNS:
+        index.update(tables.store_events.where(arrived_for(run, "arrived_at")), run.number)
+    return index.changes()
+
+
+def label_folder_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the local tree so that a subtree is a range: each folder's label, and its totals."""
+    tables = Tables(spark, data_dir)
+    snapshot = TreeSnapshot(spark, new_output(spark))
+    snapshot.take(tables.store_events, local_namespace(tables))
+    return snapshot.folders()

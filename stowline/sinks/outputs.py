@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, wait
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -26,22 +26,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stowline.hadoop import Folder
-from stowline.workspace import in_background, materialize, scratch_scope, writer_of
+from stowline.workspace import in_background, scratch_scope, writer_of
 
 _log = logging.getLogger(__name__)
 
 _BATCH_PREFIX = "batch="
 
+# Part of the stored format: rows that were written under another number would not be found.
+BUCKETS = 4096
+# Row groups and pages are what a reader can skip, so those of bucketed tables are small.
+_BUCKET_OPTIONS = {"parquet.block.size": str(4 * 1024**2), "parquet.page.row.count.limit": "1000"}
+
+
+def bucket_of(*key: Column | str) -> Column:
+    """The bucket of a key."""
+    return F.pmod(F.xxhash64(*key), F.lit(BUCKETS)).cast("int")
+
 
 @dataclass(frozen=True)
 class Table:
-    """How one table of an output is stored. Without a schema, it is taken from the files."""
+    """How one table of an output is stored. Without a schema, it is taken from the files.
+
+    With ``bucket_by``, a list of SQL expressions, rows are sorted by their ``bucket`` and then by
+    ``sort_by``. Parquet's statistics then let a reader skip the buckets that it does not want,
+    while a small batch is still one file rather than one per bucket.
+    """
 
     name: str
     schema: str | None = None
     partition_by: Sequence[str] = ()
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    bucket_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
 
     @property
     def folder(self) -> str:
@@ -71,31 +88,17 @@ class Batch:
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Start writing the batch's rows of a table."""
-        self._writes.append(in_background(self._spark, lambda: self._save(table, rows)))
+        self.meanwhile(lambda: self._save(table, rows))
+
+    def meanwhile(self, work: Callable[[], object]) -> None:
+        """Start work that must succeed for the batch to be published."""
+        self._writes.append(in_background(self._spark, work))
 
     def stage(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write rows now and read them back, for use until the batch is published."""
         path = self._save(table, rows)
         return _load(self._spark, table, rows.schema, path, [path])
 
-    def sift(self, table: Table, rows: DataFrame, payload: str) -> DataFrame:
-        """Add the rows that have a ``payload`` to a table. Returns all rows, without that column.
-
-        Takes one pass, and may be called again for the same table.
-        """
-        part = f"p{uuid.uuid4().hex}"
-        folder = f"{self.path}/{part}"
-        sifted = rows.withColumn("loaded", F.isnotnull(payload).cast("int"))
-        self._try(writer_of(sifted).partitionBy("loaded", *table.partition_by), folder)
-        notes = self._spark.read.schema(sifted.schema).parquet(folder)
-        notes = materialize(notes.drop(payload, "loaded"), "notes")
-        if Folder(self._spark, folder).find("loaded=1"):
-            Folder(self._spark, f"{self.path}/{table.folder}").create()
-            destination = f"{self.path}/{table.folder}/part={part}"
-            Folder(self._spark, f"{folder}/loaded=1").rename(destination)
-        Folder(self._spark, folder).remove()
-        return notes
-
     def distribute(self, rows: DataFrame, name: Column, tables: Sequence[Table]) -> None:
         """Write each row to the one of several plain tables that it names, all in one pass."""
         folder = f"{self.path}/_{uuid.uuid4().hex}"
@@ -120,7 +123,12 @@ class Batch:
 
     def _save(self, table: Table, rows: DataFrame) -> str:
         path = f"{self.path}/{table.folder}"
-        writer = writer_of(rows).format(table.format).options(**table.options)
+        options = table.options
+        if table.bucket_by:
+            rows = rows.withColumn("bucket", bucket_of(*map(F.expr, table.bucket_by)))
+            rows = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", *table.sort_by)
+            options = {**_BUCKET_OPTIONS, **options}
+        writer = writer_of(rows).format(table.format).options(**options)
         self._try(writer.partitionBy(*table.partition_by), path)
         return path
 

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.operators.skew import first_per_key
-from stowline.sinks.outputs import Batch, JobOutput, Table
+from stowline.sinks.outputs import BUCKETS, Batch, JobOutput, Table, bucket_of
+
+
+def buckets_of(*key: Column | str, where: Column | None = None) -> Column:
+    """An aggregate: the buckets in which a table keeps the keys of some rows."""
+    return F.collect_set(bucket_of(*key) if where is None else F.when(where, bucket_of(*key)))
 
 
 class StateTable:
@@ -32,17 +37,26 @@ class StateTable:
         self._snapshot = replace(table, name=f"{table.name}_snapshot")
         self._compact = compact
 
-    def rows(self) -> DataFrame:
-        """The last snapshot and all changes since, outdated rows included."""
+    def rows(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The last snapshot and all changes since, outdated rows included.
+
+        Of a bucketed table, only the given ``buckets`` are read, unless they are most of it.
+        """
         snapshots, changes = self._batches()
-        older = self._output.read(self._snapshot, snapshots).withColumn("batch", F.col("batch") - 1)
-        return self._output.read(self._table, changes).unionByName(older)
+        older = self._read(self._snapshot, snapshots, buckets)
+        newer = self._read(self._table, changes, buckets)
+        return newer.unionByName(older.withColumn("batch", F.col("batch") - 1))
 
     def write(self, batch: Batch, changes: DataFrame) -> DataFrame:
         """Store a batch's changes, and return them for use until the batch is published."""
         self.snapshot_if_due(batch)
         return batch.stage(self._table, changes)
 
+    def add(self, batch: Batch, changes: DataFrame) -> None:
+        """``write`` beside the batch's other tables, for changes that are not needed again."""
+        self.snapshot_if_due(batch)
+        batch.write(self._table, changes)
+
     def snapshot_if_due(self, batch: Batch) -> None:
         """Add a snapshot to the batch if enough changes have piled up."""
         _, changes = self._batches()
@@ -54,6 +68,14 @@ class StateTable:
         since = max(snapshots, default=0)
         return snapshots, [n for n in self._output.batches(self._table) if n >= since]
 
+    def _read(self, table: Table, numbers: list[int], buckets: Collection[int] | None) -> DataFrame:
+        if buckets is None or len(buckets) > BUCKETS // 2:
+            return self._output.read(table, numbers)
+        if not (buckets and numbers):
+            return self._output.read(table, [])
+        rows = self._output.read(replace(table, schema=f"{table.schema}, bucket int"), numbers)
+        return rows.where(f"bucket in ({', '.join(map(str, sorted(buckets)))})").drop("bucket")
+
 
 class KeyedTable(StateTable):
     """A table of upserts: a written row replaces the earlier row of its key."""
@@ -62,17 +84,34 @@ class KeyedTable(StateTable):
         super().__init__(output, table, self._newest)
         self._key = list(key)
 
-    def current(self, wanted: DataFrame | None = None) -> DataFrame:
-        """The newest row of every key, or only of the keys that occur in ``wanted``."""
-        rows = self.rows()
+    def current(
+        self, wanted: DataFrame | None = None, buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        """The newest row of every key, or of those that match the key columns of ``wanted``."""
+        rows = self.rows(buckets)
         if wanted is not None:
-            rows = rows.join(wanted.select(*self._key).distinct(), self._key, "left_semi")
+            known = [name for name in self._key if name in wanted.columns]
+            rows = rows.join(wanted.select(*known).distinct(), known, "left_semi")
         return self._newest(rows)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self._key, [F.desc("batch")])
 
 
+class ErasableTable(KeyedTable):
+    """A table from which keys can also go. Its schema ends with a boolean ``erased``."""
+
+    def exchange(self, batch: Batch, old: DataFrame, new: DataFrame) -> None:
+        """Erase the keys of the ``old`` rows, and then store the ``new`` ones."""
+        erased = old.select(*self._key, F.lit(True).alias("erased"))
+        kept = new.withColumn("erased", F.lit(False))
+        self.add(batch, kept.unionByName(erased, allowMissingColumns=True))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = first_per_key(rows, self._key, [F.desc("batch"), "erased"])
+        return newest.where(~F.col("erased"))
+
+
 class WrittenKeys:
     """The keys that earlier batches have written to some tables, for not writing them again."""
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.functions.policy import ALL_RIGHTS
@@ -17,6 +18,7 @@ from stowline.operators.folders import (
 )
 from stowline.operators.write_requests import with_banner
 from stowline.sinks.outputs import JobOutput, Table
+from stowline.sinks.path_index import PathIndex, StoredPaths
 from stowline.sinks.state import WrittenKeys
 from stowline.sources.tables import STORE_EVENTS, Store
 from stowline.targets import Targets
@@ -37,7 +39,7 @@ def as_events(
     """Catalog rows for objects written ``delay_ns`` from now, and after ``after_ns`` in any case.
 
     Objects need ``target``, ``oid``, ``parentoid``, ``name``, both policies and a ``banner``.
-    Files also need ``action``, ``size``, ``mimetype``, ``custom`` and ``sha256``.
+    Files also need ``source_id``, ``action``, ``size``, ``mimetype``, ``custom`` and ``sha256``.
     """
 
     def of_files(column: str, sql_type: str = "string") -> Column:
@@ -45,8 +47,9 @@ def as_events(
 
     now = F.current_timestamp()
     time_ns = F.greatest(F.unix_micros(now) * 1000 + delay_ns, F.try_add(F.lit(after_ns), F.lit(1)))
+    identity = F.xxhash64("target", "oid", time_ns, of_files("source_id"))
     return objects.select(
-        F.shiftrightunsigned(F.xxhash64("target", "oid", time_ns), 1).alias("event_id"),
+        F.shiftrightunsigned(identity, 1).alias("event_id"),
         "oid",
         "parentoid",
         "name",
@@ -90,22 +93,44 @@ def with_writes(store: Store, output: JobOutput) -> Store:
     return replace(store, events=_with_written_events(store.events, output), blobs=blobs)
 
 
+def index_of(spark: SparkSession, indexes: str, targets: Targets, target: str) -> PathIndex:
+    """The path index of one target, in a folder that holds those of all."""
+    place = f"{indexes}/{quote(target, safe='')}"
+    return PathIndex(spark, place, targets.value_of(target, "namespace_oid"))
+
+
 class StoreView:
-    """The store as a writing job finds it: its log and what the job's earlier runs have added."""
+    """The store as a writing job finds it: its log and what the job's earlier runs have added.
+
+    By default the folders are traced from the whole log. With ``indexes``, a folder that holds a
+    ``PathIndex`` per target, only the events that those have not seen are read.
+    """
 
-    def __init__(self, events: DataFrame, targets: Targets, output: JobOutput) -> None:
+    def __init__(
+        self, events: DataFrame, targets: Targets, output: JobOutput, indexes: str | None = None
+    ) -> None:
         self.targets = targets
         self.output = output
         self.events = _with_written_events(events, output)
         self.written_objects = WrittenKeys(output, [CATALOG], "oid string, target string")
-        self._index = in_background(
-            output.spark, lambda: FolderIndex(live_folders(self.events), targets.namespaces)
-        )
-        # Grows with every write, which keeps new ids apart from all ids given out before.
-        self.generation = self.events.count()
+
+        def traced() -> FolderIndex:
+            return FolderIndex(live_folders(self.events), targets.namespaces)
+
+        def caught_up() -> StoredPaths:
+            opened = [index_of(output.spark, indexes, targets, name) for name in targets.names]
+            for index in opened:
+                index.catch_up(events, {output.path: output.read(CATALOG)})
+            return StoredPaths(opened)
+
+        is_stored = indexes is not None and bool(targets.rows)
+        self._index = in_background(output.spark, caught_up if is_stored else traced)
+        # Changes with every write, which keeps new ids apart from all ids given out before.
+        runs = f"{output.path} {len(output.batches())}"
+        self.generation = runs if is_stored else self.events.count()
 
     @property
-    def index(self) -> FolderIndex:
+    def index(self) -> FolderIndex | StoredPaths:
         """The folders that exist. They are indexed while the job reads its source."""
         return self._index.result()
 

@@ -8,6 +8,7 @@ from 0, and is null for content that is one row. The last row also describes the
 from __future__ import annotations
 
 import hashlib
+from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, groupby
 from operator import itemgetter
@@ -24,11 +25,9 @@ from stowline.functions.sizes import byte_count
 from stowline.hadoop import Folder
 from stowline.operators.ranges import NO_RANGE
 from stowline.operators.skew import sorted_by_group
+from stowline.tasks import map_rows, spread_by_bytes
 
-BYTES_PER_TASK = 256 * 1024**2
 BLOCK_BYTES = 8 * 1024**2
-# Opening a file takes about as long as reading this many bytes.
-_OPEN_COST_BYTES = 16 * 1024
 _HEAD_BYTES = 16
 
 # The ``error`` of a file that is gone, or no longer of its expected size.
@@ -60,7 +59,8 @@ def _described(contents: Iterable[bytes]) -> Iterator[dict]:
     yield {"block": number or None, "content": current} | whole
 
 
-def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows as batches whose ``content`` is bounded."""
     waiting, size = [], 0
     for row in rows:
         waiting.append(row)
@@ -72,9 +72,10 @@ def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_pylist(waiting, schema)
 
 
-def _read(
+def range_blocks(
     tree: FileTree, location: str, start: int, length: int, expected_size: int | None
 ) -> Iterator[bytes]:
+    """The bytes of a range, a block at a time. A file of an unexpected size counts as not found."""
     with tree.files.open_input_file(tree.path(location)) as file:
         if expected_size not in (None, file.size()):
             raise FileNotFoundError(location)
@@ -91,7 +92,7 @@ def _blocks_of_range(tree: FileTree, row: dict) -> Iterator[dict]:
     if row["range_start"] is None:
         yield row
         return
-    contents = () if row["range_start"] == NO_RANGE else _read(tree, *map(row.get, _RANGE))
+    contents = () if row["range_start"] == NO_RANGE else range_blocks(tree, *map(row.get, _RANGE))
     try:
         for block in _described(contents):
             yield row | block
@@ -105,6 +106,10 @@ def _with_block_columns(rows: DataFrame) -> StructType:
     return StructType([*rows.drop(*_BLOCK.names).schema, *from_arrow_schema(_BLOCK)])
 
 
+def _spread(plan: DataFrame) -> DataFrame:
+    return spread_by_bytes(plan, F.col("range_length"), "location", "range_start")
+
+
 def read_ranges(plan: DataFrame, root: str, expected_size: Column | None = None) -> DataFrame:
     """The blocks of planned ranges (``location``, ``range_start``, ``range_length``).
 
@@ -113,10 +118,7 @@ def read_ranges(plan: DataFrame, root: str, expected_size: Column | None = None)
     ``expected_size``, the range ends with a row that has only an ``error``. The plan is spread over
     tasks by its bytes, so the pieces of one large file are read in parallel.
     """
-    spark = plan.sparkSession
-    url = Folder(spark, root).url
-    (work,) = plan.select(F.sum(F.col("range_length") + _OPEN_COST_BYTES)).first()
-    tasks = max(spark.sparkContext.defaultParallelism, (work or 0) // BYTES_PER_TASK)
+    url = Folder(plan.sparkSession, root).url
     checked = plan.withColumn("expected_size", F.lit(expected_size).cast("bigint"))
     schema = _with_block_columns(checked)
     arrow_schema = to_arrow_schema(schema)
@@ -125,10 +127,23 @@ def read_ranges(plan: DataFrame, root: str, expected_size: Column | None = None)
         tree = FileTree(url)
         ranges = (row for batch in batches for row in batch.to_pylist())
         blocks = (block for row in ranges for block in _blocks_of_range(tree, row))
-        return _in_batches(blocks, arrow_schema)
+        return in_batches(blocks, arrow_schema)
+
+    return _spread(checked).mapInArrow(fetch, schema).drop("expected_size")
 
-    spread = checked.repartition(tasks, "location", "range_start")
-    return spread.mapInArrow(fetch, schema).drop("expected_size")
+
+def range_digests(plan: DataFrame, root: str) -> DataFrame:
+    """Like ``read_ranges``, but adds only each range's ``size``, ``sha256`` and ``error``."""
+    url = Folder(plan.sparkSession, root).url
+
+    def measure(ranges: Iterator[dict]) -> Iterator[dict]:
+        tree = FileTree(url)
+        for row in ranges:
+            (last,) = deque(_blocks_of_range(tree, row), maxlen=1)
+            yield last | {"size": last.get("bytes"), "content": None}
+
+    added = StructType.fromDDL("size bigint, sha256 string, error string")
+    return map_rows(_spread(plan), measure, StructType([*plan.schema, *added]))
 
 
 def read_files(files: DataFrame, root: str) -> DataFrame:
@@ -152,6 +167,16 @@ def describe_content(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def content_digests(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key, with the ``bytes`` and ``sha256`` of its content. Shuffles only blocks."""
+    if "block" not in rows.columns:
+        return describe_content(rows, [key]).select(key, "bytes", "sha256")
+    is_block = F.isnotnull("block")
+    long = _describe_blocks(rows.where(is_block), [key]).where(F.isnotnull("sha256"))
+    single = content_digests(rows.where(~is_block).drop("block"), key)
+    return single.union(long.select(*single.columns))
+
+
 def _describe_blocks(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     schema = _with_block_columns(rows)
     arrow_schema = to_arrow_schema(schema)
@@ -167,4 +192,4 @@ def _describe_blocks(rows: DataFrame, key: Sequence[str]) -> DataFrame:
             yield from (first | block for block in _described(contents))
 
     ordered = sorted_by_group(rows, key, ["block"])
-    return ordered.mapInArrow(lambda batches: _in_batches(describe(batches), arrow_schema), schema)
+    return ordered.mapInArrow(lambda batches: in_batches(describe(batches), arrow_schema), schema)

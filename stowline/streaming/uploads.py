@@ -37,7 +37,7 @@ class ContinuousUpload(StreamJob):
         self._uploader.view.written_objects.snapshot_if_due(batch)
         source = from_fetched_files(rows)
         addressed = self._uploader.address(self._handled.exclude(source.files))
-        self._uploader.write(batch, Shipment(source, addressed, self._uploader.usual_refusal()))
+        self._uploader.write(batch, Shipment(source, addressed, self._uploader.settings.refusal()))
 
     def result(self) -> DataFrame:
         """Per target and ``store_path``, how often it was written and the file listed last."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
@@ -26,6 +27,7 @@ from stowline.plans.upload import (
 )
 from stowline.queries.flows import upload_static_permissions
 from stowline.queries.sql import with_definitions
+from stowline.sinks import content
 from stowline.sinks.outputs import JobOutput
 from stowline.sinks.reports import REPORTS
 from stowline.sinks.routing import AUDIT, QUARANTINE
@@ -165,6 +167,42 @@ def test_a_failing_file_goes_round_alone_and_a_later_run_sends_it(spark, output)
     assert written.read(CONTENT).count() == 3
 
 
+def test_a_write_error_fails_one_file_at_one_target_and_leaves_no_blocks(
+    spark, tmp_path, output, monkeypatch
+):
+    def unreliable_save(tree, location, schema, groups):
+        groups = list(groups)
+        held = [block for group in groups for block in group["content"].to_pylist()]
+        if "target=far" in location and b"BAD!" in held:
+            raise OSError("made-up outage")
+        with open(tmp_path / "saved", "a") as journal:
+            print(*(block.decode() for block in held if "_packs" in location), file=journal)
+        save(tree, location, schema, groups)
+
+    files = {f"f{n}": f"{n}".encode() for n in range(20)} | {"split": b"goodBAD!"}
+    rows = ({"filename": name, "content": data} for name, data in files.items())
+    store = store_of(spark, targets=[LOCAL, LOCAL | {"target": "far/é", "namespace_oid": "far"}])
+    settings = UploadSettings(["local", "far/é"], output, Splitting(4), retry_limit=1)
+    source, save = from_fetched_files(source_files(spark, *rows)), content._save
+
+    def read_in_two_tasks(ranges):
+        return source.read(ranges).repartitionById(2, (F.col("piece") == 2).cast("int"))
+
+    job = store, replace(source, read=read_in_two_tasks), settings
+    with monkeypatch.context() as patch:
+        patch.setattr(content, "_save", unreliable_save)
+        failed = upload_files(*job).where("outcome != 'uploaded'")
+    assert tuples(failed, "filename", "target", "outcome", "tries", "last_error") == [
+        ("split", "far/é", "write_failed", 2, "OSError made-up outage")
+    ]
+    saved = Counter((tmp_path / "saved").read_text().split())
+    assert (saved.pop("good"), saved.pop("BAD!"), set(saved.values())) == (3, 1, {2})
+    written = JobOutput(spark, output)
+    stored = tuples(written.read(CATALOG).where("isfile"), "oid", "target")
+    assert tuples(written.read(CONTENT), "oid", "target") == stored and len(stored) == 43
+    assert tuples(resume_upload(*job), "target", "piece") == [("far/é", n) for n in (1, 2, 3)]
+
+
 def test_a_target_that_turns_a_file_down_does_not_hold_up_the_other(spark, output):
     store = store_of(spark, targets=[LOCAL, LOCAL | {"target": "far", "namespace_oid": "far"}])
     refusal = {"file_id": 0, "target": "far", "status_code": 503}
