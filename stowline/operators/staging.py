@@ -23,14 +23,14 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def piece_deliveries(staged: DataFrame) -> DataFrame:
-    """The deliveries of pieces and terminators, and whether each came ``damaged``.
+    """The deliveries of pieces and terminators, each with its ``length`` and if it is ``damaged``.
 
     Content is judged here, before any shuffle, so that steps which only count never move it.
     """
     length = F.octet_length("content")
     intact = length == F.coalesce("file_size", length)
     pieces = staged.where(is_piece_name(F.col("filename")))
-    return pieces.withColumn("damaged", ~intact.eqNullSafe(True))
+    return pieces.withColumns({"length": length, "damaged": ~intact.eqNullSafe(True)})
 
 
 def judge_sets(pieces: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from stowline.operators.staging import (
     piece_deliveries,
     with_cleanup_decisions,
 )
-from stowline.sinks.files import digest_joined, with_locations, write_joined
+from stowline.sinks.files import SEGMENTED_FROM, digest_joined, with_locations, write_joined
 from stowline.sinks.outputs import JobOutput, Table
 from stowline.sinks.routing import AUDIT, QUARANTINE
 from stowline.workspace import materialize
@@ -85,23 +85,27 @@ def split_files(
 
 
 def join_sets(
-    sets: DataFrame, deliveries: DataFrame, root: str, earlier: DataFrame | None = None
+    sets: DataFrame,
+    pieces: DataFrame,
+    contents: DataFrame,
+    root: str,
+    earlier: DataFrame | None = None,
+    segmented_from: int = SEGMENTED_FROM,
 ) -> DataFrame:
     """Write complete sets as real files under ``root``, by base directory and path.
 
-    ``sets`` are rows of ``judge_sets``, and ``deliveries`` rows of ``piece_deliveries``. A file
-    that could not be written has an ``error`` instead of a size.
+    ``sets`` are rows of ``judge_sets`` and ``pieces`` their first deliveries, whose content is in
+    ``contents`` by ``entry_id``. A file that could not be written has an ``error``.
     """
     names = segments("path")
     located = with_locations(sets, SET_KEY, slashed(segments("base_dir"), names), root, earlier)
     plan = materialize(
-        first_deliveries(deliveries)
-        .select(*SET_KEY, "entry_id", piece_number("filename").alias("position"))
+        pieces.select(*SET_KEY, "entry_id", "length", piece_number("filename").alias("position"))
         .join(located, SET_KEY)
         .where(F.col("position") <= F.col("expected")),
         "joining",
     )
-    written = write_joined(with_content(plan, deliveries, "entry_id"), root)
+    written = write_joined(with_content(plan, contents, "entry_id"), plan, root, segmented_from)
     return written.join(plan.where(F.col("position") == 1), "location").select(
         *SET_KEY,
         last_name(names).alias("filename"),
@@ -113,6 +117,7 @@ def join_sets(
         "location",
         "renamed",
         "error",
+        "blocks",
     )
 
 
@@ -122,21 +127,24 @@ def with_join_status(sets: DataFrame) -> DataFrame:
     return sets.withColumn("status", F.when(nameless, "no_name").otherwise(F.col("status")))
 
 
-def join_pieces(staged: DataFrame, output: str) -> DataFrame:
+def join_pieces(staged: DataFrame, output: str, segmented_from: int = SEGMENTED_FROM) -> DataFrame:
     """Rejoin every complete set under ``<output>/files`` and return the joined files.
 
     Pieces are counted before anything is joined. The other sets are quarantined, and their pieces
     are held so that a later run can finish them; so are sets whose file could not be written.
-    Files that had to be given another name are noted in the audit table.
+    Files that had to be given another name are noted in the audit table. A file of at least
+    ``segmented_from`` bytes is written by many tasks, and has ``blocks`` for ``check_blocks``.
     """
     results = JobOutput(staged.sparkSession, output)
     deliveries = piece_deliveries(staged)
-    sets = materialize(with_join_status(judge_sets(first_deliveries(deliveries))), "sets")
+    pieces = first_deliveries(deliveries.drop("content"))
+    sets = materialize(with_join_status(judge_sets(pieces)), "sets")
     complete = F.col("status") == "complete"
     earlier = None
     if results.batches(JOINED):
         earlier = results.read(JOINED).select(*SET_KEY, "location").distinct()
-    written = join_sets(sets.where(complete), deliveries, results.files_path, earlier)
+    root = results.files_path
+    written = join_sets(sets.where(complete), pieces, deliveries, root, earlier, segmented_from)
     errors = written.where(F.isnotnull("error")).select(*SET_KEY, "error")
     unwritten = sets.join(errors, SET_KEY).withColumn("status", F.lit("write_failed"))
     unfinished = sets.where(~complete).unionByName(unwritten, allowMissingColumns=True)
@@ -144,7 +152,7 @@ def join_pieces(staged: DataFrame, output: str) -> DataFrame:
         (JOINED, written.where(F.isnull("error")).drop("error")),
         (AUDIT, written.where("renamed")),
         (QUARANTINE, unfinished),
-        (HELD_PIECES, deliveries.drop("damaged").join(unfinished, SET_KEY, "left_semi")),
+        (HELD_PIECES, deliveries.drop("length", "damaged").join(unfinished, SET_KEY, "left_semi")),
     )
     return joined
 

@@ -9,6 +9,8 @@ from stowline.operators.buckets import routes_by_size
 from stowline.operators.ranges import Splitting
 from stowline.plans import pieces
 from stowline.queries.deployment import SMALL_PIECES, new_output
+from stowline.sinks.outputs import JobOutput
+from stowline.sinks.segments import check_blocks
 from stowline.sources.tables import Tables
 from stowline.targets import read_sizes
 
@@ -60,7 +62,15 @@ def piece_set_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_file_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejoin the complete sets of pieces into real files."""
     joined = pieces.join_pieces(Tables(spark, data_dir).staged_files, new_output(spark))
-    return joined.drop("completed_at", "location", "renamed")
+    return joined.drop("completed_at", "location", "renamed", "blocks")
+
+
+def join_files_by_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejoin every file as huge ones are, by many tasks, and read each block back by itself."""
+    output = JobOutput(spark, new_output(spark))
+    joined = pieces.join_pieces(Tables(spark, data_dir).staged_files, output.path, segmented_from=0)
+    blocks = check_blocks(joined.select(*staging.SET_KEY, "location", "blocks"), output.files_path)
+    return blocks.drop("location")
 
 
 def split_join_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

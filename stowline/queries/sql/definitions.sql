@@ -432,19 +432,18 @@ kept_files AS (
     QUALIFY row_number() OVER (
         PARTITION BY base_dir, path, filename ORDER BY arrived_at, entry_id) = 1
 ),
--- Each set is seen twice: with all its pieces, and with those that came by its deadline.
+-- Each set is seen with all its pieces (0 hours), and with those that came within 1 and 24 hours.
 pieces AS (
     SELECT *, max(if(filename = 'filepart_zzz' AND totalparts BETWEEN 2 AND 17575,
-        totalparts::BIGINT - 1, NULL)) OVER (PARTITION BY by_deadline, base_dir, path) AS expected
+        totalparts::BIGINT - 1, NULL)) OVER (PARTITION BY hours, base_dir, path) AS expected
     FROM (
-        SELECT *, unnest([false, true]) AS by_deadline,
-            min(arrived_at) OVER (PARTITION BY base_dir, path) + INTERVAL 1 HOUR AS deadline
-        FROM kept_files JOIN piece_names ON filename = piece_name
+        SELECT *, min(arrived_at) OVER (PARTITION BY base_dir, path) + to_hours(hours) AS deadline
+        FROM kept_files JOIN piece_names ON filename = piece_name, unnest([0, 1, 24]) waits(hours)
     )
-    WHERE NOT by_deadline OR arrived_at <= deadline
+    WHERE hours = 0 OR arrived_at <= deadline
 ),
 piece_sets AS (
-    SELECT by_deadline, base_dir, path, deadline, expected,
+    SELECT hours, base_dir, path, deadline, expected,
         count(*) FILTER (filename <> 'filepart_zzz') AS present,
         expected - count(*) FILTER (piece <= expected) AS missing,
         CASE WHEN expected IS NOT NULL THEN count(*) FILTER (piece <= expected
@@ -454,14 +453,14 @@ piece_sets AS (
         CASE WHEN present = count(*) THEN 'no_terminator' WHEN expected IS NULL THEN 'bad_total'
             WHEN missing > 0 THEN 'missing' WHEN damaged > 0 THEN 'damaged'
             ELSE 'complete' END AS status
-    FROM pieces GROUP BY by_deadline, base_dir, path, deadline, expected
+    FROM pieces GROUP BY hours, base_dir, path, deadline, expected
 ),
 joined_files AS (
     SELECT base_dir, path, [s FOR s IN string_split(path, '/') IF s NOT IN ('', '.')] AS path_names,
         count(*) FILTER (piece <= expected) AS pieces,
         unhex(string_agg(hex(content), '' ORDER BY piece) FILTER (piece <= expected)) AS joined,
         max(arrived_at) FILTER (piece <= expected OR filename = 'filepart_zzz') AS completed_at
-    FROM pieces JOIN piece_sets USING (by_deadline, base_dir, path, expected)
-    WHERE NOT by_deadline AND status = 'complete' AND len(path_names) > 0
+    FROM pieces JOIN piece_sets USING (hours, base_dir, path, expected)
+    WHERE hours = 0 AND status = 'complete' AND len(path_names) > 0
     GROUP BY base_dir, path
 )

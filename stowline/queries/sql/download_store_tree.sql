@@ -1,11 +1,12 @@
-WITH taken AS (
-    SELECT * FROM local_files
-    QUALIFY row_number() OVER (PARTITION BY folder_path || name ORDER BY time_ns, oid) = 1
+WITH remaining AS (
+    SELECT oid, time_ns, piece, piece IS NOT NULL AND folder_path <> '/' AS joined,
+        if(joined, folder_path[:-2], folder_path || name) AS path
+    FROM local_files LEFT JOIN piece_names ON name = piece_name
+    QUALIFY parentoid = first(parentoid) OVER (PARTITION BY path, joined ORDER BY time_ns, oid)
 ),
 parts AS (
-    SELECT piece IS NOT NULL AND folder_path <> '/' AS joined,
-        if(joined, folder_path[:-2], folder_path || name) AS path, piece, content
-    FROM taken LEFT JOIN piece_names ON name = piece_name LEFT JOIN store_blobs USING (oid)
+    SELECT * FROM remaining LEFT JOIN store_blobs USING (oid)
+    QUALIFY row_number() OVER (PARTITION BY path, joined, piece ORDER BY time_ns, oid) = 1
 ),
 outputs AS (
     SELECT path, joined, count(*) AS sources,

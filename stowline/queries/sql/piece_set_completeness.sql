@@ -1,2 +1,2 @@
 SELECT base_dir, path, status, present, expected, missing, damaged, surplus
-FROM piece_sets WHERE NOT by_deadline
+FROM piece_sets WHERE hours = 0

@@ -1,3 +1,3 @@
 SELECT base_dir, path, deadline, status, present
 FROM piece_sets
-WHERE by_deadline AND status <> 'complete' AND deadline < (SELECT max(arrived_at) FROM staged_files)
+WHERE hours = 1 AND status <> 'complete' AND deadline < (SELECT max(arrived_at) FROM staged_files)

@@ -7,9 +7,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stowline.operators.ranges import with_content
+from stowline.operators.skew import first_per_key
 from stowline.operators.staging import (
     FILE_KEY,
     SET_KEY,
@@ -19,9 +21,11 @@ from stowline.operators.staging import (
 )
 from stowline.plans.pieces import join_sets, with_join_status
 from stowline.sinks.outputs import Batch, Table
-from stowline.sinks.state import StateTable, WrittenKeys
+from stowline.sinks.routing import AUDIT
+from stowline.sinks.segments import BLOCKS
+from stowline.sinks.state import StateTable, WrittenKeys, buckets_of
 from stowline.streaming.job import StreamJob
-from stowline.workspace import materialize
+from stowline.workspace import materialize, materialize_measured
 
 _SET = "base_dir string, path string"
 _PIECE = f"""{_SET}, filename string, entry_id bigint, arrived_at timestamp, totalparts int,
@@ -29,50 +33,105 @@ _PIECE = f"""{_SET}, filename string, entry_id bigint, arrived_at timestamp, tot
 _PIECE_COLUMNS = (*FILE_KEY, "entry_id", "arrived_at", "totalparts", "damaged")
 _VERDICT = f"{_SET}, deadline timestamp, status string, present bigint"
 
-WAITING_PIECES = Table("waiting_pieces", f"{_PIECE}, content binary")
+HELD_CONTENT = Table("held_content", "entry_id bigint, content binary")
+WAITING_PIECES = Table("waiting_pieces", f"{_PIECE}, length int, held_in int", bucket_by=SET_KEY)
+CLOSED_SETS = Table("closed_sets", _SET, bucket_by=SET_KEY)
+CLOCK = Table("clock", "now_us bigint")
 JOINED = Table(
     "joined",
     f"""{_SET}, pieces bigint, size bigint, sha256 string, completed_at timestamp, location string,
-    renamed boolean""",
+    renamed boolean, blocks {BLOCKS}""",
 )
+EXPIRED = Table(AUDIT.name, f"{_VERDICT}, expected bigint, missing bigint, damaged bigint")
 OPEN_PIECES = Table("open_pieces", _PIECE)
 ALERTS = Table("alerts", _VERDICT)
 IN_TIME = Table("in_time", _VERDICT)
 
 
 class PieceJoiner(StreamJob):
-    """Writes each split file in the micro-batch that completes it, however late that is.
+    """Writes each split file in the micro-batch that completes it, under that batch's ``files``.
 
-    A joined file lies at its ``location`` in the ``files`` folder of that batch.
+    The state holds no content. A piece that has to wait is written once, to the ``held_content`` of
+    the batch that brought it, and the state refers to that batch. A micro-batch reads only the
+    buckets of the sets that it touches.
+
+    By default no piece is too late. With ``patience``, a set that is not complete that long after
+    its first piece expires into the audit table, and further pieces of it are ignored. Time passes
+    with any arrival, so neither depends on where micro-batches end.
     """
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    def __init__(self, spark: SparkSession, output: str, patience: timedelta | None = None) -> None:
         super().__init__(spark, output)
-        self._joined = WrittenKeys(self.output, [JOINED], _SET)
-        self._waiting = StateTable(self.output, WAITING_PIECES, self._joined.exclude)
+        self._patience = patience
+        self._closed = StateTable(self.output, CLOSED_SETS, DataFrame.distinct)
+        self._waiting = StateTable(self.output, WAITING_PIECES, self._still_open)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        self._joined.snapshot_if_due(batch)
-        waiting = self._waiting.rows()
-        arrived = first_deliveries(piece_deliveries(rows)).select(*_PIECE_COLUMNS, "content")
-        unseen = self._joined.exclude(arrived.join(waiting, FILE_KEY, "left_anti"))
-        new = self._waiting.write(batch, unseen)
-
-        touched = waiting.join(new.select(*SET_KEY).distinct(), SET_KEY, "left_semi")
-        sets = with_join_status(judge_sets(new.unionByName(touched.drop("batch"))))
-        complete = materialize(sets.where(F.col("status") == "complete"), "sets")
-        # Content is read only from the batches, since the last snapshot, that hold a piece to join.
-        holding = waiting.join(complete, SET_KEY, "left_semi").select("batch").distinct().collect()
-        earlier = waiting.where(F.col("batch").isin([row.batch for row in holding])).drop("batch")
-        joined = join_sets(complete, new.unionByName(earlier), f"{batch.path}/files")
-        # The batch's own folder is new, so an error there is the disk's, and the batch must fail.
-        size = F.coalesce("size", F.raise_error(F.col("error")))
-        batch.write(JOINED, joined.withColumn("size", size).drop("error"))
+        now, overdue = self._advance_clock(rows, batch)
+        arrived = piece_deliveries(rows).withColumn("held_in", F.lit(batch.number))
+        pieces = self._open_pieces(arrived.select(*overdue.columns).union(overdue))
+        sets = with_join_status(judge_sets(pieces))
+        sets = materialize(sets.withColumn("deadline", self._deadline(F.col("started_at"))), "sets")
+        is_complete = F.col("status") == "complete"
+        closing = sets.where(is_complete | (F.col("deadline") < now))
+        self._closed.add(batch, closing.select(*SET_KEY))
+        if self._patience is not None:
+            batch.write(EXPIRED, closing.where(~is_complete))
+
+        staying = pieces.where(F.col("held_in") == batch.number).join(closing, SET_KEY, "left_anti")
+        self._waiting.add(batch, staying)
+        batch.write(HELD_CONTENT, with_content(staying.select("entry_id"), rows, "entry_id"))
+        self._join(batch, sets.where(is_complete), pieces, rows)
 
     def result(self) -> DataFrame:
         """One row per joined file, with the ``batch`` that holds it."""
         return self.output.read(JOINED)
 
+    def waiting(self) -> DataFrame:
+        """The pieces of open sets. Only the batches they are ``held_in`` need to keep content."""
+        return self._still_open(self._waiting.rows()).drop("batch")
+
+    def _deadline(self, first_arrival: Column) -> Column:
+        if self._patience is None:
+            return F.lit(None).cast("timestamp")
+        return first_arrival + self._patience
+
+    def _still_open(self, pieces: DataFrame, buckets: list[int] | None = None) -> DataFrame:
+        return pieces.join(self._closed.rows(buckets), SET_KEY, "left_anti")
+
+    def _advance_clock(self, rows: DataFrame, batch: Batch) -> tuple[Column, DataFrame]:
+        """The time, and the waiting pieces whose time has run out since the last micro-batch."""
+        if self._patience is None:
+            return F.lit(None), self._waiting.rows([]).drop("batch")
+        before = self.output.read_last(CLOCK)
+        times = before.union(rows.select(F.unix_micros("arrived_at")))
+        after = batch.stage(CLOCK, times.agg(F.max("now_us").alias("now_us")))
+        (last_us,), (now_us,) = before.first() or [None], after.first()
+        last, now = (F.timestamp_micros(F.lit(time).cast("bigint")) for time in (last_us, now_us))
+        has_run_out = F.col("arrived_at").between(last - self._patience, now - self._patience)
+        return now, self._waiting.rows().where(has_run_out).drop("batch")
+
+    def _open_pieces(self, touching: DataFrame) -> DataFrame:
+        """All first deliveries that came in time, of the open sets that some pieces belong to."""
+        touching, found = materialize_measured(touching, "arrived", buckets=buckets_of(*SET_KEY))
+        stored = self._waiting.rows(found["buckets"]).join(touching, SET_KEY, "left_semi")
+        known = self._still_open(touching.unionByName(stored.drop("batch")), found["buckets"])
+        firsts = first_per_key(known, FILE_KEY, ["held_in", "arrived_at", "entry_id"])
+        started = F.min("arrived_at").over(Window.partitionBy(*SET_KEY))
+        timed = firsts.withColumn("is_late", F.col("arrived_at") > self._deadline(started))
+        in_time = timed.where(~F.col("is_late").eqNullSafe(True))
+        return materialize(in_time.drop("is_late"), "pieces")
+
+    def _join(self, batch: Batch, complete: DataFrame, pieces: DataFrame, rows: DataFrame) -> None:
+        """Content is read only from the batches that hold a piece to join."""
+        holding = pieces.join(complete, SET_KEY, "left_semi").select("held_in").distinct().collect()
+        held = self.output.read(HELD_CONTENT, [n for (n,) in holding if n != batch.number])
+        contents = held.drop("batch").union(rows.select("entry_id", "content"))
+        joined = join_sets(complete, pieces, contents, f"{batch.path}/files")
+        # The batch's own folder is new, so an error there is the disk's, and the batch must fail.
+        size = F.coalesce("size", F.raise_error(F.col("error")))
+        batch.write(JOINED, joined.withColumn("size", size).drop("error"))
+
 
 class StallWatch(StreamJob):
     """Raises one alert for each set that is not complete some time after its first piece.
