@@ -19,6 +19,7 @@ REQUIRED_FIELDS = {
     "tstamp": "STRING",
 }
 OPTIONAL_FIELDS = {"size": "BIGINT", "isfile": "BOOLEAN", "isdir": "BOOLEAN"}
+RECORD_COLUMNS = "oid parentoid name action time_ns size is_folder security_label".split()
 
 
 def _fits_schema(record: Column) -> Column:
@@ -30,6 +31,23 @@ def _fits_schema(record: Column) -> Column:
     return fits
 
 
+def with_record_columns(elements: DataFrame) -> DataFrame:
+    """Add whether each variant ``record`` ``fits`` the schema, and if so its ``RECORD_COLUMNS``."""
+    record = F.col("record")
+    fields = {
+        name: jsontext.typed_member(record, name, sql_type)
+        for name, sql_type in {**REQUIRED_FIELDS, **OPTIONAL_FIELDS}.items()
+    }
+    derived = {
+        "time_ns": tstamp_nanos(F.col("tstamp")),
+        "is_folder": is_folder(),
+        "security_label": jsontext.banner(jsontext.member(record, "security"))["label"],
+    }
+    typed = elements.withColumns(fields).withColumns(derived)
+    typed = typed.withColumn("fits", _fits_schema(record))
+    return typed.withColumns({name: F.when(F.col("fits"), F.col(name)) for name in RECORD_COLUMNS})
+
+
 def _at_position(position: Column, record: Column) -> Column:
     return F.struct(position.alias("position"), record.alias("record"))
 
@@ -45,32 +63,18 @@ def decode_listings(replies: DataFrame) -> DataFrame:
     elements = F.when(answered, jsontext.parse("body").try_cast("array<variant>"))
     numbered = F.transform(elements, lambda element, index: _at_position(index + 1, element))
     whole_call = F.array(_at_position(F.lit(0), F.lit(None).cast("variant")))
-    fields = {
-        name: jsontext.typed_member(record, name, sql_type)
-        for name, sql_type in {**REQUIRED_FIELDS, **OPTIONAL_FIELDS}.items()
-    }
     status = first_that_applies(
-        {"call_failed": ~answered, "bad_body": position == 0, "ok": _fits_schema(record)},
-        "bad_record",
+        {"call_failed": ~answered, "bad_body": position == 0, "ok": F.col("fits")}, "bad_record"
     )
-    decoded = {
-        **{name: F.col(name) for name in ("oid", "parentoid", "name", "action", "time_ns", "size")},
-        "is_folder": is_folder(),
-        "security_label": jsontext.banner(jsontext.member(record, "security"))["label"],
-    }
-    ok = F.col("status") == "ok"
-    return (
+    rows = (
         replies.withColumn("elements", numbered)
         .withColumn("body", F.when(F.isnull("elements"), F.col("body")))
         .select("call_id", "status_code", "body", F.inline(F.coalesce("elements", whole_call)))
-        .withColumns(fields)
-        .withColumn("time_ns", tstamp_nanos(F.col("tstamp")))
-        .withColumn("status", status)
-        .select(
-            "call_id",
-            position.cast("bigint").alias("position"),
-            "status",
-            *(F.when(ok, value).alias(name) for name, value in decoded.items()),
-            F.when(~ok, F.coalesce("body", jsontext.text_of(record))).alias("raw"),
-        )
+    )
+    return with_record_columns(rows).select(
+        "call_id",
+        position.cast("bigint").alias("position"),
+        status.alias("status"),
+        *RECORD_COLUMNS,
+        F.when(~F.col("fits"), F.coalesce("body", jsontext.text_of(record))).alias("raw"),
     )
