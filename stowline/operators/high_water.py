@@ -153,6 +153,17 @@ def _numbered_across_slices(judged: DataFrame) -> DataFrame:
     return numbered.withColumn("position", position).select(*judged.columns)
 
 
+def _judged(sliced: DataFrame) -> DataFrame:
+    in_order = sorted_by_group(sliced, _SLICE, _ARRIVAL)
+    return in_order.mapInArrow(_keep_emitted, f"slice int, {EMITTED_EVENT}")
+
+
+def emit_uncut(changes: DataFrame, emitted: DataFrame) -> DataFrame:
+    """``emit`` in a single plan, for changes of which no folder has more than a slice."""
+    events = _with_state(changes.select(_FOLDER, "oid", "time_ns", *_ARRIVAL), emitted)
+    return _judged(events.withColumn("slice", F.lit(0))).drop("slice")
+
+
 def emit(
     changes: DataFrame, emitted: DataFrame, events_per_slice: int = EVENTS_PER_SLICE
 ) -> DataFrame:
@@ -160,6 +171,5 @@ def emit(
 
     ``emitted`` holds the events emitted so far, or at least their ``frontier``.
     """
-    in_order = sorted_by_group(in_slices(changes, emitted, events_per_slice), _SLICE, _ARRIVAL)
-    judged = in_order.mapInArrow(_keep_emitted, f"slice int, {EMITTED_EVENT}")
+    judged = _judged(in_slices(changes, emitted, events_per_slice))
     return _numbered_across_slices(materialize(judged, "emitted")).drop("slice")

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stowline.operators import high_water
 from stowline.operators.events import file_changes
 from stowline.sinks.outputs import Batch, Table
-from stowline.sinks.state import StateTable
+from stowline.sinks.state import StateTable, buckets_of
 from stowline.streaming.job import StreamJob
 
-EMITTED = Table("emitted", high_water.EMITTED_EVENT)
+EMITTED = Table("emitted", high_water.EMITTED_EVENT, bucket_by=["parentoid"])
 
 
 class FolderWatch(StreamJob):
     """Lists file changes by the rule of ``high_water``, from a stream in order of arrival.
 
-    Any process that is given the same output takes over without listing anything twice.
+    Any process that is given the same output takes over without listing anything twice. The state
+    is bucketed by folder, and a micro-batch reads only the buckets of its own folders.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
@@ -24,7 +26,12 @@ class FolderWatch(StreamJob):
         self._emitted = StateTable(self.output, EMITTED, high_water.frontier)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        self._emitted.write(batch, high_water.emit(file_changes(rows), self._emitted.rows()))
+        changes = file_changes(rows)
+        sizes = changes.groupBy("parentoid").count()
+        buckets, busiest = sizes.agg(buckets_of("parentoid"), F.max("count")).first()
+        must_cut = (busiest or 0) > high_water.EVENTS_PER_SLICE
+        emit = high_water.emit if must_cut else high_water.emit_uncut
+        self._emitted.add(batch, emit(changes, self._emitted.rows(buckets)))
 
     def result(self) -> DataFrame:
         """Every emitted event."""

@@ -3,42 +3,79 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowline.errors import SettingsError
+from stowline.functions.sizes import byte_count
 from stowline.hadoop import Folder
+from stowline.operators.skew import Running, slice_long, with_running
 from stowline.streaming.job import StreamJob
 from stowline.workspace import scratch_folder, writer_of
 
 LEAST_SLICES = 3
-ROWS_PER_SLICE = 5_000_000
+SLICE_BYTES = 5 * 1000**3
+
+_SCALAR_BYTES = 8
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    """A row's size: texts and content by their length, nested values by that of their JSON."""
+
+    def size(name: str, kind: str) -> Column:
+        if kind in ("string", "binary") or "<" in kind:
+            return F.coalesce(byte_count(F.to_json(name) if "<" in kind else name), F.lit(0))
+        return F.lit(_SCALAR_BYTES)
+
+    return sum(size(name, kind) for name, kind in rows.dtypes)
+
+
+def _sliced_by_bytes(rows: DataFrame, arrival: str, step: int) -> DataFrame:
+    """Add ``slice``: how many steps the bytes before a row fill."""
+    order, own = [arrival, rows.columns[0]], _row_bytes(rows)
+    line = slice_long(rows.withColumn("_line", F.lit(0)), "_line", order)
+    summed = with_running(line, "_line", order, _through=Running(own))
+    number = F.call_function("div", F.col("_through") - own, F.lit(step))
+    return summed.select(*rows.columns, number.alias("slice"))
 
 
 class Feed:
     """A logged table, cut by time of arrival into slices that can be released to a stream.
 
-    Rows that arrived together stay in one slice, and a slice is as many files as the table has
-    partitions. By default there are enough slices to keep each near ``ROWS_PER_SLICE`` rows.
+    No slice holds more than ``max_bytes``. A table that is larger is cut by its running size, with
+    rows that arrived together in the order of their first column, which is their id. A smaller
+    table is cut into so many ``slices`` of about equally many rows.
     """
 
-    def __init__(self, rows: DataFrame, arrival: str, slices: int | None = None) -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        arrival: str,
+        slices: int = LEAST_SLICES,
+        max_bytes: int = SLICE_BYTES,
+    ) -> None:
         self._spark = rows.sparkSession
         self._schema = rows.schema
         folder = scratch_folder(self._spark, "feed")
         self._waiting, self._released = f"{folder}/waiting", f"{folder}/released"
 
-        slices = slices or max(LEAST_SLICES, ceil(rows.count() / ROWS_PER_SLICE))
-        micros = F.unix_micros(arrival)
+        micros, size = F.unix_micros(arrival), _row_bytes(rows)
         shares = [place / slices for place in range(1, slices + 1)]
-        (ends,) = rows.select(F.percentile_approx(micros, shares, 300 * slices)).first()
-        cuts = F.lit((ends or [])[:-1]).cast("array<bigint>")
-        number = F.size(F.filter(cuts, lambda end: micros > end))
-        writer_of(rows.withColumn("slice", number)).parquet(self._waiting, partitionBy="slice")
+        quantiles = F.percentile_approx(micros, shares, 300 * slices)
+        ends, total, largest = rows.select(quantiles, F.sum(size), F.max(size)).first()
+        if (total or 0) <= max_bytes:
+            cuts = F.lit((ends or [])[:-1]).cast("array<bigint>")
+            sliced = rows.withColumn("slice", F.size(F.filter(cuts, lambda end: micros > end)))
+        elif largest <= max_bytes:
+            # The last row that begins in a step reaches beyond it by less than the largest row.
+            sliced = _sliced_by_bytes(rows, arrival, max_bytes - largest + 1)
+        else:
+            raise SettingsError(f"a row of {largest} bytes fits no slice of {max_bytes}")
+        writer_of(sliced).parquet(self._waiting, partitionBy="slice")
 
-        written = set(Folder(self._spark, self._waiting).find("slice=*"))
-        self._slices = [name for n in range(slices) if (name := f"slice={n}") in written]
+        written = Folder(self._spark, self._waiting).find("slice=*")
+        self._slices = sorted(written, key=lambda name: int(name.removeprefix("slice=")))
         Folder(self._spark, self._released).create()
 
     def stream(self) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from stowline.errors import SettingsError
+from stowline.operators import high_water
 from stowline.operators.events import file_changes
 from stowline.plans.upload import UploadSettings
 from stowline.queries.sql import expected_sql
@@ -17,12 +21,12 @@ from stowline.sinks.store import CATALOG
 from stowline.sources.tables import STAGED_FILES
 from stowline.streaming.changes import LATE_CHANGES, ChangeFeed, FolderTotals
 from stowline.streaming.listing import FolderWatch
-from stowline.streaming.pieces import PieceJoiner, StallWatch
-from stowline.streaming.replay import Feed, replay
+from stowline.streaming.pieces import EXPIRED, HELD_CONTENT, PieceJoiner, StallWatch
+from stowline.streaming.replay import Feed, _row_bytes, replay
 from stowline.streaming.transfers import UNDECIDED, DeliveryDeadline, Throughput
 from stowline.streaming.uploads import ContinuousUpload
 from tests.builders import ROOT, at, file_event, log, nanos, read_tree, source_files, store_of
-from tests.support import assert_same_rows, frame, run_sql, tuples
+from tests.support import assert_same_rows, frame, rows_scanned, run_sql, tuples
 
 IN_ORDER = {
     "stream_listing_high_water": (FolderWatch, "store_events", "arrived_at"),
@@ -100,6 +104,64 @@ def test_a_file_is_joined_in_the_batch_that_completes_it(spark, output):
     assert read_tree(f"{output}/batch=2/files") == {"w/f": b"abcd"}
 
 
+@pytest.mark.parametrize("cuts", [(0, 9), (0, 2, 4, 5, 9)], ids=["one batch", "four batches"])
+def test_a_lost_set_expires_and_waiting_content_is_written_once(spark, output, cuts):
+    def piece(number, minute, path, name):
+        row = {"entry_id": number, "base_dir": "/w", "path": path, "totalparts": 2, "content": b"p"}
+        return row | {"filename": f"filepart_{name}", "arrived_at": at(minute)}
+
+    arrivals = [(0, "lost", "zzz"), (1, "slow", "aaa"), (2, "just", "zzz"), (62, "just", "aaa")]
+    arrivals += [(62, "slow", "zzz"), (63, "open", "aaa"), (64, "lost", "aaa")]
+    pieces = [piece(number, *arrival) for number, arrival in enumerate(arrivals)]
+    for number, (start, end) in enumerate(pairwise(cuts)):
+        job = PieceJoiner(spark, output, patience=timedelta(hours=1))
+        job.apply(frame(spark, STAGED_FILES, pieces[start:end]), number)
+
+    assert tuples(job.result(), "path") == [("just",)]
+    expired = [("lost", "missing", 1), ("slow", "no_terminator", None)]
+    assert tuples(job.output.read(EXPIRED), "path", "status", "missing") == expired
+    assert tuples(job.waiting(), "path", "held_in") == [("open", number)]
+    held = [entry for (entry,) in tuples(job.output.read(HELD_CONTENT), "entry_id")]
+    assert held == ([0, 1, 5] if number else [5])
+    state = Path(output).glob("*/table=waiting*/*.parquet")
+    assert not any("content" in pq.read_schema(file).names for file in state)
+
+
+def test_a_micro_batch_on_one_folder_reads_only_that_folders_state(spark, output, monkeypatch):
+    job, states, emit = FolderWatch(spark, output), [], high_water.emit_uncut
+
+    def watched(changes, state):
+        states.append(state)
+        return emit(changes, state)
+
+    monkeypatch.setattr(high_water, "emit_uncut", watched)
+    job.apply(log(spark, [file_event(f"o{n}", f"d{n % 3000}", "f") for n in range(30_000)]), 0)
+    for number in (1, 2):
+        events = [file_event(oid, "d7", "f") for oid in ("o7", f"new{number}")]
+        job.apply(log(spark, events), number)
+        assert 10 <= rows_scanned(states[-1]) <= 2001
+    listed = job.result().where("position > 10")
+    assert tuples(listed, "oid", "position") == [("new1", 11), ("new2", 12)]
+
+
+def test_no_slice_of_a_feed_exceeds_its_bytes_and_results_stay(spark, awkward, output, monkeypatch):
+    rows = awkward.store_events.drop("objectpolicy")
+    total, largest = rows.agg(F.sum(_row_bytes(rows)), F.max(_row_bytes(rows))).first()
+    job, sizes, process = FolderWatch(spark, output), [], FolderWatch.process
+
+    def measured(job, rows, batch):
+        sizes.append(rows.agg(F.sum(_row_bytes(rows))).first()[0])
+        process(job, rows, batch)
+
+    monkeypatch.setattr(FolderWatch, "process", measured)
+    replay(job, [Feed(rows, "arrived_at", max_bytes=total // 4)])
+    assert sum(sizes) == total and max(sizes) <= total // 4 and len(sizes) == 5
+    expected = run_sql(expected_sql("stream_listing_high_water"), awkward.folder)
+    assert_same_rows(job.result().toArrow(), expected)
+    with pytest.raises(SettingsError):
+        Feed(rows, "arrived_at", max_bytes=largest - 1)
+
+
 @pytest.mark.parametrize("ahead", [0, 1])
 def test_either_stream_of_the_deadline_check_may_run_ahead(spark, awkward, output, ahead):
     feeds = Feed(awkward.source_files, "listed_at", 2), Feed(awkward.send_attempts, "logged_at", 2)
