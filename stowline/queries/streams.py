@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+from datetime import timedelta
 
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from stowline.operators.ranges import NO_SPLITTING
 from stowline.plans.upload import UploadSettings
-from stowline.queries.deployment import BOTH, LOCAL, new_output
+from stowline.queries.deployment import BOTH, LOCAL, SMALL_PIECES, new_output
 from stowline.sources.tables import Tables
+from stowline.sources.uploads import UploadSource, from_landing_table, measured_listing
+from stowline.streaming.backlog import Budget, BudgetedUpload, backlog_bytes
 from stowline.streaming.changes import ChangeFeed, FolderTotals
 from stowline.streaming.listing import FolderWatch
-from stowline.streaming.pieces import PieceJoiner, StallWatch
+from stowline.streaming.pieces import EXPIRED, PieceJoiner, StallWatch
 from stowline.streaming.replay import Feed, replay
 from stowline.streaming.transfers import DeliveryDeadline, Throughput
 from stowline.streaming.uploads import ContinuousUpload
@@ -28,6 +34,24 @@ def stream_upload_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.result().drop("target")
 
 
+def migrate_within_disk_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload all files in pieces, with never more than an eighth of their bytes in flight."""
+    tables = Tables(spark, data_dir)
+    splitting = replace(SMALL_PIECES, max_size=NO_SPLITTING.max_size)
+    settings = UploadSettings([LOCAL], new_output(spark), splitting)
+    listing = measured_listing(tables.source_files)
+    eighth = -(-backlog_bytes(tables.store, settings, listing) // 8)
+
+    def source(period: Column) -> UploadSource:
+        return from_landing_table(tables.source_files.where(period))
+
+    job = BudgetedUpload(tables.store, settings, source, Budget(max(eighth, splitting.piece_bytes)))
+    replay(job, [Feed(listing, "listed_at")])
+    job.finish()
+    columns = "source_id as file_id", "piece", "batch", "store_path", "size", "sha256"
+    return job.result().selectExpr(*columns)
+
+
 def stream_listing_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file events that a watcher with a high-water mark for every folder emits."""
     job = FolderWatch(spark, new_output(spark))
@@ -53,7 +77,14 @@ def stream_join_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejoin each split file as soon as its last piece has come."""
     job = PieceJoiner(spark, new_output(spark))
     replay(job, [Feed(Tables(spark, data_dir).staged_files, "arrived_at")])
-    return job.result().drop("location", "renamed", "batch")
+    return job.result().drop("location", "renamed", "blocks", "batch")
+
+
+def stream_expired_piece_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejoin split files as they come, and list those given up a day after their first piece."""
+    job = PieceJoiner(spark, new_output(spark), patience=timedelta(days=1))
+    replay(job, [Feed(Tables(spark, data_dir).staged_files, "arrived_at")])
+    return job.output.read(EXPIRED).drop("batch")
 
 
 def stream_stalled_piece_sets(spark: SparkSession, data_dir: str) -> DataFrame:
