@@ -17,9 +17,12 @@ from stowline.operators.permissions import with_permissions
 from stowline.operators.policy_service import with_logged_policies
 from stowline.operators.ranges import NO_SPLITTING, Splitting
 from stowline.plans import migration, upload
+from stowline.plans.directory_upload import DirectoryUpload
 from stowline.plans.download import ScheduledDownload, download_tree
 from stowline.plans.incremental import IncrementalListing, Run
+from stowline.plans.listing_import import import_listings
 from stowline.plans.mirror import Mirror
+from stowline.plans.range_transfer import RangeTransfer
 from stowline.plans.reporting import requeue_failures
 from stowline.plans.sync import sync_files
 from stowline.queries.deployment import BANNER_COLOURS
@@ -27,9 +30,10 @@ from stowline.queries.registry import all_queries
 from stowline.session import build_session
 from stowline.sinks.outputs import JobOutput
 from stowline.sinks.reports import REPORTS
-from stowline.sinks.store import CATALOG, with_writes
+from stowline.sinks.store import CATALOG, index_of, with_writes
 from stowline.sources import uploads
 from stowline.sources.tables import Store, Tables
+from stowline.streaming.backlog import Budget, BudgetedUpload
 from stowline.targets import Targets
 from stowline.workspace import scratch_scope
 
@@ -70,6 +74,7 @@ def _upload_settings(store: Store, options: Namespace) -> upload.UploadSettings:
         options.output,
         Splitting(*sizes) if split else NO_SPLITTING,
         options.retries,
+        options.indexes,
     )
 
 
@@ -102,6 +107,43 @@ def _upload(tables: Tables, options: Namespace) -> DataFrame:
     return result.groupBy("target", "outcome").count()
 
 
+def _pick_up(tables: Tables, options: Namespace) -> DataFrame:
+    settings = upload.UploadSettings([options.target], options.output, indexes=options.indexes)
+    job = DirectoryUpload(tables.spark, options.directory, options.user, settings)
+    return job.run(_store(tables, options)).groupBy("run", "change").count()
+
+
+def _migrate(tables: Tables, options: Namespace) -> DataFrame:
+    store, files = _store(tables, options), tables.source_files
+    job = BudgetedUpload(
+        store,
+        _upload_settings(store, options),
+        lambda period: uploads.from_landing_table(files.where(period)),
+        Budget(options.budget, options.max_pieces),
+    )
+    job.send_all(uploads.measured_listing(files))
+    return job.result().groupBy("target").agg(F.max("batch").alias("batches"), F.sum("size"))
+
+
+def _transfer(tables: Tables, options: Namespace) -> DataFrame:
+    places = options.directory, dict(options.to), options.output
+    job = RangeTransfer(tables.spark, *places, options.piece_size, options.retries)
+    ranges = job.run(recheck_published=not options.trust_published)
+    return ranges.groupBy("target", "found").agg(F.count("*"), F.count("error").alias("failed"))
+
+
+def _index(tables: Tables, options: Namespace) -> DataFrame:
+    targets = _known_targets(tables.store, [options.target])
+    index = index_of(tables.spark, options.output, targets, options.target)
+    index.catch_up(tables.store_events)
+    return index.changes().where(F.col("run") == index.last_run).groupBy("change").count()
+
+
+def _import(tables: Tables, options: Namespace) -> DataFrame:
+    catalog = import_listings(tables.spark, options.directory, options.output)
+    return catalog.groupBy("salvaged").count()
+
+
 def _verify(tables: Tables, options: Namespace) -> DataFrame:
     settings, source = _upload_settings(tables.store, options), _upload_source(tables, options)
     verified = migration.verify_migration(tables.store, source, settings)
@@ -134,10 +176,10 @@ def _download(tables: Tables, options: Namespace) -> DataFrame:
     store = _store(tables, options)
     file_filter, directory = _selection(store, options)
     if options.incremental:
-        job = ScheduledDownload(tables.spark, options.output)
+        job = ScheduledDownload(tables.spark, options.output, follow_uploads=True)
         job.update(store, Run(job.listing.last_run + 1, None, file_filter, directory))
         return job.outputs().groupBy("last_run", "outcome").count()
-    outputs = download_tree(store, directory, options.output, file_filter, one_set_per_file=True)
+    outputs = download_tree(store, directory, options.output, file_filter)
     return outputs.groupBy("outcome").count()
 
 
@@ -171,6 +213,9 @@ def _add_source_options(command: ArgumentParser) -> None:
     source.add_argument("--origin", choices=("disk", "ftp"), help="rows of source_files")
     source.add_argument("--buckets", action="store_true", help="rows of bucket_objects")
     command.add_argument("--user", help="identity that uploads a directory")
+
+
+def _add_piece_options(command: ArgumentParser) -> None:
     command.add_argument("--piece-size", help=f"implies --split; default {Splitting.piece_size}")
     command.add_argument("--max-size", help=f"implies --split; default {Splitting.max_size}")
     command.add_argument("--retries", type=int, default=RETRY_LIMIT)
@@ -224,22 +269,43 @@ def _parser() -> ArgumentParser:
         command("list", _list, "list the files that earlier runs have not listed"),
         command("mirror", _mirror, "fetch newly listed files into a mirror"),
     )
+    picking_up = command("pick-up", _pick_up, "upload what has changed in a real directory")
+    migrating = command("migrate", _migrate, "upload all source files within a byte budget")
     for job in (uploading, verifying):
         _add_source_options(job)
+    for job in (uploading, verifying, migrating):
+        _add_piece_options(job)
     _add_upload_options(uploading)
-    verifying.set_defaults(split=True)
-    for writer in (uploading, verifying, syncing):
+    verifying.set_defaults(split=True, indexes=None)
+    migrating.set_defaults(split=True)
+    migrating.add_argument("--budget", default=Budget.size, help="the most bytes in one batch")
+    migrating.add_argument("--max-pieces", type=int, help="the most pieces in one batch")
+    for option in ("--directory", "--user", "--target"):
+        picking_up.add_argument(option, required=True)
+    for job in (uploading, picking_up, migrating):
+        job.add_argument("--indexes", help="folder of the path indexes to look folders up in")
+    for writer in (uploading, verifying, syncing, migrating):
         writer.add_argument("--target", action="append", required=True, help="may be repeated")
     replicating.add_argument("--from", dest="sender", required=True, help="instance to copy from")
     replicating.add_argument("--target", required=True, help="instance to bring up to date")
     downloading.add_argument("--incremental", action="store_true", help="take only what is new")
     for reader in readers:
         _add_selection_options(reader)
-    for job in (uploading, syncing, replicating, *readers):
+    for job in (uploading, picking_up, migrating, syncing, replicating, *readers):
         job.add_argument(
             "--include", action="append", default=[], help="an upload's output to count as stored"
         )
 
+    transfer = command("transfer", _transfer, "copy large files by ranges, or finish doing so")
+    transfer.add_argument("--directory", required=True, help="path or URL of the files")
+    transfer.add_argument("--to", action="append", nargs=2, required=True, metavar=("NAME", "URL"))
+    transfer.add_argument("--piece-size", default=Splitting.piece_size)
+    transfer.add_argument("--retries", type=int, default=RETRY_LIMIT)
+    transfer.add_argument("--trust-published", action="store_true", help="skip finished copies")
+    index = command("index", _index, "bring a target's path index up to date")
+    index.add_argument("--target", required=True)
+    importing = command("import", _import, "build a catalog from listings saved as JSON files")
+    importing.add_argument("--directory", required=True, help="path or URL of the files")
     requeue = command("requeue", _requeue, "list the files that failed and never succeeded")
     requeue.add_argument("--reports", required=True, help="output folder of the earlier runs")
     query = command("query", _query, "run a ready-made query and save its result")

@@ -73,3 +73,19 @@ def test_wrong_settings_end_with_a_message_and_no_output(run, tmp_path, options)
     assert status == 2
     assert "typo" in printed
     assert not Path(tmp_path, "download").exists()
+
+
+def test_the_scheduled_and_the_budgeted_upload_share_an_index(run, tmp_path):
+    indexes, share = f"--indexes {tmp_path}/index", write_tree(tmp_path / "share", FILES)
+    assert run("index --target local")[0] == 0
+    picked_up = run(f"pick-up --target local --directory {share} --user cn=ann {indexes}")
+    assert "|1|created|4|" in picked_up[1]
+    assert "|local|1|1|" in run(f"migrate --target local --piece-size 1K --budget 2K {indexes}")[1]
+
+
+def test_files_are_transferred_and_listings_imported(run, tmp_path):
+    record = b'[{"oid":"o","parentoid":"p","name":"n","action":"C","tstamp":"1","objectpolicy":1}'
+    share = write_tree(tmp_path / "share", {"cut.json": record})
+    line = f"transfer --directory {share} --to far {tmp_path}/far --piece-size 50B"
+    assert "|far|missing|2|0|" in run(line)[1]
+    assert "|true|1|" in run(f"import --directory {share}")[1]
