@@ -17,11 +17,21 @@ from pyspark.sql import functions as F
 
 from stowline.functions import rights
 from stowline.functions.paths import all_but_last
+from stowline.operators.conversion import PRINCIPAL_FIELD
 from stowline.operators.policies import distinct_policies, policy_hash
 from stowline.operators.skew import lookup
 from stowline.workspace import materialize
 
 
+def with_shares(users: DataFrame, shares: DataFrame) -> DataFrame:
+    """The users as policies see them: their field ``share`` lists the principals they act as."""
+    principals = shares.groupBy("user_dn").agg(F.collect_set("principal").alias("value"))
+    field = F.array(F.struct(F.lit(PRINCIPAL_FIELD).alias("key"), "value"))
+    # The last entry of a key counts, so this one replaces any that the profile has.
+    profile = F.coalesce(F.concat("profile", field), field).alias("profile")
+    return materialize(lookup(users, principals, "user_dn").select("user_dn", profile), "users")
+
+
 def _policy_rules(objects: DataFrame) -> DataFrame:
     rules = rights.rules_of(F.col("nodes")).alias("rules")
     written = materialize(distinct_policies(objects).select("policy_hash", rules), "rules")

@@ -9,14 +9,17 @@ The marking decides the banner and is kept as the original policy.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowline.errors import SettingsError
 from stowline.functions import jsontext
 from stowline.functions.outcomes import first_that_applies
 
+MAX_CLASSIFICATIONS = 200
+
 # The profile field that lists a user's principals, and the rights of writers and readers.
 PRINCIPAL_FIELD = "share"
 WRITER_RIGHTS = "CRUD"
@@ -49,20 +52,30 @@ def _lisp_grant(principals: str, rights: str, *otherwise: Column) -> Column:
     return _lisp_call("if", _lisp_call("or", tests), granted, *otherwise)
 
 
+def read_banners(table: DataFrame) -> dict[str, Sequence[str]]:
+    """The banner of each ``classif`` that has a complete one, from a table written by hand."""
+    banner = jsontext.complete_banner(F.col("security"))
+    banners = table.select("classif", banner.alias("banner")).dropna()
+    rows = banners.limit(MAX_CLASSIFICATIONS + 1).collect()
+    if len(rows) > MAX_CLASSIFICATIONS:
+        raise SettingsError(f"over {MAX_CLASSIFICATIONS} classifications; is it the right table?")
+    return dict(rows)
+
+
 def with_converted_policies(
-    permitted: DataFrame, colours: Mapping[str, tuple[str, str]]
+    permitted: DataFrame, banners: Mapping[str, Sequence[str]]
 ) -> DataFrame:
     """Add ``policy_outcome`` and, if it is ``ok``, the parts of a service reply.
 
-    ``permitted`` comes from ``with_permissions``. ``colours`` has the foreground and background of
+    ``permitted`` comes from ``with_permissions``. ``banners`` has the label and both colours of
     each classification in use. Any other is refused as ``unknown_marking``, since a guessed banner
     would mislabel the file.
     """
     marking = F.col("marking")
     label = F.col("classification")
-    banner = F.lit(None)
-    for name, shades in colours.items():
-        parts = zip(jsontext.BANNER_FIELDS, (name, *shades), strict=True)
+    banner = F.lit(None).cast("string")
+    for name, texts in banners.items():
+        parts = zip(jsontext.BANNER_FIELDS, texts, strict=True)
         document = F.to_json(F.struct(*(F.lit(text).alias(field) for field, text in parts)))
         banner = F.when(label == name, document).otherwise(banner)
 
@@ -71,7 +84,7 @@ def with_converted_policies(
     converted = {
         "lisp": _lisp_grant("writers", WRITER_RIGHTS, _lisp_grant("readers", READER_RIGHTS)),
         "policy_label": policy_label,
-        "security_label": label,
+        "security_label": F.get_json_object(banner, "$.label"),
         "objectpolicy": jsontext.object_of(
             {"label": jsontext.quoted(policy_label), "requirements": requirements}
         ),

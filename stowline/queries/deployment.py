@@ -20,14 +20,6 @@ BOTH = (LOCAL, REMOTE)
 # The tables hold content of some kilobytes, so the flows over them cut accordingly.
 SMALL_PIECES = Splitting(piece_size="1K", max_size="100KB")
 
-# Foreground and background of the banner of each classification.
-BANNER_COLOURS = {
-    "OPEN": ("#F4F4F4", "#2E6B45"),
-    "INTERNAL": ("#101010", "#E3C545"),
-    "PARTNERS ONLY": ("#F4F4F4", "#35599C"),
-    "RESTRICTED": ("#F4F4F4", "#A3322B"),
-}
-
 WEEKLY_RUNS = (
     Run(1, datetime(2024, 3, 8, tzinfo=UTC)),
     Run(2, datetime(2024, 3, 15, tzinfo=UTC)),

@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowline.operators.conversion import with_converted_policies
+from stowline.operators.conversion import read_banners, with_converted_policies
 from stowline.operators.deliveries import RETRY_LIMIT
 from stowline.operators.listing import Directory
 from stowline.operators.permissions import with_permissions
@@ -21,7 +21,6 @@ from stowline.plans.save import save_work_units
 from stowline.plans.sync import sync_files
 from stowline.plans.upload import UPLOADED, UploadSettings
 from stowline.queries.deployment import (
-    BANNER_COLOURS,
     BOTH,
     LOCAL,
     REMOTE,
@@ -116,7 +115,7 @@ def upload_converted_permissions(spark: SparkSession, data_dir: str) -> DataFram
 
     def with_policies(files: DataFrame) -> DataFrame:
         permitted = with_permissions(files, tables.principal_map)
-        return with_converted_policies(permitted, BANNER_COLOURS)
+        return with_converted_policies(permitted, read_banners(tables.marking_banners))
 
     source = from_fetched_files(files_from(tables, "disk"))
     settings = UploadSettings([LOCAL], new_output(spark))

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.operators import access, folders, permissions, policies
-from stowline.operators.conversion import with_converted_policies
+from stowline.operators.conversion import read_banners, with_converted_policies
 from stowline.operators.events import live_folders, live_objects
 from stowline.operators.policy_service import REPLY_PARTS, merged_headers
 from stowline.plans import requests
 from stowline.plans.catalog import flatten_policies
-from stowline.queries.deployment import BANNER_COLOURS, LOCAL, distinct_files, new_output
+from stowline.queries.deployment import LOCAL, distinct_files, new_output
 from stowline.sources.tables import Tables
 from stowline.targets import Targets
 
@@ -24,6 +24,10 @@ def _listed(principals: str) -> Column:
     return F.array_join(principals, "|").alias(principals)
 
 
+def _users(tables: Tables) -> DataFrame:
+    return access.with_shares(tables.store_users, tables.user_shares)
+
+
 def build_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source file's allow lists, derived from its Unix owner, group and mode."""
     tables = Tables(spark, data_dir)
@@ -82,7 +86,7 @@ def convert_acm_to_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     files = distinct_files(tables, "acm", *_RIGHTS)
     permitted = permissions.with_permissions(files, tables.principal_map)
-    converted = with_converted_policies(permitted, BANNER_COLOURS)
+    converted = with_converted_policies(permitted, read_banners(tables.marking_banners))
     return converted.selectExpr("file_id", "policy_outcome as outcome", *REPLY_PARTS)
 
 
@@ -118,17 +122,17 @@ def evaluate_effective_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's rights on every live object, one row for the users that a policy treats alike.
 
     A user belongs to the row whose ``audience`` lists exactly those of the policy's tests that the
-    user's profile passes. ``user_dn`` names the user where only one can pass them.
+    user's profile and shares pass. ``user_dn`` names the user where only one can pass them.
     """
     tables = Tables(spark, data_dir)
-    rights = access.AccessMatrix(live_objects(tables.store_events), tables.store_users).by_object()
+    rights = access.AccessMatrix(live_objects(tables.store_events), _users(tables)).by_object()
     return rights.select("oid", F.to_json("traits").alias("audience"), "user_dn", "users", "rights")
 
 
 def count_rights_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """On how many live objects each user has each combination of rights."""
     tables = Tables(spark, data_dir)
-    return access.AccessMatrix(live_objects(tables.store_events), tables.store_users).by_user()
+    return access.AccessMatrix(live_objects(tables.store_events), _users(tables)).by_user()
 
 
 def check_uploader_rights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,4 +146,4 @@ def check_uploader_rights(spark: SparkSession, data_dir: str) -> DataFrame:
         addressed.dropna(subset=["user_folder", "path"]),
         folders.FolderIndex(stored, targets.namespaces),
     )
-    return access.uploader_rights(walked, stored, tables.store_users)
+    return access.uploader_rights(walked, stored, _users(tables))

@@ -25,6 +25,8 @@ STORE_TARGETS = f"""
     originalobjectpolicy string, security string, custom string,
     user_override {_OVERRIDE}, prefix_override {_OVERRIDE}"""
 PRINCIPAL_MAP = "name string, principal string"
+USER_SHARES = "share_id bigint, user_dn string, principal string"
+MARKING_BANNERS = f"classif string, security {BANNER}"
 SOURCE_FILES = """
     file_id bigint, origin string, user_dn string, absolute_path string, path string,
     filename string, file_owner string, file_group string, file_permissions string,
@@ -91,6 +93,8 @@ class Tables:
     store_users = _Table(STORE_USERS)
     store_targets = _Table(STORE_TARGETS)
     principal_map = _Table(PRINCIPAL_MAP)
+    user_shares = _Table(USER_SHARES)
+    marking_banners = _Table(MARKING_BANNERS)
     source_files = _Table(SOURCE_FILES)
     bucket_objects = _Table(BUCKET_OBJECTS)
     staged_files = _Table(STAGED_FILES)

@@ -447,6 +447,8 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         store_users=_users(pick),
         store_targets=_targets(pick),
         principal_map=PRINCIPALS.items(),
+        user_shares=[(1, "u0", "group/all")] * 2 + [(2, "u2", None), (3, None, "")],
+        marking_banners=[("OPEN", ("OPEN", "#fff", "#000")), ("RETIRED", None)],
         source_files=files,
         bucket_objects=_bucket_objects(pick),
         staged_files=_staged_files(pick),

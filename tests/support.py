@@ -23,6 +23,8 @@ SCHEMAS = {
     "store_users": tables.STORE_USERS,
     "store_targets": tables.STORE_TARGETS,
     "principal_map": tables.PRINCIPAL_MAP,
+    "user_shares": tables.USER_SHARES,
+    "marking_banners": tables.MARKING_BANNERS,
     "source_files": tables.SOURCE_FILES,
     "bucket_objects": tables.BUCKET_OBJECTS,
     "staged_files": tables.STAGED_FILES,

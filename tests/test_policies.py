@@ -10,11 +10,10 @@ import pytest
 
 from stowline.functions import policy
 from stowline.operators.access import AccessMatrix
-from stowline.operators.conversion import with_converted_policies
+from stowline.operators.conversion import read_banners, with_converted_policies
 from stowline.operators.events import live_objects
 from stowline.operators.permissions import permission_document, with_permissions
 from stowline.operators.policy_service import with_logged_policies
-from stowline.queries.deployment import BANNER_COLOURS
 from stowline.queries.policies import (
     check_uploader_rights,
     convert_acm_to_policy,
@@ -22,7 +21,7 @@ from stowline.queries.policies import (
     evaluate_effective_access,
 )
 from stowline.queries.sql import expected_sql
-from stowline.sources.tables import PRINCIPAL_MAP, STORE_USERS
+from stowline.sources.tables import MARKING_BANNERS, PRINCIPAL_MAP, STORE_USERS
 from tests.support import evaluate, frame, run_sql, tuples
 
 
@@ -121,17 +120,21 @@ def test_conversion_escapes_principals_and_refuses_unknown_markings(spark):
     markings = ['{"classif": "OPEN"}', '{"classif": "open"}', '{"classif": 4}', "[]", None]
     rows = [(n, acm, True, ['a"%s\\'], []) for n, acm in enumerate(markings)]
     schema = "id int, acm string, valid boolean, readers array<string>, writers array<string>"
-    converted = with_converted_policies(frame(spark, schema, rows), BANNER_COLOURS)
+    table = [("OPEN", ("ALL", "#fff", "#000")), ("open", ("NO COLOURS", None, None)), ("x", None)]
+    banners = read_banners(frame(spark, MARKING_BANNERS, table))
+    converted = with_converted_policies(frame(spark, schema, rows), banners)
     good, *refused = converted.orderBy("id").collect()
     reading = call("if", call("or", call("contains", "share", 'a"%s\\')), call("yield", "R"))
     expected = call("if", call("or"), call("yield", *"CRUD"), reading)
     assert json.loads(good.objectpolicy)["requirements"] == expected
+    assert good.security_label == json.loads(good.security)["label"] == "ALL"
     assert [row.policy_outcome for row in refused] == ["unknown_marking"] * 2 + ["bad_acm"] * 2
     assert all(row.objectpolicy is None for row in refused)
 
 
-def traits_of(profile):
+def traits_of(profile, principals):
     fields = {entry.key: entry.value or [] for entry in profile or [] if entry and entry.key}
+    fields["share"] = principals
     held = {(key, value) for key, values in fields.items() for value in values if value is not None}
     return frozenset(held | {(key, None) for key, _ in held})
 
@@ -170,7 +173,11 @@ class BruteForce:
     """Every user against every object, one pair at a time."""
 
     def __init__(self, tables):
-        self.users = {row.user_dn: traits_of(row.profile) for row in tables.store_users.collect()}
+        shares = defaultdict(list)
+        for row in tables.user_shares.collect():
+            shares[row.user_dn].append(row.principal)
+        profiles = tables.store_users.collect()
+        self.users = {user: traits_of(profile, shares[user]) for user, profile in profiles}
         judged = run_sql(expected_sql("policy_owner"), tables.folder).to_pylist()
         well_formed = {row["oid"] for row in judged if row["well_formed"]}
         self.policies = {
