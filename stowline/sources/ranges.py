@@ -23,7 +23,7 @@ from stowline.filesystem import FileTree
 from stowline.functions.outcomes import error_text
 from stowline.functions.sizes import byte_count
 from stowline.hadoop import Folder
-from stowline.operators.ranges import NO_RANGE
+from stowline.operators.ranges import NO_RANGE, piece_count
 from stowline.operators.skew import sorted_by_group
 from stowline.tasks import map_rows, spread_by_bytes
 
@@ -132,6 +132,15 @@ def read_ranges(plan: DataFrame, root: str, expected_size: Column | None = None)
     return _spread(checked).mapInArrow(fetch, schema).drop("expected_size")
 
 
+def block_lengths(plan: DataFrame) -> DataFrame:
+    """The ``block`` and ``length`` of each row that ``read_ranges`` will give, without reading."""
+    length, index = F.col("range_length"), F.col("block")
+    last = piece_count(F.greatest(length, F.lit(1)), BLOCK_BYTES) - 1
+    blocks = plan.withColumn("block", F.explode(F.sequence(F.lit(0), last)))
+    own = F.least(length - index * BLOCK_BYTES, F.lit(BLOCK_BYTES))
+    return blocks.withColumns({"length": own, "block": F.when(last > 0, index.cast("int"))})
+
+
 def range_digests(plan: DataFrame, root: str) -> DataFrame:
     """Like ``read_ranges``, but adds only each range's ``size``, ``sha256`` and ``error``."""
     url = Folder(plan.sparkSession, root).url
