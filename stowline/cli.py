@@ -5,12 +5,13 @@ from __future__ import annotations
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.errors import SettingsError
-from stowline.operators.conversion import with_converted_policies
+from stowline.operators.conversion import read_banners, with_converted_policies
 from stowline.operators.deliveries import RETRY_LIMIT
 from stowline.operators.listing import Directory, FileFilter, find_directory
 from stowline.operators.permissions import with_permissions
@@ -25,7 +26,6 @@ from stowline.plans.mirror import Mirror
 from stowline.plans.range_transfer import RangeTransfer
 from stowline.plans.reporting import requeue_failures
 from stowline.plans.sync import sync_files
-from stowline.queries.deployment import BANNER_COLOURS
 from stowline.queries.registry import all_queries
 from stowline.session import build_session
 from stowline.sinks.outputs import JobOutput
@@ -86,14 +86,14 @@ def _upload(tables: Tables, options: Namespace) -> DataFrame:
         raise SettingsError("--resume works only with static policies")
     store = _store(tables, options)
     settings = _upload_settings(store, options)
-    colours = {label: (ink, paper) for label, ink, paper in options.banner} or BANNER_COLOURS
 
     def with_policies(files: DataFrame) -> DataFrame:
         marked = files.withColumn("acm", F.lit(options.marking)) if options.marking else files
         permitted = with_permissions(marked, tables.principal_map)
         if options.policies == "logged":
             return with_logged_policies(permitted, tables.policy_replies)
-        return with_converted_policies(permitted, colours)
+        given = {banner[0]: banner for banner in options.banner}
+        return with_converted_policies(permitted, given or read_banners(tables.marking_banners))
 
     source = _upload_source(tables, options)
     if own_policies:
@@ -163,18 +163,24 @@ def _sync(tables: Tables, options: Namespace) -> DataFrame:
     return sync_files(store, tables.source_files, settings).groupBy("target", "decision").count()
 
 
-def _selection(store: Store, options: Namespace) -> tuple[FileFilter, Directory]:
-    (start,) = _known_targets(store, [options.target]).namespaces
-    directory = Directory(start, options.path, not options.flat, options.path_pattern)
+def _selection(tables: Tables, options: Namespace) -> tuple[Store, FileFilter, Directory]:
+    """What to list. With path indexes, the store's log is narrowed to that directory."""
+    store = _store(tables, options)
+    targets = _known_targets(store, [options.target])
+    directory = Directory(*targets.namespaces, options.path, not options.flat, options.path_pattern)
+    if options.indexes:
+        index = index_of(tables.spark, options.indexes, targets, options.target)
+        included = (JobOutput(tables.spark, path) for path in options.include)
+        index.catch_up(tables.store_events, {job.path: job.read(CATALOG) for job in included})
+        store = replace(store, events=index.as_log(directory.names))
     if find_directory(store.events, directory) is None:
         raise SettingsError(f"target {options.target} has no directory {options.path}")
     bounds = options.since, options.before, options.min_size, options.max_size
-    return FileFilter(options.name_pattern, *bounds), directory
+    return store, FileFilter(options.name_pattern, *bounds), directory
 
 
 def _download(tables: Tables, options: Namespace) -> DataFrame:
-    store = _store(tables, options)
-    file_filter, directory = _selection(store, options)
+    store, file_filter, directory = _selection(tables, options)
     if options.incremental:
         job = ScheduledDownload(tables.spark, options.output, follow_uploads=True)
         job.update(store, Run(job.listing.last_run + 1, None, file_filter, directory))
@@ -184,15 +190,17 @@ def _download(tables: Tables, options: Namespace) -> DataFrame:
 
 
 def _list(tables: Tables, options: Namespace) -> DataFrame:
-    listing, store = IncrementalListing(tables.spark, options.output), _store(tables, options)
-    run = Run(listing.last_run + 1, None, *_selection(store, options))
+    store, *selection = _selection(tables, options)
+    listing = IncrementalListing(tables.spark, options.output)
+    run = Run(listing.last_run + 1, None, *selection)
     listing.perform(store.events, run)
     return listing.summary().where(F.col("run") == run.number).select("run", "listed", "mark_ns")
 
 
 def _mirror(tables: Tables, options: Namespace) -> DataFrame:
-    mirror, store = Mirror(tables.spark, options.output), _store(tables, options)
-    run = Run(mirror.listing.last_run + 1, None, *_selection(store, options))
+    store, *selection = _selection(tables, options)
+    mirror = Mirror(tables.spark, options.output)
+    run = Run(mirror.listing.last_run + 1, None, *selection)
     mirror.update(store.events, store.blobs, run)
     return mirror.files().groupBy("last_run", "outcome").count()
 
@@ -232,7 +240,7 @@ def _add_upload_options(command: ArgumentParser) -> None:
         nargs=3,
         default=[],
         metavar=("LABEL", "FOREGROUND", "BACKGROUND"),
-        help="a classification that converted policies may have; may be repeated",
+        help="a classification to use instead of marking_banners; may be repeated",
     )
 
 
@@ -282,8 +290,8 @@ def _parser() -> ArgumentParser:
     migrating.add_argument("--max-pieces", type=int, help="the most pieces in one batch")
     for option in ("--directory", "--user", "--target"):
         picking_up.add_argument(option, required=True)
-    for job in (uploading, picking_up, migrating):
-        job.add_argument("--indexes", help="folder of the path indexes to look folders up in")
+    for job in (uploading, picking_up, migrating, *readers):
+        job.add_argument("--indexes", help="folder of path indexes, to spare reading the old log")
     for writer in (uploading, verifying, syncing, migrating):
         writer.add_argument("--target", action="append", required=True, help="may be repeated")
     replicating.add_argument("--from", dest="sender", required=True, help="instance to copy from")

@@ -68,6 +68,11 @@ class Directory:
     recursive: bool = True
     path_pattern: str | None = None
 
+    @property
+    def names(self) -> list[str]:
+        """The folder names on the way from ``start``."""
+        return [name for name in self.path.split("/") if name not in ("", ".")]
+
 
 def matching_files(events: DataFrame, file_filter: FileFilter, since_ns: int = 0) -> DataFrame:
     """The live files, in any folder, that pass the filter and were last written since a time."""
@@ -77,8 +82,7 @@ def matching_files(events: DataFrame, file_filter: FileFilter, since_ns: int = 0
 
 def find_directory(events: DataFrame, directory: Directory) -> str | None:
     """The id of a directory's folder; None if there is none."""
-    start = directory.start
-    names = [name for name in directory.path.split("/") if name not in ("", ".")]
+    start, names = directory.start, directory.names
     if not names:
         return start
     folders = live_folders(histories(events, F.col("name").isin(names)))

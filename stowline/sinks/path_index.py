@@ -14,9 +14,11 @@ from __future__ import annotations
 import operator
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stowline.errors import SettingsError
 from stowline.functions.outcomes import first_that_applies
@@ -27,6 +29,7 @@ from stowline.operators.skew import lookup
 from stowline.operators.tree import fold_upward
 from stowline.sinks.outputs import Batch, JobOutput, Table, bucket_of
 from stowline.sinks.state import ErasableTable, KeyedTable, buckets_of
+from stowline.sources.tables import STORE_EVENTS
 from stowline.workspace import materialize, materialize_measured
 
 _EVENT = """oid event_id time_ns live is_folder parentoid name size sha256plain""".split()
@@ -126,14 +129,23 @@ class PathIndex:
 
         By default that is the whole index. A subtree is read as one range of one bucket.
         """
-        if not names:
-            nodes = self._by_subtree.current()
-        else:
-            top = self.output.spark.range(1).select(_place_of(F.lit(list(names))).alias("place"))
-            place, bucket = top.select("place", bucket_of(F.expr(_USER_FOLDER))).first()
-            nodes = self._by_subtree.current(buckets=[bucket])
-            nodes = nodes.where(F.col("place").startswith(f"{place}/"))
-        return nodes.select(*_EVENT, _path_of("place").alias("path"), "resolves").drop("live")
+        _, below = self._around(names)
+        return below.select(*_EVENT, _path_of("place").alias("path"), "resolves").drop("live")
+
+    def as_log(self, names: Sequence[str] = ()) -> DataFrame:
+        """One event per object on the way to a folder path and below it, in the shape of the log.
+
+        Given these instead of the log, a listing or download of that directory finds the same
+        files, at the cost of the directory. What the index does not keep, like policies, is null.
+        """
+        kept = {name: F.col(name) for name in _EVENT}
+        kept |= {"action": F.lit("C"), "isfile": ~F.col("is_folder")}
+        kept["tstamp"] = F.format_string("%x", "time_ns")
+        columns = (
+            F.lit(kept.get(field.name)).cast(field.dataType).alias(field.name)
+            for field in StructType.fromDDL(STORE_EVENTS)
+        )
+        return DataFrame.union(*self._around(names)).select(*columns)
 
     def changes(self) -> DataFrame:
         """By ``run``, each entry that was ``added``, ``dropped`` or ``moved``, or changed ``flag``.
@@ -151,6 +163,16 @@ class PathIndex:
         """The live nodes in each ``parentoid``, or only those of each ``name`` there."""
         return self._by_parent.current(wanted, buckets).select(*_COLUMNS)
 
+    def _around(self, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The nodes at the steps of a path, and those below it."""
+        top = _place_of(F.lit(list(names)).cast("array<string>")).alias("place")
+        located = self.output.spark.range(0, 1, 1, 1).select(top)
+        place, bucket = located.select("place", bucket_of(F.expr(_USER_FOLDER))).first()
+        nodes = self._by_subtree.current(buckets=[bucket] if names else None)
+        steps = list(accumulate(place.split("/"), "{}/{}".format))
+        on_the_way, below = F.col("place").isin(steps), F.col("place").startswith(f"{place}/")
+        return nodes.where(on_the_way), nodes.where(below)
+
     def _marks(self) -> dict[str, int]:
         stored = self.output.read_last(PROGRESS).first()
         if stored is not None and stored.namespace != self.namespace:

@@ -80,6 +80,8 @@ def test_the_scheduled_and_the_budgeted_upload_share_an_index(run, tmp_path):
     assert run("index --target local")[0] == 0
     picked_up = run(f"pick-up --target local --directory {share} --user cn=ann {indexes}")
     assert "|1|created|4|" in picked_up[1]
+    selection = f"--target local --path ann/in/a --include {tmp_path}/pick-up {indexes}"
+    assert "|saved|2|" in run(f"download {selection}")[1]
     assert "|local|1|1|" in run(f"migrate --target local --piece-size 1K --budget 2K {indexes}")[1]
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stowline.errors import SettingsError
+from stowline.operators.listing import Directory, list_directory
 from stowline.plans.upload import UploadSettings, upload_files
 from stowline.sinks import path_index
 from stowline.sinks.outputs import JobOutput
@@ -76,6 +77,11 @@ def test_every_run_leaves_what_a_rebuild_gives(spark, output, monkeypatch, seed,
                 nothing = None, None
                 expected.append((run, oid, *before.get(oid, nothing), *after.get(oid, nothing)))
         before = after
+    for path in ("/", "a", "b"):
+        directory, facts = Directory(ROOT, path), ("oid", "relative_path", "time_ns")
+        logs = index.as_log(directory.names), log(spark, seen)
+        indexed, traced = (tuples(list_directory(one, directory), *facts) for one in logs)
+        assert indexed == traced
     columns = "run", "oid", "old_path", "old_resolves", "new_path", "new_resolves"
     assert tuples(index.changes(), *columns) == sorted(expected, key=repr)
 
