@@ -182,6 +182,7 @@ class Uploader:
         requests = batch.stage(REQUESTS, self._requests(uploaded, receipts))
         batch.write(REPORTS, self._report(requests, failed))
         batch.write(CATALOG, folder_events.result().unionByName(self._object_events(requests)))
+        self.view.note_folders(batch, folder_events.result())
         return requests, failed
 
     def _offered(self, shipment: Shipment) -> DataFrame:

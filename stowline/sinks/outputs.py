@@ -229,8 +229,9 @@ class StreamOutput(JobOutput):
     number needs to be looked for, however many batches there are.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, first_number: int = 0) -> None:
         super().__init__(spark, path)
+        self._first_number = first_number
         self._lock = Lock()
         self._numbers = super().batches()
         self._holding: dict[str, list[int]] = {}
@@ -250,4 +251,4 @@ class StreamOutput(JobOutput):
 
     @property
     def _next_number(self) -> int:
-        return self._numbers[-1] + 1 if self._numbers else 0
+        return self._numbers[-1] + 1 if self._numbers else self._first_number

@@ -17,7 +17,7 @@ from stowline.operators.folders import (
     with_folder_settings,
 )
 from stowline.operators.write_requests import with_banner
-from stowline.sinks.outputs import JobOutput, Table
+from stowline.sinks.outputs import Batch, JobOutput, Table
 from stowline.sinks.path_index import PathIndex, StoredPaths
 from stowline.sinks.state import WrittenKeys
 from stowline.sources.tables import STORE_EVENTS, Store
@@ -31,6 +31,7 @@ CONTENT = Table(
     target string""",
     partition_by=("target",),
 )
+NEW_FOLDERS = Table("new_folders", "oid string, target string")
 
 
 def as_events(
@@ -112,7 +113,8 @@ class StoreView:
         self.targets = targets
         self.output = output
         self.events = _with_written_events(events, output)
-        self.written_objects = WrittenKeys(output, [CATALOG], "oid string, target string")
+        self._earlier_batches = len(output.batches())
+        self._created = WrittenKeys(output, [NEW_FOLDERS], NEW_FOLDERS.schema)
 
         def traced() -> FolderIndex:
             return FolderIndex(live_folders(self.events), targets.namespaces)
@@ -126,7 +128,7 @@ class StoreView:
         is_stored = indexes is not None and bool(targets.rows)
         self._index = in_background(output.spark, caught_up if is_stored else traced)
         # Changes with every write, which keeps new ids apart from all ids given out before.
-        runs = f"{output.path} {len(output.batches())}"
+        runs = f"{output.path} {self._earlier_batches}"
         self.generation = runs if is_stored else self.events.count()
 
     @property
@@ -142,5 +144,12 @@ class StoreView:
 
     def folder_events(self, planned: DataFrame) -> DataFrame:
         """One create event for each planned folder that is missing even now."""
-        missing = self.written_objects.exclude(planned.where("created"))
+        missing = planned.where("created")
+        if len(self.output.batches()) > self._earlier_batches:
+            missing = self._created.exclude(missing)
         return as_events(with_banner(missing), is_file=False)
+
+    def note_folders(self, batch: Batch, folder_events: DataFrame) -> None:
+        """Remember created folders, for a job that writes further batches under the same view."""
+        self._created.snapshot_if_due(batch)
+        batch.write(NEW_FOLDERS, folder_events.select("oid", "target"))

@@ -25,7 +25,7 @@ from stowline.operators.folders import with_destinations
 from stowline.operators.ranges import piece_count
 from stowline.operators.skew import Running, slice_long, with_running
 from stowline.plans.upload import REQUESTS, Shipment, Uploader, UploadSettings
-from stowline.sinks.outputs import Batch, JobOutput, Table
+from stowline.sinks.outputs import Batch, JobOutput, StreamOutput, Table
 from stowline.sinks.routing import AUDIT, QUARANTINE
 from stowline.sinks.state import WrittenKeys
 from stowline.sources.tables import Store
@@ -102,7 +102,8 @@ class BudgetedUpload(StreamJob):
         if self._piece_bytes > self._budget.bytes or self._most_pieces < 1:
             raise SettingsError("the budget must hold at least one piece")
         super().__init__(store.spark, f"{settings.output}/backlog")
-        self._uploader = Uploader(store, settings)
+        sent = StreamOutput(store.spark, settings.output, first_number=1)
+        self._uploader = Uploader(store, settings, sent)
         self._known = WrittenKeys(self.output, [QUEUE, QUARANTINE], "source_id bigint")
         file_key = "source_id bigint, target string"
         self._failed = WrittenKeys(self._uploader.output, [AUDIT], file_key)
@@ -197,7 +198,6 @@ class BudgetedUpload(StreamJob):
             source = self._source(F.col("listed_at").between(*period))
             files = self._failed.exclude(files.drop("batch"))
             self._failed.snapshot_if_due(batch)
-            uploader.view.written_objects.snapshot_if_due(batch)
             uploader.write(batch, Shipment(source, files, F.lit(None), lot=output.path))
             cursor = _Cursor(**reached)
             cursor.write(output, batch)

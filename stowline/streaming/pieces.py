@@ -34,7 +34,10 @@ _PIECE_COLUMNS = (*FILE_KEY, "entry_id", "arrived_at", "totalparts", "damaged")
 _VERDICT = f"{_SET}, deadline timestamp, status string, present bigint"
 
 HELD_CONTENT = Table("held_content", "entry_id bigint, content binary")
-WAITING_PIECES = Table("waiting_pieces", f"{_PIECE}, length int, held_in int", bucket_by=SET_KEY)
+# Spark writes timestamps in a form that has no statistics, so timers go by ``arrived_us``.
+WAITING_PIECES = Table(
+    "waiting_pieces", f"{_PIECE}, length int, held_in int, arrived_us bigint", bucket_by=SET_KEY
+)
 CLOSED_SETS = Table("closed_sets", _SET, bucket_by=SET_KEY)
 CLOCK = Table("clock", "now_us bigint")
 JOINED = Table(
@@ -68,7 +71,9 @@ class PieceJoiner(StreamJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         now, overdue = self._advance_clock(rows, batch)
-        arrived = piece_deliveries(rows).withColumn("held_in", F.lit(batch.number))
+        arrived = piece_deliveries(rows).withColumns(
+            {"held_in": F.lit(batch.number), "arrived_us": F.unix_micros("arrived_at")}
+        )
         pieces = self._open_pieces(arrived.select(*overdue.columns).union(overdue))
         sets = with_join_status(judge_sets(pieces))
         sets = materialize(sets.withColumn("deadline", self._deadline(F.col("started_at"))), "sets")
@@ -107,9 +112,10 @@ class PieceJoiner(StreamJob):
         times = before.union(rows.select(F.unix_micros("arrived_at")))
         after = batch.stage(CLOCK, times.agg(F.max("now_us").alias("now_us")))
         (last_us,), (now_us,) = before.first() or [None], after.first()
-        last, now = (F.timestamp_micros(F.lit(time).cast("bigint")) for time in (last_us, now_us))
-        has_run_out = F.col("arrived_at").between(last - self._patience, now - self._patience)
-        return now, self._waiting.rows().where(has_run_out).drop("batch")
+        last, now = (F.lit(time).cast("bigint") for time in (last_us, now_us))
+        patience_us = self._patience // timedelta(microseconds=1)
+        has_run_out = F.col("arrived_us").between(last - patience_us, now - patience_us)
+        return F.timestamp_micros(now), self._waiting.rows().where(has_run_out).drop("batch")
 
     def _open_pieces(self, touching: DataFrame) -> DataFrame:
         """All first deliveries that came in time, of the open sets that some pieces belong to."""

@@ -34,7 +34,6 @@ class ContinuousUpload(StreamJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         self._handled.snapshot_if_due(batch)
-        self._uploader.view.written_objects.snapshot_if_due(batch)
         source = from_fetched_files(rows)
         addressed = self._uploader.address(self._handled.exclude(source.files))
         self._uploader.write(batch, Shipment(source, addressed, self._uploader.settings.refusal()))
