@@ -176,6 +176,16 @@ def _elements(
         opener, nested_end = mark, None
 
 
+def _without_later_errors(elements: Iterator[dict]) -> Iterator[dict]:
+    """A file that is no JSON at all would otherwise give a row for each of its commas."""
+    errors = 0
+    for element in elements:
+        is_error = element.get("problem", TOO_LONG) != TOO_LONG
+        errors += is_error
+        if not is_error or errors == 1:
+            yield element
+
+
 def _read_segment(tree: FileTree, segment: dict) -> Iterator[dict]:
     place, index = {"location": segment["location"], "segment": segment["start"]}, 0
     try:
@@ -183,7 +193,7 @@ def _read_segment(tree: FileTree, segment: dict) -> Iterator[dict]:
             if file.size() != segment["size"]:
                 raise OSError("the file has changed since it was listed")
             bounds_and_state = map(segment.get, ("start", "end", "in_string", "depth"))
-            for element in _elements(file, *bounds_and_state):
+            for element in _without_later_errors(_elements(file, *bounds_and_state)):
                 index += 1
                 yield place | {"index": index} | element
     except OSError as error:

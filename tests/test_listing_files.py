@@ -42,7 +42,7 @@ def random_listing(pick, prefix):
 def test_an_import_equals_a_sequential_decoder(spark, tmp_path, output, monkeypatch, segment_bytes):
     monkeypatch.setattr(listing_files, "_READ_BYTES", 16)
     pick = random.Random(segment_bytes)
-    files = {f"{number}.json": random_listing(pick, number) for number in range(1000)}
+    files = {f"{number}.json": random_listing(pick, number) for number in range(1300)}
     catalog = import_listings(spark, write_tree(tmp_path / "in", files), output, segment_bytes)
     assert tuples(catalog) == plain_catalog(files)
     assert 200 < catalog.where("salvaged").count() < catalog.count() - 200
