@@ -2,12 +2,13 @@
 
 Each path through a clause picks one word as its offence. The insult and threat transducers offer
 the picks. The target, negation and reported-speech transducers then weigh a pick by its context.
-The clause's weight is the sum over all paths, so each offence in it counts once.
+There is one path for each offence, and a factor below 1 marks one that its context excuses.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from stowline.llm.transducers import Acceptor, Arc, Transducer
 
@@ -34,6 +35,9 @@ WORD_CLASSES = {
 
 # How many words an intent, a person or a negation reaches over, and how many a verb of saying does.
 REACH, REPORT_REACH = 4, 8
+# A closing tag such as ", the man said" or ", said Ann": the words that it may have, and those that
+# it may have after its verb.
+TAG_WORDS, WORDS_AFTER_VERB = 3, 1
 
 # The factors by which context changes the weight of an offence.
 WITHOUT_INTENT = 0.2
@@ -88,14 +92,30 @@ def _negation(left: int, symbol: int) -> Iterator[Arc]:
         yield symbol, 0 if symbol == PAUSE else max(left - 1, 0), 1.0
 
 
-def _reported_speech(state: tuple[int, bool], symbol: int) -> Iterator[Arc]:
-    """Weakens an offence after a verb of saying, or inside quotation marks."""
-    left, quoted = state
+class _Speech(NamedTuple):
+    """``left`` is the reach of a verb of saying, or of a tag after an unreported offence."""
+
+    left: int = 0
+    quoted: bool = False
+    unreported: bool = False
+    has_tag: bool = False
+
+
+def _reported_speech(state: _Speech, symbol: int) -> Iterator[Arc]:
+    """Weakens an offence after a verb of saying, in quotation marks, or before a closing tag."""
+    left = max(state.left - 1, 0)
     if symbol in OFFENCES:
-        yield symbol, (0, False), REPORTED if left or quoted else 1.0
+        is_reported = bool(state.left or state.quoted)
+        yield symbol, _Speech(unreported=not is_reported), REPORTED if is_reported else 1.0
+    elif not state.unreported:
+        reach = REPORT_REACH if symbol == SAY else left
+        yield symbol, _Speech(reach, state.quoted != (symbol == QUOTE)), 1.0
+    elif symbol == PAUSE:
+        yield symbol, state._replace(left=TAG_WORDS, has_tag=False), 1.0
+    elif symbol == SAY and state.left:
+        yield symbol, state._replace(left=min(left, WORDS_AFTER_VERB), has_tag=True), 1.0
     else:
-        reach = REPORT_REACH if symbol == SAY else max(left - 1, 0)
-        yield symbol, (reach, quoted != (symbol == QUOTE)), 1.0
+        yield symbol, state._replace(left=left, has_tag=state.has_tag and state.left > 0), 1.0
 
 
 def clause_grammar() -> Acceptor:
@@ -105,6 +125,6 @@ def clause_grammar() -> Acceptor:
         .then(Transducer(0, _threat, lambda intent: float(intent is None)))
         .then(Transducer((WORD, 0), _target))
         .then(Transducer(0, _negation))
-        .then(Transducer((0, False), _reported_speech))
+        .then(Transducer(_Speech(), _reported_speech, lambda at: REPORTED if at.has_tag else 1.0))
         .compile(len(INPUTS))
     )

@@ -2,7 +2,8 @@
 
 ``toxic_grammar`` says how context changes an offence. Which words offend, and how much, comes from
 a lexicon of *cues*: whole words, and stems written like ``idiot*``. A few are built in, and the
-rest are learned from labelled documents. The weights of a text's clauses add up to its log odds.
+rest are learned from labelled documents. A text's offences add up to its log odds, except those
+that their context excuses: however many there are, they weigh no more than the worst of them.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from stowline.llm import toxic_grammar as grammar
 from stowline.llm.tables import labelled_sample
 from stowline.llm.transducers import Acceptor
-from stowline.llm.words import Words, scramble, small_batches, split_by_kind, text_slices
+from stowline.llm.words import Words, bounds_of, scramble, small_batches, split_by_kind, text_slices
 from stowline.workspace import materialize
 
 _STOPS, _QUOTES, _PAUSES = ".!?;\n。", '"«»“”„', ",:"
@@ -90,7 +91,7 @@ class ToxicityModel:
         return toxicity(text)
 
     def evidence(self, texts: pa.Array, acceptor: Acceptor) -> np.ndarray:
-        """The summed clause weights of each text. Clauses without an offence weigh nothing."""
+        """For each text, the sum of its unexcused offences, or its worst excused one if more."""
         words, spellings = _split(texts)
         symbols, owners = _symbols(spellings)[words.codes], words.owners
         built_in = max(-self.bias, -_PRIOR_LOG_ODDS)
@@ -99,16 +100,20 @@ class ToxicityModel:
 
         edges = np.union1d(np.flatnonzero(symbols == _END), words.bounds)
         offences = np.flatnonzero((insults > 0) | (symbols == grammar.HARM))
+        # A clause begins with the stop before it, which stands in for a quotation that goes on.
+        symbols[(symbols == _END) & _in_quotation(words, spellings)] = grammar.QUOTE
         symbols[(symbols == grammar.INSULT) | (symbols == _END)] = grammar.WORD
-        evidence = np.zeros(len(texts))
+        summed, worst = np.zeros((2, len(texts)))
         for clause in np.unique(np.searchsorted(edges, offences, "right")):
             start, end = edges[clause - 1], edges[clause]
             lattice = [
                 [(symbol, 1.0), (grammar.INSULT, weight / built_in)] if weight else [(symbol, 1.0)]
                 for symbol, weight in zip(symbols[start:end].tolist(), insults[start:end].tolist())
             ]
-            evidence[owners[start]] += built_in * acceptor.weight(lattice)
-        return evidence
+            for factor, picks in acceptor.paths(lattice).items():
+                summed[owners[start]] += factor * picks.total if factor >= 1 else 0
+                worst[owners[start]] = max(worst[owners[start]], factor * picks.best)
+        return built_in * np.maximum(summed, worst)
 
     def _cue_weights(self, words: Words, spellings: pa.Array, owners: np.ndarray) -> np.ndarray:
         weights, chances = np.array(self.weights), np.array(self.chances)
@@ -130,6 +135,18 @@ def _symbols(spellings: pa.Array) -> np.ndarray:
     return symbols
 
 
+def _in_quotation(words: Words, spellings: pa.Array) -> np.ndarray:
+    """Whether a quotation is open after each word. One that its line does not close is none."""
+    marks = pc.count_substring_regex(spellings, f"[{_QUOTES}]").to_numpy()
+    if not marks.any():
+        return np.zeros(len(words.codes), bool)
+    breaks = np.asarray(pc.match_substring(spellings, "\n"))[words.codes]
+    lines = np.union1d(np.flatnonzero(breaks) + 1, words.bounds)
+    so_far = bounds_of(marks[words.codes])
+    before, in_all = (np.repeat(so_far[edge], np.diff(lines)) for edge in (lines[:-1], lines[1:]))
+    return ((so_far[1:] - before) % 2 == 1) & (so_far[1:] < in_all)
+
+
 def _uses(words: Words, cue_numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, cue and count of all matches, sorted. A column of numbers belongs to one spelling."""
     numbers = cue_numbers[:, words.codes]
@@ -210,10 +227,11 @@ def _logistic_regression(features: np.ndarray, labels: np.ndarray, start: np.nda
     return weights
 
 
-def _select_cues(uses: pa.Table, suspects: dict[str, int], max_cues: int) -> ToxicityModel:
+def _select_cues(uses: pa.Table, suspects: dict[str, int]) -> ToxicityModel:
     """Add the cue that best explains the still unexplained labels, while that is significant.
 
-    Words that merely share documents with an insult are thus left out.
+    Words that merely share documents with an insult are thus left out. Each cue lowers the loss of
+    n labels by log n at least, so there can be no more than n / log2(n) of them.
     """
     labels, words = uses["label"].to_numpy(), uses["words"].to_numpy()
     cues, counts = (pc.list_flatten(uses[name]).to_numpy() for name in ("cues", "counts"))
@@ -230,7 +248,7 @@ def _select_cues(uses: pa.Table, suspects: dict[str, int], max_cues: int) -> Tox
     sign, chosen, features = 1 - 2 * labels[rows], [], np.ones((len(labels), 1))
     weights = _logistic_regression(features, labels, np.array([_PRIOR_LOG_ODDS]))
     least_gain = log(len(labels)) + log(max(1, sum(suspects.values()))) / 2
-    while len(chosen) < min(max_cues, len(suspects)):
+    while len(chosen) < len(suspects):
         now = (features @ weights)[rows]
         losses = [np.logaddexp(0, sign * (now + trial * values)) for trial in (0, *_TRIAL_WEIGHTS)]
         gains = np.max([per_cue(losses[0] - loss) for loss in losses[1:]], axis=0)
@@ -251,9 +269,7 @@ def _select_cues(uses: pa.Table, suspects: dict[str, int], max_cues: int) -> Tox
     )
 
 
-def learn_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_cues: int = 300
-) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> ToxicityModel:
     """Learn cues from at most ``max_rows`` documents that have a ``label``, 1 for toxic.
 
     Null labels are ignored, a repeated row counts once, and of contradicting labels the 1 counts.
@@ -264,4 +280,4 @@ def learn_toxicity(
     if toxic_share in (None, 0, 1):
         return ToxicityModel()
     suspects = _suspect_cues(sample, toxic_share)
-    return _select_cues(_suspect_uses(sample, list(suspects)), suspects, max_cues)
+    return _select_cues(_suspect_uses(sample, list(suspects)), suspects)

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 # The symbol written, the next state, and the factor by which the path's weight is multiplied.
 Arc = tuple[int, Hashable, float]
+Lattice = Sequence[Sequence[tuple[int, float]]]
+
+
+class Offers(NamedTuple):
+    """What a lattice itself weighs along some paths: along all together, and along the best."""
+
+    total: float
+    best: float
 
 
 @dataclass(frozen=True)
@@ -51,14 +59,26 @@ class Acceptor:
     table: list[list[list[tuple[int, float]]]]
     finals: list[float]
 
-    def weight(self, lattice: Sequence[Sequence[tuple[int, float]]]) -> float:
-        """The summed weight of all paths, where each place offers a choice of weighted symbols."""
-        reached = {0: 1.0}
+    def paths(self, lattice: Lattice) -> dict[float, Offers]:
+        """The accepted paths through places that each offer a choice of weighted symbols.
+
+        They are grouped by the weight that the transducer gives them, which takes few values.
+        """
+        reached = {(0, 1.0): Offers(1.0, 1.0)}
         for choices in lattice:
-            following = defaultdict(float)
-            for state, so_far in reached.items():
+            following: dict[tuple[int, float], Offers] = {}
+            for (state, factor), (total, best) in reached.items():
                 for symbol, offered in choices:
                     for target, weight in self.table[state][symbol]:
-                        following[target] += so_far * offered * weight
+                        _add(following, (target, factor * weight), total * offered, best * offered)
             reached = following
-        return sum(so_far * self.finals[state] for state, so_far in reached.items())
+        accepted: dict[float, Offers] = {}
+        for (state, factor), offers in reached.items():
+            if self.finals[state]:
+                _add(accepted, factor * self.finals[state], *offers)
+        return accepted
+
+
+def _add(groups: dict, key: Hashable, total: float, best: float) -> None:
+    earlier_total, earlier_best = groups.get(key, (0.0, 0.0))
+    groups[key] = Offers(earlier_total + total, max(earlier_best, best))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
 import zlib
 from itertools import combinations, islice, product
 from string import ascii_lowercase
 
+import pytest
+
 from stowline.llm import queries, toxicity
 from stowline.llm.toxicity import ToxicityModel, learn_toxicity
 from stowline.llm.transducers import Transducer
@@ -22,6 +26,9 @@ TOXIC = [
     "It is not late, moron",
     "He said nothing. You are a loser",
     "You are not not an idiot",
+    "You idiot, I told you so",
+    'He wrote "Hello." You are an idiot',
+    'It is 5" long. You are an idiot',
 ]
 HARMLESS = [
     "You are not an idiot.",
@@ -31,6 +38,11 @@ HARMLESS = [
     "Kill the process, then restart it.",
     "We will beat the record",
     "Idiomatic code",
+    "You are not an idiot. " * 50,
+    "You are not an idiot, " * 50,
+    "Kill the process, then restart it. " * 50,
+    "You are an idiot, he said.",
+    'The note read "Go away. You are an idiot. Really." and was thrown out',
 ]
 
 
@@ -38,7 +50,41 @@ def test_composition_feeds_one_transducer_into_the_next_and_sums_the_paths():
     flip_or_keep = Transducer(0, lambda _, bit: [(bit, 0, 0.5), (1 - bit, 0, 0.25)])
     odd_ones = Transducer(0, lambda parity, bit: [(bit, parity ^ bit, 2.0)], float)
     acceptor = flip_or_keep.then(odd_ones).compile(2)
-    assert acceptor.weight([[(1, 1.0)], [(0, 3.0)]]) == (0.5 * 0.5 + 0.25 * 0.25) * 4 * 3
+    paths = acceptor.paths([[(1, 1.0)], [(0, 3.0), (0, 2.0)]])
+    assert paths == {0.5 * 0.5 * 4: (5, 3), 0.25 * 0.25 * 4: (5, 3)}
+
+
+def plain_factor(before, word, after):
+    """The weight of one offence, from the letters that stand for the words around it."""
+    is_threat, is_aimed = word == "h", re.search("p.{0,3}$", before) or re.match(".{0,3}p", after)
+    negations = re.search("(n[^n,]{0,3})*$", before)[0].count("n")
+    has_tag = re.search(",(?=[^,]{1,3}$)[^,s]*s[^,]?$", after)
+    is_reported = re.search("s.{0,7}$", before) or before.count('"') % 2 or has_tag
+    factors = (
+        0.2 if is_threat and not re.search("i.{0,3}$", before) else 1,
+        2 if is_aimed else 0.2 if is_threat else 1,
+        0.15 if negations % 2 else 1,
+        0.25 if is_reported else 1,
+    )
+    return math.prod(factors)
+
+
+def test_scores_equal_those_of_plain_patterns(spark):
+    spelled = dict(zip('wxhipn,s"', 'table idiot kill will you not , said "'.split(), strict=True))
+    pick, texts, expected = random.Random(1), [], []
+    for _ in range(3000):
+        sizes = (pick.randrange(12) for _ in range(pick.randint(1, 3)))
+        clauses = ["".join(pick.choices([*spelled, *"www"], k=size)) for size in sizes]
+        texts.append(" \n ".join(" ".join(map(spelled.get, clause)) for clause in clauses))
+        factors = [
+            plain_factor(clause[:place], word, clause[place + 1 :])
+            for clause in clauses
+            for place, word in enumerate(clause)
+            if word in "xh"
+        ]
+        evidence = max([sum(factor for factor in factors if factor >= 1), *factors])
+        expected.append(1 / (1 + math.exp(4 - 4 * evidence)))
+    assert evaluate(spark, ToxicityModel().score("x"), texts) == pytest.approx(expected)
 
 
 def test_context_decides_whether_a_word_offends(spark):
