@@ -1,16 +1,22 @@
 """Document quality by the votes of the nearest labelled documents in a latent semantic space.
 
-A text's terms are its words, their shapes (case, digits, marks at either end, length), and pairs
-of neighbouring shapes, which tell prose from menus, shouting and stutter in any language. Terms are
-hashed and weighted by TF-IDF, and a truncated singular value decomposition of the labelled sample
-gives the space. The sample's vectors are broadcast, and every document is compared with every one
-of them, exactly, a block at a time.
+A text's terms are the common words of the labelled sample, the shapes of its words (case, digits,
+marks at either end, length), and pairs of neighbouring shapes, which tell prose from menus,
+shouting and stutter in any language. Terms are weighted by TF-IDF, and a truncated singular value
+decomposition of the sample gives the space. The sample's vectors are broadcast, and every document
+is compared with every one of them, exactly, a block at a time.
+
+A projection forgets what the sample never showed, so gibberish would land among prose. One more
+axis therefore holds the share of a text's letter pairs that are *strange* to the good documents.
+Pure gibberish, labelled bad, lies on that axis, and is the neighbour of a mostly strange text.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,30 +24,49 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stowline.llm.tables import labelled_sample
 from stowline.llm.words import (
     bounds_of,
     code_points,
-    hash_strings,
     map_characters,
+    ranges,
     scramble,
+    small_batches,
     split_at_spaces,
     text_slices,
 )
+from stowline.workspace import materialize
 
 _LOWER, _UPPER, _DIGIT, _STOP, _COMMA, _SYMBOL = range(6)
 _LENGTH_STEPS = (2, 5, 16)
 # First character, last character, mostly capitals or not, and length.
 _SHAPE_AXES = (6, 6, 2, len(_LENGTH_STEPS) + 1)
 _SHAPES = int(np.prod(_SHAPE_AXES))
-_PAIR_TERMS, _WORD_TERMS = 480, 255
+# The last of the word terms stands for all words that are not common.
+_PAIR_TERMS, _WORD_TERMS = 480, 767
 # The last term counts words that repeat both of the words before them.
 TERMS = _SHAPES + _PAIR_TERMS + _WORD_TERMS + 1
 
 # Documents whose cosines with all labelled documents are held at a time.
 _BLOCK_ROWS = 128
 
+_LETTER_PAIRS = 2**18
+# From here on scripts have thousands of letters, which are told apart only by their block of 256.
+_FIRST_IDEOGRAPH = 0x2E80
+# A letter pair is familiar if more than this share of the good documents has it.
+_FAMILIAR_FROM = 0.002
+
+_COUNTED = pa.schema({"word": pa.string(), "pair": pa.int64(), "n": pa.int64()})
+
+
+class Lexicon(NamedTuple):
+    """The common ``words`` of the sample, and for each letter pair whether it is ``familiar``."""
+
+    words: list[str]
+    familiar: np.ndarray
+
 
 def _character_class(character: str) -> int:
     if character.isalpha():
@@ -64,14 +89,41 @@ def _shapes(vocabulary: pa.Array) -> np.ndarray:
     return np.ravel_multi_index(axes, _SHAPE_AXES)
 
 
-def term_vectors(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Blocks of rows, one row for each text: the square root of each term's share of its words."""
+def _bare(vocabulary: pa.Array) -> pa.Array:
+    """Words in lower case and without ASCII marks at their ends."""
+    return pc.ascii_trim(pc.utf8_lower(vocabulary), string.punctuation).cast(pa.string())
+
+
+def _letter_pairs(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all pairs of neighbouring letters, and the bounds of each spelling's pairs."""
+    points, bounds = code_points(spellings)
+    is_letter = map_characters(points, str.isalpha, np.bool_)
+    begins_pair = is_letter & np.roll(is_letter, -1)
+    begins_pair[bounds[bounds > 0] - 1] = False
+    letters = np.where(points < _FIRST_IDEOGRAPH, points, points | 0xFF).astype(np.uint64)
+    pairs = (letters << np.uint64(32) | np.roll(letters, -1))[begins_pair]
+    return (scramble(pairs) % _LETTER_PAIRS).astype(np.intp), bounds_of(begins_pair)[bounds]
+
+
+def term_vectors(texts: pa.Array, lexicon: Lexicon) -> Iterator[np.ndarray]:
+    """Blocks of rows, one row for each text: the square root of each term's share of its words.
+
+    One more column, the last, has the share of the text's letter pairs that are strange.
+    """
+    common = pa.array(lexicon.words, pa.string())
     pair_terms = (scramble(np.arange(_SHAPES**2, dtype=np.uint64)) % _PAIR_TERMS).astype(np.intp)
     for rows in text_slices(texts):
         words = split_at_spaces(texts[rows])
         codes, owners = words.codes, words.owners
         shapes = _shapes(words.vocabulary)[codes]
-        spelled = (hash_strings(pc.utf8_lower(words.vocabulary)) % _WORD_TERMS).astype(np.intp)
+        spellings = _bare(words.vocabulary)
+        spelled = pc.index_in(spellings, common).fill_null(_WORD_TERMS - 1).to_numpy()
+        pairs, bounds = _letter_pairs(spellings)
+        strange, in_all = (
+            np.bincount(owners, np.diff(so_far)[codes], len(words.counts))
+            for so_far in (bounds_of(~lexicon.familiar[pairs])[bounds], bounds)
+        )
+        strangeness = strange / np.maximum(in_all, 1)
         follows = np.diff(owners, prepend=-1) == 0
         repeats = follows & (codes == np.roll(codes, 1))
         kinds = (
@@ -91,13 +143,20 @@ def term_vectors(texts: pa.Array) -> Iterator[np.ndarray]:
                 ).reshape(len(sizes), width)
                 for terms, counted, width in kinds
             ]
-            yield np.sqrt(np.hstack(counts) / np.maximum(sizes, 1))
+            shares = np.sqrt(np.hstack(counts) / np.maximum(sizes, 1))
+            yield np.column_stack((shares, strangeness[first : first + len(sizes)]))
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-30)
 
 
+def latent_vectors(terms: np.ndarray, projection: np.ndarray) -> np.ndarray:
+    """Unit vectors, which turn from the latent axes to the last one as a text grows strange."""
+    strangeness = terms[:, TERMS:]
+    return _unit(np.hstack((_unit(terms[:, :TERMS] @ projection) * (1 - strangeness), strangeness)))
+
+
 def vote(cosines: np.ndarray, labels: np.ndarray, neighbours: int, prior: float) -> np.ndarray:
     """For each row, the mean label of its nearest columns, weighted by their cosine.
 
@@ -116,31 +175,63 @@ def vote(cosines: np.ndarray, labels: np.ndarray, neighbours: int, prior: float)
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A broadcast of three arrays: terms to latent axes, the labelled vectors, and their labels."""
+    """A broadcast of the terms' latent axes, the labelled vectors, their labels and the lexicon."""
 
     space: Broadcast
 
     def score(self, text: Column | str, neighbours: int = 5) -> Column:
         """From 0 to 1, the similarity-weighted share of good documents among the nearest.
 
-        A text without words scores 0. Without labelled documents any other text scores 0.5.
+        A text without words scores 0, and so does one in a script that no good document has.
+        Without labelled documents any text with words scores 0.5.
         """
         space = self.space
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
-            projection, known, labels = space.value
+            projection, known, labels, lexicon = space.value
             prior = (labels.sum() + 1) / (len(labels) + 2)
+            gibberish = np.eye(known.shape[1])[[-1] * neighbours]
+            known, labels = np.vstack((known, gibberish)), np.append(labels, [0] * neighbours)
             scores = [
-                vote(_unit(terms @ projection) @ known.T, labels, neighbours, prior)
+                vote(latent_vectors(terms, projection) @ known.T, labels, neighbours, prior)
                 * terms.any(axis=1)
-                for terms in term_vectors(texts)
+                for terms in term_vectors(texts, lexicon)
             ]
             return pa.array(np.concatenate([np.empty(0), *scores]))
 
         return quality(text)
 
 
+def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many documents each ``word`` is, and in how many good ones each letter ``pair``."""
+    for batch in small_batches(batches):
+        words = split_at_spaces(batch["text"])
+        spellings = _bare(words.vocabulary).dictionary_encode()
+        uses = np.unique(words.owners << 32 | spellings.indices.to_numpy()[words.codes])
+        owners, used = np.divmod(uses, 2**32)
+        counts = np.bincount(used)
+        yield pa.record_batch([spellings.dictionary, pa.nulls(len(counts)), counts], _COUNTED)
+
+        pairs, bounds = _letter_pairs(spellings.dictionary)
+        lengths = np.diff(bounds)[used] * (batch["label"].to_numpy() == 1)[owners]
+        uses = np.unique(np.repeat(owners, lengths) << 32 | pairs[ranges(bounds[used], lengths)])
+        found, counts = np.unique(uses % 2**32, return_counts=True)
+        yield pa.record_batch([pa.nulls(len(counts)), found, counts], _COUNTED)
+
+
+def _learn_lexicon(sample: DataFrame) -> Lexicon:
+    """Without good documents, no letter pair is strange."""
+    counted = sample.mapInArrow(_count_documents, from_arrow_schema(_COUNTED))
+    counted = materialize(counted.groupBy("word", "pair").agg(F.sum("n").alias("n")), "lexicon")
+    words = counted.where(F.isnotnull("word")).orderBy(F.desc("n"), "word").limit(_WORD_TERMS - 1)
+    good = sample.where(F.col("label") == 1).count()
+    pairs = counted.where(F.isnotnull("pair") & (F.col("n") > _FAMILIAR_FROM * good))
+    familiar = np.full(_LETTER_PAIRS, not good)
+    familiar[[row.pair for row in pairs.collect()]] = True
+    return Lexicon([row.word for row in words.collect()], familiar)
+
+
 def learn_quality(
     docs: DataFrame, labels: DataFrame, max_rows: int = 8000, dimensions: int = 32
 ) -> QualityModel:
@@ -149,21 +240,23 @@ def learn_quality(
     That bound, with ``dimensions``, also bounds the broadcast: 2 MB by default. Null labels are
     ignored, a repeated row counts once, and of contradicting labels the 1 counts.
     """
+    sample = materialize(labelled_sample(docs, labels, max_rows), "quality-sample")
+    lexicon = _learn_lexicon(sample)
 
     @F.arrow_udf("binary")
     def packed_terms(texts: pa.Array) -> pa.Array:
-        rows = (row.astype("<f4").tobytes() for block in term_vectors(texts) for row in block)
-        return pa.array(rows, pa.binary())
+        rows = (row for block in term_vectors(texts, lexicon) for row in block)
+        return pa.array((row.astype("<f4").tobytes() for row in rows), pa.binary())
 
-    sample = labelled_sample(docs, labels, max_rows)
     table = sample.select("doc_id", "label", packed_terms("text").alias("terms")).toArrow()
     table = table.sort_by("doc_id")
-    terms = np.frombuffer(b"".join(table["terms"].to_pylist()), "<f4").reshape(-1, TERMS)
+    rows = np.frombuffer(b"".join(table["terms"].to_pylist()), "<f4").reshape(-1, TERMS + 1)
+    terms = rows[:, :TERMS]
 
     rarity = np.log((len(terms) + 1) / (np.count_nonzero(terms, axis=0) + 1)) + 1
     weighted = _unit(terms * rarity.astype(np.float32))
     # The eigenvectors of the Gram matrix are the right singular vectors, smallest first.
     axes = np.linalg.eigh((weighted.T @ weighted).astype(np.float64))[1][:, -dimensions:]
     projection = rarity[:, None] * axes
-    space = projection, _unit(terms @ projection), table["label"].to_numpy()
+    space = projection, latent_vectors(rows, projection), table["label"].to_numpy(), lexicon
     return QualityModel(docs.sparkSession.sparkContext.broadcast(space))

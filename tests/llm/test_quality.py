@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from stowline.llm import queries
-from stowline.llm.quality import learn_quality, term_vectors, vote
+from stowline.llm.quality import Lexicon, latent_vectors, learn_quality, term_vectors, vote
 from tests.llm.corpus import documents, invented_words, labels, prose
 from tests.support import evaluate, tuples
 
@@ -27,9 +28,10 @@ def test_votes_are_weighted_by_similarity_and_ties_all_count():
 
 
 def test_the_terms_of_a_text_do_not_depend_on_its_neighbours():
-    texts = ["a a", "a a a B.", None, "B. 7"] * 50
-    together = np.vstack(list(term_vectors(pa.array(texts))))
-    alone = [next(term_vectors(pa.array([text], pa.string())))[0] for text in texts]
+    texts = ["a a", "a a a B.", None, "B. 7", "xyz, é"] * 50
+    lexicon = Lexicon(["b"], np.arange(2**18) % 2 == 0)
+    together = np.vstack(list(term_vectors(pa.array(texts), lexicon)))
+    alone = [next(term_vectors(pa.array([text], pa.string()), lexicon))[0] for text in texts]
     assert np.array_equal(together, alone)
 
 
@@ -45,6 +47,23 @@ def test_unseen_junk_and_odd_texts(spark):
     assert evaluate(spark, model.score("x"), tried) == [1, 1, 0, 0, 0, 0, 0]
 
 
+def test_scores_equal_a_plain_vote_and_gibberish_gets_none(spark):
+    pick = random.Random(1)
+    texts = [prose(pick, 40) + " " + junk(pick, n % 3)[: 5 * n] for n in range(150)]
+    known = labels(spark, [int(pick.random() > n / 150) for n in range(150)])
+    model = learn_quality(documents(spark, texts[:140]), known)
+    projection, vectors, answers, lexicon = model.space.value
+
+    def plain_vote(text):
+        (vector,) = latent_vectors(next(term_vectors(pa.array([text]), lexicon)), projection)
+        nearest = sorted((float(vector @ other), label) for other, label in zip(vectors, answers))
+        return sum(cosine * label for cosine, label in nearest[-5:]) / sum(dict(nearest[-5:]))
+
+    assert evaluate(spark, model.score("x"), texts) == pytest.approx(list(map(plain_vote, texts)))
+    scrambled = [re.sub("[a-z]", lambda _: pick.choice("qxzjkw"), text) for text in texts]
+    assert max(evaluate(spark, model.score("x"), scrambled[:30])) < 0.3
+
+
 def test_without_labels_the_score_is_undecided(spark):
     model = learn_quality(documents(spark, []), labels(spark, []))
     assert evaluate(spark, model.score("x"), ["some words", ""]) == [0.5, 0]
