@@ -52,6 +52,8 @@ from stowline.workspace import materialize
 _ROW_BYTES = 2048
 # Sending a block whole may move up to this many times the text that a tile needs of it.
 _WHOLE_BLOCK_FACTOR = 10
+# A short list stays together when its family is split, if a block could hold this many like it.
+_COMPANIES_PER_BLOCK = 8
 
 
 @dataclass(frozen=True)
@@ -225,13 +227,16 @@ def _listed_documents(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     """Documents that can have a near copy, with the values they are ``listed`` under.
 
     Two sketches that share ``n`` values share one outside the ``n - 1`` most common of either.
-    The ``family`` is the smallest id on a document's lists, which near copies mostly agree on.
+    The ``family`` is the smallest id on a document's lists, which near copies mostly agree on. A
+    document's ``company`` is its rarest list if that is short, and else just its id.
     """
     postings = distinct.select("doc_id", "bytes", "n_shingles", F.explode("sketch").alias("value"))
     lists = postings.groupBy("value").agg(F.count("*").alias("size"), F.min("doc_id").alias("head"))
     lists = materialize(lists.where(F.col("size") > 1), "inverted-lists")
     rarest_first = F.sort_array(F.collect_list(F.struct("size", "value", "head")))
     needed = F.size("shared") - similarity.least_shared(F.col("n_shingles")) + 1
+    cost, rarest = F.col("bytes") + _ROW_BYTES, F.col("rare")[0]
+    is_short = rarest["size"] * cost * _COMPANIES_PER_BLOCK <= similarity.block_bytes
     return (
         narrow_to(postings, lists, "value")
         .join(lists, "value")
@@ -241,32 +246,35 @@ def _listed_documents(distinct: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("rare", F.slice("shared", 1, needed))
         .select(
             "doc_id",
-            (F.col("bytes") + _ROW_BYTES).alias("cost"),
+            cost.alias("cost"),
             F.col("rare.value").alias("listed"),
             F.array_min("rare.head").alias("family"),
+            F.when(is_short, rarest["value"]).otherwise(F.col("doc_id")).alias("company"),
         )
     )
 
 
-def _without_loners(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Drop candidates that have too many shingles of their own to reach the threshold with anyone.
+def _loners(candidates: DataFrame, similarity: Similarity, groups: DataFrame | None) -> DataFrame:
+    """The candidates that have too many shingles of their own to reach the threshold with another.
 
     Sketches cannot prove that of pages that are half one template, which would otherwise all have
-    to be compared with each other. Counting the candidates' full sets can, in linear time.
+    to be compared with each other. Counting the candidates' full sets can, in linear time. Where
+    ``groups`` gives each its ``component``, what only that holds is as good as its own.
     """
     above, below = similarity.threshold.as_integer_ratio()
     sets = sketch(candidates, replace(similarity, sketch_size=sys.maxsize))
-    owner = F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles")
-    loners = (
-        sets.select("doc_id", "n_shingles", F.explode("sketch").alias("value"))
-        .groupBy("value")
-        .agg(F.count("*").alias("uses"), *owner)
-        .where(F.col("uses") == 1)
-        .groupBy("doc_id", "n_shingles")
-        .count()
-        .where(F.col("count") * below > F.col("n_shingles") * (below - above))
-    )
-    return candidates.join(materialize(loners.select("doc_id"), "loners"), "doc_id", "left_anti")
+    sets = sets if groups is None else sets.join(groups, "doc_id")
+    uses = sets.withColumn("value", F.explode("sketch")).drop("sketch")
+    if groups is None:
+        owner = F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles")
+        own = uses.groupBy("value").agg(F.count("*").alias("uses"), *owner).where("uses = 1")
+    else:
+        is_shared = (F.min("component") != F.max("component")).alias("is_shared")
+        shared = uses.groupBy("value").agg(is_shared).where("is_shared").select("value")
+        own = uses.join(materialize(shared, "shared-shingles"), "value", "left_anti")
+    counted = own.groupBy("doc_id", "n_shingles").count()
+    loners = counted.where(F.col("count") * below > F.col("n_shingles") * (below - above))
+    return materialize(loners.select("doc_id"), "loners")
 
 
 def _with_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
@@ -280,12 +288,12 @@ def _with_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
     parts = costs.select("family", F.ceil(F.col("cost") / block_bytes).alias("parts"))
 
     def block(split: int) -> Column:
-        part = F.pmod(F.xxhash64("doc_id", F.lit(split)), F.col("parts"))
+        part = F.pmod(F.xxhash64("company", F.lit(split)), F.col("parts"))
         pool = F.pmod(F.xxhash64("family"), F.lit(pools))
         return F.when(F.col("parts") > 1, F.xxhash64("family", F.lit(split), part)).otherwise(pool)
 
     blocks = {"block": block(0), "second_block": block(1)}
-    return lookup(documents, parts, "family").withColumns(blocks).drop("family", "parts")
+    return lookup(documents, parts, "family").withColumns(blocks).drop("family", "company", "parts")
 
 
 def _unsettled_postings(candidates: DataFrame, components: DataFrame) -> DataFrame:
@@ -315,7 +323,8 @@ def _remaining_tiles(postings: DataFrame, block_bytes: int) -> DataFrame:
     """
     family = F.xxhash64(F.min("main"), F.min("main") == F.col("component")).alias("family")
     documents = materialize(postings.groupBy("doc_id", "cost", "component").agg(family), "strays")
-    blocks = _with_blocks(documents, block_bytes).select("doc_id", "component", "block")
+    blocks = _with_blocks(documents.withColumn("company", F.col("doc_id")), block_bytes)
+    blocks = blocks.select("doc_id", "component", "block")
     placed = materialize(postings.join(blocks.drop("component"), "doc_id"), "placed-postings")
 
     is_sparse = F.sum("cost") * _WHOLE_BLOCK_FACTOR < block_bytes
@@ -351,7 +360,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     texts = narrow_to(texts_of(docs), listed, "doc_id").where(F.col("text").rlike(WORD_PATTERN))
     texts = texts.dropDuplicates(["doc_id"])
     candidates = _with_blocks(listed, similarity.block_bytes).join(texts, "doc_id")
-    candidates = _without_loners(materialize(candidates, "candidates"), similarity)
+    candidates = materialize(candidates, "candidates")
+    candidates = candidates.join(_loners(candidates, similarity, None), "doc_id", "left_anti")
 
     tile = F.explode(F.array_distinct(F.array("block", "second_block")))
     at_home = candidates.withColumn("component", F.col("doc_id")).withColumn("tile", tile)
@@ -359,6 +369,9 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
     unsettled = materialize(_unsettled_postings(candidates, components), "unsettled-lists")
     if not unsettled.isEmpty():
+        groups = unsettled.select("doc_id", "component").distinct()
+        loners = _loners(candidates.join(groups, "doc_id", "left_semi"), similarity, groups)
+        unsettled = unsettled.join(loners, "doc_id", "left_anti")
         away = _remaining_tiles(unsettled, similarity.block_bytes).join(candidates, "doc_id")
         components = connected_components(components.union(_link_tiles(away, similarity)))
 

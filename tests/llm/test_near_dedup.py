@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stowline.llm import queries
+from stowline.llm import near_dedup, queries
 from stowline.llm.near_dedup import Similarity, near_duplicates
 from tests.llm.corpus import documents, invented_words, smallest_reachable
 from tests.support import tuples
@@ -67,6 +67,21 @@ def test_pages_of_one_template_are_not_compared_with_each_other(spark):
     assert near_duplicates(pages).where("kept").count() == 30_000
 
 
+def test_templated_pages_with_twins_send_no_text_to_a_second_pass(spark, monkeypatch):
+    def counting(tiled, similarity):
+        texts_moved.append(tiled.count())
+        return link_tiles(tiled, similarity)
+
+    texts_moved, link_tiles = [], near_dedup._link_tiles
+    monkeypatch.setattr(near_dedup, "_link_tiles", counting)
+    page = F.floor(F.col("id") / 2)
+    own = F.transform(F.sequence(F.lit(1), F.lit(40)), lambda n: F.concat_ws("-", page, n))
+    text = F.concat_ws(" ", F.lit(invented_words(random.Random(0), 110)), own, "id")
+    pages = spark.range(6000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    assert near_duplicates(pages).where("component_id = doc_id - doc_id % 2").count() == 6000
+    assert texts_moved[0] <= 2 * 6000 and not any(texts_moved[1:])
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     def counted(prefix, shingle_count):
         return " ".join(f"{prefix}{n}" for n in range(shingle_count + 4))
