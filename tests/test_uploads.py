@@ -265,7 +265,7 @@ def test_jobs_that_start_from_the_same_log_share_no_file_id(spark, tmp_path):
 def test_files_get_their_own_policy_and_new_folders_that_of_the_target(spark, output):
     def with_policies(files):
         permitted = with_permissions(files, frame(spark, PRINCIPAL_MAP, []))
-        return with_converted_policies(permitted, {"RESTRICTED": ("#fff", "#a00")})
+        return with_converted_policies(permitted, {"RESTRICTED": ("RESTRICTED", "#fff", "#a00")})
 
     rights = {"file_owner": "kim", "file_permissions": "rw-------"}
     marked = rights | {"filename": "a", "acm": '{"classif": "RESTRICTED"}'}
