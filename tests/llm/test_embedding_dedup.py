@@ -78,3 +78,12 @@ def test_the_query_equals_all_pairs(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/embeddings.parquet").sort_by("vec_id")
     expected = all_pairs(np.array(table["embedding"].to_pylist()))
     assert sorted(tuples(queries.embedding_duplicates(spark, sample_dir))) == expected
+
+
+def test_the_query_finds_planted_links(spark, tmp_path):
+    random = np.random.default_rng(4)
+    originals = random.normal(size=(400, 64))
+    vectors = np.vstack([originals, originals[:100] + 0.2 * random.normal(size=(100, 64))])
+    embeddings(spark, enumerate(vectors)).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = sorted(tuples(queries.embedding_duplicates(spark, str(tmp_path))))
+    assert found == all_pairs(vectors) and sum(links for _, links, _, _ in found) == 200
