@@ -15,17 +15,12 @@ from pyspark.sql import functions as F
 from stowline.functions.attributes import attribute
 from stowline.functions.identifiers import derived_oid
 from stowline.functions.outcomes import first_that_applies
-from stowline.functions.paths import (
-    after_first,
-    all_but_last,
-    last_name,
-    segments,
-    slashed,
-)
+from stowline.functions.paths import after_first, all_but_last, segments, slashed
 from stowline.functions.text import non_empty
 from stowline.operators.skew import first_per_key, lookup
-from stowline.operators.tree import ancestry, folders_below, names_below
+from stowline.operators.tree import subtrees
 from stowline.targets import Targets
+from stowline.workspace import materialize
 
 # What the flow must be allowed to do in a folder to upload through it: create and read.
 UPLOAD_RIGHTS = ("C", "R")
@@ -112,12 +107,12 @@ class FolderIndex:
 
     def __init__(self, folders: DataFrame, starts: Sequence[str]) -> None:
         resolvable = oldest_of_name(folders).select("oid", "parentoid", "name", "policy")
-        self.folders = ancestry(resolvable)
-        self._paths = folders_below(self.folders, starts)
+        self.folders = materialize(resolvable, "folders")
+        start = F.explode(F.lit(list(starts)).cast("array<string>")).alias("start")
+        found = subtrees(self.folders, folders.sparkSession.range(0, 1, 1, 1).select(start))
+        self._paths = found.paths
         # A start that is its own ancestor can be passed again and again. At most one row each.
-        own_ancestor = F.col("oid").isin(list(starts)) & (F.col("oid") == last_name("above"))
-        loops = self.folders.where(own_ancestor).select("oid", names_below(F.array_size("above")))
-        self._loops = dict(loops.collect())
+        self._loops = dict(found.loops.collect())
 
     def resolve(self, rows: DataFrame, names: Column, result: str) -> DataFrame:
         """Add the column ``result``: the folder that the names resolve to from ``start``."""

@@ -15,28 +15,8 @@ from pyspark.sql import functions as F
 
 from stowline.functions.sizes import counted_bytes
 from stowline.operators.skew import Running, lookup, slice_long, with_running
-from stowline.operators.tree import fold_upward
-from stowline.workspace import materialize, materialize_measured
-
-
-def _with_sizes(folders: DataFrame, height: int) -> DataFrame:
-    """Add ``folders``, the size of each subtree, by doubling.
-
-    If each folder knows how many lie less than n levels below it, and its ancestor n levels up, one
-    step tells it the same for 2n levels.
-    """
-    counted = folders.withColumns({"up": F.col("parentoid"), "folders": F.lit(1).cast("bigint")})
-    for _ in range((height - 1).bit_length()):
-        handed_up = counted.groupBy(F.col("up").alias("oid")).agg(F.sum("folders").alias("deeper"))
-        jumps = counted.where(F.isnotnull("up")).selectExpr("oid as above", "up as further")
-        # A folder without such an ancestor matches nothing, and must not crowd with the others.
-        goes_up = (F.coalesce("up", "oid") == F.col("above")) & F.isnotnull("up")
-        doubled = counted.join(handed_up, "oid", "left").join(jumps, goes_up, "left")
-        size = F.col("folders") + F.coalesce("deeper", F.lit(0))
-        onward = F.col("further").alias("up"), size.alias("folders")
-        doubled = doubled.select(*folders.columns, *onward)
-        counted = materialize(doubled, "sizes")
-    return counted.drop("up")
+from stowline.operators.tree import fold_subtrees, fold_upward, tree_below
+from stowline.workspace import materialize
 
 
 def label_folders(folders: DataFrame, start: str | None) -> DataFrame:
@@ -44,14 +24,11 @@ def label_folders(folders: DataFrame, start: str | None) -> DataFrame:
 
     Numbers count from 1. The start itself stands for 0, and is never entered again.
     """
-    others = folders.where(F.col("oid") != start).select("oid", "parentoid", "name")
-    others = materialize(others, "folders")
-    depths = fold_upward(others.selectExpr("oid", "parentoid as up")).where(F.col("up") == start)
-    below = others.join(depths.drop("up"), "oid")
-    below, deepest = materialize_measured(below, "below", depth=F.max("depth"))
-    sized, order = _with_sizes(below, deepest["depth"] or 1), ["name", "oid"]
+    below, height = tree_below(folders, start)
+    ones = below.withColumn("folders", F.lit(1).cast("bigint"))
+    sized = materialize(below.join(fold_subtrees(ones, height, folders=F.sum), "oid"), "sizes")
 
-    size = F.col("folders")
+    size, order = F.col("folders"), ["name", "oid"]
     siblings = slice_long(sized, "parentoid", order)
     ranked = with_running(siblings, "parentoid", order, through=Running(size))
     links = ranked.selectExpr("oid", "parentoid as up", "through - folders + 1 as first")

@@ -12,7 +12,7 @@ from stowline.functions.text import non_empty, same_digest
 from stowline.operators.events import is_folder
 from stowline.operators.folders import FolderIndex, base_names, oldest_of_name, users_at_targets
 from stowline.operators.skew import first_per_key, lookup
-from stowline.operators.tree import ancestry, folders_below_each
+from stowline.operators.tree import subtrees
 from stowline.targets import Targets
 from stowline.workspace import materialize
 
@@ -113,9 +113,9 @@ def pair_user_trees(
     compared by their declared hashes. The states ``<target>_only`` are named after the instances.
     """
     folders = objects.where(is_folder()).select("oid", "parentoid", "name", "time_ns")
-    traced = ancestry(folders)
-    bases = materialize(_base_folders(traced, users, targets), "bases")
-    below = folders_below_each(traced, bases.select("start").distinct())
+    folders = materialize(folders, "folders")
+    bases = materialize(_base_folders(folders, users, targets), "bases")
+    below = subtrees(folders, bases.select("start").distinct()).paths
     parents = below.withColumnRenamed("oid", "parentoid")
     files = objects.where(~is_folder()).join(parents, "parentoid")
     files = files.withColumn("path", F.concat(paths.folder_path("names"), "name"))

@@ -1,7 +1,8 @@
 """The folder tree: who is above whom, and under which path.
 
 Parent links come from a log that nobody checks, so they may dangle or form cycles, and there is
-no limit on depth. Only folders are walked; files are attached afterwards with a single join.
+no limit on depth. Only folders are walked; files are attached afterwards with a single join. No
+row holds all of its ancestors, so a chain of n folders costs about n ids in each of log n passes.
 """
 
 from __future__ import annotations
@@ -10,75 +11,28 @@ import operator
 from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.functions.outcomes import first_that_applies
-from stowline.functions.paths import folder_path, last_name, no_names
+from stowline.functions.paths import folder_path, no_names
 from stowline.functions.sizes import counted_bytes
+from stowline.operators.skew import first_per_key
 from stowline.workspace import materialize, materialize_measured
 
-# Jumps per written pass. Each pass multiplies the known ancestry by five: 5, 25, 125 levels.
+# Jumps per written pass. Each pass multiplies the distance covered by five: 5, 25, 125 levels.
 _JUMPS_PER_PASS = 4
 _WALKED_LEVELS = 12
 
-# One jump: continue a folder's ancestry with what is known of its highest ancestor so far.
-_JUMP = (
-    "if(upper_above is null, above, array_union(above, upper_above)) as above",
-    "if(upper_above is null, names_upward, concat(names_upward, upper_names)) as names_upward",
-    """case when state != 'open' then state
-            when upper_above is null then 'ended'
-            when arrays_overlap(above, upper_above) then 'cycle'
-            else upper_state end as state""",
-)
-
-
-def ancestry(folders: DataFrame) -> DataFrame:
-    """Add to each folder (``oid``, ``parentoid``, ``name``) everything that is above it.
-
-    * ``above``: the parent, its parent and so on, each once. Unless they run into a cycle, the
-      last one is the first id that is not among ``folders``.
-    * ``names_upward``: the folder's name, then its parent's and so on. The first n names are
-      the way up to the n-th entry of ``above``.
-    * ``state``: ``cycle`` if the way up never ends, else ``ended``.
-
-    The walk uses pointer jumping, so its passes grow with the logarithm of the depth, and each
-    pass rewrites only the folders that are not finished.
-    """
-    own_columns = folders.columns
-    unfinished = materialize(folders, "folders").withColumns(
-        {"above": F.array("parentoid"), "names_upward": F.array("name"), "state": F.lit("open")}
-    )
-    is_open = F.col("state") == "open"
-    # A finished folder matches nothing. It is sent to its own id rather than to the top of its
-    # tree, where nearly all rows would meet.
-    jump_key = F.when(is_open, last_name("above")).otherwise(F.col("oid"))
-    jumps_to = (jump_key == F.col("upper_oid")) & is_open
-
-    finished: list[DataFrame] = []
-    while True:
-        known = reduce(DataFrame.union, finished, unfinished).selectExpr(
-            "oid as upper_oid",
-            "above as upper_above",
-            "names_upward as upper_names",
-            "state as upper_state",
-        )
-        for _ in range(_JUMPS_PER_PASS):
-            unfinished = unfinished.join(known, jumps_to, "left").selectExpr(*own_columns, *_JUMP)
-        walked, counts = materialize_measured(unfinished, "ancestry", open=F.count_if(is_open))
-        if not counts["open"]:
-            return reduce(DataFrame.union, finished, walked)
-        finished.append(walked.where(~is_open))
-        unfinished = walked.where(is_open)
-
 
 def fold_upward(links: DataFrame, **combine: Callable[[Column, Column], Column]) -> DataFrame:
     """Follow links (``oid``, ``up``) until ``up`` is the top: the first id that has no link.
 
     Each named column is folded along the way by ``combine(upper, lower)``, and ``depth`` counts the
-    links. Links in or below a cycle have no top and are left out. This is pointer jumping like
-    ``ancestry``, but a row holds one id instead of all that are above it.
+    links. Links in or below a cycle have no top and are left out. This is pointer jumping, so the
+    passes grow with the logarithm of the depth, and each rewrites only the unfinished links.
     """
     combine = {**combine, "depth": operator.add}
     columns = ["oid", "up", "ended", *combine]
@@ -106,11 +60,58 @@ def fold_upward(links: DataFrame, **combine: Callable[[Column, Column], Column])
     return reduce(DataFrame.union, finished).drop("ended")
 
 
+def fold_subtrees(
+    folders: DataFrame, height: int, /, **aggregate: Callable[[str], Column]
+) -> DataFrame:
+    """Each ``oid`` with the named columns aggregated over the folder and all that lie below it.
+
+    ``folders`` and ``height`` are as ``tree_below`` returns them. An aggregate must be one that can
+    be applied to its own results, like a sum or a maximum. If each folder knows the total of its
+    first n levels and its ancestor n levels up, one pass tells it the same for 5n levels.
+    """
+    known = folders.select("oid", F.col("parentoid").alias("up"), *aggregate)
+    # A folder without such an ancestor matches nothing, and must not crowd with the others.
+    goes_up = (F.coalesce("up", "oid") == F.col("above")) & F.isnotnull("up")
+    onward = F.col("further").alias("up"), F.array_append("heirs", F.col("above")).alias("heirs")
+    own_up = F.max(F.when(F.col("heir") == F.col("oid"), F.col("up"))).alias("up")
+    totals = [total(name).alias(name) for name, total in aggregate.items()]
+
+    levels = 1
+    while levels < height:
+        jumps = known.selectExpr("oid as above", "up as further")
+        walked = known.withColumn("heirs", F.array("oid"))
+        for _ in range(_JUMPS_PER_PASS):
+            walked = walked.join(jumps, goes_up, "left").select("oid", *onward, *aggregate)
+        shares = walked.withColumn("heir", F.explode("heirs")).dropna(subset="heir")
+        summed = shares.groupBy("heir").agg(own_up, *totals)
+        known = materialize(summed.withColumnRenamed("heir", "oid"), "subtrees")
+        levels *= _JUMPS_PER_PASS + 1
+    return known.drop("up")
+
+
+def tree_below(folders: DataFrame, start: str | None) -> tuple[DataFrame, int]:
+    """The folders (``oid``, ``parentoid``, ``name``) below ``start``, and their greatest ``depth``.
+
+    The start is not among them, and is never entered again.
+    """
+    others = folders.where(F.col("oid") != start).select("oid", "parentoid", "name")
+    others = materialize(others, "folders")
+    depths = fold_upward(others.selectExpr("oid", "parentoid as up")).where(F.col("up") == start)
+    below = others.join(depths.drop("up"), "oid")
+    below, deepest = materialize_measured(below, "below", depth=F.max("depth"))
+    return below, deepest["depth"] or 0
+
+
+def _ways_up(folders: DataFrame) -> DataFrame:
+    """``fold_upward`` for folders, with the names that lead down from the top as ``lower``."""
+    links = folders.selectExpr("oid", "parentoid as up", "array(name) as lower")
+    return fold_upward(links, lower=F.concat)
+
+
 def paths_below(folders: DataFrame, starts: DataFrame) -> DataFrame:
     """Some ``starts`` (``oid``, ``names``) and the folders below them, with their ``names``."""
-    links = folders.join(starts, "oid", "left_anti")
-    links = links.selectExpr("oid", "parentoid as up", "array(name) as lower")
-    below = fold_upward(links, lower=F.concat).join(starts.withColumnRenamed("oid", "up"), "up")
+    ways = _ways_up(folders.join(starts, "oid", "left_anti"))
+    below = ways.join(starts.withColumnRenamed("oid", "up"), "up")
     return starts.union(below.select("oid", F.concat("names", "lower")))
 
 
@@ -119,28 +120,6 @@ def start_row(spark: SparkSession, start: str) -> DataFrame:
     return spark.range(0, 1, 1, 1).select(F.lit(start).alias("oid"), no_names().alias("names"))
 
 
-def names_below(depth: Column) -> Column:
-    """The names that lead down to a folder from its ancestor ``depth`` levels up."""
-    return F.reverse(F.slice("names_upward", 1, depth.cast("int")))
-
-
-def folders_below(traced: DataFrame, starts: Sequence[str]) -> DataFrame:
-    """Each of a few ``start`` ids with itself and the folders below it.
-
-    ``traced`` comes from ``ancestry``. A row has the folder's ``oid`` and the ``names`` that
-    lead to it from the start. A start need not be a known folder, and is never entered again.
-    """
-    start = F.explode(F.lit(list(starts)).cast("array<string>")).alias("start")
-    depth = F.array_position("above", F.col("start"))
-    below = (
-        traced.select("*", start)
-        .where((depth > 0) & (F.col("oid") != F.col("start")))
-        .select("start", "oid", names_below(depth).alias("names"))
-    )
-    themselves = traced.sparkSession.range(0, 1, 1, 1).select(start)
-    return below.union(themselves.select("start", "start", no_names()))
-
-
 def descend(
     folders: DataFrame, start: str, enters: Callable[[Column], Column] | None = None
 ) -> DataFrame:
@@ -167,15 +146,58 @@ def descend(
     return reduce(DataFrame.union, found)
 
 
-def folders_below_each(traced: DataFrame, starts: DataFrame) -> DataFrame:
-    """``folders_below`` for a table of distinct ``start`` ids of any size."""
-    below = (
-        traced.select("oid", "names_upward", F.posexplode("above").alias("level", "start"))
-        .where(F.col("oid") != F.col("start"))
-        .select("start", "oid", names_below(F.col("level") + 1).alias("names"))
+class Subtrees(NamedTuple):
+    """What lies below each of several starts, which may lie below one another.
+
+    ``paths`` has each ``start`` with the ``oid`` and ``names`` of itself and of the folders below
+    it. ``loops`` has the ``names`` by which a ``start`` lies below itself.
+    """
+
+    paths: DataFrame
+    loops: DataFrame
+
+
+def _chained(hops: DataFrame) -> DataFrame:
+    """The shortest ``way`` from each ``outer`` start to each ``inner`` one, over any hops."""
+    ways, size = materialize_measured(hops, "nesting", ways=F.count("*"))
+    if not size["ways"]:
+        # Seeing that the table is empty, Spark drops the joins with it.
+        return ways.limit(0)
+    before = None
+    while size != before:
+        upper, lower = ways.toDF("outer", "via", "upper"), ways.toDF("via", "inner", "lower")
+        longer = upper.join(lower, "via").select("outer", "inner", F.concat("upper", "lower"))
+        shortest = first_per_key(ways.union(longer), ["outer", "inner"], [F.array_size("way")])
+        before = size
+        ways, size = materialize_measured(shortest, "nesting", ways=F.count("*"))
+    return ways
+
+
+def subtrees(folders: DataFrame, starts: DataFrame) -> Subtrees:
+    """The folders below each of any number of distinct ``start`` ids.
+
+    A start need not be a known folder, and is never entered again. Each folder is followed only to
+    the nearest start; how the starts nest is then worked out among them alone. ``folders`` is read
+    twice, so it should be a written table.
+    """
+    tops = starts.selectExpr("start as oid")
+    ways = _ways_up(folders.join(tops, "oid", "left_anti"))
+    nearest = (
+        ways.selectExpr("up as start", "oid", "lower as names")
         .join(starts, "start", "left_semi")
+        .union(starts.select("start", "start", no_names()))
+    )
+    entries = folders.join(tops, "oid", "left_semi").select("oid", "parentoid", "name")
+    hops = entries.toDF("inner", "oid", "name").join(nearest, "oid")
+    hops = hops.select("start", "inner", F.array_append("names", F.col("name")))
+    nesting = _chained(hops.toDF("outer", "inner", "way"))
+
+    is_loop = F.col("outer") == F.col("inner")
+    further = nearest.withColumnRenamed("start", "inner").join(nesting.where(~is_loop), "inner")
+    return Subtrees(
+        paths=nearest.union(further.select("outer", "oid", F.concat("way", "names"))),
+        loops=nesting.where(is_loop).select("outer", "way").toDF("start", "names"),
     )
-    return below.union(starts.select("start", "start", no_names()))
 
 
 def files_in(folders: DataFrame, files: DataFrame) -> DataFrame:
@@ -188,45 +210,41 @@ def files_in(folders: DataFrame, files: DataFrame) -> DataFrame:
     return files.join(parents, "parentoid")
 
 
-def integrity(traced: DataFrame, namespaces: Sequence[str]) -> DataFrame:
+def integrity(folders: DataFrame, namespaces: Sequence[str]) -> DataFrame:
     """Whether each folder is ``rooted`` in a namespace, an ``orphan``, or caught in a ``cycle``."""
-    way_up = F.concat(F.array("oid"), "above")
-    nearest = F.get(F.array_intersect(way_up, F.lit(list(namespaces)).cast("array<string>")), 0)
-    rooted, orphan = F.col("namespace").isNotNull(), F.col("state") == "ended"
-    steps = F.array_position(way_up, F.col("namespace")) - 1
-    return traced.withColumn("namespace", nearest).select(
+    known = materialize(folders.select("oid", "parentoid", "name"), "folders")
+    is_namespace, rooted = (F.col(name).isin(list(namespaces)) for name in ("oid", "up"))
+    tops = known.where(is_namespace).select("oid", "oid", no_names(), F.lit(0))
+    ways = _ways_up(known.where(~is_namespace)).union(tops)
+    status = first_that_applies({"cycle": F.isnull("depth"), "rooted": rooted}, "orphan")
+    return known.join(ways, "oid", "left").select(
         "oid",
-        first_that_applies({"rooted": rooted, "orphan": orphan}, "cycle").alias("status"),
-        F.coalesce("namespace", F.when(orphan, last_name("above"))).alias("top_oid"),
-        F.when(rooted, steps).when(orphan, F.array_size("above")).alias("depth"),
-        F.when(rooted, folder_path(names_below(steps))).alias("path"),
+        status.alias("status"),
+        F.col("up").alias("top_oid"),
+        "depth",
+        F.when(rooted, folder_path("lower")).alias("path"),
     )
 
 
-def usage(traced: DataFrame, files: DataFrame, start: str | None) -> DataFrame:
+def usage(folders: DataFrame, files: DataFrame, start: str | None) -> DataFrame:
     """Files, folders and bytes in and below every folder under ``start``.
 
     Files are first summed per folder; only those sums are handed up to the ancestors.
     """
+    below, height = tree_below(folders, start)
     direct = files.groupBy(F.col("parentoid").alias("oid")).agg(
         F.count("*").alias("files"),
         F.sum(counted_bytes("size")).alias("bytes"),
         F.max("time_ns").alias("newest_ns"),
     )
-    top = F.lit(start).cast("string")
-    depth = F.array_position("above", top).cast("int")
-    credited = F.concat(F.array("oid"), F.slice("above", 1, depth - 1))
-    shares = (
-        traced.where((depth > 0) & (F.col("oid") != top))
-        .join(direct, "oid", "left")
-        .fillna(0, ["files", "bytes"])
-        .select("files", "bytes", "newest_ns", F.posexplode(credited).alias("level", "oid"))
-    )
-    own = F.col("level") == 0
-    return shares.groupBy("oid").agg(
-        F.sum(F.when(own, F.col("files"))).alias("direct_files"),
-        F.sum("files").alias("total_files"),
-        F.count_if(~own).alias("total_folders"),
-        F.sum("bytes").alias("total_bytes"),
-        F.max("newest_ns").alias("newest_ns"),
+    own = below.select("oid", "parentoid", F.lit(1).cast("bigint").alias("folders"))
+    own = materialize(own.join(direct, "oid", "left").fillna(0, ["files", "bytes"]), "usage")
+    totals = fold_subtrees(own, height, files=F.sum, folders=F.sum, bytes=F.sum, newest_ns=F.max)
+    return totals.join(own.selectExpr("oid", "files as direct_files"), "oid").selectExpr(
+        "oid",
+        "direct_files",
+        "files as total_files",
+        "folders - 1 as total_folders",
+        "bytes as total_bytes",
+        "newest_ns",
     )

@@ -37,10 +37,6 @@ def _indexed(tables: Tables, names: Sequence[str]) -> tuple[Targets, folders.Fol
     return targets, folders.FolderIndex(live_folders(tables.store_events), targets.namespaces)
 
 
-def _traced(tables: Tables) -> DataFrame:
-    return tree.ancestry(live_folders(tables.store_events).select("oid", "parentoid", "name"))
-
-
 def _with_user_paths(planned: DataFrame) -> DataFrame:
     sub_path = slashed(after_first("prefix", 1))
     return planned.withColumns({"user_folder": F.col("prefix")[0], "sub_path": sub_path})
@@ -132,13 +128,15 @@ def build_property_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def folder_tree_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every folder's full path, or the broken link or cycle that keeps listings from it."""
     tables = Tables(spark, data_dir)
-    return tree.integrity(_traced(tables), Targets.load(tables.store_targets).namespaces)
+    namespaces = Targets.load(tables.store_targets).namespaces
+    return tree.integrity(live_folders(tables.store_events), namespaces)
 
 
 def folder_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files, folders and bytes in and below every local folder."""
     tables = Tables(spark, data_dir)
-    return tree.usage(_traced(tables), live_files(tables.store_events), local_namespace(tables))
+    events = tables.store_events
+    return tree.usage(live_folders(events), live_files(events), local_namespace(tables))
 
 
 def duplicate_sibling_folders(spark: SparkSession, data_dir: str) -> DataFrame:

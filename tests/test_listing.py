@@ -56,8 +56,8 @@ def test_there_is_no_limit_on_depth_or_on_the_length_of_cycles(spark):
     ring = [(f"r{n}", f"r{(n + 1) % 130}", "r") for n in range(130)]
     caught = [*ring, ("under", "r7", "u"), ("self", "self", "s")]
     folders = [*chain, *caught, ("lost", "gone", "l"), ("sub", "lost", "s")]
-    traced = tree.ancestry(frame(spark, FOLDERS, folders))
-    found = {row.oid: row[1:] for row in tree.integrity(traced, [ROOT]).collect()}
+    report = tree.integrity(frame(spark, FOLDERS, folders), [ROOT])
+    found = {row.oid: row[1:] for row in report.collect()}
 
     assert len(found) == len(folders)
     assert all(found[f"c{n}"] == ("rooted", ROOT, n, "/" + "d/" * n) for n in range(1, 701))
