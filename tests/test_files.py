@@ -6,6 +6,7 @@ import hashlib
 import os
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from stowline import filesystem
@@ -55,6 +56,27 @@ def test_a_scan_finds_empty_hidden_and_oddly_named_files(spark, tmp_path):
     assert tuples(top, "location", "size", "file_permissions") == [("empty", 0, "-rw-r-----")]
 
 
+@pytest.mark.parametrize("recursive", [True, False])
+def test_many_tasks_examine_a_crowded_folder(spark, tmp_path, monkeypatch, recursive):
+    files = {f"file{n}": b"x" * n for n in range(200)}
+    files |= {f"sub{n % 9}/file{n}": b"" for n in range(90)}
+    root = write_tree(tmp_path / "share", files)
+    for number in range(9):
+        os.symlink(root, f"{root}/link{number}")
+    expected = tuples(list_tree(spark, root, recursive=recursive))
+    assert len(expected) == (299 if recursive else 209)
+
+    monkeypatch.setattr("stowline.sources.directory.EXAMINED_PER_FOLDER", 5)
+    listed = list_tree(spark, root, recursive=recursive)
+    assert tuples(listed) == expected
+
+    def name_the_task(tree):
+        return lambda location: {"size": TaskContext.get().taskAttemptId()}
+
+    monkeypatch.setattr("stowline.sources.directory._examiner", name_the_task)
+    assert list_tree(spark, root).select("size").distinct().count() > 2
+
+
 def test_ranges_are_planned_from_the_listing_and_read_one_by_one(spark, tmp_path):
     root = write_tree(tmp_path, {"long": b"0123456789abc and more", "short": b"abc", "cut": b"12"})
     listing = [("long", 13), ("short", 3), ("cut", 5), ("gone", 1)]
