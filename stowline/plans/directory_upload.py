@@ -77,7 +77,7 @@ def _with_verdicts(files: DataFrame, source: UploadSource) -> DataFrame:
 def _as_changes(files: DataFrame, change: Column | str, **facts: Column | str) -> DataFrame:
     named = {name: F.col(fact) if isinstance(fact, str) else fact for name, fact in facts.items()}
     described = files.withColumns(named | {"change": F.lit(change)})
-    return described.select(*FILE_KEY, "fingerprint", "seen", "change", *facts)
+    return described.select(*FILE_KEY, "shelf", "fingerprint", "seen", "change", *facts)
 
 
 class DirectoryUpload:
@@ -118,6 +118,7 @@ class DirectoryUpload:
             problems = source.files.where(F.isnotnull("outcome"))
             different = snapshot.differences(source.files.where(F.isnull("outcome")))
             different = materialize(different, "differences")
+            reshelved, different = different.where("reshelved"), different.where("not reshelved")
             present = uploader.address(different.where(F.isnotnull("fingerprint")))
             present = _with_verdicts(_with_stored_copies(present, uploader.view.index), source)
             gone = different.where(F.isnull("fingerprint"))
@@ -129,15 +130,16 @@ class DirectoryUpload:
             stored, failed = uploader.write(batch, shipment)
 
             facts = ("oid", "size", "sha256")
+            recorded = {name: f"seen.{name}" for name in facts}
             done = F.when(F.col("action") == "C", CREATED).otherwise(UPDATED)
             same = present.where("is_same")
             handled = (
                 _as_changes(stored, done, oid="oid", size="bytes", sha256="sha256")
                 .union(_as_changes(same, SAME, **{name: f"existing_{name}" for name in facts}))
-                .union(_as_changes(gone, REMOVED, **{name: f"seen.{name}" for name in facts}))
+                .union(_as_changes(gone, REMOVED, **recorded))
             )
             handled = materialize(handled, "handled")
-            snapshot.record(batch, handled)
+            snapshot.record(batch, handled.union(_as_changes(reshelved, SAME, **recorded)))
             failed = _as_changes(failed, FAILED, reason=F.concat_ws(": ", "outcome", "last_error"))
             changes = handled.unionByName(failed, allowMissingColumns=True)
             changes = changes.select(F.concat(*FILE_KEY).alias("path"), "change", *facts, "reason")

@@ -1,11 +1,13 @@
 """What earlier runs have seen of a real directory, under a hash tree that finds what has changed.
 
-The tree has three levels however deep the directory is: buckets of folders, folders, and files. A
+The tree has three levels however deep the directory is: buckets, shelves, and files. A *shelf* is a
+folder, or one of the 16, 256 or more parts into which a hash of the names deals a crowded folder. A
 digest is the exclusive or of the fingerprints below it. A new listing is compared from the top, and
-each level is read only where the one above differs. An unchanged directory costs one small table.
+each level is read only where the one above differs. An unchanged directory costs one small table,
+and a changed file costs its shelf, even in a folder that holds most of the directory.
 
-Exclusive or also makes the digests cheap to keep: a run adds one correction per folder and bucket,
-for just the files that it records. A file that is not recorded keeps its folder different.
+Exclusive or also makes the digests cheap to keep: a run adds one correction per shelf and bucket,
+for just the files that it records. A file that is not recorded keeps its shelf different.
 """
 
 from __future__ import annotations
@@ -15,19 +17,23 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stowline.operators.skew import first_per_key
 from stowline.sinks.outputs import Batch, JobOutput, Table, bucket_of
-from stowline.sinks.state import KeyedTable, StateTable
-from stowline.workspace import materialize
+from stowline.sinks.state import ErasableTable, StateTable
+from stowline.workspace import materialize, materialize_measured
 
 FILE_KEY = ["path", "filename"]
+FILES_PER_SHELF = 10_000
+_RECORDED = ("fingerprint", "oid", "size", "sha256")
 
 SEEN_FILES = Table(
     "seen_files",
-    "path string, filename string, fingerprint bigint, oid string, size bigint, sha256 string",
-    bucket_by=["path"],
+    """shelf string, path string, filename string, fingerprint bigint, oid string, size bigint,
+    sha256 string, erased boolean""",
+    bucket_by=["shelf"],
 )
-FOLDER_DIGESTS = Table("folder_digests", "path string, digest bigint", bucket_by=["path"])
-BUCKET_DIGESTS = Table("bucket_digests", "folders int, digest bigint")
+SHELF_DIGESTS = Table("shelf_digests", "shelf string, digest bigint", bucket_by=["shelf"])
+BUCKET_DIGESTS = Table("top_digests", "shelves int, digest bigint")
 
 
 def _summed(digests: DataFrame, key: str) -> DataFrame:
@@ -37,39 +43,68 @@ def _summed(digests: DataFrame, key: str) -> DataFrame:
 
 
 def _by_bucket(digests: DataFrame) -> DataFrame:
-    return digests.select(bucket_of("path").alias("folders"), "digest")
+    return digests.select(bucket_of("shelf").alias("shelves"), "digest")
+
+
+def _shelved(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The listing with each file's ``shelf``, and the digest of each shelf.
+
+    A shelf is named by its folder's path, and by hex digits after the last slash if it is a part.
+    """
+    figures = F.bit_xor("fingerprint").alias("digest"), F.count("*").alias("files")
+    is_crowded = F.col("files") > FILES_PER_SHELF
+    folders = listing.groupBy("path").agg(*figures)
+    folders, found = materialize_measured(folders, "folders", crowded=F.count_if(is_crowded))
+    if not found["crowded"]:
+        whole = folders.selectExpr("path as shelf", "digest")
+        return listing.withColumn("shelf", F.col("path")), whole
+
+    digits = F.ceil(F.log(16.0, F.col("files") / FILES_PER_SHELF)).cast("int")
+    crowded = folders.where(is_crowded).select("path", digits.alias("_digits"))
+    shelf = F.concat_ws("", "path", F.left(F.sha1("filename"), "_digits"))
+    shelved = listing.join(crowded, "path", "left").withColumn("shelf", shelf).drop("_digits")
+    digests = _summed(shelved.selectExpr("shelf", "fingerprint as digest"), "shelf")
+    return shelved, materialize(digests, "shelves")
 
 
 class ListingSnapshot:
     """Each file's last ``fingerprint``, and the ``oid``, ``size`` and ``sha256`` of its copy."""
 
     def __init__(self, output: JobOutput) -> None:
-        self._files = KeyedTable(output, SEEN_FILES, FILE_KEY)
-        self._folders = StateTable(output, FOLDER_DIGESTS, partial(_summed, key="path"))
-        self._buckets = StateTable(output, BUCKET_DIGESTS, partial(_summed, key="folders"))
+        self._files = ErasableTable(output, SEEN_FILES, ["shelf", "filename"])
+        self._shelves = StateTable(output, SHELF_DIGESTS, partial(_summed, key="shelf"))
+        self._buckets = StateTable(output, BUCKET_DIGESTS, partial(_summed, key="shelves"))
 
     def differences(self, listing: DataFrame) -> DataFrame:
         """The listed files whose ``fingerprint`` is new, and with a null one those that are gone.
 
-        ``seen`` holds what was recorded of a file before, if anything.
+        ``seen`` holds what was recorded of a file before, if anything. When a folder outgrows its
+        shelves or shrinks, its unchanged files come too, as ``reshelved``, only to be recorded.
         """
-        folders = _summed(listing.selectExpr("path", "fingerprint as digest"), "path")
-        folders = materialize(folders, "folder-digests")
-        tops = _summed(_by_bucket(folders).union(self._buckets.rows().drop("batch")), "folders")
-        buckets = [row.folders for row in tops.collect()]
-
-        in_question = F.array_contains(F.expr(f"array({str(buckets)[1:-1]})"), bucket_of("path"))
-        both = folders.union(self._folders.rows(buckets).drop("batch")).where(in_question)
-        changed = materialize(_summed(both, "path").select("path"), "changed-folders")
-        seen = F.struct("fingerprint", "oid", "size", "sha256").alias("seen")
-        before = self._files.current(changed, buckets).select(*FILE_KEY, seen)
-        compared = listing.join(changed, "path", "left_semi").join(before, FILE_KEY, "full")
-        return compared.where(~F.col("fingerprint").eqNullSafe(F.col("seen.fingerprint")))
+        listing, shelves = _shelved(listing)
+        tops = _summed(_by_bucket(shelves).union(self._buckets.rows().drop("batch")), "shelves")
+        buckets = [row.shelves for row in tops.collect()]
+
+        in_question = F.array_contains(F.expr(f"array({str(buckets)[1:-1]})"), bucket_of("shelf"))
+        both = shelves.union(self._shelves.rows(buckets).drop("batch")).where(in_question)
+        changed = materialize(_summed(both, "shelf").select("shelf"), "changed-shelves")
+        # A file that once went away may have left a trace on a shelf of that time.
+        live_first = [F.isnull("fingerprint"), F.desc("batch"), "shelf"]
+        before = first_per_key(self._files.current(changed, buckets), FILE_KEY, live_first)
+        before = before.select(*FILE_KEY, F.struct("shelf", *_RECORDED).alias("seen"))
+
+        compared = listing.join(changed, "shelf", "left_semi").join(before, FILE_KEY, "full")
+        unchanged = F.col("fingerprint").eqNullSafe(F.col("seen.fingerprint"))
+        different = compared.where(~unchanged | (F.col("shelf") != F.col("seen.shelf")))
+        return different.withColumn("reshelved", unchanged)
 
     def record(self, batch: Batch, handled: DataFrame) -> None:
         """Advance the state of some ``differences``, given the facts of their copies."""
-        self._files.add(batch, handled.select(*FILE_KEY, "fingerprint", "oid", "size", "sha256"))
-        both = F.explode(F.array_compact(F.array("fingerprint", "seen.fingerprint")))
-        corrections = handled.select("path", both.alias("digest"))
-        self._folders.add(batch, _summed(corrections, "path"))
-        self._buckets.add(batch, _summed(_by_bucket(corrections), "folders"))
+        left = handled.where(F.col("shelf") != F.col("seen.shelf")).select("seen.shelf", "filename")
+        shelf = F.coalesce("shelf", "seen.shelf").alias("shelf")
+        self._files.exchange(batch, left, handled.select(shelf, *FILE_KEY, *_RECORDED))
+
+        both = F.array(F.struct("shelf", "fingerprint"), F.struct("seen.shelf", "seen.fingerprint"))
+        corrections = handled.select(F.inline(both)).toDF("shelf", "digest").dropna()
+        self._shelves.add(batch, _summed(corrections, "shelf"))
+        self._buckets.add(batch, _summed(_by_bucket(corrections), "shelves"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from pathlib import Path
 
 import pytest
@@ -13,12 +14,13 @@ from stowline.operators.ranges import Splitting
 from stowline.plans.directory_upload import LEFT_OVER, DirectoryUpload
 from stowline.plans.upload import UploadSettings
 from stowline.sinks.outputs import JobOutput
-from stowline.sinks.snapshot import ListingSnapshot
+from stowline.sinks.snapshot import SEEN_FILES, ListingSnapshot
 from stowline.sinks.state import StateTable
 from stowline.sinks.store import CATALOG, CONTENT
 from stowline.sources import directory, ranges
+from stowline.workspace import materialize
 from tests.builders import ROOT, file_event, folder_event, sha256, store_of, write_tree
-from tests.support import rows_scanned, tuples
+from tests.support import frame, rows_scanned, tuples
 
 
 @pytest.fixture
@@ -123,6 +125,58 @@ def test_the_hash_tree_leads_to_the_one_folder_that_differs(spark, output, monke
     assert 0 < rows_scanned(different, "seen_files") <= 4001
 
 
+def test_a_change_in_a_crowded_folder_reads_only_its_shelf(spark, output):
+    def listing(changed):
+        fingerprint = F.xxhash64("id", F.col("id") == changed).alias("fingerprint")
+        names = "'inbox/' as path", "string(id) as filename", "id"
+        return spark.range(200_000).selectExpr(*names).select("path", "filename", fingerprint)
+
+    written = JobOutput(spark, output)
+    snapshot = ListingSnapshot(written)
+    facts = {"oid": F.lit("o"), "size": F.lit(1).cast("bigint"), "sha256": F.lit("")}
+    with written.batch() as batch:
+        snapshot.record(batch, snapshot.differences(listing(-1)).withColumns(facts))
+    different = snapshot.differences(listing(7))
+    assert tuples(different, "filename", "reshelved") == [("7", False)]
+    assert 0 < rows_scanned(different, "seen_files") <= 3000
+
+
+def test_the_snapshot_follows_folders_that_grow_and_shrink(spark, output, monkeypatch):
+    monkeypatch.setattr("stowline.sinks.snapshot.FILES_PER_SHELF", 3)
+    monkeypatch.setattr(StateTable, "snapshot_every", 3)
+    pick, written, recorded = random.Random(0), JobOutput(spark, output), {}
+    snapshot = ListingSnapshot(written)
+    facts = {"oid": F.lit("o"), "size": F.lit(1).cast("bigint"), "sha256": F.lit("")}
+    for run, size in enumerate([3, 1, 30, 90, 3, 30]):
+        names = [(path, str(number)) for path in ("", "a/") for number in range(size)]
+        files = {name: hash((name, pick.random() < 0.2)) for name in names if pick.random() < 0.9}
+        rows = [(*name, fingerprint) for name, fingerprint in files.items()]
+        listing = frame(spark, "path string, filename string, fingerprint bigint", rows)
+        different = materialize(snapshot.differences(listing), "differences")
+
+        compared = [(*name, files.get(name), recorded.get(name)) for name in files | recorded]
+        changes = different.where("not reshelved")
+        found = tuples(changes, "path", "filename", "fingerprint", "seen.fingerprint")
+        assert found == sorted((row for row in compared if row[2] != row[3]), key=repr)
+
+        # In each run the files of another name fail, and so stay as they were recorded.
+        with written.batch() as batch:
+            snapshot.record(batch, different.where(f"filename != '{run}'").withColumns(facts))
+        recorded = {(at, name): old if name == str(run) else new for at, name, new, old in compared}
+
+
+def test_files_that_only_change_shelves_are_not_read(spark, tmp_path, output, reads, monkeypatch):
+    monkeypatch.setattr("stowline.sinks.snapshot.FILES_PER_SHELF", 2)
+    root, store = write_tree(tmp_path / "share", {"in/a": b"1", "in/b": b"2"}), store_of(spark)
+    next_run(store, root, output)
+    reads()
+    write_tree(tmp_path / "share", {"in/c": b"3"})
+    assert kinds(next_run(store, root, output)) == {"in/c": "created"}
+    assert reads() == {"in/c"}
+    shelved = JobOutput(spark, output).read_last(SEEN_FILES).where("not erased and shelf != path")
+    assert tuples(shelved, "filename", "size") == [("a", 1), ("b", 1), ("c", 1)]
+
+
 def test_settings_that_cannot_update_in_place_are_refused(spark, output):
     with pytest.raises(SettingsError):
         DirectoryUpload(spark, "/", "cn=ann", UploadSettings(["local"], output, Splitting()))
