@@ -67,6 +67,18 @@ class DigestIndex:
         """Append the unknown digests, as one file per bucket. Doing so twice changes nothing."""
         self.unknown(digests).write.insertInto(self.table)
 
+    def compact_into(self, path: str, buckets: int | None = None) -> DigestIndex:
+        """Copy the index to another folder as one sorted file per bucket, and return the copy.
+
+        Do this when admissions have piled up files, or with more ``buckets`` when the index has
+        outgrown its own. This index stays as it is. A copy that was cut off can be started again.
+        """
+        compact = DigestIndex(self.spark, path, buckets or self.buckets)
+        lacking = self.entries().join(compact.entries(), "digest", "left_anti")
+        bucket = F.pmod(F.hash("digest"), F.lit(compact.buckets))
+        lacking.repartitionById(compact.buckets, bucket).write.insertInto(compact.table)
+        return compact
+
 
 def _from_the_top(digests: DataFrame, steps: int) -> list[DataFrame]:
     """All rows in about ``steps`` equal ranges of ids, the largest ids first."""

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 
 import duckdb
+import pyarrow.parquet as pq
+import pytest
 
 from stowline.llm import queries
 from stowline.llm.exact_dedup import DigestIndex, deduplicate
@@ -62,3 +64,18 @@ def test_the_index_is_merged_without_being_shuffled(spark, output, capsys):
     assert "SortMergeJoin" in plan and "LeftAnti" in plan
     assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1
     assert "Python" not in plan and "Arrow" not in plan
+
+
+@pytest.mark.parametrize("buckets", [None, 5])
+def test_compaction_leaves_one_sorted_file_per_bucket(spark, tmp_path, buckets):
+    docs = documents(spark, [f"text {number % 150}" for number in range(200)])
+    index = DigestIndex(spark, str(tmp_path / "piled"), buckets=3)
+    decisions = tuples(deduplicate(docs, index, steps=4))
+    assert len(index.entries().inputFiles()) > 6
+
+    for _ in range(2):
+        compact = index.compact_into(str(tmp_path / "compact"), buckets)
+    files = [pq.read_table(file)["digest"].to_pylist() for file in compact.entries().inputFiles()]
+    assert len(files) == (buckets or 3) and all(digests == sorted(digests) for digests in files)
+    assert tuples(deduplicate(docs, compact)) == decisions
+    assert tuples(compact.entries()) == tuples(index.entries())
