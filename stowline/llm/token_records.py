@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import closing
 from itertools import chain
+from math import ceil
 from struct import calcsize, pack, unpack, unpack_from
 
 import numpy as np
@@ -36,6 +38,8 @@ from stowline.workspace import materialize
 _LENGTH, _CHECKSUM, _DOC_ID, _INDEX_ENTRY = "<Q", "<I", "<q", "<qQQ"
 _MASK_OFFSET = 0xA282EAD8
 _BUFFER_BYTES = 4 * 1024**2
+_OPEN_SHARDS = 256
+TEXT_BYTES_PER_SHARD = 1024**3
 
 _SHARDS = "shard int, id_bytes int, records bigint, tokens bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
@@ -74,6 +78,31 @@ def _file_name(shard: int, kind: str) -> str:
     return f"{shard:05d}.{kind}"
 
 
+class _OpenShards:
+    """The record files that a task has used last, kept open for further reads by offset."""
+
+    def __init__(self, tree: FileTree) -> None:
+        self._tree = tree
+        self._files: dict[str, pa.NativeFile] = {}
+
+    def at(self, name: str, offset: int) -> pa.NativeFile:
+        data = self._files.pop(name, None) or self._tree.files.open_input_file(name)
+        self._files[name] = data
+        if len(self._files) > _OPEN_SHARDS:
+            self._files.pop(next(iter(self._files))).close()
+        data.seek(offset)
+        return data
+
+    def close(self) -> None:
+        for data in self._files.values():
+            data.close()
+
+
+def _shards_for(texts: DataFrame) -> int:
+    (size,) = texts.select(F.sum(F.octet_length("text"))).first()
+    return max(shuffle_partitions(texts.sparkSession), ceil((size or 0) / TEXT_BYTES_PER_SHARD))
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(column.to_pylist() for column in batch.columns))
@@ -118,15 +147,15 @@ class TokenRecords:
     def write(self, docs: DataFrame, vocabulary: Vocabulary, shards: int | None = None) -> None:
         """Encode every row and write it as a record, in ascending ``doc_id``.
 
-        An empty text is the end id alone, and a repeated row is written again. There are as many
-        ``shards`` as shuffle partitions by default. A write that was cut off can be started again
-        in the same folder, but a finished dataset is never overwritten.
+        An empty text is the end id alone, and a repeated row is written again. By default there is
+        a shard for each GiB of text, and at least one for each shuffle partition. A write that was
+        cut off can be started again in the same folder, but a finished dataset is not overwritten.
         """
         if Folder(self.spark, self.url).find("manifest"):
             raise SettingsError(f"{self.url} already holds a dataset")
         Folder(self.spark, self.url).create()
         url, id_bytes = self.url, vocabulary.id_bytes
-        shards = shards or shuffle_partitions(self.spark)
+        shards = shards or _shards_for(texts_of(docs))
 
         def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = _rows(batches)
@@ -212,14 +241,13 @@ class TokenRecords:
 
         def seek(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
             tree = FileTree(url)
-            for wanted, start, shard, offset, id_bytes in _rows(batches):
-                name = tree.path(_file_name(shard, "records"))
-                with tree.files.open_input_file(name) as data:
-                    data.seek(offset)
-                    doc_id, ids = _read_record(data, id_bytes, name)
-                if doc_id != wanted:
-                    raise CorruptRecord(f"{name} does not hold document {wanted} at {offset}")
-                yield doc_id, start, ids
+            with closing(_OpenShards(tree)) as shards:
+                for wanted, start, shard, offset, id_bytes in _rows(batches):
+                    name = tree.path(_file_name(shard, "records"))
+                    doc_id, ids = _read_record(shards.at(name, offset), id_bytes, name)
+                    if doc_id != wanted:
+                        raise CorruptRecord(f"{name} does not hold document {wanted} at {offset}")
+                    yield doc_id, start, ids
 
         places = entries.select("doc_id", "start", "shard", "offset", "id_bytes")
         return places.mapInArrow(lambda batches: _document_batches(seek(batches)), _DOCUMENTS)

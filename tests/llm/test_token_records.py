@@ -81,6 +81,15 @@ def test_a_write_that_was_cut_off_is_started_again(spark, output, vocabulary, id
     assert sorted(tuples(records.read_shuffled(seed=0))) == expected
 
 
+def test_shards_follow_the_size_and_need_not_all_be_open(spark, output, vocabulary, monkeypatch):
+    monkeypatch.setattr("stowline.llm.token_records.TEXT_BYTES_PER_SHARD", 100)
+    monkeypatch.setattr("stowline.llm.token_records._OPEN_SHARDS", 3)
+    records = TokenRecords(spark, output)
+    records.write(documents(spark, [f"text {number:05}" for number in range(200)]), vocabulary)
+    assert records.manifest().count() == 20
+    assert tuples(records.read_shuffled(seed=0)) == tuples(records.read())
+
+
 def test_an_empty_table_is_an_empty_dataset(spark, output, vocabulary):
     records = TokenRecords(spark, output)
     records.write(documents(spark, []), vocabulary)
