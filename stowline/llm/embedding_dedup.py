@@ -12,7 +12,8 @@ is a task of its own. Tasks return link counts and a spanning forest, never the
 
 Hot groups are settled beforehand. Equal vectors are reduced to one. The vectors within half the
 linking angle of a crowd's centre, a *ball*, are all linked by the triangle inequality, so they are
-counted instead of compared, and meet only the vectors outside their ball.
+counted instead of compared, and meet only the vectors outside their ball. Each crowded cell is
+sampled for such crowds by itself, so they are found however small a share of the table they are.
 """
 
 from __future__ import annotations
@@ -29,14 +30,16 @@ from pyspark.sql import functions as F
 
 from stowline.llm.chance import least_successes
 from stowline.llm.components import connected_components, smallest_reachable, with_component
-from stowline.operators.skew import first_per_key, lookup
-from stowline.workspace import materialize
+from stowline.operators.skew import first_per_key, lookup, top_per_key
+from stowline.workspace import materialize, materialize_measured
 
 # How many components of candidate pairs are multiplied at a time.
 _VERIFIED_AT_ONCE = 2**18
 
-# Crowds are looked for among this many vectors. That affects only the work, not what is found.
-_CROWD_SAMPLE = 2000
+# Crowds are sought among this many vectors of a cell, and the largest become balls. Both numbers
+# affect only the work: the vectors of any other crowd are compared in tiles.
+_CROWD_SAMPLE = 1000
+_MOST_BALLS = 2000
 _NO_BALL = -1
 
 
@@ -93,38 +96,71 @@ def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield positions, rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _crowd_centres(vectors: DataFrame, count: int, search: Search) -> list[np.ndarray]:
-    """The centres of the balls that, judging by a sample, hold more than a chunk."""
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(_CROWD_SAMPLE).toArrow()
-    crowd, centres = max(3, search.chunk_size * len(sample) / max(count, 1)), []
-    for _, units in _by_length(sample["vector"].combine_chunks()):
-        linked = units @ units.T >= search.min_cosine
-        while (members := linked[linked.sum(axis=1).argmax()].copy()).sum() >= crowd:
-            centre = units[members].sum(axis=0)
-            centres.append(centre / np.linalg.norm(centre))
-            linked[members] = linked[:, members] = False
-    return centres
+def _crowds(sample: pa.Table, search: Search) -> pa.Table:
+    """The centre and the size of each crowd, given each ``vector`` with a ``weight``."""
+    centres, sizes = [], []
+    for rows, units in _by_length(sample["vector"].combine_chunks()):
+        linked, weights = units @ units.T >= search.min_cosine, sample["weight"].to_numpy()[rows]
+        around = linked @ weights
+        while around.max() > search.cell_size:
+            members = np.flatnonzero(linked[around.argmax()])
+            centres.append(weights[members] @ units[members])
+            sizes.append(weights[members].sum())
+            around -= linked[:, members] @ weights[members]
+            around[members] = weights[members] = 0
+    schema = pa.schema({"vector": pa.list_(pa.float64()), "weight": pa.float64()})
+    return pa.table({"vector": centres, "weight": sizes}, schema)
+
+
+def _crowd_centres(celled: DataFrame, search: Search) -> list[np.ndarray]:
+    """The centres of the largest crowds in the cells of the first layout that exceed a chunk."""
+    cell = ["dimensions", "cell"]
+    rows = celled.selectExpr("vec_id", "vector", "size(vector) as dimensions", "cells[0] as cell")
+    crowded = rows.groupBy(*cell).count().where(F.col("count") > search.chunk_size)
+    crowded, found = materialize_measured(crowded, "crowded-cells", cells=F.count("*"))
+    if not found["cells"]:
+        return []
+
+    def crowds_of(sample: pa.Table) -> pa.Table:
+        return _crowds(sample, search)
+
+    weight = F.greatest(F.col("count") / _CROWD_SAMPLE, F.lit(1.0))
+    weighted = rows.join(crowded, cell).withColumn("weight", weight)
+    samples = top_per_key(weighted, cell, [F.xxhash64("vec_id"), "vec_id"], _CROWD_SAMPLE)
+    parts = samples.groupBy(*cell).applyInArrow(crowds_of, "vector array<double>, weight double")
+    # A crowd that lies across several cells has been found in parts.
+    merged = crowds_of(parts.orderBy(F.desc("weight"), "vector").limit(_MOST_BALLS).toArrow())
+    return [unit for _, units in _by_length(merged["vector"].combine_chunks()) for unit in units]
 
 
 def _placed(vectors: DataFrame, search: Search) -> DataFrame:
-    """Add the vector's ``ball``, and ``cells``: its cell in each layout."""
-    count = vectors.count()
-    (layouts, signs), centres = search.layouts(count), _crowd_centres(vectors, count, search)
-    ball_cosine = cos(acos(search.min_cosine) / 2) + 1e-9
+    """A written table that adds each vector's ``ball``, and ``cells``: its cell in each layout."""
+    layouts, signs = search.layouts(vectors.count())
 
-    @F.arrow_udf("ball bigint, cells array<bigint>")
-    def place(column: pa.Array) -> pa.Array:
-        balls, cells = np.full(len(column), _NO_BALL), np.zeros((len(column), layouts), np.int64)
+    @F.arrow_udf("array<bigint>")
+    def cells_of(column: pa.Array) -> pa.Array:
+        cells = np.zeros((len(column), layouts), np.int64)
         for rows, units in _by_length(column):
             sides = units @ search.directions(0, units.shape[1], layouts * signs) > 0
             cells[rows] = sides.reshape(len(rows), layouts, signs) @ (1 << np.arange(signs))
+        return pa.ListArray.from_arrays(np.arange(len(column) + 1) * layouts, cells.ravel())
+
+    celled = materialize(vectors.withColumn("cells", cells_of("vector")), "celled-vectors")
+    centres = _crowd_centres(celled, search)
+    if not centres:
+        return celled.withColumn("ball", F.lit(_NO_BALL).cast("bigint"))
+    ball_cosine = cos(acos(search.min_cosine) / 2) + 1e-9
+
+    @F.arrow_udf("bigint")
+    def ball_of(column: pa.Array) -> pa.Array:
+        balls = np.full(len(column), _NO_BALL)
+        for rows, units in _by_length(column):
             for ball, centre in enumerate(centres):
                 if len(centre) == units.shape[1]:
                     balls[rows[units @ centre >= ball_cosine]] = ball
-        lists = pa.ListArray.from_arrays(np.arange(len(column) + 1) * layouts, cells.ravel())
-        return pa.StructArray.from_arrays([pa.array(balls), lists], ["ball", "cells"])
+        return pa.array(balls)
 
-    return vectors.withColumn("place", place("vector")).select(*vectors.columns, "place.*")
+    return materialize(celled.withColumn("ball", ball_of("vector")), "placed-vectors")
 
 
 def count_collisions(queries: np.ndarray, points: np.ndarray, reach: float) -> np.ndarray:
@@ -236,7 +272,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, search)
 
-    placed = materialize(_placed(distinct, search), "placed-vectors")
+    placed = _placed(distinct, search)
     tiles = _tiles(placed, search).groupBy("dimensions", "layout", "cell", "low", "high")
     found = tiles.applyInArrow(link, "vec_id bigint, reached bigint, links bigint")
     found = materialize(found.union(_links_within_balls(placed)), "vector-links")

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from stowline.llm import queries
+from stowline.llm import embedding_dedup, queries
 from stowline.llm.embedding_dedup import Search, count_collisions, near_duplicate_vectors
 from tests.llm.corpus import smallest_reachable
 from tests.support import frame, tuples
@@ -50,6 +50,20 @@ def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark):
     assert tuples(found) == [(199_999, 0, 200_000)]
 
 
+def test_small_crowds_among_a_million_vectors_become_balls(spark):
+    crowd = F.when(F.col("id") < 6000, F.col("id") % 3)
+
+    def component(axis):
+        near_centre = F.sin((crowd + 1) * (axis + 1)) + F.randn(100 * axis) / 100
+        return F.coalesce(near_centre, F.randn(100 * axis + 50))
+
+    vector = F.array(*map(component, range(24))).alias("vector")
+    vectors = spark.range(10**6).select(F.col("id").alias("vec_id"), vector, crowd.alias("crowd"))
+    in_balls = embedding_dedup._placed(vectors, Search()).where("ball >= 0")
+    sizes = in_balls.groupBy("ball", "crowd").count()
+    assert tuples(sizes, "crowd", "count") == [(0, 2000), (1, 2000), (2, 2000)]
+
+
 def test_recall_holds_just_above_the_threshold_and_nothing_below_is_linked(spark):
     random = np.random.default_rng(2)
     bases = np.linalg.qr(random.normal(size=(1500, 64, 2)))[0]
