@@ -10,20 +10,25 @@ information as a share of the entity's information content::
 It is 0 if the term says nothing about the entity and 1 if it singles the entity out. A term above
 the threshold is generalised to its first letters where those are harmless, and removed otherwise.
 See Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization".
+
+To mask a term, one entity that it reveals is enough. So the entities next to it are tried first,
+and only a term that neither they nor a bound can decide meets all entities of its texts. A staff
+list then costs its names, not its names times its addresses, and the result is the same.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowline.functions.evaluation import with_value
-from stowline.llm.relational import narrow_to, quotient
+from stowline.llm.relational import narrow_to, quotient, split_by
 from stowline.llm.tables import texts_of
-from stowline.operators.skew import lookup
+from stowline.operators.skew import lookup, top_per_key
 from stowline.workspace import materialize
 
 TERM = "term"
@@ -33,6 +38,10 @@ _TERM_PATTERN = f"{_LETTER}+"
 # Finding a character by its number takes a walk through the string, so long texts are cut first.
 _CHUNK = 1024
 
+# Stands in a text where an entity was, with the entity's tag on either side. Holds no letter.
+_GAP = "\x00"
+_NEIGHBOURS_TRIED = 2
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -142,65 +151,143 @@ def _texts_in(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return narrow_to(texts, wanted, "doc_id").join(wanted, "doc_id", "left_semi")
 
 
-def _term_sightings(texts: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Each different text's ``digest`` with each ``term`` that it has outside its entities."""
-    different = texts.select(_digest(), "text").dropDuplicates(["digest"])
-    blanks = mentions.select("digest", "kind", "start", "end", F.lit(" ").alias("replacement"))
-    plain = _replace(different, blanks.distinct(), "digest")
-    return plain.select("digest", F.explode(_terms("text")).alias(TERM))
+def _information(corpus_size: int, support: Column | str) -> Column:
+    """The information content of something that stands in so many different texts."""
+    return F.log1p(F.try_divide(F.lit(corpus_size), support))
+
+
+def _disclosure(together: str, in_all: str, information: Column | None = None) -> Column:
+    """PMI over IC, for a term that is seen so often with the entity and so often in all."""
+    apart = F.greatest(F.col(in_all) - F.col(together), F.lit(0))
+    information = F.col("information") if information is None else information
+    return 1 - F.log1p(apart / F.col(together)) / information
 
 
-def _entity_sightings(texts: DataFrame, mentions: DataFrame) -> DataFrame:
+def _entity_sightings(mentions: DataFrame, corpus_size: int) -> DataFrame:
     """Each different text's ``digest`` with each entity's ``value`` and figures.
 
     Entities that stand in just the same texts are revealed by the same terms. They share a
-    ``cohort`` and are judged once, so a directory does not cost its addresses times its names.
+    ``cohort`` and are judged once. ``tag`` is a short form of it, which need not be unique.
     """
     held = mentions.select("digest", "value").distinct()
-    fingerprints = (F.bit_xor(F.xxhash64(F.lit(seed), "digest")) for seed in range(2))
+    tag, second = (F.bit_xor(F.xxhash64(F.lit(seed), "digest")) for seed in range(2))
     entities = held.groupBy("value").agg(
-        F.concat_ws(":", *fingerprints).alias("cohort"),
+        F.concat_ws(":", tag, second).alias("cohort"),
+        tag.alias("tag"),
         F.count("*").alias("entity_support"),
-        F.log1p(texts.count() / F.count("*")).alias("information"),
+        _information(corpus_size, F.count("*")).alias("information"),
     )
     return materialize(lookup(held, entities, "value"), "entity-sightings")
 
 
-def _disclosure(together: str, in_all: str) -> Column:
-    """PMI over IC, for a term that is seen so often with the entity and so often in all."""
-    apart = F.greatest(F.col(in_all) - F.col(together), F.lit(0))
-    return 1 - F.log1p(apart / F.col(together)) / F.col("information")
+def _different_texts(
+    texts: DataFrame, mentions: DataFrame, entities: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Each different text once, in two tables. All entities are in the first, as gaps.
 
+    The texts of the second have neither an entity nor a copy, and are not shuffled.
+    """
+    digested = texts.select(_digest(), "text")
+    copied = digested.groupBy("digest").count().where(F.col("count") > 1).select("digest")
+    wanted = materialize(copied.union(entities.select("digest")), "special-digests")
+    special, ordinary = split_by(digested, wanted, "digest")
 
-def _revelations(
-    texts: DataFrame, mentions: DataFrame, entities: DataFrame, protection: Protection
-) -> DataFrame:
-    """Each ``cohort`` and ``term`` above the threshold, once for each ``digest`` that has both."""
-    counts = _term_sightings(texts, mentions).groupBy(TERM).agg(F.count("*").alias("documents"))
-    counts = materialize(counts, "term-counts")
-    stem = F.left(TERM, F.lit(protection.stem_length))
-    # A stem is at least as common as any word that starts with it, so this errs on the safe side.
-    stems = counts.groupBy(stem.alias("stem")).agg(F.max("documents").alias("stem_documents"))
+    places = mentions.drop("doc_id").distinct().join(entities, ["digest", "value"])
+    gaps = places.withColumn("replacement", F.format_string(f" %d{_GAP}%d ", "tag", "tag"))
+    gapped = _replace(special.dropDuplicates(["digest"]), gaps, "digest")
+    return materialize(gapped, "gapped-texts"), ordinary
+
+
+def _term_sightings(gapped: DataFrame) -> DataFrame:
+    """Each ``term`` of each stretch between gaps, with the tags of its ``neighbours``."""
+    tags = (F.substring_index("stretch", " ", side).try_cast("bigint") for side in (1, -1))
+    stretches = gapped.withColumn("stretch", F.explode(F.split("text", _GAP))).drop("text")
+    located = stretches.withColumn("neighbours", F.array(*tags))
+    return located.withColumn(TERM, F.explode(_terms("stretch"))).drop("stretch")
+
+
+class _Evidence(NamedTuple):
+    """What the corpus says about entities and about the terms that could reveal one.
+
+    ``entities`` is that of ``_entity_sightings``, and ``counts`` has each term's ``documents``.
+    ``suspects`` has a row for each ``digest`` and ``term``, with the number of the term's
+    ``sightings`` among them, and the support of the ``commonest`` entity in any of those.
+    """
+
+    corpus_size: int
+    entities: DataFrame
+    counts: DataFrame
+    suspects: DataFrame
+
+    @property
+    def cohorts(self) -> DataFrame:
+        """Each ``digest`` with each of its cohorts."""
+        return self.entities.drop("value").distinct()
 
-    uses = _term_sightings(_texts_in(texts, mentions), mentions).join(counts, TERM)
-    cohorts = entities.drop("value").distinct()
-    # A term can at most be in all of the entity's texts. If even that is harmless, so is the pair.
-    could_reveal = _disclosure("entity_support", "documents") > protection.max_disclosure
-    pairs = materialize(uses.join(cohorts, "digest").where(could_reveal), "co-occurrences")
 
-    risky = (
-        pairs.groupBy("cohort", TERM, "documents", "entity_support", "information")
+def _gather(texts: DataFrame, mentions: DataFrame, threshold: float) -> _Evidence:
+    """Count terms and entities, and drop the sightings that cannot pass the threshold."""
+    corpus_size = texts.count()
+    entities = _entity_sightings(mentions, corpus_size)
+    gapped, ordinary = _different_texts(texts, mentions, entities)
+    terms = gapped.unionByName(ordinary).select(F.explode(_terms("text")).alias(TERM))
+    counts = materialize(terms.groupBy(TERM).agg(F.count("*").alias("documents")), "term-counts")
+
+    extremes = entities.groupBy("digest").agg(
+        F.max("entity_support").alias("commonest"),
+        F.min(F.struct("entity_support", "tag")).alias("rarest"),
+    )
+    uses = _term_sightings(gapped.join(extremes, "digest")).join(counts, TERM)
+    # At best a term is in all of an entity's texts, and a commoner entity allows it more others.
+    at_best = _disclosure("commonest", "documents", _information(corpus_size, "commonest"))
+    uses = materialize(uses.where(at_best > threshold).dropDuplicates(["digest", TERM]), "uses")
+
+    figures = F.count("*").alias("sightings"), F.max("commonest").alias("commonest")
+    suspects = lookup(uses.drop("commonest"), uses.groupBy(TERM).agg(*figures), TERM, "inner")
+    # An entity can at most be in all of those sightings, and is no rarer than its text's rarest.
+    least_support = F.greatest("sightings", "rarest.entity_support")
+    at_best = _disclosure("sightings", "documents", _information(corpus_size, least_support))
+    suspects = materialize(suspects.where(at_best > threshold), "suspects")
+    return _Evidence(corpus_size, entities, counts, suspects)
+
+
+def _revelations(meetings: DataFrame, threshold: float) -> DataFrame:
+    """Each ``cohort`` and ``term`` above the threshold, from a row for each text that has both."""
+    return (
+        meetings.where(_disclosure("entity_support", "documents") > threshold)
+        .where(_disclosure("sightings", "documents") > threshold)
+        .groupBy("cohort", TERM, "documents", "sightings", "commonest", "information")
         .agg(F.count("*").alias("support"))
-        .withColumns({"disclosure": _disclosure("support", "documents"), "stem": stem})
-        .where(F.col("disclosure") > protection.max_disclosure)
+        .withColumn("disclosure", _disclosure("support", "documents"))
+        .where(F.col("disclosure") > threshold)
     )
-    by_stem = _disclosure("entity_support", "stem_documents")
+
+
+def _sufficient_revelations(evidence: _Evidence, protection: Protection) -> DataFrame:
+    """Enough of the ``_revelations`` to mask just what all of them would."""
+    suspects, cohorts, threshold = evidence.suspects, evidence.cohorts, protection.max_disclosure
+    # A term with one sighting says most about the rarest entity there.
+    tags = F.when(F.col("sightings") == 1, F.array("rarest.tag")).otherwise(F.col("neighbours"))
+    votes = suspects.select(TERM, F.explode(tags).alias("tag")).dropna().groupBy(TERM, "tag")
+    tried = top_per_key(votes.count(), [TERM], [F.desc("count"), "tag"], _NEIGHBOURS_TRIED)
+    meetings = lookup(suspects, tried, TERM, "inner").join(cohorts, ["digest", "tag"])
+
+    masks_all = F.col("support") >= F.least("sightings", F.lit(protection.min_support))
+    decided = materialize(_revelations(meetings, threshold).where(masks_all), "decided-terms")
+    undecided = suspects.join(decided, TERM, "left_anti")
+    return decided.union(_revelations(undecided.join(cohorts, "digest"), threshold))
+
+
+def _with_replacement(risky: DataFrame, evidence: _Evidence, protection: Protection) -> DataFrame:
+    """A term keeps its stem if that is too common to reveal any entity of the term's texts."""
+    stem = F.left(TERM, F.lit(protection.stem_length)).alias("stem")
+    # A stem is at least as common as any word that starts with it, so this errs on the safe side.
+    stems = evidence.counts.groupBy(stem).agg(F.max("documents").alias("stem_documents"))
+    information = _information(evidence.corpus_size, "commonest")
+    by_stem = _disclosure("commonest", "stem_documents", information)
     is_vague = (by_stem <= protection.max_disclosure) & (F.col("stem") != F.col(TERM))
     replacement = F.when(is_vague, F.concat("stem", F.lit("*"))).otherwise("")
-    risky = lookup(risky, stems, "stem").select(
-        "cohort", TERM, "disclosure", "support", replacement.alias("replacement")
-    )
-    return lookup(pairs.select("digest", "cohort", TERM), risky, ["cohort", TERM], "inner")
+    return lookup(risky.select("*", stem), stems, "stem").withColumn("replacement", replacement)
 
 
 def revealing_terms(
@@ -210,33 +297,35 @@ def revealing_terms(
 
     With them come ``disclosure``, ``support`` and the term's ``replacement``. A text that was
     copied a thousand times is one sighting of its entities and terms, and not a thousand. Copies
-    add only to the size of the corpus, so they never hide a term.
+    add only to the size of the corpus, so they never hide a term. This report has all such pairs,
+    which in long lists of people are far more than ``find_spans`` looks at.
     """
-    texts = texts_of(docs)
-    entities = _entity_sightings(texts, mentions)
-    risky = _revelations(texts, mentions, entities, protection).drop("digest").distinct()
-    members = entities.select("cohort", "value").distinct()
-    columns = ["value", TERM, "disclosure", "support", "replacement"]
-    return members.join(risky, "cohort").select(*columns)
+    threshold = protection.max_disclosure
+    evidence = _gather(texts_of(docs), mentions, threshold)
+    risky = _revelations(evidence.suspects.join(evidence.cohorts, "digest"), threshold)
+    members = evidence.entities.select("cohort", "value").distinct()
+    pairs = members.join(_with_replacement(risky, evidence, protection), "cohort")
+    return pairs.select("value", TERM, "disclosure", "support", "replacement")
 
 
 def _term_spans(docs: DataFrame, mentions: DataFrame, protection: Protection) -> DataFrame:
     texts = texts_of(docs)
-    risky = _revelations(texts, mentions, _entity_sightings(texts, mentions), protection)
-    risky = materialize(risky, "revealing-terms")
-
-    # Removal sorts before every stem, so the strictest replacement is the least.
-    strictest = F.min("replacement").alias("replacement")
+    evidence = _gather(texts, mentions, protection.max_disclosure)
+    risky = _with_replacement(_sufficient_revelations(evidence, protection), evidence, protection)
+    risky = materialize(risky.select(TERM, "cohort", "support", "replacement"), "revealing-terms")
+    is_telltale = F.col("support") >= protection.min_support
+
+    seen = evidence.suspects.join(risky.where(~is_telltale), TERM)
+    seen = seen.join(evidence.entities, ["digest", "cohort"], "left_semi")
+    by_text = seen.select("digest", TERM, "replacement").distinct()
     holders = mentions.select("doc_id", "digest").distinct()
-    by_text = risky.groupBy("digest", TERM).agg(strictest)
     with_entity = lookup(holders, by_text, "digest", "inner").drop("digest")
 
-    telltales = risky.where(F.col("support") >= protection.min_support).groupBy(TERM).agg(strictest)
+    telltales = risky.where(is_telltale).select(TERM, "replacement").distinct()
     uses = texts.select("doc_id", F.explode(_terms("text")).alias(TERM))
     anywhere = lookup(narrow_to(uses, telltales, TERM), telltales, TERM, "inner")
 
-    targets = with_entity.unionByName(anywhere).groupBy("doc_id", TERM).agg(strictest)
-    targets = materialize(targets, "masked-terms")
+    targets = materialize(with_entity.unionByName(anywhere).distinct(), "masked-terms")
     affected = _texts_in(texts, targets)
     affected = affected.withColumns({"kind": F.lit(TERM), "pattern": F.lit(_TERM_PATTERN)})
     words = _matches(affected).withColumn(TERM, F.lower("value"))

@@ -5,16 +5,19 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import defaultdict
 from math import log
 
 import pyarrow.parquet as pq
 import pytest
 
 from stowline.llm import personal_data, queries
-from stowline.llm.personal_data import find_mentions, find_spans, sanitise
+from stowline.llm.personal_data import Protection, find_mentions, find_spans, sanitise
 from tests.llm.corpus import documents
 from tests.support import tuples
 
+WORD = re.compile(r"[^\W\d_]+")
+
 
 def passes_luhn(digits):
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(digits[::-1])) % 10 == 0
@@ -40,6 +43,48 @@ def plain_spans(text):
                 yield kind, match.start(), match.end()
 
 
+def plain_term_spans(texts, protection=Protection()):
+    """Every term against every entity of its texts. Yields the text's number, start and end."""
+    holders, users = defaultdict(set), defaultdict(set)
+    for text in set(texts):
+        rest = list(text)
+        for _, start, end in plain_spans(text):
+            holders[text[start:end]].add(text)
+            rest[start:end] = " " * (end - start)
+        for term in WORD.findall("".join(rest).lower()):
+            users[term].add(text)
+
+    everywhere, within = set(), set()
+    for held in holders.values():
+        information = -log(len(held) / (len(texts) + len(held)))
+        for term, used in users.items():
+            both = held & used
+            if both and 1 + log(len(both) / len(used)) / information > protection.max_disclosure:
+                within |= {(term, text) for text in both}
+                everywhere |= {term} if len(both) >= protection.min_support else set()
+    for number, text in enumerate(texts):
+        for word in WORD.finditer(text):
+            if word[0].lower() in everywhere or (word[0].lower(), text) in within:
+                yield number, *word.span()
+
+
+def name_of(person):
+    return "Q" + "".join(chr(ord("a") + int(digit)) for digit in str(person))
+
+
+def staff_lists(pick, people, unaddressed=0.03):
+    """Twenty overlapping lists. Now and then a name stands without its address."""
+
+    def line(person):
+        has_address = pick.random() < 1 - unaddressed
+        return name_of(person) + f" p{person}@firm.example" * has_address
+
+    def listed():
+        return sorted(pick.sample(range(people), people // 2))
+
+    return ["\n".join(map(line, listed())) for _ in range(20)]
+
+
 def test_the_query_reports_the_base_spans_and_leaves_clean_documents_alone(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
     texts = dict(zip(table["doc_id"], table["text"]))
@@ -52,6 +97,46 @@ def test_the_query_reports_the_base_spans_and_leaves_clean_documents_alone(spark
         assert row.spans.startswith(base) and bool(row.spans) == bool(base)
     assert any("term" in row.spans for row in rows)
 
+    expected = plain_term_spans([text or "" for text in table["text"]])
+    found = {(row.doc_id, span) for row in rows for span in re.findall("term[^,]+", row.spans)}
+    assert found == {(table["doc_id"][n], f"term:{start}:{end}") for n, start, end in expected}
+
+
+@pytest.mark.parametrize("protection", [Protection(), Protection(max_disclosure=0.8)])
+def test_term_spans_equal_those_of_trying_all_pairs(spark, protection):
+    pick = random.Random(0)
+
+    def jumble():
+        people = [int(pick.paretovariate(0.3)) % 400 for _ in range(pick.randint(1, 8))]
+        words = [name_of(person) for person in people if pick.random() < 0.9]
+        words += [f"p{person}@firm.example" for person in people if pick.random() < 0.7]
+        return pick.choice([" ", ", ", " 7\x007 "]).join(pick.sample(words, len(words)))
+
+    texts = [jumble() for _ in range(500)] + staff_lists(pick, 40)
+    texts += texts[:60]
+    spans = find_spans(documents(spark, texts), protection).where("kind = 'term'")
+    expected = list(plain_term_spans(texts, protection))
+    assert expected and sorted(tuples(spans, "doc_id", "start", "end")) == expected
+
+
+@pytest.mark.parametrize("unaddressed", [0, 0.03])
+def test_staff_lists_do_not_cost_names_times_addresses(spark, monkeypatch, unaddressed):
+    judge, compared = personal_data._revelations, []
+
+    def counting(meetings, threshold):
+        compared.append(meetings.count())
+        return judge(meetings, threshold)
+
+    monkeypatch.setattr(personal_data, "_revelations", counting)
+    texts = staff_lists(random.Random(1), 1000, unaddressed) + [f"note {n}" for n in range(2000)]
+    spans = find_spans(documents(spark, texts)).where("kind = 'term'")
+    assert sorted(tuples(spans, "doc_id", "start", "end")) == list(plain_term_spans(texts))
+    # The lists have 10,000 lines, and nearly five million pairs of a name and an address.
+    with_neighbours, with_all = compared
+    assert 0 < with_neighbours <= 20_000
+    # Only the few names that too often lack their own address have to meet all the others.
+    assert with_all <= 5_000_000 * unaddressed / 5
+
 
 def test_mentions_equal_the_plain_patterns_on_awkward_text(spark):
     pick = random.Random(0)
