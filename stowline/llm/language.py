@@ -241,7 +241,8 @@ def learn_languages(docs: DataFrame, docs_per_language: int = 1000) -> LanguageM
     """Fit a model on ``text`` and ``lang``. Rows without a ``lang`` are ignored.
 
     Every language is learned, however rare, from at most ``docs_per_language`` whole texts that are
-    drawn by their ids. The model takes 1 MiB for each language.
+    drawn by their ids. A repeated row counts as often as it occurs, like a copy under another id.
+    The model takes 1 MiB for each language.
     """
     texts = texts_of(docs, "lang").dropna(subset="lang")
     by_size = texts.groupBy("lang").count().orderBy(F.desc("count"), "lang")

@@ -46,6 +46,14 @@ def test_paths_are_as_good_as_the_best_of_all_paths():
         assert worth(states[start:end], codes) == pytest.approx(best)
 
 
+def test_a_repeated_row_is_learned_like_a_copy_under_another_id(spark):
+    rows = [{"text": speak(lang, 30, n), "lang": lang} for lang in ("aa", "bb") for n in range(2)]
+    repeated, copied = (
+        learn_languages(documents(spark, [*rows, rows[0] | {"doc_id": n}])) for n in (0, 9)
+    )
+    assert np.array_equal(repeated.log_probabilities, copied.log_probabilities)
+
+
 def test_a_foreign_sentence_is_a_span_and_a_foreign_word_is_not(spark, model):
     first, second, third = speak("aa", 40), speak("bb", 12), speak("cc", 1)
     texts = [f"😀 {first}. {second}! {third}", f"{first} wyxo {first}"]
