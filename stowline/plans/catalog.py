@@ -24,6 +24,7 @@ OBJECTS = Table(
     "objects",
     """oid string, event_id bigint, action string, parentoid string, name string, size bigint,
     time_ns bigint, live boolean, is_folder boolean, change string, changed_in int""",
+    bucket_by=["oid"],
 )
 
 _VERSION = ("event_id", "action", "parentoid", "name", "size", "time_ns", "live", "is_folder")
@@ -45,7 +46,10 @@ def flatten_policies(events: DataFrame, output: str) -> DataFrame:
 
 
 class Catalog:
-    """A stored table of every object's current event, deleted objects included."""
+    """A stored table of every object's current event, deleted objects included.
+
+    It is bucketed by object, so a small merge reads a small share of it.
+    """
 
     def __init__(self, output: JobOutput) -> None:
         self._output = output
@@ -63,9 +67,7 @@ class Catalog:
             .withColumns({"live": is_live(), "is_folder": is_folder()})
             .select("oid", *_VERSION)
         )
-        stored = self._objects.current(events).select(
-            "oid", F.struct(*_VERSION).alias("previous")
-        )
+        stored = self._objects.matching(events).select("oid", F.struct(*_VERSION).alias("previous"))
         is_new = F.isnull("previous")
         stored_rank = F.struct("previous.time_ns", "previous.event_id")
         change = F.when(is_new, "inserted").otherwise("updated")

@@ -94,6 +94,11 @@ class KeyedTable(StateTable):
             rows = rows.join(wanted.select(*known).distinct(), known, "left_semi")
         return self._newest(rows)
 
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """``current`` for some keys of a bucketed table. Reads only their buckets."""
+        (buckets,) = wanted.agg(buckets_of(*map(F.expr, self._table.bucket_by))).first()
+        return self.current(wanted, buckets)
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self._key, [F.desc("batch")])
 

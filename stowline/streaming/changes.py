@@ -19,7 +19,9 @@ from stowline.streaming.job import ALLOWED_LATENESS, StreamJob, watermark_delay
 _CHANGE = "oid string, time_ns bigint, event_hour timestamp, event_id bigint"
 CHANGES = Table("changes", _CHANGE)
 LATE_CHANGES = Table("late_changes", _CHANGE)
-TOTALS = Table("totals", "parentoid string, files bigint, total_bytes bigint")
+TOTALS = Table(
+    "totals", "parentoid string, files bigint, total_bytes bigint", bucket_by=["parentoid"]
+)
 
 
 class ChangeFeed(StreamJob):
@@ -78,7 +80,7 @@ class FolderTotals(StreamJob):
     """Keeps a catalog and each folder's file count and bytes current, in any order of arrival.
 
     A changed object takes its previous version out of the totals and puts the new one in, so a
-    micro-batch writes only the objects and folders that it touches.
+    micro-batch writes only the objects and folders that it touches, and reads only their buckets.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
@@ -93,7 +95,7 @@ class FolderTotals(StreamJob):
         shifts = F.array(_contribution(now, 1), _contribution(F.col("previous"), -1))
         deltas = changed.select(F.inline(F.array_compact(shifts)))
         totals = (
-            deltas.unionByName(self._totals.current(deltas).drop("batch"))
+            deltas.unionByName(self._totals.matching(deltas).drop("batch"))
             .groupBy("parentoid")
             .agg(F.sum("files").alias("files"), F.sum("total_bytes").alias("total_bytes"))
         )

@@ -16,7 +16,7 @@ from stowline.operators.events import file_changes
 from stowline.plans.upload import UploadSettings
 from stowline.queries.sql import expected_sql
 from stowline.sinks.routing import AUDIT, QUARANTINE
-from stowline.sinks.state import StateTable
+from stowline.sinks.state import KeyedTable, StateTable
 from stowline.sinks.store import CATALOG
 from stowline.sources.tables import STAGED_FILES
 from stowline.streaming.changes import LATE_CHANGES, ChangeFeed, FolderTotals
@@ -144,6 +144,22 @@ def test_a_micro_batch_on_one_folder_reads_only_that_folders_state(spark, output
     assert tuples(listed, "oid", "position") == [("new1", 11), ("new2", 12)]
 
 
+def test_moving_one_file_reads_only_its_share_of_the_catalog_and_totals(spark, output, monkeypatch):
+    job, states, matching = FolderTotals(spark, output), [], KeyedTable.matching
+
+    def watched(table, wanted):
+        stored = matching(table, wanted)
+        states.append((stored.count(), rows_scanned(stored)))
+        return stored
+
+    job.apply(log(spark, [file_event(f"o{n}", f"d{n}", "f", size=3) for n in range(30_000)]), 0)
+    monkeypatch.setattr(KeyedTable, "matching", watched)
+    job.apply(log(spark, [file_event("o7", "d8", "f", 2**62, size=4)]), 1)
+    assert [found for found, _ in states] == [1, 2]
+    assert all(scanned <= 4002 for _, scanned in states)
+    assert tuples(job.result().where("parentoid in ('d7', 'd8')")) == [("d8", 2, 7)]
+
+
 def test_no_slice_of_a_feed_exceeds_its_bytes_and_results_stay(spark, awkward, output, monkeypatch):
     rows = awkward.store_events.drop("objectpolicy")
     total, largest = rows.agg(F.sum(_row_bytes(rows)), F.max(_row_bytes(rows))).first()
