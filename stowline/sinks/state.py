@@ -8,9 +8,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stowline.operators.skew import first_per_key
 from stowline.sinks.outputs import BUCKETS, Batch, JobOutput, Table, bucket_of
+from stowline.workspace import materialize_measured
 
 
 def buckets_of(*key: Column | str, where: Column | None = None) -> Column:
@@ -23,20 +25,30 @@ class StateTable:
 
     Writing a batch then costs as much as the batch, not as much as the table. Once
     ``snapshot_every`` batches have piled up, the rows that still matter, as ``compact`` picks
-    them, are written as a snapshot, and readers start from there.
+    them, are written as a snapshot, and readers start from there. It is stored like the table,
+    unless ``snapshot`` says otherwise.
     """
 
     snapshot_every = 50
 
     def __init__(
-        self, output: JobOutput, table: Table, compact: Callable[[DataFrame], DataFrame]
+        self,
+        output: JobOutput,
+        table: Table,
+        compact: Callable[[DataFrame], DataFrame],
+        snapshot: Table | None = None,
     ) -> None:
         self._output = output
         self._table = table
         # A snapshot holds the state from before the batch that it is written in.
-        self._snapshot = replace(table, name=f"{table.name}_snapshot")
+        self._snapshot = snapshot or replace(table, name=f"{table.name}_snapshot")
         self._compact = compact
 
+    @property
+    def has_snapshot(self) -> bool:
+        """Whether the table has lived long enough to have one."""
+        return bool(self._output.batches(self._snapshot))
+
     def rows(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The last snapshot and all changes since, outdated rows included.
 
@@ -69,7 +81,7 @@ class StateTable:
         return snapshots, [n for n in self._output.batches(self._table) if n >= since]
 
     def _read(self, table: Table, numbers: list[int], buckets: Collection[int] | None) -> DataFrame:
-        if buckets is None or len(buckets) > BUCKETS // 2:
+        if buckets is None or not table.bucket_by or len(buckets) > BUCKETS // 2:
             return self._output.read(table, numbers)
         if not (buckets and numbers):
             return self._output.read(table, [])
@@ -118,20 +130,43 @@ class ErasableTable(KeyedTable):
 
 
 class WrittenKeys:
-    """The keys that earlier batches have written to some tables, for not writing them again."""
+    """The keys that earlier batches have written to some tables, for not writing them again.
+
+    Recent keys are read from the tables themselves. Older ones are gathered in bucketed snapshots,
+    so a small batch of a long-running job reads only its share of them, and shuffles none.
+    """
 
     def __init__(self, output: JobOutput, tables: Sequence[Table], key_schema: str) -> None:
+        self._schema = StructType.fromDDL(key_schema)
+        self._key = self._schema.names
         self._tables = [
-            StateTable(output, replace(table, schema=key_schema), DataFrame.distinct)
+            StateTable(
+                output,
+                replace(table, schema=key_schema),
+                lambda keys: keys.dropDuplicates(self._key),
+                Table(f"{table.name}_keys", key_schema, bucket_by=self._key),
+            )
             for table in tables
         ]
 
+    def among(self, rows: DataFrame) -> DataFrame:
+        """Written keys: at least those that some rows have."""
+        if not any(table.has_snapshot for table in self._tables):
+            return self._keys(None)
+        # A bucket follows from a hash, which differs between types.
+        asked = rows.to(self._schema).distinct()
+        asked, found = materialize_measured(asked, "keys", buckets=buckets_of(*self._key))
+        return self._keys(found["buckets"]).join(asked, self._key, "left_semi")
+
     def exclude(self, rows: DataFrame) -> DataFrame:
         """The rows whose key has not been written."""
-        keys = reduce(DataFrame.unionByName, (table.rows().drop("batch") for table in self._tables))
-        return rows.join(keys, keys.columns, "left_anti")
+        return rows.join(self.among(rows), self._key, "left_anti")
 
     def snapshot_if_due(self, batch: Batch) -> None:
         """Gather the keys now and then, so that a check need not open every batch ever written."""
         for table in self._tables:
             table.snapshot_if_due(batch)
+
+    def _keys(self, buckets: Collection[int] | None) -> DataFrame:
+        parts = (table.rows(buckets).select(*self._key) for table in self._tables)
+        return reduce(DataFrame.union, parts)

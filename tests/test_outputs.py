@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from stowline.errors import SettingsError
 from stowline.hadoop import Folder
 from stowline.sinks.outputs import JobOutput, StreamOutput, Table
-from stowline.sinks.state import KeyedTable
+from stowline.sinks.state import KeyedTable, StateTable, WrittenKeys
 from stowline.workspace import in_background, materialize, scratch_folder, scratch_scope
-from tests.support import frame, tuples
+from tests.support import frame, rows_scanned, tuples
 
 NUMBERS = Table("numbers", "id bigint")
 PAIRS = Table("pairs", "key string, value int")
@@ -98,6 +98,22 @@ def test_upserts_write_only_changes_and_readers_start_at_the_last_snapshot(spark
     assert tuples(table.current(frame(spark, "key string", [("b",)])), "value") == [(1,)]
 
 
+def test_a_check_for_written_keys_reads_only_its_share_of_the_old_ones(spark, output, monkeypatch):
+    monkeypatch.setattr(StateTable, "snapshot_every", 2)
+    written = JobOutput(spark, output)
+    keys = WrittenKeys(written, [NUMBERS], NUMBERS.schema)
+    for start, end in [(0, 30_000), (20_000, 60_000), (60_000, 60_010)]:
+        with written.batch() as batch:
+            keys.snapshot_if_due(batch)
+            batch.write(NUMBERS, spark.range(start, end))
+
+    rows = [("extra", key) for key in (25_000, 60_005, 70_000, None)]
+    offered = frame(spark, "note string, id int", rows)
+    assert tuples(keys.exclude(offered), "id") == [(70_000,), (None,)]
+    assert tuples(keys.among(offered)) == [(25_000,), (60_005,)]
+    assert 0 < rows_scanned(keys.among(offered), "table=numbers") < 8100
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     def new_table():
         first_file = materialize(spark.range(1), "test").inputFiles()[0]
