@@ -25,7 +25,7 @@ from stowline.workspace import materialize, materialize_measured
 
 NODE = ["conv_id", "depth"]
 
-_ORDER = ["is_turn", "turn", "digest"]
+_ORDER = ["is_turn", "turn", "digest", "read_at"]
 _PREFIX = ["high", "low"]
 
 
@@ -135,6 +135,8 @@ def build_trie(
     """
     size = F.octet_length("text").cast("bigint").alias("bytes")
     steps = turns_of(conversations).select("conv_id", "turn", turn_digest().alias("digest"), size)
+    # Copies of a row may stand in any order. Where they were read lets slices cut between them.
+    steps = steps.withColumn("read_at", F.monotonically_increasing_id())
     steps = materialize(steps, "turn-digests")
     ids = steps if listed is None else steps.select("conv_id").union(listed.select("conv_id"))
     prefixes = _prefixes(steps, ids_of(ids), turns_per_slice)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from stowline.llm import prefix_trie
 from stowline.llm.prefix_trie import NODE, build_trie
 from stowline.llm.queries import trie_report
+from stowline.operators.skew import slice_long
 from tests.llm.dialogues import conversations, digest, in_order, plain_trie, random_rows
 from tests.support import frame, tuples
 
@@ -50,6 +52,20 @@ def test_tied_and_repeated_turns_all_count_in_one_order(spark):
     assert tuples(nodes, "depth", "n_convs") == [(depth, 2) for depth in range(5)]
 
 
+def test_a_crowd_of_copies_is_cut_into_slices(spark, monkeypatch):
+    def watched(*arguments):
+        sliced = slice_long(*arguments)
+        sizes.extend(tuples(sliced.groupBy("conv_id", "slice").count(), "count"))
+        return sliced
+
+    sizes = []
+    monkeypatch.setattr(prefix_trie, "slice_long", watched)
+    rows = [(1, 0, "user", "again")] * 600 + [(2, 0, "user", "again")] * 400
+    trie = build_trie(conversations(spark, rows), turns_per_slice=20)
+    assert tuples(trie_report(trie)) == plain_trie(in_order(rows))
+    assert max(sizes) < (200,)
+
+
 def test_only_shared_prefixes_and_a_few_others_are_grouped(spark):
     rows = [(n // 10, n % 10, "user", f"t{n if n % 10 else 0}") for n in range(20_000)]
     prefixes = build_trie(conversations(spark, rows)).prefixes
