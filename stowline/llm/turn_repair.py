@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from stowline.functions.outcomes import first_that_applies
 from stowline.llm.conversations import ids_of, turn_digest, turns_of
-from stowline.llm.relational import quotient
+from stowline.llm.relational import quotient, shuffle_partitions
 from stowline.llm.repair_tables import END, INITIALS, START, UNUSABLE, BlockTables, Costs
 from stowline.operators.skew import Running, slice_long, with_running
 from stowline.workspace import materialize, materialize_measured
@@ -112,6 +112,32 @@ def _chain(parts: pa.Table) -> pa.Table:
     return chained.append_column("behind", pa.array([*vectors[:-1], None], pa.int32()))
 
 
+def _placed(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """Each turn with its ``part``, and whether its role and text are ``repeated`` from earlier.
+
+    Copies of a row cannot be sorted apart, so they are counted and placed as one. They are written
+    out again only after each part has been given its share of them.
+    """
+    copies, weight, part = F.col("copies"), _weight(), F.col("part")
+    distinct = turns.groupBy("conv_id", *_ORDER).agg(F.count("*").alias("copies"))
+    sliced = slice_long(materialize(distinct, "distinct-turns"), "conv_id", _ORDER)
+    placed = with_running(sliced, "conv_id", _ORDER, passed=Running(weight * copies))
+    placed = materialize(placed, "turns")
+    firsts = placed.groupBy("conv_id", turn_digest()).agg(F.min("passed").alias("passed"))
+    firsts = firsts.select("conv_id", "passed", F.lit(True).alias("is_first"))
+
+    before = F.col("passed") - weight * copies
+    parts = F.sequence(quotient(before + weight, part_bytes), quotient(F.col("passed"), part_bytes))
+    first = quotient(F.greatest(part * part_bytes - before - 1, F.lit(0)), weight) + 1
+    last = F.least(quotient((part + 1) * part_bytes - before - 1, weight), copies)
+    shares = placed.join(firsts, ["conv_id", "passed"], "left").withColumn("part", F.explode(parts))
+    tasks = shuffle_partitions(turns.sparkSession)
+    shares = shares.where(first <= last).repartition(tasks, *_PART)
+    repeated = (F.isnull("is_first") | (F.col("copy") > 1)).alias("repeated")
+    numbered = shares.withColumn("copy", F.explode(F.sequence(first, last)))
+    return numbered.select(*_PART, *_ORDER, repeated)
+
+
 def _in_parts(turns: DataFrame, part_bytes: int, costs: Costs) -> DataFrame:
     """Long conversations as parts, each with what it needs to know of the parts around it."""
 
@@ -121,13 +147,7 @@ def _in_parts(turns: DataFrame, part_bytes: int, costs: Costs) -> DataFrame:
             summaries = map(tables.summarise, batch.to_pylist())
             yield pa.array([(vectors, exits.tolist()) for vectors, exits in summaries], _SUMMARY)
 
-    totals = {"position": Running(F.lit(1)), "passed": Running(_weight())}
-    placed = with_running(slice_long(turns, "conv_id", _ORDER), "conv_id", _ORDER, **totals)
-    placed = materialize(placed.withColumn("part", quotient(F.col("passed"), part_bytes)), "turns")
-    firsts = placed.groupBy("conv_id", turn_digest()).agg(F.min("position").alias("position"))
-    firsts = firsts.select("conv_id", "position", F.lit(False).alias("repeated"))
-    marked = placed.join(firsts, ["conv_id", "position"], "left").fillna({"repeated": True})
-    parts = materialize(_gathered(marked), "parts")
+    parts = materialize(_gathered(_placed(turns, part_bytes)), "parts")
 
     summary = F.arrow_udf(summarise, from_arrow_type(_SUMMARY))("rows.symbol").alias("summary")
     chained = parts.select(*_PART, summary).groupBy("conv_id")

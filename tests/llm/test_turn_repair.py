@@ -7,9 +7,11 @@ from itertools import product
 
 import pytest
 
+from stowline.llm import turn_repair
 from stowline.llm.queries import repair_report
 from stowline.llm.repair_tables import UNUSABLE, BlockTables, Costs
 from stowline.llm.turn_repair import repair_conversations
+from stowline.operators.skew import slice_long
 from tests.llm.dialogues import (
     cheapest_repair,
     conversations,
@@ -84,6 +86,22 @@ def test_repairs_equal_a_plain_search(spark, part_bytes):
     )
 
 
+def test_a_crowd_of_copies_is_sorted_as_one_row_and_shared_among_parts(spark, monkeypatch):
+    def watched(rows, *arguments):
+        sorted_rows.append(rows.count())
+        return slice_long(rows, *arguments)
+
+    sorted_rows = []
+    monkeypatch.setattr(turn_repair, "slice_long", watched)
+    rows = [(1, 0, "user", "Hello?"), *[(1, 1, "assistant", "Yes.")] * 300, (1, 5, "user", "So")]
+    rows += [(1, 6, "assistant", "Yes.")] * 2 + [(1, 7, "assistant", "long " * 200)] * 3
+    rows += [(2, None, None, None)] * 50
+    repairs = repair_conversations(conversations(spark, rows), part_bytes=385)
+    assert tuples(repair_report(repairs)) == plain_repairs(in_order(rows))
+    assert sorted_rows == [6]
+    assert max(tuples(repairs.parts, "duplicate")) == (5,)
+
+
 def test_extreme_turn_numbers_and_an_empty_table(spark):
     rows = [(1, -(2**63), "user", "a."), (1, 2**63 - 1, "assistant", "b.")]
     report = repair_report(repair_conversations(conversations(spark, rows)))
