@@ -61,6 +61,12 @@ class FileTree:
         """Whether anything exists at a location."""
         return self.files.get_file_info(self.path(location)).type != fs.FileType.NotFound
 
+    def was_modified_at(self, location: str, time_us: int) -> bool:
+        """Whether a file still has a listed time. Asked for one key, object stores give seconds."""
+        unit_us = 10**6 if self.files.type_name in _OBJECT_STORES else 1
+        found_ns = self.files.get_file_info(self.path(location)).mtime_ns or 0
+        return found_ns // 1000 // unit_us == time_us // unit_us
+
     def make_folder_for(self, location: str) -> str:
         """Create the folder of a location, where there are folders, and return its path."""
         folder = self.path(location).rpartition("/")[0]

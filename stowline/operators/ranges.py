@@ -61,11 +61,14 @@ class Splitting:
 NO_SPLITTING = Splitting(2**63 - 1, 2**63 - 1)
 
 
-def plan_ranges(files: DataFrame, length: Column, piece_bytes: int) -> DataFrame:
+def plan_ranges(
+    files: DataFrame, length: Column, piece_bytes: int, only: Column | None = None
+) -> DataFrame:
     """Each file once per ``piece``, with ``piece_name``, ``total_pieces`` and its byte range.
 
     A file that fits one piece stays whole, as piece 0 without a name. A longer one gets pieces
-    numbered from 1, and then a terminator by which a reader can tell that none is missing.
+    numbered from 1, and then a terminator by which a reader can tell that none is missing. Where
+    the array ``only`` is not null, just the pieces that it names are planned.
     """
     piece, total = F.col("piece"), F.col("total_pieces")
     is_terminator = piece == total
@@ -75,7 +78,7 @@ def plan_ranges(files: DataFrame, length: Column, piece_bytes: int) -> DataFrame
     with_terminator = F.when(length > piece_bytes, piece_count(length, piece_bytes) + 1)
     return (
         files.withColumn("total_pieces", with_terminator)
-        .withColumn("piece", F.explode(numbers))
+        .withColumn("piece", F.explode(numbers if only is None else F.coalesce(only, numbers)))
         .withColumns(
             {
                 "piece_name": F.when(is_terminator, TERMINATOR).when(piece > 0, piece_name(piece)),

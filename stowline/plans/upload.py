@@ -2,9 +2,9 @@
 
 Every upload takes the same steps. It stops on invalid target settings and addresses the listed
 files. One pass over the content then decides each file's outcome per target, cuts large files into
-pieces, hashes them and writes them by object id. Files that fail go round again by themselves.
-Last, each missing folder is created once and the events are appended. One batch of the output
-holds a whole run:
+pieces, hashes them and writes them by object id. Files that fail go round again by themselves, and
+of a split file only the pieces that failed. Last, each missing folder is created once and the
+events are appended. One batch of the output holds a whole run:
 
 ============  ==============================================================================
 ``catalog``   folder and file events in the shape of the store's log, by target
@@ -38,6 +38,7 @@ from stowline.operators.ranges import NO_SPLITTING, Splitting, plan_ranges
 from stowline.operators.skew import lookup
 from stowline.operators.write_requests import metadata_document, nested_members, with_banner
 from stowline.sinks.content import ContentWriter
+from stowline.sinks.held_pieces import HeldPieces
 from stowline.sinks.outputs import Batch, JobOutput, Table
 from stowline.sinks.reports import REPORTS, report_lines, reported_file
 from stowline.sinks.routing import AUDIT
@@ -121,6 +122,7 @@ class Shipment:
     Several updates of one file must be marked as ``contested``. The last that succeeds gets the
     newest event, and only its content stays. A file may be spread over several runs, each sending
     its ``first_piece`` to ``last_piece``, if they name the same ``lot``, from which its ids follow.
+    With ``held``, the finished pieces of a file that is given up are kept for the next run.
     """
 
     source: UploadSource
@@ -129,6 +131,7 @@ class Shipment:
     planned_by: str = "content_length"
     answers: DataFrame | None = None
     lot: str | None = None
+    held: HeldPieces | None = None
 
 
 class Uploader:
@@ -173,7 +176,16 @@ class Uploader:
         judged = transferred.unionByName(unfetched, allowMissingColumns=True)
         judged = judged.withColumns(counts).drop("accepted", "route")
         uploaded = _with_superseded(judged.where(F.col("outcome") == UPLOADED), shipment)
-        batch.meanwhile(lambda: content.commit(without=uploaded.where("superseded")))
+        unfinished = transferred.where(F.col("outcome") != UPLOADED)
+
+        def commit() -> None:
+            if shipment.held and content.any_failed:
+                given_up = unfinished.where(F.col("outcome").isin(*GIVEN_UP))
+                shipment.held.hold(batch, content, receipts.join(given_up, _FILE, "left_semi"))
+            superseded = uploaded.where("superseded")
+            content.commit(without=unfinished.select(*_FILE).union(superseded.select(*_FILE)))
+
+        batch.meanwhile(commit)
         failed = judged.where(F.col("outcome") != UPLOADED).drop("file_oid", "retry")
         failed = failed.withColumn("piece", F.lit(0).cast("bigint"))
         batch.write(AUDIT, failed)
@@ -209,12 +221,13 @@ class Uploader:
         def attempt(waiting: DataFrame) -> DataFrame:
             named = waiting.withColumn("file_oid", F.coalesce("existing_oid", new_oid))
             notes = content.write(self._blocks(named, shipment))
-            receipts.append(notes.where(F.isnotnull("bytes")))
+            receipts.append(notes.where(F.isnotnull("bytes") & ~F.col("failed")))
             return _with_outcomes(named, notes)
 
         failed = F.col("outcome").isin(FETCH_FAILED, WRITE_FAILED)
-        judged = with_retries(files, attempt, self.settings.retry_limit, failed)
-        return judged, reduce(DataFrame.union, receipts)
+        untried = files.withColumn("failed_pieces", F.lit(None).cast("array<bigint>"))
+        judged = with_retries(untried, attempt, self.settings.retry_limit, failed)
+        return judged.drop("failed_pieces"), reduce(DataFrame.union, receipts)
 
     def _blocks(self, files: DataFrame, shipment: Shipment) -> DataFrame:
         """The one pass over content: each object's blocks, and a row for each refused file."""
@@ -224,16 +237,20 @@ class Uploader:
         length = F.when(is_wanted, F.col(shipment.planned_by)).alias("length")
         fetched = [name for name in opened.columns if name not in files.columns]
         carried = (*_TRY, "file_oid", "filename", "first_piece", "last_piece")
-        narrow = opened.select(*carried, length, *fetched)
-        ranges = plan_ranges(narrow, F.col("length"), self.settings.splitting.piece_bytes)
+        version = F.lit(shipment.source.version).cast("bigint").alias("listed_version")
+        narrow = opened.select(*carried, "failed_pieces", length, version, *fetched)
+        piece_bytes = self.settings.splitting.piece_bytes
+        ranges = plan_ranges(narrow, F.col("length"), piece_bytes, only=F.col("failed_pieces"))
         is_due = F.greatest("piece", F.lit(1)).between(F.col("first_piece"), F.col("last_piece"))
-        ranges = ranges.where(~is_due.eqNullSafe(False))
+        ranges = ranges.where(~is_due.eqNullSafe(False)).drop("failed_pieces")
         ranges = ranges.withColumn("range_start", F.when(is_wanted, F.col("range_start")))
-        return shipment.source.read(ranges).select(
+        held, fetch = shipment.held, shipment.source.read
+        return (held.read(ranges, fetch) if held else fetch(ranges)).select(
             F.coalesce(piece_oid("file_oid", "piece_name"), "file_oid").alias("oid"),
             *("block", "content", "bytes", "sha256"),
             mime_type(F.col("head"), F.coalesce("piece_name", "filename")).alias("mimetype"),
             *("content_length", "refusal", "error", *_PIECE, *_TRY),
+            *(("listed_version", "held_at") if held else ()),
         )
 
     def _folder_events(self, uploaded: DataFrame) -> DataFrame:
@@ -252,8 +269,8 @@ class Uploader:
 
         # A file that is sent as listed declares its listed size. Cutting measures the bytes.
         as_listed = self.settings.splitting == NO_SPLITTING and "listed_size" in files.columns
-        measured = receipts.drop("block", "content_length", "refusal", "error", "write_error")
-        objects = files.hint("merge").join(measured, _TRY).drop("retry")
+        measured = receipts.select("oid", "bytes", "sha256", "mimetype", *_PIECE, *_FILE)
+        objects = files.hint("merge").join(measured, _FILE).drop("retry")
         described = objects.withColumns(
             {
                 "action": F.when(F.isnull("existing_oid"), "C").otherwise("U"),
@@ -301,13 +318,14 @@ class Uploader:
 
 
 def _with_outcomes(files: DataFrame, notes: DataFrame) -> DataFrame:
-    """Add what one try has shown of each file. One failed range fails the whole file."""
+    """Add what one try has shown of each file. It has failed while it has ``failed_pieces``."""
     found = notes.groupBy(*_FILE).agg(
         F.max("content_length").alias("content_length"),
         F.max("refusal").alias("refusal"),
         F.bool_or(F.col("error") == CHANGED).alias("has_changed"),
         F.max("error").alias("error"),
         F.max("write_error").alias("write_error"),
+        F.collect_set(F.when(F.col("failed"), F.col("piece"))).alias("failed_pieces"),
     )
     failures = {
         CHANGED: F.col("has_changed"),
@@ -318,7 +336,7 @@ def _with_outcomes(files: DataFrame, notes: DataFrame) -> DataFrame:
         "outcome": F.coalesce("refusal", first_that_applies(failures, UPLOADED)),
         "last_error": F.coalesce("error", "write_error", "last_error"),
     }
-    judged = files.join(found, _FILE).withColumns(verdict)
+    judged = files.drop("failed_pieces").join(found, _FILE).withColumns(verdict)
     return judged.drop("refusal", "has_changed", "error", "write_error")
 
 
@@ -332,6 +350,15 @@ def _with_superseded(uploaded: DataFrame, shipment: Shipment) -> DataFrame:
     return lookup(uploaded, last, updated).withColumn("superseded", superseded).drop("last")
 
 
+def _resumable(
+    uploader: Uploader, source: UploadSource, addressed: DataFrame, answers: DataFrame | None
+) -> Shipment:
+    settings = uploader.settings
+    has_ranges = source.version is not None and settings.splitting != NO_SPLITTING
+    held = HeldPieces(uploader.output) if has_ranges else None
+    return Shipment(source, addressed, settings.refusal(), answers=answers, held=held)
+
+
 def upload_files(
     store: Store, source: UploadSource, settings: UploadSettings, answers: DataFrame | None = None
 ) -> DataFrame:
@@ -342,14 +369,16 @@ def upload_files(
     one that cannot be written as ``write_failed``. Other files and other targets are not affected.
     """
     uploader = Uploader(store, settings)
-    addressed = uploader.address(source.files)
-    return uploader.run(Shipment(source, addressed, settings.refusal(), answers=answers))
+    return uploader.run(_resumable(uploader, source, uploader.address(source.files), answers))
 
 
 def resume_upload(
     store: Store, source: UploadSource, settings: UploadSettings, answers: DataFrame | None = None
 ) -> DataFrame:
-    """``upload_files`` for just the files and targets that the output's last run gave up."""
+    """``upload_files`` for just the files and targets that the output's last run gave up.
+
+    Of a real file that is split and has not changed since, only the missing pieces are fetched.
+    """
     uploader = Uploader(store, settings)
     if not uploader.output.batches(AUDIT):
         raise SettingsError(f"{settings.output} holds no upload to resume")
@@ -357,7 +386,7 @@ def resume_upload(
     addressed = uploader.address(source.files).join(
         given_up.select(*_FILE, "tries", "last_error"), _FILE
     )
-    return uploader.run(Shipment(source, addressed, settings.refusal(), answers=answers))
+    return uploader.run(_resumable(uploader, source, addressed, answers))
 
 
 def upload_with_own_policies(

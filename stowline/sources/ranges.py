@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -30,7 +30,7 @@ from stowline.tasks import map_rows, spread_by_bytes
 BLOCK_BYTES = 8 * 1024**2
 _HEAD_BYTES = 16
 
-# The ``error`` of a file that is gone, or no longer of its expected size.
+# The ``error`` of a file that is gone, or no longer of its expected size or time.
 CHANGED = "changed"
 
 _RANGE = ("location", "range_start", "range_length", "expected_size")
@@ -46,7 +46,7 @@ _BLOCK = pa.schema(
 )
 
 
-def _described(contents: Iterable[bytes]) -> Iterator[dict]:
+def described(contents: Iterable[bytes]) -> Iterator[dict]:
     """The block rows of one content, hashed as it passes."""
     contents = iter(contents)
     current = next(contents, b"")
@@ -94,8 +94,11 @@ def _blocks_of_range(tree: FileTree, row: dict) -> Iterator[dict]:
         return
     contents = () if row["range_start"] == NO_RANGE else range_blocks(tree, *map(row.get, _RANGE))
     try:
-        for block in _described(contents):
+        for block in described(contents):
             yield row | block
+        listed_us = row.get("expected_us")
+        if listed_us is not None and not tree.was_modified_at(row["location"], listed_us):
+            yield row | {"error": CHANGED}
     except FileNotFoundError:
         yield row | {"error": CHANGED}
     except OSError as error:
@@ -110,26 +113,40 @@ def _spread(plan: DataFrame) -> DataFrame:
     return spread_by_bytes(plan, F.col("range_length"), "location", "range_start")
 
 
-def read_ranges(plan: DataFrame, root: str, expected_size: Column | None = None) -> DataFrame:
-    """The blocks of planned ranges (``location``, ``range_start``, ``range_length``).
-
-    Only the bytes of a range are read, and nothing for a terminator or a row without a range. A
-    file that is shorter than planned gives fewer bytes. If a file cannot be read, or is not of its
-    ``expected_size``, the range ends with a row that has only an ``error``. The plan is spread over
-    tasks by its bytes, so the pieces of one large file are read in parallel.
-    """
+def read_blocks(
+    plan: DataFrame, root: str, blocks_of: Callable[[FileTree, dict], Iterable[dict]]
+) -> DataFrame:
+    """The block rows that ``blocks_of`` gives for each planned range, on tasks of bounded size."""
     url = Folder(plan.sparkSession, root).url
-    checked = plan.withColumn("expected_size", F.lit(expected_size).cast("bigint"))
-    schema = _with_block_columns(checked)
+    schema = _with_block_columns(plan)
     arrow_schema = to_arrow_schema(schema)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = FileTree(url)
         ranges = (row for batch in batches for row in batch.to_pylist())
-        blocks = (block for row in ranges for block in _blocks_of_range(tree, row))
+        blocks = (block for row in ranges for block in blocks_of(tree, row))
         return in_batches(blocks, arrow_schema)
 
-    return _spread(checked).mapInArrow(fetch, schema).drop("expected_size")
+    return _spread(plan).mapInArrow(fetch, schema)
+
+
+def read_ranges(
+    plan: DataFrame,
+    root: str,
+    expected_size: Column | None = None,
+    expected_us: Column | None = None,
+) -> DataFrame:
+    """The blocks of planned ranges (``location``, ``range_start``, ``range_length``).
+
+    Only the bytes of a range are read, and nothing for a terminator or a row without a range. A
+    file that is shorter than planned gives fewer bytes. If a file cannot be read, is not of its
+    ``expected_size``, or afterwards has another modification time than ``expected_us``, the range
+    ends with a row that has only an ``error``. The plan is spread over tasks by its bytes, so the
+    pieces of one large file are read in parallel.
+    """
+    expected = {"expected_size": expected_size, "expected_us": expected_us}
+    checked = plan.withColumns({name: F.lit(expected[name]).cast("bigint") for name in expected})
+    return read_blocks(checked, root, _blocks_of_range).drop(*expected)
 
 
 def block_lengths(plan: DataFrame) -> DataFrame:
@@ -198,7 +215,7 @@ def _describe_blocks(rows: DataFrame, key: Sequence[str]) -> DataFrame:
                 yield first
                 continue
             contents = (row["content"] for row in chain([first], blocks))
-            yield from (first | block for block in _described(contents))
+            yield from (first | block for block in described(contents))
 
     ordered = sorted_by_group(rows, key, ["block"])
     return ordered.mapInArrow(lambda batches: in_batches(describe(batches), arrow_schema), schema)

@@ -196,7 +196,7 @@ def test_a_write_error_fails_one_file_at_one_target_and_leaves_no_blocks(
         ("split", "far/é", "write_failed", 2, "OSError made-up outage")
     ]
     saved = Counter((tmp_path / "saved").read_text().split())
-    assert (saved.pop("good"), saved.pop("BAD!"), set(saved.values())) == (3, 1, {2})
+    assert (saved.pop("good"), saved.pop("BAD!"), set(saved.values())) == (2, 1, {2})
     written = JobOutput(spark, output)
     stored = tuples(written.read(CATALOG).where("isfile"), "oid", "target")
     assert tuples(written.read(CONTENT), "oid", "target") == stored and len(stored) == 43
