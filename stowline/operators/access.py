@@ -40,7 +40,8 @@ def _policy_rules(objects: DataFrame) -> DataFrame:
 
 
 def _user_traits(users: DataFrame) -> DataFrame:
-    return users.select("user_dn", rights.traits_of(F.col("profile")).alias("held"))
+    # Spark sizes the traits like the stored profiles, even once each has a row that lists them all.
+    return users.select("user_dn", rights.traits_of(F.col("profile")).alias("held")).hint("merge")
 
 
 def _granted(traits: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter, defaultdict
 from functools import cache
 
@@ -237,3 +238,19 @@ def test_a_user_whom_a_policy_singles_out_is_named(spark):
     profiles = [(name, [("email", [name])]) for name in ("ann", "bob", "cy")]
     access = AccessMatrix(objects, frame(spark, STORE_USERS, profiles)).by_object()
     assert tuples(access, "user_dn", "users", "rights") == [("ann", 1, "CRUDXP"), (None, 2, "R")]
+
+
+def broadcast_columns(spark, capsys, view):
+    """What a view of the rights of few users under many policies sends through the driver."""
+    rules = [(f"o{n}", text(call("if", call("contains", "org", f"g{n}"), ALL))) for n in range(400)]
+    profiles = [(f"u{n}", [("org", [f"g{n + more}" for more in range(30)])]) for n in range(5)]
+    objects = frame(spark, "oid string, objectpolicy string", rules)
+    rows = view(AccessMatrix(objects, frame(spark, STORE_USERS, profiles)))
+    assert rows.collect()
+    rows.explain("formatted")
+    inputs = re.findall(r"BroadcastExchange\nInput .*", capsys.readouterr().out)
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
+def test_rights_by_user_do_not_broadcast_the_traits_of_all_users(spark, capsys):
+    assert "held" not in broadcast_columns(spark, capsys, AccessMatrix.by_user)
