@@ -75,7 +75,8 @@ class AccessMatrix:
         self._objects = materialize(objects.select("oid", "objectpolicy", policy_hash()), "objects")
         self._policies = _policy_rules(self._objects)
         holders = _user_traits(users).withColumn("trait", F.explode("held"))
-        self._steps = materialize(_steps(self._policies, holders), "steps")
+        # Each step repeats the earlier ones, so steps too are far larger than their files.
+        self._steps = materialize(_steps(self._policies, holders), "steps").hint("merge")
         shared_steps = self._steps.select("trait", "so_far").distinct()
         # Each user at each step that moves them, with the traits of the audience they move to.
         self._moves = lookup(holders, shared_steps, "trait", "inner").select(

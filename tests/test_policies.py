@@ -254,3 +254,7 @@ def broadcast_columns(spark, capsys, view):
 
 def test_rights_by_user_do_not_broadcast_the_traits_of_all_users(spark, capsys):
     assert "held" not in broadcast_columns(spark, capsys, AccessMatrix.by_user)
+
+
+def test_rights_by_object_broadcast_neither_traits_nor_steps(spark, capsys):
+    assert not {"held", "so_far"} & broadcast_columns(spark, capsys, AccessMatrix.by_object)
