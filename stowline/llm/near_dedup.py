@@ -54,6 +54,8 @@ _ROW_BYTES = 2048
 _WHOLE_BLOCK_FACTOR = 10
 # A short list stays together when its family is split, if a block could hold this many like it.
 _COMPANIES_PER_BLOCK = 8
+# The members of a component pool their shingles block by block, which bounds a pool.
+_POOL = ["component", "block"]
 
 
 @dataclass(frozen=True)
@@ -254,6 +256,25 @@ def _listed_documents(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _pooled_shingles(sets: DataFrame) -> DataFrame:
+    """Each ``value`` once per ``component`` and ``block``, however many near copies hold it."""
+    pooled = F.array_distinct(F.flatten(F.collect_list("sketch"))).alias("pooled")
+    return sets.groupBy(*_POOL).agg(pooled).select(*_POOL, F.explode("pooled").alias("value"))
+
+
+def _unshared_counts(sets: DataFrame) -> DataFrame:
+    """For each document, the ``count`` of its shingles that no other component holds."""
+    # The sets of near copies compress so well that their files would wrongly allow a broadcast.
+    sets = materialize(sets.select("doc_id", "n_shingles", "sketch", *_POOL), "sets").hint("merge")
+    uses = _pooled_shingles(sets)
+    is_shared = (F.min("component") != F.max("component")).alias("is_shared")
+    shared = uses.groupBy("value").agg(is_shared).where("is_shared")
+    by_pool = lookup(uses, shared, "value", "left_semi").groupBy(*_POOL)
+    by_pool = by_pool.agg(F.collect_list("value").alias("shared"))
+    own = F.coalesce(F.array_except("sketch", "shared"), "sketch")
+    return sets.join(by_pool, _POOL, "left").withColumn("count", F.size(own))
+
+
 def _loners(candidates: DataFrame, similarity: Similarity, groups: DataFrame | None) -> DataFrame:
     """The candidates that have too many shingles of their own to reach the threshold with another.
 
@@ -263,16 +284,14 @@ def _loners(candidates: DataFrame, similarity: Similarity, groups: DataFrame | N
     """
     above, below = similarity.threshold.as_integer_ratio()
     sets = sketch(candidates, replace(similarity, sketch_size=sys.maxsize))
-    sets = sets if groups is None else sets.join(groups, "doc_id")
-    uses = sets.withColumn("value", F.explode("sketch")).drop("sketch")
     if groups is None:
+        uses = sets.withColumn("value", F.explode("sketch")).drop("sketch")
         owner = F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles")
         own = uses.groupBy("value").agg(F.count("*").alias("uses"), *owner).where("uses = 1")
+        counted = own.groupBy("doc_id", "n_shingles").count()
     else:
-        is_shared = (F.min("component") != F.max("component")).alias("is_shared")
-        shared = uses.groupBy("value").agg(is_shared).where("is_shared").select("value")
-        own = uses.join(materialize(shared, "shared-shingles"), "value", "left_anti")
-    counted = own.groupBy("doc_id", "n_shingles").count()
+        pools = groups.join(candidates.select("doc_id", "block"), "doc_id")
+        counted = _unshared_counts(sets.hint("merge").join(pools, "doc_id"))
     loners = counted.where(F.col("count") * below > F.col("n_shingles") * (below - above))
     return materialize(loners.select("doc_id"), "loners")
 

@@ -103,3 +103,15 @@ def test_the_query_equals_all_pairs(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
     expected = all_pairs(dict(zip(table["doc_id"], table["text"])))
     assert sorted(tuples(queries.near_duplicate_groups(spark, sample_dir))) == expected
+
+
+def test_a_group_of_near_copies_offers_its_common_shingles_once_per_block(spark):
+    common = F.sequence(F.lit(-200).cast("bigint"), F.lit(-1))
+    members = spark.range(600).select(
+        "id", F.lit(201), F.array_append(common, F.col("id")), F.lit(0), F.col("id") % 3
+    )
+    stray = spark.range(600, 601).select("id", F.lit(4), F.lit([-1, -2, 7, 9000]), "id", "id")
+    sets = members.union(stray).toDF("doc_id", "n_shingles", "sketch", "component", "block")
+    assert near_dedup._pooled_shingles(sets).count() == 3 * 200 + 600 + 4
+    counts = dict(tuples(near_dedup._unshared_counts(sets), "doc_id", "count"))
+    assert counts == dict.fromkeys(range(600), 199) | {7: 198, 600: 1}
