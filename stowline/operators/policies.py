@@ -13,6 +13,7 @@ from stowline.functions import attributes, policy
 from stowline.functions.jsontext import complete_banner
 from stowline.functions.sizes import counted_bytes
 from stowline.operators.events import is_folder, live_files, live_objects
+from stowline.operators.skew import lookup_where
 from stowline.workspace import materialize
 
 NO_OWNER = "(none)"
@@ -52,7 +53,7 @@ def with_owners(objects: DataFrame) -> DataFrame:
         .select("policy_hash", policy.ownership("objectpolicy").alias("found"))
         .select("policy_hash", "found.*")
     )
-    return keyed.join(owners, "policy_hash", "left")
+    return lookup_where(keyed, F.isnotnull("policy_hash"), owners, "policy_hash")
 
 
 def storage_by_owner(events: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from stowline.functions.times import may_be_since
 from stowline.operators import high_water, listing, skew, tree
 from stowline.operators.events import live_files
 from stowline.operators.listing import Directory, list_directory
+from stowline.operators.policies import with_owners
+from stowline.plans import migration, upload
 from stowline.plans.pieces import join_pieces
 from stowline.queries.registry import all_queries
 from stowline.session import sql_settings
@@ -189,3 +191,17 @@ def test_a_small_directory_is_listed_without_tracing_the_store(spark, monkeypatc
     for module in (listing, tree):
         monkeypatch.delattr(module, "paths_below")
     assert tuples(list_directory(events, Directory(ROOT, "small")), "oid") == [("f",)]
+
+
+def test_new_copies_and_rows_without_a_policy_do_not_gather_in_one_task(spark):
+    wanted = spark.range(4000, numPartitions=8).selectExpr(
+        *("sha2(string(id), 256) as source_id", "'u' as user_dn", "'far' as target"),
+        *("if(id < 2, 'old', null) as existing_oid", "string(null) as objectpolicy"),
+    )
+    with sql_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        copies = migration._distinct_copies(wanted)
+        ranked = upload._with_superseded(copies, upload.Shipment(None, copies, F.lit(None)))
+        for rows in (copies, ranked, with_owners(wanted)):
+            placed = rows.withColumn("task", F.spark_partition_id()).collect()
+            assert len(placed) == 4000 and max(Counter(row.task for row in placed).values()) <= 2000
+        assert Counter(tuples(ranked, "superseded")) == {(None,): 3998, (True,): 1, (False,): 1}
