@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# The bitmap of ``split_by`` has at most this many rows of 64 bits.
-_BITMAP_ROWS = 2**18
+from stowline.operators.skew import narrow_to as narrow_to
+from stowline.operators.skew import split_by as split_by
+
 _MOST_SALTS = 1024
 
 
@@ -22,25 +23,6 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def split_by(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """All rows whose key is in ``wanted`` with a few others, and the rest. Shuffles none of them.
-
-    A Bloom filter to put before a join. Its size is fixed, so it can be broadcast however large
-    ``wanted`` is; with tens of millions of keys it merely stops saving work.
-    """
-    hashed = F.xxhash64(key)
-    slot = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_ROWS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
-    bitmap = F.broadcast(wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_bits")))
-    is_set = (slot == F.col("_slot")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
-
-
-def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The first half of ``split_by``."""
-    return split_by(rows, wanted, key)[0]
-
-
 def with_group_values(
     rows: DataFrame, key: Sequence[str], spread_by: str, **values: Column
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -85,6 +85,16 @@ def rows_scanned(rows: DataFrame, table: str = "") -> int:
     )
 
 
+def bytes_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How much some work shuffles if only tiny tables can be broadcast."""
+    executor = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    written = executor.metricRegistry().counter("shuffleBytesWritten")
+    before = written.getCount()
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        work()
+    return written.getCount() - before
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
