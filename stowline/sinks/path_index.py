@@ -197,9 +197,10 @@ class PathIndex:
         """The objects with a new current event, and the buckets of their old and new parents."""
         others = valid_events(events).where(F.col("oid") != self.namespace)
         typed = others.withColumns({"live": is_live(), "is_folder": is_folder()}).select(*_EVENT)
+        (buckets,) = typed.agg(buckets_of("oid")).first()
+        stored = _unchanged(self._by_id.around(typed, buckets)).select("oid", "old")
+        # Both sides are ranked by id, so the join needs no shuffle of its own.
         offered = newest_per_object(typed)
-        offered, own = materialize_measured(offered, "events", at=buckets_of("oid"))
-        stored = _unchanged(self._by_id.current(offered, own["at"])).select("oid", "old")
         is_newer = F.struct("time_ns", "event_id") > F.struct("old.time_ns", "old.event_id")
         changed = offered.join(stored, "oid", "left").where(F.isnull("old") | is_newer)
         parents = {"new": buckets_of("parentoid"), "old": buckets_of("old.parentoid")}
@@ -215,10 +216,10 @@ class PathIndex:
         given_up = changed.where(_is_container("old.")).select("old.parentoid", "old.name")
         twins = self.children(taken.union(given_up), parents).where("is_folder")
         twins = _unchanged(twins.join(changed, "oid", "left_anti"))
-        rivals = changed.unionByName(twins.drop("hidden"))
-        oldest = oldest_of_name(rivals.where(_is_container()))
-        settled = rivals.join(oldest.select("oid", F.lit(False).alias("hidden")), "oid", "left")
-        settled = settled.withColumn("hidden", F.coalesce("hidden", _is_container()))
+        rivals = changed.where(_is_container()).unionByName(twins.drop("hidden"))
+        oldest = oldest_of_name(rivals).select("oid", F.lit(False).alias("hidden"))
+        unrivalled = changed.where(~_is_container()).withColumn("hidden", F.lit(False))
+        settled = rivals.join(oldest, "oid", "left").fillna(True, "hidden").unionByName(unrivalled)
         is_same = F.struct("event_id", "hidden") == F.struct("old.event_id", "old.hidden")
         moving = buckets_of("oid", where=_moves_its_subtree())
         seeds, found = materialize_measured(settled.where(~is_same), "seeds", moving=moving)

@@ -12,13 +12,13 @@ from stowline.errors import SettingsError
 from stowline.operators.listing import Directory, list_directory
 from stowline.plans.upload import UploadSettings, upload_files
 from stowline.sinks import path_index
-from stowline.sinks.outputs import JobOutput
+from stowline.sinks.outputs import BUCKETS, JobOutput
 from stowline.sinks.path_index import BY_ID, PathIndex, StoredPaths
 from stowline.sinks.state import StateTable
 from stowline.sinks.store import CATALOG
 from stowline.sources.uploads import from_fetched_files
 from tests.builders import ROOT, at, file_event, folder_event, log, source_files, store_of
-from tests.support import frame, rows_scanned, tuples
+from tests.support import bytes_shuffled, frame, rows_scanned, tuples
 
 
 def rebuilt(events):
@@ -139,3 +139,14 @@ def test_uploads_find_folders_in_the_index_and_not_in_the_old_log(spark, tmp_pat
     assert upload([arrived], "a/b").existing_parentoid == "b"
     folders = JobOutput(spark, output).read(CATALOG).where("isdir")
     assert tuples(folders, "parentoid", "name") == [("in", "a")]
+
+
+def test_a_lookup_that_touches_most_buckets_does_not_shuffle_the_index(spark, output):
+    names = [random.Random(n).randbytes(100).hex() for n in range(3000)]
+    index = PathIndex(spark, output, ROOT)
+    index.update(log(spark, [file_event(f"f{n}", ROOT, name) for n, name in enumerate(names)]))
+    wanted = frame(spark, "parentoid string, name string", [(ROOT, name) for name in names[:100]])
+    children, found = index.children(wanted, range(BUCKETS)), []
+    moved = bytes_shuffled(spark, lambda: found.extend(tuples(children, "oid")))
+    assert sorted(found) == sorted((f"f{n}",) for n in range(100))
+    assert moved < 3000 * 200 / 4
