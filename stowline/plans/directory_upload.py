@@ -24,7 +24,7 @@ from stowline.functions.paths import segments
 from stowline.functions.text import same_digest
 from stowline.operators.folders import with_prefixes
 from stowline.operators.ranges import NO_SPLITTING
-from stowline.operators.skew import first_per_key
+from stowline.operators.skew import first_per_key, split_by
 from stowline.plans.upload import Shipment, Uploader, UploadSettings
 from stowline.sinks.outputs import JobOutput, Table
 from stowline.sinks.path_index import StoredPaths
@@ -49,17 +49,23 @@ def _out_of_sight(gone: DataFrame, problems: DataFrame) -> DataFrame:
     return with_prefixes(ways, "names").join(blocked, "prefix", "left_semi").select(*FILE_KEY)
 
 
-def _with_stored_copies(addressed: DataFrame, paths: StoredPaths) -> DataFrame:
-    """Add the file that the store holds at each path: this job's own if it can, else the oldest."""
+def _with_stored_copies(addressed: DataFrame, paths: StoredPaths) -> tuple[DataFrame, DataFrame]:
+    """Add the file that the store holds at each path: this job's own if it can, else the oldest.
+
+    Most of the files that have no stored copy are returned apart, and cross no shuffle.
+    """
     placed = materialize(paths.resolve(addressed, F.col("folder_names"), "folder_oid"), "placed")
     stored = paths.files_named(placed.selectExpr("folder_oid as parentoid", "filename as name"))
     stored = stored.selectExpr(
         *("parentoid as folder_oid", "name as filename", "sha256plain as existing_sha256"),
         *(f"{name} as existing_{name}" for name in ("oid", "time_ns", "size")),
     )
+    stored = materialize(stored, "copies")
+    likely, new = split_by(placed, stored, "folder_oid", "filename")
     is_foreign = ~F.col("existing_oid").eqNullSafe(F.col("seen.oid"))
-    rivals = placed.join(stored, ["folder_oid", "filename"], "left")
-    return first_per_key(rivals, ["source_id"], [is_foreign, "existing_time_ns", "existing_oid"])
+    rivals = likely.join(stored, ["folder_oid", "filename"], "left")
+    own_first = [is_foreign, "existing_time_ns", "existing_oid"]
+    return first_per_key(rivals, ["source_id"], own_first), new
 
 
 def _with_verdicts(files: DataFrame, source: UploadSource) -> DataFrame:
@@ -120,11 +126,13 @@ class DirectoryUpload:
             different = materialize(different, "differences")
             reshelved, different = different.where("reshelved"), different.where("not reshelved")
             present = uploader.address(different.where(F.isnotnull("fingerprint")))
-            present = _with_verdicts(_with_stored_copies(present, uploader.view.index), source)
+            compared, new = _with_stored_copies(present, uploader.view.index)
+            compared = _with_verdicts(compared, source)
             gone = different.where(F.isnull("fingerprint"))
             gone = gone.join(_out_of_sight(gone, problems), FILE_KEY, "left_anti")
 
-            sending = present.where(~F.col("is_same"))
+            new = new.withColumn("is_same", F.lit(False))
+            sending = compared.where(~F.col("is_same")).unionByName(new, allowMissingColumns=True)
             sending = sending.unionByName(uploader.address(problems), allowMissingColumns=True)
             shipment = Shipment(source, sending, self._settings.refusal())
             stored, failed = uploader.write(batch, shipment)
@@ -132,7 +140,7 @@ class DirectoryUpload:
             facts = ("oid", "size", "sha256")
             recorded = {name: f"seen.{name}" for name in facts}
             done = F.when(F.col("action") == "C", CREATED).otherwise(UPDATED)
-            same = present.where("is_same")
+            same = compared.where("is_same")
             handled = (
                 _as_changes(stored, done, oid="oid", size="bytes", sha256="sha256")
                 .union(_as_changes(same, SAME, **{name: f"existing_{name}" for name in facts}))

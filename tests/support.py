@@ -95,6 +95,15 @@ def bytes_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
     return written.getCount() - before
 
 
+def rows_written(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows some work writes, to outputs and to scratch tables."""
+    executor = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    written = executor.metricRegistry().counter("recordsWritten")
+    before = written.getCount()
+    work()
+    return written.getCount() - before
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:

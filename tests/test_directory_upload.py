@@ -20,7 +20,7 @@ from stowline.sinks.store import CATALOG, CONTENT
 from stowline.sources import directory, ranges
 from stowline.workspace import materialize
 from tests.builders import ROOT, file_event, folder_event, sha256, store_of, write_tree
-from tests.support import frame, rows_scanned, tuples
+from tests.support import frame, rows_scanned, rows_written, tuples
 
 
 @pytest.fixture
@@ -177,6 +177,17 @@ def test_files_that_only_change_shelves_are_not_read(spark, tmp_path, output, re
     assert tuples(shelved, "filename", "size") == [("a", 1), ("b", 1), ("c", 1)]
 
 
+def test_new_files_are_neither_compared_nor_recorded_for_a_retry(spark, tmp_path, output):
+    files = {f"in/{number}": b"%d" % number for number in range(1000)}
+    root, store, changes = write_tree(tmp_path / "share", files), store_of(spark), {}
+    written = rows_written(spark, lambda: changes.update(next_run(store, root, output)))
+    assert {path: (row.change, row.sha256) for path, row in changes.items()} == {
+        path: ("created", sha256(content)) for path, content in files.items()
+    }
+    # Five tables of the output and six scratch tables have a row per file.
+    assert written < 11.5 * len(files)
+
+
 def test_settings_that_cannot_update_in_place_are_refused(spark, output):
     with pytest.raises(SettingsError):
         DirectoryUpload(spark, "/", "cn=ann", UploadSettings(["local"], output, Splitting()))

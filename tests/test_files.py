@@ -19,6 +19,7 @@ from stowline.sinks.files import digest_joined
 from stowline.sinks.outputs import JobOutput
 from stowline.sinks.reports import REPORTS
 from stowline.sinks.routing import AUDIT, QUARANTINE
+from stowline.sources import ranges
 from stowline.sources.directory import folder_entries, list_tree, scan_tree
 from stowline.sources.ranges import BLOCK_BYTES, read_ranges
 from stowline.sources.tables import BUCKET_OBJECTS, STAGED_FILES
@@ -96,6 +97,30 @@ def test_ranges_are_planned_from_the_listing_and_read_one_by_one(spark, tmp_path
     ]
 
 
+def test_other_columns_follow_their_blocks_without_becoming_python_values(
+    spark, tmp_path, monkeypatch
+):
+    read = ranges._blocks_of_range
+
+    def watched(tree, row):
+        assert "tags" not in row
+        return read(tree, row)
+
+    monkeypatch.setattr(ranges, "_blocks_of_range", watched)
+    sizes = {"long": 2 * BLOCK_BYTES + 1, "a": 1, "b": 0}
+    root = write_tree(tmp_path, {name: bytes(size) for name, size in sizes.items()})
+    listing = [(name, size, [name]) for name, size in (sizes | {"gone": 1}).items()]
+    files = frame(spark, "location string, size bigint, tags array<string>", listing)
+    assert tuples(ranges.read_files(files, root), "tags", "block", "bytes", "error") == [
+        (["a"], None, 1, None),
+        (["b"], None, 0, None),
+        (["gone"], None, None, "changed"),
+        (["long"], 0, None, None),
+        (["long"], 1, None, None),
+        (["long"], 2, sizes["long"], None),
+    ]
+
+
 def test_a_long_file_is_scanned_as_blocks_of_which_the_last_describes_the_whole(spark, tmp_path):
     content = b"abc" * BLOCK_BYTES + b"!"
     blocks = scan_tree(spark, write_tree(tmp_path, {"long": content})).orderBy("block").collect()

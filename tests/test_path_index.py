@@ -150,3 +150,14 @@ def test_a_lookup_that_touches_most_buckets_does_not_shuffle_the_index(spark, ou
     moved = bytes_shuffled(spark, lambda: found.extend(tuples(children, "oid")))
     assert sorted(found) == sorted((f"f{n}",) for n in range(100))
     assert moved < 3000 * 200 / 4
+
+
+def test_a_lookup_in_a_crowded_folder_does_not_shuffle_the_siblings(spark, output):
+    names = [random.Random(n).randbytes(100).hex() for n in range(3000)]
+    index = PathIndex(spark, output, ROOT)
+    index.update(log(spark, [file_event(f"f{n}", ROOT, name) for n, name in enumerate(names)]))
+    wanted = frame(spark, "parentoid string, name string", [(ROOT, name) for name in names[:100]])
+    paths, found = StoredPaths([index]), []
+    moved = bytes_shuffled(spark, lambda: found.extend(tuples(paths.files_named(wanted), "oid")))
+    assert sorted(found) == sorted((f"f{n}",) for n in range(100))
+    assert moved < 3000 * 200 / 4
